@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger.functions import utc
@@ -18,11 +21,23 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of a report as a table. Going through Arrow starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of the tables, with columns matched by name and, on request, filled with nulls."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), tables)
 
 
+def labelled_union(column: str, tables: Mapping[Any, DataFrame]) -> DataFrame:
+    """All rows of the tables, each led by ``column`` with the key of the table it came from."""
+    return union_all(rows.select(F.lit(key).alias(column), "*") for key, rows in tables.items())
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """An aggregate of the whole table as a scalar subquery, usable in any other table's plan."""
     return rows.agg(aggregate).scalar()

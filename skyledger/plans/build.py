@@ -5,7 +5,7 @@ A rebuild is the same load on an empty draft, so both always give the same table
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import asdict
 from datetime import date
 from functools import partial
@@ -13,36 +13,17 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from skyledger import names
 from skyledger.functions import utc
 from skyledger.operators import decay, objects
 from skyledger.operators.catalogue import object_history
 from skyledger.operators.encounters import named_approaches
-from skyledger.operators.frames import union_all
+from skyledger.operators.frames import labelled_union
 from skyledger.operators.manoeuvres import Thresholds, orbit_changes
 from skyledger.plans import incremental
-from skyledger.plans.incremental import (
-    CATALOGUE_CHANGES,
-    ELEMENT_SETS,
-    HISTORY,
-    LATEST_CATALOGUE,
-    POPULATION,
-)
 from skyledger.session import concurrently
 from skyledger.sources.warehouse import Draft
 
-OBJECTS = "dim_object"
-ORBIT_CHANGES = "fct_orbit_changes"
-REENTRIES = "fct_reentries"
-REENTRY_WATCH = "mart_reentry_watch"
-LAUNCHES = "mart_launches_by_year"
-OWNERS = "mart_owners_in_orbit"
-APPROACHES = "close_approaches"
-NAMED_APPROACHES = "mart_close_approaches"
-
-LOADED = (ELEMENT_SETS, LATEST_CATALOGUE, CATALOGUE_CHANGES, POPULATION)
-DERIVED = (HISTORY, OBJECTS, ORBIT_CHANGES, REENTRIES, REENTRY_WATCH, LAUNCHES, OWNERS)
-TABLES = (*LOADED, *DERIVED, NAMED_APPROACHES)
-
 
 def _take_new(draft: Draft, source: str, snapshots: DataFrame) -> tuple[DataFrame, Row]:
     """The snapshots past the source's mark, with their first and last day; moves the mark.
@@ -69,7 +50,7 @@ def _take_new(draft: Draft, source: str, snapshots: DataFrame) -> tuple[DataFram
 
 def _load_elements(draft: Draft, snapshots: DataFrame) -> None:
     new, extent = _take_new(draft, "elements", snapshots)
-    if extent.first_day or ELEMENT_SETS not in draft:
+    if extent.first_day or names.ELEMENT_SETS not in draft:
         incremental.upsert_element_sets(draft, new)
 
 
@@ -84,7 +65,7 @@ def _load_catalogue(draft: Draft, snapshots: DataFrame, today: date | None) -> N
         partial(incremental.append_catalogue_changes, draft, snapshots, today),
         partial(incremental.append_orbit_population, draft, snapshots, today),
     ]
-    if extent.first_day or LATEST_CATALOGUE not in draft:
+    if extent.first_day or names.LATEST_CATALOGUE not in draft:
         steps.append(partial(incremental.upsert_latest_catalogue, draft, new))
     concurrently(draft.root.spark, *steps)
 
@@ -95,7 +76,7 @@ def load(draft: Draft, elements: DataFrame, catalogue: DataFrame, today: date |
     Days before ``today``, by default the day of the newest catalogue, count as complete. If one
     of the tables is missing, all are rebuilt from every snapshot.
     """
-    if not all(map(draft.is_intact, LOADED)):
+    if not all(map(draft.is_intact, names.LOADED)):
         draft.tables.clear()
         draft.state.clear()
     before = dict(draft.tables)
@@ -109,27 +90,27 @@ def load(draft: Draft, elements: DataFrame, catalogue: DataFrame, today: date |
 
 def derive(draft: Draft, limits: Thresholds = Thresholds()) -> None:
     """Rebuild the seven tables that follow from the loaded ones. No snapshot is read."""
-    sets, latest, changes = draft[ELEMENT_SETS], draft[LATEST_CATALOGUE], draft[CATALOGUE_CHANGES]
+    sets, latest, changes = draft[names.ELEMENT_SETS], draft[names.LATEST_CATALOGUE], draft[names.CATALOGUE_CHANGES]
 
     def objects_and_watch() -> None:
-        draft.replace(OBJECTS, objects.current_objects(latest, sets))
-        draft.replace(REENTRY_WATCH, decay.reentry_watch(draft[OBJECTS]))
+        draft.replace(names.OBJECTS, objects.current_objects(latest, sets))
+        draft.replace(names.REENTRY_WATCH, decay.reentry_watch(draft[names.OBJECTS]))
 
     concurrently(
         draft.root.spark,
         objects_and_watch,
-        lambda: draft.replace(ORBIT_CHANGES, orbit_changes(sets, limits)),
-        lambda: draft.replace(HISTORY, object_history(changes)),
-        lambda: draft.replace(REENTRIES, decay.reentries(latest, changes)),
-        lambda: draft.replace(LAUNCHES, objects.launches_by_year(latest)),
-        lambda: draft.replace(OWNERS, objects.owners_in_orbit(latest)),
+        lambda: draft.replace(names.ORBIT_CHANGES, orbit_changes(sets, limits)),
+        lambda: draft.replace(names.HISTORY, object_history(changes)),
+        lambda: draft.replace(names.REENTRIES, decay.reentries(latest, changes)),
+        lambda: draft.replace(names.LAUNCHES, objects.launches_by_year(latest)),
+        lambda: draft.replace(names.OWNERS, objects.owners_in_orbit(latest)),
     )
     draft.state["thresholds"] = asdict(limits)
 
 
 def is_derived(draft: Draft, limits: Thresholds) -> bool:
     """Whether the derived tables all exist and were built with these thresholds."""
-    return draft.state.get("thresholds") == asdict(limits) and all(map(draft.is_intact, DERIVED))
+    return draft.state.get("thresholds") == asdict(limits) and all(map(draft.is_intact, names.DERIVED))
 
 
 def advance(
@@ -148,26 +129,14 @@ def advance(
 
 def name_approaches(draft: Draft, approaches: DataFrame) -> None:
     """Store screened approaches with the details of both objects."""
-    draft.replace(NAMED_APPROACHES, named_approaches(approaches, draft[LATEST_CATALOGUE]))
+    draft.replace(names.NAMED_APPROACHES, named_approaches(approaches, draft[names.LATEST_CATALOGUE]))
 
 
-def table_sizes(tables: Mapping[tuple, DataFrame], labels: Sequence[str]) -> DataFrame:
-    """Per table, whose key fills the columns ``labels``: its rows and its distinct objects.
+def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's number of rows and, if it has their ids, of distinct objects."""
 
-    All tables are counted in one aggregation, in which a blank row keeps the empty ones listed.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    rows, blanks = [], []
-    for key, table in tables.items():
-        has_ids = "norad_cat_id" in table.columns
-        tag = [*(f"{v!r} AS {k}" for k, v in zip(labels, key, strict=True)), f"{has_ids} AS has_ids"]
-        ids = "norad_cat_id" if has_ids else "bigint(NULL)"
-        rows.append(table.selectExpr(*tag, "1 AS counted", f"{ids} AS id"))
-        blanks.append(f"struct({', '.join(tag)}, 0 AS counted, bigint(NULL) AS id)")
-    rows.append(spark.sql(f"SELECT inline(array({', '.join(blanks)}))"))
-    return (
-        union_all(rows)
-        .groupBy(*labels, "has_ids")
-        .agg(F.sum("counted").alias("row_count"), F.count_distinct("id").alias("ids"))
-        .selectExpr(*labels, "row_count", "if(has_ids, ids, NULL) AS objects")
-    )
+    def size(table: DataFrame) -> DataFrame:
+        ids = "count(DISTINCT norad_cat_id)" if "norad_cat_id" in table.columns else "bigint(NULL)"
+        return table.selectExpr("count(*) AS row_count", f"{ids} AS objects")
+
+    return labelled_union("table_name", {name: size(table) for name, table in tables.items()})

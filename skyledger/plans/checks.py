@@ -10,28 +10,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger import names
 from skyledger.functions.orbit import REGIMES
 from skyledger.operators import elements, quality
 from skyledger.operators.catalogue import OBJECT_TYPES
 from skyledger.operators.encounters import MAX_CLOSING_KMS
 from skyledger.operators.frames import union_all
 from skyledger.operators.manoeuvres import CHANGE_TYPES
-from skyledger.plans.build import NAMED_APPROACHES, OBJECTS, ORBIT_CHANGES
-from skyledger.plans.incremental import (
-    CATALOGUE_CHANGES,
-    ELEMENT_SETS,
-    HISTORY,
-    LATEST_CATALOGUE,
-    POPULATION,
-)
+from skyledger.sources.tables import CATALOGUE, ELEMENTS
 
 log = logging.getLogger(__name__)
 
-# The names under which the two snapshot tables are checked, and the table of the results.
-ELEMENT_SNAPSHOTS = "gp_snapshots"
-CATALOGUE_SNAPSHOTS = "satcat_snapshots"
-RESULTS = "check_results"
-
 
 @dataclass(frozen=True)
 class Check:
@@ -73,28 +62,28 @@ def standard_checks(min_catalogue_rows: int = quality.MIN_CATALOGUE_ROWS) -> lis
     """The 24 checks of the warehouse's tables and the two of its snapshots."""
     incomplete = partial(quality.incomplete_catalogue, min_rows=min_catalogue_rows)
     return [
-        Check("stable", ELEMENT_SNAPSHOTS, None, quality.shrunken_download, severity="warn"),
-        unique(ELEMENT_SETS, *elements.KEY),
-        *(not_null(ELEMENT_SETS, column) for column in elements.KEY),
-        *(in_range(ELEMENT_SETS, name, *bounds) for name, bounds in quality.ELEMENT_BOUNDS.items()),
-        Check("inverted", ELEMENT_SETS, None, quality.is_inverted()),
-        not_null(ORBIT_CHANGES, "change_type"),
-        accepted(ORBIT_CHANGES, "change_type", CHANGE_TYPES),
-        Check("complete", CATALOGUE_SNAPSHOTS, None, incomplete),
-        unique(LATEST_CATALOGUE, "norad_cat_id"),
-        not_null(LATEST_CATALOGUE, "norad_cat_id"),
-        accepted(LATEST_CATALOGUE, "object_type", OBJECT_TYPES),
-        unique(CATALOGUE_CHANGES, "norad_cat_id", "snapshot_date"),
-        unique(HISTORY, "norad_cat_id", "version"),
-        unique(HISTORY, "norad_cat_id", "valid_from", column="valid_from"),
-        not_null(HISTORY, "valid_from"),
-        Check("contiguous", HISTORY, None, quality.history_gaps),
-        unique(POPULATION, "snapshot_date", "object_type", "orbit_regime"),
-        unique(OBJECTS, "norad_cat_id"),
-        not_null(OBJECTS, "norad_cat_id"),
-        accepted(OBJECTS, "orbit_regime", REGIMES),
-        in_range(NAMED_APPROACHES, "miss_km", 0, 50),
-        in_range(NAMED_APPROACHES, "relative_speed_kms", 0, MAX_CLOSING_KMS),
+        Check("stable", ELEMENTS, None, quality.shrunken_download, severity="warn"),
+        unique(names.ELEMENT_SETS, *elements.KEY),
+        *(not_null(names.ELEMENT_SETS, column) for column in elements.KEY),
+        *(in_range(names.ELEMENT_SETS, name, *bounds) for name, bounds in quality.ELEMENT_BOUNDS.items()),
+        Check("inverted", names.ELEMENT_SETS, None, quality.is_inverted()),
+        not_null(names.ORBIT_CHANGES, "change_type"),
+        accepted(names.ORBIT_CHANGES, "change_type", CHANGE_TYPES),
+        Check("complete", CATALOGUE, None, incomplete),
+        unique(names.LATEST_CATALOGUE, "norad_cat_id"),
+        not_null(names.LATEST_CATALOGUE, "norad_cat_id"),
+        accepted(names.LATEST_CATALOGUE, "object_type", OBJECT_TYPES),
+        unique(names.CATALOGUE_CHANGES, "norad_cat_id", "snapshot_date"),
+        unique(names.HISTORY, "norad_cat_id", "version"),
+        unique(names.HISTORY, "norad_cat_id", "valid_from", column="valid_from"),
+        not_null(names.HISTORY, "valid_from"),
+        Check("contiguous", names.HISTORY, None, quality.history_gaps),
+        unique(names.POPULATION, "snapshot_date", "object_type", "orbit_regime"),
+        unique(names.OBJECTS, "norad_cat_id"),
+        not_null(names.OBJECTS, "norad_cat_id"),
+        accepted(names.OBJECTS, "orbit_regime", REGIMES),
+        in_range(names.NAMED_APPROACHES, "miss_km", 0, 50),
+        in_range(names.NAMED_APPROACHES, "relative_speed_kms", 0, MAX_CLOSING_KMS),
     ]
 
 
@@ -130,6 +119,17 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     )
 
 
+def check_warehouse(
+    tables: Mapping[str, DataFrame],
+    element_snapshots: DataFrame,
+    catalogue_snapshots: DataFrame,
+    min_catalogue_rows: int = quality.MIN_CATALOGUE_ROWS,
+) -> DataFrame:
+    """The results of all standard checks on a warehouse's tables and the snapshots behind them."""
+    checked = {**tables, ELEMENTS: element_snapshots, CATALOGUE: catalogue_snapshots}
+    return run_checks(checked, standard_checks(min_catalogue_rows))
+
+
 def all_passed(report: DataFrame, allow_warnings: bool = False) -> bool:
     """The overall verdict on a report, whose failures are logged."""
     failures = report.where("NOT passed").collect()

@@ -8,10 +8,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger import names
 from skyledger.functions import utc
 from skyledger.operators import reports
-from skyledger.plans import build
-from skyledger.plans.incremental import ELEMENT_SETS
 from skyledger.session import concurrently
 from skyledger.sources import documents
 from skyledger.sources.locations import Location
@@ -33,8 +32,8 @@ class Exported(NamedTuple):
 def export_orbits(spark: SparkSession, warehouse: str, out: str) -> Exported:
     """Write ``orbits.json``: headline figures, the closest approaches and every latest orbit."""
     tables = Warehouse(spark, warehouse).current()
-    sets, objects = tables[ELEMENT_SETS], tables[build.OBJECTS]
-    approaches = tables[build.NAMED_APPROACHES]
+    sets, objects = tables[names.ELEMENT_SETS], tables[names.OBJECTS]
+    approaches = tables[names.NAMED_APPROACHES]
     counts = reports.headline_counts(objects, approaches, sets)
     closest = reports.closest(approaches, 12).selectExpr(
         "unix_millis(screened_at)",
@@ -67,7 +66,7 @@ def export_orbits(spark: SparkSession, warehouse: str, out: str) -> Exported:
 def export_feed(spark: SparkSession, warehouse: str, out: str) -> None:
     """Write the orbit feed as a new folder of JSON Lines files, for when one file is too large."""
     tables = Warehouse(spark, warehouse).current()
-    feed = reports.orbit_feed(tables[ELEMENT_SETS], tables[build.OBJECTS])
+    feed = reports.orbit_feed(tables[names.ELEMENT_SETS], tables[names.OBJECTS])
     feed.write.json(out, ignoreNullFields=False)
 
 
@@ -78,17 +77,17 @@ def _records(section: DataFrame) -> list[dict[str, Any]]:
 def export_stats(spark: SparkSession, warehouse: str, out: str) -> None:
     """Write ``stats.json``. Each section is a top-k list, or has a row per year or change type."""
     tables = Warehouse(spark, warehouse).current()
-    sets = tables[ELEMENT_SETS]
-    week = reports.last_week_of_data(tables[build.ORBIT_CHANGES], sets)
+    sets = tables[names.ELEMENT_SETS]
+    week = reports.last_week_of_data(tables[names.ORBIT_CHANGES], sets)
     sections = {
         "snapshot_at": spark.range(1).select(F.unix_micros(reports.data_time(sets)).alias("at")),
-        "close_approaches": reports.closest_approaches(tables[build.NAMED_APPROACHES]),
-        "reentries": reports.recent_reentries(tables[build.REENTRIES]),
-        "reentry_watch": reports.lowest_perigees(tables[build.REENTRY_WATCH]),
+        "close_approaches": reports.closest_approaches(tables[names.NAMED_APPROACHES]),
+        "reentries": reports.recent_reentries(tables[names.REENTRIES]),
+        "reentry_watch": reports.lowest_perigees(tables[names.REENTRY_WATCH]),
         "by_type": reports.change_counts(week).orderBy("change_type"),
         "largest": reports.largest_changes(week),
-        "launches_by_year": reports.launch_series(tables[build.LAUNCHES]),
-        "owners": reports.top_owners(tables[build.OWNERS]),
+        "launches_by_year": reports.launch_series(tables[names.LAUNCHES]),
+        "owners": reports.top_owners(tables[names.OWNERS]),
     }
     fetched = concurrently(spark, *(lambda rows=rows: _records(rows) for rows in sections.values()))
     members = dict(zip(sections, fetched, strict=True))

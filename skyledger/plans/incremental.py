@@ -12,17 +12,12 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger import names
 from skyledger.functions import utc
 from skyledger.operators import catalogue, elements
 from skyledger.operators.population import orbit_population
 from skyledger.sources.warehouse import Draft
 
-ELEMENT_SETS = "fct_element_sets"
-LATEST_CATALOGUE = "stg_satcat_latest"
-CATALOGUE_CHANGES = "stg_satcat_changes"
-POPULATION = "mart_orbit_population"
-HISTORY = "dim_object_history"
-
 
 def newer_than(snapshots: DataFrame, mark: datetime | None) -> DataFrame:
     """The rows downloaded strictly after ``mark``, or all without one.
@@ -53,11 +48,11 @@ def _epoch_week() -> Column:
 
 def upsert_element_sets(draft: Draft, snapshots: DataFrame) -> None:
     """Merge snapshots into the element sets, rewriting only the weeks of epochs they touch."""
-    if ELEMENT_SETS not in draft:
-        draft.replace(ELEMENT_SETS, elements.element_sets(snapshots), _epoch_week())
+    if names.ELEMENT_SETS not in draft:
+        draft.replace(names.ELEMENT_SETS, elements.element_sets(snapshots), _epoch_week())
     elif weeks := snapshots.agg(F.collect_set(_epoch_week())).first()[0]:
         draft.rewrite_parts(
-            ELEMENT_SETS,
+            names.ELEMENT_SETS,
             _epoch_week(),
             weeks,
             lambda stored: elements.merged_element_sets(stored, snapshots),
@@ -66,11 +61,11 @@ def upsert_element_sets(draft: Draft, snapshots: DataFrame) -> None:
 
 def upsert_latest_catalogue(draft: Draft, snapshots: DataFrame) -> None:
     """Merge snapshots into the table of each object's newest catalogue row."""
-    if LATEST_CATALOGUE in draft:
-        latest = catalogue.merged_latest_catalogue(draft[LATEST_CATALOGUE], snapshots)
+    if names.LATEST_CATALOGUE in draft:
+        latest = catalogue.merged_latest_catalogue(draft[names.LATEST_CATALOGUE], snapshots)
     else:
         latest = catalogue.latest_catalogue(snapshots)
-    draft.replace(LATEST_CATALOGUE, latest)
+    draft.replace(names.LATEST_CATALOGUE, latest)
 
 
 def _first_open_day(draft: Draft, table: str) -> date | None:
@@ -99,17 +94,17 @@ def _append_days(
 
 def append_catalogue_changes(draft: Draft, snapshots: DataFrame, today: date) -> None:
     """Extend the change log to the day before ``today``, going on from its last stored states."""
-    _append_days(draft, CATALOGUE_CHANGES, snapshots, today, catalogue.catalogue_changes)
+    _append_days(draft, names.CATALOGUE_CHANGES, snapshots, today, catalogue.catalogue_changes)
 
 
 def append_orbit_population(draft: Draft, snapshots: DataFrame, today: date) -> None:
     """Extend the population series to the day before ``today``."""
-    _append_days(draft, POPULATION, snapshots, today, lambda daily, _: orbit_population(daily))
+    _append_days(draft, names.POPULATION, snapshots, today, lambda daily, _: orbit_population(daily))
 
 
 def reopen_days(draft: Draft, first: date) -> None:
     """Take the days from ``first`` on out of the daily tables, so the next append redoes them."""
-    for table in (CATALOGUE_CHANGES, POPULATION):
+    for table in (names.CATALOGUE_CHANGES, names.POPULATION):
         if first < (_first_open_day(draft, table) or first):
             draft.replace(table, draft[table].where(F.col("snapshot_date") < first))
             draft.state[f"{table}.open_from"] = first.isoformat()
@@ -126,4 +121,4 @@ def update_history(
     if late_since is not None:
         reopen_days(draft, late_since)
     append_catalogue_changes(draft, snapshots, today)
-    draft.replace(HISTORY, catalogue.object_history(draft[CATALOGUE_CHANGES]))
+    draft.replace(names.HISTORY, catalogue.object_history(draft[names.CATALOGUE_CHANGES]))

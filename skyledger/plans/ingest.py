@@ -232,3 +232,17 @@ def replay_archive(archive: DownloadLog, lake: Lake) -> DataFrame:
     rejected = elements.unionByName(catalogue)
     lake.ingest_log.append(rejected.withColumn("result", F.lit("rejected")).hint("rebalance"))
     return rejected
+
+
+def replay_report(payloads: DataFrame, rejected: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per source, name and day: the payloads replayed and rejected, and the rows they gave."""
+    key = ["source", "name", "snapshot_date"]
+    replayed = (
+        payloads.join(rejected, list(DOWNLOAD), "left")
+        .groupBy(key)
+        .agg(F.count("*").alias("payloads"), F.count("reason").alias("rejected"))
+    )
+    stored = rows.groupBy(key).agg(
+        F.count("*").alias("row_count"), F.count_distinct("norad_cat_id").alias("objects")
+    )
+    return replayed.join(stored, key, "left").fillna(0, ["row_count", "objects"])

@@ -11,11 +11,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger import names
 from skyledger.operators import quality
 from skyledger.operators.catalogue import OBJECT_TYPES
 from skyledger.operators.frames import overall, union_all
 from skyledger.plans import build
-from skyledger.plans.incremental import ELEMENT_SETS, LATEST_CATALOGUE
 from skyledger.session import concurrently
 from skyledger.sources.warehouse import Draft, Version, Warehouse
 
@@ -44,9 +44,9 @@ def source_faults(candidate: Version, elements: DataFrame, catalogue: DataFrame)
         (quality.is_out_of_range(name, *bounds) for name, bounds in quality.ELEMENT_BOUNDS.items()),
         quality.is_inverted(),
     )
-    mistyped = quality.unaccepted_values(candidate[LATEST_CATALOGUE], "object_type", OBJECT_TYPES)
+    mistyped = quality.unaccepted_values(candidate[names.LATEST_CATALOGUE], "object_type", OBJECT_TYPES)
     figures = quality.newest_catalogue_size(catalogue).select(
-        overall(candidate[ELEMENT_SETS].where(impossible), F.count("*")),
+        overall(candidate[names.ELEMENT_SETS].where(impossible), F.count("*")),
         overall(mistyped, F.count("*")),
         F.coalesce("row_count", F.lit(0)),
         overall(quality.shrunken_download(elements), F.count("*") == 0),
@@ -87,14 +87,16 @@ def _compact_table(source: Version, copy: Draft, name: str, file_bytes: int) ->
     copy.replace(name, ranges.sortWithinPartitions(*order))
 
 
-def compact(source: Version, destination: Warehouse, file_bytes: int = FILE_BYTES) -> Version:
-    """Copy every table into few sorted files, as a version that replaces the destination's."""
-    copy = destination.draft(from_scratch=True)
+def compact(
+    spark: SparkSession, source: str, destination: str, file_bytes: int = FILE_BYTES
+) -> Version:
+    """Copy every table of a warehouse into few sorted files, replacing the destination's tables."""
+    original = Warehouse(spark, source).current()
+    copy = Warehouse(spark, destination).draft(from_scratch=True)
     concurrently(
-        destination.spark,
-        *(partial(_compact_table, source, copy, name, file_bytes) for name in source),
+        spark, *(partial(_compact_table, original, copy, name, file_bytes) for name in original)
     )
-    copy.state.update(source.state)
+    copy.state.update(original.state)
     return copy.commit()
 
 

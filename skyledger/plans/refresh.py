@@ -8,12 +8,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger import names
 from skyledger.operators.encounters import Screening, screen_states
 from skyledger.operators.manoeuvres import Thresholds
 from skyledger.operators.quality import MIN_CATALOGUE_ROWS
 from skyledger.plans import build, checks, ingest
 from skyledger.plans.conjunctions import store_screening
-from skyledger.plans.incremental import ELEMENT_SETS
 from skyledger.plans.publish import compact
 from skyledger.session import checkpointed, concurrently
 from skyledger.sources import tables
@@ -57,15 +57,15 @@ def _ingest(responses: DataFrame, lake: Lake) -> bool:
 
 def _screen(draft: Draft, settings: Settings) -> None:
     start, hours = settings.screening_start, settings.screening_hours
-    store_screening(draft, draft[ELEMENT_SETS], start, hours, settings.screening)
-    build.name_approaches(draft, draft[build.APPROACHES])
+    store_screening(draft, draft[names.ELEMENT_SETS], start, hours, settings.screening)
+    build.name_approaches(draft, draft[names.APPROACHES])
 
 
 def _advance(lake: Lake, settings: Settings, full_refresh: bool) -> Version:
     elements, catalogue = lake.elements.read(), lake.catalogue.read()
     draft = lake.warehouse.draft(from_scratch=full_refresh)
     changed = build.load(draft, elements, catalogue, settings.today)
-    complete = all(map(draft.is_intact, (*build.TABLES, build.APPROACHES, checks.RESULTS)))
+    complete = all(map(draft.is_intact, (*names.TABLES, names.APPROACHES, names.CHECK_RESULTS)))
     if complete and not changed and draft.state.get("settings") == repr(settings):
         return lake.warehouse.current()
 
@@ -74,9 +74,8 @@ def _advance(lake: Lake, settings: Settings, full_refresh: bool) -> Version:
         lambda: _screen(draft, settings),
         lambda: build.derive(draft, settings.thresholds),
     )
-    checked = {**draft, checks.ELEMENT_SNAPSHOTS: elements, checks.CATALOGUE_SNAPSHOTS: catalogue}
-    report = checks.run_checks(checked, checks.standard_checks(settings.min_catalogue_rows))
-    draft.replace(checks.RESULTS, report)
+    report = checks.check_warehouse(draft, elements, catalogue, settings.min_catalogue_rows)
+    draft.replace(names.CHECK_RESULTS, report)
     draft.state.update(settings=repr(settings), build=uuid.uuid4().hex)
     return draft.commit()
 
@@ -96,9 +95,9 @@ def refresh(
     lake = Lake(spark, folder)
     downloads_failed = responses is not None and _ingest(responses, lake)
     version = _advance(lake, settings, full_refresh)
-    passed = checks.all_passed(version[checks.RESULTS], settings.allow_warnings)
+    passed = checks.all_passed(version[names.CHECK_RESULTS], settings.allow_warnings)
     if passed and lake.published.current().state.get("build") != version.state["build"]:
-        compact(version, lake.published)
+        compact(spark, lake.warehouse.root.path, lake.published.root.path)
     return Refreshed(version, passed, downloads_failed)
 
 
@@ -119,5 +118,5 @@ def build_from_tables(spark: SparkSession, snapshots: str, warehouse: str) -> Dr
 def rebuild(spark: SparkSession, snapshots: str, warehouse: str) -> Version:
     """Replace a warehouse's contents from a folder of input tables, and keep its check results."""
     draft = build_from_tables(spark, snapshots, warehouse)
-    draft.replace(checks.RESULTS, checks.run_checks(draft, checks.standard_checks()))
+    draft.replace(names.CHECK_RESULTS, checks.run_checks(draft, checks.standard_checks()))
     return draft.commit()

@@ -50,11 +50,8 @@ class Location:
         """The sorted entries of a folder, without those that Spark's readers ignore."""
         if not self.exists():
             return []
-        paths = self._hadoop("FileUtil").stat2Paths(self._system.listStatus(self._path))
-        # One call for the whole listing, instead of one for each entry.
-        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\0")
-        names = (path.rpartition("/")[2] for path in listing.split("\0"))
-        return sorted(name for name in names if name and not name.startswith(("_", ".")))
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def move_to(self, target: Location, replace: bool = False) -> None:
         """Rename in one step. Unless ``replace`` is set, an existing target is an error."""

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 from skyledger import schemas
 from skyledger.session import configure
 
+ELEMENTS, CATALOGUE = "gp_snapshots", "satcat_snapshots"
+
 
 def _read(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     return configure(spark).read.schema(schema).parquet(f"{folder}/{name}.parquet")
@@ -15,12 +17,12 @@ def _read(spark: SparkSession, folder: str, name: str, schema: StructType) -> Da
 
 def element_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Orbital elements: one row per element set per download."""
-    return _read(spark, folder, "gp_snapshots", schemas.ELEMENT_SNAPSHOTS)
+    return _read(spark, folder, ELEMENTS, schemas.ELEMENT_SNAPSHOTS)
 
 
 def catalogue_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The satellite catalogue: one copy per download."""
-    return _read(spark, folder, "satcat_snapshots", schemas.CATALOGUE_SNAPSHOTS)
+    return _read(spark, folder, CATALOGUE, schemas.CATALOGUE_SNAPSHOTS)
 
 
 def download_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -55,6 +56,10 @@ class Version(Mapping[str, DataFrame]):
         paths = [(self.root / folder).path for folder in folders]
         return spark.read.schema(schema).parquet(*paths) if paths else empty(spark, schema)
 
+    def written_since(self, earlier: Version, name: str) -> DataFrame:
+        """The rows of a table that were appended or rewritten after an ``earlier`` version."""
+        return self._read(name, sorted({*self._folders(name)} - {*earlier._folders(name)}))
+
     def is_intact(self, name: str) -> bool:
         """Whether the table is listed and all its folders still exist."""
         return name in self and all((self.root / folder).exists() for folder in self._folders(name))
@@ -145,3 +150,12 @@ class Warehouse:
         base = self.current()
         contents = () if from_scratch else (base.tables, base.state)
         return Draft(self.root, base.number + 1, *contents)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Draft]:
+        """A draft that is committed when the block ends, unless it fails or changes nothing."""
+        draft = self.draft()
+        before = dict(draft.tables), dict(draft.state)
+        yield draft
+        if (draft.tables, draft.state) != before:
+            draft.commit()

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger import names
 from skyledger.functions import utc
 from skyledger.operators.catalogue import TRACKED, catalogue_changes, object_history
 from skyledger.operators.population import with_population_class
-from skyledger.plans.incremental import CATALOGUE_CHANGES, HISTORY
 from skyledger.sources.warehouse import Draft, Warehouse
 from skyledger.streaming.commits import into_warehouse
 
@@ -42,10 +42,10 @@ def maintain_object_history(
     """Extend the change log, and open and close versions of the history, as days close."""
 
     def apply(draft: Draft, daily: DataFrame) -> None:
-        if HISTORY in draft and daily.isEmpty():
+        if names.HISTORY in draft and daily.isEmpty():
             return
-        draft.append(CATALOGUE_CHANGES, catalogue_changes(daily, draft.get(CATALOGUE_CHANGES)))
-        draft.replace(HISTORY, object_history(draft[CATALOGUE_CHANGES]))
+        draft.append(names.CATALOGUE_CHANGES, catalogue_changes(daily, draft.get(names.CATALOGUE_CHANGES)))
+        draft.replace(names.HISTORY, object_history(draft[names.CATALOGUE_CHANGES]))
 
     days = closed_days(snapshots, TRACKED, lateness).drop("window")
     return into_warehouse(days, warehouse, "object_history", apply, stateful=True)

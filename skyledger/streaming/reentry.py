@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger import schemas
+from skyledger import names, schemas
 from skyledger.functions import utc
 from skyledger.operators import decay, elements, objects
-from skyledger.plans.build import REENTRY_WATCH
 from skyledger.sources.warehouse import Draft, Warehouse
 from skyledger.streaming.commits import into_warehouse
 
@@ -49,9 +48,9 @@ def maintain_reentry_watch(
         )
         sets = elements.sightings(known.select("norad_cat_id", "tracked.*"), objects.ORBIT_COLUMNS)
         watch = decay.reentry_watch(objects.current_objects(catalogue, sets), max_perigee_km)
-        if REENTRY_WATCH in draft:
-            watch = watch.unionByName(draft[REENTRY_WATCH].join(updated, "norad_cat_id", "left_anti"))
-        draft.replace(REENTRY_WATCH, watch)
+        if names.REENTRY_WATCH in draft:
+            watch = watch.unionByName(draft[names.REENTRY_WATCH].join(updated, "norad_cat_id", "left_anti"))
+        draft.replace(names.REENTRY_WATCH, watch)
 
     knowledge = _newest_knowledge(element_stream, catalogue_stream)
     writer = into_warehouse(knowledge, warehouse, "reentry_watch", apply, stateful=True)
