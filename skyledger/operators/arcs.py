@@ -1,170 +1,235 @@
 """Which orbits can meet, and when: a spatial join on arcs instead of on single states.
 
-A day at 20-second steps is 4,321 states per object, too many to shuffle. Each task therefore
-condenses a window of consecutive states into an *arc*: a parabola, the *slack* by which the
-states' straight lines stray from it, and the range of heights they cover. The slack is measured,
-not assumed, so the join on arcs misses no encounter however an orbit behaves.
-
-In a window's own time ``u``, from -1 to 1, an arc is ``MIDDLE + DRIFT u + BEND (2 u^2 - 1)``.
+A day at 20-second steps is 4,321 states per object, too many to shuffle. The day is therefore cut
+into windows, and each orbit's way through a window becomes one row, an *arc*.
+
+Arcs are compared in a straightened space. At ``t`` seconds from the window's middle, every point
+is pushed outwards by ``1 / cos(w t)``, where ``w`` is the angular rate of a circular orbit through
+it. That turns circular orbits into straight lines and others nearly so, while points that are
+close stay close. An arc is the line ``MIDDLE + DRIFT u``, for a clock ``u`` that runs from -1 to
+1, and a ``reach_km`` that covers how far the orbit was measured to stray from that line.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyledger.functions import vectors
+from skyledger.functions import sgp4, vectors
+from skyledger.functions.orbit import EARTH_GM, EQUATOR_KM
 from skyledger.operators import grid
 from skyledger.operators.encounters import MAX_CLOSING_KMS, Screening
-from skyledger.operators.ephemeris import Horizon, Tracks, tracks
+from skyledger.operators.ephemeris import Horizon, blocks
 from skyledger.operators.frames import with_computed_once
 
-MIDDLE, DRIFT, BEND = (tuple(f"{axis}{degree}" for axis in "xyz") for degree in range(3))
-_GEOMETRY = (*MIDDLE, *DRIFT, *BEND, "slack_km", "inner_km", "outer_km")
+MIDDLE, DRIFT = ("x", "y", "z"), ("dx", "dy", "dz")
+_GEOMETRY = (*MIDDLE, *DRIFT, "reach_km", "inner_km", "outer_km")
 _SCHEMA = pa.schema(
     [
-        *((name, pa.int64()) for name in ("norad_cat_id", "first_step", "last_step")),
-        ("error", pa.int32()),
-        *((name, pa.float32()) for name in _GEOMETRY),
+        *(pa.field(name, pa.int64(), False) for name in ("norad_cat_id", "first_step", "last_step")),
+        pa.field("error", pa.int32(), False),
+        *(pa.field(name, pa.float32(), False) for name in _GEOMETRY),
     ]
 )
 
-# A parabola follows a low orbit to about a kilometre for this long.
-_WINDOW_S = 300.0
+# An orbit is propagated to this many times in a window. It is smooth on that scale, so twice its
+# greatest distance from the line at those times bounds the distance at any other.
+_SAMPLES = 5
+_SAFETY = 2.0
 
 # What storing the geometry in single precision can cost, relative to its size.
 _FLOAT_ERROR = 1e-6
 
 
-def window_steps(screening: Screening) -> int:
-    """The number of steps that one arc covers."""
-    return max(round(_WINDOW_S / screening.step_s), 1)
+def _orbit_rate(radius_km):
+    """Radians per second of a circular orbit; below the ground, those of one along it."""
+    radius = np.maximum(radius_km, EQUATOR_KM)
+    return np.sqrt(EARTH_GM / radius) / radius
+
+
+# The clock is exact for orbits at 700 km, around which most objects fly.
+_CLOCK_RATE = float(_orbit_rate(EQUATOR_KM + 700))
+_FASTEST_RATE = float(_orbit_rate(EQUATOR_KM))
+
+
+@dataclass(frozen=True)
+class Windows:
+    """A horizon cut into windows of ``size`` steps. A step stands for half a step on each side."""
+
+    horizon: Horizon
+    screening: Screening
+    size: int
+
+    @classmethod
+    def suited_to(cls, orbits: int, horizon: Horizon, screening: Screening) -> Windows:
+        """Longer windows give fewer rows to shuffle, shorter ones fewer pairs to compare.
+
+        Pairs grow with the square of the number of orbits, so windows shrink as that grows.
+        """
+        seconds = min(720.0, 100_000 / math.sqrt(max(orbits, 1)))
+        return cls(horizon, screening, max(int(seconds / horizon.step_s), 1))
+
+    @property
+    def count(self) -> int:
+        """The number of windows. The last one can end after the horizon."""
+        return math.ceil(self.horizon.steps / self.size)
+
+    @property
+    def half_s(self) -> float:
+        """The time from a window's middle to either end."""
+        return self.size * self.horizon.step_s / 2
+
+    @property
+    def stretch(self) -> float:
+        """The most by which straightening multiplies a distance."""
+        return 1 / math.cos(_FASTEST_RATE * self.half_s)
+
+    def clock(self, seconds: np.ndarray) -> np.ndarray:
+        """The clock's reading at times from the middle of a window."""
+        return np.tan(_CLOCK_RATE * seconds) / math.tan(_CLOCK_RATE * self.half_s)
+
+    def step_at(self, window: Column, clock: Column) -> Column:
+        """The step in which a window's clock has this reading."""
+        seconds = F.atan(clock * math.tan(_CLOCK_RATE * self.half_s)) / _CLOCK_RATE
+        return window * self.size + F.floor((seconds + self.half_s) / self.horizon.step_s)
 
 
 def _norm(components: np.ndarray) -> np.ndarray:
     return np.sqrt((components * components).sum(axis=0))
 
 
-def _fit(states: np.ndarray, screening: Screening) -> np.ndarray:
-    """The geometry (12 x windows) of states given as 6 x windows x steps."""
-    steps = states.shape[-1]
-    half_stride = states[3:] * (screening.step_s / 2)
-    ends = np.concatenate([states[:3] - half_stride, states[:3] + half_stride], axis=-1)
-    edges = np.linspace(-1, 1, steps + 1)
-    basis = np.polynomial.chebyshev.chebvander(np.concatenate([edges[:-1], edges[1:]]), 2)
-    degrees = 3 if steps > 1 else 2
-    solve = np.zeros_like(basis)
-    solve[:, :degrees] = np.linalg.pinv(basis[:, :degrees]).T
-    curve = ends @ solve
-    # Between its ends, a step's line leaves the parabola by at most the parabola's own sag, and
-    # dips towards the Earth by at most what a chord of its length does.
-    slack = _norm(ends - curve @ basis.T).max(axis=-1) + 2 * _norm(curve[..., 2]) / steps**2
-    radius, stride = _norm(ends), _norm(half_stride).max(axis=-1)
-    outer = radius.max(axis=-1)
-    inner = np.sqrt(np.maximum(radius.min(axis=-1) ** 2 - stride**2, 0))
-    error = outer * _FLOAT_ERROR
-    return np.vstack([*curve.transpose(2, 0, 1), slack + error, inner - error, outer + error])
-
-
-def _rows(ids, first_step, last_step, error, geometry) -> pa.RecordBatch:
-    errors = np.full(len(ids), error, np.int32)
-    return pa.record_batch([ids, first_step, last_step, errors, *np.float32(geometry)], _SCHEMA)
+def _straightened(positions: np.ndarray, radius: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    return positions / np.cos(_orbit_rate(radius) * seconds)
 
 
-def _block_arcs(block: Tracks, last_step: int, screening: Screening) -> Iterator[pa.RecordBatch]:
-    size = window_steps(screening)
-    geometry = _fit(block.states.reshape(6, -1, size), screening)
-    smooth = (
-        block.usable.reshape(-1, size).all(axis=1)
-        & (geometry[9] <= screening.search_km)
-        & (np.abs(geometry[3:9]).max(axis=0) <= MAX_CLOSING_KMS * screening.step_s * size / 2)
+def _fit_lines(states: np.ndarray, seconds: np.ndarray, windows: Windows) -> np.ndarray:
+    """The geometry (9 x arcs) of arcs whose states (6 x samples x arcs) are known at ``seconds``.
+
+    Screening moves a state along its velocity for half a step either way, so those two points
+    are fitted with it.
+    """
+    nudge = np.array([-0.5, 0, 0.5])[:, None, None] * windows.horizon.step_s
+    points, times = states[:3, None] + states[3:, None] * nudge, seconds[:, None] + nudge
+    radius = _norm(points)
+    straight = _straightened(points, radius, times).reshape(3, times.size, -1)
+    basis = np.stack([np.ones(times.size), windows.clock(times).ravel()], axis=1)
+    line = np.einsum("kt,atn->kan", np.linalg.pinv(basis), straight)
+    stray = _norm(straight - np.einsum("tk,kan->atn", basis, line)).max(axis=0)
+
+    margin = windows.screening.threshold_km / 2
+    # Between two samples, the height leaves their range by an eighth of its second difference.
+    bulge = _SAFETY * np.abs(np.diff(radius, 2, axis=1)).max(axis=(0, 1)) / 8 + margin
+    heights = radius.min(axis=(0, 1)) - bulge, radius.max(axis=(0, 1)) + bulge
+    return np.vstack([*line, _SAFETY * stray + margin * windows.stretch, *heights])
+
+
+def _as_points(positions: np.ndarray, seconds: np.ndarray, windows: Windows) -> np.ndarray:
+    """Single states as arcs at rest. Any partner is within the search radius at that step."""
+    radius, search_km = _norm(positions), windows.screening.search_km
+    middle = _straightened(positions, radius, seconds)
+    reach = np.full_like(radius, search_km * windows.stretch)
+    return np.vstack([middle, 0 * middle, reach, radius - search_km, radius + search_km])
+
+
+def _rows(ids, first_step, last_step, error, geometry: np.ndarray) -> pa.RecordBatch:
+    *line, reach, inner, outer = geometry
+    rounding = outer * _FLOAT_ERROR
+    values = np.float32([*line, reach + rounding, inner - rounding, outer + rounding])
+    errors = np.full(len(ids), error, np.int32)
+    return pa.record_batch([ids, first_step, last_step, errors, *values], _SCHEMA)
+
+
+def _block_arcs(block: pa.RecordBatch, windows: Windows) -> list[pa.RecordBatch]:
+    horizon, size = windows.horizon, windows.size
+    ids, models = block["norad_cat_id"].to_numpy(), block["model"]
+    seconds = np.linspace(-windows.half_s, windows.half_s, _SAMPLES)
+    middles = horizon.micros(np.arange(windows.count) * size + (size - 1) / 2)
+    unseen_dip = (_FASTEST_RATE * (seconds[1] - seconds[0])) ** 2 / 8
+    states, errors = sgp4.propagate(models, (middles[:, None] + seconds * 1e6).ravel(), unseen_dip)
+    lines = _fit_lines(states.reshape(6, -1, _SAMPLES).transpose(0, 2, 1).copy(), seconds, windows)
+    calm = (
+        (errors == 0).reshape(-1, _SAMPLES).all(axis=1)
+        & (lines[6] <= windows.screening.search_km)
+        & (_norm(lines[3:6]) <= MAX_CLOSING_KMS * windows.half_s)
     )
-    by_orbit = smooth.reshape(len(block.ids), -1)
-    row, window = np.nonzero(by_orbit)
-    first = block.steps[window * size]
-    last = np.minimum(first + size - 1, last_step)
-    yield _rows(block.ids[row], first, last, 0, geometry[:, smooth])
-    if smooth.all():
-        return
-
-    # Where an orbit ends or is erratic, each state stands alone as a point. Any partner it has
-    # is within the search radius at that step, so that radius serves as its slack.
-    in_horizon = block.steps <= last_step
-    row, column = np.nonzero(block.usable & in_horizon & ~by_orbit.repeat(size, axis=1))
-    states = block.states[:, row, column]
-    points = _fit(states[..., None], screening)
-    points[:3], points[3:9], points[9] = states[:3], 0, points[9] + screening.search_km
-    yield _rows(block.ids[row], block.steps[column], block.steps[column], 0, points)
-
-    row, column = np.nonzero(block.first_error * in_horizon)
-    steps, nowhere = block.steps[column], np.zeros((len(_GEOMETRY), len(row)))
-    yield _rows(block.ids[row], steps, steps, block.first_error[row, column], nowhere)
-
-
-def _arc_rows(
-    horizon: Horizon, screening: Screening, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block in tracks(batches, horizon, window_steps(screening)):
+    orbit, window = np.divmod(np.arange(calm.size), windows.count)
+
+    # Where an orbit is about to fail, or is erratic, every step is propagated and stands alone.
+    rough, steps = orbit[~calm], window[~calm, None] * size + np.arange(size)
+    states, errors = sgp4.propagate(models.take(rough), horizon.micros(steps))
+    end = np.full(len(ids), horizon.steps)
+    np.minimum.at(end, rough, np.where(errors != 0, steps, horizon.steps).min(axis=1))
+    row, at = np.nonzero((steps < end[rough, None]) & np.isfinite(states).all(axis=0))
+    points = _as_points(states[:3, row, at], (at - (size - 1) / 2) * horizon.step_s, windows)
+    failed, when = np.nonzero((steps == end[rough, None]) & (steps < horizon.steps))
+    nowhere = np.zeros((len(_GEOMETRY), len(failed)))
+
+    first, last = window * size, np.minimum((window + 1) * size, end[orbit]) - 1
+    whole = calm & (first <= last)
+    return [
+        _rows(ids[orbit[whole]], first[whole], last[whole], 0, lines[:, whole]),
+        _rows(ids[rough[row]], steps[row, at], steps[row, at], 0, points),
+        _rows(ids[rough[failed]], *[steps[failed, when]] * 2, errors[failed, when], nowhere),
+    ]
+
+
+def _arc_rows(windows: Windows, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, windows.count * _SAMPLES):
         with np.errstate(all="ignore"):
-            found = list(_block_arcs(block, horizon.steps - 1, screening))
-        yield from found
+            found = _block_arcs(block, windows)
+        yield pa.concat_batches(found)
 
 
-def orbit_arcs(models: DataFrame, horizon: Horizon, screening: Screening) -> DataFrame:
+def orbit_arcs(models: DataFrame, windows: Windows) -> DataFrame:
     """The arcs of each model until its first error, which gets a row with ``error`` set."""
-    return models.mapInArrow(partial(_arc_rows, horizon, screening), from_arrow_schema(_SCHEMA))
+    return models.mapInArrow(partial(_arc_rows, windows), from_arrow_schema(_SCHEMA))
 
 
-def _spans(screening: Screening) -> list[grid.Span]:
-    margin = screening.threshold_km / 2
-    cell_km = 10.0 * screening.step_s * window_steps(screening) + 4 * screening.threshold_km
-    reaches = [
-        F.expr(f"double(abs({drift})) + abs({bend}) + slack_km") + margin
-        for drift, bend in zip(DRIFT, BEND, strict=True)
-    ]
+def _spans(windows: Windows) -> list[grid.Span]:
+    cell_km = MAX_CLOSING_KMS * windows.half_s + 4 * windows.screening.threshold_km
     box = [
-        grid.linear_span(F.col(middle), reach, cell_km)
-        for middle, reach in zip(MIDDLE, reaches, strict=True)
+        grid.linear_span(F.col(middle), F.abs(drift).cast("double") + F.col("reach_km"), cell_km)
+        for middle, drift in zip(MIDDLE, DRIFT, strict=True)
     ]
-    shell_km = max(4 * screening.threshold_km, 10.0)
-    return [*box, grid.shell_span(F.col("inner_km") - margin, F.col("outer_km") + margin, shell_km)]
+    return [*box, grid.shell_span(F.col("inner_km"), F.col("outer_km"), windows.screening.shell_km)]
 
 
-def candidates(arcs: DataFrame, screening: Screening, partitions: int | None = None) -> DataFrame:
+def candidates(arcs: DataFrame, windows: Windows, partitions: int | None = None) -> DataFrame:
     """Per pair and window, the array of ``steps`` at which an encounter cannot be ruled out."""
-    size = window_steps(screening)
-    windowed = arcs.where("error = 0").selectExpr("*", f"first_step div {size} AS window")
-    near = grid.neighbours(
-        windowed, "norad_cat_id", "window", _spans(screening), partitions=partitions
-    )
-
-    # Two arcs differ by a straight line, give or take their slacks and the difference of their
-    # bends, which is small because neighbours feel nearly the same gravity. They can only meet
-    # while that line is within `reach` of zero: between the two roots of a quadratic in u.
-    gap, closing, bend = (vectors.offset("a", "b", names) for names in (MIDDLE, DRIFT, BEND))
-    reach = vectors.length(bend) + F.expr("a.slack_km + b.slack_km") + screening.threshold_km
+    windowed = arcs.where("error = 0").selectExpr("*", f"first_step div {windows.size} AS window")
+    cells = grid.Grid("norad_cat_id", "window", _spans(windows))
+    near = cells.neighbours(windowed, cells.crowded_cells(windowed), partitions)
+
+    # Two arcs can only meet while the difference of their lines is within both reaches of zero:
+    # between the two roots of a quadratic in the clock's reading.
+    gap, closing = (vectors.offset("a", "b", names) for names in (MIDDLE, DRIFT))
+    reach = F.expr("double(a.reach_km) + b.reach_km")
     quadratic, linear = vectors.dot(closing, closing), vectors.dot(gap, closing)
     discriminant = linear * linear - quadratic * (vectors.dot(gap, gap) - reach * reach)
+    heights_overlap = F.expr("a.inner_km <= b.outer_km AND b.inner_km <= a.outer_km")
     roots = with_computed_once(
-        near.where(discriminant >= 0),
+        near.where(heights_overlap & (discriminant >= 0)),
         centre=F.coalesce(F.try_divide(-linear, quadratic), F.lit(0.0)),
         spread=F.coalesce(F.try_divide(F.sqrt(discriminant), quadratic), F.lit(1.0)) + 1e-6,
     )
-    step_at = f"a.window * {size} + floor(({{}} + 1) * {size / 2})".format
+    earliest, latest = (
+        windows.step_at(F.col("a.window"), F.expr(f"centre {sign} spread")) for sign in "-+"
+    )
     return (
-        roots.where("abs(centre) <= 1 + spread")
-        .selectExpr(
-            "a.norad_cat_id AS norad_a",
-            "b.norad_cat_id AS norad_b",
-            f"greatest(a.first_step, b.first_step, {step_at('greatest(centre - spread, -1)')}) AS lo",
-            f"least(a.last_step, b.last_step, {step_at('least(centre + spread, 1)')}) AS hi",
+        roots.select(
+            F.col("a.norad_cat_id").alias("norad_a"),
+            F.col("b.norad_cat_id").alias("norad_b"),
+            F.greatest("a.first_step", "b.first_step", earliest).alias("first_step"),
+            F.least("a.last_step", "b.last_step", latest).alias("last_step"),
         )
-        .where("lo <= hi")
-        .selectExpr("norad_a", "norad_b", "sequence(lo, hi) AS steps")
+        .where("first_step <= last_step")
+        .selectExpr("norad_a", "norad_b", "sequence(first_step, last_step) AS steps")
     )

@@ -37,10 +37,16 @@ def sightings(snapshots: DataFrame, columns: Sequence[str] = DOWNLOADED) -> Data
 
 def combine_sightings(rows: DataFrame) -> DataFrame:
     """One row per set, with the values of its earliest sighting; later revisions are ignored."""
-    earliest = f"min(struct({', '.join(['first_seen_at', *_values(rows)])})) AS earliest"
+    values = _values(rows)
+    if "string" in dict(rows.dtypes).values():
+        earliest = f"min(struct({', '.join(['first_seen_at', *values])}))"
+    else:
+        # Without texts, separate aggregates let Spark hash the rows instead of sorting them.
+        picks = (f"min_by({name}, first_seen_at) AS {name}" for name in ["first_seen_at", *values])
+        earliest = f"struct({', '.join(picks)})"
     return (
         rows.groupBy(*KEY)
-        .agg(F.expr(earliest), F.expr("max(last_seen_at) AS last_seen_at"))
+        .agg(F.expr(earliest).alias("earliest"), F.max("last_seen_at").alias("last_seen_at"))
         .selectExpr("*", "earliest.*")
         .selectExpr(*rows.columns)
     )

@@ -3,22 +3,25 @@
 Within half a step of each grid time, two objects are taken to move in straight lines. An
 *encounter* is a step at which those lines pass within the threshold. A pair's closest encounter
 is its *close approach*, unless the two ever merely drift along together, as docked vehicles do.
+
+The searches take raw states and use only those that :func:`usable_states` keeps.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc, vectors
 from skyledger.functions.vectors import POSITION, VELOCITY
-from skyledger.operators import grid
-from skyledger.operators.frames import overall
+from skyledger.operators import grid, twins
+from skyledger.operators.frames import with_computed_once
+from skyledger.session import materialized
 
 PAIR = ("norad_a", "norad_b")
+_PAIR_IN_JOIN = ("a.norad_cat_id AS norad_a", "b.norad_cat_id AS norad_b")
 
 # Two objects just under escape speed, meeting head-on.
 MAX_CLOSING_KMS = 22.0
@@ -32,99 +35,184 @@ class Screening:
     threshold_km: float = 5.0
     co_moving_kms: float = 0.01
 
+    def __post_init__(self) -> None:
+        if min(self.step_s, self.threshold_km, self.co_moving_kms) <= 0:
+            raise ValueError("the step, the threshold and the co-moving speed must be positive")
+
     @property
     def search_km(self) -> float:
         """How far apart two objects can be at a grid time and still meet within half a step."""
         return self.threshold_km + MAX_CLOSING_KMS * self.step_s / 2
 
+    @property
+    def shell_km(self) -> float:
+        """The thickness of the shells by which objects are kept apart before they are compared."""
+        return 20.0 + 4 * self.threshold_km
+
 
 def first_failures(states: DataFrame) -> DataFrame:
-    """The first step, ``failed_at``, of each object that reports an error."""
-    return states.where("error != 0").groupBy("norad_cat_id").agg(F.min("step").alias("failed_at"))
+    """The ``cutoff`` of each object that reports an error: the first step at which it does."""
+    return states.where("error != 0").groupBy("norad_cat_id").agg(F.min("step").alias("cutoff"))
 
 
-def usable_states(states: DataFrame, failures: DataFrame | None = None) -> DataFrame:
-    """Distinct finite states from before their object's first error, even if that clears."""
-    failures = first_failures(states) if failures is None else failures
+def usable_states(states: DataFrame, cutoffs: DataFrame | None = None) -> DataFrame:
+    """Distinct finite states from before their object's cutoff, by default its first error."""
     return (
         states.where(vectors.all_finite(POSITION + VELOCITY))
         .dropDuplicates(["norad_cat_id", "step"])
-        .join(failures, "norad_cat_id", "left")
-        .where("failed_at IS NULL OR step < failed_at")
-        .drop("error", "failed_at")
+        .join(first_failures(states) if cutoffs is None else cutoffs, "norad_cat_id", "left")
+        .where("cutoff IS NULL OR step < cutoff")
+        .drop("error", "cutoff")
+    )
+
+
+def tracked_objects(states: DataFrame) -> DataFrame:
+    """A stored row per object: its leader and twins, when it failed, and whether it ever flew.
+
+    Twins are recognised by a checksum of all their states and by the exact ends of their path.
+    """
+    digest = F.xxhash64("step", "ts", "error", *(F.isnull(name) for name in POSITION + VELOCITY))
+    digest = F.xxhash64(digest, *POSITION, *VELOCITY)
+    finite = vectors.all_finite(POSITION + VELOCITY)
+    objects = states.groupBy("norad_cat_id").agg(
+        F.min("ts").alias("first_ts"),
+        F.min(F.when(finite, F.col("step"))).alias("first_finite"),
+        F.min(F.when(F.col("error") != 0, F.col("step"))).alias("failed_at"),
+        F.sum(F.shiftright(digest, 32)).alias("high_sum"),
+        F.sum(digest.bitwiseAND(2**32 - 1)).alias("low_sum"),
+        F.min("x").alias("least_x"),
+        F.max("x").alias("greatest_x"),
+    )
+    return materialized(
+        twins.with_leader(objects, objects.columns[1:]).selectExpr(
+            "norad_cat_id",
+            "leader",
+            "twins",
+            "first_ts",
+            "failed_at",
+            "failed_at IS NOT NULL AS skipped",
+            "coalesce(first_finite < failed_at, first_finite IS NOT NULL) AS flew",
+        )
     )
 
 
-def _cube(radius_km: float, cell_km: float) -> list[grid.Span]:
-    return [grid.linear_span(F.col(axis), radius_km / 2, cell_km) for axis in POSITION]
+def leaders_only(objects: DataFrame) -> DataFrame:
+    """Cutoffs that keep only the leaders among tracked ``objects``, each until its first error."""
+    cutoff = f"if(norad_cat_id = leader, failed_at, {-(2**63)}L) AS cutoff"
+    return objects.selectExpr("norad_cat_id", cutoff).where("cutoff IS NOT NULL")
 
 
-def proximity_pairs(usable: DataFrame, radius_km: float = Screening().search_km) -> DataFrame:
-    """All pairs at most ``radius_km`` apart at a step."""
-    points = usable.select("norad_cat_id", "step", *POSITION)
+def _neighbours(states: DataFrame, cutoffs: DataFrame | None, spans: list[grid.Span]) -> DataFrame:
+    cells = grid.Grid("norad_cat_id", "step", spans)
+    crowded = cells.crowded_cells(states.where(vectors.all_finite(POSITION + VELOCITY)))
+    return cells.neighbours(usable_states(states, cutoffs), crowded)
+
+
+def _within(states: DataFrame, cutoffs: DataFrame | None, radius_km: float) -> DataFrame:
+    """Join sides ``a`` and ``b`` at most ``radius_km`` apart at a step, with ``distance_km``."""
+    cell_km = max(3 * radius_km, 200.0)
+    cube = [grid.linear_span(F.col(axis), radius_km / 2, cell_km) for axis in POSITION]
     return (
-        grid.neighbours(points, "norad_cat_id", "step", _cube(radius_km, 2 * radius_km))
+        _neighbours(states, cutoffs, cube)
         .withColumn("distance_km", vectors.length(vectors.offset("a", "b", POSITION)))
         .where(F.col("distance_km") <= radius_km)
-        .selectExpr(
-            "a.step", "a.norad_cat_id AS norad_a", "b.norad_cat_id AS norad_b", "distance_km"
-        )
     )
 
 
-def relative_state(origin: str, target: str) -> list[Column]:
-    """Position and velocity of one struct or join side as seen from another."""
-    names = POSITION + VELOCITY
-    differences = vectors.offset(origin, target, names)
-    return [value.alias(name) for name, value in zip(names, differences, strict=True)]
+def _is_co_moving(screening: Screening) -> Column:
+    speed = vectors.length(vectors.offset("a", "b", VELOCITY))
+    return (F.col("distance_km") < screening.threshold_km) & (speed < screening.co_moving_kms)
 
 
-def refine(relative: DataFrame, screening: Screening = Screening()) -> DataFrame:
-    """The encounters among rows of a pair, its ``step`` and ``ts`` and its relative state."""
-    position, velocity = vectors.vector(POSITION), vectors.vector(VELOCITY)
-    half_step = screening.step_s / 2
-    nearest = vectors.nearest_time(position, velocity, -half_step, half_step)
-    wait = F.col("wait_s")
+def proximity_pairs(states: DataFrame, radius_km: float = Screening().search_km) -> DataFrame:
+    """All pairs at most ``radius_km`` apart at a step."""
+    return _within(states, None, radius_km).selectExpr("a.step", *_PAIR_IN_JOIN, "distance_km")
+
+
+def near_passes(
+    states: DataFrame, screening: Screening = Screening(), cutoffs: DataFrame | None = None
+) -> DataFrame:
+    """The distinct pairs that come within the search radius and never move together."""
     return (
-        relative.where(vectors.length(position) <= screening.search_km)
-        .withColumn("relative_speed_kms", vectors.length(velocity))
-        .withColumn("co_moving", F.col("relative_speed_kms") < screening.co_moving_kms)
-        .withColumn("wait_s", F.when(F.col("co_moving"), 0.0).otherwise(nearest))
-        .select(
-            "step",
-            *PAIR,
-            utc.plus_seconds("ts", wait).alias("tca"),
-            vectors.length(vectors.advanced(position, velocity, wait)).alias("miss_km"),
-            "relative_speed_kms",
-            "co_moving",
+        _within(states, cutoffs, screening.search_km)
+        .groupBy(*map(F.expr, _PAIR_IN_JOIN))
+        .agg(F.bool_or(_is_co_moving(screening)).alias("co_moving"))
+        .where("NOT co_moving")
+        .select(*PAIR)
+    )
+
+
+def co_moving_pairs(
+    states: DataFrame, screening: Screening = Screening(), cutoffs: DataFrame | None = None
+) -> DataFrame:
+    """Pairs that are close and nearly at rest relative to each other at some step."""
+    return (
+        _within(states, cutoffs, screening.threshold_km)
+        .where(_is_co_moving(screening))
+        .groupBy(*map(F.expr, _PAIR_IN_JOIN))
+        .agg(
+            F.count("*").alias("slow_steps"),
+            F.min("a.step").alias("first_step"),
+            F.max("a.step").alias("last_step"),
+            F.min("distance_km").alias("min_distance_km"),
         )
-        .where(F.col("miss_km") < screening.threshold_km)
     )
 
 
-def _swept_shells(screening: Screening) -> grid.Span:
-    """The shells within half the threshold of a state's straight line through its step."""
+def refine(pairs: DataFrame, screening: Screening = Screening()) -> DataFrame:
+    """The encounters among rows of a pair, its ``step`` and ``ts``, and states ``a`` and ``b``."""
+    apart, closing = (vectors.offset("a", "b", names) for names in (POSITION, VELOCITY))
+    half_step, speed = screening.step_s / 2, vectors.length(closing)
+    nearest = vectors.nearest_time(apart, closing, -half_step, half_step)
+    timed = with_computed_once(
+        pairs.where(vectors.length(apart) <= screening.search_km),
+        relative_speed_kms=speed,
+        wait_s=F.when(speed < screening.co_moving_kms, 0.0).otherwise(nearest),
+    )
+    return timed.select(
+        "step",
+        *PAIR,
+        utc.plus_seconds("ts", F.col("wait_s")).alias("tca"),
+        vectors.length(vectors.advanced(apart, closing, F.col("wait_s"))).alias("miss_km"),
+        "relative_speed_kms",
+        (F.col("relative_speed_kms") < screening.co_moving_kms).alias("co_moving"),
+    ).where(F.col("miss_km") < screening.threshold_km)
+
+
+def _swept_spans(screening: Screening) -> list[grid.Span]:
+    """The cells and shells within half the threshold of a state's straight line through its step.
+
+    However fast an object is said to move, its partners are within the search radius.
+    """
     position, velocity = vectors.vector(POSITION), vectors.vector(VELOCITY)
     half_step, margin = screening.step_s / 2, screening.threshold_km / 2
+    box = [
+        grid.linear_span(
+            at,
+            F.least(F.abs(rate) * half_step, F.lit(screening.search_km)) + margin,
+            5 * screening.search_km,
+        )
+        for at, rate in zip(position, velocity, strict=True)
+    ]
     square = vectors.dot(position, position)
     climb = F.abs(vectors.dot(position, velocity)) * half_step
     inner = F.try_divide(square - climb, F.sqrt(square))
     outer = F.sqrt(square + 2 * climb + vectors.dot(velocity, velocity) * half_step**2)
-    return grid.shell_span(inner - margin, outer + margin, max(4 * screening.threshold_km, 10.0))
+    return [*box, grid.shell_span(inner - margin, outer + margin, screening.shell_km)]
 
 
-def encounters(usable: DataFrame, screening: Screening = Screening()) -> DataFrame:
+def encounters(
+    states: DataFrame, screening: Screening = Screening(), cutoffs: DataFrame | None = None
+) -> DataFrame:
     """One row per step and pair that passes within the threshold."""
-    spans = [*_cube(screening.search_km, 6 * screening.search_km), _swept_shells(screening)]
-    relative = grid.neighbours(usable, "norad_cat_id", "step", spans).select(
+    near = _neighbours(states, cutoffs, _swept_spans(screening)).select(
         "a.step",
         # Reading ts from both sides keeps their columns equal, and so their shuffle shared.
         F.coalesce("a.ts", "b.ts").alias("ts"),
-        F.col("a.norad_cat_id").alias("norad_a"),
-        F.col("b.norad_cat_id").alias("norad_b"),
-        *relative_state("a", "b"),
+        *map(F.expr, _PAIR_IN_JOIN),
+        *(F.struct([f"{side}.{name}" for name in POSITION + VELOCITY]).alias(side) for side in "ab"),
     )
-    return refine(relative, screening)
+    return refine(near, screening)
 
 
 def closest_per_pair(found: DataFrame) -> DataFrame:
@@ -152,68 +240,14 @@ def close_approaches(pairs: DataFrame) -> DataFrame:
     )
 
 
-def stamped(approaches: DataFrame, screened_at: Column | datetime) -> DataFrame:
-    """Approaches with the start of their screening as the first column."""
-    return approaches.select(F.lit(screened_at).alias("screened_at"), "*")
-
-
-def screen_states(states: DataFrame, screening: Screening = Screening()) -> DataFrame:
-    """The close approaches in a raw table of state vectors."""
-    pairs = closest_per_pair(encounters(usable_states(states), screening))
-    return stamped(close_approaches(pairs), overall(states, F.min("ts")))
-
-
-def co_moving_pairs(usable: DataFrame, screening: Screening = Screening()) -> DataFrame:
-    """Pairs that are close and nearly at rest relative to each other at some step."""
-    reach = screening.threshold_km
-    speed = vectors.length(vectors.offset("a", "b", VELOCITY))
-    return (
-        grid.neighbours(usable.drop("ts"), "norad_cat_id", "step", _cube(reach, 16 * reach))
-        .withColumn("distance_km", vectors.length(vectors.offset("a", "b", POSITION)))
-        .where((F.col("distance_km") < reach) & (speed < screening.co_moving_kms))
-        .groupBy(F.expr("a.norad_cat_id AS norad_a"), F.expr("b.norad_cat_id AS norad_b"))
-        .agg(
-            F.count("*").alias("slow_steps"),
-            F.min("a.step").alias("first_step"),
-            F.max("a.step").alias("last_step"),
-            F.min("distance_km").alias("min_distance_km"),
-        )
-    )
-
-
-def screening_summary(objects: DataFrame, co_moving: Column, approaches: DataFrame) -> DataFrame:
-    """One row on a run, from its objects with their ``skipped`` flag and the pairs it found."""
-    covered = overall(objects, F.struct(F.count_if(~F.col("skipped")), F.count_if("skipped")))
-    return (
-        approaches.agg(
-            F.expr("count(*) AS close_approaches"),
-            F.expr("min(miss_km) AS closest_km"),
-            F.expr("max(relative_speed_kms) AS fastest_kms"),
-            F.expr("min(struct(-relative_speed_kms, norad_a, norad_b)) AS fastest"),
-        )
-        .withColumns({"covered": covered, "co_moving_pairs": co_moving})
-        .selectExpr(
-            "covered.col1 AS objects_screened",
-            "covered.col2 AS objects_skipped",
-            "co_moving_pairs",
-            "close_approaches",
-            "closest_km",
-            "fastest_kms",
-            "fastest.norad_a AS fastest_a",
-            "fastest.norad_b AS fastest_b",
-            f"fastest_kms > {MAX_CLOSING_KMS} AS too_fast",
-        )
-    )
-
-
 def named_approaches(approaches: DataFrame, objects: DataFrame) -> DataFrame:
     """Approaches with the name, type and owner of both objects, null where uncatalogued."""
     columns = ["screened_at", "tca", "miss_km", "relative_speed_kms"]
     for side in "ab":
-        names = [f"{label}_{side}" for label in ("norad", "object", "type", "owner")]
+        labels = [f"{label}_{side}" for label in ("norad", "object", "type", "owner")]
         details = objects.selectExpr("norad_cat_id", "object_name", "object_type", "owner")
-        approaches = approaches.join(details.toDF(*names), names[0], "left")
-        columns += names
+        approaches = approaches.join(details.toDF(*labels), labels[0], "left")
+        columns += labels
     return approaches.selectExpr(*columns)
 
 

@@ -6,12 +6,10 @@ every pass, and runs until a test shows that it is done. None has a limit on pat
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.frames import overall
 from skyledger.session import materialized
 
 # PageRank iterations that are planned together between two stored states.
@@ -22,10 +20,6 @@ def _both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
     return pairs.selectExpr(f"stack(2, {first}, {second}, {second}, {first}) AS (node, other)")
 
 
-def _degrees(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.count("*").alias("degree"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
@@ -47,70 +41,95 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def connected_groups(pairs: DataFrame) -> DataFrame:
-    """Each object of distinct pairs with its connected group's least id, size and its partners.
+    """Each object of distinct pairs with the least id and the size of its connected group.
 
     Alternates the large-star and small-star steps of Kiveris et al., *Connected Components in
     MapReduce and Beyond* (2014), which halve the length of a chain with each pass.
     """
-    edges = links = materialized(pairs.selectExpr("norad_b AS high", "norad_a AS low"))
-    while not _is_star_forest(edges):
+    edges = pairs.selectExpr("norad_b AS high", "norad_a AS low")
+    while True:
         edges = materialized(_small_star(_large_star(edges)))
+        if _is_star_forest(edges):
+            break
     sizes = edges.groupBy("low").agg(F.expr("count(*) + 1 AS group_size"))
     members = edges.join(sizes, "low").unionByName(sizes.withColumn("high", F.col("low")))
-    return members.join(_degrees(_both_ways(links, "high", "low")), F.expr("high = node")).selectExpr(
-        "high AS norad_cat_id", "low AS group_id", "group_size", "degree AS partners"
-    )
+    return members.selectExpr("high AS norad_cat_id", "low AS group_id", "group_size")
 
 
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
+def _degrees(links: DataFrame, objects: DataFrame) -> DataFrame:
+    """For each leader, the number of objects that the leaders linked to it stand for."""
+    sizes = objects.selectExpr("norad_cat_id AS other", "twins")
+    return links.join(sizes, "other").groupBy("node").agg(F.sum("twins").alias("degree"))
+
 
+def co_moving_groups(pairs: DataFrame, objects: DataFrame) -> DataFrame:
+    """Each object that moves with another: its group, and its number of direct ``partners``.
 
-def _rank_step(ranks: DataFrame, links: DataFrame, damping: float, weight: float) -> DataFrame:
+    ``pairs`` are those of leaders. Twins are all partners, but one link each to their leader is
+    enough to connect them.
+    """
+    pairs, flown = materialized(pairs.select("norad_a", "norad_b")), objects.where("flew")
+    to_leader = flown.where("norad_cat_id != leader").select("leader", "norad_cat_id")
+    return (
+        connected_groups(pairs.union(to_leader))
+        .join(flown, "norad_cat_id")
+        .join(_degrees(_both_ways(pairs, "norad_a", "norad_b"), flown), F.expr("leader = node"), "left")
+        .selectExpr(
+            "norad_cat_id", "group_id", "group_size", "twins - 1 + coalesce(degree, 0) AS partners"
+        )
+    )
+
+
+def _rank_step(ranks: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """One iteration. A node's link to itself carries its own values, which saves a join."""
     own = "max(if(node = other, {0}, NULL)) AS {0}".format
-    inflow = "sum(if(node = other, 0, rank / degree))"
+    inflow = "sum(if(node = other, 0, rank * share))"
     return (
         links.join(ranks, "node")
         .groupBy("other")
         .agg(
             F.expr(f"{1 - damping}d + {damping}d * {inflow} AS plain"),
-            *(F.expr(own(name)) for name in ("degree", "rank", "before")),
+            *(F.expr(own(name)) for name in ("share", "rank", "before", "weight")),
         )
+        .withColumn("weight", F.expr(f"1 / (1 - {damping**2}d * weight / 4)"))
         .selectExpr(
             "other AS node",
-            "degree",
+            "share",
             "plain",
-            f"before + {weight}d * (plain - before) AS rank",
+            "coalesce(before + weight * (plain - before), plain) AS rank",
             "rank AS before",
+            "coalesce(weight, 2) AS weight",
         )
     )
 
 
-def page_rank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
-    """Each object's degree and PageRank in the undirected graph of distinct ``pairs``.
+def page_rank(
+    pairs: DataFrame, objects: DataFrame, damping: float = 0.85, tolerance: float = 9e-4
+) -> DataFrame:
+    """Each object's degree and PageRank, if distinct ``pairs`` of leaders link all their twins.
 
     An undirected graph has a real spectrum, so Chebyshev acceleration applies and needs a third
     of the plain iterations. Once no rank moves by more than ``tolerance`` of the random-jump
     share, every rank is provably within ``tolerance`` of its true value, relatively.
     """
     edges = _both_ways(materialized(pairs.select("norad_a", "norad_b")), "norad_a", "norad_b")
-    ranks = materialized(_degrees(edges)).selectExpr("*", "1d AS rank", "1d AS before")
+    nodes = materialized(
+        _degrees(edges, objects)
+        .join(objects, F.expr("node = leader"))
+        .select("norad_cat_id", "node", "twins", "degree")
+    )
+    ranks = nodes.where("norad_cat_id = node").selectExpr(
+        "node", "twins / degree AS share", "1d AS rank", "1d AS before", "double(NULL) AS weight"
+    )
     links = edges.union(ranks.select("node", "node"))
-    weights = _chebyshev_weights(damping)
     while True:
-        for weight in islice(weights, _ITERATIONS_PER_PASS):
-            ranks = _rank_step(ranks, links, damping, weight)
+        for _ in range(_ITERATIONS_PER_PASS):
+            ranks = _rank_step(ranks, links, damping)
         ranks = materialized(ranks)
-        nodes, moved = ranks.selectExpr("count(*)", "max(abs(plain - before))").first()
-        if not nodes or moved <= tolerance * (1 - damping):
-            return ranks.selectExpr(
-                "node AS norad_cat_id", "degree", f"plain / {max(nodes, 1)} AS score"
-            )
+        if ranks.where(F.expr("abs(plain - before)") > tolerance * (1 - damping)).isEmpty():
+            break
+    score = F.col("plain") / overall(nodes, F.count("*"))
+    return nodes.join(ranks, "node").select("norad_cat_id", "degree", score.alias("score"))
 
 
 def docking_roots(catalogue: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ join are the same plan, so Spark shuffles the copies once and reads them twice.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.orbit import EQUATOR_KM
+from skyledger.operators.frames import small_table
 
 Span = tuple[Column, Column]
 
@@ -47,76 +49,94 @@ def shell_span(inner_km: Column, outer_km: Column, shell_km: float) -> Span:
     return shell(F.nanvl(inner_km - _MARGIN_KM, F.lit(0.0))), shell(outer_km + _MARGIN_KM)
 
 
-def _copies_per_cell(rows: DataFrame, group: str, spans: Sequence[Span]) -> DataFrame:
-    """Add ``_cell``, and in ``_first`` a bit for each axis on which the box starts in it."""
-    axes = range(len(spans))
-    copies = rows.select(
-        "*",
-        *(first.alias(f"_from{axis}") for axis, (first, _) in enumerate(spans)),
-        *(last.alias(f"_to{axis}") for axis, (_, last) in enumerate(spans)),
-    )
-    for axis in axes:
-        copies = copies.selectExpr("*", f"explode(sequence(_from{axis}, _to{axis})) AS _at{axis}")
-    return copies.selectExpr(
-        *rows.columns,
-        f"xxhash64({group}, {', '.join(f'_at{axis}' for axis in axes)}) AS _cell",
-        " + ".join(f"if(_at{axis} = _from{axis}, {1 << axis}, 0)" for axis in axes) + " AS _first",
-    )
-
-
-def _split_crowded_cells(copies: DataFrame, key: str, block_rows: int) -> DataFrame:
-    """Replace ``_cell`` by ``_tile``, a unit of work of at most about two blocks of rows.
-
-    The rows of a crowded cell are dealt into blocks, and there is a tile for every two blocks
-    and for each block with itself. ``_side`` is 0 in the latter, and otherwise -1 or 1, so that
-    the pairs that belong to a tile are those whose sides add up to 0.
+@dataclass(frozen=True)
+class Grid:
+    """Cells for rows that have a unique ``key`` within their ``group`` and cover the ``spans``.
+
+    A task compares the pairs of two blocks of ``block_rows`` rows in about a second.
     """
-    one_in = max(block_rows // _SAMPLES_PER_BLOCK, 1)
-    crowded = (
-        copies.where(f"pmod(hash({key}), {one_in}) = 0")
-        .groupBy("_cell")
-        .agg(F.expr(f"ceil(count(*) * {one_in} / {block_rows}) AS _blocks"))
-        .where("_blocks > 1")
-        .orderBy(F.desc("_blocks"), "_cell")
-        .limit(_MAX_SPLIT_CELLS)
-    )
-    return (
-        copies.join(F.broadcast(crowded), "_cell", "left")
-        .selectExpr(
-            "*",
-            f"pmod(xxhash64({key}), coalesce(_blocks, 1)) AS _block",
-            "explode(sequence(0, coalesce(_blocks, 1) - 1)) AS _other",
+
+    key: str
+    group: str
+    spans: Sequence[Span]
+    block_rows: int = 4096
+
+    def crowded_cells(self, rows: DataFrame) -> list[tuple[int, int]]:
+        """The fullest cells of more than one block, each with its number of blocks.
+
+        Sizes are estimated from a sample of the keys, and ``rows`` needn't be cleaned first: the
+        list decides how the work is spread, never what it finds.
+        """
+        one_in = max(self.block_rows // _SAMPLES_PER_BLOCK, 1)
+        size = F.approx_count_distinct(self.key, rsd=0.1) * one_in
+        return (
+            self._copies(rows.where(f"pmod(hash({self.key}), {one_in}) = 0"))
+            .groupBy("_cell")
+            .agg(F.ceil(size / self.block_rows).alias("_blocks"))
+            .where("_blocks > 1")
+            .orderBy(F.desc("_blocks"), "_cell")
+            .take(_MAX_SPLIT_CELLS)
+        )
+
+    def neighbours(
+        self, rows: DataFrame, crowded: Sequence[tuple[int, int]], partitions: int | None = None
+    ) -> DataFrame:
+        """Pairs of rows of one group whose spans overlap on every axis, each exactly once.
+
+        The two rows are the join sides ``a`` and ``b``, with the lesser key in ``a``. A pair that
+        shares several cells is kept only in the first of them: the one in which, on each axis,
+        one of the two boxes starts.
+        """
+        copies = self._copies(rows)
+        # The cell stays the only join key, so that the join sorts by radix.
+        meet = f"""a._cell = b._cell AND a.{self.key} < b.{self.key}
+            AND (a._first | b._first) = {(1 << len(self.spans)) - 1}
+            AND (a.{self.group} ^ b.{self.group}) = 0"""
+        if crowded:
+            copies, meet = self._split(copies, crowded), f"{meet} AND a._side + b._side = 0"
+        if partitions:
+            copies = copies.repartition(partitions, "_cell")
+        # The hint rules out a broadcast, which Spark would size without counting the copies.
+        return copies.alias("a").hint("merge").join(copies.alias("b"), F.expr(meet))
+
+    def _copies(self, rows: DataFrame) -> DataFrame:
+        """Add ``_cell``, and in ``_first`` a bit for each axis on which the box starts in it."""
+        bounds, coordinates, starts, count = {}, [], [], "1"
+        for axis, (first, last) in enumerate(self.spans):
+            bounds |= {f"_from{axis}": first, f"_cells{axis}": last - first + 1}
+            # A row's copies are numbered, and the digits of that number are its place in the box.
+            place = f"_copy div ({count}) % _cells{axis}"
+            coordinates.append(f"_from{axis} + {place}")
+            starts.append(f"if({place} = 0, {1 << axis}, 0)")
+            count += f" * _cells{axis}"
+        return (
+            rows.withColumns(bounds)
+            .selectExpr("*", f"explode(sequence(0, {count} - 1)) AS _copy")
+            .selectExpr(
+                *rows.columns,
+                f"xxhash64({self.group}, {', '.join(coordinates)}) AS _cell",
+                f"{' | '.join(starts)} AS _first",
+            )
         )
-        .selectExpr(
-            "* EXCEPT (_cell, _blocks, _block, _other)",
-            "xxhash64(_cell, least(_block, _other), greatest(_block, _other)) AS _tile",
-            "int(_block > _other) - int(_block < _other) AS _side",
+
+    def _split(self, copies: DataFrame, crowded: Sequence[tuple[int, int]]) -> DataFrame:
+        """Replace each crowded cell by smaller ones that together hold each of its pairs once.
+
+        Its rows are dealt into blocks, and there is a new cell for every two blocks and for each
+        block with itself. ``_side`` is 0 in the latter, and otherwise -1 or 1, so the pairs that
+        belong to a cell are those whose sides add up to 0.
+        """
+        blocks = small_table(copies.sparkSession, crowded, "_cell long, _blocks long")
+        return (
+            copies.join(F.broadcast(blocks), "_cell", "left")
+            .selectExpr(
+                "*",
+                f"pmod(xxhash64({self.key}), coalesce(_blocks, 1)) AS _block",
+                "explode(sequence(0, coalesce(_blocks, 1) - 1)) AS _other",
+            )
+            .selectExpr(
+                "* EXCEPT (_cell, _blocks, _block, _other)",
+                "xxhash64(_cell, least(_block, _other), greatest(_block, _other)) AS _cell",
+                "int(_block > _other) - int(_block < _other) AS _side",
+            )
         )
-    )
-
-
-def neighbours(
-    rows: DataFrame,
-    key: str,
-    group: str,
-    spans: Sequence[Span],
-    block_rows: int = 1024,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Pairs of rows of one ``group`` whose ``spans`` overlap on every axis, each exactly once.
-
-    The two rows are the join sides ``a`` and ``b``, with the lesser ``key`` in ``a``. A pair
-    that shares several cells is kept only in the first of them: the one in which, on each axis,
-    one of the two boxes starts.
-    """
-    tiles = _split_crowded_cells(_copies_per_cell(rows, group, spans), key, block_rows)
-    if partitions:
-        tiles = tiles.repartition(partitions, "_tile")
-    # The tile stays the only join key, so that the join sorts by radix. The merge hint rules out
-    # a broadcast, which Spark would size without knowing how many copies a row has.
-    meet = F.expr(
-        f"""a._tile = b._tile AND a.{key} < b.{key}
-        AND (a._first | b._first) = {(1 << len(spans)) - 1}
-        AND a._side + b._side = 0 AND (a.{group} ^ b.{group}) = 0"""
-    )
-    return tiles.alias("a").hint("merge").join(tiles.alias("b"), meet)

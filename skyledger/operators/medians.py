@@ -13,7 +13,7 @@ def with_median_input(
 
     Spark's ``median`` keeps every distinct value of a group in memory. For a large group, a
     quantile sketch gives two values that certainly enclose the middle ranks. Clamping to them
-    moves no row across the middle, yet leaves only about 6 in ``accuracy`` distinct.
+    moves no row across the middle, yet leaves only about one in 3,000 distinct.
     """
     margin = 2 / accuracy + 1 / small_group
     middle = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)

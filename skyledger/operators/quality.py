@@ -22,6 +22,9 @@ ELEMENT_BOUNDS = {
 # A whole catalogue has at least this many rows.
 MIN_CATALOGUE_ROWS = 60_000
 
+# The element group whose size must hold steady: all working satellites.
+WATCHED_GROUP = "active"
+
 
 def is_out_of_range(column: str, low: float, high: float) -> Column:
     """True outside the inclusive bounds. Null, and so no violation, for a null."""
@@ -167,7 +170,7 @@ def count_stability(snapshots: DataFrame, max_drop_pct: int = 10) -> DataFrame:
     )
 
 
-def shrunken_download(snapshots: DataFrame, group: str = "active") -> DataFrame:
+def shrunken_download(snapshots: DataFrame, group: str = WATCHED_GROUP) -> DataFrame:
     """One row if the newest download of ``group`` looks cut off."""
     downloads = count_stability(snapshots.where(F.col("source_group") == group))
     return downloads.where("is_latest AND NOT passed")

@@ -1,8 +1,8 @@
-"""Close-approach screening from orbital elements.
+"""Whole screenings, of supplied state vectors or of orbital elements.
 
-The result equals that of building the full ephemeris and screening its states, but is reached
-in three cheaper steps: join coarse arcs (:mod:`skyledger.operators.arcs`), propagate only the
-few candidate steps again, and refine those as any other states.
+From elements, the result equals that of building the full ephemeris and screening its states,
+but is reached in three cheaper steps: join coarse arcs (:mod:`skyledger.operators.arcs`),
+propagate only the few candidate steps, and refine those as any other states.
 """
 
 from __future__ import annotations
@@ -10,112 +10,94 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import sgp4, utc, vectors
 from skyledger.functions.vectors import POSITION
-from skyledger.operators import encounters
-from skyledger.operators.arcs import candidates, orbit_arcs, window_steps
-from skyledger.operators.encounters import PAIR, Screening
+from skyledger.operators import encounters, twins
+from skyledger.operators.arcs import Windows, candidates, orbit_arcs
+from skyledger.operators.encounters import MAX_CLOSING_KMS, PAIR, Screening
 from skyledger.operators.ephemeris import MAX_ELEMENT_AGE, Horizon, spread, with_eligibility
 from skyledger.operators.frames import overall
 from skyledger.operators.orbit_model import ORBIT, orbit_models
-from skyledger.session import checkpointed, concurrently, materialized
+from skyledger.session import checkpointed, materialized
 
-_ARCS_PER_PARTITION = 250_000
+_ARCS_PER_PARTITION = 200_000
 
 
 @dataclass(frozen=True)
 class ScreeningResult:
-    """The approaches found, a one-row summary of the run, and each screened object's model."""
+    """The closest encounter of each pair of leaders, and the objects that they stand for.
+
+    Each of the ``objects`` has its ``leader`` and number of ``twins``, and says whether it ever
+    ``flew`` and whether it was ``skipped`` from the start or after an error.
+    """
+
+    start: Column | datetime
+    pairs: DataFrame
+    objects: DataFrame
+    models: DataFrame | None = None
+
+    @property
+    def approaches(self) -> DataFrame:
+        """One row per pair of objects that passes close, led by ``screened_at``."""
+        found = twins.for_all_twins(encounters.close_approaches(self.pairs), self.objects)
+        return found.select(F.lit(self.start).alias("screened_at"), "*")
+
+    @property
+    def summary(self) -> DataFrame:
+        """One row on the run. Pairs of objects are counted from the leaders, not listed."""
+        covered = self.objects.selectExpr(
+            "skipped",
+            "true AS co_moving",
+            "if(flew AND norad_cat_id = leader, twins * (twins - 1) div 2, 0) AS pairs",
+        )
+        found = twins.with_both_sides(self.pairs, self.objects, "twins").selectExpr(
+            "co_moving",
+            "twins_a * twins_b AS pairs",
+            "if(co_moving, NULL, round(miss_km, 3)) AS miss_km",
+            """if(co_moving, NULL, struct(-round(relative_speed_kms, 3) AS slowness, norad_a, norad_b))
+                AS speed""",
+        )
+        return covered.unionByName(found, allowMissingColumns=True).selectExpr(
+            "count_if(NOT skipped) AS objects_screened",
+            "count_if(skipped) AS objects_skipped",
+            "coalesce(sum(pairs) FILTER (WHERE co_moving), 0) AS co_moving_pairs",
+            "coalesce(sum(pairs) FILTER (WHERE NOT co_moving), 0) AS close_approaches",
+            "min(miss_km) AS closest_km",
+            "-min(speed).slowness AS fastest_kms",
+            "min(speed).norad_a AS fastest_a",
+            "min(speed).norad_b AS fastest_b",
+            f"-min(speed).slowness > {MAX_CLOSING_KMS} AS too_fast",
+        )
 
-    approaches: DataFrame
-    summary: DataFrame
-    models: DataFrame
+
+def screen_states(states: DataFrame, screening: Screening = Screening()) -> ScreeningResult:
+    """Find the close approaches in a raw table of state vectors."""
+    objects = encounters.tracked_objects(states)
+    found = encounters.encounters(states, screening, encounters.leaders_only(objects))
+    start = overall(objects, F.min("first_ts"))
+    return ScreeningResult(start, encounters.closest_per_pair(found), objects)
 
 
 def _with_both_states(pairs: DataFrame, models: DataFrame, micros: Column) -> DataFrame:
     """Add the arrays ``a`` and ``b``: the states of a pair's objects at the times ``micros``."""
-    kept = pairs.columns
-    for side in "ab":
-        of_side = models.selectExpr(f"norad_cat_id AS norad_{side}", f"model AS model_{side}")
-        pairs = pairs.join(of_side, f"norad_{side}")
-    return pairs.select(
-        *kept, *(sgp4.states_at(f"model_{side}", micros).alias(side) for side in "ab")
+    return twins.with_both_sides(pairs, models, "model").select(
+        *pairs.columns, *(sgp4.states_at(f"model_{side}", micros).alias(side) for side in "ab")
     )
 
 
-def _closest_per_pair(
-    near: DataFrame, models: DataFrame, horizon: Horizon, screening: Screening
-) -> DataFrame:
+def _encounters(arcs: DataFrame, models: DataFrame, windows: Windows, orbits: int) -> DataFrame:
+    cores, horizon = arcs.sparkSession.sparkContext.defaultParallelism, windows.horizon
+    waves = orbits * windows.count // _ARCS_PER_PARTITION // cores + 1
     times = F.transform("steps", lambda step: horizon.micros(step))
-    relative = (
-        _with_both_states(near, models, times)
+    states = (
+        _with_both_states(candidates(arcs, windows, cores * waves), models, times)
         .selectExpr(*PAIR, "inline(arrays_zip(steps, a, b)) AS (step, a, b)")
-        .select(
-            *PAIR,
-            "step",
-            F.timestamp_micros(horizon.micros(F.col("step"))).alias("ts"),
-            *encounters.relative_state("a", "b"),
-        )
+        .withColumn("ts", F.timestamp_micros(horizon.micros(F.col("step"))))
     )
-    return encounters.closest_per_pair(encounters.refine(relative, screening))
-
-
-def _screen_orbits(
-    orbits: DataFrame, horizon: Horizon, screening: Screening
-) -> tuple[DataFrame, DataFrame]:
-    """Each pair of orbits' closest encounter, and whether each orbit ``flew`` and ``failed``."""
-    spark, count = orbits.sparkSession, orbits.count()
-    partitions = max(
-        count * horizon.steps // window_steps(screening) // _ARCS_PER_PARTITION,
-        spark.sparkContext.defaultParallelism,
-    )
-    models = orbits.select("norad_cat_id", "model")
-    arcs = orbit_arcs(spread(models, count, horizon), horizon, screening)
-    arcs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fates = arcs.groupBy(F.col("norad_cat_id").alias("orbit")).agg(
-            F.expr("bool_or(error = 0) AS flew"), F.expr("bool_or(error != 0) AS failed")
-        )
-        return concurrently(
-            spark,
-            lambda: materialized(
-                _closest_per_pair(
-                    candidates(arcs, screening, partitions), models, horizon, screening
-                )
-            ),
-            lambda: materialized(fates),
-        )
-    finally:
-        arcs.unpersist()
-
-
-def _for_all_members(approaches: DataFrame, members: DataFrame) -> DataFrame:
-    """An approach of two orbits as an approach of each object in one with each in the other."""
-    for side in "ab":
-        of_side = members.selectExpr(f"orbit AS norad_{side}", f"norad_cat_id AS member_{side}")
-        approaches = approaches.join(of_side, f"norad_{side}")
-    return approaches.selectExpr(
-        "least(member_a, member_b) AS norad_a",
-        "greatest(member_a, member_b) AS norad_b",
-        "* EXCEPT (norad_a, norad_b, member_a, member_b)",
-    )
-
-
-def _co_moving_count(pairs: DataFrame, orbits: DataFrame, fates: DataFrame) -> Column:
-    """Co-moving pairs of objects, counted from the orbits' sizes without listing them."""
-    across = pairs.where("co_moving")
-    for side in "ab":
-        sizes = orbits.selectExpr(f"norad_cat_id AS norad_{side}", f"objects AS objects_{side}")
-        across = across.join(sizes, f"norad_{side}")
-    within = orbits.join(fates.where("flew"), F.expr("norad_cat_id = orbit"))
-    counts = across.selectExpr("objects_a * objects_b AS pairs").union(
-        within.selectExpr("objects * (objects - 1) div 2")
-    )
-    return overall(counts, F.expr("coalesce(sum(pairs), 0)"))
+    return encounters.refine(states, windows.screening)
 
 
 def screen(
@@ -127,30 +109,24 @@ def screen(
 ) -> ScreeningResult:
     """Find the close approaches of all objects' latest orbits in the ``hours`` from ``start``.
 
-    Docked vehicles are published with their station's elements. Objects with equal elements are
-    therefore propagated and joined as one orbit, named after the least of their ids.
+    Docked vehicles are published with their station's elements, which makes them its twins.
     """
-    objects = checkpointed(with_eligibility(sightings, start, max_age))
-    eligible = objects.where("eligible")
-    distinct = eligible.groupBy(*ORBIT).agg(
-        F.min("norad_cat_id").alias("norad_cat_id"), F.count("*").alias("objects")
-    )
-    orbits = materialized(orbit_models(distinct, distinct.columns))
-    pairs, fates = _screen_orbits(orbits, Horizon(start, hours, screening.step_s), screening)
-
-    members = eligible.join(orbits.withColumnRenamed("norad_cat_id", "orbit"), list(ORBIT))
-    approaches = _for_all_members(encounters.close_approaches(pairs), members)
-    covered = (
-        members.join(fates, "orbit", "left")
-        .selectExpr("failed IS TRUE AS skipped")
-        .union(objects.where("NOT eligible").selectExpr("true"))
-    )
-    summary = encounters.screening_summary(
-        covered, _co_moving_count(pairs, orbits, fates), approaches
+    latest = with_eligibility(sightings, start, max_age).select("norad_cat_id", "eligible", *ORBIT)
+    objects = materialized(twins.with_leader(latest, ORBIT))
+    models = materialized(orbit_models(twins.leaders(objects).where("eligible")))
+    orbits, horizon = models.count(), Horizon(start, hours, screening.step_s)
+    windows = Windows.suited_to(orbits, horizon, screening)
+    arcs = checkpointed(orbit_arcs(spread(models, orbits, horizon), windows))
+    pairs = materialized(encounters.closest_per_pair(_encounters(arcs, models, windows, orbits)))
+
+    fates = arcs.groupBy(F.col("norad_cat_id").alias("leader")).agg(
+        F.expr("bool_or(error = 0) AS flew"), F.expr("bool_or(error != 0) AS failed")
     )
-    return ScreeningResult(
-        encounters.stamped(approaches, start), summary, members.select("norad_cat_id", "model")
+    followed = objects.join(fates, "leader", "left").withColumn(
+        "skipped", F.expr("NOT eligible OR failed IS TRUE")
     )
+    shared = objects.join(models.withColumnRenamed("norad_cat_id", "leader"), "leader")
+    return ScreeningResult(start, pairs, followed, shared.select("norad_cat_id", "model"))
 
 
 def compare_screenings(forecast: DataFrame, hindsight: DataFrame) -> DataFrame:

@@ -2,47 +2,53 @@
 
 A window over an object's whole history is a single sort in a single task, and one closely
 tracked object can hold a third of all rows. These operators cut each history into time slices,
-work inside the slices, and then connect the slices through a row or two from each.
+work inside the slices, and then connect the slices through a row or two from each. Times must be
+unique within a key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 
+_SLICE = utc.HOUR
 
-def with_previous(
-    rows: DataFrame, key: str, time: str, columns: Sequence[str], width: timedelta = utc.HOUR
-) -> DataFrame:
-    """Add the struct ``previous``: ``columns`` of the key's preceding row, null for its first.
 
-    ``time`` must be unique within a key.
-    """
-    before = F.lag(F.struct(*columns))
+def _with_neighbour(
+    rows: DataFrame, key: str, time: str, columns: Sequence[str], name: str, back: int
+) -> DataFrame:
     in_slice = Window.partitionBy(key, "_slice").orderBy(time)
-    sliced = rows.withColumn("_slice", utc.period_number(time, width)).withColumns(
-        {"previous": before.over(in_slice), "_next": F.lead(time).over(in_slice)}
+    neighbour = F.lag(F.struct(*columns), back).over(in_slice)
+    sliced = rows.withColumn("_slice", utc.period_number(time, _SLICE)).withColumns(
+        {name: neighbour, "_opposite": F.lead(time, back).over(in_slice)}
     )
     # The first and last rows of a key's slices now move to one shared slice, in which each
     # first row directly follows the last row of the slice before it.
-    on_edge = F.expr("previous IS NULL OR _next IS NULL")
+    inside = F.isnotnull(name) & F.isnotnull("_opposite")
     return (
-        sliced.withColumn("_slice", F.when(~on_edge, F.col("_slice")))
-        .withColumn("previous", F.coalesce("previous", before.over(in_slice)))
-        .drop("_slice", "_next")
+        sliced.withColumn("_slice", F.when(inside, F.col("_slice")))
+        .withColumn(name, F.coalesce(name, neighbour))
+        .drop("_slice", "_opposite")
     )
 
 
-def with_running_total(
-    rows: DataFrame, key: str, time: str, value: str, total: str, width: timedelta = utc.HOUR
-) -> DataFrame:
+def with_previous(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
+    """Add the struct ``previous``: ``columns`` of the key's preceding row, null for its first."""
+    return _with_neighbour(rows, key, time, columns, "previous", back=1)
+
+
+def with_next(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
+    """Add the struct ``next``: ``columns`` of the key's following row, null for its last."""
+    return _with_neighbour(rows, key, time, columns, "next", back=-1)
+
+
+def with_running_total(rows: DataFrame, key: str, time: str, value: str, total: str) -> DataFrame:
     """Add ``total``: the sum of the non-null ``value`` over the key's rows up to this one."""
-    sliced = rows.withColumn("_slice", utc.period_number(time, width))
+    sliced = rows.withColumn("_slice", utc.period_number(time, _SLICE))
     through_slice = F.sum("_sum").over(Window.partitionBy(key).orderBy("_slice"))
     carried = (
         sliced.groupBy(key, "_slice")

@@ -17,6 +17,7 @@ from skyledger.operators.catalogue import OBJECT_TYPES
 from skyledger.operators.encounters import MAX_CLOSING_KMS
 from skyledger.operators.frames import union_all
 from skyledger.operators.manoeuvres import CHANGE_TYPES
+from skyledger.session import checkpointed
 from skyledger.sources.tables import CATALOGUE, ELEMENTS
 
 log = logging.getLogger(__name__)
@@ -127,7 +128,7 @@ def check_warehouse(
 ) -> DataFrame:
     """The results of all standard checks on a warehouse's tables and the snapshots behind them."""
     checked = {**tables, ELEMENTS: element_snapshots, CATALOGUE: catalogue_snapshots}
-    return run_checks(checked, standard_checks(min_catalogue_rows))
+    return checkpointed(run_checks(checked, standard_checks(min_catalogue_rows)))
 
 
 def all_passed(report: DataFrame, allow_warnings: bool = False) -> bool:

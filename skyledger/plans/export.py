@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +90,7 @@ def export_stats(spark: SparkSession, warehouse: str, out: str) -> None:
         "launches_by_year": reports.launch_series(tables[names.LAUNCHES]),
         "owners": reports.top_owners(tables[names.OWNERS]),
     }
-    fetched = concurrently(spark, *(lambda rows=rows: _records(rows) for rows in sections.values()))
+    fetched = concurrently(spark, *(partial(_records, rows) for rows in sections.values()))
     members = dict(zip(sections, fetched, strict=True))
     members["snapshot_at"] = utc.from_micros(members["snapshot_at"][0]["at"]).isoformat()
     members["orbit_changes"] = {
@@ -97,3 +98,11 @@ def export_stats(spark: SparkSession, warehouse: str, out: str) -> None:
         "largest": members.pop("largest"),
     }
     documents.write_document(Location(spark, out), STATS_FILE, members)
+
+
+def export_site(spark: SparkSession, warehouse: str, out: str) -> Exported:
+    """Write both documents."""
+    exported, _ = concurrently(
+        spark, *(partial(job, spark, warehouse, out) for job in (export_orbits, export_stats))
+    )
+    return exported

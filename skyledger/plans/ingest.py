@@ -196,6 +196,16 @@ def ingest_catalogue(
     )
 
 
+def ingest_all(responses: DataFrame, lake: Lake) -> bool:
+    """Ingest both sources. Says whether any response failed, once all good ones are stored."""
+    outcomes = concurrently(
+        lake.spark,
+        lambda: totals(ingest_elements(responses, lake), "objects_written"),
+        lambda: totals(ingest_catalogue(responses, lake), "objects"),
+    )
+    return any(outcome.failed for outcome in outcomes)
+
+
 def archive_payloads(responses: DataFrame, archive: DownloadLog) -> None:
     """Keep the exact bytes of every usable response, whether or not it parses."""
     archive.append(usable_payloads(responses))

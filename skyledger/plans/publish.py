@@ -15,7 +15,7 @@ from skyledger import names
 from skyledger.operators import quality
 from skyledger.operators.catalogue import OBJECT_TYPES
 from skyledger.operators.frames import overall, union_all
-from skyledger.plans import build
+from skyledger.plans import build, checks
 from skyledger.session import concurrently
 from skyledger.sources.warehouse import Draft, Version, Warehouse
 
@@ -61,14 +61,17 @@ def publish_if_sound(
     today: date,
     min_catalogue_rows: int = quality.MIN_CATALOGUE_ROWS,
 ) -> SourceFaults:
-    """Build the next version aside, and switch readers to it only if it is acceptable.
+    """Build the next version aside, and switch readers to it only if it passes its checks.
 
+    Faults of the source are the usual reason to refuse, so they are looked for first, and returned.
     A refused candidate moves no mark, so the next run takes in its snapshots again.
     """
     candidate = warehouse.draft()
     build.advance(candidate, elements, catalogue, today)
     faults = source_faults(candidate, elements, catalogue)
-    if faults.acceptable(min_catalogue_rows):
+    if faults.acceptable(min_catalogue_rows) and checks.all_passed(
+        checks.run_checks(candidate, checks.standard_checks())
+    ):
         candidate.state["run_date"] = today.isoformat()
         candidate.commit()
     return faults

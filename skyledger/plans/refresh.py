@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import names
-from skyledger.operators.encounters import Screening, screen_states
+from skyledger.operators.encounters import Screening
 from skyledger.operators.manoeuvres import Thresholds
-from skyledger.operators.quality import MIN_CATALOGUE_ROWS
+from skyledger.operators.quality import MIN_CATALOGUE_ROWS, WATCHED_GROUP
+from skyledger.operators.screening import screen_states
 from skyledger.plans import build, checks, ingest
-from skyledger.plans.conjunctions import store_screening
+from skyledger.plans.conjunctions import screen_warehouse
 from skyledger.plans.publish import compact
 from skyledger.session import checkpointed, concurrently
 from skyledger.sources import tables
@@ -46,21 +48,6 @@ class Refreshed:
     downloads_failed: bool
 
 
-def _ingest(responses: DataFrame, lake: Lake) -> bool:
-    outcomes = concurrently(
-        lake.spark,
-        lambda: ingest.totals(ingest.ingest_elements(responses, lake), "objects_written"),
-        lambda: ingest.totals(ingest.ingest_catalogue(responses, lake), "objects"),
-    )
-    return any(outcome.failed for outcome in outcomes)
-
-
-def _screen(draft: Draft, settings: Settings) -> None:
-    start, hours = settings.screening_start, settings.screening_hours
-    store_screening(draft, draft[names.ELEMENT_SETS], start, hours, settings.screening)
-    build.name_approaches(draft, draft[names.APPROACHES])
-
-
 def _advance(lake: Lake, settings: Settings, full_refresh: bool) -> Version:
     elements, catalogue = lake.elements.read(), lake.catalogue.read()
     draft = lake.warehouse.draft(from_scratch=full_refresh)
@@ -69,12 +56,18 @@ def _advance(lake: Lake, settings: Settings, full_refresh: bool) -> Version:
     if complete and not changed and draft.state.get("settings") == repr(settings):
         return lake.warehouse.current()
 
+    horizon = settings.screening_start, settings.screening_hours
     concurrently(
         lake.spark,
-        lambda: _screen(draft, settings),
+        lambda: screen_warehouse(draft, *horizon, settings.screening),
         lambda: build.derive(draft, settings.thresholds),
     )
-    report = checks.check_warehouse(draft, elements, catalogue, settings.min_catalogue_rows)
+    report = checks.check_warehouse(
+        draft,
+        lake.elements.read_recent(2, F.col("source_group") == WATCHED_GROUP),
+        lake.catalogue.read_recent(1),
+        settings.min_catalogue_rows,
+    )
     draft.replace(names.CHECK_RESULTS, report)
     draft.state.update(settings=repr(settings), build=uuid.uuid4().hex)
     return draft.commit()
@@ -93,7 +86,7 @@ def refresh(
     Each stage finds its progress in storage, so a stopped run is finished by the next one.
     """
     lake = Lake(spark, folder)
-    downloads_failed = responses is not None and _ingest(responses, lake)
+    downloads_failed = responses is not None and ingest.ingest_all(responses, lake)
     version = _advance(lake, settings, full_refresh)
     passed = checks.all_passed(version[names.CHECK_RESULTS], settings.allow_warnings)
     if passed and lake.published.current().state.get("build") != version.state["build"]:
@@ -108,15 +101,20 @@ def build_from_tables(spark: SparkSession, snapshots: str, warehouse: str) -> Dr
     catalogue = tables.catalogue_snapshots(spark, snapshots)
     approaches, _ = concurrently(
         spark,
-        lambda: checkpointed(screen_states(tables.state_vectors(spark, snapshots))),
-        lambda: build.load(draft, elements, catalogue),
+        lambda: checkpointed(screen_states(tables.state_vectors(spark, snapshots)).approaches),
+        lambda: build.advance(draft, elements, catalogue),
     )
-    concurrently(spark, lambda: build.derive(draft), lambda: build.name_approaches(draft, approaches))
+    build.name_approaches(draft, approaches)
     return draft
 
 
 def rebuild(spark: SparkSession, snapshots: str, warehouse: str) -> Version:
-    """Replace a warehouse's contents from a folder of input tables, and keep its check results."""
+    """Replace a warehouse's contents from a folder of input tables, and keep its check results.
+
+    The new tables then answer the session's SQL by name.
+    """
     draft = build_from_tables(spark, snapshots, warehouse)
     draft.replace(names.CHECK_RESULTS, checks.run_checks(draft, checks.standard_checks()))
-    return draft.commit()
+    version = draft.commit()
+    version.register()
+    return version

@@ -3,3 +3,24 @@
 A constant ending in ``_SQL`` states the result of the query beside it in plain DuckDB SQL over
 the same tables. It is written for clarity, not speed, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by its name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        module = importlib.import_module(entry.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            leading = list(inspect.signature(function).parameters)[:2]
+            if leading == ["spark", "folder"] and not name.startswith("_"):
+                found[name] = function
+    return dict(sorted(found.items()))

@@ -3,20 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.operators import elements, encounters, graphs, reports
-from skyledger.operators.encounters import PAIR
-from skyledger.operators.frames import overall
+from skyledger.operators.screening import screen_states
 from skyledger.queries.objects import LATEST_CATALOGUE_SQL, latest_catalogue
-from skyledger.session import checkpointed
 from skyledger.sources import tables
 
-
-def _usable(spark: SparkSession, folder: str) -> DataFrame:
-    return encounters.usable_states(tables.state_vectors(spark, folder))
-
-
 NEAR_STATES_SQL = """
 WITH usable AS (
     SELECT DISTINCT * FROM state_vectors
@@ -36,7 +28,7 @@ WHERE distance_km <= 225
 
 def proximity_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs that are near enough at a step to be able to meet within it."""
-    return encounters.proximity_pairs(_usable(spark, folder))
+    return encounters.proximity_pairs(tables.state_vectors(spark, folder))
 
 
 PROXIMITY_PAIRS_SQL = f"SELECT step, norad_a, norad_b, distance_km FROM ({NEAR_STATES_SQL})"
@@ -44,7 +36,7 @@ PROXIMITY_PAIRS_SQL = f"SELECT step, norad_a, norad_b, distance_km FROM ({NEAR_S
 
 def refine_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """The time and distance of closest approach in each step at which a pair is under 5 km."""
-    return encounters.encounters(_usable(spark, folder))
+    return encounters.encounters(tables.state_vectors(spark, folder))
 
 
 REFINE_ENCOUNTERS_SQL = f"""
@@ -65,7 +57,7 @@ FROM timed WHERE miss_km < 5
 
 def co_moving_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Docked and formation-flying pairs, which are close without being a danger to each other."""
-    return encounters.co_moving_pairs(_usable(spark, folder))
+    return encounters.co_moving_pairs(tables.state_vectors(spark, folder))
 
 
 CO_MOVING_PAIRS_SQL = f"""
@@ -77,7 +69,7 @@ FROM ({NEAR_STATES_SQL}) WHERE distance_km < 5 AND speed_kms < 0.01 GROUP BY ALL
 
 def named_close_approaches(spark: SparkSession, folder: str) -> DataFrame:
     """Each pair's closest pass under 5 km, with both objects' names, types and owners."""
-    approaches = encounters.screen_states(tables.state_vectors(spark, folder))
+    approaches = screen_states(tables.state_vectors(spark, folder)).approaches
     return encounters.named_approaches(approaches, latest_catalogue(spark, folder))
 
 
@@ -118,11 +110,7 @@ QUALIFY place <= 25
 
 def screening_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row on a screening: objects covered, pairs found and excluded, closest and fastest."""
-    states = tables.state_vectors(spark, folder)
-    pairs = checkpointed(encounters.closest_per_pair(refine_encounters(spark, folder)))
-    objects = states.groupBy("norad_cat_id").agg(F.expr("bool_or(error != 0) AS skipped"))
-    co_moving = overall(pairs, F.count_if("co_moving"))
-    return encounters.screening_summary(objects, co_moving, encounters.close_approaches(pairs))
+    return screen_states(tables.state_vectors(spark, folder)).summary
 
 
 SCREENING_SUMMARY_SQL = f"""
@@ -144,7 +132,7 @@ def headline_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One row: the time of the newest download, what is in orbit, and the close approaches."""
     return reports.headline_counts(
         latest_catalogue(spark, folder),
-        encounters.screen_states(tables.state_vectors(spark, folder)),
+        screen_states(tables.state_vectors(spark, folder)).approaches,
         elements.sightings(tables.element_snapshots(spark, folder)),
     )
 
@@ -178,7 +166,10 @@ FROM ({NAMED_CLOSE_APPROACHES_SQL}) GROUP BY owner_1, owner_2
 
 def co_moving_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Co-moving pairs joined up into whole docked complexes and satellite trains."""
-    return graphs.connected_groups(co_moving_pairs(spark, folder))
+    states = tables.state_vectors(spark, folder)
+    objects = encounters.tracked_objects(states)
+    pairs = encounters.co_moving_pairs(states, cutoffs=encounters.leaders_only(objects))
+    return graphs.co_moving_groups(pairs, objects)
 
 
 CO_MOVING_GROUPS_SQL = f"""
@@ -199,5 +190,7 @@ FROM reachable GROUP BY node
 
 def conjunction_centrality(spark: SparkSession, folder: str) -> DataFrame:
     """Objects ranked by PageRank in the network of near passes: what to watch or remove first."""
-    near = proximity_pairs(spark, folder).select(*PAIR).distinct()
-    return graphs.page_rank(near.join(co_moving_pairs(spark, folder), list(PAIR), "left_anti"))
+    states = tables.state_vectors(spark, folder)
+    objects = encounters.tracked_objects(states)
+    pairs = encounters.near_passes(states, cutoffs=encounters.leaders_only(objects))
+    return graphs.page_rank(pairs, objects)

@@ -68,6 +68,19 @@ WHERE is_in_orbit AND latest_epoch IS NOT NULL AND perigee_km < 250
 """
 
 
+def lowest_perigees(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 lowest objects on the re-entry watch list, in whole kilometres."""
+    return reports.lowest_perigees(reentry_watch(spark, folder))
+
+
+LOWEST_PERIGEES_SQL = f"""
+SELECT row_number() OVER (ORDER BY round(watch.perigee_km), norad_cat_id)::INT AS place,
+       norad_cat_id AS norad, object_name AS name, object_type AS type, owner,
+       round(watch.perigee_km) AS perigee_km, round(apogee_km) AS apogee_km
+FROM ({REENTRY_WATCH_SQL}) AS watch QUALIFY place <= 25
+"""
+
+
 def reentry_warning_lead_time(spark: SparkSession, folder: str) -> DataFrame:
     """How many days of warning the watch list gave of each re-entry since tracking began."""
     sets = elements.element_sets(tables.element_snapshots(spark, folder), ())

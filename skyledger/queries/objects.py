@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import catalogue, elements, graphs, objects, population
+from skyledger.operators import catalogue, elements, graphs, objects, population, reports
 from skyledger.queries.orbits import LATEST_SETS_SQL
 from skyledger.sources import tables
 
 
-def _daily(spark: SparkSession, folder: str) -> DataFrame:
+def daily_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue as it stood at the end of each complete UTC day."""
     return catalogue.daily_catalogue(tables.catalogue_snapshots(spark, folder))
 
 
@@ -44,7 +45,7 @@ QUALIFY row_number() OVER (PARTITION BY norad_cat_id ORDER BY snapshot_at DESC)
 
 def catalogue_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Daily copies of the catalogue reduced to first appearances and changes."""
-    return catalogue.catalogue_changes(_daily(spark, folder))
+    return catalogue.catalogue_changes(daily_catalogue(spark, folder))
 
 
 CATALOGUE_CHANGES_SQL = f"""
@@ -130,6 +131,17 @@ FROM ({LATEST_CATALOGUE_SQL}) WHERE decay_date IS NULL GROUP BY owner
 """
 
 
+def top_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten owners with the most objects in orbit."""
+    return reports.top_owners(owners_in_orbit(spark, folder))
+
+
+TOP_OWNERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY objects DESC, owner NULLS LAST)::INT AS place, *
+FROM ({OWNERS_IN_ORBIT_SQL}) QUALIFY place <= 10
+"""
+
+
 def launches_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Launches, payloads and catalogued debris for each year of launch."""
     return objects.launches_by_year(latest_catalogue(spark, folder))
@@ -147,6 +159,17 @@ GROUP BY launch_year
 """
 
 
+def launch_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Launches and payloads for each year since 1957, in order, as a chart shows them."""
+    return reports.launch_series(launches_by_year(spark, folder))
+
+
+LAUNCH_SERIES_SQL = f"""
+SELECT launch_year AS year, launches, payloads, starlink_payloads
+FROM ({LAUNCHES_BY_YEAR_SQL}) WHERE launch_year >= 1957 ORDER BY year
+"""
+
+
 def debris_cloud_profile(spark: SparkSession, folder: str) -> DataFrame:
     """For each launch that left debris, the fragments still up and the heights they cover."""
     return objects.debris_clouds(current_objects(spark, folder))
@@ -195,7 +218,7 @@ SELECT *, root_id IS NULL AS in_cycle FROM docked LEFT JOIN roots USING (norad_c
 
 def orbit_population(spark: SparkSession, folder: str) -> DataFrame:
     """The objects in orbit on each complete day, by type and regime."""
-    return population.orbit_population(_daily(spark, folder))
+    return population.orbit_population(daily_catalogue(spark, folder))
 
 
 ORBIT_POPULATION_SQL = f"""
@@ -208,7 +231,7 @@ GROUP BY ALL
 
 def altitude_shell_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """How many orbits cross each 50 km shell below 2,000 km, day by day."""
-    return population.shell_occupancy(_daily(spark, folder))
+    return population.shell_occupancy(daily_catalogue(spark, folder))
 
 
 ALTITUDE_SHELL_OCCUPANCY_SQL = f"""
@@ -225,7 +248,7 @@ GROUP BY ALL
 
 def debris_growth(spark: SparkSession, folder: str) -> DataFrame:
     """The daily stock of debris in orbit, with arrivals and departures."""
-    return population.debris_growth(_daily(spark, folder))
+    return population.debris_growth(daily_catalogue(spark, folder))
 
 
 DEBRIS_GROWTH_SQL = f"""

@@ -59,6 +59,14 @@ FROM ({COMPARED_SETS_SQL}) WHERE change_type IS NOT NULL
 """
 
 
+def stream_latest_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each object's newest catalogue row, upserted batch by batch."""
+    replay = _by_download(tables.catalogue_snapshots(spark, folder))
+    warehouse = _new_warehouse(spark)
+    drain(catalogue.maintain_latest_catalogue(replay.stream, warehouse), replay)
+    return warehouse.current()[names.LATEST_CATALOGUE]
+
+
 def stream_object_history(spark: SparkSession, folder: str) -> DataFrame:
     """The type 2 history, with versions opened and closed as each day ends."""
     replay = _by_download(tables.catalogue_snapshots(spark, folder))
@@ -70,9 +78,9 @@ def stream_object_history(spark: SparkSession, folder: str) -> DataFrame:
 def stream_orbit_population(spark: SparkSession, folder: str) -> DataFrame:
     """The population series, with each day appended once a later one begins."""
     replay = _by_download(tables.catalogue_snapshots(spark, folder))
-    counts, series = catalogue.daily_population(replay.stream), work_folder(spark, "population")
-    drain(catalogue.append_to_parquet(counts, series), replay)
-    return spark.read.schema(counts.schema).parquet(series)
+    warehouse = _new_warehouse(spark)
+    drain(catalogue.maintain_orbit_population(replay.stream, warehouse), replay)
+    return warehouse.current()[names.POPULATION]
 
 
 def stream_reentry_watch(spark: SparkSession, folder: str) -> DataFrame:

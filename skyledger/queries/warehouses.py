@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import astuple
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,9 @@ from skyledger import names
 from skyledger.operators.frames import labelled_union, newest_time, small_table
 from skyledger.plans import build, checks, export, publish, refresh
 from skyledger.plans.incremental import through_day
-from skyledger.queries.approaches import named_close_approaches
+from skyledger.queries import approaches, decay, manoeuvres, objects, orbits, quality
 from skyledger.queries.maintenance import weekly_run_days
-from skyledger.queries.objects import current_objects
-from skyledger.queries.orbits import element_sets
-from skyledger.session import checkpointed, concurrently, work_folder
+from skyledger.session import concurrently, work_folder
 from skyledger.sources import documents, tables
 from skyledger.sources.lake import Lake
 from skyledger.sources.locations import Location
@@ -38,14 +37,39 @@ def warehouse_full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return build.table_sizes({name: version[name] for name in names.TABLES})
 
 
+TABLES_SQL = {
+    names.ELEMENT_SETS: orbits.ELEMENT_SETS_SQL,
+    names.LATEST_CATALOGUE: objects.LATEST_CATALOGUE_SQL,
+    names.CATALOGUE_CHANGES: objects.CATALOGUE_CHANGES_SQL,
+    names.POPULATION: objects.ORBIT_POPULATION_SQL,
+    names.HISTORY: objects.OBJECT_HISTORY_SQL,
+    names.OBJECTS: objects.CURRENT_OBJECTS_SQL,
+    names.ORBIT_CHANGES: manoeuvres.ORBIT_CHANGES_SQL,
+    names.REENTRIES: decay.REENTRIES_SQL,
+    names.REENTRY_WATCH: decay.REENTRY_WATCH_SQL,
+    names.LAUNCHES: objects.LAUNCHES_BY_YEAR_SQL,
+    names.OWNERS: objects.OWNERS_IN_ORBIT_SQL,
+    names.NAMED_APPROACHES: approaches.NAMED_CLOSE_APPROACHES_SQL,
+}
+_WITHOUT_IDS = (names.POPULATION, names.LAUNCHES, names.OWNERS, names.NAMED_APPROACHES)
+
+TABLE_SIZES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, count(*) AS row_count,
+           {"NULL" if name in _WITHOUT_IDS else "count(DISTINCT norad_cat_id)"} AS objects
+    FROM ({table})
+    """
+    for name, table in TABLES_SQL.items()
+)
+
+
 def warehouse_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a warehouse current over weekly runs, and give each table's size after each run."""
-    elements = tables.element_snapshots(spark, folder)
-    catalogue = tables.catalogue_snapshots(spark, folder)
+    snapshots = tables.element_snapshots(spark, folder), tables.catalogue_snapshots(spark, folder)
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
-    days, sizes = weekly_run_days(catalogue), {}
+    days, sizes = weekly_run_days(snapshots[1]), {}
     for run, today in enumerate(days, start=1):
-        seen = [through_day(rows, today) if today < days[-1] else rows for rows in (elements, catalogue)]
+        seen = [through_day(rows, today) if today < days[-1] else rows for rows in snapshots]
         with warehouse.transaction() as draft:
             build.advance(draft, *seen, today)
         sizes[run] = build.table_sizes(draft)
@@ -67,13 +91,8 @@ def scheduled_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse and run all 26 checks on it and on the snapshots."""
     built = refresh.build_from_tables(spark, folder, work_folder(spark, "warehouse"))
-    report = checkpointed(
-        checks.check_warehouse(
-            built,
-            tables.element_snapshots(spark, folder),
-            tables.catalogue_snapshots(spark, folder),
-        )
-    )
+    snapshots = tables.element_snapshots(spark, folder), tables.catalogue_snapshots(spark, folder)
+    report = checks.check_warehouse(built, *snapshots)
     log.info("the warehouse %s its checks", "passed" if checks.all_passed(report) else "failed")
     return report
 
@@ -98,16 +117,46 @@ def gated_publish(spark: SparkSession, folder: str, min_catalogue_rows: int = 1)
     )
 
 
+PUBLICATION_ATTEMPTS_SQL = f"""
+WITH runs AS (
+    SELECT coalesce((max(snapshot_at) AT TIME ZONE 'UTC')::DATE, DATE '1970-01-01')
+           - unnest([15, 10, 5, 0]) AS run_date
+    FROM gp_snapshots
+),
+found AS (
+    SELECT run_date,
+        (SELECT count(*) FROM ({orbits.ELEMENT_SETS_SQL})
+         WHERE first_seen_at < until AND (perigee_km > apogee_km + 0.001 OR (norad_cat_id, epoch)
+             IN (SELECT (norad_cat_id, epoch) FROM ({quality.RANGE_VIOLATIONS_SQL})))) AS bad_sets,
+        (SELECT count(*) FROM (SELECT arg_max_null(object_type, snapshot_at) AS newest
+                               FROM satcat_snapshots WHERE snapshot_at < until GROUP BY norad_cat_id)
+         WHERE newest NOT IN ('PAY', 'R/B', 'DEB', 'UNK')) AS bad_types,
+        coalesce((SELECT count(*) FROM satcat_snapshots WHERE snapshot_at < until
+                  GROUP BY snapshot_at ORDER BY snapshot_at DESC LIMIT 1), 0) AS catalogue_rows,
+        (SELECT arg_max(passed, snapshot_at) FROM ({quality.GROUP_COUNT_STABILITY_SQL})
+         WHERE source_group = 'active' AND snapshot_at < until) IS NOT FALSE AS active_stable
+    FROM (SELECT *, (run_date + 1)::TIMESTAMP AT TIME ZONE 'UTC' AS until FROM runs)
+)
+SELECT *, bad_sets = 0 AND bad_types = 0 AND active_stable AND catalogue_rows >= 1 AS published,
+       max(run_date) FILTER (published) OVER (ORDER BY run_date) AS current_version
+FROM found
+"""
+
+
 def export_orbits_document(spark: SparkSession, folder: str) -> DataFrame:
     """Export ``orbits.json`` from a new warehouse, and read it back as one row per value."""
     warehouse, out = work_folder(spark, "warehouse"), work_folder(spark, "site")
+    needed = {
+        names.ELEMENT_SETS: orbits.element_sets,
+        names.OBJECTS: objects.current_objects,
+        names.NAMED_APPROACHES: approaches.named_close_approaches,
+    }
     with Warehouse(spark, warehouse).transaction() as draft:
-        concurrently(
-            spark,
-            lambda: draft.replace(names.ELEMENT_SETS, element_sets(spark, folder)),
-            lambda: draft.replace(names.OBJECTS, current_objects(spark, folder)),
-            lambda: draft.replace(names.NAMED_APPROACHES, named_close_approaches(spark, folder)),
-        )
+
+        def store(name: str) -> None:
+            draft.replace(name, needed[name](spark, folder))
+
+        concurrently(spark, *(partial(store, name) for name in needed))
     export.export_orbits(spark, warehouse, out)
     file = Location(spark, out) / export.ORBITS_FILE
     return documents.read_table_document(file, export.FEED_MEMBER)
@@ -149,3 +198,9 @@ def adhoc_warehouse_sql(
 ) -> DataFrame:
     """Publish a warehouse, open it by its path alone, and answer SQL over its tables."""
     return Warehouse(spark, _published(spark, folder)).current().sql(statement)
+
+
+FLEET_ACTIVITY_SQL = f"""
+WITH {", ".join(f"{name} AS ({table})" for name, table in TABLES_SQL.items())}
+SELECT * FROM ({FLEET_ACTIVITY})
+"""

@@ -19,6 +19,8 @@ SETTINGS = {
     # partitions even where that costs the following aggregation a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, and the orbit model's formulas would fill one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

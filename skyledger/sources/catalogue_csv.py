@@ -26,13 +26,11 @@ _FIRST_POSITION = 2
 # A quote is special only at the start of a cell. No quantifier backtracks, so matching is linear.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_IN_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
-_RECORD = rf"({_CELL}(?:,{_CELL})*+)\r?(?:\n|\z)"
 _QUOTED_CELL = rf'(?s)^"({_IN_QUOTES})"?(.*)'
+_RECORD = rf'((?:[^"\r\n]++|(?<![^,\n])"{_IN_QUOTES}"?|"|\r(?!\n|\z))*+)\r?(?:\n|\z)'
 
-
-def _cells(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+# A quote, a space or anything outside printable ASCII, at the start or the end of a cell.
+_UNTIDY = r"(?s)[^!#-~](?:(?<![^,].)|(?![^,]))"
 
 
 def _unquoted(cell: Column) -> Column:
@@ -41,9 +39,20 @@ def _unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), text).otherwise(cell)
 
 
+def _cells(record: Column) -> Column:
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    return F.transform(written, _unquoted)
+
+
+def _stripped_cells(record: Column) -> Column:
+    """Most records have nothing to unquote or strip, and need only be split at their commas."""
+    tidied = F.transform(_cells(record), strict.stripped)
+    return F.when(record.rlike(_UNTIDY), tidied).otherwise(F.split(record, ","))
+
+
 def _required_texts(cells: Column) -> Column:
-    """The stripped cells of the required columns, null where the record is too short."""
-    return F.transform("_indexes", lambda at: strict.stripped(_unquoted(F.get(cells, at))))
+    """The cells of the required columns, null where the record is too short."""
+    return F.transform("_indexes", lambda at: F.get(cells, at))
 
 
 def _typed(texts: Column) -> Column:
@@ -59,13 +68,13 @@ def parse(payloads: DataFrame) -> DataFrame:
     """Add each payload's typed ``records``, and ``rejection`` and ``position`` if it is bad."""
     lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 1)
     rows = with_computed_once(payloads, _lines=F.array_remove(lines, ""))
-    rows = with_computed_once(rows, _header=F.transform(_cells(F.get("_lines", 0)), _unquoted))
+    rows = with_computed_once(rows, _header=_cells(F.get("_lines", 0)))
     # Of two columns with one name, the last counts. A missing column gets the header's length.
     indexes = F.transform(
         F.lit(HEADERS),
         lambda name: (F.size("_header") - F.array_position(F.reverse("_header"), name)).cast("int"),
     )
-    body = F.transform(F.expr("slice(_lines, 2, size(_lines))"), _cells)
+    body = F.transform(F.expr("slice(_lines, 2, size(_lines))"), _stripped_cells)
     rows = with_computed_once(rows, _indexes=indexes)
     rows = with_computed_once(rows, _texts=F.transform(body, _required_texts))
     rows = with_computed_once(rows, records=F.transform("_texts", _typed))
@@ -75,11 +84,14 @@ def parse(payloads: DataFrame) -> DataFrame:
         for at, field in enumerate(schemas.CATALOGUE)
         if field.dataType != StringType()
     ]
-    rules = ["forall(texts, text -> text IS NOT NULL)", "record.norad_cat_id IS NOT NULL", *readable]
-    valid = F.expr(f"zip_with(_texts, records, (texts, record) -> {' AND '.join(rules)})")
-    has_columns = F.expr("(array_max(_indexes) < size(_header)) IS TRUE")
+    rules = ["forall(texts, text -> text IS NOT NULL)", "record.norad_cat_id IS NOT NULL"]
+    sound = " AND ".join(rules + readable)
     return responses.with_verdict(
-        rows, has_columns, "missing_columns", valid, _FIRST_POSITION
+        rows,
+        whole=F.expr("(array_max(_indexes) < size(_header)) IS TRUE"),
+        fault="missing_columns",
+        valid=F.expr(f"zip_with(_texts, records, (texts, record) -> {sound})"),
+        first_position=_FIRST_POSITION,
     ).selectExpr(*payloads.columns, "records", "rejection", "position")
 
 

@@ -15,7 +15,7 @@ from skyledger.sources.locations import Location
 # What stands between two rows of an array of flat arrays. Inside a text, its comma is written
 # as an escape, so a reader can split the file wherever it finds these three characters.
 _BETWEEN_ROWS = "],["
-_BETWEEN_ROWS_IN_TEXT = r"],["
+_BETWEEN_ROWS_IN_TEXT = rf"]\u{ord(','):04x}["
 
 
 def _compact(value: Any) -> str:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,10 @@ from skyledger.session import materialized
 from skyledger.sources.locations import Location
 
 
+def _batch_name(number: int) -> str:
+    return f"batch={number:010d}"
+
+
 def days_of(rows: DataFrame, time: str) -> list[date]:
     """The UTC days on which ``rows`` fall, for use as a partition filter."""
     return sorted(rows.agg(F.collect_set(utc.day_of(time))).first()[0])
@@ -39,17 +43,36 @@ class DownloadLog:
 
     def last_batch(self) -> int:
         """The number of the newest append, 0 before the first."""
-        batches = (name.partition("batch=")[2] for name in self.location.names())
-        return max(map(int, filter(None, batches)), default=0)
+        return int((self.location.last_name("batch=*") or "batch=0").removeprefix("batch="))
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The rows stored now, of some ``days`` or all, with ``snapshot_date`` and ``batch``."""
+        """The rows stored now, with ``snapshot_date`` and ``batch``.
+
+        Given ``days``, the files of other days are not even listed.
+        """
         spark = self.location.spark
         schema = StructType(list(self.schema)).add("snapshot_date", "date").add("batch", "long")
-        if not self.location.names():
+        if days is None:
+            folders = [self.location.path] if self.last_batch() else []
+        else:
+            folders = self.location.matching(f"batch=*/snapshot_date={{{','.join(map(str, days))}}}")
+        if not folders:
             return empty(spark, schema)
-        rows = spark.read.schema(schema).parquet(self.location.path).selectExpr(*schema.names)
-        return rows if days is None else rows.where(F.col("snapshot_date").isin(list(days)))
+        reader = spark.read.schema(schema).option("basePath", self.location.path)
+        return reader.parquet(*folders).selectExpr(*schema.names)
+
+    def read_recent(self, downloads: int, condition: Column | str = "true") -> DataFrame:
+        """Rows that meet the ``condition`` and include its newest few ``downloads``.
+
+        The last week is read if that has them, and only otherwise the whole table.
+        """
+        folder = self.location.last_name(f"{_batch_name(self.last_batch())}/snapshot_date=*")
+        rows = self.read().where(condition)
+        if folder is None:
+            return rows
+        since = date.fromisoformat(folder.removeprefix("snapshot_date=")) - utc.WEEK
+        recent = rows.where(F.col("snapshot_date") >= since)
+        return recent if recent.select(self.time).distinct().count() >= downloads else rows
 
     def read_stream(self) -> DataFrame:
         """The rows as a stream of whole downloads, in the order in which they were stored."""
@@ -74,7 +97,7 @@ class DownloadLog:
                 *self.partitions, *self.names, self.time
             ).write.parquet(staging.path, partitionBy=list(self.partitions), compression="zstd")
             if staging.names():
-                staging.move_to(self.location / f"batch={last + 1}")
+                staging.move_to(self.location / _batch_name(last + 1))
 
 
 def read_evolving(spark: SparkSession, path: str) -> DataFrame:

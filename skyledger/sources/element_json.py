@@ -12,6 +12,7 @@ from skyledger.operators.frames import with_computed_once
 from skyledger.sources import responses
 
 _FIRST_POSITION = 0
+_FIELDS = "map<string, string>"
 _TEXT_FIELDS = [field.name for field in schemas.ELEMENTS if field.dataType == StringType()]
 
 
@@ -25,23 +26,35 @@ def _typed(fields: Column) -> Column:
     return F.when(has_names, F.struct(*values))
 
 
+def _items(kind: str) -> Column:
+    """The payload as an array of ``kind``, or null unless it is exactly one such array.
+
+    Spark stops reading at the end of the first JSON value. Wrapping the payload in an array that
+    ends with its own checksum shows whether it was one complete value and nothing more.
+    """
+    seal = F.xxhash64("content").cast("string")
+    text = F.concat(F.lit("["), F.col("content").cast("string"), F.lit(',[{"":'), seal, F.lit("}]]"))
+    read = F.from_json(text, f"array<array<{kind}>>", {"allowSingleQuotes": "false"})
+
+    def is_sealed(arrays: Column) -> Column:
+        return F.get(F.get(arrays, 1), 0).try_cast(_FIELDS)[""] == seal
+
+    return F.get(F.get(F.filter(F.array(read), is_sealed), 0), 0)
+
+
 def parse(payloads: DataFrame) -> DataFrame:
     """Add each payload's typed ``records``, and ``rejection`` and ``position`` if it is bad."""
-    # Spark stops reading at the end of the first JSON value. Wrapping the payload in an array
-    # that ends with its own checksum shows whether it was one complete value and nothing more.
-    seal = F.md5("content")
-    sealed = F.concat(F.lit("["), F.col("content").cast("string"), F.lit(',["'), seal, F.lit('"]]'))
-    read = F.from_json(sealed, "array<array<variant>>", {"allowSingleQuotes": "false"})
-    intact = F.expr("try_cast(get(get(_read, 1), 0) AS string)") == seal
-    fields = F.expr("transform(get(_read, 0), item -> try_cast(item AS map<string, string>))")
-    typed = with_computed_once(
-        with_computed_once(payloads, _read=read),
-        records=F.when(intact, F.transform(fields, _typed)),
-    )
-    required = [f"r.{name} IS NOT NULL" for name in schemas.ELEMENTS.names if name not in _TEXT_FIELDS]
-    valid = F.expr(f"transform(records, r -> {' AND '.join(required)})")
+    # Only a payload that isn't an array of objects is read a second time, to find out why.
+    any_items = F.transform(_items("variant"), lambda item: item.try_cast(_FIELDS))
+    typed = F.transform(F.coalesce(_items(_FIELDS), any_items), _typed)
+    required = (name for name in schemas.ELEMENTS.names if name not in _TEXT_FIELDS)
+    complete = " AND ".join(f"record.{name} IS NOT NULL" for name in required)
     return responses.with_verdict(
-        typed, F.isnotnull("records"), "invalid_json", valid, _FIRST_POSITION
+        with_computed_once(payloads, records=typed),
+        whole=F.isnotnull("records"),
+        fault="invalid_json",
+        valid=F.expr(f"transform(records, record -> {complete})"),
+        first_position=_FIRST_POSITION,
     ).selectExpr(*payloads.columns, "records", "rejection", "position")
 
 

@@ -27,7 +27,7 @@ class Lake:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = configure(spark)
         self.root = root = Location(spark, str(path))
-        download = ("source", "name"), "fetched_at", ("source", "snapshot_date")
+        download = ("source", "name"), "fetched_at", ("snapshot_date", "source")
         self.archive = DownloadLog(root / "raw", schemas.ARCHIVE, *download)
         self.ingest_log = DownloadLog(root / "ingest_log", schemas.INGEST_LOG, *download)
         self.elements = DownloadLog(

@@ -53,6 +53,18 @@ class Location:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths inside this folder that match a glob ``pattern``, in order."""
+        return [entry.getPath().toString() for entry in self._glob(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest entry that matches a glob ``pattern``, however many there are."""
+        entries = self._glob(pattern)
+        return entries[-1].getPath().getName() if entries else None
+
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        return self._system.globStatus((self / pattern)._path) or []
+
     def move_to(self, target: Location, replace: bool = False) -> None:
         """Rename in one step. Unless ``replace`` is set, an existing target is an error."""
         rename = self._hadoop("Options$Rename")

@@ -71,10 +71,14 @@ class Version(Mapping[str, DataFrame]):
             return empty(spark, StructType().add("length", "long"))
         return spark.read.load(paths, "binaryFile").select("length")
 
-    def sql(self, statement: str, **arguments: Any) -> DataFrame:
-        """Answer SQL in which the tables go by their names and arguments by ``:name``."""
+    def register(self) -> None:
+        """Make the tables known to the session's SQL by their names."""
         for name, table in self.items():
             table.createOrReplaceTempView(name)
+
+    def sql(self, statement: str, **arguments: Any) -> DataFrame:
+        """Answer SQL in which the tables go by their names and arguments by ``:name``."""
+        self.register()
         return self.root.spark.sql(statement, arguments)
 
 
@@ -142,8 +146,22 @@ class Warehouse:
 
     def current(self) -> Version:
         """The newest version, or an empty one with number 0 if none has been published."""
-        names = (self.root / "versions").names()
-        return self.version(int(names[-1].partition(".")[0])) if names else Version(self.root)
+        newest = (self.root / "versions").last_name("[0-9]*.json")
+        return self.version(int(newest.removesuffix(".json"))) if newest else Version(self.root)
+
+    def unused_folders(self, keep: int = 2) -> list[str]:
+        """The table folders of earlier versions that the ``keep`` newest ones no longer read.
+
+        Nothing here ever deletes them, as only their owner knows who may still be reading.
+        """
+
+        def folders(numbers: range) -> set[str]:
+            tables = (table for number in numbers for table in self.version(number).tables.values())
+            return {folder for table in tables for folder in table["folders"]}
+
+        numbers, kept = range(1, self.current().number + 1), max(keep, 1)
+        unused = (self.root / name for name in folders(numbers[:-kept]) - folders(numbers[-kept:]))
+        return sorted(folder.path for folder in unused if folder.exists())
 
     def draft(self, from_scratch: bool = False) -> Draft:
         """Start the next version, from the current tables or from none."""

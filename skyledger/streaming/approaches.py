@@ -27,10 +27,10 @@ def maintain_close_approaches(
         failures = encounters.first_failures(batch)
         if _FAILURES in draft:
             both = failures.unionByName(draft[_FAILURES])
-            failures = both.groupBy("norad_cat_id").agg(F.min("failed_at").alias("failed_at"))
+            failures = both.groupBy("norad_cat_id").agg(F.min("cutoff").alias("cutoff"))
         draft.replace(_FAILURES, failures)
 
-        found = encounters.encounters(encounters.usable_states(batch, draft[_FAILURES]), screening)
+        found = encounters.encounters(batch, screening, draft[_FAILURES])
         if _PAIRS in draft:
             found = found.unionByName(draft[_PAIRS])
         draft.replace(_PAIRS, encounters.closest_per_pair(found))

@@ -1,4 +1,4 @@
-"""Daily tables kept current from a stream of catalogue snapshots.
+"""Tables kept current from a stream of catalogue snapshots.
 
 A day closes when the watermark passes its end: once a snapshot arrives that is at least
 ``lateness`` past midnight. Until then its rows wait in the stream's state, one per object.
@@ -17,10 +17,16 @@ from skyledger import names
 from skyledger.functions import utc
 from skyledger.operators.catalogue import TRACKED, catalogue_changes, object_history
 from skyledger.operators.population import with_population_class
+from skyledger.plans.incremental import upsert_latest_catalogue
 from skyledger.sources.warehouse import Draft, Warehouse
 from skyledger.streaming.commits import into_warehouse
 
 
+def maintain_latest_catalogue(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Upsert each object's newest row after each batch, in whatever order the rows arrive."""
+    return into_warehouse(snapshots, warehouse, "latest_catalogue", upsert_latest_catalogue)
+
+
 def closed_days(snapshots: DataFrame, columns: Sequence[str], lateness: str) -> DataFrame:
     """A stream of ``columns`` from each object's last row of each day, sent when the day closes."""
     return (
@@ -42,9 +48,8 @@ def maintain_object_history(
     """Extend the change log, and open and close versions of the history, as days close."""
 
     def apply(draft: Draft, daily: DataFrame) -> None:
-        if names.HISTORY in draft and daily.isEmpty():
-            return
-        draft.append(names.CATALOGUE_CHANGES, catalogue_changes(daily, draft.get(names.CATALOGUE_CHANGES)))
+        changes = catalogue_changes(daily, stored=draft.get(names.CATALOGUE_CHANGES))
+        draft.append(names.CATALOGUE_CHANGES, changes)
         draft.replace(names.HISTORY, object_history(draft[names.CATALOGUE_CHANGES]))
 
     days = closed_days(snapshots, TRACKED, lateness).drop("window")
@@ -62,8 +67,13 @@ def daily_population(snapshots: DataFrame, lateness: str = "0 seconds") -> DataF
     )
 
 
-def append_to_parquet(stream: DataFrame, folder: str) -> DataStreamWriter:
-    """Append a stream to a Parquet table, whose own log makes each row appear exactly once."""
-    return stream.writeStream.format("parquet").options(
-        path=folder, checkpointLocation=f"{folder}/_checkpoint"
-    )
+def maintain_orbit_population(
+    snapshots: DataFrame, warehouse: Warehouse, lateness: str = "0 seconds"
+) -> DataStreamWriter:
+    """Append each day to the population series when it closes."""
+
+    def apply(draft: Draft, counts: DataFrame) -> None:
+        draft.append(names.POPULATION, counts)
+
+    counts = daily_population(snapshots, lateness)
+    return into_warehouse(counts, warehouse, "orbit_population", apply, stateful=True)

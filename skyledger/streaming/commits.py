@@ -34,8 +34,12 @@ def into_warehouse(
 
     def stage_and_commit(batch: DataFrame, number: int) -> None:
         with warehouse.root.staging() as staging:
-            batch.write.parquet(staging.path + "/batch")
-            commit(warehouse.spark.read.schema(batch.schema).parquet(staging.path + "/batch"), number)
+            folder = (staging / "batch").path
+            batch.write.parquet(folder)
+            staged = warehouse.spark.read.schema(batch.schema).parquet(folder)
+            # Even without rows, the first batch is applied, so that the job's tables exist.
+            if number == 0 or not staged.isEmpty():
+                commit(staged, number)
 
     checkpoint = warehouse.root / f"checkpoints/{job}"
     writer = stream.writeStream.option("checkpointLocation", checkpoint.path)
