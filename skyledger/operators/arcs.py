@@ -40,6 +40,8 @@ _SCHEMA = pa.schema(
     ]
 )
 
+_LONGEST_WINDOW_S = 720
+
 # An orbit is propagated to this many times in a window. It is smooth on that scale, so twice its
 # greatest distance from the line at those times bounds the distance at any other.
 _SAMPLES = 5
@@ -48,6 +50,10 @@ _SAFETY = 2.0
 # What storing the geometry in single precision can cost, relative to its size.
 _FLOAT_ERROR = 1e-6
 
+# Long after a decay, SGP4 can put an object absurdly far away. Such points are drawn in to this
+# distance, which keeps close points close and the rounding of their position small.
+_FARTHEST_KM = 1e7
+
 
 def _orbit_rate(radius_km):
     """Radians per second of a circular orbit; below the ground, those of one along it."""
@@ -74,7 +80,9 @@ class Windows:
 
         Pairs grow with the square of the number of orbits, so windows shrink as that grows.
         """
-        seconds = min(720.0, 100_000 / math.sqrt(max(orbits, 1)))
+        if horizon.step_s > _LONGEST_WINDOW_S:
+            raise ValueError(f"orbits are far from straight over more than {_LONGEST_WINDOW_S} s")
+        seconds = min(_LONGEST_WINDOW_S, 85_000 / math.sqrt(max(orbits, 1)))
         return cls(horizon, screening, max(int(seconds / horizon.step_s), 1))
 
     @property
@@ -134,15 +142,15 @@ def _fit_lines(states: np.ndarray, seconds: np.ndarray, windows: Windows) -> np.
 def _as_points(positions: np.ndarray, seconds: np.ndarray, windows: Windows) -> np.ndarray:
     """Single states as arcs at rest. Any partner is within the search radius at that step."""
     radius, search_km = _norm(positions), windows.screening.search_km
-    middle = _straightened(positions, radius, seconds)
+    middle = _straightened(positions, radius, seconds) * np.minimum(_FARTHEST_KM / radius, 1)
     reach = np.full_like(radius, search_km * windows.stretch)
     return np.vstack([middle, 0 * middle, reach, radius - search_km, radius + search_km])
 
 
 def _rows(ids, first_step, last_step, error, geometry: np.ndarray) -> pa.RecordBatch:
     *line, reach, inner, outer = geometry
-    rounding = outer * _FLOAT_ERROR
-    values = np.float32([*line, reach + rounding, inner - rounding, outer + rounding])
+    reach = reach + np.minimum(outer, _FARTHEST_KM) * _FLOAT_ERROR
+    values = np.float32([*line, reach, inner * (1 - _FLOAT_ERROR), outer * (1 + _FLOAT_ERROR)])
     errors = np.full(len(ids), error, np.int32)
     return pa.record_batch([ids, first_step, last_step, errors, *values], _SCHEMA)
 
@@ -155,10 +163,12 @@ def _block_arcs(block: pa.RecordBatch, windows: Windows) -> list[pa.RecordBatch]
     unseen_dip = (_FASTEST_RATE * (seconds[1] - seconds[0])) ** 2 / 8
     states, errors = sgp4.propagate(models, (middles[:, None] + seconds * 1e6).ravel(), unseen_dip)
     lines = _fit_lines(states.reshape(6, -1, _SAMPLES).transpose(0, 2, 1).copy(), seconds, windows)
+    _, drift, (reach, _, outer) = lines.reshape(3, 3, -1)
     calm = (
         (errors == 0).reshape(-1, _SAMPLES).all(axis=1)
-        & (lines[6] <= windows.screening.search_km)
-        & (_norm(lines[3:6]) <= MAX_CLOSING_KMS * windows.half_s)
+        & (reach <= windows.screening.search_km)
+        & (outer <= _FARTHEST_KM)
+        & (_norm(drift) <= MAX_CLOSING_KMS * windows.half_s)
     )
     orbit, window = np.divmod(np.arange(calm.size), windows.count)
 

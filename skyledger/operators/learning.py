@@ -163,10 +163,13 @@ def orbit_families(orbits: DataFrame, families: int = 8) -> DataFrame:
     """
     points = _standardised(orbits)
     weighted = checkpointed(points.groupBy(*_AXES).count().select(_features(*_AXES), "count"))
-    if weighted.isEmpty():
+    centres = [point.features.toArray() for point in weighted.take(families + 1)]
+    if not centres:
         return points.selectExpr("norad_cat_id", "0 AS family", "0d AS distance")
-    k_means = KMeans(k=families, weightCol="count", maxIter=200, tol=1e-3, seed=_SEED)
-    centres = [centre.tolist() for centre in k_means.fit(weighted).clusterCenters()]
+    if len(centres) > families:
+        k_means = KMeans(k=families, weightCol="count", maxIter=200, tol=1e-3, seed=_SEED)
+        centres = k_means.fit(weighted).clusterCenters()
+    centres = [centre.tolist() for centre in centres]
     while True:
         assigned = points.selectExpr(
             "*",

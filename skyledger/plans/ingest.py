@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
+from skyledger.operators.frames import union_all
 from skyledger.session import checkpointed, concurrently
 from skyledger.sources import catalogue_csv, element_json
 from skyledger.sources.download_log import DownloadLog, days_of
@@ -132,14 +133,29 @@ def ingest_elements(responses: DataFrame, lake: Lake) -> DataFrame:
     return element_report(_logged(offered, lake, days), lake.elements.read(days))
 
 
-def _once_a_day(judged: DataFrame, stored: DataFrame) -> DataFrame:
+def _held(lake: Lake, days: Sequence[date], elsewhere: DataFrame | None) -> DataFrame:
+    """The time of the first catalogue already held per volume and day, one without rows included."""
+    logged = lake.ingest_log.read(days).where(f"source = '{CATALOGUE}' AND result = 'written'")
+    downloads = [
+        lake.catalogue.read(days).select("name", "snapshot_at"),
+        logged.selectExpr("name", "fetched_at AS snapshot_at"),
+    ]
+    if elsewhere is not None:
+        downloads.append(elsewhere.selectExpr("string(NULL) AS name", "snapshot_at"))
+    return (
+        union_all(downloads)
+        .groupBy("name", utc.day_of("snapshot_at").alias("snapshot_date"))
+        .agg(F.min("snapshot_at").alias("_held"))
+    )
+
+
+def _once_a_day(judged: DataFrame, held: DataFrame) -> DataFrame:
     """Turn the result into 'skipped' where the volume's day was closed by another download.
 
     A day is closed for a volume by its first good download, and for all volumes by a stored
     whole catalogue, which has no name.
     """
     volume_day = ["name", "snapshot_date"]
-    held = stored.groupBy(*volume_day).agg(F.min("snapshot_at").alias("_held"))
     whole = held.where("name IS NULL").selectExpr("snapshot_date", "true AS _whole")
     first_good = (
         judged.where("result = 'written'")
@@ -165,14 +181,10 @@ def ingest_catalogue(
     """
     offered = responses.where(F.col("source") == CATALOGUE)
     days = days_of(offered, "fetched_at")
-    stored = lake.catalogue.read(days).select("name", "snapshot_date", "snapshot_at")
-    if held_elsewhere is not None:
-        other = held_elsewhere.select("snapshot_at", utc.day_of("snapshot_at").alias("snapshot_date"))
-        stored = stored.unionByName(other, allowMissingColumns=True)
     parsed = catalogue_csv.parse(_unhandled(offered, lake, days)).withColumns(
         {"result": _result(), "snapshot_date": utc.day_of("fetched_at")}
     )
-    judged = checkpointed(_once_a_day(checkpointed(parsed), stored))
+    judged = checkpointed(_once_a_day(checkpointed(parsed), _held(lake, days, held_elsewhere)))
     rows = catalogue_csv.records(judged.where("result = 'written'"))
     _store(judged, rows, lake.catalogue, lake, days)
 

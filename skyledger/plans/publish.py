@@ -114,7 +114,7 @@ def compare_copies(source: Version, copy: Version) -> DataFrame:
             .unionByName(after.selectExpr("*", "1 AS _side"))
             .groupBy(*before.columns)
             .agg(F.expr("count_if(_side = 1) AS _copied"), F.expr("abs(sum(_side)) AS _unmatched"))
-            .selectExpr(label, "_copied", "_unmatched"),
+            .selectExpr(label, "sum(_copied) AS _copied", "sum(_unmatched) AS _unmatched"),
             source.files(name).selectExpr(label, "length AS before"),
             copy.files(name).selectExpr(label, "length AS after"),
         ]
