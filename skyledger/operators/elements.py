@@ -37,19 +37,14 @@ def sightings(snapshots: DataFrame, columns: Sequence[str] = DOWNLOADED) -> Data
 
 def combine_sightings(rows: DataFrame) -> DataFrame:
     """One row per set, with the values of its earliest sighting; later revisions are ignored."""
-    values = _values(rows)
+    picked = ["first_seen_at", *_values(rows)]
     if "string" in dict(rows.dtypes).values():
-        earliest = f"min(struct({', '.join(['first_seen_at', *values])}))"
+        earliest = [f"min(struct({', '.join(picked)})).{name} AS {name}" for name in picked]
     else:
         # Without texts, separate aggregates let Spark hash the rows instead of sorting them.
-        picks = (f"min_by({name}, first_seen_at) AS {name}" for name in ["first_seen_at", *values])
-        earliest = f"struct({', '.join(picks)})"
-    return (
-        rows.groupBy(*KEY)
-        .agg(F.expr(earliest).alias("earliest"), F.max("last_seen_at").alias("last_seen_at"))
-        .selectExpr("*", "earliest.*")
-        .selectExpr(*rows.columns)
-    )
+        earliest = [f"min_by({name}, first_seen_at) AS {name}" for name in picked]
+    aggregates = map(F.expr, [*earliest, "max(last_seen_at) AS last_seen_at"])
+    return rows.groupBy(*KEY).agg(*aggregates).selectExpr(*rows.columns)
 
 
 def with_geometry(sets: DataFrame) -> DataFrame:

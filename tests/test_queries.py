@@ -45,33 +45,54 @@ SQL = {
     "stream_close_approaches": approaches.CLOSE_APPROACHES_SQL,
 }
 
+# These look at the data while they build their plans, so having none is a case of its own.
+EAGER = (
+    "replay_raw_archive",
+    "ingest_catalogue_daily",
+    "backfill_object_history",
+    "merge_element_sets",
+    "catalogue_completeness",
+    "screening_summary",
+    "verify_close_approaches",
+    "conjunction_centrality",
+    "docking_roots",
+    "orbit_family_clusters",
+    "export_stats_document",
+    "stream_object_history",
+)
+STORING = {module.__name__ for module in (maintenance, streams, warehouses)}
+CASES = [
+    *(("awkward", name) for name in QUERIES),
+    *(("sample", name) for name in QUERIES if SQL[name] and QUERIES[name].__module__ not in STORING),
+    *(("empty", name) for name in EAGER),
+]
+
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def folder(request, sample_tables, tmp_path_factory):
-    writers = {"awkward": write_awkward_tables, "empty": write_tables}
-    if request.param not in writers:
-        return sample_tables
-    return writers[request.param](tmp_path_factory.mktemp(request.param))
+@pytest.fixture(scope="module")
+def folders(sample_tables, tmp_path_factory):
+    return {
+        "sample": sample_tables,
+        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folder):
-    """The selected queries' results. Small queries mostly wait, so several run side by side."""
-    cases = (item.callspec.params for item in request.session.items if item.path == request.path)
+def results(request, spark, folders):
+    """The selected cases' results. Small queries mostly wait, so several run side by side."""
+
+    def run(world, name):
+        return records(QUERIES[name](spark, folders[world]))
+
+    items = (item for item in request.session.items if item.path == request.path)
+    cases = [(item.callspec.params["world"], item.callspec.params["name"]) for item in items]
     with ThreadPoolExecutor(6) as pool:
-        yield {
-            name: pool.submit(lambda query: records(query(spark, folder)), QUERIES[name])
-            for name in dict.fromkeys(case["name"] for case in cases)
-        }
+        yield {case: pool.submit(run, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_and_agrees_with_its_sql(results, folder, name):
-    found = results[name].result()
+@pytest.mark.parametrize(("world", "name"), CASES)
+def test_query_runs_and_agrees_with_its_sql(results, folders, world, name):
+    found = results[world, name].result()
     if SQL[name]:
-        expected = ask_duckdb(folder, SQL[name])
-        if name == "headline_counts" and not expected[0]["objects"]:
-            # Without snapshots, each engine reports its own clock.
-            expected[0]["snapshot_at"] = found[0]["snapshot_at"]
-        assert_same_rows(found, expected)
+        assert_same_rows(found, ask_duckdb(folders[world], SQL[name]))
