@@ -15,8 +15,8 @@ from skyledger import names, queries, schemas
 from skyledger.operators.encounters import Screening
 from skyledger.operators.manoeuvres import Thresholds
 from skyledger.operators.quality import MIN_CATALOGUE_ROWS
-from skyledger.plans import build, checks, conjunctions, export, ingest, publish, refresh
-from skyledger.session import configure
+from skyledger.plans import archive, build, checks, conjunctions, export, ingest, publish, refresh
+from skyledger.session import configure, scratch_space
 from skyledger.sources.download_log import read_payload_files
 from skyledger.sources.lake import Lake
 from skyledger.sources.warehouse import Warehouse
@@ -59,8 +59,10 @@ def _refresh(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> bool:
-    """Archive, parse and store responses, without touching the warehouse."""
-    return ingest.ingest_all(_responses(spark, args), Lake(spark, args.data))
+    """Archive, parse and store responses, and report on each element group."""
+    elements, catalogue = ingest.ingest_all(_responses(spark, args), Lake(spark, args.data))
+    _deliver(ingest.per_group(elements.report), args)
+    return elements.failed or catalogue.failed
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
@@ -73,8 +75,7 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Parse a data folder's raw archive again into another folder, and list what is rejected."""
-    archive, rebuilt = Lake(spark, args.data).archive, Lake(spark, args.destination)
-    _deliver(ingest.replay_archive(archive, rebuilt), args)
+    _deliver(archive.replay(Lake(spark, args.data).archive, Lake(spark, args.destination)), args)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
@@ -123,6 +124,11 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     print(f"exported {exported.objects} objects and {exported.approaches} close approaches")
 
 
+def _feed(spark: SparkSession, args: Namespace) -> None:
+    """Write every object's latest orbit as JSON Lines, for when one document is too large."""
+    export.export_feed(spark, args.warehouse, args.destination)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer Spark SQL over a warehouse's tables."""
     _deliver(Warehouse(spark, args.warehouse).current().sql(args.statement), args)
@@ -192,7 +198,7 @@ _LOADED = ("--responses", "--gzip-files", "--full-refresh", "--today", *_options
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], bool | None], Sequence[str]] = {
     _refresh: ("data", *_LOADED, *_SCREENED, *_CHECKED),
-    _ingest: ("data", "responses", "--gzip-files"),
+    _ingest: ("data", "responses", "--gzip-files", *_SHOWN),
     _adopt: ("data", "elements", "catalogue"),
     _replay: ("data", "destination", *_SHOWN),
     _check: ("data", *_CHECKED, *_SHOWN),
@@ -203,6 +209,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], bool | None], Sequence[str]]
     _compact: ("warehouse", "destination", *_SHOWN),
     _unused: ("warehouse", "--keep"),
     _export: ("warehouse", "destination"),
+    _feed: ("warehouse", "destination"),
     _sql: ("warehouse", "statement", *_SHOWN),
     _query: ("name", "tables", *_SHOWN),
 }
@@ -230,5 +237,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
     builder = SparkSession.builder.appName("skyledger").config("spark.ui.enabled", False)
-    failed = args.run(configure(builder.getOrCreate()), args)
+    spark = configure(builder.getOrCreate())
+    with scratch_space(spark):
+        failed = args.run(spark, args)
     return 1 if failed else 0

@@ -13,6 +13,7 @@ Vector = Sequence[Column]
 
 POSITION = ("x", "y", "z")
 VELOCITY = ("vx", "vy", "vz")
+STATE = POSITION + VELOCITY
 
 
 def vector(names: Sequence[str]) -> Vector:

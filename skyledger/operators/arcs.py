@@ -33,14 +33,13 @@ from skyledger.operators.frames import with_computed_once
 MIDDLE, DRIFT = ("x", "y", "z"), ("dx", "dy", "dz")
 _GEOMETRY = (*MIDDLE, *DRIFT, "reach_km", "inner_km", "outer_km")
 _SCHEMA = pa.schema(
-    [
-        *(pa.field(name, pa.int64(), False) for name in ("norad_cat_id", "first_step", "last_step")),
-        pa.field("error", pa.int32(), False),
-        *(pa.field(name, pa.float32(), False) for name in _GEOMETRY),
-    ]
+    dict.fromkeys(("norad_cat_id", "first_step", "last_step"), pa.int64())
+    | {"error": pa.int32()}
+    | dict.fromkeys(_GEOMETRY, pa.float32())
 )
 
 _LONGEST_WINDOW_S = 720
+_ARCS_PER_TASK = 200_000
 
 # An orbit is propagated to this many times in a window. It is smooth on that scale, so twice its
 # greatest distance from the line at those times bounds the distance at any other.
@@ -212,11 +211,15 @@ def _spans(windows: Windows) -> list[grid.Span]:
     return [*box, grid.shell_span(F.col("inner_km"), F.col("outer_km"), windows.screening.shell_km)]
 
 
-def candidates(arcs: DataFrame, windows: Windows, partitions: int | None = None) -> DataFrame:
+def candidates(arcs: DataFrame, windows: Windows, orbits: int) -> DataFrame:
     """Per pair and window, the array of ``steps`` at which an encounter cannot be ruled out."""
     windowed = arcs.where("error = 0").selectExpr("*", f"first_step div {windows.size} AS window")
     cells = grid.Grid("norad_cat_id", "window", _spans(windows))
-    near = cells.neighbours(windowed, cells.crowded_cells(windowed), partitions)
+    crowded = cells.crowded_cells(windowed) if orbits > cells.block_rows else []
+    # The join costs far more than its bytes suggest, so its tasks are sized here, in whole waves.
+    cores = arcs.sparkSession.sparkContext.defaultParallelism
+    waves = orbits * windows.count // _ARCS_PER_TASK // cores + 1
+    near = cells.neighbours(windowed, crowded, partitions=cores * waves)
 
     # Two arcs can only meet while the difference of their lines is within both reaches of zero:
     # between the two roots of a quadratic in the clock's reading.

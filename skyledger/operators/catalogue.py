@@ -107,8 +107,9 @@ def objects_with_status_change(history: DataFrame) -> DataFrame:
 
 def timelines(history: DataFrame, objects: DataFrame) -> DataFrame:
     """Every version of the objects whose ``norad_cat_id`` is in ``objects``, in order."""
+    key = ("norad_cat_id", "version")
     return (
         history.join(objects, "norad_cat_id", "left_semi")
-        .select("norad_cat_id", "version", "ops_status_code", "decay_date", "valid_from", "valid_to")
-        .orderBy("norad_cat_id", "version")
+        .select(*key, "ops_status_code", "decay_date", "valid_from", "valid_to")
+        .orderBy(*key)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc, vectors
-from skyledger.functions.vectors import POSITION, VELOCITY
+from skyledger.functions.vectors import POSITION, STATE, VELOCITY
 from skyledger.operators import grid, twins
 from skyledger.operators.frames import with_computed_once
 from skyledger.session import materialized
@@ -58,7 +58,7 @@ def first_failures(states: DataFrame) -> DataFrame:
 def usable_states(states: DataFrame, cutoffs: DataFrame | None = None) -> DataFrame:
     """Distinct finite states from before their object's cutoff, by default its first error."""
     return (
-        states.where(vectors.all_finite(POSITION + VELOCITY))
+        states.where(vectors.all_finite(STATE))
         .dropDuplicates(["norad_cat_id", "step"])
         .join(first_failures(states) if cutoffs is None else cutoffs, "norad_cat_id", "left")
         .where("cutoff IS NULL OR step < cutoff")
@@ -71,9 +71,9 @@ def tracked_objects(states: DataFrame) -> DataFrame:
 
     Twins are recognised by a checksum of all their states and by the exact ends of their path.
     """
-    digest = F.xxhash64("step", "ts", "error", *(F.isnull(name) for name in POSITION + VELOCITY))
-    digest = F.xxhash64(digest, *POSITION, *VELOCITY)
-    finite = vectors.all_finite(POSITION + VELOCITY)
+    digest = F.xxhash64("step", "ts", "error", *(F.isnull(name) for name in STATE))
+    digest = F.xxhash64(digest, *STATE)
+    finite = vectors.all_finite(STATE)
     objects = states.groupBy("norad_cat_id").agg(
         F.min("ts").alias("first_ts"),
         F.min(F.when(finite, F.col("step"))).alias("first_finite"),
@@ -104,7 +104,7 @@ def leaders_only(objects: DataFrame) -> DataFrame:
 
 def _neighbours(states: DataFrame, cutoffs: DataFrame | None, spans: list[grid.Span]) -> DataFrame:
     cells = grid.Grid("norad_cat_id", "step", spans)
-    crowded = cells.crowded_cells(states.where(vectors.all_finite(POSITION + VELOCITY)))
+    crowded = cells.crowded_cells(states.where(vectors.all_finite(STATE)))
     return cells.neighbours(usable_states(states, cutoffs), crowded)
 
 
@@ -210,7 +210,7 @@ def encounters(
         # Reading ts from both sides keeps their columns equal, and so their shuffle shared.
         F.coalesce("a.ts", "b.ts").alias("ts"),
         *map(F.expr, _PAIR_IN_JOIN),
-        *(F.struct([f"{side}.{name}" for name in POSITION + VELOCITY]).alias(side) for side in "ab"),
+        *(F.struct([f"{side}.{name}" for name in STATE]).alias(side) for side in "ab"),
     )
     return refine(near, screening)
 

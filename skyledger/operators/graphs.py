@@ -70,10 +70,11 @@ def co_moving_groups(pairs: DataFrame, objects: DataFrame) -> DataFrame:
     """
     pairs, flown = materialized(pairs.select("norad_a", "norad_b")), objects.where("flew")
     to_leader = flown.where("norad_cat_id != leader").select("leader", "norad_cat_id")
+    linked = _degrees(_both_ways(pairs, "norad_a", "norad_b"), flown)
     return (
         connected_groups(pairs.union(to_leader))
         .join(flown, "norad_cat_id")
-        .join(_degrees(_both_ways(pairs, "norad_a", "norad_b"), flown), F.expr("leader = node"), "left")
+        .join(linked, F.expr("leader = node"), "left")
         .selectExpr(
             "norad_cat_id", "group_id", "group_size", "twins - 1 + coalesce(degree, 0) AS partners"
         )
@@ -85,7 +86,8 @@ def _rank_step(ranks: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     own = "max(if(node = other, {0}, NULL)) AS {0}".format
     inflow = "sum(if(node = other, 0, rank * share))"
     return (
-        links.join(ranks, "node")
+        # The ranks are already partitioned by node, so a broadcast would only add a stage.
+        links.join(ranks.hint("merge"), "node")
         .groupBy("other")
         .agg(
             F.expr(f"{1 - damping}d + {damping}d * {inflow} AS plain"),

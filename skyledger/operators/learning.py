@@ -15,7 +15,7 @@ from skyledger.functions import utc
 from skyledger.operators.decay import WATCH_PERIGEE_KM
 from skyledger.operators.quality import ELEMENT_BOUNDS, is_out_of_range
 from skyledger.operators.sequences import with_previous
-from skyledger.session import checkpointed
+from skyledger.session import materialized
 
 LABELS = ("PAY", "R/B", "DEB")
 
@@ -47,10 +47,13 @@ def predict_days_left(sets: DataFrame, catalogue: DataFrame) -> Evaluated:
     """
     gap_days = utc.elapsed("previous.epoch", "epoch", utc.DAY)
     days_left = F.datediff("decay_date", utc.day_of("epoch")).cast("long")
-    examples = checkpointed(
-        with_previous(sets, "norad_cat_id", "epoch", ("epoch", "semi_major_axis_km"))
-        .where("mean_motion > 0 AND eccentricity >= 0 AND eccentricity < 0.25")
-        .where(f"perigee_km >= 0 AND perigee_km < {WATCH_PERIGEE_KM}")
+    # Sets just above the limit are kept for now, as the predecessors of those below it.
+    low = sets.where("mean_motion > 0 AND eccentricity >= 0 AND eccentricity < 0.25").where(
+        F.col("perigee_km").between(0, WATCH_PERIGEE_KM + 50)
+    )
+    examples = materialized(
+        with_previous(low, "norad_cat_id", "epoch", ("epoch", "semi_major_axis_km"))
+        .where(F.col("perigee_km") < WATCH_PERIGEE_KM)
         .withColumn("sink", F.expr("previous.semi_major_axis_km - semi_major_axis_km") / gap_days)
         .withColumn("headroom", F.expr("(perigee_km + apogee_km) / 2 - 100"))
         .join(catalogue.select("norad_cat_id", "decay_date"), "norad_cat_id", "left")
@@ -94,7 +97,7 @@ def predict_object_types(catalogue: DataFrame) -> Evaluated:
     """
     labels = f"array({', '.join(map(repr, LABELS))})"
     classes = {"ml_attr": {"type": "nominal", "vals": list(LABELS)}}
-    examples = checkpointed(
+    examples = materialized(
         catalogue.select(
             "norad_cat_id",
             F.expr(_HELD_OUT),
@@ -139,7 +142,8 @@ _AXES = {"size": "ln(mean_motion)", "shape": "eccentricity", "tilt": "inclinatio
 def _standardised(orbits: DataFrame) -> DataFrame:
     for name in ("mean_motion", "eccentricity", "inclination"):
         orbits = orbits.where(~is_out_of_range(name, *ELEMENT_BOUNDS[name]))
-    raw = checkpointed(orbits.selectExpr("norad_cat_id", *(f"{v} AS {k}" for k, v in _AXES.items())))
+    axes = (f"{formula} AS {axis}" for axis, formula in _AXES.items())
+    raw = materialized(orbits.selectExpr("norad_cat_id", *axes))
     scale = "struct(avg({0}), if(min({0}) < max({0}), stddev_pop({0}), NULL))".format
     scales = zip(_AXES, raw.selectExpr(*map(scale, _AXES)).first(), strict=True)
     return raw.withColumns(
@@ -162,7 +166,7 @@ def orbit_families(orbits: DataFrame, families: int = 8) -> DataFrame:
     There are fewer ``families`` only if there are fewer distinct orbits.
     """
     points = _standardised(orbits)
-    weighted = checkpointed(points.groupBy(*_AXES).count().select(_features(*_AXES), "count"))
+    weighted = materialized(points.groupBy(*_AXES).count().select(_features(*_AXES), "count"))
     centres = [point.features.toArray() for point in weighted.take(families + 1)]
     if not centres:
         return points.selectExpr("norad_cat_id", "0 AS family", "0d AS distance")

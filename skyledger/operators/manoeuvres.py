@@ -5,13 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
+from skyledger.operators.elements import element_sets
 from skyledger.operators.medians import with_median_input
 from skyledger.operators.sequences import with_previous, with_running_total
-from skyledger.session import checkpointed
+from skyledger.session import materialized
 
 CHANGE_TYPES = ("raise", "lower", "plane_change")
 DELTAS = ("gap_days", "delta_semi_major_axis_km", "delta_inclination_deg")
@@ -86,9 +87,17 @@ def orbit_changes(sets: DataFrame, limits: Thresholds = Thresholds()) -> DataFra
     )
 
 
-def recent(changes: DataFrame, until: Column | datetime, span: timedelta = utc.WEEK) -> DataFrame:
-    """The changes from ``span`` before ``until`` on. Epochs can lie ahead, so none is too new."""
-    return changes.where(F.col("epoch") >= utc.shifted(until, -span))
+def changes_since(
+    snapshots: DataFrame, start: datetime, limits: Thresholds = Thresholds()
+) -> DataFrame:
+    """The manoeuvres with an epoch from ``start`` on.
+
+    Only the longest allowed gap before that can hold a set to compare with, so the rest of the
+    history is filtered out in the scan.
+    """
+    earliest = start - timedelta(days=limits.max_gap_days, minutes=1)
+    sets = element_sets(snapshots.where(F.col("epoch") >= earliest), INPUT_COLUMNS)
+    return orbit_changes(sets, limits).where(F.col("epoch") >= start)
 
 
 def campaigns(changes: DataFrame, max_pause: timedelta = timedelta(hours=72)) -> DataFrame:
@@ -99,7 +108,7 @@ def campaigns(changes: DataFrame, max_pause: timedelta = timedelta(hours=72)) ->
     needed = changes.selectExpr(
         "norad_cat_id", "epoch", "prev_epoch", "change_type", "delta_semi_major_axis_km"
     )
-    marked = checkpointed(
+    marked = materialized(
         with_previous(needed, "norad_cat_id", "epoch", ("epoch", "change_type"))
         .withColumn("opens", F.when(continues, 0).otherwise(1))
         .drop("previous")
@@ -145,7 +154,7 @@ def unusual_jumps(
     """Jumps in orbit size that stand out from the object's own noise, by a robust z-score."""
     key, delta = "norad_cat_id", "delta_semi_major_axis_km"
     usable = (F.col("gap_days") <= max_gap_days) & F.col(delta).isNotNull()
-    jumps = checkpointed(deltas.where(usable).select(key, "epoch", delta))
+    jumps = materialized(deltas.where(usable).select(key, "epoch", delta))
     usual = (
         with_median_input(jumps, key, delta)
         .groupBy(key)
@@ -153,7 +162,7 @@ def unusual_jumps(
         .where(F.col("deltas") >= min_deltas)
     )
     excess = F.col(delta) - F.col("usual")
-    centred = checkpointed(jumps.join(usual, key).withColumn("deviation", F.abs(excess)))
+    centred = materialized(jumps.join(usual, key).withColumn("deviation", F.abs(excess)))
     noise_km = F.greatest(MAD_TO_SIGMA * F.median("median_input"), F.lit(noise_floor_km))
     noise = (
         with_median_input(centred, key, "deviation").groupBy(key).agg(noise_km.alias("noise_km"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import orbit
 from skyledger.operators.elements import SHAPE, latest_elements, with_geometry
 from skyledger.operators.medians import with_median_input
-from skyledger.session import checkpointed
+from skyledger.session import materialized
 
 # What the current view reads from an element set besides its key.
 ORBIT_COLUMNS = (*SHAPE, "inclination", "mean_motion_dot")
@@ -16,13 +16,15 @@ ORBIT_COLUMNS = (*SHAPE, "inclination", "mean_motion_dot")
 # Known both from the elements and, more roughly, from the catalogue.
 _MEASURES = ("perigee_km", "apogee_km", "inclination", "period_min")
 
-_COUNTED_TYPES = {"payloads": "PAY", "debris": "DEB", "rocket_bodies": "R/B"}
-
 
 def type_counts() -> list[Column]:
     """Aggregates that count all objects, payloads, debris and rocket bodies."""
-    by_type = [f"count_if(object_type = '{code}') AS {name}" for name, code in _COUNTED_TYPES.items()]
-    return [F.expr(count) for count in ("count(*) AS objects", *by_type)]
+    return [
+        F.expr("count(*) AS objects"),
+        F.expr("count_if(object_type = 'PAY') AS payloads"),
+        F.expr("count_if(object_type = 'DEB') AS debris"),
+        F.expr("count_if(object_type = 'R/B') AS rocket_bodies"),
+    ]
 
 
 def current_objects(catalogue: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def launches_by_year(objects: DataFrame) -> DataFrame:
 
 def debris_clouds(objects: DataFrame) -> DataFrame:
     """Per launch that left debris: the fragments that remain and the altitudes they cover."""
-    fragments = checkpointed(
+    fragments = materialized(
         objects.where("object_type = 'DEB' AND object_id IS NOT NULL")
         .withColumn("launch", orbit.launch_of("object_id"))
         .selectExpr(

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators import manoeuvres
+from skyledger.functions import utc
 from skyledger.operators.elements import latest_elements
 from skyledger.operators.encounters import PAIR
-from skyledger.operators.frames import overall, top
+from skyledger.operators.frames import newest_time, overall, top
 from skyledger.operators.objects import type_counts
 
 # The feed sends an object's type as its position in this list; the last stands for any other.
@@ -47,9 +49,9 @@ def orbit_feed(sightings: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def data_time(sightings: DataFrame) -> Column:
-    """When the newest elements were downloaded, or now if there are none."""
-    return F.coalesce(overall(sightings, F.max("last_seen_at")), F.current_timestamp())
+def data_time() -> Column:
+    """An aggregate of sightings: when the newest was downloaded, or now if there are none."""
+    return F.coalesce(F.max("last_seen_at"), F.current_timestamp())
 
 
 def headline_counts(objects: DataFrame, approaches: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -58,16 +60,16 @@ def headline_counts(objects: DataFrame, approaches: DataFrame, sightings: DataFr
         objects.where("decay_date IS NULL")
         .agg(*type_counts())
         .select(
-            data_time(sightings).alias("snapshot_at"),
+            overall(sightings, data_time()).alias("snapshot_at"),
             "*",
             overall(approaches, F.count("*")).alias("pairs_5km"),
         )
     )
 
 
-def last_week_of_data(changes: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The changes of the week that ends at the newest epoch known for any object."""
-    return manoeuvres.recent(changes, overall(sightings, F.max("epoch")))
+def last_week_start(sets: DataFrame) -> datetime:
+    """The start of the week that ends at the newest epoch known for any object."""
+    return newest_time(sets, "epoch") - utc.WEEK
 
 
 def change_counts(changes: DataFrame) -> DataFrame:

@@ -21,9 +21,7 @@ from skyledger.operators.encounters import MAX_CLOSING_KMS, PAIR, Screening
 from skyledger.operators.ephemeris import MAX_ELEMENT_AGE, Horizon, spread, with_eligibility
 from skyledger.operators.frames import overall
 from skyledger.operators.orbit_model import ORBIT, orbit_models
-from skyledger.session import checkpointed, materialized
-
-_ARCS_PER_PARTITION = 200_000
+from skyledger.session import materialized
 
 
 @dataclass(frozen=True)
@@ -57,8 +55,8 @@ class ScreeningResult:
             "co_moving",
             "twins_a * twins_b AS pairs",
             "if(co_moving, NULL, round(miss_km, 3)) AS miss_km",
-            """if(co_moving, NULL, struct(-round(relative_speed_kms, 3) AS slowness, norad_a, norad_b))
-                AS speed""",
+            "-round(relative_speed_kms, 3) AS slowness",
+            "if(co_moving, NULL, struct(slowness, norad_a, norad_b)) AS speed",
         )
         return covered.unionByName(found, allowMissingColumns=True).selectExpr(
             "count_if(NOT skipped) AS objects_screened",
@@ -89,11 +87,10 @@ def _with_both_states(pairs: DataFrame, models: DataFrame, micros: Column) -> Da
 
 
 def _encounters(arcs: DataFrame, models: DataFrame, windows: Windows, orbits: int) -> DataFrame:
-    cores, horizon = arcs.sparkSession.sparkContext.defaultParallelism, windows.horizon
-    waves = orbits * windows.count // _ARCS_PER_PARTITION // cores + 1
+    horizon = windows.horizon
     times = F.transform("steps", lambda step: horizon.micros(step))
     states = (
-        _with_both_states(candidates(arcs, windows, cores * waves), models, times)
+        _with_both_states(candidates(arcs, windows, orbits), models, times)
         .selectExpr(*PAIR, "inline(arrays_zip(steps, a, b)) AS (step, a, b)")
         .withColumn("ts", F.timestamp_micros(horizon.micros(F.col("step"))))
     )
@@ -116,7 +113,8 @@ def screen(
     models = materialized(orbit_models(twins.leaders(objects).where("eligible")))
     orbits, horizon = models.count(), Horizon(start, hours, screening.step_s)
     windows = Windows.suited_to(orbits, horizon, screening)
-    arcs = checkpointed(orbit_arcs(spread(models, orbits, horizon), windows))
+    arcs = orbit_arcs(spread(models, orbits, horizon), windows)
+    arcs = materialized(arcs, {"parquet.enable.dictionary": False})
     pairs = materialized(encounters.closest_per_pair(_encounters(arcs, models, windows, orbits)))
 
     fates = arcs.groupBy(F.col("norad_cat_id").alias("leader")).agg(

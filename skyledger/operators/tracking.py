@@ -13,7 +13,7 @@ from skyledger.operators.ephemeris import MAX_ELEMENT_AGE
 from skyledger.operators.frames import overall
 from skyledger.operators.medians import with_median_input
 from skyledger.operators.sequences import with_previous
-from skyledger.session import checkpointed
+from skyledger.session import materialized
 
 # A sketch keeps at most 2^14 hashes: 128 KB, with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -23,7 +23,7 @@ _SKETCHED = ("objects", "element_sets")
 def tracking_cadence(snapshots: DataFrame) -> DataFrame:
     """Per object: its sets and downloads, the gaps between epochs, and sets that came late."""
     sets = elements.combine_sightings(elements.sightings(snapshots, ())).drop("last_seen_at")
-    gaps = checkpointed(
+    gaps = materialized(
         with_previous(elements.with_arrived_late(sets), "norad_cat_id", "epoch", ["epoch"]).select(
             "norad_cat_id",
             "arrived_late",
@@ -71,6 +71,7 @@ def element_age_quantiles(snapshots: DataFrame, accuracy: int = 2_000) -> DataFr
     """Per group and day, how old the downloaded orbits were; ranks are within 1 / ``accuracy``."""
     age_hours = utc.elapsed("epoch", "snapshot_at", utc.HOUR)
     percents = (50, 90, 99)
+    quantiles = (f"ages[{at}] AS p{percent}_hours" for at, percent in enumerate(percents))
     return (
         snapshots.groupBy("source_group", utc.day_of("snapshot_at").alias("snapshot_date"))
         .agg(
@@ -78,7 +79,7 @@ def element_age_quantiles(snapshots: DataFrame, accuracy: int = 2_000) -> DataFr
             F.max(age_hours).alias("max_age_hours"),
             F.percentile_approx(age_hours, [p / 100 for p in percents], accuracy).alias("ages"),
         )
-        .selectExpr("* EXCEPT (ages)", *(f"ages[{i}] AS p{p}_hours" for i, p in enumerate(percents)))
+        .selectExpr("* EXCEPT (ages)", *quantiles)
     )
 
 

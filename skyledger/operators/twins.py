@@ -30,7 +30,7 @@ def leaders(objects: DataFrame) -> DataFrame:
 def with_both_sides(pairs: DataFrame, objects: DataFrame, column: str) -> DataFrame:
     """Add a ``column`` of each pair's two objects, with the suffixes ``_a`` and ``_b``."""
     for side in "ab":
-        of_side = objects.selectExpr(f"norad_cat_id AS norad_{side}", f"{column} AS {column}_{side}")
+        of_side = objects.select("norad_cat_id", column).toDF(f"norad_{side}", f"{column}_{side}")
         pairs = pairs.join(of_side, f"norad_{side}")
     return pairs
 

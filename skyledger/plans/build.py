@@ -70,7 +70,9 @@ def _load_catalogue(draft: Draft, snapshots: DataFrame, today: date | None) -> N
     concurrently(draft.root.spark, *steps)
 
 
-def load(draft: Draft, elements: DataFrame, catalogue: DataFrame, today: date | None = None) -> bool:
+def load(
+    draft: Draft, elements: DataFrame, catalogue: DataFrame, today: date | None = None
+) -> bool:
     """Bring the four loaded tables up to date from the snapshots; say whether any changed.
 
     Days before ``today``, by default the day of the newest catalogue, count as complete. If one
@@ -90,7 +92,8 @@ def load(draft: Draft, elements: DataFrame, catalogue: DataFrame, today: date |
 
 def derive(draft: Draft, limits: Thresholds = Thresholds()) -> None:
     """Rebuild the seven tables that follow from the loaded ones. No snapshot is read."""
-    sets, latest, changes = draft[names.ELEMENT_SETS], draft[names.LATEST_CATALOGUE], draft[names.CATALOGUE_CHANGES]
+    sets = draft[names.ELEMENT_SETS]
+    latest, changes = draft[names.LATEST_CATALOGUE], draft[names.CATALOGUE_CHANGES]
 
     def objects_and_watch() -> None:
         draft.replace(names.OBJECTS, objects.current_objects(latest, sets))
@@ -110,7 +113,8 @@ def derive(draft: Draft, limits: Thresholds = Thresholds()) -> None:
 
 def is_derived(draft: Draft, limits: Thresholds) -> bool:
     """Whether the derived tables all exist and were built with these thresholds."""
-    return draft.state.get("thresholds") == asdict(limits) and all(map(draft.is_intact, names.DERIVED))
+    same_limits = draft.state.get("thresholds") == asdict(limits)
+    return same_limits and all(map(draft.is_intact, names.DERIVED))
 
 
 def advance(
@@ -129,7 +133,8 @@ def advance(
 
 def name_approaches(draft: Draft, approaches: DataFrame) -> None:
     """Store screened approaches with the details of both objects."""
-    draft.replace(names.NAMED_APPROACHES, named_approaches(approaches, draft[names.LATEST_CATALOGUE]))
+    named = named_approaches(approaches, draft[names.LATEST_CATALOGUE])
+    draft.replace(names.NAMED_APPROACHES, named)
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from skyledger.operators.catalogue import OBJECT_TYPES
 from skyledger.operators.encounters import MAX_CLOSING_KMS
 from skyledger.operators.frames import union_all
 from skyledger.operators.manoeuvres import CHANGE_TYPES
-from skyledger.session import checkpointed
+from skyledger.session import materialized
 from skyledger.sources.tables import CATALOGUE, ELEMENTS
 
 log = logging.getLogger(__name__)
@@ -61,12 +61,13 @@ def accepted(table: str, column: str, values: Sequence[str]) -> Check:
 
 def standard_checks(min_catalogue_rows: int = quality.MIN_CATALOGUE_ROWS) -> list[Check]:
     """The 24 checks of the warehouse's tables and the two of its snapshots."""
+    bounds = quality.ELEMENT_BOUNDS
     incomplete = partial(quality.incomplete_catalogue, min_rows=min_catalogue_rows)
     return [
         Check("stable", ELEMENTS, None, quality.shrunken_download, severity="warn"),
         unique(names.ELEMENT_SETS, *elements.KEY),
         *(not_null(names.ELEMENT_SETS, column) for column in elements.KEY),
-        *(in_range(names.ELEMENT_SETS, name, *bounds) for name, bounds in quality.ELEMENT_BOUNDS.items()),
+        *(in_range(names.ELEMENT_SETS, column, *bounds[column]) for column in bounds),
         Check("inverted", names.ELEMENT_SETS, None, quality.is_inverted()),
         not_null(names.ORBIT_CHANGES, "change_type"),
         accepted(names.ORBIT_CHANGES, "change_type", CHANGE_TYPES),
@@ -128,7 +129,7 @@ def check_warehouse(
 ) -> DataFrame:
     """The results of all standard checks on a warehouse's tables and the snapshots behind them."""
     checked = {**tables, ELEMENTS: element_snapshots, CATALOGUE: catalogue_snapshots}
-    return checkpointed(run_checks(checked, standard_checks(min_catalogue_rows)))
+    return materialized(run_checks(checked, standard_checks(min_catalogue_rows)))
 
 
 def all_passed(report: DataFrame, allow_warnings: bool = False) -> bool:

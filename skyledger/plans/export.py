@@ -15,7 +15,7 @@ from skyledger.operators import reports
 from skyledger.session import concurrently
 from skyledger.sources import documents
 from skyledger.sources.locations import Location
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import Version, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +30,13 @@ class Exported(NamedTuple):
     approaches: int
 
 
-def export_orbits(spark: SparkSession, warehouse: str, out: str) -> Exported:
-    """Write ``orbits.json``: headline figures, the closest approaches and every latest orbit."""
-    tables = Warehouse(spark, warehouse).current()
-    sets, objects = tables[names.ELEMENT_SETS], tables[names.OBJECTS]
+def _feed(tables: Version) -> DataFrame:
+    return reports.orbit_feed(tables[names.ELEMENT_SETS], tables[names.OBJECTS])
+
+
+def _write_orbits(tables: Version, out: Location) -> Exported:
     approaches = tables[names.NAMED_APPROACHES]
-    counts = reports.headline_counts(objects, approaches, sets)
+    counts = reports.headline_counts(tables[names.OBJECTS], approaches, tables[names.ELEMENT_SETS])
     closest = reports.closest(approaches, 12).selectExpr(
         "unix_millis(screened_at)",
         "unix_millis(tca)",
@@ -44,10 +45,9 @@ def export_orbits(spark: SparkSession, warehouse: str, out: str) -> Exported:
         *(f"{label}_{side}" for side in "ab" for label in ("norad", "object")),
     )
     headline, nearest = concurrently(
-        spark, counts.withColumn("micros", F.unix_micros("snapshot_at")).first, closest.collect
+        out.spark, counts.withColumn("micros", F.unix_micros("snapshot_at")).first, closest.collect
     )
-    feed = reports.orbit_feed(sets, objects)
-    taken = utc.from_micros(headline.micros)
+    feed, taken = _feed(tables), utc.from_micros(headline.micros)
     members = {
         "snapshot": str(taken.date()),
         "snapshot_at": taken.isoformat(),
@@ -57,52 +57,58 @@ def export_orbits(spark: SparkSession, warehouse: str, out: str) -> Exported:
         "types": reports.FEED_TYPES,
         "fields": feed.columns,
     }
-    written = documents.write_table_document(
-        Location(spark, out), ORBITS_FILE, members, FEED_MEMBER, feed, "norad"
-    )
+    written = documents.write_table_document(out, ORBITS_FILE, members, FEED_MEMBER, feed, "norad")
     log.info("exported %d objects and %d close approaches", written, headline.pairs_5km)
     return Exported(written, headline.pairs_5km)
 
 
-def export_feed(spark: SparkSession, warehouse: str, out: str) -> None:
-    """Write the orbit feed as a new folder of JSON Lines files, for when one file is too large."""
-    tables = Warehouse(spark, warehouse).current()
-    feed = reports.orbit_feed(tables[names.ELEMENT_SETS], tables[names.OBJECTS])
-    feed.write.json(out, ignoreNullFields=False)
-
-
 def _records(section: DataFrame) -> list[dict[str, Any]]:
     return [row.asDict() for row in section.drop("place").collect()]
 
 
-def export_stats(spark: SparkSession, warehouse: str, out: str) -> None:
-    """Write ``stats.json``. Each section is a top-k list, or has a row per year or change type."""
-    tables = Warehouse(spark, warehouse).current()
+def _write_stats(tables: Version, out: Location) -> None:
     sets = tables[names.ELEMENT_SETS]
-    week = reports.last_week_of_data(tables[names.ORBIT_CHANGES], sets)
+    week = tables[names.ORBIT_CHANGES].where(F.col("epoch") >= reports.last_week_start(sets))
+    # Each section is a top-k list, or has a row per year or per type of change.
     sections = {
-        "snapshot_at": spark.range(1).select(F.unix_micros(reports.data_time(sets)).alias("at")),
+        "snapshot_at": sets.agg(F.unix_micros(reports.data_time()).alias("micros")),
         "close_approaches": reports.closest_approaches(tables[names.NAMED_APPROACHES]),
         "reentries": reports.recent_reentries(tables[names.REENTRIES]),
         "reentry_watch": reports.lowest_perigees(tables[names.REENTRY_WATCH]),
-        "by_type": reports.change_counts(week).orderBy("change_type"),
+        "by_type": reports.change_counts(week),
         "largest": reports.largest_changes(week),
         "launches_by_year": reports.launch_series(tables[names.LAUNCHES]),
         "owners": reports.top_owners(tables[names.OWNERS]),
     }
-    fetched = concurrently(spark, *(partial(_records, rows) for rows in sections.values()))
+    fetched = concurrently(out.spark, *(partial(_records, rows) for rows in sections.values()))
     members = dict(zip(sections, fetched, strict=True))
-    members["snapshot_at"] = utc.from_micros(members["snapshot_at"][0]["at"]).isoformat()
+    members["snapshot_at"] = utc.from_micros(members["snapshot_at"][0]["micros"]).isoformat()
     members["orbit_changes"] = {
-        "by_type": {row["change_type"]: row["changes"] for row in members.pop("by_type")},
+        "by_type": dict(sorted(tuple(row.values()) for row in members.pop("by_type"))),
         "largest": members.pop("largest"),
     }
-    documents.write_document(Location(spark, out), STATS_FILE, members)
+    documents.write_document(out, STATS_FILE, members)
+
+
+def export_orbits(spark: SparkSession, warehouse: str, out: str) -> Exported:
+    """Write ``orbits.json``: headline figures, the closest approaches and every latest orbit."""
+    return _write_orbits(Warehouse(spark, warehouse).current(), Location(spark, out))
+
+
+def export_stats(spark: SparkSession, warehouse: str, out: str) -> None:
+    """Write ``stats.json``: approaches, re-entries, manoeuvres, launches and owners."""
+    _write_stats(Warehouse(spark, warehouse).current(), Location(spark, out))
 
 
 def export_site(spark: SparkSession, warehouse: str, out: str) -> Exported:
-    """Write both documents."""
+    """Write both documents from one and the same version."""
+    tables, folder = Warehouse(spark, warehouse).current(), Location(spark, out)
     exported, _ = concurrently(
-        spark, *(partial(job, spark, warehouse, out) for job in (export_orbits, export_stats))
+        spark, lambda: _write_orbits(tables, folder), lambda: _write_stats(tables, folder)
     )
     return exported
+
+
+def export_feed(spark: SparkSession, warehouse: str, out: str) -> None:
+    """Write the orbit feed as a new folder of JSON Lines files, for when one file is too large."""
+    _feed(Warehouse(spark, warehouse).current()).write.json(out, ignoreNullFields=False)

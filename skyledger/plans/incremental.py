@@ -18,6 +18,8 @@ from skyledger.operators import catalogue, elements
 from skyledger.operators.population import orbit_population
 from skyledger.sources.warehouse import Draft
 
+_UNGATHERED_WEEKS = 8
+
 
 def newer_than(snapshots: DataFrame, mark: datetime | None) -> DataFrame:
     """The rows downloaded strictly after ``mark``, or all without one.
@@ -48,14 +50,22 @@ def _epoch_week() -> Column:
 
 def upsert_element_sets(draft: Draft, snapshots: DataFrame) -> None:
     """Merge snapshots into the element sets, rewriting only the weeks of epochs they touch."""
+    weeks = snapshots.agg(F.collect_set(_epoch_week())).first()[0]
+
+    def gathered(sets: DataFrame) -> DataFrame:
+        # Every task writes a file for each of its weeks, so many weeks are first brought together.
+        if len(weeks) <= _UNGATHERED_WEEKS:
+            return sets
+        return sets.withColumn("week", _epoch_week()).hint("rebalance", "week").drop("week")
+
     if names.ELEMENT_SETS not in draft:
-        draft.replace(names.ELEMENT_SETS, elements.element_sets(snapshots), _epoch_week())
-    elif weeks := snapshots.agg(F.collect_set(_epoch_week())).first()[0]:
+        draft.replace(names.ELEMENT_SETS, gathered(elements.element_sets(snapshots)), _epoch_week())
+    elif weeks:
         draft.rewrite_parts(
             names.ELEMENT_SETS,
             _epoch_week(),
             weeks,
-            lambda stored: elements.merged_element_sets(stored, snapshots),
+            lambda stored: gathered(elements.merged_element_sets(stored, snapshots)),
         )
 
 
@@ -99,7 +109,7 @@ def append_catalogue_changes(draft: Draft, snapshots: DataFrame, today: date) ->
 
 def append_orbit_population(draft: Draft, snapshots: DataFrame, today: date) -> None:
     """Extend the population series to the day before ``today``."""
-    _append_days(draft, names.POPULATION, snapshots, today, lambda daily, _: orbit_population(daily))
+    _append_days(draft, names.POPULATION, snapshots, today, lambda days, _: orbit_population(days))
 
 
 def reopen_days(draft: Draft, first: date) -> None:

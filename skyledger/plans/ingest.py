@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.operators.frames import union_all
-from skyledger.session import checkpointed, concurrently
+from skyledger.session import concurrently, materialized
 from skyledger.sources import catalogue_csv, element_json
 from skyledger.sources.download_log import DownloadLog, days_of
 from skyledger.sources.lake import Lake
@@ -24,10 +24,9 @@ from skyledger.sources.responses import (
     CATALOGUE,
     DOWNLOAD,
     ELEMENTS,
+    PAYLOAD_FILES,
     classify,
     distinct_responses,
-    rejections,
-    usable_payloads,
 )
 
 log = logging.getLogger(__name__)
@@ -36,23 +35,36 @@ _ARCHIVED = "result IN ('written', 'rejected')"
 
 
 @dataclass(frozen=True)
-class IngestTotals:
-    """The number of responses per result, and of the rows they added."""
+class Ingested:
+    """A ``report`` with a row per response, their number per result, and the rows they hold."""
 
-    responses: dict[str, int]
+    report: DataFrame
+    results: dict[str, int]
     rows: int
 
     @property
     def failed(self) -> bool:
         """Whether any response brought neither data nor word that there is none."""
-        return bool({"failed", "rejected"} & self.responses.keys())
+        return bool({"failed", "rejected"} & self.results.keys())
+
+
+def _summed_up(source: str, report: DataFrame, rows: str) -> Ingested:
+    report = materialized(report)
+    totals = sorted(report.groupBy("result").agg(F.count("*"), F.sum(rows)).collect())
+    run = Ingested(
+        report,
+        results={result: responses for result, responses, _ in totals},
+        rows=sum(written or 0 for _, _, written in totals),
+    )
+    level, verdict = (logging.WARNING, "FAILED in part") if run.failed else (logging.INFO, "done")
+    log.log(level, "%s ingestion %s: %d rows, responses %s", source, verdict, run.rows, run.results)
+    return run
 
 
 def _unhandled(responses: DataFrame, lake: Lake, days: Sequence[date]) -> DataFrame:
     """The classified responses that aren't in the log. Only usable ones keep their content."""
-    fresh = distinct_responses(responses).join(
-        lake.ingest_log.read(days), list(DOWNLOAD), "left_anti"
-    )
+    logged = lake.ingest_log.read(days)
+    fresh = distinct_responses(responses).join(logged, list(DOWNLOAD), "left_anti")
     return classify(fresh).withColumn("content", F.expr("if(outcome = 'ok', content, NULL)"))
 
 
@@ -82,16 +94,29 @@ def _store(
     lake.ingest_log.append(entries.hint("rebalance"), days)
 
 
+def _of_source(responses: DataFrame, source: str) -> DataFrame:
+    return responses.where(F.col("source") == source)
+
+
 def _logged(offered: DataFrame, lake: Lake, days: Sequence[date]) -> DataFrame:
     return lake.ingest_log.read(days).join(offered, list(DOWNLOAD), "left_semi")
 
 
+def store_elements(responses: DataFrame, lake: Lake) -> list[date]:
+    """Store the element responses, each independently of the others, and return their days."""
+    offered = _of_source(responses, ELEMENTS)
+    days = days_of(offered, "fetched_at")
+    parsed = element_json.parse(_unhandled(offered, lake, days))
+    judged = materialized(parsed.withColumn("result", _result()), PAYLOAD_FILES)
+    rows = element_json.records(judged.where("result = 'written'"))
+    _store(judged, rows, lake.elements, lake, days)
+    return days
+
+
 def element_report(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Log entries of element responses, each with the number of its rows found in the store."""
-    stored = snapshots.groupBy(
-        F.col("source_group").alias("name"), F.col("snapshot_at").alias("fetched_at")
-    ).count()
-    return entries.join(stored, ["name", "fetched_at"], "left").selectExpr(
+    stored = snapshots.selectExpr("source_group AS name", "snapshot_at AS fetched_at")
+    return entries.join(stored.groupBy(stored.columns).count(), stored.columns, "left").selectExpr(
         "name",
         "fetched_at",
         "result",
@@ -110,161 +135,96 @@ def per_group(report: DataFrame) -> DataFrame:
     )
 
 
-def totals(report: DataFrame, rows: str) -> IngestTotals:
-    """Sum up a report whose column ``rows`` counts the rows written, and log the outcome."""
-    results = report.groupBy("result").agg(F.count("*"), F.sum(rows)).collect()
-    summed = IngestTotals(
-        {result: count for result, count, _ in sorted(results)},
-        sum(written or 0 for *_, written in results),
-    )
-    level, verdict = (logging.WARNING, "FAILED in part") if summed.failed else (logging.INFO, "done")
-    log.log(level, "ingestion %s: %d rows from responses %s", verdict, summed.rows, summed.responses)
-    return summed
-
-
-def ingest_elements(responses: DataFrame, lake: Lake) -> DataFrame:
-    """Store the element responses and report on each. One's failure never affects another."""
-    offered = responses.where(F.col("source") == ELEMENTS)
-    days = days_of(offered, "fetched_at")
-    parsed = element_json.parse(_unhandled(offered, lake, days))
-    judged = checkpointed(parsed.withColumn("result", _result()))
-    rows = element_json.records(judged.where("result = 'written'"))
-    _store(judged, rows, lake.elements, lake, days)
-    return element_report(_logged(offered, lake, days), lake.elements.read(days))
+def ingest_elements(responses: DataFrame, lake: Lake) -> Ingested:
+    """Store the element responses, and only then report on them and say whether any failed."""
+    days = store_elements(responses, lake)
+    entries = _logged(_of_source(responses, ELEMENTS), lake, days)
+    report = element_report(entries, lake.elements.read(days))
+    return _summed_up(ELEMENTS, report, "objects_written")
 
 
 def _held(lake: Lake, days: Sequence[date], elsewhere: DataFrame | None) -> DataFrame:
-    """The time of the first catalogue already held per volume and day, one without rows included."""
-    logged = lake.ingest_log.read(days).where(f"source = '{CATALOGUE}' AND result = 'written'")
+    """The volume and time of each catalogue already held, those without rows included."""
+    logged = _of_source(lake.ingest_log.read(days), CATALOGUE).where("result = 'written'")
     downloads = [
-        lake.catalogue.read(days).select("name", "snapshot_at"),
-        logged.selectExpr("name", "fetched_at AS snapshot_at"),
+        lake.catalogue.read(days).selectExpr("name", "snapshot_at AS fetched_at"),
+        logged.select("name", "fetched_at"),
     ]
     if elsewhere is not None:
-        downloads.append(elsewhere.selectExpr("string(NULL) AS name", "snapshot_at"))
-    return (
-        union_all(downloads)
-        .groupBy("name", utc.day_of("snapshot_at").alias("snapshot_date"))
-        .agg(F.min("snapshot_at").alias("_held"))
-    )
+        downloads.append(elsewhere.selectExpr("string(NULL) AS name", "snapshot_at AS fetched_at"))
+    return union_all(downloads)
 
 
 def _once_a_day(judged: DataFrame, held: DataFrame) -> DataFrame:
-    """Turn the result into 'skipped' where the volume's day was closed by another download.
+    """Turn the result into 'skipped' where another download closed the volume's day.
 
-    A day is closed for a volume by its first good download, and for all volumes by a stored
-    whole catalogue, which has no name.
+    That is the one already held, or else the first good one. A held catalogue without a name is
+    a whole one, and closes its day for every volume.
     """
-    volume_day = ["name", "snapshot_date"]
-    whole = held.where("name IS NULL").selectExpr("snapshot_date", "true AS _whole")
-    first_good = (
-        judged.where("result = 'written'")
-        .groupBy(*volume_day)
-        .agg(F.min("fetched_at").alias("_first"))
-    )
-    closed = """_whole OR fetched_at > coalesce(_held, _first)
-        OR (fetched_at < _held AND result = 'written')"""
+    good = judged.where("result = 'written'").selectExpr("name", "fetched_at", "true AS is_new")
+    closers = materialized(
+        held.withColumn("is_new", F.lit(False))
+        .unionByName(good)
+        .groupBy("name", utc.day_of("fetched_at").alias("day"))
+        .agg(F.expr("min(struct(is_new, fetched_at)).fetched_at AS closed_at"))
+    )
+    whole = closers.where("name IS NULL").selectExpr("day", "true AS closed_for_all")
+    skipped = """closed_for_all OR fetched_at > closed_at
+        OR (fetched_at < closed_at AND result = 'written')"""
     return (
-        judged.join(first_good, volume_day, "left")
-        .join(held, volume_day, "left")
-        .join(whole, "snapshot_date", "left")
-        .withColumn("result", F.expr(f"if({closed}, 'skipped', result)"))
+        judged.withColumn("day", utc.day_of("fetched_at"))
+        .join(closers, ["name", "day"], "left")
+        .join(whole, "day", "left")
+        .withColumn("result", F.expr(f"if({skipped}, 'skipped', result)"))
     )
 
 
-def ingest_catalogue(
+def store_catalogue(
     responses: DataFrame, lake: Lake, held_elsewhere: DataFrame | None = None
-) -> DataFrame:
-    """Store the first good catalogue response per volume and UTC day, and report on each.
+) -> list[date]:
+    """Store the first good catalogue response per volume and UTC day, and return the days offered.
 
     Days on which the snapshots ``held_elsewhere`` have rows count as stored.
     """
-    offered = responses.where(F.col("source") == CATALOGUE)
+    offered = _of_source(responses, CATALOGUE)
     days = days_of(offered, "fetched_at")
-    parsed = catalogue_csv.parse(_unhandled(offered, lake, days)).withColumns(
-        {"result": _result(), "snapshot_date": utc.day_of("fetched_at")}
-    )
-    judged = checkpointed(_once_a_day(checkpointed(parsed), _held(lake, days, held_elsewhere)))
+    parsed = catalogue_csv.parse(_unhandled(offered, lake, days))
+    judged = materialized(parsed.withColumn("result", _result()), PAYLOAD_FILES)
+    judged = _once_a_day(judged, _held(lake, days, held_elsewhere))
     rows = catalogue_csv.records(judged.where("result = 'written'"))
     _store(judged, rows, lake.catalogue, lake, days)
+    return days
+
 
+def ingest_catalogue(
+    responses: DataFrame, lake: Lake, held_elsewhere: DataFrame | None = None
+) -> Ingested:
+    """Store each volume's catalogue once a day, and report on every response."""
+    days = store_catalogue(responses, lake, held_elsewhere)
     counts = (
         lake.catalogue.read(days)
         .groupBy("name", F.col("snapshot_at").alias("fetched_at"))
         .agg(F.expr("count(*) AS objects"), F.expr("count_if(decay_date IS NULL) AS in_orbit"))
     )
-    if_written = "if(result = 'written', coalesce({0}, 0), NULL) AS {0}".format
-    return (
-        _logged(offered, lake, days)
+    report = (
+        _logged(_of_source(responses, CATALOGUE), lake, days)
         .join(counts, ["name", "fetched_at"], "left")
         .selectExpr(
             "name",
             "fetched_at",
             "snapshot_date",
             "result",
-            if_written("objects"),
-            if_written("in_orbit"),
+            "if(result = 'written', coalesce(objects, 0), NULL) AS objects",
+            "if(result = 'written', coalesce(in_orbit, 0), NULL) AS in_orbit",
         )
     )
+    return _summed_up(CATALOGUE, report, "objects")
 
 
-def ingest_all(responses: DataFrame, lake: Lake) -> bool:
-    """Ingest both sources. Says whether any response failed, once all good ones are stored."""
-    outcomes = concurrently(
-        lake.spark,
-        lambda: totals(ingest_elements(responses, lake), "objects_written"),
-        lambda: totals(ingest_catalogue(responses, lake), "objects"),
-    )
-    return any(outcome.failed for outcome in outcomes)
-
-
-def archive_payloads(responses: DataFrame, archive: DownloadLog) -> None:
-    """Keep the exact bytes of every usable response, whether or not it parses."""
-    archive.append(usable_payloads(responses))
-
-
-def archive_manifest(archive: DownloadLog) -> DataFrame:
-    """The checksum, size and file of every archived payload, from the stored bytes."""
-    return archive.read().selectExpr(
-        *DOWNLOAD,
-        "snapshot_date",
-        "sha2(content, 256) AS sha256",
-        "bigint(octet_length(content)) AS bytes",
-        "input_file_name() AS location",
-    )
-
-
-def replay_archive(archive: DownloadLog, lake: Lake) -> DataFrame:
-    """Parse every archived payload into the snapshot store of ``lake``; return those rejected.
-
-    The rejected payloads are also entered in that lake's ingest log.
-    """
-
-    def replay(source: str, parser, snapshots: DownloadLog) -> DataFrame:
-        payloads = archive.read().where(F.col("source") == source)
-        parsed = checkpointed(parser.parse(payloads).drop("content"))
-        snapshots.append(parser.records(parsed))
-        return rejections(parsed)
-
-    elements, catalogue = concurrently(
+def ingest_all(responses: DataFrame, lake: Lake) -> list[Ingested]:
+    """Ingest the element and the catalogue responses side by side."""
+    return concurrently(
         lake.spark,
-        lambda: replay(ELEMENTS, element_json, lake.elements),
-        lambda: replay(CATALOGUE, catalogue_csv, lake.catalogue),
-    )
-    rejected = elements.unionByName(catalogue)
-    lake.ingest_log.append(rejected.withColumn("result", F.lit("rejected")).hint("rebalance"))
-    return rejected
-
-
-def replay_report(payloads: DataFrame, rejected: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per source, name and day: the payloads replayed and rejected, and the rows they gave."""
-    key = ["source", "name", "snapshot_date"]
-    replayed = (
-        payloads.join(rejected, list(DOWNLOAD), "left")
-        .groupBy(key)
-        .agg(F.count("*").alias("payloads"), F.count("reason").alias("rejected"))
-    )
-    stored = rows.groupBy(key).agg(
-        F.count("*").alias("row_count"), F.count_distinct("norad_cat_id").alias("objects")
+        lambda: ingest_elements(responses, lake),
+        lambda: ingest_catalogue(responses, lake),
     )
-    return replayed.join(stored, key, "left").fillna(0, ["row_count", "objects"])

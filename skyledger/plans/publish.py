@@ -44,7 +44,8 @@ def source_faults(candidate: Version, elements: DataFrame, catalogue: DataFrame)
         (quality.is_out_of_range(name, *bounds) for name, bounds in quality.ELEMENT_BOUNDS.items()),
         quality.is_inverted(),
     )
-    mistyped = quality.unaccepted_values(candidate[names.LATEST_CATALOGUE], "object_type", OBJECT_TYPES)
+    listed = candidate[names.LATEST_CATALOGUE]
+    mistyped = quality.unaccepted_values(listed, "object_type", OBJECT_TYPES)
     figures = quality.newest_catalogue_size(catalogue).select(
         overall(candidate[names.ELEMENT_SETS].where(impossible), F.count("*")),
         overall(mistyped, F.count("*")),

@@ -17,7 +17,7 @@ from skyledger.operators.screening import screen_states
 from skyledger.plans import build, checks, ingest
 from skyledger.plans.conjunctions import screen_warehouse
 from skyledger.plans.publish import compact
-from skyledger.session import checkpointed, concurrently
+from skyledger.session import concurrently, materialized, scratch_space
 from skyledger.sources import tables
 from skyledger.sources.lake import Lake
 from skyledger.sources.warehouse import Draft, Version, Warehouse
@@ -86,12 +86,13 @@ def refresh(
     Each stage finds its progress in storage, so a stopped run is finished by the next one.
     """
     lake = Lake(spark, folder)
-    downloads_failed = responses is not None and ingest.ingest_all(responses, lake)
-    version = _advance(lake, settings, full_refresh)
+    with scratch_space(spark):
+        ingested = [] if responses is None else ingest.ingest_all(responses, lake)
+        version = _advance(lake, settings, full_refresh)
     passed = checks.all_passed(version[names.CHECK_RESULTS], settings.allow_warnings)
     if passed and lake.published.current().state.get("build") != version.state["build"]:
         compact(spark, lake.warehouse.root.path, lake.published.root.path)
-    return Refreshed(version, passed, downloads_failed)
+    return Refreshed(version, passed, any(run.failed for run in ingested))
 
 
 def build_from_tables(spark: SparkSession, snapshots: str, warehouse: str) -> Draft:
@@ -101,7 +102,7 @@ def build_from_tables(spark: SparkSession, snapshots: str, warehouse: str) -> Dr
     catalogue = tables.catalogue_snapshots(spark, snapshots)
     approaches, _ = concurrently(
         spark,
-        lambda: checkpointed(screen_states(tables.state_vectors(spark, snapshots)).approaches),
+        lambda: materialized(screen_states(tables.state_vectors(spark, snapshots)).approaches),
         lambda: build.advance(draft, elements, catalogue),
     )
     build.name_approaches(draft, approaches)

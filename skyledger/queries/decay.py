@@ -15,12 +15,14 @@ from skyledger.queries.objects import (
     latest_catalogue,
 )
 from skyledger.queries.orbits import ELEMENT_SETS_SQL
+from skyledger.session import materialized
 from skyledger.sources import tables
 
 
 def reentries(spark: SparkSession, folder: str) -> DataFrame:
     """Every object that has come down, its time in orbit, and when the catalogue first said so."""
-    return decay.reentries(latest_catalogue(spark, folder), catalogue_changes(spark, folder))
+    changes = materialized(catalogue_changes(spark, folder))
+    return decay.reentries(latest_catalogue(spark, folder), changes)
 
 
 REENTRIES_SQL = f"""

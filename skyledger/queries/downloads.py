@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.operators.frames import overall
-from skyledger.plans import ingest
-from skyledger.session import checkpointed, work_folder
+from skyledger.plans import archive, ingest
+from skyledger.session import work_folder
 from skyledger.sources import catalogue_csv, element_json, responses, tables
 from skyledger.sources.lake import Lake
 from skyledger.sources.responses import CATALOGUE, DOWNLOAD, ELEMENTS
@@ -66,34 +66,29 @@ def payload_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_raw_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the exact bytes of every usable download, and list them with their checksums."""
-    archive = _new_lake(spark).archive
-    ingest.archive_payloads(tables.download_responses(spark, folder), archive)
-    return ingest.archive_manifest(archive)
+    payloads = _new_lake(spark).archive
+    archive.archive_payloads(tables.download_responses(spark, folder), payloads)
+    return archive.manifest(payloads)
 
 
 def replay_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the downloads, rebuild a snapshot store from that alone, and count what it holds."""
-    archive, rebuilt = _new_lake(spark).archive, _new_lake(spark)
-    ingest.archive_payloads(tables.download_responses(spark, folder), archive)
-    rejected = ingest.replay_archive(archive, rebuilt)
-    return ingest.replay_report(archive.read(), rejected, rebuilt.snapshot_rows())
+    payloads, rebuilt = _new_lake(spark).archive, _new_lake(spark)
+    archive.archive_payloads(tables.download_responses(spark, folder), payloads)
+    rejected = archive.replay(payloads, rebuilt)
+    return archive.replay_report(payloads.read(), rejected, rebuilt.snapshot_rows())
 
 
 def ingest_element_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Archive, parse and store the element downloads, and say what became of each."""
-    report = ingest.ingest_elements(tables.download_responses(spark, folder), _new_lake(spark))
-    report = checkpointed(report)
-    ingest.totals(report, "objects_written")
-    return report
+    return ingest.ingest_elements(tables.download_responses(spark, folder), _new_lake(spark)).report
 
 
 def ingest_catalogue_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Admit each volume's first good catalogue of each new day, and say what became of each."""
-    return ingest.ingest_catalogue(
-        tables.download_responses(spark, folder),
-        _new_lake(spark),
-        held_elsewhere=tables.catalogue_snapshots(spark, folder),
-    )
+    captured = tables.download_responses(spark, folder)
+    held = tables.catalogue_snapshots(spark, folder)
+    return ingest.ingest_catalogue(captured, _new_lake(spark), held_elsewhere=held).report
 
 
 def write_snapshot_store(spark: SparkSession, folder: str) -> DataFrame:

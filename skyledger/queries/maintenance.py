@@ -90,7 +90,9 @@ def merge_latest_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MERGED_LATEST_CATALOGUE_SQL = f"""
-WITH firsts AS (SELECT norad_cat_id, min(snapshot_at) AS first_at FROM satcat_snapshots GROUP BY ALL)
+WITH firsts AS (
+    SELECT norad_cat_id, min(snapshot_at) AS first_at FROM satcat_snapshots GROUP BY ALL
+)
 SELECT * EXCLUDE (cut, first_at),
        CASE WHEN first_at > cut THEN 'inserted' WHEN snapshot_at <= cut THEN 'kept'
             ELSE 'replaced' END AS action

@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from skyledger.functions import utc
 from skyledger.operators import elements, manoeuvres, reports
-from skyledger.operators.frames import overall
+from skyledger.operators.frames import newest_time
 from skyledger.queries.objects import OBJECT_HISTORY_SQL, object_history
 from skyledger.queries.orbits import ELEMENT_SETS_SQL
 from skyledger.sources import tables
 
 
-def _changes(snapshots: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    return manoeuvres.detect(elements.element_sets(snapshots, ("inclination", *carried)))
+def _unnamed_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return elements.element_sets(tables.element_snapshots(spark, folder), ["inclination"])
 
 
 def element_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """How each object's orbit size and inclination changed from one element set to the next."""
-    sets = elements.element_sets(tables.element_snapshots(spark, folder), ["inclination"])
-    return manoeuvres.element_deltas(sets)
+    return manoeuvres.element_deltas(_unnamed_sets(spark, folder))
 
 
 # Each row of a table ``sets`` beside its predecessor.
@@ -66,8 +64,8 @@ def manoeuvres_this_week(
 ) -> DataFrame:
     """The manoeuvres since a week before ``now``, by default the newest download, newest first."""
     snapshots = tables.element_snapshots(spark, folder)
-    until = now or overall(snapshots, F.max("snapshot_at"))
-    return reports.manoeuvre_list(manoeuvres.recent(_changes(snapshots, ["object_name"]), until))
+    start = (now or newest_time(snapshots)) - utc.WEEK
+    return reports.manoeuvre_list(manoeuvres.changes_since(snapshots, start))
 
 
 MANOEUVRES_THIS_WEEK_SQL = f"""
@@ -78,10 +76,14 @@ ORDER BY epoch DESC, norad_cat_id
 """
 
 
+def _last_week_of_changes(spark: SparkSession, folder: str) -> DataFrame:
+    snapshots = tables.element_snapshots(spark, folder)
+    return manoeuvres.changes_since(snapshots, reports.last_week_start(snapshots))
+
+
 def weekly_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of manoeuvres of each type in the week up to the newest epoch."""
-    snapshots = tables.element_snapshots(spark, folder)
-    return reports.change_counts(reports.last_week_of_data(_changes(snapshots), snapshots))
+    return reports.change_counts(_last_week_of_changes(spark, folder))
 
 
 LAST_WEEK_OF_CHANGES_SQL = f"""
@@ -96,9 +98,7 @@ SELECT change_type, count(*) AS changes FROM ({LAST_WEEK_OF_CHANGES_SQL}) GROUP
 
 def largest_orbit_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The 12 largest manoeuvres in the week up to the newest epoch."""
-    snapshots = tables.element_snapshots(spark, folder)
-    week = reports.last_week_of_data(_changes(snapshots, ["object_name"]), snapshots)
-    return reports.largest_changes(week)
+    return reports.largest_changes(_last_week_of_changes(spark, folder))
 
 
 LARGEST_ORBIT_CHANGES_SQL = f"""
@@ -116,7 +116,7 @@ QUALIFY place <= 12
 
 def manoeuvre_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of like manoeuvres, such as the climb after a launch or a deorbit."""
-    return manoeuvres.campaigns(_changes(tables.element_snapshots(spark, folder)))
+    return manoeuvres.campaigns(manoeuvres.detect(_unnamed_sets(spark, folder)))
 
 
 MANOEUVRE_CAMPAIGNS_SQL = f"""
@@ -141,7 +141,7 @@ FROM numbered GROUP BY ALL
 
 def manoeuvres_with_status_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each manoeuvre with what the catalogue said that day, flagging dead objects that moved."""
-    changes = _changes(tables.element_snapshots(spark, folder))
+    changes = manoeuvres.detect(_unnamed_sets(spark, folder))
     return manoeuvres.with_status_as_of(changes, object_history(spark, folder))
 
 

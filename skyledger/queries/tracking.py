@@ -67,7 +67,7 @@ def approx_element_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_water_mark_admission(spark: SparkSession, folder: str) -> DataFrame:
-    """What a daily load of only the newer snapshots would admit, and the late rows it would lose."""
+    """What a daily load of only newer snapshots would admit, and the late rows it would lose."""
     files = tables.snapshot_files(spark, folder)
     of_elements = tracking.landings(tables.element_snapshots(spark, folder), files, ELEMENTS)
     of_catalogue = tracking.landings(tables.catalogue_snapshots(spark, folder), files, CATALOGUE)

@@ -129,7 +129,8 @@ found AS (
          WHERE first_seen_at < until AND (perigee_km > apogee_km + 0.001 OR (norad_cat_id, epoch)
              IN (SELECT (norad_cat_id, epoch) FROM ({quality.RANGE_VIOLATIONS_SQL})))) AS bad_sets,
         (SELECT count(*) FROM (SELECT arg_max_null(object_type, snapshot_at) AS newest
-                               FROM satcat_snapshots WHERE snapshot_at < until GROUP BY norad_cat_id)
+                               FROM satcat_snapshots WHERE snapshot_at < until
+                               GROUP BY norad_cat_id)
          WHERE newest NOT IN ('PAY', 'R/B', 'DEB', 'UNK')) AS bad_types,
         coalesce((SELECT count(*) FROM satcat_snapshots WHERE snapshot_at < until
                   GROUP BY snapshot_at ORDER BY snapshot_at DESC LIMIT 1), 0) AS catalogue_rows,

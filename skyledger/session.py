@@ -1,16 +1,20 @@
-"""Session settings, shared working folders and ways to cut lineage."""
+"""Session settings, shared working folders and intermediate tables."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.locations import Location
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no Parquet statistics, so time filters would skip nothing.
@@ -19,10 +23,10 @@ SETTINGS = {
     # partitions even where that costs the following aggregation a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM only interprets longer methods, and the orbit model's formulas would fill one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings that the jobs rely on to an existing session."""
@@ -47,28 +51,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, unused folder inside the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
+    return f"{_scratch.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
 
+def materialized(rows: DataFrame, options: Mapping[str, Any] | None = None) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, but as a Parquet table.
-
-    Readers prune columns, and joins are planned from the true size rather than from an
-    estimate, which repeated self-joins would otherwise compound without limit.
+    Unlike with a checkpoint, readers prune columns, and joins are planned from the true size
+    rather than from an estimate, which repeated self-joins would compound without limit.
     """
     folder = work_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+    rows.write.options(**options or {}).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put this block's working folders and tables into a new folder, and remove it afterwards."""
+    with Location(spark, shared_folder(spark)).staging() as folder:
+        outer = _scratch.set(folder.path)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
+    in_this_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_this_session(action)) for action in actions]
         return [future.result() for future in futures]

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.session import checkpointed
+from skyledger.session import materialized
 from skyledger.sources.locations import Location
 
 # What stands between two rows of an array of flat arrays. Inside a text, its comma is written
@@ -37,7 +37,7 @@ def write_table_document(
     """
     array = F.to_json(F.expr(f"array({', '.join(f'CAST({c} AS variant)' for c in rows.columns)})"))
     text = F.replace(array, F.lit(_BETWEEN_ROWS), F.lit(_BETWEEN_ROWS_IN_TEXT))
-    texts = checkpointed(rows.select(key, text.alias("text")))
+    texts = materialized(rows.select(key, text.alias("text")))
     # Spark ends every row with the separator, so the last row goes with the closing brackets.
     count, last_key, last = texts.agg(F.count("*"), F.max(key), F.max_by("text", key)).first()
     with folder.staging() as staging:
@@ -77,9 +77,11 @@ def read_document(file: Location, depth: int = 4) -> DataFrame:
 
 def _numbered_pieces(file: Location) -> DataFrame:
     """The file cut between rows, with each piece's ``number``. Splits are read in parallel."""
-    pieces = checkpointed(
+    pieces = materialized(
         file.spark.read.text(file.path, lineSep=_BETWEEN_ROWS).selectExpr(
-            "value", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS serial"
+            "value",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS serial",
         )
     )
     before = F.sum("pieces").over(Window.orderBy("split")) - F.col("pieces")  # one row per split

@@ -8,9 +8,10 @@ that race for one number, the second fails instead of storing a download twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ class DownloadLog:
     names: Sequence[str]
     time: str
     partitions: Sequence[str] = ("snapshot_date",)
+    options: Mapping[str, Any] = field(default_factory=dict)
 
     def last_batch(self) -> int:
         """The number of the newest append, 0 before the first."""
@@ -55,7 +57,8 @@ class DownloadLog:
         if days is None:
             folders = [self.location.path] if self.last_batch() else []
         else:
-            folders = self.location.matching(f"batch=*/snapshot_date={{{','.join(map(str, days))}}}")
+            any_of = "{" + ",".join(day.isoformat() for day in days) + "}"
+            folders = self.location.matching(f"batch=*/snapshot_date={any_of}")
         if not folders:
             return empty(spark, schema)
         reader = spark.read.schema(schema).option("basePath", self.location.path)
@@ -90,12 +93,14 @@ class DownloadLog:
         if last:
             key = F.struct(*self.names, self.time)
             stored = self.read(days_of(rows, self.time) if days is None else days)
+            # Stored first, the list of downloads has a known size, and is broadcast if it is small.
             known = materialized(stored.select(key.alias("_stored")).distinct())
             rows = rows.join(known, key == F.col("_stored"), "left_anti")
+        dated = rows.withColumn("snapshot_date", utc.day_of(self.time))
+        in_order = dated.sortWithinPartitions(*self.partitions, *self.names, self.time)
+        writer = in_order.write.partitionBy(*self.partitions).options(**self.options)
         with self.location.staging() as staging:
-            rows.withColumn("snapshot_date", utc.day_of(self.time)).sortWithinPartitions(
-                *self.partitions, *self.names, self.time
-            ).write.parquet(staging.path, partitionBy=list(self.partitions), compression="zstd")
+            writer.parquet(staging.path, compression="zstd")
             if staging.names():
                 staging.move_to(self.location / _batch_name(last + 1))
 
@@ -114,7 +119,7 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     The files are ``gp/group=NAME/date=YYYY-MM-DD/HHMMSSZ.json.gz`` and
     ``satcat/date=YYYY-MM-DD/HHMMSSZ.csv.gz``.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*Z.*.gz")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.gz")
     address = F.col("_metadata.file_path")
     plain = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
     layout = r"/(gp|satcat)(?:/group=([^/]+))?/date=([\d-]{10}/\d{6}Z)\.\w+\.gz$"

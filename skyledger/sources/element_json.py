@@ -32,8 +32,8 @@ def _items(kind: str) -> Column:
     Spark stops reading at the end of the first JSON value. Wrapping the payload in an array that
     ends with its own checksum shows whether it was one complete value and nothing more.
     """
-    seal = F.xxhash64("content").cast("string")
-    text = F.concat(F.lit("["), F.col("content").cast("string"), F.lit(',[{"":'), seal, F.lit("}]]"))
+    seal, payload = F.xxhash64("content").cast("string"), F.col("content").cast("string")
+    text = F.concat(F.lit("["), payload, F.lit(',[{"":'), seal, F.lit("}]]"))
     read = F.from_json(text, f"array<array<{kind}>>", {"allowSingleQuotes": "false"})
 
     def is_sealed(arrays: Column) -> Column:

@@ -17,7 +17,7 @@ from skyledger import schemas
 from skyledger.session import concurrently, configure
 from skyledger.sources.download_log import DownloadLog
 from skyledger.sources.locations import Location
-from skyledger.sources.responses import CATALOGUE, ELEMENTS
+from skyledger.sources.responses import CATALOGUE, ELEMENTS, PAYLOAD_FILES
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -28,7 +28,7 @@ class Lake:
         self.spark = configure(spark)
         self.root = root = Location(spark, str(path))
         download = ("source", "name"), "fetched_at", ("snapshot_date", "source")
-        self.archive = DownloadLog(root / "raw", schemas.ARCHIVE, *download)
+        self.archive = DownloadLog(root / "raw", schemas.ARCHIVE, *download, PAYLOAD_FILES)
         self.ingest_log = DownloadLog(root / "ingest_log", schemas.INGEST_LOG, *download)
         self.elements = DownloadLog(
             root / f"bronze/{ELEMENTS}", schemas.ELEMENT_SNAPSHOTS, ["source_group"], "snapshot_at"

@@ -21,6 +21,16 @@ NOTHING_NEW = b"has not updated since your last successful"
 # How every catalogue begins.
 CATALOGUE_START = b"OBJECT_NAME,"
 
+# Parquet options for rows of megabytes. Readers unpack a row group at once, so groups are kept
+# small, and the writer looks at their size every few rows instead of every few hundred.
+PAYLOAD_FILES = {
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled#content": False,
+}
+
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Each response once. Rows with the same source, name and time are copies."""

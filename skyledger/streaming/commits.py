@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.session import materialized, scratch_space
 from skyledger.sources.warehouse import Draft, Warehouse
 
 
@@ -26,21 +27,14 @@ def into_warehouse(
     progress = f"{job}.micro_batch"
 
     def commit(batch: DataFrame, number: int) -> None:
-        draft = warehouse.draft()
-        if number > draft.state.get(progress, -1):
-            apply(draft, batch)
-            draft.state[progress] = number
-            draft.commit()
-
-    def stage_and_commit(batch: DataFrame, number: int) -> None:
-        with warehouse.root.staging() as staging:
-            folder = (staging / "batch").path
-            batch.write.parquet(folder)
-            staged = warehouse.spark.read.schema(batch.schema).parquet(folder)
-            # Even without rows, the first batch is applied, so that the job's tables exist.
-            if number == 0 or not staged.isEmpty():
-                commit(staged, number)
+        with scratch_space(warehouse.spark), warehouse.transaction() as draft:
+            if stateful:
+                batch = materialized(batch)
+            # Even without rows the first batch is applied, so that the job's tables exist.
+            nothing_new = stateful and progress in draft.state and batch.isEmpty()
+            if number > draft.state.get(progress, -1) and not nothing_new:
+                apply(draft, batch)
+                draft.state[progress] = number
 
     checkpoint = warehouse.root / f"checkpoints/{job}"
-    writer = stream.writeStream.option("checkpointLocation", checkpoint.path)
-    return writer.foreachBatch(stage_and_commit if stateful else commit)
+    return stream.writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(commit)

@@ -10,7 +10,7 @@ from skyledger.functions import utc
 from skyledger.operators import elements, manoeuvres
 from skyledger.operators.manoeuvres import Thresholds
 from skyledger.plans.incremental import upsert_element_sets
-from skyledger.session import checkpointed, concurrently
+from skyledger.session import concurrently, materialized
 from skyledger.sources.warehouse import Draft, Warehouse
 from skyledger.streaming.commits import into_warehouse
 
@@ -38,7 +38,7 @@ def raise_manoeuvre_alerts(
             # Dated before any download, a remembered set makes every older one count as late.
             remembered = draft[_NEWEST_SETS].withColumn("first_seen_at", F.lit(utc.UNIX_EPOCH))
             sightings = sightings.unionByName(remembered)
-        sets = checkpointed(elements.combine_sightings(sightings))
+        sets = materialized(elements.combine_sightings(sightings))
         in_order = elements.with_arrived_late(sets).where("NOT arrived_late")
         alerts = manoeuvres.detect(elements.with_geometry(in_order), limits).selectExpr(
             *elements.KEY,

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.plans.ingest import ingest_catalogue, ingest_elements
+from skyledger.plans.ingest import store_catalogue, store_elements
+from skyledger.session import scratch_space
 from skyledger.sources.lake import Lake
 from skyledger.sources.responses import CATALOGUE, ELEMENTS
 
-_INGESTERS = {ELEMENTS: ingest_elements, CATALOGUE: ingest_catalogue}
-
 
 def ingest_responses(responses: DataFrame, lake: Lake, source: str = ELEMENTS) -> DataStreamWriter:
     """Archive, parse and store the responses of one source as they arrive.
@@ -19,11 +18,12 @@ def ingest_responses(responses: DataFrame, lake: Lake, source: str = ELEMENTS) -
     Ingestion skips what its log already holds, so neither a repeated batch nor a response that
     comes again much later is stored twice, and the stream itself keeps no state.
     """
-    ingest = _INGESTERS[source]
+    store = {ELEMENTS: store_elements, CATALOGUE: store_catalogue}[source]
 
-    def store(batch: DataFrame, _: int) -> None:
-        ingest(batch, lake)
+    def store_batch(batch: DataFrame, _: int) -> None:
+        with scratch_space(lake.spark):
+            store(batch, lake)
 
     checkpoint = lake.root / f"checkpoints/ingest_{source}"
     writer = responses.where(F.col("source") == source).writeStream
-    return writer.option("checkpointLocation", checkpoint.path).foreachBatch(store)
+    return writer.option("checkpointLocation", checkpoint.path).foreachBatch(store_batch)

@@ -49,7 +49,8 @@ def maintain_reentry_watch(
         sets = elements.sightings(known.select("norad_cat_id", "tracked.*"), objects.ORBIT_COLUMNS)
         watch = decay.reentry_watch(objects.current_objects(catalogue, sets), max_perigee_km)
         if names.REENTRY_WATCH in draft:
-            watch = watch.unionByName(draft[names.REENTRY_WATCH].join(updated, "norad_cat_id", "left_anti"))
+            untouched = draft[names.REENTRY_WATCH].join(updated, "norad_cat_id", "left_anti")
+            watch = watch.unionByName(untouched)
         draft.replace(names.REENTRY_WATCH, watch)
 
     knowledge = _newest_knowledge(element_stream, catalogue_stream)

@@ -104,8 +104,11 @@ class Orbits:
         states, errors = sgp4.propagate(self._models[rows], micros)
         return np.where(errors.cumsum(axis=1) > 0, np.nan, states).transpose(1, 2, 0)
 
+    def track(self, row, start, seconds):
+        return self.states(start, seconds, slice(row, row + 1))[0]
+
     def positions(self, row, start, seconds):
-        return self.states(start, seconds, slice(row, row + 1))[0, :, :3]
+        return self.track(row, start, seconds)[:, :3]
 
 
 def screen_all_pairs(orbits, start, hours, screening):

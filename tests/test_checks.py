@@ -24,7 +24,7 @@ BROKEN = [
 
 
 def downloads(spark, *sizes):
-    rows = (element(norad, at(0), at(time)) for time, size in enumerate(sizes) for norad in range(size))
+    rows = (element(n, at(0), at(time)) for time, size in enumerate(sizes) for n in range(size))
     return element_table(spark, rows)
 
 
@@ -61,7 +61,8 @@ def test_a_cut_off_download_is_reported_with_its_drop(spark):
 def test_gaps_overlaps_and_open_ends_of_a_history_are_told_apart(spark):
     ends = [day(10), day(19), day(31), None, day(99)]
     rows = [(1, number + 1, day(10 * number), end) for number, end in enumerate(ends)]
-    history = small_table(spark, rows, "norad_cat_id long, version long, valid_from date, valid_to date")
+    schema = "norad_cat_id long, version long, valid_from date, valid_to date"
+    history = small_table(spark, rows, schema)
     faults = values(quality.history_gaps(history), "version", "fault")
     assert faults == {(2, "gap"), (3, "overlap"), (4, "open")}
     assert values(quality.null_values(history, "valid_to"), "version") == {(4,)}

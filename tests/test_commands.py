@@ -34,9 +34,13 @@ def story(spark, tmp_path_factory):
     """On the second day a station climbs 2 km and meets a polar orbiter, and a fragment decays."""
     root = tmp_path_factory.mktemp("story")
     station = dict(object_name="STATION", inclination=0.0001)
-    listed = [listing(1, object_name="STATION"), listing(2, owner=None), listing(3, object_type="DEB")]
+    listed = [
+        listing(1, object_name="STATION"),
+        listing(2, owner=None),
+        listing(3, object_type="DEB"),
+    ]
     first_day = (
-        write_rows(root / "gp", schemas.ELEMENT_SNAPSHOTS, [element(1, height_km=548.0, **station)]),
+        write_rows(root / "gp", schemas.ELEMENT_SNAPSHOTS, [element(1, height_km=548, **station)]),
         write_rows(root / "satcat", schemas.CATALOGUE_SNAPSHOTS, listed),
     )
     listed[2]["decay_date"] = day(1)
@@ -52,17 +56,20 @@ def story(spark, tmp_path_factory):
     assert run("adopt", data, *first_day) == 0
     assert run(*refresh, responses) == 0
     lake = Lake(spark, data)
-    return SimpleNamespace(lake=lake, data=data, published=data / "published", refresh=refresh, responses=responses)
+    return SimpleNamespace(
+        lake=lake, data=data, published=data / "published", refresh=refresh, responses=responses
+    )
 
 
 def test_the_published_warehouse_tells_what_happened(story):
     tables = story.lake.published.current()
-    assert values(tables[names.ORBIT_CHANGES], "object_name", "change_type") == {("STATION", "raise")}
+    changes, reentries = tables[names.ORBIT_CHANGES], tables[names.REENTRIES]
+    assert values(changes, "object_name", "change_type") == {("STATION", "raise")}
     assert values(tables[names.HISTORY].where("norad_cat_id = 3"), "valid_from", "valid_to") == {
         (day(0), day(1)),
         (day(1), None),
     }
-    assert values(tables[names.REENTRIES], "reported_on", "known_before_tracking") == {(day(1), False)}
+    assert values(reentries, "reported_on", "known_before_tracking") == {(day(1), False)}
     assert values(tables[names.NAMED_APPROACHES], "object_a", "norad_b") == {("STATION", 2)}
     assert values(tables[names.CHECK_RESULTS], "count_if(passed)") == {(26,)}
     assert tables.state["screening"]["objects_screened"] == 2
@@ -76,8 +83,9 @@ def test_a_second_refresh_on_the_same_input_changes_nothing(story):
 
 def test_the_exported_documents(story, tmp_path):
     assert run("export", story.published, tmp_path) == 0
-    orbits, stats = (json.loads((tmp_path / name).read_text()) for name in ("orbits.json", "stats.json"))
-    assert (orbits["snapshot"], orbits["snapshot_at"]) == ("2026-03-02", "2026-03-02T00:00:00+00:00")
+    orbits = json.loads((tmp_path / "orbits.json").read_text())
+    assert orbits["snapshot"] == "2026-03-02"
+    assert orbits["snapshot_at"] == "2026-03-02T00:00:00+00:00"
     assert (orbits["in_orbit"], orbits["pairs_5km"]) == ([2, 2, 0, 0], 1)
     feed = [dict(zip(orbits["fields"], row, strict=True)) for row in orbits["objects"]]
     assert [(row["norad"], row["epoch_ms"], row["owner"]) for row in feed] == [
@@ -86,15 +94,24 @@ def test_the_exported_documents(story, tmp_path):
     ]
     assert orbits["closest"][0][4:] == [1, "STATION", 2, "OBJECT 2"]
 
+    stats = json.loads((tmp_path / "stats.json").read_text())
     assert stats["close_approaches"][0]["owner_b"] is None
     assert stats["orbit_changes"]["by_type"] == {"raise": 1}
     assert [change["delta_km"] for change in stats["orbit_changes"]["largest"]] == [2.0]
     assert [(row["norad"], row["decay_date"]) for row in stats["reentries"]] == [(3, "2026-03-02")]
     assert stats["reentry_watch"] == []
-    assert stats["launches_by_year"] == [dict(year=2020, launches=1, payloads=2, starlink_payloads=0)]
+    assert stats["launches_by_year"] == [
+        dict(year=2020, launches=1, payloads=2, starlink_payloads=0)
+    ]
     assert [row["owner"] for row in stats["owners"]] == ["AAA", None]
 
 
+def test_the_feed_as_json_lines(spark, story, tmp_path):
+    assert run("feed", story.published, tmp_path / "feed") == 0
+    feed = spark.read.json(str(tmp_path / "feed"))
+    assert values(feed, "norad", "type", "owner") == {(1, 0, "AAA"), (2, 0, None)}
+
+
 def test_sql_and_ready_made_queries(spark, story, tiny_tables, tmp_path, capsys):
     assert run("sql", story.published, "SELECT object_name FROM fct_orbit_changes") == 0
     assert "STATION" in capsys.readouterr().out

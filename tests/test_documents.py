@@ -10,7 +10,7 @@ from skyledger.sources.locations import Location
 from tests.awkward import NAMES
 from tests.compare import values
 
-MEMBERS = {"total": 2.5, "none": None, "empty": [], "pairs": [[1, "],["], [2, None]], "by": {"a": 1}}
+MEMBERS = {"total": 2.5, "none": None, "empty": [], "two": [[1, "],["], [None]], "by": {"a": 1}}
 TEXTS = [*NAMES, None, '"objects":[', "]]}", "\\],["]
 
 
@@ -30,7 +30,8 @@ def test_a_table_document_survives_the_round_trip_in_many_parts(spark, tmp_path,
     rows = [[number - 5, TEXTS[number % len(TEXTS)], number / 7e9] for number in range(count)]
     table = small_table(session, reversed(rows), "id long, name string, size double")
     folder = Location(session, str(tmp_path))
-    assert documents.write_table_document(folder, "a.json", MEMBERS, "objects", table, "id") == count
+    written = documents.write_table_document(folder, "a.json", MEMBERS, "objects", table, "id")
+    assert written == count
 
     document = json.loads((tmp_path / "a.json").read_text())
     assert document == MEMBERS | {"objects": rows}

@@ -18,7 +18,8 @@ def evaluate(spark, schema, inputs, function):
 
 
 def test_one_turn_per_sidereal_day_is_the_geostationary_radius(spark):
-    axes = evaluate(spark, "n double", [(1.0027379,), (-1.0027379,), (0.0,)], orbit.semi_major_axis_km)
+    motions = [(1.0027379,), (-1.0027379,), (0.0,)]
+    axes = evaluate(spark, "n double", motions, orbit.semi_major_axis_km)
     assert axes == [pytest.approx(42_164.17, abs=0.01)] * 2 + [None]
 
 
@@ -41,15 +42,15 @@ def test_regimes_at_their_limits(spark):
 
 
 def test_size_classes_at_their_limits(spark):
-    sizes = {(None,): "unknown", (0.099,): "small", (0.1,): "medium", (0.999,): "medium", (1,): "large"}
-    assert evaluate(spark, "rcs double", sizes, orbit.size_class) == list(sizes.values())
+    sizes = {None: "unknown", 0.099: "small", 0.1: "medium", 0.999: "medium", 1: "large"}
+    assert evaluate(spark, "rcs double", zip(sizes), orbit.size_class) == list(sizes.values())
 
 
 @pytest.mark.parametrize(
     ("kind", "accepted", "refused"),
     [
         (LongType(), {" -12 ": -12, "+007": 7}, ["", "1.5", "1e3", "12L", "9" * 20, "1 2"]),
-        (DoubleType(), {"1.": 1.0, ".5": 0.5, "-1E-2": -0.01}, ["", ".", "1d", "2f", "0x1p3", "1e"]),
+        (DoubleType(), {"1.": 1, ".5": 0.5, "-1E-2": -0.01}, ["", ".", "1d", "2f", "0x1p3", "1e"]),
         (DateType(), {"2024-02-29": date(2024, 2, 29)}, ["2025-02-29", "2025-3", "2025-3-1"]),
         (
             TimestampType(),

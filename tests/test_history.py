@@ -68,7 +68,8 @@ def test_versions_follow_each_days_last_row_and_wait_for_the_day_to_end(spark):
         ],
     )
     history = catalogue.history_from_snapshots(snapshots)
-    assert values(history, "version", "ops_status_code", "valid_from", "valid_to", "is_current") == {
+    columns = ("version", "ops_status_code", "valid_from", "valid_to", "is_current")
+    assert values(history, *columns) == {
         (1, "+", day(0), day(5), False),
         (2, None, day(5), day(6), False),
         (3, "+", day(6), None, True),

@@ -53,17 +53,16 @@ def lake(spark, tmp_path):
 
 def test_good_groups_are_kept_when_others_fail_and_a_rerun_adds_nothing(spark, lake, tmp_path):
     offered = response_table(spark, MIXED_GROUPS)
-    report = ingest.ingest_elements(offered, lake)
-    assert values(report.drop("fetched_at")) == MIXED_REPORT
-    totals = ingest.totals(report, "objects_written")
-    assert (totals.rows, totals.failed) == (2, True)
+    run = ingest.ingest_elements(offered, lake)
+    assert values(run.report.drop("fetched_at")) == MIXED_REPORT
+    assert (run.rows, run.failed) == (2, True)
     assert values(lake.ingest_log.read().where("reason IS NOT NULL"), "name", "reason") == {
         ("unknown", "unexpected_body"),
         ("cut", "invalid_json"),
     }
 
     files = sorted(tmp_path.rglob("*.parquet"))
-    assert values(ingest.ingest_elements(offered, lake).drop("fetched_at")) == MIXED_REPORT
+    assert values(ingest.ingest_elements(offered, lake).report.drop("fetched_at")) == MIXED_REPORT
     assert sorted(tmp_path.rglob("*.parquet")) == files
     assert all("snapshot_date=2026-03-01" in file.parts for file in files)
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
@@ -82,8 +81,9 @@ def test_a_stopped_run_is_completed_by_the_next(spark, lake, monkeypatch, broken
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(DownloadLog, "append", failing)
         ingest.ingest_all(offered, lake)
-    assert ingest.ingest_all(offered, lake)
-    assert values(lake.snapshot_rows(), "name", "norad_cat_id") == {("good", 1), ("good", 2), ("satcat", 1)}
+    assert [run.failed for run in ingest.ingest_all(offered, lake)] == [True, False]
+    stored = values(lake.snapshot_rows(), "name", "norad_cat_id")
+    assert stored == {("good", 1), ("good", 2), ("satcat", 1)}
     assert values(lake.archive.read(), "name") == {("good",), ("empty",), ("cut",), ("satcat",)}
     assert len(values(lake.ingest_log.read().where("result = 'written'"), "name")) == 3
 
@@ -104,7 +104,7 @@ def test_each_volume_admits_its_first_good_catalogue_of_a_day(spark, lake):
     }
     offered = [response(case[0], *key, source="satcat") for key, case in cases.items()]
     ingest.ingest_catalogue(response_table(spark, offered[:6]), lake)
-    report = ingest.ingest_catalogue(response_table(spark, offered), lake)
+    report = ingest.ingest_catalogue(response_table(spark, offered), lake).report
     assert values(report.drop("snapshot_date")) == {key + case[1:] for key, case in cases.items()}
     assert lake.catalogue.read().count() == 4
     assert values(lake.archive.read(), "fetched_at") == {(at(t),) for t in (1.2, 1.3, 1.5, 2.0)}
@@ -118,7 +118,7 @@ def test_an_archive_of_gzip_files_is_read_as_responses(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_bytes(gzip.compress(content))
-    found = values(read_payload_files(spark, str(tmp_path)), "source", "name", "fetched_at", "content")
+    found = values(read_payload_files(spark, str(tmp_path)).drop("url", "status"))
     downloaded = [("gp", "a b+c", at(seconds=3723)), ("satcat", "satcat", at(1))]
     assert found == {(*key, body) for key, body in zip(downloaded, files.values(), strict=True)}
 

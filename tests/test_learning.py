@@ -45,7 +45,8 @@ def test_without_training_rows_nothing_is_predicted(spark):
 
 def test_families_are_tight_and_stable(spark, large_tables):
     found = models.orbit_family_clusters(spark, large_tables)
-    rows = found.join(orbits.latest_elements(spark, large_tables), "norad_cat_id").toArrow().to_pandas()
+    latest = orbits.latest_elements(spark, large_tables)
+    rows = found.join(latest, "norad_cat_id").toArrow().to_pandas()
     raw = np.column_stack([np.log(rows.mean_motion), rows.eccentricity, rows.inclination])
     points = (raw - raw.mean(axis=0)) / raw.std(axis=0)
     assert set(rows.family) == set(range(8))

@@ -20,7 +20,7 @@ from tests.builders import (
     response,
     response_table,
 )
-from tests.compare import assert_same_rows, records, values
+from tests.compare import assert_same_rows, records
 
 RECORD = json_record(element(1))
 GOOD_JSON = json_payload(element(1), element(2))
@@ -31,7 +31,8 @@ def parse(table):
     elements = element_json.parse(responses.usable_payloads(table, responses.ELEMENTS))
     catalogue = catalogue_csv.parse(responses.usable_payloads(table, responses.CATALOGUE))
     rejected = responses.rejections(elements).union(responses.rejections(catalogue))
-    return map(records, (element_json.records(elements), catalogue_csv.records(catalogue), rejected))
+    accepted = element_json.records(elements), catalogue_csv.records(catalogue)
+    return map(records, (*accepted, rejected))
 
 
 def parse_like_python(table):
@@ -144,7 +145,8 @@ def test_csv_columns_are_found_by_name_and_cells_are_cleaned(spark):
     }
     rows, faults = faults_by_name(spark, "satcat", payloads)
     assert faults == {}
-    assert {row["object_name"] for row in rows} == {"SAT", "", 'A, "B"\r\n\nC', "OBJECT 2", '12" BALL'}
+    names = {row["object_name"] for row in rows}
+    assert names == {"SAT", "", 'A, "B"\r\n\nC', "OBJECT 2", '12" BALL'}
 
 
 def test_one_fault_rejects_a_whole_csv_payload(spark):

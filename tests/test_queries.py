@@ -60,10 +60,10 @@ EAGER = (
     "export_stats_document",
     "stream_object_history",
 )
-STORING = {module.__name__ for module in (maintenance, streams, warehouses)}
+STORING = {name for module in (maintenance, streams, warehouses) for name in vars(module)}
 CASES = [
     *(("awkward", name) for name in QUERIES),
-    *(("sample", name) for name in QUERIES if SQL[name] and QUERIES[name].__module__ not in STORING),
+    *(("sample", name) for name in QUERIES if SQL[name] and name not in STORING),
     *(("empty", name) for name in EAGER),
 ]
 

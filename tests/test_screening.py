@@ -93,7 +93,7 @@ def test_a_day_of_sample_orbits_equals_comparing_all_pairs(spark, sample_tables)
         seconds = np.append(seconds, (row["true_tca"] - row["tca"]).total_seconds())
         a, b = (orbits.positions(orbits.ids.index(row[id]), row["tca"], seconds) for id in PAIR)
         distances = np.linalg.norm(a - b, axis=1)
-        assert [distances.min(), distances[-1]] == pytest.approx([row["true_miss_km"]] * 2, abs=1e-3)
+        assert distances.min() == pytest.approx(row["true_miss_km"], abs=1e-3) == distances[-1]
         assert row["confirmed"] == (abs(row["true_miss_km"] - row["miss_km"]) <= 0.05)
 
 
@@ -105,7 +105,7 @@ def test_the_earths_bulge_keeps_two_orbits_through_one_node_apart(spark):
     distances = np.linalg.norm((a - b)[:, :3], axis=1)
     assert distances[0] == pytest.approx(16, abs=0.5)
     assert 5 < found["miss_km"] == pytest.approx(distances.min(), abs=0.005)
-    assert (found["tca"] - START).total_seconds() == pytest.approx(distances.argmin() / 100, abs=0.01)
+    assert abs((found["tca"] - START).total_seconds() - distances.argmin() / 100) <= 0.01
     assert found["relative_speed_kms"] == pytest.approx(7.6 * math.sqrt(2), rel=0.01)
     assert values(result.summary, "objects_screened", "objects_skipped") == {(2, 1)}
 
@@ -177,10 +177,13 @@ def test_splitting_crowded_cells_neither_loses_nor_repeats_a_pair(spark):
     draw = random.Random(3).uniform
     places = [draw(-1, 1) if norad < 150 else draw(-60, 60) for norad in range(250)]
     rows = state_table(spark, (state(n, n % 2, (x, 0.0, 0.0)) for n, x in enumerate(places)))
-    cells = grid.Grid("norad_cat_id", "step", [grid.linear_span(F.col("x"), 2.0, 10.0)], block_rows=16)
+    along_x = grid.linear_span(F.col("x"), 2.0, 10.0)
+    cells = grid.Grid("norad_cat_id", "step", [along_x], block_rows=16)
     crowded = cells.crowded_cells(rows)
     near = cells.neighbours(rows, crowded).where("abs(a.x - b.x) <= 4")
     assert values(near, "a.norad_cat_id AS first", "b.norad_cat_id AS second") == {
-        (a, b) for a, b in combinations(range(250), 2) if a % 2 == b % 2 and abs(places[a] - places[b]) <= 4
+        (a, b)
+        for a, b in combinations(range(250), 2)
+        if a % 2 == b % 2 and abs(places[a] - places[b]) <= 4
     }
     assert near.groupBy("a._cell").count().agg(F.max("count")).first()[0] < 30 * 30

@@ -1,4 +1,4 @@
-"""Streams that are stopped and restarted, or fed in an unkind order, must lose and double nothing."""
+"""Streams must lose and double nothing when they crash or are fed in an unkind order."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -65,7 +65,8 @@ def test_a_late_row_with_an_earlier_download_replaces_the_stored_values(spark, w
 def test_alerts_are_neither_repeated_after_a_crash_nor_taken_back(spark, warehouse, monkeypatch):
     first = [element(1, at(0), at(2)), element(1, at(2), at(2), height_km=552.0)]
     late, newer = element(1, at(1), at(3), height_km=600.0), element(1, at(3), height_km=540.0)
-    replay = in_batches(spark, element_table, first, [late, newer, first[1] | {"snapshot_at": at(3)}])
+    again = first[1] | {"snapshot_at": at(3)}
+    replay = in_batches(spark, element_table, first, [late, newer, again])
     job = elements.raise_manoeuvre_alerts(replay.stream, warehouse)
     drain_with_a_crash(monkeypatch, job, replay, after_version=1)
     alerts = warehouse.current()[elements.ALERTS]
@@ -90,7 +91,8 @@ def test_a_day_split_over_batches_is_counted_once_despite_a_crash(spark, warehou
 def test_objects_join_and_leave_the_watch_as_either_stream_advances(spark, warehouse):
     low = [element(norad, height_km=200.0) for norad in (1, 2, 3, 4)]
     tracked = in_batches(spark, element_table, low, [element(1, at(1)), element(3, at(-1), at(1))])
-    news = [listing(2, at(1), decay_date=day(1)), listing(3, at(-1), decay_date=day(-1)), listing(4)]
+    outdated = listing(3, at(-1), decay_date=day(-1))
+    news = [listing(2, at(1), decay_date=day(1)), outdated, listing(4)]
     listed = in_batches(spark, catalogue_table, [listing(norad) for norad in (1, 2, 3)], news)
     drain(reentry.maintain_reentry_watch(tracked.stream, listed.stream, warehouse), tracked, listed)
     assert values(warehouse.version(1)[names.REENTRY_WATCH], "norad_cat_id") == {(1,), (2,), (3,)}
@@ -111,7 +113,8 @@ def test_pairs_are_updated_withdrawn_and_kept_free_of_failed_objects(spark, ware
 
 def test_a_response_that_comes_again_later_is_ingested_once(spark, tmp_path):
     first, second = (response(json_payload(element(n)), fetched=at(hours=n)) for n in (1, 2))
-    replay, lake = in_batches(spark, response_table, [second], [first, second]), Lake(spark, tmp_path)
+    replay = in_batches(spark, response_table, [second], [first, second])
+    lake = Lake(spark, tmp_path)
     drain(ingest_responses(replay.stream, lake), replay)
     assert values(lake.elements.read(), "norad_cat_id") == {(1,), (2,)}
     assert values(lake.archive.read(), "content") == {(first["content"],), (second["content"],)}
