@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import math
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import names
 from skyledger.operators import quality
 from skyledger.operators.catalogue import OBJECT_TYPES
-from skyledger.operators.frames import overall, union_all
+from skyledger.operators.frames import overall, small_table, union_all
 from skyledger.plans import build, checks
 from skyledger.session import concurrently
 from skyledger.sources.warehouse import Draft, Version, Warehouse
@@ -104,30 +105,38 @@ def compact(
     return copy.commit()
 
 
+def _fingerprints(table: DataFrame) -> DataFrame:
+    """A 96-bit checksum of each row. Hashes skip nulls, so where those are is hashed as well."""
+    parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in table.columns)
+    return table.selectExpr(f"xxhash64({parts}) AS long_hash", f"hash({parts}) AS short_hash")
+
+
 def compare_copies(source: Version, copy: Version) -> DataFrame:
     """Per table: the copy's rows, the rows that only one side has, and files and bytes of both."""
-    figures = []
-    for name in source:
-        label = f"'{name}' AS table_name"
-        before, after = source[name], copy[name]
-        figures += [
-            before.selectExpr("*", "-1 AS _side")
-            .unionByName(after.selectExpr("*", "1 AS _side"))
-            .groupBy(*before.columns)
-            .agg(F.expr("count_if(_side = 1) AS _copied"), F.expr("abs(sum(_side)) AS _unmatched"))
-            .selectExpr(label, "sum(_copied) AS _copied", "sum(_unmatched) AS _unmatched"),
-            source.files(name).selectExpr(label, "length AS before"),
-            copy.files(name).selectExpr(label, "length AS after"),
-        ]
+
+    def of_both(read: Callable[[Version, str], DataFrame]) -> DataFrame:
+        return union_all(
+            read(side, name).selectExpr(f"'{name}' AS table_name", f"{side is copy} AS copied", "*")
+            for name in source
+            for side in (source, copy)
+        )
+
+    rows = (
+        of_both(lambda side, name: _fingerprints(side[name]))
+        .groupBy("table_name", "long_hash", "short_hash")
+        .agg(F.expr("count_if(copied) AS in_copy"), F.expr("count_if(NOT copied) AS in_source"))
+    )
+    listed = small_table(source.root.spark, zip(source), "table_name string")
     return (
-        union_all(figures, fill_missing=True)
+        union_all([listed, rows, of_both(Version.files)], fill_missing=True)
         .groupBy("table_name")
         .agg(
-            F.expr("coalesce(sum(_copied), 0) AS row_count"),
-            F.expr("coalesce(sum(_unmatched), 0) AS rows_differing"),
-            F.expr("count(before) AS files_before"),
-            F.expr("count(after) AS files_after"),
-            F.expr("coalesce(sum(before), 0) AS bytes_before"),
-            F.expr("coalesce(sum(after), 0) AS bytes_after"),
+            F.expr("sum(in_copy) AS row_count"),
+            F.expr("sum(abs(in_copy - in_source)) AS rows_differing"),
+            F.expr("count_if(NOT copied) AS files_before"),
+            F.expr("count_if(copied) AS files_after"),
+            F.expr("sum(length) FILTER (WHERE NOT copied) AS bytes_before"),
+            F.expr("sum(length) FILTER (WHERE copied) AS bytes_after"),
         )
+        .fillna(0)
     )

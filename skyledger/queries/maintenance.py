@@ -22,6 +22,7 @@ from skyledger.queries.objects import (
     LATEST_CATALOGUE_SQL,
     OBJECT_HISTORY_SQL,
     ORBIT_POPULATION_SQL,
+    TODAY_SQL,
 )
 from skyledger.queries.orbits import ELEMENT_SETS_SQL
 from skyledger.session import materialized, work_folder
@@ -36,9 +37,9 @@ def weekly_run_days(catalogue: DataFrame) -> list[date]:
     return [last - timedelta(days=back) for back in (14, 7, 0, 0)]
 
 
-RUN_NUMBER_SQL = """
-(SELECT CASE WHEN snapshot_date < last - 14 THEN 1 WHEN snapshot_date < last - 7 THEN 2 ELSE 3 END
- FROM (SELECT (max(snapshot_at) AT TIME ZONE 'UTC')::DATE AS last FROM satcat_snapshots))
+RUN_NUMBER_SQL = f"""
+CASE WHEN snapshot_date < {TODAY_SQL} - 14 THEN 1
+     WHEN snapshot_date < {TODAY_SQL} - 7 THEN 2 ELSE 3 END
 """
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import catalogue, elements, graphs, objects, population, reports
 from skyledger.queries.orbits import LATEST_SETS_SQL
+from skyledger.session import materialized
 from skyledger.sources import tables
 
 
@@ -14,12 +15,12 @@ def daily_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.daily_catalogue(tables.catalogue_snapshots(spark, folder))
 
 
-DAILY_CATALOGUE_SQL = """
-WITH dated AS (
-    SELECT *, (snapshot_at AT TIME ZONE 'UTC')::DATE AS snapshot_date FROM satcat_snapshots
-)
-SELECT * FROM dated
-WHERE snapshot_date < (SELECT max(snapshot_date) FROM dated)
+TODAY_SQL = "(SELECT (max(snapshot_at) AT TIME ZONE 'UTC')::DATE FROM satcat_snapshots)"
+
+DAILY_CATALOGUE_SQL = f"""
+SELECT *, (snapshot_at AT TIME ZONE 'UTC')::DATE AS snapshot_date
+FROM satcat_snapshots
+WHERE snapshot_date < {TODAY_SQL}
 QUALIFY row_number() OVER (PARTITION BY norad_cat_id, snapshot_date ORDER BY snapshot_at DESC) = 1
 """
 
@@ -78,7 +79,7 @@ WINDOW in_order AS (PARTITION BY norad_cat_id ORDER BY snapshot_date)
 
 def status_timelines(spark: SparkSession, folder: str) -> DataFrame:
     """The whole timeline of each object whose operational status has changed."""
-    history = object_history(spark, folder)
+    history = materialized(object_history(spark, folder))
     return catalogue.timelines(history, catalogue.objects_with_status_change(history))
 
 

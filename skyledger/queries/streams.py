@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import names
+from skyledger.operators.catalogue import TRACKED
+from skyledger.operators.objects import ORBIT_COLUMNS
 from skyledger.plans import ingest
 from skyledger.queries.manoeuvres import COMPARED_SETS_SQL
 from skyledger.queries.orbits import ELEMENT_SETS_SQL
@@ -18,8 +22,10 @@ from skyledger.streaming.ingest import ingest_responses
 from skyledger.streaming.replay import Replay, drain
 
 
-def _by_download(snapshots: DataFrame) -> Replay:
-    return Replay(snapshots, F.unix_micros("snapshot_at"))
+def _by_download(snapshots: DataFrame, needed: Sequence[str] | None = None) -> Replay:
+    """Whole downloads in order, with all columns or only the ``needed`` ones besides the keys."""
+    rows = snapshots.select("norad_cat_id", "snapshot_at", *needed) if needed else snapshots
+    return Replay(rows, F.unix_micros("snapshot_at"))
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -43,7 +49,8 @@ def stream_element_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_manoeuvre_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each manoeuvre, raised by the download that first shows it."""
-    replay, warehouse = _by_download(tables.element_snapshots(spark, folder)), _new_warehouse(spark)
+    needed, warehouse = ("epoch", *elements.COMPARED_COLUMNS), _new_warehouse(spark)
+    replay = _by_download(tables.element_snapshots(spark, folder), needed)
     drain(elements.raise_manoeuvre_alerts(replay.stream, warehouse), replay)
     return warehouse.current()[elements.ALERTS]
 
@@ -69,7 +76,7 @@ def stream_latest_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_object_history(spark: SparkSession, folder: str) -> DataFrame:
     """The type 2 history, with versions opened and closed as each day ends."""
-    replay = _by_download(tables.catalogue_snapshots(spark, folder))
+    replay = _by_download(tables.catalogue_snapshots(spark, folder), TRACKED)
     warehouse = _new_warehouse(spark)
     drain(catalogue.maintain_object_history(replay.stream, warehouse), replay)
     return warehouse.current()[names.HISTORY]
@@ -77,7 +84,7 @@ def stream_object_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_orbit_population(spark: SparkSession, folder: str) -> DataFrame:
     """The population series, with each day appended once a later one begins."""
-    replay = _by_download(tables.catalogue_snapshots(spark, folder))
+    replay = _by_download(tables.catalogue_snapshots(spark, folder), catalogue.COUNTED_COLUMNS)
     warehouse = _new_warehouse(spark)
     drain(catalogue.maintain_orbit_population(replay.stream, warehouse), replay)
     return warehouse.current()[names.POPULATION]
@@ -85,8 +92,8 @@ def stream_orbit_population(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_reentry_watch(spark: SparkSession, folder: str) -> DataFrame:
     """The re-entry watch list, kept live from the element and the catalogue stream."""
-    tracked = _by_download(tables.element_snapshots(spark, folder))
-    listed = _by_download(tables.catalogue_snapshots(spark, folder))
+    tracked = _by_download(tables.element_snapshots(spark, folder), ("epoch", *ORBIT_COLUMNS))
+    listed = _by_download(tables.catalogue_snapshots(spark, folder), reentry.LISTED_COLUMNS)
     warehouse = _new_warehouse(spark)
     drain(reentry.maintain_reentry_watch(tracked.stream, listed.stream, warehouse), tracked, listed)
     return warehouse.current()[names.REENTRY_WATCH]

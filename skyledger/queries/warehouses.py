@@ -51,6 +51,7 @@ TABLES_SQL = {
     names.OWNERS: objects.OWNERS_IN_ORBIT_SQL,
     names.NAMED_APPROACHES: approaches.NAMED_CLOSE_APPROACHES_SQL,
 }
+_ALL_TABLES = ", ".join(f"{name} AS ({table})" for name, table in TABLES_SQL.items())
 _WITHOUT_IDS = (names.POPULATION, names.LAUNCHES, names.OWNERS, names.NAMED_APPROACHES)
 
 TABLE_SIZES_SQL = " UNION ALL ".join(
@@ -76,6 +77,22 @@ def warehouse_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame
     return labelled_union("run", sizes).drop("objects")
 
 
+TABLE_SIZES_PER_RUN_SQL = " UNION ALL ".join(
+    f"""(
+    WITH clock AS (SELECT {objects.TODAY_SQL} - {back} AS today),
+    elements AS (FROM gp_snapshots SEMI JOIN clock
+                 ON {back} = 0 OR (snapshot_at AT TIME ZONE 'UTC')::DATE <= today),
+    catalogue AS (FROM satcat_snapshots SEMI JOIN clock
+                  ON (snapshot_at AT TIME ZONE 'UTC')::DATE <= today)
+    SELECT {run} AS run, '{name}' AS table_name, count(*) AS row_count
+    FROM (WITH gp_snapshots AS (FROM elements), satcat_snapshots AS (FROM catalogue)
+          FROM ({TABLES_SQL[name].replace(objects.TODAY_SQL, "(FROM clock)")}))
+    )"""
+    for run, back in enumerate((14, 7, 0, 0), start=1)
+    for name in names.LOADED + names.DERIVED
+)
+
+
 def scheduled_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the periodic job on the snapshots and new responses, and give each table's size."""
     lake = Lake(spark, work_folder(spark, "lake"))
@@ -97,6 +114,72 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+QUALITY_REPORT_SQL = f"""
+WITH {_ALL_TABLES},
+checks (check_kind, target, violations) AS (VALUES
+    ('unique', 'fct_element_sets',
+     (SELECT count(*) - count(DISTINCT (norad_cat_id, epoch)) FROM fct_element_sets)),
+    ('unique', 'stg_satcat_latest',
+     (SELECT count(*) - count(DISTINCT norad_cat_id) FROM stg_satcat_latest)),
+    ('unique', 'stg_satcat_changes',
+     (SELECT count(*) - count(DISTINCT (norad_cat_id, snapshot_date)) FROM stg_satcat_changes)),
+    ('unique', 'dim_object', (SELECT count(*) - count(DISTINCT norad_cat_id) FROM dim_object)),
+    ('unique', 'dim_object_history',
+     (SELECT count(*) - count(DISTINCT (norad_cat_id, version)) FROM dim_object_history)),
+    ('unique', 'dim_object_history.valid_from',
+     (SELECT count(*) - count(DISTINCT (norad_cat_id, valid_from)) FROM dim_object_history)),
+    ('unique', 'mart_orbit_population',
+     (SELECT count(*) - count(DISTINCT (snapshot_date, object_type, orbit_regime))
+      FROM mart_orbit_population)),
+    ('not_null', 'fct_element_sets.norad_cat_id',
+     (SELECT count(*) FROM fct_element_sets WHERE norad_cat_id IS NULL)),
+    ('not_null', 'fct_element_sets.epoch',
+     (SELECT count(*) FROM fct_element_sets WHERE epoch IS NULL)),
+    ('not_null', 'stg_satcat_latest.norad_cat_id',
+     (SELECT count(*) FROM stg_satcat_latest WHERE norad_cat_id IS NULL)),
+    ('not_null', 'dim_object.norad_cat_id',
+     (SELECT count(*) FROM dim_object WHERE norad_cat_id IS NULL)),
+    ('not_null', 'dim_object_history.valid_from',
+     (SELECT count(*) FROM dim_object_history WHERE valid_from IS NULL)),
+    ('not_null', 'fct_orbit_changes.change_type',
+     (SELECT count(*) FROM fct_orbit_changes WHERE change_type IS NULL)),
+    ('range', 'fct_element_sets.eccentricity',
+     (SELECT count(*) FROM fct_element_sets WHERE eccentricity NOT BETWEEN 0 AND 0.9999)),
+    ('range', 'fct_element_sets.inclination',
+     (SELECT count(*) FROM fct_element_sets WHERE inclination NOT BETWEEN 0 AND 180)),
+    ('range', 'fct_element_sets.mean_motion',
+     (SELECT count(*) FROM fct_element_sets WHERE mean_motion NOT BETWEEN 0.05 AND 17.5)),
+    ('range', 'fct_element_sets.perigee_km',
+     (SELECT count(*) FROM fct_element_sets WHERE perigee_km NOT BETWEEN -200 AND 500000)),
+    ('range', 'mart_close_approaches.miss_km',
+     (SELECT count(*) FROM mart_close_approaches WHERE miss_km NOT BETWEEN 0 AND 50)),
+    ('range', 'mart_close_approaches.relative_speed_kms',
+     (SELECT count(*) FROM mart_close_approaches WHERE relative_speed_kms NOT BETWEEN 0 AND 22)),
+    ('accepted', 'stg_satcat_latest.object_type',
+     (SELECT count(*) FROM stg_satcat_latest
+      WHERE object_type NOT IN ('PAY', 'R/B', 'DEB', 'UNK'))),
+    ('accepted', 'dim_object.orbit_regime',
+     (SELECT count(*) FROM dim_object
+      WHERE orbit_regime NOT IN ('LEO', 'MEO', 'GEO', 'HEO', 'OTHER'))),
+    ('accepted', 'fct_orbit_changes.change_type',
+     (SELECT count(*) FROM fct_orbit_changes
+      WHERE change_type NOT IN ('raise', 'lower', 'plane_change'))),
+    ('contiguous', 'dim_object_history',
+     (SELECT count(*) FROM dim_object_history AS a JOIN dim_object_history AS b USING (norad_cat_id)
+      WHERE b.version = a.version + 1 AND a.valid_to IS DISTINCT FROM b.valid_from)),
+    ('inverted', 'fct_element_sets',
+     (SELECT count(*) FROM fct_element_sets WHERE perigee_km > apogee_km + 0.001)),
+    ('complete', 'satcat_snapshots',
+     (SELECT 1 - count(*) FROM ({quality.CATALOGUE_COMPLETENESS_SQL}) WHERE is_latest AND passed)),
+    ('stable', 'gp_snapshots',
+     (SELECT count(*) FROM ({quality.GROUP_COUNT_STABILITY_SQL})
+      WHERE source_group = 'active' AND is_latest AND NOT passed))
+)
+SELECT *, if(check_kind = 'stable', 'warn', 'error') AS severity, violations = 0 AS passed
+FROM checks
+"""
+
+
 def gated_publish(spark: SparkSession, folder: str, min_catalogue_rows: int = 1) -> DataFrame:
     """Try to publish every five days, and say for each run what it found and what readers see."""
     elements = tables.element_snapshots(spark, folder)
@@ -201,7 +284,4 @@ def adhoc_warehouse_sql(
     return Warehouse(spark, _published(spark, folder)).current().sql(statement)
 
 
-FLEET_ACTIVITY_SQL = f"""
-WITH {", ".join(f"{name} AS ({table})" for name, table in TABLES_SQL.items())}
-SELECT * FROM ({FLEET_ACTIVITY})
-"""
+FLEET_ACTIVITY_SQL = f"WITH {_ALL_TABLES} SELECT * FROM ({FLEET_ACTIVITY})"

@@ -21,6 +21,9 @@ from skyledger.plans.incremental import upsert_latest_catalogue
 from skyledger.sources.warehouse import Draft, Warehouse
 from skyledger.streaming.commits import into_warehouse
 
+# What decides whether, and under which heading, an object counts towards the population.
+COUNTED_COLUMNS = ("object_type", "decay_date", "perigee_km", "apogee_km", "period_min")
+
 
 def maintain_latest_catalogue(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Upsert each object's newest row after each batch, in whatever order the rows arrive."""
@@ -58,9 +61,8 @@ def maintain_object_history(
 
 def daily_population(snapshots: DataFrame, lateness: str = "0 seconds") -> DataFrame:
     """A stream of each day's objects in orbit by type and regime, sent once when the day closes."""
-    columns = ("object_type", "decay_date", "perigee_km", "apogee_km", "period_min")
     return (
-        with_population_class(closed_days(snapshots, columns, lateness))
+        with_population_class(closed_days(snapshots, COUNTED_COLUMNS, lateness))
         .groupBy("window", "snapshot_date", "object_type", "orbit_regime")
         .agg(F.count("*").alias("objects"))
         .drop("window")

@@ -16,7 +16,7 @@ from skyledger.streaming.commits import into_warehouse
 
 ALERTS = "manoeuvre_alerts"
 _NEWEST_SETS = "manoeuvre_baselines"
-_COMPARED = (*elements.SHAPE, "inclination")
+COMPARED_COLUMNS = (*elements.SHAPE, "inclination")
 
 
 def maintain_element_sets(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -51,7 +51,7 @@ def raise_manoeuvre_alerts(
         concurrently(
             warehouse.spark,
             lambda: draft.append(ALERTS, alerts),
-            lambda: draft.replace(_NEWEST_SETS, elements.latest_elements(sets, _COMPARED)),
+            lambda: draft.replace(_NEWEST_SETS, elements.latest_elements(sets, COMPARED_COLUMNS)),
         )
 
-    return into_warehouse(elements.sightings(snapshots, _COMPARED), warehouse, ALERTS, apply)
+    return into_warehouse(elements.sightings(snapshots, COMPARED_COLUMNS), warehouse, ALERTS, apply)

@@ -12,6 +12,9 @@ from skyledger.operators import decay, elements, objects
 from skyledger.sources.warehouse import Draft, Warehouse
 from skyledger.streaming.commits import into_warehouse
 
+# What the watch needs of a catalogue row. Nothing else is kept in the stream's state.
+LISTED_COLUMNS = ("object_name", "object_type", "owner", "decay_date", "perigee_km", "apogee_km")
+
 
 def _newest_knowledge(element_stream: DataFrame, catalogue_stream: DataFrame) -> DataFrame:
     """Per object, its latest set (``tracked``) and its newest catalogue row (``listed``).
@@ -23,8 +26,8 @@ def _newest_knowledge(element_stream: DataFrame, catalogue_stream: DataFrame) ->
         "norad_cat_id",
         f"struct(epoch, -unix_micros(snapshot_at) AS earliness, snapshot_at, {orbit}) AS tracked",
     )
-    listed = catalogue_stream.selectExpr(
-        "norad_cat_id", f"struct(snapshot_at, {', '.join(schemas.CATALOGUE.names[1:])}) AS listed"
+    listed = catalogue_stream.select(
+        "norad_cat_id", F.struct("snapshot_at", *LISTED_COLUMNS).alias("listed")
     )
     return (
         tracked.unionByName(listed, allowMissingColumns=True)
@@ -43,9 +46,8 @@ def maintain_reentry_watch(
 
     def apply(draft: Draft, updated: DataFrame) -> None:
         known = updated.dropna()
-        catalogue = known.select("norad_cat_id", "listed.*").withColumn(
-            "snapshot_date", utc.day_of("snapshot_at")
-        )
+        listed = known.select("norad_cat_id", "listed.*").to(schemas.CATALOGUE_SNAPSHOTS)
+        catalogue = listed.withColumn("snapshot_date", utc.day_of("snapshot_at"))
         sets = elements.sightings(known.select("norad_cat_id", "tracked.*"), objects.ORBIT_COLUMNS)
         watch = decay.reentry_watch(objects.current_objects(catalogue, sets), max_perigee_km)
         if names.REENTRY_WATCH in draft:

@@ -89,6 +89,15 @@ def parse_responses(responses):
     return rows["gp"], rows["satcat"], rejections
 
 
+def scalars(value, path=""):
+    """The path, text and number of every scalar in a JSON value."""
+    if isinstance(value, dict):
+        return {row for k, v in value.items() for row in scalars(v, f"{path}.{k}".lstrip("."))}
+    if isinstance(value, list):
+        return {row for at, item in enumerate(value) for row in scalars(item, f"{path}[{at}]")}
+    return {(path, None, float(value)) if isinstance(value, int | float) else (path, value, None)}
+
+
 class Orbits:
     """Element sets that can be propagated one by one, outside Spark."""
 

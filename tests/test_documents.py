@@ -8,20 +8,13 @@ from skyledger.operators.frames import small_table
 from skyledger.sources import documents
 from skyledger.sources.locations import Location
 from tests.awkward import NAMES
+from tests.brute_force import scalars
 from tests.compare import values
 
 MEMBERS = {"total": 2.5, "none": None, "empty": [], "two": [[1, "],["], [None]], "by": {"a": 1}}
 TEXTS = [*NAMES, None, '"objects":[', "]]}", "\\],["]
 
 
-def scalars(value, path=""):
-    if isinstance(value, dict):
-        return {row for k, v in value.items() for row in scalars(v, f"{path}.{k}".lstrip("."))}
-    if isinstance(value, list):
-        return {row for at, item in enumerate(value) for row in scalars(item, f"{path}[{at}]")}
-    return {(path, value, None) if isinstance(value, str) else (path, None, value)}
-
-
 @pytest.mark.parametrize("count", [0, 1, 900])
 def test_a_table_document_survives_the_round_trip_in_many_parts(spark, tmp_path, count):
     session = spark.newSession()

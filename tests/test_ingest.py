@@ -106,7 +106,8 @@ def test_each_volume_admits_its_first_good_catalogue_of_a_day(spark, lake):
     ingest.ingest_catalogue(response_table(spark, offered[:6]), lake)
     report = ingest.ingest_catalogue(response_table(spark, offered), lake).report
     assert values(report.drop("snapshot_date")) == {key + case[1:] for key, case in cases.items()}
-    assert lake.catalogue.read().count() == 4
+    stored = lake.catalogue.read().groupBy("snapshot_at").count()
+    assert values(stored) == {(at(0.9), 1), (at(1.3), 2), (at(2.0), 2)}
     assert values(lake.archive.read(), "fetched_at") == {(at(t),) for t in (1.2, 1.3, 1.5, 2.0)}
 
 

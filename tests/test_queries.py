@@ -2,10 +2,12 @@
 
 import sys
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from skyledger import queries
+from skyledger.functions import utc
 from skyledger.queries import (
     approaches,
     decay,
@@ -17,7 +19,8 @@ from skyledger.queries import (
     warehouses,
 )
 from tests.awkward import write_awkward_tables
-from tests.builders import write_tables
+from tests.brute_force import parse_responses, scalars
+from tests.builders import INPUT_TABLES, write_tables
 from tests.compare import ask_duckdb, assert_same_rows, records
 
 QUERIES = queries.available()
@@ -34,6 +37,7 @@ SQL = {
     "append_orbit_population": maintenance.APPENDED_ORBIT_POPULATION_SQL,
     "backfill_object_history": maintenance.BACKFILLED_OBJECT_HISTORY_SQL,
     "warehouse_full_rebuild": warehouses.TABLE_SIZES_SQL,
+    "warehouse_incremental_refresh": warehouses.TABLE_SIZES_PER_RUN_SQL,
     "gated_publish": warehouses.PUBLICATION_ATTEMPTS_SQL,
     "adhoc_warehouse_sql": warehouses.FLEET_ACTIVITY_SQL,
     "stream_element_sets": orbits.ELEMENT_SETS_SQL,
@@ -85,9 +89,9 @@ def results(request, spark, folders):
         return records(QUERIES[name](spark, folders[world]))
 
     items = (item for item in request.session.items if item.path == request.path)
-    cases = [(item.callspec.params["world"], item.callspec.params["name"]) for item in items]
+    cases = ((item.callspec.params["world"], item.callspec.params["name"]) for item in items)
     with ThreadPoolExecutor(6) as pool:
-        yield {case: pool.submit(run, *case) for case in cases}
+        yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
         pool.shutdown(cancel_futures=True)
 
 
@@ -96,3 +100,71 @@ def test_query_runs_and_agrees_with_its_sql(results, folders, world, name):
     found = results[world, name].result()
     if SQL[name]:
         assert_same_rows(found, ask_duckdb(folders[world], SQL[name]))
+
+
+def section(folder, name, order, limit=None):
+    rows = ask_duckdb(folder, f"FROM ({SQL[name]}) ORDER BY {order}")[:limit]
+    return [{column: value for column, value in row.items() if column != "place"} for row in rows]
+
+
+def assert_reads_back_as(found, document):
+    columns = ("path", "text_value", "number_value")
+    assert_same_rows(found, [dict(zip(columns, row, strict=True)) for row in scalars(document)])
+
+
+@pytest.mark.parametrize(("world", "name"), [("awkward", "export_stats_document")])
+def test_the_stats_document_holds_its_sections(results, folders, world, name):
+    rows = partial(section, folders[world])
+    document = {
+        "snapshot_at": rows("headline_counts", 1)[0]["snapshot_at"].isoformat(),
+        "close_approaches": rows("closest_approaches", "place"),
+        "reentries": rows("recent_reentries", "place"),
+        "reentry_watch": rows("lowest_perigees", "place"),
+        "orbit_changes": {
+            "by_type": dict(row.values() for row in rows("weekly_change_counts", 1)),
+            "largest": rows("largest_orbit_changes", "place"),
+        },
+        "launches_by_year": rows("launch_series", "year"),
+        "owners": rows("top_owners", "place"),
+    }
+    assert all(document.values())
+    assert_reads_back_as(results[world, name].result(), document)
+
+
+@pytest.mark.parametrize(("world", "name"), [("awkward", "export_orbits_document")])
+def test_the_orbits_document_holds_the_feed(results, folders, world, name):
+    rows = partial(section, folders[world])
+    headline, feed = rows("headline_counts", 1)[0], rows("orbit_feed", "norad")
+    shown = ("miss_km", "relative_speed_kms", "norad_a", "object_a", "norad_b", "object_b")
+    document = {
+        "snapshot": str(headline["snapshot_at"].date()),
+        "snapshot_at": headline["snapshot_at"].isoformat(),
+        "in_orbit": list(headline.values())[1:5],
+        "pairs_5km": headline["pairs_5km"],
+        "types": ["PAY", "DEB", "R/B", "UNK"],
+        "fields": list(feed[0]),
+        "objects": [list(row.values()) for row in feed],
+        "closest": [
+            [utc.to_micros(row[time]) // 1000 for time in ("screened_at", "tca")]
+            + [row[column] for column in shown]
+            for row in rows("named_close_approaches", "miss_km, norad_a, norad_b", limit=12)
+        ],
+    }
+    assert_reads_back_as(results[world, name].result(), document)
+
+
+@pytest.mark.parametrize(("world", "name"), [("awkward", "scheduled_refresh")])
+def test_a_refresh_equals_a_rebuild_with_the_new_downloads(results, folders, tmp_path, world, name):
+    given = {table: ask_duckdb(folders[world], f"FROM {table}") for table in INPUT_TABLES}
+    new_elements, new_catalogue, _ = parse_responses(given["download_responses"])
+    held = {row["snapshot_at"].date() for row in given["satcat_snapshots"]}
+    given["gp_snapshots"] += new_elements
+    given["satcat_snapshots"] += [r for r in new_catalogue if r["snapshot_at"].date() not in held]
+    rebuilt = ask_duckdb(write_tables(tmp_path, **given), warehouses.TABLE_SIZES_SQL)
+
+    found = dict(row.values() for row in results[world, name].result())
+    assert found == {row["table_name"]: row["row_count"] for row in rebuilt} | {
+        "bronze_gp": len(given["gp_snapshots"]),
+        "bronze_satcat": len(given["satcat_snapshots"]),
+        **dict.fromkeys(["close_approaches", "mart_close_approaches"], found["close_approaches"]),
+    }

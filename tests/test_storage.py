@@ -123,10 +123,7 @@ def test_files_with_different_columns_are_matched_by_name(spark, tmp_path):
 
 @pytest.mark.parametrize("setting", [None, "hdfs:///made/up"])
 def test_a_cluster_must_name_its_shared_folder(setting):
-    folders = [None]
-    context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
-    )
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
     if setting:
         assert shared_folder(cluster) == setting
