@@ -132,8 +132,9 @@ def _fit_lines(states: np.ndarray, seconds: np.ndarray, windows: Windows) -> np.
     stray = _norm(straight - np.einsum("tk,kan->atn", basis, line)).max(axis=0)
 
     margin = windows.screening.threshold_km / 2
-    # Between two samples, the height leaves their range by an eighth of its second difference.
-    bulge = _SAFETY * np.abs(np.diff(radius, 2, axis=1)).max(axis=(0, 1)) / 8 + margin
+    # Between two points, the height leaves their range by an eighth of its second difference.
+    bends = (np.abs(np.diff(radius, 2, axis)).max(axis=(0, 1)) for axis in (0, 1))
+    bulge = _SAFETY * sum(bends) / 8 + margin
     heights = radius.min(axis=(0, 1)) - bulge, radius.max(axis=(0, 1)) + bulge
     return np.vstack([*line, _SAFETY * stray + margin * windows.stretch, *heights])
 
