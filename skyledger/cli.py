@@ -11,12 +11,11 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger import names, queries, schemas
+from skyledger import names, queries, schemas, session
 from skyledger.operators.encounters import Screening
 from skyledger.operators.manoeuvres import Thresholds
 from skyledger.operators.quality import MIN_CATALOGUE_ROWS
 from skyledger.plans import archive, build, checks, conjunctions, export, ingest, publish, refresh
-from skyledger.session import configure, scratch_space
 from skyledger.sources.download_log import read_payload_files
 from skyledger.sources.lake import Lake
 from skyledger.sources.warehouse import Warehouse
@@ -75,7 +74,7 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Parse a data folder's raw archive again into another folder, and list what is rejected."""
-    _deliver(archive.replay(Lake(spark, args.data).archive, Lake(spark, args.destination)), args)
+    _deliver(archive.replay(Lake(spark, args.data), Lake(spark, args.destination)), args)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
@@ -236,8 +235,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName("skyledger").config("spark.ui.enabled", False)
-    spark = configure(builder.getOrCreate())
-    with scratch_space(spark):
+    spark = session.start()
+    with session.scratch_space(spark):
         failed = args.run(spark, args)
     return 1 if failed else 0

@@ -160,43 +160,43 @@ def _distances(centres: list[list[float]]) -> str:
     return f"array({', '.join(f'sqrt({total})' for total in squares)})"
 
 
+def _k_means(points: DataFrame, families: int) -> list[list[float]]:
+    """Up to ``families`` centres. Equal points count once, with their number as a weight."""
+    weighted = materialized(points.groupBy(*_AXES).count().select(_features(*_AXES), "count"))
+    centres = [point.features.toArray() for point in weighted.take(families + 1)]
+    if len(centres) > families:
+        k_means = KMeans(k=families, weightCol="count", maxIter=200, tol=1e-3, seed=_SEED)
+        centres = k_means.fit(weighted).clusterCenters()
+    return [centre.tolist() for centre in centres]
+
+
+def _with_nearest(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+    return points.selectExpr(
+        "*",
+        f"{_distances(centres)} AS gaps",
+        "array_min(gaps) AS gap",
+        "int(array_position(gaps, gap)) - 1 AS family",
+    )
+
+
 def orbit_families(orbits: DataFrame, families: int = 8) -> DataFrame:
     """K-means families of one plausible orbit per object, by standardised size, shape and tilt.
 
     There are fewer ``families`` only if there are fewer distinct orbits.
     """
     points = _standardised(orbits)
-    weighted = materialized(points.groupBy(*_AXES).count().select(_features(*_AXES), "count"))
-    centres = [point.features.toArray() for point in weighted.take(families + 1)]
+    centres = _k_means(points, families)
     if not centres:
         return points.selectExpr("norad_cat_id", "0 AS family", "0d AS distance")
-    if len(centres) > families:
-        k_means = KMeans(k=families, weightCol="count", maxIter=200, tol=1e-3, seed=_SEED)
-        centres = k_means.fit(weighted).clusterCenters()
-    centres = [centre.tolist() for centre in centres]
+    mean, farthest = F.array(*map(F.avg, _AXES)), F.max(F.array("gap", *_AXES))
     while True:
-        assigned = points.selectExpr(
-            "*",
-            f"{_distances(centres)} AS gaps",
-            "array_min(gaps) AS gap",
-            "int(array_position(gaps, gap)) - 1 AS nearest",
-        )
-        found = sorted(
-            assigned.groupBy("nearest")
-            .agg(
-                F.array(*map(F.avg, _AXES)).alias("mean"),
-                F.max(F.array("gap", *_AXES)).alias("farthest"),
-            )
-            .collect()
-        )
-        # K-means can leave a centre without points. Move it to the point that is served worst.
-        gap, *worst = max(family.farthest for family in found)
-        if len(found) == families or gap == 0:
+        members = _with_nearest(points, centres).groupBy("family")
+        found = sorted(members.agg(mean.alias("mean"), farthest.alias("farthest")).collect())
+        centres = [centres[row.family] for row in found]
+        # K-means can leave a centre without points. Replace it by the point that is served worst.
+        gap, *worst = max(row.farthest for row in found)
+        if len(centres) == families or gap == 0:
             break
-        centres = [*(centres[family.nearest] for family in found), worst]
-    numbers = ", ".join(str(family.nearest) for family in found)
-    return assigned.selectExpr(
-        "norad_cat_id",
-        f"int(array_position(array({numbers}), nearest)) - 1 AS family",
-        f"{_distances([family.mean for family in found])}[family] AS distance",
-    )
+        centres.append(worst)
+    to_mean = f"{_distances([row.mean for row in found])}[family] AS distance"
+    return _with_nearest(points, centres).selectExpr("norad_cat_id", "family", to_mean)

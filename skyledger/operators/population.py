@@ -63,21 +63,23 @@ def debris_growth(daily: DataFrame) -> DataFrame:
             F.expr("count_if(before.in_stock AND NOT in_stock) AS removed"),
         )
     )
+    # Of a day's flows, only the one with the latest start can be that from the preceding day.
     days = flows.groupBy("snapshot_date").agg(
         F.expr("sum(debris) AS debris"), F.expr("max(struct(since, kept, removed)) AS flow")
     )
     calendar = Window.orderBy("snapshot_date")  # one row per day
-    adjacent = "CASE WHEN flow.since = prev_date THEN 1 WHEN prev_date IS NOT NULL THEN 0 END"
+    if_adjacent = "CASE WHEN flow.since = prev_date THEN {} WHEN prev_date IS NOT NULL THEN 0 END"
     return (
         days.withColumn("prev_date", F.lag("snapshot_date").over(calendar))
         .withColumn("prev_debris", F.lag("debris").over(calendar))
-        .withColumn("adjacent", F.expr(adjacent))
+        .withColumn("kept", F.expr(if_adjacent.format("flow.kept")))
+        .withColumn("removed", F.expr(if_adjacent.format("flow.removed")))
         .selectExpr(
             "snapshot_date",
             "prev_date",
             "debris",
-            "debris - adjacent * flow.kept AS added",
-            "adjacent * flow.removed AS removed",
-            "prev_debris - adjacent * (flow.kept + flow.removed) AS unlisted",
+            "debris - kept AS added",
+            "removed",
+            "prev_debris - kept - removed AS unlisted",
         )
     )

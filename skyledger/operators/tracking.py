@@ -94,15 +94,20 @@ def daily_sketches(snapshots: DataFrame) -> DataFrame:
 
 def distinct_counts(sketches: DataFrame, days: int = 7) -> DataFrame:
     """Distinct objects and sets per group and day, and over the ``days`` that end with it."""
-    own_day = "max(if(age = 0, {}, NULL)) AS {}".format
-    merged = f"theta_sketch_estimate(theta_union_agg({{0}}, {_SKETCH_BITS})) AS {{0}}_{days}d"
+
+    def that_day(value: Column) -> Column:
+        return F.max(F.when(F.col("age") == 0, value))
+
+    def over_all_days(sketch: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg(sketch, _SKETCH_BITS))
+
     return (
         sketches.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age")
         .groupBy("source_group", F.expr("date_add(snapshot_date, age) AS snapshot_date"))
         .agg(
-            F.expr(own_day("row_count", "row_count")),
-            *(F.expr(own_day(f"theta_sketch_estimate({name})", name)) for name in _SKETCHED),
-            *(F.expr(merged.format(name)) for name in _SKETCHED),
+            that_day(F.col("row_count")).alias("row_count"),
+            *(that_day(F.theta_sketch_estimate(name)).alias(name) for name in _SKETCHED),
+            *(over_all_days(name).alias(f"{name}_{days}d") for name in _SKETCHED),
         )
         .where("row_count IS NOT NULL")
     )

@@ -2,54 +2,56 @@
 
 from __future__ import annotations
 
-from types import ModuleType
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.frames import union_all
+from skyledger.plans.ingest import PARSERS
 from skyledger.session import concurrently, materialized
-from skyledger.sources import catalogue_csv, element_json, responses
-from skyledger.sources.download_log import DownloadLog
 from skyledger.sources.lake import Lake
-from skyledger.sources.responses import CATALOGUE, DOWNLOAD, ELEMENTS, PAYLOAD_FILES
+from skyledger.sources.responses import DOWNLOAD, PAYLOAD_FILES, rejections, usable_payloads
 
 
-def archive_payloads(captured: DataFrame, archive: DownloadLog) -> None:
+def archive_payloads(responses: DataFrame, lake: Lake) -> None:
     """Keep the exact bytes of every usable response, whether or not it parses."""
-    archive.append(responses.usable_payloads(captured))
 
+    def keep(source: str) -> None:
+        lake.archives[source].append(usable_payloads(responses, source))
 
-def manifest(archive: DownloadLog) -> DataFrame:
+    concurrently(lake.spark, *(partial(keep, source) for source in lake.archives))
+
+
+def manifest(lake: Lake) -> DataFrame:
     """The checksum, size and file of every archived payload, from the stored bytes."""
-    return archive.read().selectExpr(
-        *DOWNLOAD,
-        "snapshot_date",
-        "sha2(content, 256) AS sha256",
-        "bigint(octet_length(content)) AS bytes",
-        "input_file_name() AS location",
+    return union_all(
+        archive.read().selectExpr(
+            *DOWNLOAD,
+            "snapshot_date",
+            "sha2(content, 256) AS sha256",
+            "bigint(octet_length(content)) AS bytes",
+            "input_file_name() AS location",
+        )
+        for archive in lake.archives.values()
     )
 
 
-def replay(archive: DownloadLog, lake: Lake) -> DataFrame:
-    """Parse every archived payload into the snapshot store of ``lake``; return those rejected.
+def replay(archived: Lake, rebuilt: Lake) -> DataFrame:
+    """Parse every archived payload into the snapshots of ``rebuilt``; return those rejected.
 
     The rejected payloads are also entered in that lake's ingest log.
     """
 
-    def parse_again(source: str, parser: ModuleType, snapshots: DownloadLog) -> DataFrame:
-        payloads = archive.read().where(F.col("source") == source)
+    def parse_again(source: str) -> DataFrame:
+        parser, payloads = PARSERS[source], archived.archives[source].read()
         parsed = materialized(parser.parse(payloads).drop("content"), PAYLOAD_FILES)
-        snapshots.append(parser.records(parsed))
-        return responses.rejections(parsed)
+        rebuilt.snapshots[source].append(parser.records(parsed))
+        entries = rejections(parsed).withColumn("result", F.lit("rejected"))
+        rebuilt.ingest_logs[source].append(entries.hint("rebalance"))
+        return rejections(parsed)
 
-    elements, catalogue = concurrently(
-        lake.spark,
-        lambda: parse_again(ELEMENTS, element_json, lake.elements),
-        lambda: parse_again(CATALOGUE, catalogue_csv, lake.catalogue),
-    )
-    rejected = elements.unionByName(catalogue)
-    lake.ingest_log.append(rejected.withColumn("result", F.lit("rejected")).hint("rebalance"))
-    return rejected
+    return union_all(concurrently(rebuilt.spark, *(partial(parse_again, name) for name in PARSERS)))
 
 
 def replay_report(payloads: DataFrame, rejected: DataFrame, rows: DataFrame) -> DataFrame:

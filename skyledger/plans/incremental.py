@@ -18,6 +18,7 @@ from skyledger.operators import catalogue, elements
 from skyledger.operators.population import orbit_population
 from skyledger.sources.warehouse import Draft
 
+_BEFORE_ANY_SNAPSHOT = "1900-01-01"
 _UNGATHERED_WEEKS = 8
 
 
@@ -78,44 +79,46 @@ def upsert_latest_catalogue(draft: Draft, snapshots: DataFrame) -> None:
     draft.replace(names.LATEST_CATALOGUE, latest)
 
 
-def _first_open_day(draft: Draft, table: str) -> date | None:
-    day = draft.state.get(f"{table}.open_from") if table in draft else None
-    return day and date.fromisoformat(day)
+def _first_open_day(draft: Draft, table: str) -> date:
+    return date.fromisoformat(draft.state.get(f"{table}.open_from", _BEFORE_ANY_SNAPSHOT))
 
 
-def _append_days(
-    draft: Draft,
-    table: str,
-    snapshots: DataFrame,
-    today: date,
-    rows_for: Callable[[DataFrame, DataFrame | None], DataFrame],
+def append_days(
+    draft: Draft, table: str, today: date, rows_from: Callable[[date], DataFrame]
 ) -> None:
-    """Append ``rows_for`` the complete days that ``table`` lacks, given what it has."""
+    """Extend a daily table to the day before ``today``, with ``rows_from`` the first day it lacks.
+
+    That day is kept in the state: the table's own last day would only be that of its last row.
+    """
     first = _first_open_day(draft, table)
-    if first is None:
-        draft.replace(table, rows_for(catalogue.daily_catalogue(snapshots, today), None))
-    elif first < today:
-        daily = catalogue.daily_catalogue(from_day(snapshots, first), today)
-        draft.append(table, rows_for(daily, draft[table]))
-    else:
-        return
-    draft.state[f"{table}.open_from"] = today.isoformat()
+    if first < today or table not in draft:
+        draft.append(table, rows_from(first))
+        draft.state[f"{table}.open_from"] = max(first, today).isoformat()
 
 
 def append_catalogue_changes(draft: Draft, snapshots: DataFrame, today: date) -> None:
     """Extend the change log to the day before ``today``, going on from its last stored states."""
-    _append_days(draft, names.CATALOGUE_CHANGES, snapshots, today, catalogue.catalogue_changes)
+
+    def changes_from(first: date) -> DataFrame:
+        daily = catalogue.daily_catalogue(from_day(snapshots, first), today)
+        return catalogue.catalogue_changes(daily, stored=draft.get(names.CATALOGUE_CHANGES))
+
+    append_days(draft, names.CATALOGUE_CHANGES, today, changes_from)
 
 
 def append_orbit_population(draft: Draft, snapshots: DataFrame, today: date) -> None:
     """Extend the population series to the day before ``today``."""
-    _append_days(draft, names.POPULATION, snapshots, today, lambda days, _: orbit_population(days))
+
+    def counts_from(first: date) -> DataFrame:
+        return orbit_population(catalogue.daily_catalogue(from_day(snapshots, first), today))
+
+    append_days(draft, names.POPULATION, today, counts_from)
 
 
 def reopen_days(draft: Draft, first: date) -> None:
     """Take the days from ``first`` on out of the daily tables, so the next append redoes them."""
     for table in (names.CATALOGUE_CHANGES, names.POPULATION):
-        if first < (_first_open_day(draft, table) or first):
+        if first < _first_open_day(draft, table):
             draft.replace(table, draft[table].where(F.col("snapshot_date") < first))
             draft.state[f"{table}.open_from"] = first.isoformat()
 

@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.operators.frames import union_all
 from skyledger.session import concurrently, materialized
 from skyledger.sources import catalogue_csv, element_json
-from skyledger.sources.download_log import DownloadLog, days_of
+from skyledger.sources.download_log import days_of
 from skyledger.sources.lake import Lake
 from skyledger.sources.responses import (
     CATALOGUE,
@@ -31,6 +31,8 @@ from skyledger.sources.responses import (
 
 log = logging.getLogger(__name__)
 
+PARSERS = {ELEMENTS: element_json, CATALOGUE: catalogue_csv}
+
 _ARCHIVED = "result IN ('written', 'rejected')"
 
 
@@ -61,29 +63,31 @@ def _summed_up(source: str, report: DataFrame, rows: str) -> Ingested:
     return run
 
 
-def _unhandled(responses: DataFrame, lake: Lake, days: Sequence[date]) -> DataFrame:
-    """The classified responses that aren't in the log. Only usable ones keep their content."""
-    logged = lake.ingest_log.read(days)
-    fresh = distinct_responses(responses).join(logged, list(DOWNLOAD), "left_anti")
-    return classify(fresh).withColumn("content", F.expr("if(outcome = 'ok', content, NULL)"))
+def _of_source(responses: DataFrame, source: str) -> DataFrame:
+    return responses.where(F.col("source") == source)
 
 
-def _result() -> Column:
-    return (
+def _judged(responses: DataFrame, source: str, lake: Lake, days: Sequence[date]) -> DataFrame:
+    """The source's responses that aren't in its log yet, parsed, and each with its ``result``."""
+    logged = lake.ingest_logs[source].read(days)
+    offered = distinct_responses(_of_source(responses, source))
+    fresh = classify(offered.join(logged, list(DOWNLOAD), "left_anti"))
+    payloads = fresh.withColumn("content", F.expr("if(outcome = 'ok', content, NULL)"))
+    result = (
         F.when(F.col("outcome") == "not_modified", "unchanged")
         .when(F.col("outcome") == "error", "failed")
         .when(F.isnotnull("rejection"), "rejected")
         .otherwise("written")
     )
+    return materialized(PARSERS[source].parse(payloads).withColumn("result", result), PAYLOAD_FILES)
 
 
-def _store(
-    judged: DataFrame, rows: DataFrame, snapshots: DownloadLog, lake: Lake, days: Sequence[date]
-) -> None:
+def _store(judged: DataFrame, source: str, lake: Lake, days: Sequence[date]) -> None:
+    rows = PARSERS[source].records(judged.where("result = 'written'"))
     concurrently(
         lake.spark,
-        lambda: lake.archive.append(judged.where(_ARCHIVED), days),
-        lambda: snapshots.append(rows, days),
+        lambda: lake.archives[source].append(judged.where(_ARCHIVED), days),
+        lambda: lake.snapshots[source].append(rows, days),
     )
     entries = judged.selectExpr(
         *DOWNLOAD,
@@ -91,25 +95,18 @@ def _store(
         "CASE result WHEN 'failed' THEN reason WHEN 'rejected' THEN rejection END AS reason",
         "if(result = 'rejected', position, NULL) AS position",
     )
-    lake.ingest_log.append(entries.hint("rebalance"), days)
-
-
-def _of_source(responses: DataFrame, source: str) -> DataFrame:
-    return responses.where(F.col("source") == source)
+    lake.ingest_logs[source].append(entries.hint("rebalance"), days)
 
 
-def _logged(offered: DataFrame, lake: Lake, days: Sequence[date]) -> DataFrame:
-    return lake.ingest_log.read(days).join(offered, list(DOWNLOAD), "left_semi")
+def _logged(responses: DataFrame, source: str, lake: Lake, days: Sequence[date]) -> DataFrame:
+    entries = lake.ingest_logs[source].read(days)
+    return entries.join(_of_source(responses, source), list(DOWNLOAD), "left_semi")
 
 
 def store_elements(responses: DataFrame, lake: Lake) -> list[date]:
     """Store the element responses, each independently of the others, and return their days."""
-    offered = _of_source(responses, ELEMENTS)
-    days = days_of(offered, "fetched_at")
-    parsed = element_json.parse(_unhandled(offered, lake, days))
-    judged = materialized(parsed.withColumn("result", _result()), PAYLOAD_FILES)
-    rows = element_json.records(judged.where("result = 'written'"))
-    _store(judged, rows, lake.elements, lake, days)
+    days = days_of(_of_source(responses, ELEMENTS), "fetched_at")
+    _store(_judged(responses, ELEMENTS, lake, days), ELEMENTS, lake, days)
     return days
 
 
@@ -138,14 +135,13 @@ def per_group(report: DataFrame) -> DataFrame:
 def ingest_elements(responses: DataFrame, lake: Lake) -> Ingested:
     """Store the element responses, and only then report on them and say whether any failed."""
     days = store_elements(responses, lake)
-    entries = _logged(_of_source(responses, ELEMENTS), lake, days)
-    report = element_report(entries, lake.elements.read(days))
+    report = element_report(_logged(responses, ELEMENTS, lake, days), lake.elements.read(days))
     return _summed_up(ELEMENTS, report, "objects_written")
 
 
 def _held(lake: Lake, days: Sequence[date], elsewhere: DataFrame | None) -> DataFrame:
     """The volume and time of each catalogue already held, those without rows included."""
-    logged = _of_source(lake.ingest_log.read(days), CATALOGUE).where("result = 'written'")
+    logged = lake.ingest_logs[CATALOGUE].read(days).where("result = 'written'")
     downloads = [
         lake.catalogue.read(days).selectExpr("name", "snapshot_at AS fetched_at"),
         logged.select("name", "fetched_at"),
@@ -186,13 +182,9 @@ def store_catalogue(
 
     Days on which the snapshots ``held_elsewhere`` have rows count as stored.
     """
-    offered = _of_source(responses, CATALOGUE)
-    days = days_of(offered, "fetched_at")
-    parsed = catalogue_csv.parse(_unhandled(offered, lake, days))
-    judged = materialized(parsed.withColumn("result", _result()), PAYLOAD_FILES)
-    judged = _once_a_day(judged, _held(lake, days, held_elsewhere))
-    rows = catalogue_csv.records(judged.where("result = 'written'"))
-    _store(judged, rows, lake.catalogue, lake, days)
+    days = days_of(_of_source(responses, CATALOGUE), "fetched_at")
+    judged = _judged(responses, CATALOGUE, lake, days)
+    _store(_once_a_day(judged, _held(lake, days, held_elsewhere)), CATALOGUE, lake, days)
     return days
 
 
@@ -207,7 +199,7 @@ def ingest_catalogue(
         .agg(F.expr("count(*) AS objects"), F.expr("count_if(decay_date IS NULL) AS in_orbit"))
     )
     report = (
-        _logged(_of_source(responses, CATALOGUE), lake, days)
+        _logged(responses, CATALOGUE, lake, days)
         .join(counts, ["name", "fetched_at"], "left")
         .selectExpr(
             "name",

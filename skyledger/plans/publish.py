@@ -69,8 +69,12 @@ def publish_if_sound(
     A refused candidate moves no mark, so the next run takes in its snapshots again.
     """
     candidate = warehouse.draft()
-    build.advance(candidate, elements, catalogue, today)
-    faults = source_faults(candidate, elements, catalogue)
+    build.load(candidate, elements, catalogue, today)
+    faults, _ = concurrently(
+        warehouse.spark,
+        lambda: source_faults(candidate, elements, catalogue),
+        lambda: build.derive(candidate),
+    )
     if faults.acceptable(min_catalogue_rows) and checks.all_passed(
         checks.run_checks(candidate, checks.standard_checks())
     ):

@@ -66,17 +66,17 @@ def payload_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_raw_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the exact bytes of every usable download, and list them with their checksums."""
-    payloads = _new_lake(spark).archive
-    archive.archive_payloads(tables.download_responses(spark, folder), payloads)
-    return archive.manifest(payloads)
+    lake = _new_lake(spark)
+    archive.archive_payloads(tables.download_responses(spark, folder), lake)
+    return archive.manifest(lake)
 
 
 def replay_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the downloads, rebuild a snapshot store from that alone, and count what it holds."""
-    payloads, rebuilt = _new_lake(spark).archive, _new_lake(spark)
-    archive.archive_payloads(tables.download_responses(spark, folder), payloads)
-    rejected = archive.replay(payloads, rebuilt)
-    return archive.replay_report(payloads.read(), rejected, rebuilt.snapshot_rows())
+    archived, rebuilt = _new_lake(spark), _new_lake(spark)
+    archive.archive_payloads(tables.download_responses(spark, folder), archived)
+    rejected = archive.replay(archived, rebuilt)
+    return archive.replay_report(archive.manifest(archived), rejected, rebuilt.snapshot_rows())
 
 
 def ingest_element_groups(spark: SparkSession, folder: str) -> DataFrame:

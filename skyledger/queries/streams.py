@@ -16,6 +16,7 @@ from skyledger.queries.orbits import ELEMENT_SETS_SQL
 from skyledger.session import work_folder
 from skyledger.sources import tables
 from skyledger.sources.lake import Lake
+from skyledger.sources.responses import ELEMENTS
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import approaches, catalogue, elements, reentry
 from skyledger.streaming.ingest import ingest_responses
@@ -37,7 +38,8 @@ def stream_ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(tables.download_responses(spark, folder), F.unix_micros("fetched_at"))
     lake = Lake(spark, work_folder(spark, "lake"))
     drain(ingest_responses(replay.stream, lake), replay)
-    return ingest.per_group(ingest.element_report(lake.ingest_log.read(), lake.elements.read()))
+    entries = lake.ingest_logs[ELEMENTS].read()
+    return ingest.per_group(ingest.element_report(entries, lake.elements.read()))
 
 
 def stream_element_sets(spark: SparkSession, folder: str) -> DataFrame:

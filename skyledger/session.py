@@ -25,6 +25,16 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These can only be set when a session starts. They save time and change no result.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # A refresh generates a few hundred classes, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column costs a dozen calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
@@ -35,6 +45,12 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def start(builder: SparkSession.Builder | None = None) -> SparkSession:
+    """Get or create a session with all of these settings, from a ``builder`` if one is given."""
+    builder = builder or SparkSession.builder.appName("skyledger")
+    return configure(builder.config(map=STARTUP_SETTINGS).getOrCreate())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can see.
 

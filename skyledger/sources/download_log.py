@@ -34,13 +34,12 @@ def days_of(rows: DataFrame, time: str) -> list[date]:
 
 @dataclass(frozen=True)
 class DownloadLog:
-    """A table whose rows belong to downloads, each identified by ``names`` and a ``time``."""
+    """A table of the rows of downloads, each identified by a ``name`` and a ``time``."""
 
     location: Location
     schema: StructType
-    names: Sequence[str]
+    name: str
     time: str
-    partitions: Sequence[str] = ("snapshot_date",)
     options: Mapping[str, Any] = field(default_factory=dict)
 
     def last_batch(self) -> int:
@@ -91,14 +90,14 @@ class DownloadLog:
         last = self.last_batch()
         rows = rows.selectExpr(*self.schema.names)
         if last:
-            key = F.struct(*self.names, self.time)
+            key = F.struct(self.name, self.time)
             stored = self.read(days_of(rows, self.time) if days is None else days)
             # Stored first, the list of downloads has a known size, and is broadcast if it is small.
             known = materialized(stored.select(key.alias("_stored")).distinct())
             rows = rows.join(known, key == F.col("_stored"), "left_anti")
         dated = rows.withColumn("snapshot_date", utc.day_of(self.time))
-        in_order = dated.sortWithinPartitions(*self.partitions, *self.names, self.time)
-        writer = in_order.write.partitionBy(*self.partitions).options(**self.options)
+        in_order = dated.sortWithinPartitions("snapshot_date", self.name, self.time)
+        writer = in_order.write.partitionBy("snapshot_date").options(**self.options)
         with self.location.staging() as staging:
             writer.parquet(staging.path, compression="zstd")
             if staging.names():
@@ -119,7 +118,8 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     The files are ``gp/group=NAME/date=YYYY-MM-DD/HHMMSSZ.json.gz`` and
     ``satcat/date=YYYY-MM-DD/HHMMSSZ.csv.gz``.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.gz")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*Z.{json,csv}.gz")
+    files = reader.text(path, wholetext=True)
     address = F.col("_metadata.file_path")
     plain = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
     layout = r"/(gp|satcat)(?:/group=([^/]+))?/date=([\d-]{10}/\d{6}Z)\.\w+\.gz$"

@@ -1,11 +1,12 @@
 """The layout of a data folder.
 
-    raw/                exact bytes of every usable download
-    ingest_log/         what became of every response
-    bronze/gp/          typed element snapshots
-    bronze/satcat/      typed catalogue snapshots
+    raw/SOURCE/         exact bytes of every usable download
+    ingest_log/SOURCE/  what became of every response
+    bronze/SOURCE/      typed snapshots
     warehouse/          the tables as last built
     published/          compact copies of the versions that passed their checks
+
+The sources are ``gp`` and ``satcat``. They share no table, so they can be ingested side by side.
 """
 
 from __future__ import annotations
@@ -27,15 +28,21 @@ class Lake:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = configure(spark)
         self.root = root = Location(spark, str(path))
-        download = ("source", "name"), "fetched_at", ("snapshot_date", "source")
-        self.archive = DownloadLog(root / "raw", schemas.ARCHIVE, *download, PAYLOAD_FILES)
-        self.ingest_log = DownloadLog(root / "ingest_log", schemas.INGEST_LOG, *download)
+        self.archives, self.ingest_logs = {}, {}
+        for source in (ELEMENTS, CATALOGUE):
+            self.archives[source] = DownloadLog(
+                root / f"raw/{source}", schemas.ARCHIVE, "name", "fetched_at", PAYLOAD_FILES
+            )
+            self.ingest_logs[source] = DownloadLog(
+                root / f"ingest_log/{source}", schemas.INGEST_LOG, "name", "fetched_at"
+            )
         self.elements = DownloadLog(
-            root / f"bronze/{ELEMENTS}", schemas.ELEMENT_SNAPSHOTS, ["source_group"], "snapshot_at"
+            root / f"bronze/{ELEMENTS}", schemas.ELEMENT_SNAPSHOTS, "source_group", "snapshot_at"
         )
         self.catalogue = DownloadLog(
-            root / f"bronze/{CATALOGUE}", schemas.CATALOGUE_VOLUMES, ["name"], "snapshot_at"
+            root / f"bronze/{CATALOGUE}", schemas.CATALOGUE_VOLUMES, "name", "snapshot_at"
         )
+        self.snapshots = {ELEMENTS: self.elements, CATALOGUE: self.catalogue}
         self.warehouse = Warehouse(spark, (root / "warehouse").path)
         self.published = Warehouse(spark, (root / "published").path)
 

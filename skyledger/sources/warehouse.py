@@ -37,6 +37,8 @@ class Version(Mapping[str, DataFrame]):
     state: dict[str, Any] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"no table {name} in version {self.number} of {self.root.path}")
         return self._read(name, self._folders(name))
 
     def __contains__(self, name: object) -> bool:

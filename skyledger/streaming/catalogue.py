@@ -7,7 +7,9 @@ Downloads later than that are left to the batch jobs, which reopen closed days.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from skyledger import names
 from skyledger.functions import utc
 from skyledger.operators.catalogue import TRACKED, catalogue_changes, object_history
 from skyledger.operators.population import with_population_class
-from skyledger.plans.incremental import upsert_latest_catalogue
+from skyledger.plans.incremental import append_days, upsert_latest_catalogue
 from skyledger.sources.warehouse import Draft, Warehouse
 from skyledger.streaming.commits import into_warehouse
 
@@ -45,14 +47,23 @@ def closed_days(snapshots: DataFrame, columns: Sequence[str], lateness: str) ->
     )
 
 
+def _append_closed(
+    draft: Draft, table: str, closed: DataFrame, rows_for: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append ``rows_for`` the closed days, except any that a batch job has already stored."""
+    today = closed.agg(F.date_add(F.max("snapshot_date"), 1)).first()[0] or date.min
+    day = F.col("snapshot_date")
+    append_days(draft, table, today, lambda first: rows_for(closed.where(day >= first)))
+
+
 def maintain_object_history(
     snapshots: DataFrame, warehouse: Warehouse, lateness: str = "0 seconds"
 ) -> DataStreamWriter:
     """Extend the change log, and open and close versions of the history, as days close."""
 
     def apply(draft: Draft, daily: DataFrame) -> None:
-        changes = catalogue_changes(daily, stored=draft.get(names.CATALOGUE_CHANGES))
-        draft.append(names.CATALOGUE_CHANGES, changes)
+        changes = partial(catalogue_changes, stored=draft.get(names.CATALOGUE_CHANGES))
+        _append_closed(draft, names.CATALOGUE_CHANGES, daily, changes)
         draft.replace(names.HISTORY, object_history(draft[names.CATALOGUE_CHANGES]))
 
     days = closed_days(snapshots, TRACKED, lateness).drop("window")
@@ -75,7 +86,7 @@ def maintain_orbit_population(
     """Append each day to the population series when it closes."""
 
     def apply(draft: Draft, counts: DataFrame) -> None:
-        draft.append(names.POPULATION, counts)
+        _append_closed(draft, names.POPULATION, counts, lambda rows: rows)
 
     counts = daily_population(snapshots, lateness)
     return into_warehouse(counts, warehouse, "orbit_population", apply, stateful=True)

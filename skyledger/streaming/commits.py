@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.session import materialized, scratch_space
 from skyledger.sources.warehouse import Draft, Warehouse
 
+_QUERY_ID = "sql.streaming.queryId"
+
 
 def into_warehouse(
     stream: DataFrame,
@@ -24,9 +26,10 @@ def into_warehouse(
     is recognised and has no second effect. The output of a ``stateful`` stream is written aside
     first: its state must be updated exactly once, however often ``apply`` reads the batch.
     """
-    progress = f"{job}.micro_batch"
 
     def commit(batch: DataFrame, number: int) -> None:
+        # A stream that has lost its checkpoint counts from 0 again, but under a new id.
+        progress = f"{job}.{batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)}"
         with scratch_space(warehouse.spark), warehouse.transaction() as draft:
             if stateful:
                 batch = materialized(batch)

@@ -5,28 +5,23 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from skyledger.session import configure
+from skyledger.session import start
 
 pytest.register_assert_rewrite("tests.compare")
 
-QUICK_JVM = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
-
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
+    session = start(
         SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.shuffle.partitions", "2")
+        .config("spark.default.parallelism", "2")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
-        # With so few rows, compiling takes longer than running.
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
-        .config("spark.driver.extraJavaOptions", " ".join(QUICK_JVM))
-        .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield configure(session)
+    yield session
     session.stop()
 
 

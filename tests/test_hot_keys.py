@@ -11,7 +11,6 @@ from tests.compare import values
 ROWS = 60_000
 
 
-@pytest.fixture(scope="module")
 def skewed(spark):
     """Three weeks of rows, half of which belong to key 0."""
     return spark.range(ROWS).selectExpr(
@@ -21,9 +20,9 @@ def skewed(spark):
     )
 
 
-def test_neighbours_and_totals_match_a_window_over_the_whole_key(skewed):
+def test_neighbours_and_totals_match_a_window_over_the_whole_key(spark):
     whole = Window.partitionBy("key").orderBy("time")
-    sliced = with_running_total(skewed, "key", "time", "value", "total")
+    sliced = with_running_total(skewed(spark), "key", "time", "value", "total")
     sliced = with_next(with_previous(sliced, "key", "time", ["value"]), "key", "time", ["value"])
     agrees = (
         F.col("previous.value").eqNullSafe(F.lag("value").over(whole))
@@ -33,20 +32,19 @@ def test_neighbours_and_totals_match_a_window_over_the_whole_key(skewed):
     assert values(sliced.select(agrees.alias("agrees")).groupBy("agrees").count()) == {(True, ROWS)}
 
 
-def test_no_task_gets_the_whole_of_a_hot_key(spark, skewed):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
-    try:
-        tasks = with_previous(skewed, "key", "time", ["value"]).groupBy(F.spark_partition_id())
-        sizes = [size for _, size in values(tasks.agg(F.count("previous")).toDF("task", "size"))]
-    finally:
-        spark.conf.unset(setting)
+def test_no_task_gets_the_whole_of_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = with_previous(skewed(session), "key", "time", ["value"])
+    tasks = rows.groupBy(F.spark_partition_id())
+    sizes = [size for _, size in values(tasks.agg(F.count("previous")).toDF("task", "size"))]
     assert max(sizes) < ROWS / 5
 
 
 @pytest.mark.parametrize("value", ["hash(time) / 7", "value % 3", "if(value < 500, NULL, value)"])
-def test_medians_stay_exact_with_few_distinct_values_in_memory(skewed, value):
-    rows = skewed.selectExpr("key", f"double({value}) AS value")
+def test_medians_stay_exact_with_few_distinct_values_in_memory(spark, value):
+    rows = skewed(spark).selectExpr("key", f"double({value}) AS value")
     found = with_median_input(rows, "key", "value").groupBy("key").agg(
         F.expr("median(median_input) <=> median(value) AS exact"),
         F.count_distinct("median_input").alias("held"),

@@ -52,13 +52,17 @@ def test_a_lost_table_is_rebuilt_from_all_snapshots(lake):
 
 def test_an_upsert_rewrites_only_the_weeks_it_touches_and_can_be_repeated(spark, tmp_path):
     draft = Warehouse(spark, tmp_path).draft()
-    incremental.upsert_element_sets(draft, element_table(spark, [element(1), element(1, at(30))]))
+    many_weeks = (element(norad, at(days)) for norad in range(20) for days in range(0, 100, 10))
+    incremental.upsert_element_sets(draft, element_table(spark, many_weeks))
+    assert draft.files(names.ELEMENT_SETS).count() == 10
     stored, again = draft.commit(), element_table(spark, [element(1, at(30), at(31), bstar=1.0)])
     for _ in range(2):
         incremental.upsert_element_sets(draft, again)
         rewritten = draft.written_since(stored, names.ELEMENT_SETS)
-        assert values(rewritten, "bstar", "first_seen_at", "last_seen_at") == {(0, at(30), at(31))}
-    assert draft[names.ELEMENT_SETS].count() == 2
+        assert values(rewritten, "norad_cat_id", "bstar", "first_seen_at", "last_seen_at") == {
+            (norad, 0, at(30), at(31 if norad == 1 else 30)) for norad in range(20)
+        }
+    assert draft[names.ELEMENT_SETS].count() == 200
 
 
 def test_appending_changes_needs_no_earlier_snapshot(spark, tmp_path):

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.plans import ingest
+from skyledger.plans.archive import manifest
 from skyledger.queries import downloads, streams
 from skyledger.sources import tables
 from skyledger.sources.download_log import DownloadLog, read_payload_files
@@ -56,7 +57,7 @@ def test_good_groups_are_kept_when_others_fail_and_a_rerun_adds_nothing(spark, l
     run = ingest.ingest_elements(offered, lake)
     assert values(run.report.drop("fetched_at")) == MIXED_REPORT
     assert (run.rows, run.failed) == (2, True)
-    assert values(lake.ingest_log.read().where("reason IS NOT NULL"), "name", "reason") == {
+    assert values(lake.ingest_logs["gp"].read().where("reason IS NOT NULL"), "name", "reason") == {
         ("unknown", "unexpected_body"),
         ("cut", "invalid_json"),
     }
@@ -68,13 +69,13 @@ def test_good_groups_are_kept_when_others_fail_and_a_rerun_adds_nothing(spark, l
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
 
 
-@pytest.mark.parametrize("broken", ["elements", "ingest_log"])
+@pytest.mark.parametrize("broken", ["snapshots", "ingest_logs"])
 def test_a_stopped_run_is_completed_by_the_next(spark, lake, monkeypatch, broken):
     catalogue = response(csv_payload(listing(1)), "satcat", source="satcat")
     offered, append = response_table(spark, [*MIXED_GROUPS, catalogue]), DownloadLog.append
 
     def failing(log, *arguments):
-        if log is getattr(lake, broken):
+        if log in getattr(lake, broken).values():
             raise OSError("storage is down")
         append(log, *arguments)
 
@@ -84,8 +85,9 @@ def test_a_stopped_run_is_completed_by_the_next(spark, lake, monkeypatch, broken
     assert [run.failed for run in ingest.ingest_all(offered, lake)] == [True, False]
     stored = values(lake.snapshot_rows(), "name", "norad_cat_id")
     assert stored == {("good", 1), ("good", 2), ("satcat", 1)}
-    assert values(lake.archive.read(), "name") == {("good",), ("empty",), ("cut",), ("satcat",)}
-    assert len(values(lake.ingest_log.read().where("result = 'written'"), "name")) == 3
+    assert values(manifest(lake), "name") == {("good",), ("empty",), ("cut",), ("satcat",)}
+    assert values(lake.ingest_logs["satcat"].read(), "result") == {("written",)}
+    assert values(lake.ingest_logs["gp"].read(), "name", "result") == {r[:2] for r in MIXED_REPORT}
 
 
 def test_each_volume_admits_its_first_good_catalogue_of_a_day(spark, lake):
@@ -108,7 +110,7 @@ def test_each_volume_admits_its_first_good_catalogue_of_a_day(spark, lake):
     assert values(report.drop("snapshot_date")) == {key + case[1:] for key, case in cases.items()}
     stored = lake.catalogue.read().groupBy("snapshot_at").count()
     assert values(stored) == {(at(0.9), 1), (at(1.3), 2), (at(2.0), 2)}
-    assert values(lake.archive.read(), "fetched_at") == {(at(t),) for t in (1.2, 1.3, 1.5, 2.0)}
+    assert values(manifest(lake), "fetched_at") == {(at(t),) for t in (1.2, 1.3, 1.5, 2.0)}
 
 
 def test_an_archive_of_gzip_files_is_read_as_responses(spark, tmp_path):

@@ -9,9 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyledger.plans.publish import compact, compare_copies
-from skyledger.session import shared_folder
+from skyledger.session import concurrently, materialized, scratch_space, shared_folder
 from skyledger.sources.download_log import read_evolving
 from skyledger.sources.lake import Lake
+from skyledger.sources.locations import Location
 from skyledger.sources.warehouse import Warehouse
 from tests.builders import at, day, element, element_table
 from tests.compare import records, values
@@ -121,6 +122,18 @@ def test_files_with_different_columns_are_matched_by_name(spark, tmp_path):
     assert found == {(day(0), 1, 2, None), (day(1), 4, None, 3)}
 
 
+def test_scratch_tables_are_removed_but_no_others(spark):
+    def files():
+        return [Location(spark, file) for file in materialized(spark.range(1)).inputFiles()]
+
+    kept = files()
+    with scratch_space(spark):
+        (temporary,) = concurrently(spark, files)
+        assert all(file.exists() for file in temporary)
+    assert all(file.exists() for file in kept)
+    assert not any(file.exists() for file in temporary)
+
+
 @pytest.mark.parametrize("setting", [None, "hdfs:///made/up"])
 def test_a_cluster_must_name_its_shared_folder(setting):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skyledger import names
+from skyledger.plans.incremental import update_history
 from skyledger.sources.lake import Lake
 from skyledger.sources.warehouse import Draft, Warehouse
 from skyledger.streaming import approaches, catalogue, elements, reentry
@@ -88,6 +89,24 @@ def test_a_day_split_over_batches_is_counted_once_despite_a_crash(spark, warehou
     }
 
 
+def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_repeat(spark, warehouse, tmp_path):
+    for norad in (1, 2):
+        replay = in_batches(spark, catalogue_table, [listing(norad)])
+        job = catalogue.maintain_latest_catalogue(replay.stream, warehouse)
+        drain(job.option("checkpointLocation", str(tmp_path / f"checkpoint{norad}")), replay)
+    assert values(warehouse.current()[names.LATEST_CATALOGUE], "norad_cat_id") == {(1,), (2,)}
+
+
+def test_a_stream_goes_on_from_the_days_that_a_batch_job_stored(spark, warehouse):
+    rows = [listing(1, at(number), owner=owner) for number, owner in enumerate("ABBCD")]
+    with warehouse.transaction() as draft:
+        update_history(draft, catalogue_table(spark, rows), today=day(2))
+    replay = in_batches(spark, catalogue_table, rows)
+    drain(catalogue.maintain_object_history(replay.stream, warehouse), replay)
+    history = warehouse.current()[names.HISTORY]
+    assert values(history, "owner", "valid_to") == {("A", day(1)), ("B", day(3)), ("C", None)}
+
+
 def test_objects_join_and_leave_the_watch_as_either_stream_advances(spark, warehouse):
     low = [element(norad, height_km=200.0) for norad in (1, 2, 3, 4)]
     tracked = in_batches(spark, element_table, low, [element(1, at(1)), element(3, at(-1), at(1))])
@@ -117,4 +136,5 @@ def test_a_response_that_comes_again_later_is_ingested_once(spark, tmp_path):
     lake = Lake(spark, tmp_path)
     drain(ingest_responses(replay.stream, lake), replay)
     assert values(lake.elements.read(), "norad_cat_id") == {(1,), (2,)}
-    assert values(lake.archive.read(), "content") == {(first["content"],), (second["content"],)}
+    archived = lake.archives["gp"].read()
+    assert values(archived, "content") == {(first["content"],), (second["content"],)}
