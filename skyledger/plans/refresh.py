@@ -57,16 +57,15 @@ def _advance(lake: Lake, settings: Settings, full_refresh: bool) -> Version:
         return lake.warehouse.current()
 
     horizon = settings.screening_start, settings.screening_hours
-    concurrently(
+    recent_elements, recent_catalogue, *_ = concurrently(
         lake.spark,
+        lambda: lake.elements.read_recent(2, F.col("source_group") == WATCHED_GROUP),
+        lambda: lake.catalogue.read_recent(1),
         lambda: screen_warehouse(draft, *horizon, settings.screening),
         lambda: build.derive(draft, settings.thresholds),
     )
     report = checks.check_warehouse(
-        draft,
-        lake.elements.read_recent(2, F.col("source_group") == WATCHED_GROUP),
-        lake.catalogue.read_recent(1),
-        settings.min_catalogue_rows,
+        draft, recent_elements, recent_catalogue, settings.min_catalogue_rows
     )
     draft.replace(names.CHECK_RESULTS, report)
     draft.state.update(settings=repr(settings), build=uuid.uuid4().hex)

@@ -38,10 +38,21 @@ STARTUP_SETTINGS = {
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings that the jobs rely on to an existing session."""
+    """Apply the runtime settings that the jobs rely on to an existing session.
+
+    A number of shuffle partitions is only chosen, from the number of cores, if none is set.
+    """
     for key, value in SETTINGS.items():
         spark.conf.set(key, value)
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = cores if _is_local(spark) else max(3 * cores, 200)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     return spark
 
 
@@ -59,7 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
     return context.getCheckpointDir()

@@ -75,6 +75,8 @@ class Version(Mapping[str, DataFrame]):
 
     def register(self) -> None:
         """Make the tables known to the session's SQL by their names."""
+        if not self.tables:
+            raise LookupError(f"nothing is published in {self.root.path}")
         for name, table in self.items():
             table.createOrReplaceTempView(name)
 

@@ -80,6 +80,12 @@ def test_a_compact_copy_replaces_the_destination_and_opens_anywhere(spark, wareh
     assert ids(moved.sql("SELECT * FROM numbers WHERE id > :least", least=3)) == [4, 5]
 
 
+def test_a_wrong_path_is_not_answered_from_another_warehouse(spark, warehouse, tmp_path):
+    warehouse.current().register()
+    with pytest.raises(LookupError, match="nothing is published"):
+        Warehouse(spark, tmp_path / "typo").current().sql("SELECT * FROM numbers")
+
+
 def test_differences_between_copies_are_counted(spark, warehouse):
     before = warehouse.current()
     with warehouse.transaction() as draft:
