@@ -167,7 +167,7 @@ _ARGUMENTS = {
     "elements": dict(help="Parquet table of element snapshots"),
     "catalogue": dict(help="Parquet table of catalogue snapshots"),
     "statement": dict(help="SQL that names the warehouse's tables"),
-    "name": dict(choices=queries.available(), metavar="name", help="one of %(choices)s"),
+    "name": dict(choices=queries.available(), metavar="name", help="one of the queries below"),
     "job": dict(choices=STREAM_JOBS, help="table to keep current"),
     "--responses": dict(help="Parquet table of captured responses to take in first"),
     "--gzip-files": dict(action="store_true", help="the responses are an archive of gzip files"),
@@ -214,6 +214,15 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], bool | None], Sequence[str]]
 }
 
 
+class _Help(argparse.ArgumentDefaultsHelpFormatter, argparse.RawDescriptionHelpFormatter):
+    """Shows default values, and keeps the line breaks in the list of queries."""
+
+
+def _query_list() -> str:
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in queries.available().items()}
+    return "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -222,7 +231,8 @@ def _parser() -> argparse.ArgumentParser:
             run.__name__.lstrip("_"),
             help=run.__doc__,
             description=run.__doc__,
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+            epilog=_query_list() if run is _query else None,
+            formatter_class=_Help,
         )
         command.set_defaults(run=run)
         for argument in arguments:

@@ -160,7 +160,10 @@ def co_moving_pairs(
 
 
 def refine(pairs: DataFrame, screening: Screening = Screening()) -> DataFrame:
-    """The encounters among rows of a pair, its ``step`` and ``ts``, and states ``a`` and ``b``."""
+    """The encounters among rows of a pair, a ``step``, and the timed states ``a`` and ``b``.
+
+    ``tca`` counts from the ``ts`` of ``a``, and ``tca_b`` from that of ``b``, should they differ.
+    """
     apart, closing = (vectors.offset("a", "b", names) for names in (POSITION, VELOCITY))
     half_step, speed = screening.step_s / 2, vectors.length(closing)
     nearest = vectors.nearest_time(apart, closing, -half_step, half_step)
@@ -172,7 +175,8 @@ def refine(pairs: DataFrame, screening: Screening = Screening()) -> DataFrame:
     return timed.select(
         "step",
         *PAIR,
-        utc.plus_seconds("ts", F.col("wait_s")).alias("tca"),
+        utc.plus_seconds("a.ts", F.col("wait_s")).alias("tca"),
+        utc.plus_seconds("b.ts", F.col("wait_s")).alias("tca_b"),
         vectors.length(vectors.advanced(apart, closing, F.col("wait_s"))).alias("miss_km"),
         "relative_speed_kms",
         (F.col("relative_speed_kms") < screening.co_moving_kms).alias("co_moving"),
@@ -207,12 +211,11 @@ def encounters(
     """One row per step and pair that passes within the threshold."""
     near = _neighbours(states, cutoffs, _swept_spans(screening)).select(
         "a.step",
-        # Reading ts from both sides keeps their columns equal, and so their shuffle shared.
-        F.coalesce("a.ts", "b.ts").alias("ts"),
         *map(F.expr, _PAIR_IN_JOIN),
-        *(F.struct([f"{side}.{name}" for name in STATE]).alias(side) for side in "ab"),
+        *(F.struct([f"{side}.{name}" for name in ("ts", *STATE)]).alias(side) for side in "ab"),
     )
-    return refine(near, screening)
+    # Reading ts on both sides, whichever is asked for, keeps them equal and their shuffle shared.
+    return refine(near.where("a.ts IS NOT NULL OR b.ts IS NOT NULL"), screening)
 
 
 def closest_per_pair(found: DataFrame) -> DataFrame:
@@ -223,7 +226,7 @@ def closest_per_pair(found: DataFrame) -> DataFrame:
     return (
         found.groupBy(*PAIR)
         .agg(
-            F.expr("min(struct(miss_km, step, tca, relative_speed_kms)) AS closest"),
+            F.expr("min(struct(miss_km, step, tca, tca_b, relative_speed_kms)) AS closest"),
             F.expr("bool_or(co_moving) AS co_moving"),
         )
         .selectExpr(*PAIR, "closest.*", "co_moving")

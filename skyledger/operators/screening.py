@@ -40,8 +40,10 @@ class ScreeningResult:
     @property
     def approaches(self) -> DataFrame:
         """One row per pair of objects that passes close, led by ``screened_at``."""
-        found = twins.for_all_twins(encounters.close_approaches(self.pairs), self.objects)
-        return found.select(F.lit(self.start).alias("screened_at"), "*")
+        pairs = twins.for_all_twins(self.pairs.where("NOT co_moving"), self.objects)
+        timed = pairs.withColumn("tca", F.expr("if(swapped, tca_b, tca)"))
+        screened_at = F.lit(self.start).alias("screened_at")
+        return encounters.close_approaches(timed).select(screened_at, "*")
 
     @property
     def summary(self) -> DataFrame:
@@ -89,10 +91,11 @@ def _with_both_states(pairs: DataFrame, models: DataFrame, micros: Column) -> Da
 def _encounters(arcs: DataFrame, models: DataFrame, windows: Windows, orbits: int) -> DataFrame:
     horizon = windows.horizon
     times = F.transform("steps", lambda step: horizon.micros(step))
+    ts = F.timestamp_micros(horizon.micros(F.col("step")))
     states = (
         _with_both_states(candidates(arcs, windows, orbits), models, times)
         .selectExpr(*PAIR, "inline(arrays_zip(steps, a, b)) AS (step, a, b)")
-        .withColumn("ts", F.timestamp_micros(horizon.micros(F.col("step"))))
+        .withColumns({side: F.col(side).withField("ts", ts) for side in "ab"})
     )
     return encounters.refine(states, windows.screening)
 

@@ -36,12 +36,16 @@ def with_both_sides(pairs: DataFrame, objects: DataFrame, column: str) -> DataFr
 
 
 def for_all_twins(pairs: DataFrame, objects: DataFrame) -> DataFrame:
-    """Each row on two leaders as a row on each twin of the one with each twin of the other."""
+    """Each row on two leaders as a row on each twin of the one with each twin of the other.
+
+    The lesser id comes first again; ``swapped`` says whether that changed the sides.
+    """
     for side in "ab":
         of_side = objects.selectExpr(f"leader AS norad_{side}", f"norad_cat_id AS twin_{side}")
         pairs = pairs.join(of_side, f"norad_{side}")
     return pairs.selectExpr(
         "least(twin_a, twin_b) AS norad_a",
         "greatest(twin_a, twin_b) AS norad_b",
+        "twin_a > twin_b AS swapped",
         "* EXCEPT (norad_a, norad_b, twin_a, twin_b)",
     )

@@ -46,7 +46,8 @@ def through_day(snapshots: DataFrame, day: date) -> DataFrame:
 
 
 def _epoch_week() -> Column:
-    return utc.period_number("epoch", utc.WEEK)
+    """Weeks since 1970. Nonsense epochs, before 1956 or after 2100, share one week at each end."""
+    return F.least(F.greatest(utc.period_number("epoch", utc.WEEK), F.lit(-730)), F.lit(6835))
 
 
 def upsert_element_sets(draft: Draft, snapshots: DataFrame) -> None:

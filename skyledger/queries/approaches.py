@@ -36,7 +36,7 @@ PROXIMITY_PAIRS_SQL = f"SELECT step, norad_a, norad_b, distance_km FROM ({NEAR_S
 
 def refine_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """The time and distance of closest approach in each step at which a pair is under 5 km."""
-    return encounters.encounters(tables.state_vectors(spark, folder))
+    return encounters.encounters(tables.state_vectors(spark, folder)).drop("tca_b")
 
 
 REFINE_ENCOUNTERS_SQL = f"""

@@ -21,7 +21,6 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Joins on an object's id meet objects with a large share of all rows. Split those
     # partitions even where that costs the following aggregation a shuffle.
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 

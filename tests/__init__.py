@@ -1 +1,5 @@
 """Tests of skyledger."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.compare")

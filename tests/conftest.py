@@ -1,22 +1,26 @@
-"""One Spark session for all tests, and the folders of sample tables."""
+"""One Spark session for all tests, the folders of input tables, and the queries' results."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
-from skyledger.session import start
-
-pytest.register_assert_rewrite("tests.compare")
+from skyledger import queries
+from skyledger.session import configure, start
+from tests.awkward import write_awkward_tables
+from tests.builders import write_tables
+from tests.compare import records
 
 
 @pytest.fixture(scope="session")
 def spark():
+    """Set up for a handful of rows, on which planning again after each stage only costs time."""
     session = start(
         SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "2")
         .config("spark.default.parallelism", "2")
-        .config("spark.driver.memory", "4g")
+        .config("spark.sql.adaptive.enabled", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -25,6 +29,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def adaptive_spark(spark):
+    """A second session that plans adaptively, as sessions do by default."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", True)
+    session.conf.set("spark.sql.shuffle.partitions", 4)
+    return configure(session)
+
+
 @pytest.fixture(scope="session")
 def tiny_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -38,3 +51,30 @@ def sample_tables():
 @pytest.fixture(scope="session")
 def large_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def folders(sample_tables, tmp_path_factory):
+    return {
+        "sample": sample_tables,
+        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="session", autouse=True)
+def results(request, adaptive_spark, folders):
+    """The future rows of the query ``name`` on the tables ``world``, for tests with those two.
+
+    Small jobs mostly wait, so these run in the background from the start.
+    """
+    available = queries.available()
+
+    def run(world, name):
+        return records(available[name](adaptive_spark, folders[world]))
+
+    tests = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    cases = ((test["world"], test["name"]) for test in tests if {"world", "name"} <= test.keys())
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
+        pool.shutdown(cancel_futures=True)

@@ -124,6 +124,18 @@ def test_an_ephemeris_is_stored(spark, story, tmp_path):
     assert spark.read.parquet(str(tmp_path / "states")).count() == 2 * 61
 
 
+def test_replaying_compacting_and_listing_unused_folders(spark, story, tmp_path, capsys):
+    assert run("replay", story.data, tmp_path) == 0
+    lake = Lake(spark, tmp_path)
+    with lake.warehouse.transaction() as draft:
+        draft.replace("replayed", lake.snapshot_rows())
+    assert run("compact", tmp_path / "warehouse", tmp_path / "warehouse") == 0
+    assert lake.warehouse.current()["replayed"].count() == 2 + 3
+    capsys.readouterr()
+    assert run("unused", tmp_path / "warehouse", "--keep", 1) == 0
+    assert capsys.readouterr().out.strip().endswith(draft.tables["replayed"]["folders"][0])
+
+
 def test_a_stream_reads_the_snapshot_store(spark, story, tmp_path):
     assert run("stream", "latest_catalogue", story.data, tmp_path) == 0
     streamed = Warehouse(spark, tmp_path).current()[names.LATEST_CATALOGUE]

@@ -50,7 +50,8 @@ def test_a_lost_table_is_rebuilt_from_all_snapshots(lake):
     assert values(draft[names.POPULATION]) == values(lake.warehouse.current()[names.POPULATION])
 
 
-def test_an_upsert_rewrites_only_the_weeks_it_touches_and_can_be_repeated(spark, tmp_path):
+def test_an_upsert_rewrites_only_the_weeks_it_touches_and_can_be_repeated(adaptive_spark, tmp_path):
+    spark = adaptive_spark
     draft = Warehouse(spark, tmp_path).draft()
     many_weeks = (element(norad, at(days)) for norad in range(20) for days in range(0, 100, 10))
     incremental.upsert_element_sets(draft, element_table(spark, many_weeks))
@@ -73,3 +74,13 @@ def test_appending_changes_needs_no_earlier_snapshot(spark, tmp_path):
     incremental.append_catalogue_changes(draft, later, day(10))
     found = values(draft[names.CATALOGUE_CHANGES], "norad_cat_id", "snapshot_date")
     assert found == {(1, day(0)), (2, day(0)), (2, day(9))}
+
+
+def test_a_late_download_renumbers_versions_and_repairing_twice_changes_nothing(spark, tmp_path):
+    draft = Warehouse(spark, tmp_path).draft()
+    rows = [listing(1, at(number), owner=owner) for number, owner in enumerate("ABAC")]
+    incremental.update_history(draft, catalogue_table(spark, [rows[0], *rows[2:]]), day(9))
+    assert values(draft[names.HISTORY], "version", "owner") == {(1, "A"), (2, "C")}
+    for _ in range(2):
+        incremental.update_history(draft, catalogue_table(spark, rows), day(9), late_since=day(1))
+        assert values(draft[names.HISTORY], "version", "owner") == {*enumerate("ABAC", start=1)}

@@ -1,7 +1,6 @@
 """Every ready-made query on sample, awkward and empty tables, against its SQL where it has one."""
 
 import sys
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -18,10 +17,9 @@ from skyledger.queries import (
     streams,
     warehouses,
 )
-from tests.awkward import write_awkward_tables
 from tests.brute_force import parse_responses, scalars
 from tests.builders import INPUT_TABLES, write_tables
-from tests.compare import ask_duckdb, assert_same_rows, records
+from tests.compare import ask_duckdb, assert_same_rows
 
 QUERIES = queries.available()
 
@@ -72,29 +70,6 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def folders(sample_tables, tmp_path_factory):
-    return {
-        "sample": sample_tables,
-        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The selected cases' results. Small queries mostly wait, so several run side by side."""
-
-    def run(world, name):
-        return records(QUERIES[name](spark, folders[world]))
-
-    items = (item for item in request.session.items if item.path == request.path)
-    cases = ((item.callspec.params["world"], item.callspec.params["name"]) for item in items)
-    with ThreadPoolExecutor(6) as pool:
-        yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
-        pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize(("world", "name"), CASES)
 def test_query_runs_and_agrees_with_its_sql(results, folders, world, name):
     found = results[world, name].result()

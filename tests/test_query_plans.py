@@ -45,8 +45,8 @@ def test_the_newest_row_is_chosen_before_the_shuffle_too(spark, tiny_tables, pla
     assert "row_number(), 1, Partial" in plan
 
 
-def test_both_sides_of_the_grid_join_share_one_shuffle(spark, sample_tables, plan_of):
-    found = queries.available()["refine_encounters"](spark, sample_tables)
+def test_both_sides_of_the_grid_join_share_one_shuffle(adaptive_spark, sample_tables, plan_of):
+    found = queries.available()["refine_encounters"](adaptive_spark, sample_tables)
     found.collect()
     assert re.search(r"ReusedExchange.*\nOutput.*_cell", plan_of(found))
 

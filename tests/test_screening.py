@@ -163,9 +163,11 @@ def test_encounters_at_their_limits(spark):
 
 
 def test_a_huge_docked_complex_is_searched_as_one_object(spark):
-    docked = [state(norad, step) for norad in range(10, 30_010) for step in (0, 1)]
-    visitor = state(5, 1, (7001.0, 0.0, 0.0), (0.0, -7.5, 0.0))
-    result = screening.screen_states(state_table(spark, [*docked, visitor]))
+    docked = state_table(spark, [state(0, 0), state(0, 1)]).withColumn(
+        "norad_cat_id", F.explode(F.expr("sequence(10L, 30009L)"))
+    )
+    visitor = state_table(spark, [state(5, 1, (7001.0, 0.0, 0.0), (0.0, -7.5, 0.0))])
+    result = screening.screen_states(docked.union(visitor))
     assert result.pairs.count() == 1
     assert values(result.approaches, *PAIR) == {(5, norad) for norad in range(10, 30_010)}
     assert values(result.summary) == {
@@ -173,6 +175,12 @@ def test_a_huge_docked_complex_is_searched_as_one_object(spark):
     }
 
 
+def test_each_twins_pass_is_timed_by_the_object_with_the_lesser_id(spark):
+    visitor = state(2, 0, (7001.0, 0.0, 0.0), (0.0, -7.5, 0.0)) | {"ts": at(seconds=3)}
+    result = screening.screen_states(state_table(spark, [state(1), visitor, state(3)]))
+    assert values(result.approaches, *PAIR, "tca") == {(1, 2, START), (2, 3, at(seconds=3))}
+
+
 def test_splitting_crowded_cells_neither_loses_nor_repeats_a_pair(spark):
     draw = random.Random(3).uniform
     places = [draw(-1, 1) if norad < 150 else draw(-60, 60) for norad in range(250)]

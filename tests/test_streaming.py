@@ -41,13 +41,15 @@ def in_batches(spark, table, *batches):
     return replay
 
 
-def drain_with_a_crash(monkeypatch, job, replay, after_version):
+def drain_with_a_crash(monkeypatch, warehouse, job, replay, after_version):
     """Stop right after a commit, before Spark has noted the batch as done, and start again."""
     commit = Draft.commit
 
     def commit_and_crash(draft):
-        if commit(draft).number == after_version:
+        version = commit(draft)
+        if (version.root, version.number) == (warehouse.root, after_version):
             raise OSError("the machine is gone")
+        return version
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is gone"):
         patch.setattr(Draft, "commit", commit_and_crash)
@@ -69,7 +71,7 @@ def test_alerts_are_neither_repeated_after_a_crash_nor_taken_back(spark, warehou
     again = first[1] | {"snapshot_at": at(3)}
     replay = in_batches(spark, element_table, first, [late, newer, again])
     job = elements.raise_manoeuvre_alerts(replay.stream, warehouse)
-    drain_with_a_crash(monkeypatch, job, replay, after_version=1)
+    drain_with_a_crash(monkeypatch, warehouse, job, replay, after_version=1)
     alerts = warehouse.current()[elements.ALERTS]
     assert values(alerts, "prev_epoch", "epoch", "alerted_at", "change_type") == {
         (at(0), at(2), at(2), "raise"),
@@ -82,7 +84,7 @@ def test_a_day_split_over_batches_is_counted_once_despite_a_crash(spark, warehou
     rest = [listing(3, at(0.2)), listing(1, at(0.7), object_type="DEB"), listing(1, at(1))]
     replay = in_batches(spark, catalogue_table, morning, rest)
     job = catalogue.maintain_orbit_population(replay.stream, warehouse)
-    drain_with_a_crash(monkeypatch, job, replay, after_version=2)
+    drain_with_a_crash(monkeypatch, warehouse, job, replay, after_version=2)
     assert values(warehouse.current()[names.POPULATION]) == {
         (day(0), "PAY", "LEO", 2),
         (day(0), "DEB", "LEO", 1),
