@@ -38,7 +38,9 @@ _SCHEMA = pa.schema(
     | dict.fromkeys(_GEOMETRY, pa.float32())
 )
 
+# Beyond this, even circular orbits stray tens of kilometres from their lines.
 _LONGEST_WINDOW_S = 720
+
 _ARCS_PER_TASK = 200_000
 
 # An orbit is propagated to this many times in a window. It is smooth on that scale, so twice its
@@ -147,7 +149,7 @@ def _as_points(positions: np.ndarray, seconds: np.ndarray, windows: Windows) ->
     return np.vstack([middle, 0 * middle, reach, radius - search_km, radius + search_km])
 
 
-def _rows(ids, first_step, last_step, error, geometry: np.ndarray) -> pa.RecordBatch:
+def _rows(ids, first_step, last_step, geometry: np.ndarray, error=0) -> pa.RecordBatch:
     *line, reach, inner, outer = geometry
     reach = reach + np.minimum(outer, _FARTHEST_KM) * _FLOAT_ERROR
     values = np.float32([*line, reach, inner * (1 - _FLOAT_ERROR), outer * (1 + _FLOAT_ERROR)])
@@ -155,11 +157,10 @@ def _rows(ids, first_step, last_step, error, geometry: np.ndarray) -> pa.RecordB
     return pa.record_batch([ids, first_step, last_step, errors, *values], _SCHEMA)
 
 
-def _block_arcs(block: pa.RecordBatch, windows: Windows) -> list[pa.RecordBatch]:
-    horizon, size = windows.horizon, windows.size
-    ids, models = block["norad_cat_id"].to_numpy(), block["model"]
+def _sampled_lines(models: pa.StructArray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """The geometry of each orbit in each window, and whether the orbit is calm enough for it."""
     seconds = np.linspace(-windows.half_s, windows.half_s, _SAMPLES)
-    middles = horizon.micros(np.arange(windows.count) * size + (size - 1) / 2)
+    middles = windows.horizon.micros((np.arange(windows.count) + 0.5) * windows.size - 0.5)
     unseen_dip = (_FASTEST_RATE * (seconds[1] - seconds[0])) ** 2 / 8
     states, errors = sgp4.propagate(models, (middles[:, None] + seconds * 1e6).ravel(), unseen_dip)
     lines = _fit_lines(states.reshape(6, -1, _SAMPLES).transpose(0, 2, 1).copy(), seconds, windows)
@@ -170,32 +171,40 @@ def _block_arcs(block: pa.RecordBatch, windows: Windows) -> list[pa.RecordBatch]
         & (outer <= _FARTHEST_KM)
         & (_norm(drift) <= MAX_CLOSING_KMS * windows.half_s)
     )
+    return lines, calm
+
+
+def _block_arcs(block: pa.RecordBatch, windows: Windows) -> Iterator[pa.RecordBatch]:
+    horizon, size = windows.horizon, windows.size
+    ids, models = block["norad_cat_id"].to_numpy(), block["model"]
+    lines, calm = _sampled_lines(models, windows)
     orbit, window = np.divmod(np.arange(calm.size), windows.count)
 
-    # Where an orbit is about to fail, or is erratic, every step is propagated and stands alone.
+    # Where an orbit is about to fail, or is erratic, every step is propagated. That shows at which
+    # step each orbit ends.
     rough, steps = orbit[~calm], window[~calm, None] * size + np.arange(size)
     states, errors = sgp4.propagate(models.take(rough), horizon.micros(steps))
     end = np.full(len(ids), horizon.steps)
     np.minimum.at(end, rough, np.where(errors != 0, steps, horizon.steps).min(axis=1))
-    row, at = np.nonzero((steps < end[rough, None]) & np.isfinite(states).all(axis=0))
-    points = _as_points(states[:3, row, at], (at - (size - 1) / 2) * horizon.step_s, windows)
-    failed, when = np.nonzero((steps == end[rough, None]) & (steps < horizon.steps))
-    nowhere = np.zeros((len(_GEOMETRY), len(failed)))
 
     first, last = window * size, np.minimum((window + 1) * size, end[orbit]) - 1
     whole = calm & (first <= last)
-    return [
-        _rows(ids[orbit[whole]], first[whole], last[whole], 0, lines[:, whole]),
-        _rows(ids[rough[row]], steps[row, at], steps[row, at], 0, points),
-        _rows(ids[rough[failed]], *[steps[failed, when]] * 2, errors[failed, when], nowhere),
-    ]
+    yield _rows(ids[orbit[whole]], first[whole], last[whole], lines[:, whole])
+
+    row, at = np.nonzero((steps < end[rough, None]) & np.isfinite(states).all(axis=0))
+    points = _as_points(states[:3, row, at], (at - (size - 1) / 2) * horizon.step_s, windows)
+    yield _rows(ids[rough[row]], steps[row, at], steps[row, at], points)
+
+    row, at = np.nonzero((steps == end[rough, None]) & (steps < horizon.steps))
+    nowhere = np.zeros((len(_GEOMETRY), len(row)))
+    yield _rows(ids[rough[row]], steps[row, at], steps[row, at], nowhere, errors[row, at])
 
 
 def _arc_rows(windows: Windows, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, windows.count * _SAMPLES):
         with np.errstate(all="ignore"):
-            found = _block_arcs(block, windows)
-        yield pa.concat_batches(found)
+            rows = pa.concat_batches(_block_arcs(block, windows))
+        yield rows
 
 
 def orbit_arcs(models: DataFrame, windows: Windows) -> DataFrame:

@@ -29,7 +29,8 @@ class ScreeningResult:
     """The closest encounter of each pair of leaders, and the objects that they stand for.
 
     Each of the ``objects`` has its ``leader`` and number of ``twins``, and says whether it ever
-    ``flew`` and whether it was ``skipped`` from the start or after an error.
+    ``flew`` and whether it was ``skipped`` from the start or after an error. A screening
+    of elements also gives each screened object's SGP4 model.
     """
 
     start: Column | datetime
@@ -117,7 +118,7 @@ def screen(
     orbits, horizon = models.count(), Horizon(start, hours, screening.step_s)
     windows = Windows.suited_to(orbits, horizon, screening)
     arcs = orbit_arcs(spread(models, orbits, horizon), windows)
-    arcs = materialized(arcs, {"parquet.enable.dictionary": False})
+    arcs = materialized(arcs, {"parquet.enable.dictionary": False})  # no two values are alike
     pairs = materialized(encounters.closest_per_pair(_encounters(arcs, models, windows, orbits)))
 
     fates = arcs.groupBy(F.col("norad_cat_id").alias("leader")).agg(

@@ -24,7 +24,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# These can only be set when a session starts. They save time and change no result.
+# For the sessions that this package starts itself. They save time and change no result.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
