@@ -15,7 +15,16 @@ from skyledger import names, queries, schemas, session
 from skyledger.operators.encounters import Screening
 from skyledger.operators.manoeuvres import Thresholds
 from skyledger.operators.quality import MIN_CATALOGUE_ROWS
-from skyledger.plans import archive, build, checks, conjunctions, export, ingest, publish, refresh
+from skyledger.plans import (
+    archive,
+    build,
+    checks,
+    compaction,
+    conjunctions,
+    export,
+    ingest,
+    refresh,
+)
 from skyledger.sources.download_log import read_payload_files
 from skyledger.sources.lake import Lake
 from skyledger.sources.warehouse import Warehouse
@@ -107,8 +116,8 @@ def _check(spark: SparkSession, args: Namespace) -> bool:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Copy a warehouse into few sorted files, in another folder or in its own."""
     original = Warehouse(spark, args.warehouse).current()
-    copy = publish.compact(spark, args.warehouse, args.destination)
-    _deliver(publish.compare_copies(original, copy), args)
+    copy = compaction.compact(spark, args.warehouse, args.destination)
+    _deliver(compaction.compare_copies(original, copy), args)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
-from skyledger.operators.elements import element_sets
 from skyledger.operators.medians import with_median_input
 from skyledger.operators.sequences import with_previous, with_running_total
 from skyledger.session import materialized
@@ -88,16 +87,16 @@ def orbit_changes(sets: DataFrame, limits: Thresholds = Thresholds()) -> DataFra
 
 
 def changes_since(
-    snapshots: DataFrame, start: datetime, limits: Thresholds = Thresholds()
+    sets: DataFrame, start: Column | datetime, limits: Thresholds = Thresholds()
 ) -> DataFrame:
     """The manoeuvres with an epoch from ``start`` on.
 
     Only the longest allowed gap before that can hold a set to compare with, so the rest of the
     history is filtered out in the scan.
     """
-    earliest = start - timedelta(days=limits.max_gap_days, minutes=1)
-    sets = element_sets(snapshots.where(F.col("epoch") >= earliest), INPUT_COLUMNS)
-    return orbit_changes(sets, limits).where(F.col("epoch") >= start)
+    epoch = F.col("epoch")
+    earliest = utc.shifted(start, -timedelta(days=limits.max_gap_days, minutes=1))
+    return orbit_changes(sets.where(epoch >= earliest), limits).where(epoch >= start)
 
 
 def campaigns(changes: DataFrame, max_pause: timedelta = timedelta(hours=72)) -> DataFrame:

@@ -6,7 +6,6 @@ A rebuild is the same load on an empty draft, so both always give the same table
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict
 from datetime import date
 from functools import partial
 
@@ -19,7 +18,7 @@ from skyledger.operators import decay, objects
 from skyledger.operators.catalogue import object_history
 from skyledger.operators.encounters import named_approaches
 from skyledger.operators.frames import labelled_union
-from skyledger.operators.manoeuvres import Thresholds, orbit_changes
+from skyledger.operators.manoeuvres import Thresholds
 from skyledger.plans import incremental
 from skyledger.session import concurrently
 from skyledger.sources.warehouse import Draft
@@ -102,19 +101,12 @@ def derive(draft: Draft, limits: Thresholds = Thresholds()) -> None:
     concurrently(
         draft.root.spark,
         objects_and_watch,
-        lambda: draft.replace(names.ORBIT_CHANGES, orbit_changes(sets, limits)),
+        lambda: incremental.rebuild_orbit_changes(draft, limits),
         lambda: draft.replace(names.HISTORY, object_history(changes)),
         lambda: draft.replace(names.REENTRIES, decay.reentries(latest, changes)),
         lambda: draft.replace(names.LAUNCHES, objects.launches_by_year(latest)),
         lambda: draft.replace(names.OWNERS, objects.owners_in_orbit(latest)),
     )
-    draft.state["thresholds"] = asdict(limits)
-
-
-def is_derived(draft: Draft, limits: Thresholds) -> bool:
-    """Whether the derived tables all exist and were built with these thresholds."""
-    same_limits = draft.state.get("thresholds") == asdict(limits)
-    return same_limits and all(map(draft.is_intact, names.DERIVED))
 
 
 def advance(
@@ -125,7 +117,11 @@ def advance(
     limits: Thresholds = Thresholds(),
 ) -> bool:
     """Load and derive. Returns False, having written nothing, if the tables were up to date."""
-    outdated = load(draft, elements, catalogue, today) or not is_derived(draft, limits)
+    outdated = (
+        load(draft, elements, catalogue, today)
+        or not incremental.has_orbit_changes(draft, limits)
+        or not all(map(draft.is_intact, names.DERIVED))
+    )
     if outdated:
         derive(draft, limits)
     return outdated

@@ -7,6 +7,7 @@ caller commits it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import asdict
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +16,18 @@ from pyspark.sql import functions as F
 from skyledger import names
 from skyledger.functions import utc
 from skyledger.operators import catalogue, elements
+from skyledger.operators.manoeuvres import Thresholds, changes_since, orbit_changes
 from skyledger.operators.population import orbit_population
 from skyledger.sources.warehouse import Draft
 
 _BEFORE_ANY_SNAPSHOT = "1900-01-01"
 _UNGATHERED_WEEKS = 8
 
+# Keys of the state: the oldest epoch loaded since manoeuvres were last looked for, and the
+# thresholds that were used then.
+_UNCOMPARED = f"{names.ORBIT_CHANGES}.outdated_from"
+_THRESHOLDS = f"{names.ORBIT_CHANGES}.thresholds"
+
 
 def newer_than(snapshots: DataFrame, mark: datetime | None) -> DataFrame:
     """The rows downloaded strictly after ``mark``, or all without one.
@@ -52,7 +59,10 @@ def _epoch_week() -> Column:
 
 def upsert_element_sets(draft: Draft, snapshots: DataFrame) -> None:
     """Merge snapshots into the element sets, rewriting only the weeks of epochs they touch."""
-    weeks = snapshots.agg(F.collect_set(_epoch_week())).first()[0]
+    touched = snapshots.agg(F.collect_set(_epoch_week()), F.unix_micros(F.min("epoch")))
+    weeks, oldest = touched.first()
+    if weeks:
+        draft.state[_UNCOMPARED] = min(oldest, draft.state.get(_UNCOMPARED, oldest))
 
     def gathered(sets: DataFrame) -> DataFrame:
         # Every task writes a file for each of its weeks, so many weeks are first brought together.
@@ -71,6 +81,23 @@ def upsert_element_sets(draft: Draft, snapshots: DataFrame) -> None:
         )
 
 
+def has_orbit_changes(draft: Draft, limits: Thresholds) -> bool:
+    """Whether the manoeuvres are stored, and were found with these thresholds."""
+    return draft.is_intact(names.ORBIT_CHANGES) and draft.state.get(_THRESHOLDS) == asdict(limits)
+
+
+def rebuild_orbit_changes(draft: Draft, limits: Thresholds) -> None:
+    """Rebuild the table of manoeuvres. Those before the oldest newly loaded set still hold."""
+    sets, outdated_from = draft[names.ELEMENT_SETS], draft.state.pop(_UNCOMPARED, None)
+    if not has_orbit_changes(draft, limits):
+        draft.replace(names.ORBIT_CHANGES, orbit_changes(sets, limits))
+        draft.state[_THRESHOLDS] = asdict(limits)
+    elif outdated_from is not None:
+        start = F.timestamp_micros(F.lit(outdated_from))
+        earlier = draft[names.ORBIT_CHANGES].where(F.col("epoch") < start)
+        draft.replace(names.ORBIT_CHANGES, earlier.unionByName(changes_since(sets, start, limits)))
+
+
 def upsert_latest_catalogue(draft: Draft, snapshots: DataFrame) -> None:
     """Merge snapshots into the table of each object's newest catalogue row."""
     if names.LATEST_CATALOGUE in draft:

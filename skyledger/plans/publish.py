@@ -1,26 +1,22 @@
-"""Handing a warehouse to readers: the release gate and the compact copy."""
+"""Publishing a warehouse in place, one version at a time and only if it is sound."""
 
 from __future__ import annotations
 
-import math
 import operator
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import names
 from skyledger.operators import quality
 from skyledger.operators.catalogue import OBJECT_TYPES
-from skyledger.operators.frames import overall, small_table, union_all
+from skyledger.operators.frames import overall
 from skyledger.plans import build, checks
 from skyledger.session import concurrently
-from skyledger.sources.warehouse import Draft, Version, Warehouse
-
-FILE_BYTES = 128 * 2**20
+from skyledger.sources.warehouse import Version, Warehouse
 
 
 @dataclass(frozen=True)
@@ -81,66 +77,3 @@ def publish_if_sound(
         candidate.state["run_date"] = today.isoformat()
         candidate.commit()
     return faults
-
-
-def _compact_table(source: Version, copy: Draft, name: str, file_bytes: int) -> None:
-    table = source[name]
-    files, size = source.files(name).selectExpr("count(*)", "sum(length)").first()
-    if not files:
-        copy.create(name, table.schema)
-        return
-    # Tables lead with their keys. Ranges of those split even a single object's rows evenly,
-    # compress well, and let readers skip files.
-    order = table.columns[:4]
-    ranges = table.repartitionByRange(min(files, math.ceil(size / file_bytes)), *order)
-    copy.replace(name, ranges.sortWithinPartitions(*order))
-
-
-def compact(
-    spark: SparkSession, source: str, destination: str, file_bytes: int = FILE_BYTES
-) -> Version:
-    """Copy every table of a warehouse into few sorted files, replacing the destination's tables."""
-    original = Warehouse(spark, source).current()
-    copy = Warehouse(spark, destination).draft(from_scratch=True)
-    concurrently(
-        spark, *(partial(_compact_table, original, copy, name, file_bytes) for name in original)
-    )
-    copy.state.update(original.state)
-    return copy.commit()
-
-
-def _fingerprints(table: DataFrame) -> DataFrame:
-    """A 96-bit checksum of each row. Hashes skip nulls, so where those are is hashed as well."""
-    parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in table.columns)
-    return table.selectExpr(f"xxhash64({parts}) AS long_hash", f"hash({parts}) AS short_hash")
-
-
-def compare_copies(source: Version, copy: Version) -> DataFrame:
-    """Per table: the copy's rows, the rows that only one side has, and files and bytes of both."""
-
-    def of_both(read: Callable[[Version, str], DataFrame]) -> DataFrame:
-        return union_all(
-            read(side, name).selectExpr(f"'{name}' AS table_name", f"{side is copy} AS copied", "*")
-            for name in source
-            for side in (source, copy)
-        )
-
-    rows = (
-        of_both(lambda side, name: _fingerprints(side[name]))
-        .groupBy("table_name", "long_hash", "short_hash")
-        .agg(F.expr("count_if(copied) AS in_copy"), F.expr("count_if(NOT copied) AS in_source"))
-    )
-    listed = small_table(source.root.spark, zip(source), "table_name string")
-    return (
-        union_all([listed, rows, of_both(Version.files)], fill_missing=True)
-        .groupBy("table_name")
-        .agg(
-            F.expr("sum(in_copy) AS row_count"),
-            F.expr("sum(abs(in_copy - in_source)) AS rows_differing"),
-            F.expr("count_if(NOT copied) AS files_before"),
-            F.expr("count_if(copied) AS files_after"),
-            F.expr("sum(length) FILTER (WHERE NOT copied) AS bytes_before"),
-            F.expr("sum(length) FILTER (WHERE copied) AS bytes_after"),
-        )
-        .fillna(0)
-    )

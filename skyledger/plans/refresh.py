@@ -15,8 +15,8 @@ from skyledger.operators.manoeuvres import Thresholds
 from skyledger.operators.quality import MIN_CATALOGUE_ROWS, WATCHED_GROUP
 from skyledger.operators.screening import screen_states
 from skyledger.plans import build, checks, ingest
+from skyledger.plans.compaction import compact
 from skyledger.plans.conjunctions import screen_warehouse
-from skyledger.plans.publish import compact
 from skyledger.session import concurrently, materialized, scratch_space
 from skyledger.sources import tables
 from skyledger.sources.lake import Lake

@@ -18,6 +18,10 @@ def _unnamed_sets(spark: SparkSession, folder: str) -> DataFrame:
     return elements.element_sets(tables.element_snapshots(spark, folder), ["inclination"])
 
 
+def _named_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return elements.element_sets(tables.element_snapshots(spark, folder), manoeuvres.INPUT_COLUMNS)
+
+
 def element_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """How each object's orbit size and inclination changed from one element set to the next."""
     return manoeuvres.element_deltas(_unnamed_sets(spark, folder))
@@ -47,8 +51,7 @@ FROM ({COMPARED_SETS_SQL}) WHERE prev_epoch IS NOT NULL
 
 def orbit_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every orbit raise, deliberate lowering and plane change."""
-    snapshots = tables.element_snapshots(spark, folder)
-    return manoeuvres.orbit_changes(elements.element_sets(snapshots, manoeuvres.INPUT_COLUMNS))
+    return manoeuvres.orbit_changes(_named_sets(spark, folder))
 
 
 ORBIT_CHANGES_SQL = f"""
@@ -63,9 +66,8 @@ def manoeuvres_this_week(
     spark: SparkSession, folder: str, now: datetime | None = None
 ) -> DataFrame:
     """The manoeuvres since a week before ``now``, by default the newest download, newest first."""
-    snapshots = tables.element_snapshots(spark, folder)
-    start = (now or newest_time(snapshots)) - utc.WEEK
-    return reports.manoeuvre_list(manoeuvres.changes_since(snapshots, start))
+    start = (now or newest_time(tables.element_snapshots(spark, folder))) - utc.WEEK
+    return reports.manoeuvre_list(manoeuvres.changes_since(_named_sets(spark, folder), start))
 
 
 MANOEUVRES_THIS_WEEK_SQL = f"""
@@ -77,8 +79,8 @@ ORDER BY epoch DESC, norad_cat_id
 
 
 def _last_week_of_changes(spark: SparkSession, folder: str) -> DataFrame:
-    snapshots = tables.element_snapshots(spark, folder)
-    return manoeuvres.changes_since(snapshots, reports.last_week_start(snapshots))
+    start = reports.last_week_start(tables.element_snapshots(spark, folder))
+    return manoeuvres.changes_since(_named_sets(spark, folder), start)
 
 
 def weekly_change_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,6 +105,6 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     in_this_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=16) as pool:
         futures = [pool.submit(copy_context().run, in_this_session(action)) for action in actions]
         return [future.result() for future in futures]

@@ -62,6 +62,10 @@ class Location:
         entries = self._glob(pattern)
         return entries[-1].getPath().getName() if entries else None
 
+    def usage(self) -> tuple[int, int]:
+        """The number of data files in this folder, and the bytes that it takes up."""
+        return len(self._glob("[!_.]*")), self._system.getContentSummary(self._path).getLength()
+
     def _glob(self, pattern: str) -> Sequence[JavaObject]:
         return self._system.globStatus((self / pattern)._path) or []
 

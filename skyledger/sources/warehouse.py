@@ -27,6 +27,10 @@ from skyledger.sources.locations import Location
 _PART = "part"
 
 
+def _unused_name(table: str) -> str:
+    return f"tables/{table}/{uuid.uuid4().hex}"
+
+
 @dataclass(eq=False)
 class Version(Mapping[str, DataFrame]):
     """The tables of one version by name, and the small ``state`` that its job left with them."""
@@ -39,7 +43,7 @@ class Version(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"no table {name} in version {self.number} of {self.root.path}")
-        return self._read(name, self._folders(name))
+        return self.read(name, self.folders(name))
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -50,25 +54,27 @@ class Version(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
-    def _folders(self, name: str) -> list[str]:
+    def folders(self, name: str) -> list[str]:
+        """The relative paths of a table's folders. None is ever changed or used twice."""
         return self.tables[name]["folders"] if name in self else []
 
-    def _read(self, name: str, folders: Collection[str]) -> DataFrame:
+    def read(self, name: str, folders: Collection[str]) -> DataFrame:
+        """The rows of a table that are in some of its folders."""
         spark, schema = self.root.spark, StructType.fromJson(self.tables[name]["schema"])
         paths = [(self.root / folder).path for folder in folders]
         return spark.read.schema(schema).parquet(*paths) if paths else empty(spark, schema)
 
     def written_since(self, earlier: Version, name: str) -> DataFrame:
         """The rows of a table that were appended or rewritten after an ``earlier`` version."""
-        return self._read(name, sorted({*self._folders(name)} - {*earlier._folders(name)}))
+        return self.read(name, sorted({*self.folders(name)} - {*earlier.folders(name)}))
 
     def is_intact(self, name: str) -> bool:
         """Whether the table is listed and all its folders still exist."""
-        return name in self and all((self.root / folder).exists() for folder in self._folders(name))
+        return name in self and all((self.root / folder).exists() for folder in self.folders(name))
 
     def files(self, name: str) -> DataFrame:
         """The ``length`` in bytes of each of the table's data files, none of which is opened."""
-        spark, paths = self.root.spark, [(self.root / path).path for path in self._folders(name)]
+        spark, paths = self.root.spark, [(self.root / path).path for path in self.folders(name)]
         if not paths:
             return empty(spark, StructType().add("length", "long"))
         return spark.read.load(paths, "binaryFile").select("length")
@@ -89,21 +95,26 @@ class Version(Mapping[str, DataFrame]):
 class Draft(Version):
     """The next version. Its writes can be read back at once; others see them after ``commit``."""
 
+    def new_folder(self, name: str, rows: DataFrame, in_place_of: str = "") -> str:
+        """Write rows to a folder that no table has yet, as the same part as ``in_place_of``."""
+        _, *part = in_place_of.partition(f"/{_PART}=")
+        folder = _unused_name(name) + "".join(part)
+        rows.write.parquet((self.root / folder).path, compression="zstd")
+        return folder
+
+    def define(self, name: str, schema: StructType, folders: list[str]) -> None:
+        """Make these folders the table ``name``."""
+        self.tables[name] = {"schema": schema.jsonValue(), "folders": folders}
+
     def _write(self, name: str, rows: DataFrame, kept: list[str], part: Column | None) -> None:
-        folder = f"tables/{name}/{uuid.uuid4().hex}"
-        target = self.root / folder
         if part is None:
-            rows.write.parquet(target.path, compression="zstd")
-            written = [folder]
+            written = [self.new_folder(name, rows)]
         else:
-            parted = rows.withColumn(_PART, part)
-            parted.write.parquet(target.path, partitionBy=_PART, compression="zstd")
-            written = [f"{folder}/{entry}" for entry in target.names()]
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
-
-    def create(self, name: str, schema: StructType) -> None:
-        """Make ``name`` an empty table."""
-        self.tables[name] = {"schema": schema.jsonValue(), "folders": []}
+            folder = _unused_name(name)
+            writer = rows.withColumn(_PART, part).write.partitionBy(_PART)
+            writer.parquet((self.root / folder).path, compression="zstd")
+            written = [f"{folder}/{entry}" for entry in (self.root / folder).names()]
+        self.define(name, rows.schema, kept + written)
 
     def replace(self, name: str, rows: DataFrame, part: Column | None = None) -> None:
         """Make ``rows`` the whole table, in one folder per value of ``part`` if that is given."""
@@ -111,7 +122,7 @@ class Draft(Version):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` without touching the stored ones."""
-        self._write(name, rows, self._folders(name), None)
+        self._write(name, rows, self.folders(name), None)
 
     def rewrite_parts(
         self,
@@ -125,9 +136,9 @@ class Draft(Version):
         Rows that were stored without parts may belong to any, so they are always included.
         """
         labels = {f"{_PART}={value}" for value in values}
-        folders = self._folders(name)
+        folders = self.folders(name)
         kept = [f for f in folders if f"/{_PART}=" in f and f.rpartition("/")[2] not in labels]
-        self._write(name, update(self._read(name, sorted({*folders} - {*kept}))), kept, part)
+        self._write(name, update(self.read(name, sorted({*folders} - {*kept}))), kept, part)
 
     def commit(self) -> Version:
         """Publish the draft. Fails if another job has published since the draft was opened."""

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import names
+from skyledger.operators.manoeuvres import Thresholds
 from skyledger.plans import build, incremental
 from skyledger.queries.warehouses import TABLES_SQL
 from skyledger.sources import tables
@@ -66,6 +67,20 @@ def test_an_upsert_rewrites_only_the_weeks_it_touches_and_can_be_repeated(adapti
     assert draft[names.ELEMENT_SETS].count() == 200
 
 
+def test_a_late_set_changes_the_manoeuvres_around_it_and_new_thresholds_all(spark, tmp_path):
+    draft = Warehouse(spark, tmp_path).draft()
+
+    def load(heights, limits=Thresholds()):
+        rows = (element(1, at(number), height_km=height) for number, height in heights.items())
+        incremental.upsert_element_sets(draft, element_table(spark, rows))
+        incremental.rebuild_orbit_changes(draft, limits)
+        return values(draft[names.ORBIT_CHANGES], "prev_epoch", "epoch")
+
+    assert load({0: 500, 1: 501, 20: 501, 23: 503}) == {(at(0), at(1)), (at(20), at(23))}
+    assert load({22: 503}) == {(at(0), at(1)), (at(20), at(22))}
+    assert load({}, Thresholds(raise_km=1.5)) == {(at(20), at(22))}
+
+
 def test_appending_changes_needs_no_earlier_snapshot(spark, tmp_path):
     draft = Warehouse(spark, tmp_path).draft()
     first = catalogue_table(spark, [listing(1), listing(2)])

@@ -1,10 +1,9 @@
 """Classifying and parsing responses. The damaged payloads here are made up for the tests."""
 
 import json
+from itertools import product
 
 import pytest
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
 
 from skyledger.sources import catalogue_csv, element_json, responses, tables
 from tests import brute_force
@@ -172,15 +171,11 @@ def test_one_fault_rejects_a_whole_csv_payload(spark):
     }
 
 
-@settings(max_examples=3, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-@given(st.randoms(use_true_random=True))
-def test_quoting_agrees_with_the_csv_module_on_any_text(spark, random):
-    def cell():
-        return "".join(random.choices(['"', '"', '""', ",", "\n", "\r\n", " ", "a", "é"], k=4))
-
-    quoted = (random.choice([cell(), f'"{cell()}"']) for _ in range(300))
-    bodies = [lines(LINE.replace("SITE", text), LINE) for text in quoted]
-    faults_by_name(spark, "satcat", {str(number): body for number, body in enumerate(bodies)})
+def test_quoting_agrees_with_the_csv_module_on_every_short_text(spark):
+    cells = map("".join, product(['"', ",", "\n", "\r\n", " ", "é"], repeat=4))
+    payloads = {repr(cell): lines(LINE.replace("SITE", cell), LINE) for cell in cells}
+    rows, faults = faults_by_name(spark, "satcat", payloads)
+    assert rows and faults
 
 
 @pytest.mark.parametrize("source", ["gp", "satcat"])

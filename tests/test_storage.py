@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from skyledger.plans.publish import compact, compare_copies
+from skyledger.plans.compaction import compact, compare_copies
 from skyledger.session import concurrently, materialized, scratch_space, shared_folder
 from skyledger.sources.download_log import read_evolving
 from skyledger.sources.lake import Lake
@@ -80,6 +80,19 @@ def test_a_compact_copy_replaces_the_destination_and_opens_anywhere(spark, wareh
     assert ids(moved.sql("SELECT * FROM numbers WHERE id > :least", least=3)) == [4, 5]
 
 
+def test_large_folders_are_copied_only_once_and_stay_parts(spark, warehouse, tmp_path):
+    def published():
+        return compact(spark, warehouse.root.path, str(tmp_path / "copy"), file_bytes=1)
+
+    first = published()
+    with warehouse.transaction() as draft:
+        draft.rewrite_parts("numbers", F.col("id") % 3, [1], lambda rows: rows.where("id > 1"))
+    second = published()
+    assert ids(second["numbers"]) == [0, 2, 3, 4, 5]
+    assert ids(second.written_since(first, "numbers")) == [4]
+    assert {folder[-6:] for folder in second.folders("numbers")} == {"part=0", "part=1", "part=2"}
+
+
 def test_a_wrong_path_is_not_answered_from_another_warehouse(spark, warehouse, tmp_path):
     warehouse.current().register()
     with pytest.raises(LookupError, match="nothing is published"):
