@@ -100,16 +100,17 @@ class Location:
         A file system that can, such as HDFS, relinks their blocks without moving a byte. On
         others the bytes are streamed through a small buffer.
         """
-        files = (self / name for name in names)
-        first, *rest = (f for f in files if self._system.getFileStatus(f._path).getLen())
-        if self._system.hasPathCapability(self._path, "fs.capability.paths.concat"):
-            self._system.concat(first._path, self._array("Path", [file._path for file in rest]))
-            return first
+        paths = ((self / name)._path for name in names)
+        parts = [path for path in paths if self._system.getFileStatus(path).getLen()]
         whole = self / "joined"
-        with closing(self._system.create(whole._path, False)) as stream:
-            for file in (first, *rest):
-                with closing(self._system.open(file._path)) as source:
-                    source.transferTo(stream)
+        if self._system.hasPathCapability(self._path, "fs.capability.paths.concat"):
+            whole.write_text("")
+            self._system.concat(whole._path, self._array("Path", parts))
+        else:
+            with closing(self._system.create(whole._path, False)) as stream:
+                for part in parts:
+                    with closing(self._system.open(part)) as source:
+                        source.transferTo(stream)
         return whole
 
     @contextmanager

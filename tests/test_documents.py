@@ -32,6 +32,15 @@ def test_a_table_document_survives_the_round_trip_in_many_parts(spark, tmp_path,
     assert values(documents.read_table_document(folder / "a.json", "objects")) == scalars(document)
 
 
+def test_a_file_system_that_can_concatenate_joins_the_parts_itself(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+    vars(folder)["_system"] = folder._system.getRaw()
+    for name, text in {"b": "first ", "empty": "", "a": "second"}.items():
+        (tmp_path / name).write_text(text)
+    assert folder.joined(["b", "empty", "a"]).path == str(tmp_path / "joined")
+    assert (tmp_path / "joined").read_text() == "first second"
+
+
 def test_a_small_document_replaces_the_last_one(spark, tmp_path):
     folder, nested = Location(spark, str(tmp_path)), {"deep": {"list": [MEMBERS["by"]]}} | MEMBERS
     documents.write_document(folder, "a.json", {"old": 1})
