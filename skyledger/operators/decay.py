@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
-from skyledger.operators.frames import overall
+from skyledger.operators.frames import lookup, overall
 
 WATCH_PERIGEE_KM = 250.0
 
@@ -91,8 +91,7 @@ def decay_rates(
     last_change = changes.groupBy("norad_cat_id").agg(F.max("epoch").alias("last_change"))
     span_days = utc.elapsed("first_epoch", "last_epoch", utc.DAY)
     return (
-        sets.where("mean_motion BETWEEN 0.05 AND 17.5")
-        .join(last_change, "norad_cat_id", "left")
+        lookup(sets.where("mean_motion BETWEEN 0.05 AND 17.5"), last_change, "norad_cat_id", "left")
         .where("last_change IS NULL OR epoch >= last_change")
         .withColumn("day", utc.elapsed(F.lit(utc.UNIX_EPOCH), "epoch", utc.DAY))
         .groupBy("norad_cat_id")

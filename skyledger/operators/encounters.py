@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import utc, vectors
 from skyledger.functions.vectors import POSITION, STATE, VELOCITY
 from skyledger.operators import grid, twins
-from skyledger.operators.frames import with_computed_once
+from skyledger.operators.frames import lookup, with_computed_once
 from skyledger.session import materialized
 
 PAIR = ("norad_a", "norad_b")
@@ -249,7 +249,7 @@ def named_approaches(approaches: DataFrame, objects: DataFrame) -> DataFrame:
     for side in "ab":
         labels = [f"{label}_{side}" for label in ("norad", "object", "type", "owner")]
         details = objects.selectExpr("norad_cat_id", "object_name", "object_type", "owner")
-        approaches = approaches.join(details.toDF(*labels), labels[0], "left")
+        approaches = lookup(approaches, details.toDF(*labels), labels[0], "left")
         columns += labels
     return approaches.selectExpr(*columns)
 

@@ -64,6 +64,20 @@ def top(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order).limit(k).withColumn("place", place)
 
 
+def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which one key may hold a large share, to ``details`` with few per key."""
+    return rows.join(reshuffled(details, key), key, how)
+
+
+def reshuffled(details: DataFrame, key: str) -> DataFrame:
+    """The same rows, made ready for a join in which the other side has hot keys.
+
+    Spark splits a hot key over several tasks only if both sides come straight from a shuffle,
+    and a table just grouped by the key needs none. Hiding where the key came from gives it one.
+    """
+    return details.withColumn(key, F.explode(F.array(key)))
+
+
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters use their values instead of repeating the work.
 

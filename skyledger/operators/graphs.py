@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import overall
+from skyledger.operators.frames import lookup
 from skyledger.session import materialized
 
 # PageRank iterations that are planned together between two stored states.
 _ITERATIONS_PER_PASS = 5
 
+# A node with more links than this is too much for one task.
+_HUB_LINKS = 1_000_000
+
 
 def _both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
     return pairs.selectExpr(f"stack(2, {first}, {second}, {second}, {first}) AS (node, other)")
@@ -23,14 +26,14 @@ def _both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    moved = edges.join(least, "low", "left")
+    moved = lookup(edges, least, "low", "left")
     return moved.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = edges.join(least, "high")
+    moved = lookup(edges, least, "high")
     return moved.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
@@ -81,14 +84,17 @@ def co_moving_groups(pairs: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def _rank_step(ranks: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """One iteration. A node's link to itself carries its own values, which saves a join."""
+def _rank_step(ranks: DataFrame, links: DataFrame, damping: float, has_hub: bool) -> DataFrame:
+    """One iteration: the ``plain`` next rank, then a step beyond it by Chebyshev's ``weight``.
+
+    A node's link to itself carries its own values, which saves a join. Unless a hub must be split,
+    the ranks stay where the last iteration left them, which saves a shuffle.
+    """
+    sent = lookup(links, ranks, "node") if has_hub else links.join(ranks.hint("merge"), "node")
     own = "max(if(node = other, {0}, NULL)) AS {0}".format
     inflow = "sum(if(node = other, 0, rank * share))"
     return (
-        # The ranks are already partitioned by node, so a broadcast would only add a stage.
-        links.join(ranks.hint("merge"), "node")
-        .groupBy("other")
+        sent.groupBy("other")
         .agg(
             F.expr(f"{1 - damping}d + {damping}d * {inflow} AS plain"),
             *(F.expr(own(name)) for name in ("share", "rank", "before", "weight")),
@@ -124,13 +130,14 @@ def page_rank(
         "node", "twins / degree AS share", "1d AS rank", "1d AS before", "double(NULL) AS weight"
     )
     links = edges.union(ranks.select("node", "node"))
+    count, has_hub = nodes.selectExpr("count(*)", f"bool_or(degree > {_HUB_LINKS})").first()
     while True:
         for _ in range(_ITERATIONS_PER_PASS):
-            ranks = _rank_step(ranks, links, damping)
+            ranks = _rank_step(ranks, links, damping, has_hub)
         ranks = materialized(ranks)
         if ranks.where(F.expr("abs(plain - before)") > tolerance * (1 - damping)).isEmpty():
             break
-    score = F.col("plain") / overall(nodes, F.count("*"))
+    score = F.col("plain") / max(count, 1)
     return nodes.join(ranks, "node").select("norad_cat_id", "degree", score.alias("score"))
 
 
@@ -167,7 +174,7 @@ def docking_roots(catalogue: DataFrame) -> DataFrame:
         walks = materialized(walks.where("done").unionByName(extended))
         left, before = walks.where("NOT done").count(), left
     names = catalogue.selectExpr("norad_cat_id AS reached", "object_name")
-    return walks.join(names, "reached", "left").selectExpr(
+    return lookup(walks, names, "reached", "left").selectExpr(
         "norad_cat_id",
         "host_id",
         "if(done, reached, NULL) AS root_id",

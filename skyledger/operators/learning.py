@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.operators.decay import WATCH_PERIGEE_KM
+from skyledger.operators.frames import lookup
 from skyledger.operators.quality import ELEMENT_BOUNDS, is_out_of_range
 from skyledger.operators.sequences import with_previous
 from skyledger.session import materialized
@@ -56,7 +57,7 @@ def predict_days_left(sets: DataFrame, catalogue: DataFrame) -> Evaluated:
         .where(F.col("perigee_km") < WATCH_PERIGEE_KM)
         .withColumn("sink", F.expr("previous.semi_major_axis_km - semi_major_axis_km") / gap_days)
         .withColumn("headroom", F.expr("(perigee_km + apogee_km) / 2 - 100"))
-        .join(catalogue.select("norad_cat_id", "decay_date"), "norad_cat_id", "left")
+        .transform(lookup, catalogue.select("norad_cat_id", "decay_date"), "norad_cat_id", "left")
         .select(
             "norad_cat_id",
             "epoch",

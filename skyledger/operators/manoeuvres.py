@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
+from skyledger.operators.frames import lookup, reshuffled
 from skyledger.operators.medians import with_median_input
 from skyledger.operators.sequences import with_previous, with_running_total
 from skyledger.session import materialized
@@ -127,7 +128,7 @@ def campaigns(changes: DataFrame, max_pause: timedelta = timedelta(hours=72)) ->
 def with_status_as_of(changes: DataFrame, history: DataFrame) -> DataFrame:
     """Each change with the catalogue version of its day, flagging objects that shouldn't move."""
     moves = changes.select("norad_cat_id", "epoch", "change_type", utc.day_of("epoch").alias("day"))
-    versions = history.withColumnRenamed("norad_cat_id", "versioned_id")
+    versions = reshuffled(history.withColumnRenamed("norad_cat_id", "versioned_id"), "versioned_id")
     holds = F.expr(
         "norad_cat_id = versioned_id AND valid_from <= day AND (valid_to IS NULL OR day < valid_to)"
     )
@@ -161,13 +162,13 @@ def unusual_jumps(
         .where(F.col("deltas") >= min_deltas)
     )
     excess = F.col(delta) - F.col("usual")
-    centred = materialized(jumps.join(usual, key).withColumn("deviation", F.abs(excess)))
+    centred = materialized(lookup(jumps, usual, key).withColumn("deviation", F.abs(excess)))
     noise_km = F.greatest(MAD_TO_SIGMA * F.median("median_input"), F.lit(noise_floor_km))
     noise = (
         with_median_input(centred, key, "deviation").groupBy(key).agg(noise_km.alias("noise_km"))
     )
     return (
-        centred.join(noise, key)
+        lookup(centred, noise, key)
         .select(key, "epoch", delta, "noise_km", (excess / F.col("noise_km")).alias("score"))
         .where(F.abs("score") > min_score)
     )

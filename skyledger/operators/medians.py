@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.frames import lookup
+
 
 def with_median_input(
     rows: DataFrame, key: str, value: str, small_group: int = 10_000, accuracy: int = 50_000
@@ -25,7 +27,7 @@ def with_median_input(
     )
     clamped = F.least(F.greatest(value, F.col("_middle")[0]), F.col("_middle")[1])
     return (
-        rows.join(brackets, key, "left")
+        lookup(rows, brackets, key, "left")
         .withColumn("median_input", F.when(F.col(value).isNotNull(), clamped))
         .drop("_middle")
     )

@@ -19,7 +19,7 @@ from skyledger.operators import encounters, twins
 from skyledger.operators.arcs import Windows, candidates, orbit_arcs
 from skyledger.operators.encounters import MAX_CLOSING_KMS, PAIR, Screening
 from skyledger.operators.ephemeris import MAX_ELEMENT_AGE, Horizon, spread, with_eligibility
-from skyledger.operators.frames import overall
+from skyledger.operators.frames import lookup, overall
 from skyledger.operators.orbit_model import ORBIT, orbit_models
 from skyledger.session import materialized
 
@@ -124,7 +124,7 @@ def screen(
     fates = arcs.groupBy(F.col("norad_cat_id").alias("leader")).agg(
         F.expr("bool_or(error = 0) AS flew"), F.expr("bool_or(error != 0) AS failed")
     )
-    followed = objects.join(fates, "leader", "left").withColumn(
+    followed = lookup(objects, fates, "leader", "left").withColumn(
         "skipped", F.expr("NOT eligible OR failed IS TRUE")
     )
     shared = objects.join(models.withColumnRenamed("norad_cat_id", "leader"), "leader")

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.frames import lookup
+
 
 def with_leader(objects: DataFrame, path: Sequence[str]) -> DataFrame:
     """Add the ``leader`` and the number of ``twins``, itself included, that share a ``path``."""
@@ -19,7 +21,7 @@ def with_leader(objects: DataFrame, path: Sequence[str]) -> DataFrame:
     groups = keyed.groupBy("_path").agg(
         F.min("norad_cat_id").alias("leader"), F.count("*").alias("twins")
     )
-    return keyed.join(groups, "_path").drop("_path")
+    return lookup(keyed, groups, "_path").drop("_path")
 
 
 def leaders(objects: DataFrame) -> DataFrame:

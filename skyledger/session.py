@@ -104,7 +104,8 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    in_this_session = inheritable_thread_target(spark)
+    # Each wrapping takes its own copy of the caller's job group and other local properties.
+    wrapped = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=16) as pool:
-        futures = [pool.submit(copy_context().run, in_this_session(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in wrapped]
         return [future.result() for future in futures]

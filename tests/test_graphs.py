@@ -39,7 +39,8 @@ def test_a_long_shuffled_chain_is_one_group(spark):
     }
 
 
-def test_page_rank_of_a_star_a_chain_and_a_lone_pair(spark):
+def test_page_rank_of_a_star_a_chain_and_a_lone_pair(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_HUB_LINKS", 100)
     star, chain = [(0, leaf) for leaf in range(1, 200)], [(n, n + 1) for n in range(199, 240)]
     pairs = [*star, *chain, (300, 301)]
     objects = spark.range(302).selectExpr("id AS norad_cat_id", "id AS leader", "1L AS twins")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.medians import with_median_input
 from skyledger.operators.sequences import with_next, with_previous, with_running_total
+from skyledger.session import configure
 from tests.compare import values
 
 ROWS = 60_000
@@ -50,3 +51,20 @@ def test_medians_stay_exact_with_few_distinct_values_in_memory(spark, value):
         F.count_distinct("median_input").alias("held"),
     )
     assert values(found, "bool_and(exact)", "max(held) < 100") == {(True, True)}
+
+
+def test_a_join_with_an_aggregate_splits_the_hot_key(spark, capsys):
+    session = configure(spark.newSession())
+    for setting, value in {
+        "shuffle.partitions": 8,
+        "autoBroadcastJoinThreshold": -1,
+        "adaptive.enabled": True,
+        "adaptive.advisoryPartitionSizeInBytes": "10k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }.items():
+        session.conf.set(f"spark.sql.{setting}", value)
+    rows = with_median_input(skewed(session), "key", "value")
+    medians = rows.groupBy("key").agg(F.median("median_input"))
+    assert len(medians.collect()) == 997
+    medians.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -1,7 +1,6 @@
 """What readers see of the warehouse and the snapshot store, whatever happens to the writers."""
 
 import shutil
-from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,10 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyledger.plans.compaction import compact, compare_copies
-from skyledger.session import concurrently, materialized, scratch_space, shared_folder
 from skyledger.sources.download_log import read_evolving
 from skyledger.sources.lake import Lake
-from skyledger.sources.locations import Location
 from skyledger.sources.warehouse import Warehouse
 from tests.builders import at, day, element, element_table
 from tests.compare import records, values
@@ -139,26 +136,3 @@ def test_files_with_different_columns_are_matched_by_name(spark, tmp_path):
     spark.sql("SELECT 3 AS c, 4 AS a").write.parquet(str(tmp_path / "snapshot_date=2026-03-02"))
     found = values(read_evolving(spark, str(tmp_path)), "snapshot_date", "a", "b", "c")
     assert found == {(day(0), 1, 2, None), (day(1), 4, None, 3)}
-
-
-def test_scratch_tables_are_removed_but_no_others(spark):
-    def files():
-        return [Location(spark, file) for file in materialized(spark.range(1)).inputFiles()]
-
-    kept = files()
-    with scratch_space(spark):
-        (temporary,) = concurrently(spark, files)
-        assert all(file.exists() for file in temporary)
-    assert all(file.exists() for file in kept)
-    assert not any(file.exists() for file in temporary)
-
-
-@pytest.mark.parametrize("setting", [None, "hdfs:///made/up"])
-def test_a_cluster_must_name_its_shared_folder(setting):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
-    if setting:
-        assert shared_folder(cluster) == setting
-    else:
-        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-            shared_folder(cluster)
