@@ -43,19 +43,23 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return tangled.where("tangled").isEmpty()
 
 
-def connected_groups(pairs: DataFrame) -> DataFrame:
-    """Each object of distinct pairs with the least id and the size of its connected group.
+def star_forest(edges: DataFrame) -> DataFrame:
+    """Turn edges with ``high > low`` into one edge from each node to the least that it can reach.
 
     Alternates the large-star and small-star steps of Kiveris et al., *Connected Components in
     MapReduce and Beyond* (2014), which halve the length of a chain with each pass.
     """
-    edges = pairs.selectExpr("norad_b AS high", "norad_a AS low")
     while True:
         edges = materialized(_small_star(_large_star(edges)))
         if _is_star_forest(edges):
-            break
+            return edges
+
+
+def connected_groups(pairs: DataFrame) -> DataFrame:
+    """Each object of distinct pairs with the least id and the size of its connected group."""
+    edges = star_forest(pairs.selectExpr("norad_b AS high", "norad_a AS low"))
     sizes = edges.groupBy("low").agg(F.expr("count(*) + 1 AS group_size"))
-    members = edges.join(sizes, "low").unionByName(sizes.withColumn("high", F.col("low")))
+    members = lookup(edges, sizes, "low").unionByName(sizes.withColumn("high", F.col("low")))
     return members.selectExpr("high AS norad_cat_id", "low AS group_id", "group_size")
 
 

@@ -38,6 +38,10 @@ class Location:
     def _system(self) -> JavaObject:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, which means the same on every machine and to other libraries."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._system.exists(self._path)
