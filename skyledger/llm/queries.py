@@ -4,12 +4,39 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.llm import exact_dedup, html_text, tables, warc
+from skyledger.llm import (
+    decontamination,
+    exact_dedup,
+    html_text,
+    line_dedup,
+    near_dedup,
+    pieces,
+    substring_dedup,
+    tables,
+    toxicity,
+    warc,
+)
+from skyledger.llm.documents import text_or_empty
+from skyledger.llm.minhash import MinHash
 from skyledger.session import work_folder
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the quarter whose labels are kept for measuring a model."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the held-out labels."""
+    docs = tables.documents(spark, folder)
+    model = toxicity.train(docs, tables.labels(spark, folder).where(~is_held_out()))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the one that stays of all that equal it apart from white space."""
     marked = exact_dedup.mark_copies(tables.documents(spark, folder))
@@ -30,6 +57,66 @@ WINDOW ranked AS (PARTITION BY content ORDER BY code_points DESC, doc_id)
 """
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the benchmark items that it contains, as they are or with other values."""
+    docs, benchmark = tables.documents(spark, folder), tables.benchmark(spark, folder)
+    return decontamination.mark_leaks(docs, benchmark)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its component, where linked documents share 80% of their word pairs."""
+    return near_dedup.mark_near_copies(tables.documents(spark, folder), MinHash(shingle_words=2))
+
+
+NEAR_COPIES_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), sets AS (
+    SELECT doc_id, len(shingles) AS n_shingles, shingles
+    FROM (SELECT doc_id, if(len(words) < 2, words, list_distinct(
+        [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])) AS shingles FROM texts)
+), postings AS (
+    SELECT doc_id, n_shingles, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM postings a JOIN postings b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION
+    SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = component_id AS kept
+FROM sets JOIN reached USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+
+
+def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages that came earlier elsewhere, and where they were."""
+    cut = substring_dedup.remove_repeated_passages(tables.documents(spark, folder))
+    return cut.select("doc_id", "text", "n_removed_chars", "removed_spans")
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = pieces.load_model()
+    round_trip = pieces.decoded("token_ids", model) == text_or_empty()
+    return pieces.encode(tables.documents(spark, folder), model).select(
+        "doc_id", "token_ids", "n_tokens", "parity", round_trip.alias("round_trip")
+    )
+
+
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the runs of lines that came earlier, and where they were."""
+    cut = line_dedup.remove_repeated_lines(tables.documents(spark, folder))
+    return cut.select("doc_id", "text", "n_lines", "n_removed_lines", "removed_runs")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     pages = html_text.extract_text(tables.pages(spark, folder))
