@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import random
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -18,11 +17,14 @@ from skyledger.llm.string_kernel import LandmarkKernel, Sentences, split_sentenc
 # How often the machine is fitted, each time on the sentences that the last one found worst.
 _PASSES = 3
 
-# What a misjudged sentence costs, and one in which the worst word was disguised on purpose.
-_COST, _DISGUISE_COST = 1.0, 1.0
+# What a misjudged sentence costs, against the norm of the weights.
+_COST = 10.0
 
-# A landmark must explain more than this many toxic texts.
-_LEAST_GAIN = 1.0
+# A word's part in a margin that carries a sentence from the clean side to the toxic one.
+_DECISIVE = 2.0
+
+# How many toxic texts a word must explain to be a landmark, and to start out as decisive.
+_LEAST_GAIN, _DECISIVE_GAIN = 0.1, 4.0
 
 
 def _margins(sentences: Sentences, word_values: np.ndarray, bias: float) -> np.ndarray:
@@ -58,8 +60,10 @@ class ToxicityModel:
             yield linear.sigmoid(evidence @ self.slopes + self.intercept)
 
 
-def _telling_words(text: np.ndarray, word: np.ndarray, toxic: np.ndarray, count: int) -> list[int]:
-    """Words that mark toxic texts, given which ``text`` has which ``word``.
+def _telling_words(
+    text: np.ndarray, word: np.ndarray, toxic: np.ndarray, count: int
+) -> dict[int, float]:
+    """Words that mark toxic texts and how many they explain, given which text has which word.
 
     Each choice halves the weight of the texts that it explains, so that a rare language gets its
     landmarks too, and the many words of a much copied text do not crowd out the others.
@@ -68,15 +72,15 @@ def _telling_words(text: np.ndarray, word: np.ndarray, toxic: np.ndarray, count:
     purity = (rate / (rate + 4 * clean_rate + 2 / (~toxic).sum())) ** 2
     useful = toxic[text] & (rate > 2 * clean_rate)[word]
     candidates, word = np.unique(word[useful], return_inverse=True)
-    text, purity, unexplained, chosen = text[useful], purity[candidates], np.ones(len(toxic)), []
+    merit = purity[candidates] * (1 - 1 / np.bincount(word))
+    text, unexplained, chosen = text[useful], np.ones(len(toxic)), {}
     for _ in range(min(count, len(candidates))):
-        gains = purity * np.bincount(word, unexplained[text]) * (1 - _LEAST_GAIN / np.bincount(word))
+        gains = merit * np.bincount(word, unexplained[text])
         best = np.argmax(gains)
-        if gains[best] <= 0.1 and chosen:
+        if gains[best] < _LEAST_GAIN:
             break
         unexplained[text[word == best]] /= 2
-        purity[best] = 0
-        chosen.append(candidates[best])
+        merit[best], chosen[candidates[best]] = 0, gains[best]
     return chosen
 
 
@@ -93,11 +97,16 @@ def _nystrom_map(gram: np.ndarray) -> np.ndarray:
     return directions[:, strengths > 1e-6] / np.sqrt(strengths[strengths > 1e-6])
 
 
-def _disguised(word: str, lots: random.Random) -> str:
+def _disguised(word: str, lots: np.random.Generator) -> str:
     """The word with a letter doubled, a letter inserted or, if it is long, a letter left out."""
-    at = lots.randrange(1, max(len(word), 2))
-    middles = [word[at : at + 1] * 2, lots.choice(string.ascii_lowercase) + word[at : at + 1], ""]
-    return word[:at] + lots.choice(middles[: 2 + (len(word) > 7)]) + word[at + 1 :]
+    at, stray = lots.integers(1, max(len(word), 2)), string.ascii_lowercase[lots.integers(26)]
+    middles = [word[at : at + 1] * 2, stray + word[at : at + 1], ""]
+    return word[:at] + middles[lots.integers(2 + (len(word) > 7))] + word[at + 1 :]
+
+
+def _greatest(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The place of the greatest value in each piece that has any."""
+    return np.array([start + values[start:end].argmax() for start, end in pairwise(np.unique(offsets))])
 
 
 class _Sample:
@@ -106,32 +115,38 @@ class _Sample:
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
         self.sentences, self.toxic = split_sentences(texts), toxic
         self.text_of = owners(self.sentences.text_offsets)
+        self.sentence_of = owners(self.sentences.offsets)
         encoded = self.sentences.words.dictionary_encode()
         self.words = encoded.dictionary.to_numpy(zero_copy_only=False)
         self.codes = encoded.indices.to_numpy()
 
     def landmarks(self, count: int) -> tuple[list[str], np.ndarray]:
-        """The landmarks, and a first guess of how toxic each word is."""
-        pairs = np.sort(self.text_of[owners(self.sentences.offsets)] * len(self.words) + self.codes)
+        """The landmarks, and a first guess at each word's part in a margin."""
+        pairs = np.sort(self.text_of[self.sentence_of] * len(self.words) + self.codes)
         text, word = np.divmod(pairs[batches.run_offsets(pairs)[:-1]], len(self.words))
-        telling = _telling_words(text, word, self.toxic, count // 2)
-        in_clean, guess = np.bincount(word, ~self.toxic[text]), np.zeros(len(self.words))
+        gains = _telling_words(text, word, self.toxic, count // 2)
+        telling, in_clean = list(gains), np.bincount(word, ~self.toxic[text])
         blocks = LandmarkKernel(self.words[telling]).blocks(self.words[in_clean > 0])
+        guess = np.zeros(len(self.words))
         guess[in_clean > 0] = np.concatenate([block.max(axis=1, initial=0) for block in blocks])
         confusable = _confusable_words(guess, in_clean, telling)
-        guess[telling] = np.linspace(100, 10, len(telling))
+        guess[telling] = np.interp(list(gains.values()), [0, _DECISIVE_GAIN], [1, _DECISIVE])
         return list(self.words[telling + confusable]), guess
 
-    def worst_sentences(self, word_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The worst sentence of each toxic text, and of each clean one."""
-        order = np.lexsort((_margins(self.sentences, word_values[self.codes], 0), self.text_of))
-        worst = order[np.unique(self.sentences.text_offsets)[1:] - 1]
-        is_toxic = self.toxic[self.text_of[worst]]
-        return worst[is_toxic], worst[~is_toxic]
+    def insults(self, word_values: np.ndarray, lots: np.random.Generator) -> np.ndarray:
+        """The place of the worst word of each toxic text.
+
+        Among decisive words the lot decides, or one that never comes alone would not be learnt.
+        """
+        values = np.minimum(word_values, _DECISIVE)[self.codes] + lots.random(len(self.codes)) / 1e3
+        worst = _greatest(values, self.sentences.offsets[self.sentences.text_offsets])
+        return worst[self.toxic[self.text_of[self.sentence_of[worst]]]]
 
-    def words_of(self, sentence: int) -> np.ndarray:
-        """The numbers of a sentence's words."""
-        return self.codes[slice(*self.sentences.offsets[sentence : sentence + 2])]
+    def false_alarms(self, word_values: np.ndarray) -> np.ndarray:
+        """The worst sentence of each clean text."""
+        margins = _margins(self.sentences, word_values[self.codes], 0)
+        worst = _greatest(margins, self.sentences.text_offsets)
+        return worst[~self.toxic[self.text_of[worst]]]
 
     def likeness(self, kernel: LandmarkKernel, chosen: np.ndarray) -> np.ndarray:
         """The kernel between the ``chosen`` sentences and the landmarks."""
@@ -142,27 +157,27 @@ class _Sample:
         return np.array([rows[places[a:b]].sum(axis=0) for a, b in pairwise(offsets_of(sizes))])
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, toxic_share: float, landmarks: int) -> ToxicityModel:
-    """Fit on a sample, and calibrate for a corpus of which ``toxic_share`` is toxic."""
-    sample, lots = _Sample(texts, toxic), random.Random(0)
+def fit(texts: pa.Array, toxic: np.ndarray, toxic_share: float, size: int) -> ToxicityModel:
+    """Fit up to ``size`` landmarks to a sample of a corpus of which ``toxic_share`` is toxic."""
+    sample, lots = _Sample(texts, toxic), np.random.default_rng(0)
     if len(np.unique(toxic[sample.text_of])) < 2:
         odds = toxic_share / (1 - toxic_share)
         return ToxicityModel([], np.zeros(0), -1.0, np.zeros(2), np.log(odds))
-    chosen, values = sample.landmarks(landmarks)
-    kernel, clean = LandmarkKernel(chosen), np.zeros(0, np.int64)
-    whitening = _nystrom_map(kernel.matrix(chosen))
+    landmarks, values = sample.landmarks(size)
+    kernel, clean = LandmarkKernel(landmarks), np.zeros(0, np.int64)
+    whitening = _nystrom_map(kernel.matrix(landmarks))
     for _ in range(_PASSES):
-        insulting, suspected = sample.worst_sentences(values)
-        clean = np.union1d(clean, suspected)
-        insults = sample.words[[max(sample.words_of(one), key=values.item) for one in insulting]]
-        plain = sample.likeness(kernel, insulting)
-        change = kernel.matrix([_disguised(word, lots) for word in insults]) - kernel.matrix(insults)
-        parts = [plain, plain + change, sample.likeness(kernel, clean)]
-        kind = np.repeat(range(3), list(map(len, parts)))
-        costs = np.array([_COST, _DISGUISE_COST, _COST])[kind]
-        normal, bias = linear.fit(np.vstack(parts) @ whitening, kind < 2, linear.squared_hinge, costs)
+        places, clean = sample.insults(values, lots), np.union1d(clean, sample.false_alarms(values))
+        insults = sample.words[sample.codes[places]]
+        # Each toxic sentence is shown twice: as it is, and with its insult in disguise.
+        plain = sample.likeness(kernel, sample.sentence_of[places])
+        disguises = kernel.matrix([_disguised(word, lots) for word in insults])
+        rows = [plain, plain - kernel.matrix(insults) + disguises, sample.likeness(kernel, clean)]
+        labels = np.repeat([True, True, False], list(map(len, rows)))
+        normal, bias = linear.fit(np.vstack(rows) @ whitening, labels, linear.squared_hinge, _COST)
         weights = whitening @ normal
         values = kernel.weighted(sample.words, weights)
     evidence = _evidence(sample.sentences, _margins(sample.sentences, values[sample.codes], bias))
     costs = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean()))
-    return ToxicityModel(chosen, weights, bias, *linear.fit(evidence, toxic, linear.logistic, costs))
+    slopes, intercept = linear.fit(evidence, toxic, linear.logistic, costs)
+    return ToxicityModel(landmarks, weights, bias, slopes, intercept)

@@ -1,8 +1,8 @@
 """The subsequence kernel of Lodhi et al. (2002) between words, and how texts are cut for it.
 
-Two words are alike if they share triples of letters in the same order, not necessarily adjacent.
-Each skipped letter halves a triple's weight. So a word stays close to itself when letters are
-inserted, doubled or left out, which is how insults are disguised from word lists.
+Two words are alike if they share subsequences: five letters in the same order, not necessarily
+adjacent. Each skipped letter lowers a subsequence's weight. So a word stays close to itself when
+letters are inserted, doubled or left out, which is how insults are disguised from word lists.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import re
 import string
 import unicodedata
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +23,14 @@ import pyarrow.compute as pc
 from skyledger.llm import batches
 from skyledger.llm.batches import offsets_of, owners, ranges, run_offsets
 
-_DECAY, _MOST_GAPS = 0.5, 3
+_ORDER, _DECAY, _MOST_GAPS = 5, 0.8, 2
 
 # The normalised kernel is raised to this power, so that unrelated words count for nearly nothing.
-_DEGREE = 3
+_DEGREE = 2
 
-# A triple is 48 bits and its gaps are 2, which leaves room for the numbers of this many words.
-_TRIPLE_BITS, _WORDS_AT_ONCE = 48, 256
+# A word's number, a hash of a subsequence and its number of gaps are sorted as one integer.
+_WORDS_AT_ONCE, _CODE_BITS = 512, 52
+_CODE_MASK = (1 << _CODE_BITS) - 1
 
 _LONGEST_WORD, _LONGEST_SENTENCE, _SPELT_OUT_LETTERS = 64, 24, 4
 
@@ -91,44 +93,48 @@ def _framed(word: str) -> bytes:
     if not word.isalpha():
         word = "" if _NOT_LETTERS.fullmatch(word) else word.translate(_LOOKALIKES)
         word = _NOT_LETTERS.sub("", word)
-    return f"<{word}>".encode("utf-16-le")
+    return f"<{word}>".encode("utf-32-le")
 
 
 def _features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The unit vector of each word's triples, as arrays of word numbers, triples and weights."""
+    """The unit vector of each word's subsequences, as word numbers, their codes and weights."""
     framed = list(map(_framed, words))
-    letters = np.frombuffer(b"".join(framed), "<u2").astype(np.int64)
-    word = owners(offsets_of(list(map(len, framed))) // 2)
+    letters = np.frombuffer(b"".join(framed), "<u4").astype(np.uint64)
+    word = owners(offsets_of(list(map(len, framed))) // 4)
+    terms = [batches.mixed(letters * _ORDER + place).view(np.int64) for place in range(_ORDER)]
     keys = []
     for gaps in range(_MOST_GAPS + 1):
-        span = gaps + 2
+        span = gaps + _ORDER - 1
         first = np.flatnonzero(word[:-span] == word[span:])
-        outer = word[first] << _TRIPLE_BITS | letters[first] << 32 | letters[first + span]
-        keys += [(outer | letters[first + step] << 16) << 2 | gaps for step in range(1, span)]
+        frame = word[first] << (_CODE_BITS + 2) | gaps
+        ends = terms[0][first] + terms[-1][first + span]
+        for steps in combinations(range(1, span), _ORDER - 2):
+            code = ends + sum(terms[place][first + step] for place, step in enumerate(steps, 1))
+            keys.append(frame | (code & _CODE_MASK) << 2)
     keys = np.sort(np.concatenate(keys))
     starts = run_offsets(keys >> 2)[:-1]
     weights = np.add.reduceat((_DECAY ** np.arange(_MOST_GAPS + 1))[keys & 3], starts)
     keys = keys[starts] >> 2
-    word, triples = keys >> _TRIPLE_BITS, keys & ((1 << _TRIPLE_BITS) - 1)
-    return word, triples, weights / np.sqrt(np.bincount(word, weights**2))[word]
+    word = keys >> _CODE_BITS
+    return word, keys & _CODE_MASK, weights / np.sqrt(np.bincount(word, weights**2))[word]
 
 
 class LandmarkKernel:
-    """The kernel between any words and fixed landmarks, through an index of the latter's triples."""
+    """The kernel between any words and fixed landmarks, through an index of subsequences."""
 
     def __init__(self, landmarks: Sequence[str]):
-        landmark, triples, weights = _features(landmarks)
-        order = np.argsort(triples)
+        landmark, codes, weights = _features(landmarks)
+        order = np.argsort(codes)
         self._size, self._landmark, self._weights = len(landmarks), landmark[order], weights[order]
-        self._offsets = run_offsets(triples[order])
-        self._triples = pd.Index(triples[order][self._offsets[:-1]])
+        self._offsets = run_offsets(codes[order])
+        self._codes = pd.Index(codes[order][self._offsets[:-1]])
 
     def blocks(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         """The matrix with a row per word and a column per landmark, some rows at a time."""
         for start in range(0, max(len(words), 1), _WORDS_AT_ONCE):
             part = words[start : start + _WORDS_AT_ONCE]
-            word, triples, weights = _features(part)
-            entry = self._triples.get_indexer(triples)
+            word, codes, weights = _features(part)
+            entry = self._codes.get_indexer(codes)
             known = np.flatnonzero(entry >= 0)
             counts = np.diff(self._offsets)[entry[known]]
             theirs = ranges(self._offsets[entry[known]], counts)
