@@ -23,6 +23,9 @@ _COST = 10.0
 # A word's part in a margin that carries a sentence from the clean side to the toxic one.
 _DECISIVE = 2.0
 
+# Scores allow for this many texts with one disguised insult for each openly toxic one.
+_DISGUISED_SHARE = 0.1
+
 # How many toxic texts a word must explain to be a landmark, and to start out as decisive.
 _LEAST_GAIN, _DECISIVE_GAIN = 0.1, 4.0
 
@@ -31,23 +34,21 @@ def _margins(sentences: Sentences, word_values: np.ndarray, bias: float) -> np.n
     return np.add.reduceat(word_values, sentences.offsets[:-1]) + bias
 
 
-def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
-    """Per text: its worst margin, and how far all its sentences reach into the toxic side."""
-    text, count = owners(sentences.text_offsets), len(sentences.text_offsets) - 1
-    worst = np.full(count, -1.0)
-    np.maximum.at(worst, text, margins)
-    excess = np.bincount(text, np.maximum(margins, 0), count)
-    return np.column_stack([np.arcsinh(worst), np.log1p(excess)])
+def _evidence(text_offsets: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """Each text's worst margin, damped where it is far beyond doubt."""
+    worst = np.full(len(text_offsets) - 1, -1.0)
+    np.maximum.at(worst, owners(text_offsets), margins)
+    return np.arcsinh(worst)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight per landmark, and the logistic curve from a text's margins to its score."""
+    """A weight per landmark, and the logistic curve from a text's worst margin to its score."""
 
     landmarks: list[str]
     weights: np.ndarray
     bias: float
-    slopes: np.ndarray
+    slope: float
     intercept: float
 
     def scores(self, texts: Iterable[pa.Array]) -> Iterator[np.ndarray]:
@@ -56,8 +57,9 @@ class ToxicityModel:
         values = batches.Memo(lambda new: kernel.weighted(new, self.weights).view("V8").tolist())
         for sentences in map(split_sentences, texts):
             _, word_values = batches.unpacked(values(sentences.words), np.float64)
-            evidence = _evidence(sentences, _margins(sentences, word_values, self.bias))
-            yield linear.sigmoid(evidence @ self.slopes + self.intercept)
+            margins = _margins(sentences, word_values, self.bias)
+            evidence = _evidence(sentences.text_offsets, margins)
+            yield linear.sigmoid(evidence * self.slope + self.intercept)
 
 
 def _telling_words(
@@ -106,7 +108,8 @@ def _disguised(word: str, lots: np.random.Generator) -> str:
 
 def _greatest(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The place of the greatest value in each piece that has any."""
-    return np.array([start + values[start:end].argmax() for start, end in pairwise(np.unique(offsets))])
+    pieces = pairwise(np.unique(offsets))
+    return np.array([start + values[start:end].argmax() for start, end in pieces])
 
 
 class _Sample:
@@ -157,12 +160,21 @@ class _Sample:
         return np.array([rows[places[a:b]].sum(axis=0) for a, b in pairwise(offsets_of(sizes))])
 
 
+def _calibrated(groups: list[np.ndarray], shares: list[float]) -> tuple[float, float]:
+    """The logistic curve for groups of evidence with these shares. Only the first is clean."""
+    sizes = np.array(list(map(len, groups)))
+    costs = np.repeat(sizes.sum() * np.array(shares) / sizes, sizes)
+    evidence, labels = np.concatenate(groups)[:, None], np.arange(sizes.sum()) >= sizes[0]
+    (slope,), intercept = linear.fit(evidence, labels, linear.logistic, costs)
+    return slope, intercept
+
+
 def fit(texts: pa.Array, toxic: np.ndarray, toxic_share: float, size: int) -> ToxicityModel:
     """Fit up to ``size`` landmarks to a sample of a corpus of which ``toxic_share`` is toxic."""
     sample, lots = _Sample(texts, toxic), np.random.default_rng(0)
     if len(np.unique(toxic[sample.text_of])) < 2:
         odds = toxic_share / (1 - toxic_share)
-        return ToxicityModel([], np.zeros(0), -1.0, np.zeros(2), np.log(odds))
+        return ToxicityModel([], np.zeros(0), -1.0, 0.0, np.log(odds))
     landmarks, values = sample.landmarks(size)
     kernel, clean = LandmarkKernel(landmarks), np.zeros(0, np.int64)
     whitening = _nystrom_map(kernel.matrix(landmarks))
@@ -172,12 +184,15 @@ def fit(texts: pa.Array, toxic: np.ndarray, toxic_share: float, size: int) -> To
         # Each toxic sentence is shown twice: as it is, and with its insult in disguise.
         plain = sample.likeness(kernel, sample.sentence_of[places])
         disguises = kernel.matrix([_disguised(word, lots) for word in insults])
-        rows = [plain, plain - kernel.matrix(insults) + disguises, sample.likeness(kernel, clean)]
+        disguised = plain - kernel.matrix(insults) + disguises
+        rows = [plain, disguised, sample.likeness(kernel, clean)]
         labels = np.repeat([True, True, False], list(map(len, rows)))
         normal, bias = linear.fit(np.vstack(rows) @ whitening, labels, linear.squared_hinge, _COST)
         weights = whitening @ normal
         values = kernel.weighted(sample.words, weights)
-    evidence = _evidence(sample.sentences, _margins(sample.sentences, values[sample.codes], bias))
-    costs = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean()))
-    slopes, intercept = linear.fit(evidence, toxic, linear.logistic, costs)
-    return ToxicityModel(landmarks, weights, bias, slopes, intercept)
+    margins = _margins(sample.sentences, values[sample.codes], bias)
+    seen = _evidence(sample.sentences.text_offsets, margins)
+    hidden = _evidence(np.arange(len(places) + 1), disguised @ weights + bias)
+    shares = [1 - toxic_share, toxic_share, toxic_share * _DISGUISED_SHARE]
+    curve = _calibrated([seen[~toxic], seen[toxic], hidden], shares)
+    return ToxicityModel(landmarks, weights, bias, *curve)
