@@ -162,7 +162,8 @@ def _settle(elements: list[Element]) -> None:
     root = elements[0]
     for element in reversed(elements[1:]):
         parent = element.parent
-        parent.chars += element.chars
+        if element.has_headline or not element.is_furniture:
+            parent.chars += element.chars
         parent.has_headline |= element.has_headline
         parent.has_blocks |= element.has_blocks or element.tag in _BLOCKS
     for element in elements[1:]:
