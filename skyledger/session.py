@@ -102,6 +102,21 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _scratch.reset(outer)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """In this block Spark frees an action's shuffle files when it ends, not at some later time.
+
+    A job that stores each of many passes then needs the disk of its largest pass only.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     # Each wrapping takes its own copy of the caller's job group and other local properties.
