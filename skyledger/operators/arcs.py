@@ -7,7 +7,10 @@ Arcs are compared in a straightened space. At ``t`` seconds from the window's mi
 is pushed outwards by ``1 / cos(w t)``, where ``w`` is the angular rate of a circular orbit through
 it. That turns circular orbits into straight lines and others nearly so, while points that are
 close stay close. An arc is the line ``MIDDLE + DRIFT u``, for a clock ``u`` that runs from -1 to
-1, and a ``reach_km`` that covers how far the orbit was measured to stray from that line.
+1, and a ``reach_km`` that covers how far the orbit strays from that line.
+
+The reach assumes nothing about the orbit. It is measured at every step, and within a step, where
+screening moves objects in straight lines, it is bounded by the curvature of the straightening.
 """
 
 from __future__ import annotations
@@ -43,11 +46,6 @@ _LONGEST_WINDOW_S = 720
 
 _ARCS_PER_TASK = 200_000
 
-# An orbit is propagated to this many times in a window. It is smooth on that scale, so twice its
-# greatest distance from the line at those times bounds the distance at any other.
-_SAMPLES = 5
-_SAFETY = 2.0
-
 # What storing the geometry in single precision can cost, relative to its size.
 _FLOAT_ERROR = 1e-6
 
@@ -96,6 +94,11 @@ class Windows:
         """The time from a window's middle to either end."""
         return self.size * self.horizon.step_s / 2
 
+    @property
+    def seconds(self) -> np.ndarray:
+        """The times of a window's steps from its middle."""
+        return (np.arange(self.size) - (self.size - 1) / 2) * self.horizon.step_s
+
     @property
     def stretch(self) -> float:
         """The most by which straightening multiplies a distance."""
@@ -112,33 +115,59 @@ class Windows:
 
 
 def _norm(components: np.ndarray) -> np.ndarray:
-    return np.sqrt((components * components).sum(axis=0))
+    return np.sqrt(np.einsum("a...,a...->...", components, components))
 
 
 def _straightened(positions: np.ndarray, radius: np.ndarray, seconds: np.ndarray) -> np.ndarray:
     return positions / np.cos(_orbit_rate(radius) * seconds)
 
 
-def _fit_lines(states: np.ndarray, seconds: np.ndarray, windows: Windows) -> np.ndarray:
-    """The geometry (9 x arcs) of arcs whose states (6 x samples x arcs) are known at ``seconds``.
+def _sag(speed, inner, outer, drift, windows: Windows) -> np.ndarray:
+    """How much further from its line an arc can be between two points half a step apart.
 
-    Screening moves a state along its velocity for half a step either way, so those two points
-    are fitted with it.
+    That is an eighth of the time squared, times a bound on the second derivative of
+    ``(p + v t) / cos(angle) - drift u``, where ``angle`` is the orbit rate at ``p + v t`` times t.
+    """
+    rate, turn, half_s = _orbit_rate(inner), speed / inner, windows.half_s
+    # The orbit rate goes with the radius to the power -1.5, which gives these two derivatives.
+    angle_1 = rate * (1 + 1.5 * turn * half_s)
+    angle_2 = rate * turn * (3 + 3.75 * turn * half_s)
+    secant, tangent = 1 / np.cos(rate * half_s), np.tan(rate * half_s)
+    secant_1 = secant * tangent * angle_1
+    secant_2 = secant * ((2 * secant**2 - 1) * angle_1**2 + tangent * angle_2)
+    clock_2 = 2 * (_CLOCK_RATE / math.cos(_CLOCK_RATE * half_s)) ** 2
+    bend = 2 * speed * secant_1 + outer * secant_2 + drift * clock_2
+    return bend * (windows.horizon.step_s / 2) ** 2 / 8
+
+
+def _fit_lines(states: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """The geometry (9 x arcs) for states (6 x arcs x steps), and which arcs are calm enough for it.
+
+    Screening moves a state along its velocity for half a step either way, so the distance from the
+    line is measured at those two points as well.
     """
-    nudge = np.array([-0.5, 0, 0.5])[:, None, None] * windows.horizon.step_s
-    points, times = states[:3, None] + states[3:, None] * nudge, seconds[:, None] + nudge
+    half_step, seconds = windows.horizon.step_s / 2, windows.seconds
+    nudge = half_step * states[3:]
+    points = np.concatenate([states[:3] - nudge, states[:3], states[:3] + nudge], axis=2)
+    times = np.concatenate([seconds - half_step, seconds, seconds + half_step])
     radius = _norm(points)
-    straight = _straightened(points, radius, times).reshape(3, times.size, -1)
-    basis = np.stack([np.ones(times.size), windows.clock(times).ravel()], axis=1)
-    line = np.einsum("kt,atn->kan", np.linalg.pinv(basis), straight)
-    stray = _norm(straight - np.einsum("tk,kan->atn", basis, line)).max(axis=0)
-
-    margin = windows.screening.threshold_km / 2
-    # Between two points, the height leaves their range by an eighth of its second difference.
-    bends = (np.abs(np.diff(radius, 2, axis)).max(axis=(0, 1)) for axis in (0, 1))
-    bulge = _SAFETY * sum(bends) / 8 + margin
-    heights = radius.min(axis=(0, 1)) - bulge, radius.max(axis=(0, 1)) + bulge
-    return np.vstack([*line, _SAFETY * stray + margin * windows.stretch, *heights])
+    straight = _straightened(points, radius, times)
+    basis = np.stack([np.ones(times.size), windows.clock(times)])
+    line = straight @ np.linalg.pinv(basis)
+    stray, (middle, drift) = _norm(straight - line @ basis).max(axis=1), np.moveaxis(line, 2, 0)
+
+    # Along a straight line the radius is greatest at an end, and its square sags by a known amount.
+    speed, length = _norm(states[3:]).max(axis=1), _norm(drift)
+    inner = np.sqrt(radius.min(axis=1) ** 2 - (speed * half_step / 2) ** 2)
+    outer, margin = radius.max(axis=1), windows.screening.threshold_km / 2
+    reach = stray + _sag(speed, inner, outer, length, windows) + margin * windows.stretch
+    calm = (
+        (reach <= windows.screening.search_km)
+        & (inner > EQUATOR_KM)
+        & (outer <= _FARTHEST_KM)
+        & (length <= MAX_CLOSING_KMS * windows.half_s)
+    )
+    return np.vstack([middle, drift, reach, inner - margin, outer + margin]), calm
 
 
 def _as_points(positions: np.ndarray, seconds: np.ndarray, windows: Windows) -> np.ndarray:
@@ -157,51 +186,33 @@ def _rows(ids, first_step, last_step, geometry: np.ndarray, error=0) -> pa.Recor
     return pa.record_batch([ids, first_step, last_step, errors, *values], _SCHEMA)
 
 
-def _sampled_lines(models: pa.StructArray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-    """The geometry of each orbit in each window, and whether the orbit is calm enough for it."""
-    seconds = np.linspace(-windows.half_s, windows.half_s, _SAMPLES)
-    middles = windows.horizon.micros((np.arange(windows.count) + 0.5) * windows.size - 0.5)
-    unseen_dip = (_FASTEST_RATE * (seconds[1] - seconds[0])) ** 2 / 8
-    states, errors = sgp4.propagate(models, (middles[:, None] + seconds * 1e6).ravel(), unseen_dip)
-    lines = _fit_lines(states.reshape(6, -1, _SAMPLES).transpose(0, 2, 1).copy(), seconds, windows)
-    _, drift, (reach, _, outer) = lines.reshape(3, 3, -1)
-    calm = (
-        (errors == 0).reshape(-1, _SAMPLES).all(axis=1)
-        & (reach <= windows.screening.search_km)
-        & (outer <= _FARTHEST_KM)
-        & (_norm(drift) <= MAX_CLOSING_KMS * windows.half_s)
-    )
-    return lines, calm
-
-
 def _block_arcs(block: pa.RecordBatch, windows: Windows) -> Iterator[pa.RecordBatch]:
     horizon, size = windows.horizon, windows.size
-    ids, models = block["norad_cat_id"].to_numpy(), block["model"]
-    lines, calm = _sampled_lines(models, windows)
+    ids, steps = block["norad_cat_id"].to_numpy(), np.arange(windows.count * size)
+    states, errors = sgp4.propagate(block["model"], horizon.micros(steps))
+    end = np.where(errors != 0, steps, horizon.steps).min(axis=1, initial=horizon.steps)
+    failed = np.flatnonzero(end < horizon.steps)
+    nowhere = np.zeros((len(_GEOMETRY), len(failed)))
+    yield _rows(ids[failed], end[failed], end[failed], nowhere, errors[failed, end[failed]])
+
+    states = states.reshape(6, -1, size)
+    lines, calm = _fit_lines(states, windows)
     orbit, window = np.divmod(np.arange(calm.size), windows.count)
-
-    # Where an orbit is about to fail, or is erratic, every step is propagated. That shows at which
-    # step each orbit ends.
-    rough, steps = orbit[~calm], window[~calm, None] * size + np.arange(size)
-    states, errors = sgp4.propagate(models.take(rough), horizon.micros(steps))
-    end = np.full(len(ids), horizon.steps)
-    np.minimum.at(end, rough, np.where(errors != 0, steps, horizon.steps).min(axis=1))
-
     first, last = window * size, np.minimum((window + 1) * size, end[orbit]) - 1
     whole = calm & (first <= last)
     yield _rows(ids[orbit[whole]], first[whole], last[whole], lines[:, whole])
 
-    row, at = np.nonzero((steps < end[rough, None]) & np.isfinite(states).all(axis=0))
-    points = _as_points(states[:3, row, at], (at - (size - 1) / 2) * horizon.step_s, windows)
-    yield _rows(ids[rough[row]], steps[row, at], steps[row, at], points)
-
-    row, at = np.nonzero((steps == end[rough, None]) & (steps < horizon.steps))
-    nowhere = np.zeros((len(_GEOMETRY), len(row)))
-    yield _rows(ids[rough[row]], steps[row, at], steps[row, at], nowhere, errors[row, at])
+    # Where no line fits, each step is a row of its own.
+    rough = np.flatnonzero(~calm)
+    flies = np.arange(size) <= (last - first)[rough, None]
+    row, at = np.nonzero(flies & np.isfinite(states[:, rough]).all(axis=0))
+    arc = rough[row]
+    points = _as_points(states[:3, arc, at], windows.seconds[at], windows)
+    yield _rows(ids[orbit[arc]], first[arc] + at, first[arc] + at, points)
 
 
 def _arc_rows(windows: Windows, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, windows.count * _SAMPLES):
+    for block in blocks(batches, windows.count * windows.size):
         with np.errstate(all="ignore"):
             rows = pa.concat_batches(_block_arcs(block, windows))
         yield rows
