@@ -69,12 +69,13 @@ def usable_states(states: DataFrame, cutoffs: DataFrame | None = None) -> DataFr
 def tracked_objects(states: DataFrame) -> DataFrame:
     """A stored row per object: its leader and twins, when it failed, and whether it ever flew.
 
-    Twins are recognised by a checksum of all their states and by the exact ends of their path.
+    Twins are recognised by a checksum of their distinct states and by the exact ends of their path.
     """
     digest = F.xxhash64("step", "ts", "error", *(F.isnull(name) for name in STATE))
     digest = F.xxhash64(digest, *STATE)
     finite = vectors.all_finite(STATE)
-    objects = states.groupBy("norad_cat_id").agg(
+    distinct = states.dropDuplicates(["norad_cat_id", "step"])
+    objects = distinct.groupBy("norad_cat_id").agg(
         F.min("ts").alias("first_ts"),
         F.min(F.when(finite, F.col("step"))).alias("first_finite"),
         F.min(F.when(F.col("error") != 0, F.col("step"))).alias("failed_at"),

@@ -1,8 +1,8 @@
 """Whole screenings, of supplied state vectors or of orbital elements.
 
 From elements, the result equals that of building the full ephemeris and screening its states,
-but is reached in three cheaper steps: join coarse arcs (:mod:`skyledger.operators.arcs`),
-propagate only the few candidate steps, and refine those as any other states.
+but shuffles far less: it joins coarse arcs (:mod:`skyledger.operators.arcs`), propagates the few
+candidate steps again, and refines those as any other states.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import sgp4, utc, vectors
 from skyledger.functions.vectors import POSITION
-from skyledger.operators import encounters, twins
+from skyledger.operators import crowds, encounters, twins
 from skyledger.operators.arcs import Windows, candidates, orbit_arcs
 from skyledger.operators.encounters import MAX_CLOSING_KMS, PAIR, Screening
 from skyledger.operators.ephemeris import MAX_ELEMENT_AGE, Horizon, spread, with_eligibility
 from skyledger.operators.frames import lookup, overall
 from skyledger.operators.orbit_model import ORBIT, orbit_models
-from skyledger.session import materialized
+from skyledger.session import concurrently, materialized
 
 
 @dataclass(frozen=True)
@@ -30,13 +30,15 @@ class ScreeningResult:
 
     Each of the ``objects`` has its ``leader`` and number of ``twins``, and says whether it ever
     ``flew`` and whether it was ``skipped`` from the start or after an error. A screening
-    of elements also gives each screened object's SGP4 model.
+    of elements also gives each screened object's SGP4 model. Leaders that shared one of the
+    ``crowds`` are co-moving, and have no row among the ``pairs``.
     """
 
     start: Column | datetime
     pairs: DataFrame
     objects: DataFrame
     models: DataFrame | None = None
+    crowds: DataFrame | None = None
 
     @property
     def approaches(self) -> DataFrame:
@@ -54,7 +56,11 @@ class ScreeningResult:
             "true AS co_moving",
             "if(flew AND norad_cat_id = leader, twins * (twins - 1) div 2, 0) AS pairs",
         )
-        found = twins.with_both_sides(self.pairs, self.objects, "twins").selectExpr(
+        pairs = self.pairs
+        if self.crowds is not None:
+            mates = crowds.crowd_mates(self.crowds).withColumn("co_moving", F.lit(True))
+            pairs = pairs.unionByName(mates, allowMissingColumns=True)
+        found = twins.with_both_sides(pairs, self.objects, "twins").selectExpr(
             "co_moving",
             "twins_a * twins_b AS pairs",
             "if(co_moving, NULL, round(miss_km, 3)) AS miss_km",
@@ -76,10 +82,19 @@ class ScreeningResult:
 
 def screen_states(states: DataFrame, screening: Screening = Screening()) -> ScreeningResult:
     """Find the close approaches in a raw table of state vectors."""
-    objects = encounters.tracked_objects(states)
-    found = encounters.encounters(states, screening, encounters.leaders_only(objects))
-    start = overall(objects, F.min("first_ts"))
-    return ScreeningResult(start, encounters.closest_per_pair(found), objects)
+    objects, crowded = concurrently(
+        states.sparkSession,
+        lambda: encounters.tracked_objects(states),
+        lambda: crowds.may_have_crowds(states),
+    )
+    start, cutoffs = overall(objects, F.min("first_ts")), encounters.leaders_only(objects)
+    if not crowded:
+        found = encounters.encounters(states, screening, cutoffs)
+        return ScreeningResult(start, encounters.closest_per_pair(found), objects)
+    members = crowds.find_crowds(states, cutoffs)
+    found = crowds.crowd_encounters(states, screening, cutoffs, members)
+    pairs = crowds.without_crowd_mates(encounters.closest_per_pair(found), members)
+    return ScreeningResult(start, pairs, objects, crowds=members)
 
 
 def _with_both_states(pairs: DataFrame, models: DataFrame, micros: Column) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.operators import encounters
+from skyledger.operators import crowds, encounters
 from skyledger.operators.encounters import Screening
 from skyledger.sources.warehouse import Draft, Warehouse
 from skyledger.streaming.commits import into_warehouse
 
 _PAIRS = "screened_pairs"
 _FAILURES = "failed_objects"
+_CROWDS = "crowd_members"
 
 
 def maintain_close_approaches(
@@ -20,7 +21,8 @@ def maintain_close_approaches(
 ) -> DataStreamWriter:
     """Keep each pair's closest pass so far, given whole steps in step order.
 
-    No state vector is kept: only the objects that have failed, and one row per pair that has met.
+    No state vector is kept: only the objects that have failed or were in a crowd, and for each
+    batch one row per pair that met in it. Those rows are appended, and merged when they are read.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
@@ -30,14 +32,21 @@ def maintain_close_approaches(
             failures = both.groupBy("norad_cat_id").agg(F.min("cutoff").alias("cutoff"))
         draft.replace(_FAILURES, failures)
 
-        found = encounters.encounters(batch, screening, draft[_FAILURES])
-        if _PAIRS in draft:
-            found = found.unionByName(draft[_PAIRS])
-        draft.replace(_PAIRS, encounters.closest_per_pair(found))
+        if crowds.may_have_crowds(batch):
+            members = crowds.find_crowds(batch, draft[_FAILURES])
+            draft.append(_CROWDS, members)
+            found = crowds.crowd_encounters(batch, screening, draft[_FAILURES], members)
+        else:
+            found = encounters.encounters(batch, screening, draft[_FAILURES])
+        draft.append(_PAIRS, encounters.closest_per_pair(found))
 
     return into_warehouse(states, warehouse, "close_approaches", apply)
 
 
 def current_approaches(warehouse: Warehouse) -> DataFrame:
     """The approaches found so far, without the pairs that have since proved to be co-moving."""
-    return encounters.close_approaches(warehouse.current()[_PAIRS])
+    stored = warehouse.current()
+    pairs = encounters.closest_per_pair(stored[_PAIRS])
+    if _CROWDS in stored:
+        pairs = crowds.without_crowd_mates(pairs, stored[_CROWDS])
+    return encounters.close_approaches(pairs)

@@ -2,15 +2,17 @@
 
 import math
 import random
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import elements, encounters, grid, screening
+from skyledger.operators import arcs, elements, encounters, grid, screening
 from skyledger.operators.encounters import PAIR, Screening
-from skyledger.operators.ephemeris import with_eligibility
+from skyledger.operators.ephemeris import Horizon, with_eligibility
+from skyledger.operators.orbit_model import orbit_models
 from skyledger.plans import conjunctions
 from skyledger.queries import propagation
 from skyledger.sources import tables
@@ -79,6 +81,37 @@ def test_screening_orbits_equals_comparing_all_pairs(spark, hours, step_s, thres
     assert list(summary.values())[:4] == [len(rows) - failed, failed, co_moving, len(expected)]
 
 
+@pytest.mark.parametrize("size", [1, 5])
+def test_short_windows_and_split_cells_lose_no_pair(spark, monkeypatch, size):
+    monkeypatch.setattr(arcs.Windows, "suited_to", lambda _, *rest: arcs.Windows(*rest, size))
+    monkeypatch.setattr(grid, "Grid", partial(grid.Grid, block_rows=3))
+    rows, settings = crowded_sky(seed=size), Screening(threshold_km=40.0)
+    expected, _ = screen_all_pairs(Orbits(element_table(spark, rows)), START, 0.5, settings)
+    assert len(expected) > 10
+    result = screen(spark, rows, 0.5, threshold_km=40.0)
+    assert_same_approaches(records(result.approaches), expected)
+
+
+@pytest.mark.parametrize(("step_s", "size"), [(20.0, 36), (240.0, 3)])
+def test_an_arc_covers_every_moment_of_every_step(spark, step_s, size):
+    sets = element_table(spark, crowded_sky(seed=1))
+    windows = arcs.Windows(Horizon(START, 0.19, step_s), Screening(step_s, 1e-9), size)
+    states = Orbits(sets).states(START, np.arange(size) * step_s)
+    moments = np.linspace(-step_s / 2, step_s / 2, 41)[:, None, None]
+    found = records(arcs.orbit_arcs(orbit_models(sets), windows).where("first_step < last_step"))
+    assert len(found) > 100
+    for arc in found:
+        steps = slice(arc["last_step"] + 1)
+        state, times = states[arc["norad_cat_id"], steps], windows.seconds[steps, None] + moments
+        points = state[:, :3] + state[:, 3:] * moments
+        radius = np.linalg.norm(points, axis=2, keepdims=True)
+        straight = points / np.cos(np.sqrt(398600.4418 / radius**3) * times)
+        middle, drift = np.reshape([arc[name] for name in arcs.MIDDLE + arcs.DRIFT], (2, 3))
+        stray = np.linalg.norm(straight - middle - drift * windows.clock(times), axis=2)
+        assert stray.max() <= arc["reach_km"]
+        assert arc["inner_km"] <= radius.min() <= radius.max() <= arc["outer_km"]
+
+
 def test_a_day_of_sample_orbits_equals_comparing_all_pairs(spark, sample_tables):
     sightings = elements.sightings(tables.element_snapshots(spark, sample_tables))
     start = conjunctions.default_start(sightings)
@@ -162,12 +195,29 @@ def test_encounters_at_their_limits(spark):
     assert [found.get(step) for step in range(len(cases))] == [case[-1] for case in cases]
 
 
-def test_a_huge_docked_complex_is_searched_as_one_object(spark):
-    docked = state_table(spark, [state(0, 0), state(0, 1)]).withColumn(
-        "norad_cat_id", F.explode(F.expr("sequence(10L, 30009L)"))
-    )
+def docked_complex(spark, size, steps):
+    path = state_table(spark, [state(0, step) for step in range(steps)])
+    return path.withColumn("norad_cat_id", F.explode(F.expr(f"sequence(10L, {size + 9}L)")))
+
+
+def test_a_docked_complex_with_missing_rows_is_not_compared_with_itself(spark):
+    docked = docked_complex(spark, 1000, 25).where("pmod(hash(norad_cat_id, step), 10) > 0")
+    # Two visitors pass at step 1. The second was docked with all that reported at step 0.
+    visitors = [state(norad, 1, (7001.0, 0.0, 0.0), (0.0, -7.5, 0.0)) for norad in (5000, 5001)]
+    others = state_table(spark, [*visitors, state(5001)])
+    result = screening.screen_states(docked.union(docked.where("step = 7")).union(others))
+    before, passed = (values(docked.where(f"step = {step}"), "norad_cat_id") for step in (0, 1))
+    expected = {(*one, 5000) for one in passed} | {(*one, 5001) for one in passed - before}
+    assert result.pairs.count() <= len(expected)
+    assert values(result.approaches, *PAIR) == expected
+    assert values(result.summary, "co_moving_pairs") == {(math.comb(1000, 2) + len(before) + 1,)}
+
+
+def test_a_huge_docked_complex_is_searched_as_one_object_despite_repeated_rows(spark):
+    docked = docked_complex(spark, 30_000, 2)
+    repeats = docked.where("pmod(hash(norad_cat_id, step), 10) = 0")
     visitor = state_table(spark, [state(5, 1, (7001.0, 0.0, 0.0), (0.0, -7.5, 0.0))])
-    result = screening.screen_states(docked.union(visitor))
+    result = screening.screen_states(docked.union(repeats).union(visitor))
     assert result.pairs.count() == 1
     assert values(result.approaches, *PAIR) == {(5, norad) for norad in range(10, 30_010)}
     assert values(result.summary) == {
