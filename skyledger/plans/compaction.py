@@ -29,19 +29,24 @@ def _rewrite(source: Version, copy: Draft, name: str, piece: list[str], file_byt
     needed = max(min(sum(files), math.ceil(sum(sizes) / file_bytes)), 1)
     # Tables lead with their keys. Ranges of those split even a single object's rows evenly,
     # compress well, and let readers skip files.
-    rows = source.read(name, piece)
+    rows = source[name] if piece == source.all_folders(name) else source.read(name, piece)
     order = rows.columns[:4]
     ranges = rows.repartitionByRange(needed, *order).sortWithinPartitions(*order)
     return copy.new_folder(name, ranges, in_place_of=piece[0] if len(piece) == 1 else "")
 
 
 def compact(
-    spark: SparkSession, source: str, destination: str, file_bytes: int = FILE_BYTES
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    file_bytes: int = FILE_BYTES,
+    fold_patches: bool = True,
 ) -> Version:
     """Copy every table of a warehouse, as a version that replaces the destination's tables.
 
     Folders never change, so those that the destination already has a copy of are not copied again.
-    Publishing after each refresh therefore costs what the refresh wrote, not the whole history.
+    Publishing after each refresh therefore costs what the refresh wrote, not the whole history,
+    as long as it does not ``fold_patches`` into their tables, which rewrites those.
     """
     original, target = Warehouse(spark, source).current(), Warehouse(spark, destination)
     if not original:
@@ -56,9 +61,13 @@ def compact(
         return copies[key]
 
     def copy_table(name: str) -> None:
-        pieces = _pieces(original, name, file_bytes)
+        patches = original.patches(name)
+        folded = [original.all_folders(name)] if patches and fold_patches else None
+        pieces = folded or _pieces(original, name, file_bytes)
         folders = concurrently(spark, *(partial(copy_piece, name, piece) for piece in pieces))
         copy.define(name, original[name].schema, folders)
+        if patches and not folded:
+            copy.patch(name, original.read(name, patches), original.tables[name]["key"])
 
     concurrently(spark, *(partial(copy_table, name) for name in original))
     copy.state.update(original.state, copies=copies)

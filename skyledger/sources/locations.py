@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
+import re
+import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def arrow_path(uri: str) -> tuple[fs.FileSystem, str]:
+    """What a Python task opens a ``Location.uri`` with."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def _copy_into_one(parts: Sequence[str], whole: str, batches: Iterator) -> Iterator:
+    system, path = arrow_path(whole)
+    with system.open_output_stream(path, compression=None) as target:
+        for part in parts:
+            with system.open_input_stream(arrow_path(part)[1], compression=None) as source:
+                shutil.copyfileobj(source, target)
+    return batches
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or a folder. ``location / name`` is a location inside it."""
@@ -75,6 +92,11 @@ class Location:
 
     def move_to(self, target: Location, replace: bool = False) -> None:
         """Rename in one step. Unless ``replace`` is set, an existing target is an error."""
+        if replace and self._system.getUri().getScheme() == "file":
+            # Only this way of renaming drops the checksum of a file replaced by one without.
+            local = self._hadoop("LocalFileSystem")(self._hadoop("RawLocalFileSystem")())
+            if local.rename(self._path, target._path):
+                return
         rename = self._hadoop("Options$Rename")
         options = self._array("Options$Rename", [rename.OVERWRITE if replace else rename.NONE])
         context = self._hadoop("FileContext").getFileContext(
@@ -101,22 +123,24 @@ class Location:
     def joined(self, names: Sequence[str]) -> Location:
         """Turn files of this staging folder into one file, and return it.
 
-        A file system that can, such as HDFS, relinks their blocks without moving a byte. On
-        others the bytes are streamed through a small buffer.
+        A distributed file system that can, such as HDFS, relinks their blocks without moving a
+        byte. On others an executor streams the bytes through a small buffer.
         """
-        paths = ((self / name)._path for name in names)
-        parts = [path for path in paths if self._system.getFileStatus(path).getLen()]
+        files = (self / name for name in names)
+        parts = [file for file in files if self._system.getFileStatus(file._path).getLen()]
         whole = self / "joined"
         if self._system.hasPathCapability(self._path, "fs.capability.paths.concat"):
             whole.write_text("")
-            self._system.concat(whole._path, self._array("Path", parts))
+            self._system.concat(whole._path, self._array("Path", [part._path for part in parts]))
         else:
-            with closing(self._system.create(whole._path, False)) as stream:
-                for part in parts:
-                    with closing(self._system.open(part)) as source:
-                        source.transferTo(stream)
+            copy = partial(_copy_into_one, [part.uri() for part in parts], whole.uri())
+            self.spark.range(1, numPartitions=1).mapInArrow(copy, "id long").collect()
         return whole
 
+    def remove(self) -> None:
+        """Delete this folder. Only for one that the caller made in this run, under a new name."""
+        self._system.delete(self._path, True)
+
     @contextmanager
     def staging(self) -> Iterator[Location]:
         """A new folder inside this one, hidden from readers and removed again afterwards."""
@@ -124,4 +148,4 @@ class Location:
         try:
             yield folder
         finally:
-            self._system.delete(folder._path, True)
+            folder.remove()

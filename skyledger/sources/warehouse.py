@@ -7,13 +7,16 @@ anything. Paths in it are relative, so a warehouse opens wherever it is copied.
 
     versions/0000000007.json
     tables/dim_object/<write id>/part-*.parquet
+
+A table may also have one *patch*: a small folder whose rows are read in place of those with the
+same key, so that changing a few old rows does not rewrite the large folders that they lie in.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -43,7 +46,11 @@ class Version(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"no table {name} in version {self.number} of {self.root.path}")
-        return self.read(name, self.folders(name))
+        rows = self.read(name, self.folders(name))
+        if not self.patches(name):
+            return rows
+        patch = self.read(name, self.patches(name))
+        return patch.unionByName(rows.join(patch, self.tables[name]["key"], "left_anti"))
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -58,6 +65,19 @@ class Version(Mapping[str, DataFrame]):
         """The relative paths of a table's folders. None is ever changed or used twice."""
         return self.tables[name]["folders"] if name in self else []
 
+    def patches(self, name: str) -> list[str]:
+        """The folder of a table's patch, if it has one."""
+        return self.tables.get(name, {}).get("patches", [])
+
+    def all_folders(self, name: str) -> list[str]:
+        """Every folder that reading the table needs."""
+        return self.folders(name) + self.patches(name)
+
+    def parts(self, name: str, values: Collection[Any]) -> list[str]:
+        """The folders of the parts with these ``values``, and any that was stored without parts."""
+        labels = {"", *map(str, values)}
+        return [f for f in self.folders(name) if f.partition(f"/{_PART}=")[2] in labels]
+
     def read(self, name: str, folders: Collection[str]) -> DataFrame:
         """The rows of a table that are in some of its folders."""
         spark, schema = self.root.spark, StructType.fromJson(self.tables[name]["schema"])
@@ -66,15 +86,15 @@ class Version(Mapping[str, DataFrame]):
 
     def written_since(self, earlier: Version, name: str) -> DataFrame:
         """The rows of a table that were appended or rewritten after an ``earlier`` version."""
-        return self.read(name, sorted({*self.folders(name)} - {*earlier.folders(name)}))
+        return self.read(name, sorted({*self.all_folders(name)} - {*earlier.all_folders(name)}))
 
     def is_intact(self, name: str) -> bool:
         """Whether the table is listed and all its folders still exist."""
-        return name in self and all((self.root / folder).exists() for folder in self.folders(name))
+        return name in self and all((self.root / path).exists() for path in self.all_folders(name))
 
     def files(self, name: str) -> DataFrame:
         """The ``length`` in bytes of each of the table's data files, none of which is opened."""
-        spark, paths = self.root.spark, [(self.root / path).path for path in self.folders(name)]
+        spark, paths = self.root.spark, [(self.root / path).path for path in self.all_folders(name)]
         if not paths:
             return empty(spark, StructType().add("length", "long"))
         return spark.read.load(paths, "binaryFile").select("length")
@@ -92,14 +112,18 @@ class Version(Mapping[str, DataFrame]):
         return self.root.spark.sql(statement, arguments)
 
 
+@dataclass(eq=False)
 class Draft(Version):
     """The next version. Its writes can be read back at once; others see them after ``commit``."""
 
+    created: set[str] = field(default_factory=set)
+
     def new_folder(self, name: str, rows: DataFrame, in_place_of: str = "") -> str:
         """Write rows to a folder that no table has yet, as the same part as ``in_place_of``."""
         _, *part = in_place_of.partition(f"/{_PART}=")
         folder = _unused_name(name) + "".join(part)
         rows.write.parquet((self.root / folder).path, compression="zstd")
+        self.created.add(folder)
         return folder
 
     def define(self, name: str, schema: StructType, folders: list[str]) -> None:
@@ -114,15 +138,30 @@ class Draft(Version):
             writer = rows.withColumn(_PART, part).write.partitionBy(_PART)
             writer.parquet((self.root / folder).path, compression="zstd")
             written = [f"{folder}/{entry}" for entry in (self.root / folder).names()]
-        self.define(name, rows.schema, kept + written)
+            self.created.update(written)
+        contents = {"schema": rows.schema.jsonValue(), "folders": kept + written}
+        self.tables[name] = self.tables.get(name, {}) | contents
 
     def replace(self, name: str, rows: DataFrame, part: Column | None = None) -> None:
         """Make ``rows`` the whole table, in one folder per value of ``part`` if that is given."""
         self._write(name, rows, [], part)
+        self.define(name, rows.schema, self.folders(name))
+
+    def patch(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Make ``rows`` the table's patch, in place of any earlier one."""
+        patch = {"patches": [self.new_folder(name, rows)], "key": list(key)}
+        self.tables[name] = self.tables[name] | patch
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, part: Column | None = None) -> None:
         """Add ``rows`` without touching the stored ones."""
-        self._write(name, rows, self.folders(name), None)
+        self._write(name, rows, self.folders(name), part)
+
+    def take_part(self, name: str, value: Any) -> DataFrame:
+        """Take one part out of a table, and return its rows."""
+        taken = [folder for folder in self.folders(name) if folder.endswith(f"/{_PART}={value}")]
+        left = [folder for folder in self.folders(name) if folder not in taken]
+        self.tables[name] = self.tables[name] | {"folders": left}
+        return self.read(name, taken)
 
     def rewrite_parts(
         self,
@@ -135,10 +174,9 @@ class Draft(Version):
 
         Rows that were stored without parts may belong to any, so they are always included.
         """
-        labels = {f"{_PART}={value}" for value in values}
-        folders = self.folders(name)
-        kept = [f for f in folders if f"/{_PART}=" in f and f.rpartition("/")[2] not in labels]
-        self._write(name, update(self.read(name, sorted({*folders} - {*kept}))), kept, part)
+        touched = self.parts(name, values)
+        kept = [folder for folder in self.folders(name) if folder not in touched]
+        self._write(name, update(self.read(name, touched)), kept, part)
 
     def commit(self) -> Version:
         """Publish the draft. Fails if another job has published since the draft was opened."""
@@ -148,11 +186,16 @@ class Draft(Version):
 
 
 class Warehouse:
-    """The versions stored under one folder."""
+    """The versions stored under one folder.
+
+    A job that commits again and again can set ``keep``. The folders that this object's own
+    transactions wrote are then removed once the ``keep`` newest versions no longer read them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None) -> None:
+        self.spark, self.keep = spark, keep
         self.root = Location(spark, str(path))
+        self._created: set[str] = set()
 
     def version(self, number: int) -> Version:
         """A published version. Earlier ones stay readable."""
@@ -164,19 +207,25 @@ class Warehouse:
         newest = (self.root / "versions").last_name("[0-9]*.json")
         return self.version(int(newest.removesuffix(".json"))) if newest else Version(self.root)
 
+    def _read_by(self, numbers: range) -> set[str]:
+        versions = map(self.version, numbers)
+        return {f for version in versions for name in version for f in version.all_folders(name)}
+
     def unused_folders(self, keep: int = 2) -> list[str]:
         """The table folders of earlier versions that the ``keep`` newest ones no longer read.
 
-        Nothing here ever deletes them, as only their owner knows who may still be reading.
+        What another run wrote is never deleted here: only its owner knows who may still read it.
         """
-
-        def folders(numbers: range) -> set[str]:
-            tables = (table for number in numbers for table in self.version(number).tables.values())
-            return {folder for table in tables for folder in table["folders"]}
-
         numbers, kept = range(1, self.current().number + 1), max(keep, 1)
-        unused = (self.root / name for name in folders(numbers[:-kept]) - folders(numbers[-kept:]))
-        return sorted(folder.path for folder in unused if folder.exists())
+        unused = self._read_by(numbers[:-kept]) - self._read_by(numbers[-kept:])
+        return sorted((self.root / name).path for name in unused if (self.root / name).exists())
+
+    def _retire_own_folders(self, committed: Draft) -> None:
+        needed = self._read_by(range(1, committed.number + 1)[-max(self.keep, 1) :])
+        self._created |= committed.created
+        for folder in self._created - needed:
+            (self.root / folder).remove()
+        self._created &= needed
 
     def draft(self, from_scratch: bool = False) -> Draft:
         """Start the next version, from the current tables or from none."""
@@ -192,3 +241,5 @@ class Warehouse:
         yield draft
         if (draft.tables, draft.state) != before:
             draft.commit()
+            if self.keep is not None:
+                self._retire_own_folders(draft)

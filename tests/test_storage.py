@@ -60,6 +60,15 @@ def test_only_the_touched_parts_are_rewritten_and_old_versions_stay(warehouse):
     assert [folder[-6:] for folder in warehouse.unused_folders(keep=1)] == ["part=1"]
 
 
+def test_a_job_removes_its_own_old_folders_but_no_others(spark, warehouse, tmp_path):
+    job = Warehouse(spark, warehouse.root.path, keep=2)
+    for size in range(10):
+        with job.transaction() as draft:
+            draft.replace("numbers", spark.range(size))
+    assert len(list((tmp_path / "warehouse/tables/numbers").iterdir())) == 1 + 2
+    assert [len(ids(job.version(number)["numbers"])) for number in (1, 10, 11)] == [6, 8, 9]
+
+
 def test_a_compact_copy_replaces_the_destination_and_opens_anywhere(spark, warehouse, tmp_path):
     with warehouse.transaction() as draft:
         draft.replace("nothing", spark.range(0), part=F.col("id") % 3)
