@@ -30,7 +30,8 @@ TRACKED = (
 
 
 def _dated(snapshots: DataFrame) -> DataFrame:
-    rows = snapshots.selectExpr(*schemas.CATALOGUE_SNAPSHOTS.names)
+    listed = (name for name in schemas.CATALOGUE_SNAPSHOTS.names if name in snapshots.columns)
+    rows = snapshots.selectExpr(*listed)
     return rows.withColumn("snapshot_date", utc.day_of("snapshot_at"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
-from skyledger.operators.frames import lookup, reshuffled
+from skyledger.operators.frames import lookup, overall, reshuffled
 from skyledger.operators.medians import with_median_input
 from skyledger.operators.sequences import with_previous, with_running_total
 from skyledger.session import materialized
@@ -87,6 +87,10 @@ def orbit_changes(sets: DataFrame, limits: Thresholds = Thresholds()) -> DataFra
     )
 
 
+def _comparable_from(start: Column | datetime, limits: Thresholds) -> Column:
+    return utc.shifted(start, -timedelta(days=limits.max_gap_days, minutes=1))
+
+
 def changes_since(
     sets: DataFrame, start: Column | datetime, limits: Thresholds = Thresholds()
 ) -> DataFrame:
@@ -96,8 +100,20 @@ def changes_since(
     history is filtered out in the scan.
     """
     epoch = F.col("epoch")
-    earliest = utc.shifted(start, -timedelta(days=limits.max_gap_days, minutes=1))
-    return orbit_changes(sets.where(epoch >= earliest), limits).where(epoch >= start)
+    recent = sets.where(epoch >= _comparable_from(start, limits))
+    return orbit_changes(recent, limits).where(epoch >= start)
+
+
+def revised_changes(
+    stored: DataFrame, sets: DataFrame, outdated: DataFrame, limits: Thresholds = Thresholds()
+) -> DataFrame:
+    """The ``stored`` manoeuvres, found anew for each ``outdated`` object from its ``since`` on."""
+    epoch, key = F.col("epoch"), "norad_cat_id"
+    oldest = overall(outdated, _comparable_from(F.min("since"), limits))
+    compared = lookup(sets.where(epoch >= oldest), outdated, key)
+    found = detect(compared.where(epoch >= _comparable_from(F.col("since"), limits)), limits)
+    holding = lookup(stored, outdated, key, "left").where("since IS NULL OR epoch < since")
+    return holding.drop("since").unionByName(found.where("epoch >= since").select(*stored.columns))
 
 
 def campaigns(changes: DataFrame, max_pause: timedelta = timedelta(hours=72)) -> DataFrame:

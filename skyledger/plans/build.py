@@ -60,10 +60,7 @@ def _load_catalogue(draft: Draft, snapshots: DataFrame, today: date | None) -> N
     draft.state["catalogue.last_day"] = newest.isoformat()
     today = today or newest
     incremental.reopen_days(draft, min(extent.first_day or today, today))
-    steps = [
-        partial(incremental.append_catalogue_changes, draft, snapshots, today),
-        partial(incremental.append_orbit_population, draft, snapshots, today),
-    ]
+    steps = [partial(incremental.append_days, draft, snapshots, today)]
     if extent.first_day or names.LATEST_CATALOGUE not in draft:
         steps.append(partial(incremental.upsert_latest_catalogue, draft, new))
     concurrently(draft.root.spark, *steps)

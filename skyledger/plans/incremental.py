@@ -6,9 +6,10 @@ caller commits it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime, time
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +17,24 @@ from pyspark.sql import functions as F
 from skyledger import names
 from skyledger.functions import utc
 from skyledger.operators import catalogue, elements
-from skyledger.operators.manoeuvres import Thresholds, changes_since, orbit_changes
-from skyledger.operators.population import orbit_population
-from skyledger.sources.warehouse import Draft
+from skyledger.operators.manoeuvres import Thresholds, orbit_changes, revised_changes
+from skyledger.operators.population import COUNTED_COLUMNS, orbit_population
+from skyledger.session import concurrently, materialized
+from skyledger.sources.warehouse import Draft, Version
 
 _BEFORE_ANY_SNAPSHOT = "1900-01-01"
 _UNGATHERED_WEEKS = 8
 
-# Keys of the state: the oldest epoch loaded since manoeuvres were last looked for, and the
-# thresholds that were used then.
-_UNCOMPARED = f"{names.ORBIT_CHANGES}.outdated_from"
+# The source sends a set until it has a newer one, so those seen this lately are likely to return.
+_RECENT, _RECENT_FOR = "recent", utc.DAY
+
+# A table of each object's oldest epoch that was loaded since manoeuvres were last looked for, and
+# the key in the state of the thresholds that were used then.
+_UNCOMPARED = f"{names.ORBIT_CHANGES}_outdated"
 _THRESHOLDS = f"{names.ORBIT_CHANGES}.thresholds"
 
+DAILY_TABLES = (names.CATALOGUE_CHANGES, names.POPULATION)
+
 
 def newer_than(snapshots: DataFrame, mark: datetime | None) -> DataFrame:
     """The rows downloaded strictly after ``mark``, or all without one.
@@ -57,28 +64,57 @@ def _epoch_week() -> Column:
     return F.least(F.greatest(utc.period_number("epoch", utc.WEEK), F.lit(-730)), F.lit(6835))
 
 
+def _patch_settled_sets(draft: Draft, snapshots: DataFrame, weeks: list[int]) -> DataFrame:
+    """Merge the snapshots of settled sets into the table's patch, and return all the others."""
+    table, key = names.ELEMENT_SETS, list(elements.KEY)
+    if not (folders := draft.parts(table, weeks)):
+        return snapshots
+    returned = materialized(draft.read(table, folders).select(*key).join(snapshots, key, "semi"))
+    if not (weeks := returned.agg(F.collect_set(_epoch_week())).first()[0]):
+        return snapshots
+    settled = draft.read(table, draft.parts(table, weeks)).join(returned, key, "semi")
+    stored = draft.read(table, draft.patches(table)).unionByName(settled)
+    patch = elements.merged_element_sets(stored, snapshots.join(returned, key, "semi"))
+    draft.patch(table, patch, key)
+    return snapshots.join(returned, key, "anti")
+
+
+def _note_uncompared(draft: Draft, written: DataFrame, snapshots: DataFrame) -> None:
+    """Remember the sets that got their values from these snapshots: the new and the revised."""
+    sighted = elements.sightings(snapshots, ())
+    changed = written.join(sighted, [*elements.KEY, "first_seen_at"], "semi")
+    since = changed.selectExpr("norad_cat_id", "epoch AS since")
+    if _UNCOMPARED in draft:
+        since = since.unionByName(draft[_UNCOMPARED])
+    draft.replace(_UNCOMPARED, since.groupBy("norad_cat_id").agg(F.min("since").alias("since")))
+
+
 def upsert_element_sets(draft: Draft, snapshots: DataFrame) -> None:
-    """Merge snapshots into the element sets, rewriting only the weeks of epochs they touch."""
-    touched = snapshots.agg(F.collect_set(_epoch_week()), F.unix_micros(F.min("epoch")))
-    weeks, oldest = touched.first()
-    if weeks:
-        draft.state[_UNCOMPARED] = min(oldest, draft.state.get(_UNCOMPARED, oldest))
+    """Merge snapshots into the element sets, writing about as many sets as the last day had.
+
+    Sets that were seen in the last day form one part, which is rewritten. The others are *settled*
+    in folders by week of epoch, which never are: one that is sent again goes to the table's patch.
+    """
+    table, before = names.ELEMENT_SETS, Version(draft.root, tables=dict(draft.tables))
+    extent = snapshots.agg(F.collect_set(_epoch_week()), F.unix_micros(F.max("snapshot_at")))
+    weeks, newest = extent.first()
+    is_recent = F.col("last_seen_at") >= utc.from_micros(newest or 0) - _RECENT_FOR
+    part = F.when(is_recent, _RECENT).otherwise(_epoch_week().cast("string"))
 
     def gathered(sets: DataFrame) -> DataFrame:
         # Every task writes a file for each of its weeks, so many weeks are first brought together.
         if len(weeks) <= _UNGATHERED_WEEKS:
             return sets
-        return sets.withColumn("week", _epoch_week()).hint("rebalance", "week").drop("week")
+        return sets.withColumn("week", part).hint("rebalance", "week").drop("week")
 
-    if names.ELEMENT_SETS not in draft:
-        draft.replace(names.ELEMENT_SETS, gathered(elements.element_sets(snapshots)), _epoch_week())
+    if table not in draft:
+        draft.replace(table, gathered(elements.element_sets(snapshots)), part)
     elif weeks:
-        draft.rewrite_parts(
-            names.ELEMENT_SETS,
-            _epoch_week(),
-            weeks,
-            lambda stored: gathered(elements.merged_element_sets(stored, snapshots)),
-        )
+        rest = _patch_settled_sets(draft, snapshots, weeks)
+        recent = draft.take_part(table, _RECENT)
+        draft.append(table, gathered(elements.merged_element_sets(recent, rest)), part)
+        if names.ORBIT_CHANGES in draft:
+            _note_uncompared(draft, draft.written_since(before, table), snapshots)
 
 
 def has_orbit_changes(draft: Draft, limits: Thresholds) -> bool:
@@ -87,15 +123,15 @@ def has_orbit_changes(draft: Draft, limits: Thresholds) -> bool:
 
 
 def rebuild_orbit_changes(draft: Draft, limits: Thresholds) -> None:
-    """Rebuild the table of manoeuvres. Those before the oldest newly loaded set still hold."""
-    sets, outdated_from = draft[names.ELEMENT_SETS], draft.state.pop(_UNCOMPARED, None)
+    """Rebuild the table of manoeuvres. Those before an object's oldest changed set still hold."""
+    sets = draft[names.ELEMENT_SETS]
     if not has_orbit_changes(draft, limits):
         draft.replace(names.ORBIT_CHANGES, orbit_changes(sets, limits))
         draft.state[_THRESHOLDS] = asdict(limits)
-    elif outdated_from is not None:
-        start = F.timestamp_micros(F.lit(outdated_from))
-        earlier = draft[names.ORBIT_CHANGES].where(F.col("epoch") < start)
-        draft.replace(names.ORBIT_CHANGES, earlier.unionByName(changes_since(sets, start, limits)))
+    elif _UNCOMPARED in draft:
+        found = revised_changes(draft[names.ORBIT_CHANGES], sets, draft[_UNCOMPARED], limits)
+        draft.replace(names.ORBIT_CHANGES, found)
+    draft.tables.pop(_UNCOMPARED, None)
 
 
 def upsert_latest_catalogue(draft: Draft, snapshots: DataFrame) -> None:
@@ -107,46 +143,51 @@ def upsert_latest_catalogue(draft: Draft, snapshots: DataFrame) -> None:
     draft.replace(names.LATEST_CATALOGUE, latest)
 
 
-def _first_open_day(draft: Draft, table: str) -> date:
+def first_open_day(draft: Draft, table: str) -> date:
+    """The first day that a daily table lacks. Its own last day would only be that of a last row."""
     return date.fromisoformat(draft.state.get(f"{table}.open_from", _BEFORE_ANY_SNAPSHOT))
 
 
+def _daily_rows(draft: Draft, table: str, daily: DataFrame) -> DataFrame:
+    if table == names.POPULATION:
+        return orbit_population(daily)
+    return catalogue.catalogue_changes(daily, stored=draft.get(names.CATALOGUE_CHANGES))
+
+
 def append_days(
-    draft: Draft, table: str, today: date, rows_from: Callable[[date], DataFrame]
+    draft: Draft, snapshots: DataFrame, today: date, tables: Sequence[str] = DAILY_TABLES
 ) -> None:
-    """Extend a daily table to the day before ``today``, with ``rows_from`` the first day it lacks.
-
-    That day is kept in the state: the table's own last day would only be that of its last row.
-    """
-    first = _first_open_day(draft, table)
-    if first < today or table not in draft:
-        draft.append(table, rows_from(first))
+    """Extend daily tables to the day before ``today``. Each day's last rows are found only once."""
+    firsts = {table: first_open_day(draft, table) for table in tables}
+    firsts = {table: day for table, day in firsts.items() if day < today or table not in draft}
+    if not firsts:
+        return
+    daily = catalogue.daily_catalogue(from_day(snapshots, min(firsts.values())), today)
+    if len(firsts) > 1:
+        needed = dict.fromkeys([*catalogue.TRACKED, *COUNTED_COLUMNS])
+        daily = materialized(daily.select("norad_cat_id", "snapshot_date", *needed))
+
+    def extend(table: str, first: date) -> None:
+        draft.append(table, _daily_rows(draft, table, daily.where(F.col("snapshot_date") >= first)))
         draft.state[f"{table}.open_from"] = max(first, today).isoformat()
 
+    concurrently(draft.root.spark, *(partial(extend, *start) for start in firsts.items()))
+
 
 def append_catalogue_changes(draft: Draft, snapshots: DataFrame, today: date) -> None:
     """Extend the change log to the day before ``today``, going on from its last stored states."""
-
-    def changes_from(first: date) -> DataFrame:
-        daily = catalogue.daily_catalogue(from_day(snapshots, first), today)
-        return catalogue.catalogue_changes(daily, stored=draft.get(names.CATALOGUE_CHANGES))
-
-    append_days(draft, names.CATALOGUE_CHANGES, today, changes_from)
+    append_days(draft, snapshots, today, [names.CATALOGUE_CHANGES])
 
 
 def append_orbit_population(draft: Draft, snapshots: DataFrame, today: date) -> None:
     """Extend the population series to the day before ``today``."""
-
-    def counts_from(first: date) -> DataFrame:
-        return orbit_population(catalogue.daily_catalogue(from_day(snapshots, first), today))
-
-    append_days(draft, names.POPULATION, today, counts_from)
+    append_days(draft, snapshots, today, [names.POPULATION])
 
 
-def reopen_days(draft: Draft, first: date) -> None:
-    """Take the days from ``first`` on out of the daily tables, so the next append redoes them."""
-    for table in (names.CATALOGUE_CHANGES, names.POPULATION):
-        if first < _first_open_day(draft, table):
+def reopen_days(draft: Draft, first: date, tables: Sequence[str] = DAILY_TABLES) -> None:
+    """Take the days from ``first`` on out of daily tables, so the next append redoes them."""
+    for table in tables:
+        if first < first_open_day(draft, table):
             draft.replace(table, draft[table].where(F.col("snapshot_date") < first))
             draft.state[f"{table}.open_from"] = first.isoformat()
 

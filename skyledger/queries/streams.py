@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger import names
 from skyledger.operators.catalogue import TRACKED
 from skyledger.operators.objects import ORBIT_COLUMNS
+from skyledger.operators.population import COUNTED_COLUMNS
 from skyledger.plans import ingest
 from skyledger.queries.manoeuvres import COMPARED_SETS_SQL
 from skyledger.queries.orbits import ELEMENT_SETS_SQL
@@ -86,7 +87,7 @@ def stream_object_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_orbit_population(spark: SparkSession, folder: str) -> DataFrame:
     """The population series, with each day appended once a later one begins."""
-    replay = _by_download(tables.catalogue_snapshots(spark, folder), catalogue.COUNTED_COLUMNS)
+    replay = _by_download(tables.catalogue_snapshots(spark, folder), COUNTED_COLUMNS)
     warehouse = _new_warehouse(spark)
     drain(catalogue.maintain_orbit_population(replay.stream, warehouse), replay)
     return warehouse.current()[names.POPULATION]

@@ -1,15 +1,15 @@
 """Tables kept current from a stream of catalogue snapshots.
 
-A day closes when the watermark passes its end: once a snapshot arrives that is at least
-``lateness`` past midnight. Until then its rows wait in the stream's state, one per object.
-Downloads later than that are left to the batch jobs, which reopen closed days.
+A day closes once a snapshot arrives that is at least ``lateness`` past its end. No row is too late:
+each object's last row of every day is kept in a table beside the result, so a download for a closed
+day reopens it, and the result always equals that of the batch job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import date
-from functools import partial
+import logging
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,76 +17,72 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger import names
 from skyledger.functions import utc
-from skyledger.operators.catalogue import TRACKED, catalogue_changes, object_history
-from skyledger.operators.population import with_population_class
-from skyledger.plans.incremental import append_days, upsert_latest_catalogue
+from skyledger.operators.catalogue import TRACKED, object_history
+from skyledger.operators.frames import newest_per_key
+from skyledger.operators.population import COUNTED_COLUMNS
+from skyledger.plans import incremental
 from skyledger.sources.warehouse import Draft, Warehouse
 from skyledger.streaming.commits import into_warehouse
 
-# What decides whether, and under which heading, an object counts towards the population.
-COUNTED_COLUMNS = ("object_type", "decay_date", "perigee_km", "apogee_km", "period_min")
+log = logging.getLogger(__name__)
 
 
 def maintain_latest_catalogue(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Upsert each object's newest row after each batch, in whatever order the rows arrive."""
-    return into_warehouse(snapshots, warehouse, "latest_catalogue", upsert_latest_catalogue)
-
-
-def closed_days(snapshots: DataFrame, columns: Sequence[str], lateness: str) -> DataFrame:
-    """A stream of ``columns`` from each object's last row of each day, sent when the day closes."""
-    return (
-        snapshots.withWatermark("snapshot_at", lateness)
-        .groupBy(F.window("snapshot_at", "1 day"), "norad_cat_id")
-        .agg(F.max(F.struct(F.unix_micros("snapshot_at"), *columns)).alias("last"))
-        .select(
-            "window",
-            "norad_cat_id",
-            utc.day_of("window.start").alias("snapshot_date"),
-            *(f"last.{name}" for name in columns),
-        )
-    )
-
-
-def _append_closed(
-    draft: Draft, table: str, closed: DataFrame, rows_for: Callable[[DataFrame], DataFrame]
+    upsert = incremental.upsert_latest_catalogue
+    return into_warehouse(snapshots, warehouse, "latest_catalogue", upsert)
+
+
+def _hold_last_rows(draft: Draft, held: str, batch: DataFrame, days: Sequence[date]) -> None:
+    day = utc.day_of("snapshot_at")
+
+    def last_rows(stored: DataFrame) -> DataFrame:
+        dated = stored.unionByName(batch).withColumn("day", day)
+        return newest_per_key(dated, ["norad_cat_id", "day"], "snapshot_at").drop("day")
+
+    if held not in draft:
+        draft.define(held, batch.schema, [])
+    draft.rewrite_parts(held, day, days, last_rows)
+
+
+def _close_days(
+    draft: Draft, table: str, batch: DataFrame, columns: Sequence[str], lateness: timedelta
 ) -> None:
-    """Append ``rows_for`` the closed days, except any that a batch job has already stored."""
-    today = closed.agg(F.date_add(F.max("snapshot_date"), 1)).first()[0] or date.min
-    day = F.col("snapshot_date")
-    append_days(draft, table, today, lambda first: rows_for(closed.where(day >= first)))
+    """Bring a daily table up to the newest day that has closed, redoing any that got late rows."""
+    held, rows = f"{table}_days", batch.select("norad_cat_id", "snapshot_at", *columns)
+    extent = rows.agg(F.collect_set(utc.day_of("snapshot_at")), F.unix_micros(F.max("snapshot_at")))
+    days, newest = extent.first()
+    newest = draft.state[f"{held}.newest"] = max(newest or 0, draft.state.get(f"{held}.newest", 0))
+    today = (utc.from_micros(newest) - lateness).date()
+    _hold_last_rows(draft, held, rows, days)
+    if days and min(days) < incremental.first_open_day(draft, table):
+        log.warning("rows of a closed day arrived: redoing %s from %s", table, min(days))
+        incremental.reopen_days(draft, min(days), [table])
+    first = incremental.first_open_day(draft, table)
+    closing = map(date.fromordinal, range(first.toordinal(), today.toordinal()))
+    incremental.append_days(draft, draft.read(held, draft.parts(held, [*closing])), today, [table])
 
 
 def maintain_object_history(
-    snapshots: DataFrame, warehouse: Warehouse, lateness: str = "0 seconds"
+    snapshots: DataFrame, warehouse: Warehouse, lateness: timedelta = timedelta()
 ) -> DataStreamWriter:
     """Extend the change log, and open and close versions of the history, as days close."""
 
-    def apply(draft: Draft, daily: DataFrame) -> None:
-        changes = partial(catalogue_changes, stored=draft.get(names.CATALOGUE_CHANGES))
-        _append_closed(draft, names.CATALOGUE_CHANGES, daily, changes)
-        draft.replace(names.HISTORY, object_history(draft[names.CATALOGUE_CHANGES]))
-
-    days = closed_days(snapshots, TRACKED, lateness).drop("window")
-    return into_warehouse(days, warehouse, "object_history", apply, stateful=True)
-
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        before = draft.folders(names.CATALOGUE_CHANGES)
+        _close_days(draft, names.CATALOGUE_CHANGES, batch, TRACKED, lateness)
+        if draft.folders(names.CATALOGUE_CHANGES) != before:
+            draft.replace(names.HISTORY, object_history(draft[names.CATALOGUE_CHANGES]))
 
-def daily_population(snapshots: DataFrame, lateness: str = "0 seconds") -> DataFrame:
-    """A stream of each day's objects in orbit by type and regime, sent once when the day closes."""
-    return (
-        with_population_class(closed_days(snapshots, COUNTED_COLUMNS, lateness))
-        .groupBy("window", "snapshot_date", "object_type", "orbit_regime")
-        .agg(F.count("*").alias("objects"))
-        .drop("window")
-    )
+    return into_warehouse(snapshots, warehouse, "object_history", apply)
 
 
 def maintain_orbit_population(
-    snapshots: DataFrame, warehouse: Warehouse, lateness: str = "0 seconds"
+    snapshots: DataFrame, warehouse: Warehouse, lateness: timedelta = timedelta()
 ) -> DataStreamWriter:
     """Append each day to the population series when it closes."""
 
-    def apply(draft: Draft, counts: DataFrame) -> None:
-        _append_closed(draft, names.POPULATION, counts, lambda rows: rows)
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        _close_days(draft, names.POPULATION, batch, COUNTED_COLUMNS, lateness)
 
-    counts = daily_population(snapshots, lateness)
-    return into_warehouse(counts, warehouse, "orbit_population", apply, stateful=True)
+    return into_warehouse(snapshots, warehouse, "orbit_population", apply)

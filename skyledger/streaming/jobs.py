@@ -10,12 +10,16 @@ from skyledger.sources.lake import Lake
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import catalogue, elements, reentry
 
-Job = Callable[[Lake, Warehouse], DataStreamWriter]
+Job = Callable[..., DataStreamWriter]
+
+# The jobs that close days, and take a ``lateness`` to wait for before they do.
+DAILY_JOBS = ("object_history", "orbit_population")
 
 
 def _reading(maintain: Callable[..., DataStreamWriter], *stores: str) -> Job:
-    def job(lake: Lake, warehouse: Warehouse) -> DataStreamWriter:
-        return maintain(*(getattr(lake, store).read_stream() for store in stores), warehouse)
+    def job(lake: Lake, warehouse: Warehouse, **options) -> DataStreamWriter:
+        streams = (getattr(lake, store).read_stream() for store in stores)
+        return maintain(*streams, warehouse, **options)
 
     return job
 

@@ -1,11 +1,17 @@
 """However the snapshots arrive, incremental runs must end in the tables of a rebuild."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger import names
+from skyledger.operators import manoeuvres
+from skyledger.operators.elements import SEEN
+from skyledger.operators.frames import newest_time
 from skyledger.operators.manoeuvres import Thresholds
 from skyledger.plans import build, incremental
+from skyledger.plans.compaction import compact
 from skyledger.queries.warehouses import TABLES_SQL
 from skyledger.sources import tables
 from skyledger.sources.lake import Lake
@@ -51,20 +57,47 @@ def test_a_lost_table_is_rebuilt_from_all_snapshots(lake):
     assert values(draft[names.POPULATION]) == values(lake.warehouse.current()[names.POPULATION])
 
 
-def test_an_upsert_rewrites_only_the_weeks_it_touches_and_can_be_repeated(adaptive_spark, tmp_path):
-    spark = adaptive_spark
-    draft = Warehouse(spark, tmp_path).draft()
+def test_an_old_set_is_patched_and_compaction_folds_that_in(adaptive_spark, tmp_path):
+    spark, table = adaptive_spark, names.ELEMENT_SETS
+    warehouse = Warehouse(spark, tmp_path / "stored")
     many_weeks = (element(norad, at(days)) for norad in range(20) for days in range(0, 100, 10))
-    incremental.upsert_element_sets(draft, element_table(spark, many_weeks))
-    assert draft.files(names.ELEMENT_SETS).count() == 10
-    stored, again = draft.commit(), element_table(spark, [element(1, at(30), at(31), bstar=1.0)])
+    with warehouse.transaction() as stored:
+        incremental.upsert_element_sets(stored, element_table(spark, many_weeks))
+    assert stored.files(table).count() == 10
+    again = element_table(spark, [element(1, at(30), at(31), bstar=1.0)])
     for _ in range(2):
-        incremental.upsert_element_sets(draft, again)
-        rewritten = draft.written_since(stored, names.ELEMENT_SETS)
-        assert values(rewritten, "norad_cat_id", "bstar", "first_seen_at", "last_seen_at") == {
-            (norad, 0, at(30), at(31 if norad == 1 else 30)) for norad in range(20)
-        }
-    assert draft[names.ELEMENT_SETS].count() == 200
+        with warehouse.transaction() as draft:
+            incremental.upsert_element_sets(draft, again)
+        settled = draft.written_since(stored, table).where(F.col("epoch") < at(90))
+        assert values(settled, "norad_cat_id", "bstar", *SEEN) == {(1, 0, at(30), at(31))}
+    assert draft[table].count() == 200
+    for fold in (False, True):
+        copy = compact(spark, warehouse.root.path, str(tmp_path / "copy"), fold_patches=fold)
+        assert values(copy[table]) == values(draft[table])
+        assert bool(copy.patches(table)) != fold
+
+
+def test_the_work_of_an_upsert_follows_the_batch(spark, sample_tables, tmp_path, monkeypatch):
+    snapshots = tables.element_snapshots(spark, sample_tables)
+    warehouse = Warehouse(spark, tmp_path)
+    is_new = F.col("snapshot_at") > newest_time(snapshots) - timedelta(hours=6)
+    with_deltas, compared, versions = manoeuvres.with_deltas, [], []
+
+    def counting(sets):
+        compared.append(sets.count())
+        return with_deltas(sets)
+
+    monkeypatch.setattr(manoeuvres, "with_deltas", counting)
+    for batch in (snapshots.where(~is_new), snapshots.where(is_new)):
+        with warehouse.transaction() as draft:
+            incremental.upsert_element_sets(draft, batch)
+            incremental.rebuild_orbit_changes(draft, Thresholds())
+        versions.append(draft)
+    assert not batch.where("epoch < snapshot_at - INTERVAL 14 DAYS").isEmpty()
+    written = draft.written_since(versions[0], names.ELEMENT_SETS).count()
+    assert max(written, compared[1]) < 5 * batch.count() < compared[0] / 3
+    for name in (names.ELEMENT_SETS, names.ORBIT_CHANGES):
+        assert_same_rows(records(draft[name]), ask_duckdb(sample_tables, TABLES_SQL[name]))
 
 
 def test_a_late_set_changes_the_manoeuvres_around_it_and_new_thresholds_all(spark, tmp_path):

@@ -1,15 +1,20 @@
 """Streams must lose and double nothing when they crash or are fed in an unkind order."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skyledger import names
+from skyledger.operators.catalogue import catalogue_changes, daily_catalogue, object_history
+from skyledger.operators.population import orbit_population
 from skyledger.plans.incremental import update_history
 from skyledger.sources.lake import Lake
 from skyledger.sources.warehouse import Draft, Warehouse
 from skyledger.streaming import approaches, catalogue, elements, reentry
 from skyledger.streaming.ingest import ingest_responses
+from skyledger.streaming.jobs import DAILY_JOBS, STREAM_JOBS
 from skyledger.streaming.replay import Replay, drain
 from tests.builders import (
     at,
@@ -109,6 +114,28 @@ def test_a_stream_goes_on_from_the_days_that_a_batch_job_stored(spark, warehouse
     assert values(history, "owner", "valid_to") == {("A", day(1)), ("B", day(3)), ("C", None)}
 
 
+def test_a_download_for_a_closed_day_is_worked_in(spark, tmp_path, caplog):
+    kinds = ["PAY", "DEB", "PAY", "PAY", "R/B"]
+    rows = [listing(1, at(number), object_type=kind) for number, kind in enumerate(kinds)]
+    lake = Lake(spark, tmp_path)
+    for days in ((0, 2, 3), (1, 4)):
+        arrived = catalogue_table(spark, (rows[number] for number in days))
+        lake.add_snapshots(element_table(spark, []), arrived)
+        for name in DAILY_JOBS:
+            job = STREAM_JOBS[name](lake, lake.warehouse)
+            job.trigger(availableNow=True).start().awaitTermination()
+    stored, daily = lake.warehouse.current(), daily_catalogue(catalogue_table(spark, rows))
+    assert values(stored[names.HISTORY]) == values(object_history(catalogue_changes(daily)))
+    assert values(stored[names.POPULATION]) == values(orbit_population(daily))
+    assert stored[names.HISTORY].count() == 3 and f"from {day(1)}" in caplog.text
+
+
+def test_lateness_keeps_a_day_open(spark, warehouse):
+    replay = in_batches(spark, catalogue_table, [listing(1, at(time)) for time in (0, 1, 2.2)])
+    drain(catalogue.maintain_orbit_population(replay.stream, warehouse, timedelta(hours=6)), replay)
+    assert values(warehouse.current()[names.POPULATION], "snapshot_date") == {(day(0),)}
+
+
 def test_objects_join_and_leave_the_watch_as_either_stream_advances(spark, warehouse):
     low = [element(norad, height_km=200.0) for norad in (1, 2, 3, 4)]
     tracked = in_batches(spark, element_table, low, [element(1, at(1)), element(3, at(-1), at(1))])
@@ -132,6 +159,16 @@ def test_pairs_are_updated_withdrawn_and_kept_free_of_failed_objects(spark, ware
     assert values(approaches.current_approaches(warehouse)) == {(1, 2, at(seconds=20), 2.0, 15.0)}
 
 
+def test_a_crowd_stores_no_pairs_and_withdraws_a_visitor_that_joins_it(spark, warehouse):
+    passing = [state(norad, 0, (7001.0, 0.0, 0.0), (0.0, -7.5, 0.0)) for norad in (1, 2)]
+    before, after = ([state(norad, step) for norad in range(10, 210)] for step in (0, 1))
+    replay = in_batches(spark, state_table, before + passing, [*after, state(2, 1)])
+    drain(approaches.maintain_close_approaches(replay.stream, warehouse), replay)
+    found = values(approaches.current_approaches(warehouse), "norad_a", "norad_b")
+    assert found == {(1, norad) for norad in range(10, 210)}
+    assert warehouse.current().written_since(warehouse.version(1), "screened_pairs").isEmpty()
+
+
 def test_a_response_that_comes_again_later_is_ingested_once(spark, tmp_path):
     first, second = (response(json_payload(element(n)), fetched=at(hours=n)) for n in (1, 2))
     replay = in_batches(spark, response_table, [second], [first, second])
