@@ -7,7 +7,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +28,7 @@ from skyledger.plans import (
 from skyledger.sources.download_log import read_payload_files
 from skyledger.sources.lake import Lake
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.jobs import STREAM_JOBS
+from skyledger.streaming.jobs import DAILY_JOBS, STREAM_JOBS
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -59,6 +59,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> bool:
         screening=_from_options(Screening, args),
         thresholds=_from_options(Thresholds, args),
         min_catalogue_rows=args.min_catalogue_rows,
+        catalogue_in_volumes=args.catalogue_in_volumes,
         allow_warnings=args.allow_warnings,
     )
     result = refresh.refresh(spark, args.data, _responses(spark, args), settings, args.full_refresh)
@@ -108,7 +109,8 @@ def _check(spark: SparkSession, args: Namespace) -> bool:
     """Run all checks on a data folder's warehouse and snapshots."""
     lake = Lake(spark, args.data)
     snapshots = lake.elements.read(), lake.catalogue.read()
-    report = checks.check_warehouse(lake.warehouse.current(), *snapshots, args.min_catalogue_rows)
+    demands = args.min_catalogue_rows, args.catalogue_in_volumes
+    report = checks.check_warehouse(lake.warehouse.current(), *snapshots, *demands)
     _deliver(report, args)
     return not checks.all_passed(report, args.allow_warnings)
 
@@ -149,7 +151,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from a data folder's snapshots, going on from the last run."""
-    writer = STREAM_JOBS[args.job](Lake(spark, args.data), Warehouse(spark, args.warehouse))
+    options = {"lateness": timedelta(hours=args.lateness)} if args.job in DAILY_JOBS else {}
+    warehouse = Warehouse(spark, args.warehouse, args.keep)
+    writer = STREAM_JOBS[args.job](Lake(spark, args.data), warehouse, **options)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 
@@ -193,15 +197,17 @@ _ARGUMENTS = {
     "--plane-change-deg": _number(Thresholds.plane_change_deg, "tilt that counts as a manoeuvre"),
     "--max-gap-days": _number(Thresholds.max_gap_days, "longest time between compared orbits"),
     "--min-catalogue-rows": _number(MIN_CATALOGUE_ROWS, "least size of a whole catalogue"),
+    "--catalogue-in-volumes": dict(action="store_true", help="count a day's volumes together"),
     "--allow-warnings": dict(action="store_true", help="let checks of severity 'warn' fail"),
     "--keep": _number(2, "number of newest versions that must stay readable"),
+    "--lateness": _number(0.0, "hours past midnight to wait before a day is closed"),
     "--every": dict(help="keep running, with a batch this often, such as '5 minutes'"),
     "--out": dict(help="write the result to this new Parquet folder instead of showing it"),
     "--rows": _number(50, "number of rows to show"),
 }
 _SHOWN = ("--out", "--rows")
 _SCREENED = ("--start", "--hours", *_options_of(Screening))
-_CHECKED = ("--min-catalogue-rows", "--allow-warnings")
+_CHECKED = ("--min-catalogue-rows", "--catalogue-in-volumes", "--allow-warnings")
 _LOADED = ("--responses", "--gzip-files", "--full-refresh", "--today", *_options_of(Thresholds))
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], bool | None], Sequence[str]] = {
@@ -210,7 +216,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], bool | None], Sequence[str]]
     _adopt: ("data", "elements", "catalogue"),
     _replay: ("data", "destination", *_SHOWN),
     _check: ("data", *_CHECKED, *_SHOWN),
-    _stream: ("job", "data", "warehouse", "--every"),
+    _stream: ("job", "data", "warehouse", "--every", "--lateness", "--keep"),
     _rebuild: ("tables", "warehouse", *_SHOWN),
     _screen: ("warehouse", *_SCREENED),
     _ephemeris: ("warehouse", "destination", "--start", "--hours", "--step-s", *_SHOWN),

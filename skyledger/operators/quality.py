@@ -137,6 +137,19 @@ def newest_catalogue_size(snapshots: DataFrame) -> DataFrame:
     return sizes.agg(F.max_by("count", "snapshot_at").alias("row_count"))
 
 
+def with_volumes_joined(volumes: DataFrame) -> DataFrame:
+    """Catalogue rows as if each day's newest download of every volume had come as one."""
+    day = utc.day_of("snapshot_at")
+    newest = F.rank().over(Window.partitionBy("name", day).orderBy(F.desc("snapshot_at"))) == 1
+    downloads = volumes.select("name", "snapshot_at").distinct().withColumn("newest", newest)
+    download = F.struct("name", "snapshot_at").alias("download")
+    return (
+        volumes.select("*", download)
+        .join(downloads.where("newest").select(download), "download", "left_semi")
+        .select("norad_cat_id", utc.midnight_of("snapshot_at").alias("snapshot_at"))
+    )
+
+
 def incomplete_catalogue(snapshots: DataFrame, min_rows: int = MIN_CATALOGUE_ROWS) -> DataFrame:
     """One row if the newest catalogue download is too small or there is none at all."""
     return newest_catalogue_size(snapshots).where(f"(row_count >= {min_rows}) IS NOT TRUE")

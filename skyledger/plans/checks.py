@@ -126,10 +126,24 @@ def check_warehouse(
     element_snapshots: DataFrame,
     catalogue_snapshots: DataFrame,
     min_catalogue_rows: int = quality.MIN_CATALOGUE_ROWS,
+    catalogue_in_volumes: bool = False,
 ) -> DataFrame:
-    """The results of all standard checks on a warehouse's tables and the snapshots behind them."""
+    """The results of all standard checks on a warehouse's tables and the snapshots behind them.
+
+    With ``catalogue_in_volumes``, the newest day's volumes count together as the newest catalogue.
+    """
+    if catalogue_in_volumes:
+        catalogue_snapshots = quality.with_volumes_joined(catalogue_snapshots)
     checked = {**tables, ELEMENTS: element_snapshots, CATALOGUE: catalogue_snapshots}
-    return materialized(run_checks(checked, standard_checks(min_catalogue_rows)))
+    standard = standard_checks(min_catalogue_rows)
+    report = materialized(run_checks(checked, standard))
+    # A check of the snapshots has one offending row at most, which says by how much it failed.
+    failed = {row.target for row in report.where("NOT passed").collect()} & {ELEMENTS, CATALOGUE}
+    for check in standard:
+        if check.target in failed:
+            figures = check.offenders(checked[check.table]).first().asDict()
+            log.warning("the newest download of %s is not %s: %s", check.table, check.kind, figures)
+    return report
 
 
 def all_passed(report: DataFrame, allow_warnings: bool = False) -> bool:

@@ -36,6 +36,7 @@ class Settings:
     screening: Screening = Screening()
     thresholds: Thresholds = Thresholds()
     min_catalogue_rows: int = MIN_CATALOGUE_ROWS
+    catalogue_in_volumes: bool = False
     allow_warnings: bool = False
 
 
@@ -64,9 +65,8 @@ def _advance(lake: Lake, settings: Settings, full_refresh: bool) -> Version:
         lambda: screen_warehouse(draft, *horizon, settings.screening),
         lambda: build.derive(draft, settings.thresholds),
     )
-    report = checks.check_warehouse(
-        draft, recent_elements, recent_catalogue, settings.min_catalogue_rows
-    )
+    demands = settings.min_catalogue_rows, settings.catalogue_in_volumes
+    report = checks.check_warehouse(draft, recent_elements, recent_catalogue, *demands)
     draft.replace(names.CHECK_RESULTS, report)
     draft.state.update(settings=repr(settings), build=uuid.uuid4().hex)
     return draft.commit()
@@ -90,7 +90,7 @@ def refresh(
         version = _advance(lake, settings, full_refresh)
     passed = checks.all_passed(version[names.CHECK_RESULTS], settings.allow_warnings)
     if passed and lake.published.current().state.get("build") != version.state["build"]:
-        compact(spark, lake.warehouse.root.path, lake.published.root.path)
+        compact(spark, lake.warehouse.root.path, lake.published.root.path, fold_patches=False)
     return Refreshed(version, passed, any(run.failed for run in ingested))
 
 

@@ -154,3 +154,19 @@ def test_a_failed_check_keeps_the_snapshots_but_publishes_nothing(spark, tmp_pat
     assert values(failed, "target") == {("fct_element_sets.inclination",)}
     assert (lake.elements.read().count(), lake.published.current().number) == (1, 0)
     assert records(lake.warehouse.current()[names.APPROACHES]) == []
+
+
+def test_volumes_publish_together_but_not_with_one_missing(spark, tmp_path, caplog):
+    def volumes(number, norads):
+        sent = (
+            response(csv_payload(listing(n)), f"volume{n}", at(number, minutes=n), "satcat")
+            for n in norads
+        )
+        return write_rows(tmp_path / f"day{number}", schemas.RESPONSES, sent)
+
+    demands = ("--min-catalogue-rows", 3, "--catalogue-in-volumes")
+    assert run("refresh", tmp_path, *demands, "--responses", volumes(0, (1, 2, 3))) == 0
+    assert Lake(spark, tmp_path).published.current().number == 1
+    assert run("ingest", tmp_path, volumes(1, (1, 3))) == 0
+    assert run("check", tmp_path, *demands) == 1
+    assert "'row_count': 2" in caplog.text
