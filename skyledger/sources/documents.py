@@ -62,10 +62,11 @@ def _scalars(values: DataFrame, depth: int) -> DataFrame:
         array(struct(path, value)))"""
     for _ in range(depth):
         values = values.selectExpr(f"inline({children})")
-    return values.withColumn("is_text", F.expr("schema_of_variant(value) = 'STRING'")).selectExpr(
-        "path",
-        "if(is_text, string(value), NULL) AS text_value",
-        "if(is_text, NULL, double(value)) AS number_value",
+    too_deep = f"raise_error(concat(path, ' is nested deeper than {depth} levels'))"
+    return values.withColumn("kind", F.schema_of_variant("value")).selectExpr(
+        f"if(kind RLIKE '^(ARRAY|OBJECT)', {too_deep}, path) AS path",
+        "if(kind = 'STRING', string(value), NULL) AS text_value",
+        "if(kind = 'STRING', NULL, double(value)) AS number_value",
     )
 
 

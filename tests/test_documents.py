@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from skyledger.operators.frames import small_table
 from skyledger.sources import documents
@@ -23,6 +24,7 @@ def test_a_table_document_survives_the_round_trip_in_many_parts(spark, tmp_path,
     rows = [[number - 5, TEXTS[number % len(TEXTS)], number / 7e9] for number in range(count)]
     table = small_table(session, reversed(rows), "id long, name string, size double")
     folder = Location(session, str(tmp_path))
+    documents.write_document(folder, "a.json", {"old": 1})
     written = documents.write_table_document(folder, "a.json", MEMBERS, "objects", table, "id")
     assert written == count
 
@@ -46,3 +48,10 @@ def test_a_small_document_replaces_the_last_one(spark, tmp_path):
     documents.write_document(folder, "a.json", {"old": 1})
     documents.write_document(folder, "a.json", nested)
     assert values(documents.read_document(folder / "a.json")) == scalars(nested)
+
+
+def test_a_document_that_is_too_deep_is_an_error(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+    documents.write_document(folder, "a.json", {"a": [{"b": [1]}]})
+    with pytest.raises(SparkRuntimeException, match=r"a\[0\].b is nested deeper than 3"):
+        documents.read_document(folder / "a.json", depth=3).collect()
