@@ -40,22 +40,28 @@ def _features(*formulas: str) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(values)})")).alias("features")
 
 
+def low_sets(sets: DataFrame) -> DataFrame:
+    """The very low sets, each with its ``sink`` in km a day since the set before, however high."""
+    sound = sets.where("mean_motion > 0 AND eccentricity >= 0 AND eccentricity < 0.25")
+    sound, is_low = sound.where("perigee_km >= 0"), F.col("perigee_km") < WATCH_PERIGEE_KM
+    sinking = lookup(sound, sound.where(is_low).select("norad_cat_id").distinct(), "norad_cat_id")
+    gap_days = utc.elapsed("previous.epoch", "epoch", utc.DAY)
+    return (
+        with_previous(sinking, "norad_cat_id", "epoch", ("epoch", "semi_major_axis_km"))
+        .where(is_low)
+        .withColumn("sink", F.expr("previous.semi_major_axis_km - semi_major_axis_km") / gap_days)
+    )
+
+
 def predict_days_left(sets: DataFrame, catalogue: DataFrame) -> Evaluated:
     """Days until re-entry for each very low element set; scored by mean absolute error.
 
     The model sees the set's height and drag terms, and how fast the orbit sank since the set
     before it. The latest catalogue only supplies the answers.
     """
-    gap_days = utc.elapsed("previous.epoch", "epoch", utc.DAY)
     days_left = F.datediff("decay_date", utc.day_of("epoch")).cast("long")
-    # Sets just above the limit are kept for now, as the predecessors of those below it.
-    low = sets.where("mean_motion > 0 AND eccentricity >= 0 AND eccentricity < 0.25").where(
-        F.col("perigee_km").between(0, WATCH_PERIGEE_KM + 50)
-    )
     examples = materialized(
-        with_previous(low, "norad_cat_id", "epoch", ("epoch", "semi_major_axis_km"))
-        .where(F.col("perigee_km") < WATCH_PERIGEE_KM)
-        .withColumn("sink", F.expr("previous.semi_major_axis_km - semi_major_axis_km") / gap_days)
+        low_sets(sets)
         .withColumn("headroom", F.expr("(perigee_km + apogee_km) / 2 - 100"))
         .transform(lookup, catalogue.select("norad_cat_id", "decay_date"), "norad_cat_id", "left")
         .select(

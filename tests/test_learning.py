@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import elements, learning
 from skyledger.queries import models, objects, orbits
 from skyledger.sources import tables
-from tests.builders import catalogue_table, element, element_table, listing
+from tests.builders import at, catalogue_table, element, element_table, listing
 from tests.compare import values
 
 
@@ -34,6 +34,12 @@ def test_days_left_beat_the_median(spark, large_tables):
     assert result.score <= 0.85 * result.baseline
 
 
+def test_a_fall_from_well_above_the_limit_has_its_true_sink_rate(spark):
+    rows = [element(1, height_km=320.0), element(1, at(2), height_km=240.0), element(2)]
+    low = learning.low_sets(elements.element_sets(element_table(spark, rows)))
+    assert values(low, "epoch", "round(sink, 6)") == {(at(2), 40.0)}
+
+
 def test_without_training_rows_nothing_is_predicted(spark):
     listed = catalogue_table(spark, [listing(5), listing(6, object_type="UNK")])
     types = learning.predict_object_types(listed).predictions
