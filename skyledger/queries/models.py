@@ -1,32 +1,38 @@
-"""Models learned from the snapshots. The two that predict log their held-out scores."""
+"""Models learned from the snapshots.
 
-from __future__ import annotations
+The two that predict store their held-out score, and that of a constant prediction, in the new
+folder ``report_to``.
+"""
 
-import logging
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import elements, learning
+from skyledger.operators.frames import small_table
 from skyledger.queries.objects import latest_catalogue
-from skyledger.sources import tables
+from skyledger.sources import run_reports, tables
+
 
-log = logging.getLogger(__name__)
+def _reported(title: str, result: learning.Evaluated, report_to: str | None) -> DataFrame:
+    spark, figures = result.predictions.sparkSession, (result.score, result.baseline)
+    report = small_table(spark, [figures], "score double, baseline double")
+    run_reports.deliver(title, report, report_to)
+    return result.predictions
 
 
-def reentry_time_model(spark: SparkSession, folder: str) -> DataFrame:
+def reentry_time_model(spark: SparkSession, folder: str, report_to: str | None = None) -> DataFrame:
     """The days that each very low orbit has left, learned from past re-entries."""
     snapshots = tables.element_snapshots(spark, folder)
     sets = elements.element_sets(snapshots, ("bstar", "mean_motion_dot"))
     result = learning.predict_days_left(sets, latest_catalogue(spark, folder))
-    log.info("held-out error in days: %s; of the median: %s", result.score, result.baseline)
-    return result.predictions
+    return _reported("held-out error in days", result, report_to)
 
 
-def object_type_model(spark: SparkSession, folder: str) -> DataFrame:
+def object_type_model(spark: SparkSession, folder: str, report_to: str | None = None) -> DataFrame:
     """A suggested type for every object, learned from those whose type is known."""
     result = learning.predict_object_types(latest_catalogue(spark, folder))
-    log.info("held-out accuracy: %s; of the commonest type: %s", result.score, result.baseline)
-    return result.predictions
+    return _reported("held-out accuracy", result, report_to)
 
 
 def orbit_family_clusters(spark: SparkSession, folder: str) -> DataFrame:

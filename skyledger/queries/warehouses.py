@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import astuple
 from datetime import date, timedelta
 from functools import partial
@@ -16,13 +15,11 @@ from skyledger.plans.incremental import through_day
 from skyledger.queries import approaches, decay, manoeuvres, objects, orbits, quality
 from skyledger.queries.maintenance import weekly_run_days
 from skyledger.session import concurrently, work_folder
-from skyledger.sources import documents, tables
+from skyledger.sources import documents, run_reports, tables
 from skyledger.sources.lake import Lake
 from skyledger.sources.locations import Location
 from skyledger.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def _published(spark: SparkSession, folder: str) -> str:
     """The path of a new warehouse with all twelve tables."""
@@ -105,12 +102,16 @@ def scheduled_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return build.table_sizes(stored).drop("objects")
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse and run all 26 checks on it and on the snapshots."""
+def quality_report(spark: SparkSession, folder: str, report_to: str | None = None) -> DataFrame:
+    """Build the warehouse and run all 26 checks on it and on the snapshots.
+
+    Whether all of them ``passed`` is stored in the new folder ``report_to``.
+    """
     built = refresh.build_from_tables(spark, folder, work_folder(spark, "warehouse"))
     snapshots = tables.element_snapshots(spark, folder), tables.catalogue_snapshots(spark, folder)
     report = checks.check_warehouse(built, *snapshots)
-    log.info("the warehouse %s its checks", "passed" if checks.all_passed(report) else "failed")
+    verdict = report.selectExpr("bool_and(passed) AS passed", "count_if(NOT passed) AS failures")
+    run_reports.deliver("warehouse checks", verdict, report_to)
     return report
 
 

@@ -10,7 +10,10 @@ import numpy as np
 
 from skyledger import schemas
 from skyledger.functions import sgp4, utc
+from skyledger.operators.elements import sightings
+from skyledger.operators.ephemeris import with_eligibility
 from skyledger.operators.orbit_model import orbit_models
+from skyledger.sources import tables
 from tests.builders import CSV_HEADER, listing
 
 
@@ -120,6 +123,13 @@ class Orbits:
         return self.track(row, start, seconds)[:, :3]
 
 
+def eligible_orbits(spark, folder, start, known_at=None):
+    """The orbits that a screening from ``start`` takes from a folder's downloads."""
+    snapshots = tables.element_snapshots(spark, folder)
+    known = snapshots.where(snapshots.snapshot_at <= known_at) if known_at else snapshots
+    return Orbits(with_eligibility(sightings(known), start).where("eligible"))
+
+
 def screen_all_pairs(orbits, start, hours, screening):
     """The close approaches and the number of co-moving pairs, from every pair at every step."""
     half = screening.step_s / 2

@@ -7,6 +7,7 @@ import pytest
 
 from skyledger import queries
 from skyledger.functions import utc
+from skyledger.operators.encounters import Screening
 from skyledger.queries import (
     approaches,
     decay,
@@ -17,7 +18,7 @@ from skyledger.queries import (
     streams,
     warehouses,
 )
-from tests.brute_force import parse_responses, scalars
+from tests.brute_force import eligible_orbits, parse_responses, scalars, screen_all_pairs
 from tests.builders import INPUT_TABLES, write_tables
 from tests.compare import ask_duckdb, assert_same_rows
 
@@ -129,17 +130,19 @@ def test_the_orbits_document_holds_the_feed(results, folders, world, name):
 
 
 @pytest.mark.parametrize(("world", "name"), [("awkward", "scheduled_refresh")])
-def test_a_refresh_equals_a_rebuild_with_the_new_downloads(results, folders, tmp_path, world, name):
+def test_a_refresh_equals_a_rebuild_with_the_news(spark, results, folders, tmp_path, world, name):
     given = {table: ask_duckdb(folders[world], f"FROM {table}") for table in INPUT_TABLES}
     new_elements, new_catalogue, _ = parse_responses(given["download_responses"])
     held = {row["snapshot_at"].date() for row in given["satcat_snapshots"]}
     given["gp_snapshots"] += new_elements
     given["satcat_snapshots"] += [r for r in new_catalogue if r["snapshot_at"].date() not in held]
     rebuilt = ask_duckdb(write_tables(tmp_path, **given), warehouses.TABLE_SIZES_SQL)
+    start = max(row["snapshot_at"] for row in given["gp_snapshots"]).replace(microsecond=0)
+    passes, _ = screen_all_pairs(eligible_orbits(spark, tmp_path, start), start, 24, Screening())
 
     found = dict(row.values() for row in results[world, name].result())
     assert found == {row["table_name"]: row["row_count"] for row in rebuilt} | {
         "bronze_gp": len(given["gp_snapshots"]),
         "bronze_satcat": len(given["satcat_snapshots"]),
-        **dict.fromkeys(["close_approaches", "mart_close_approaches"], found["close_approaches"]),
+        **dict.fromkeys(["close_approaches", "mart_close_approaches"], len(passes)),
     }
