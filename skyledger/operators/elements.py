@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions import orbit
+from skyledger.operators.sequences import by_slice
 
 KEY = ("norad_cat_id", "epoch")
 SEEN = ("first_seen_at", "last_seen_at")
@@ -35,16 +36,16 @@ def sightings(snapshots: DataFrame, columns: Sequence[str] = DOWNLOADED) -> Data
     return snapshots.selectExpr(*_with_key(columns), *(f"snapshot_at AS {name}" for name in SEEN))
 
 
-def combine_sightings(rows: DataFrame) -> DataFrame:
+def combine_sightings(rows: DataFrame, *partitioning: str) -> DataFrame:
     """One row per set, with the values of its earliest sighting; later revisions are ignored."""
-    picked = ["first_seen_at", *_values(rows)]
+    picked = ["first_seen_at", *(name for name in _values(rows) if name not in partitioning)]
     if "string" in dict(rows.dtypes).values():
         earliest = [f"min(struct({', '.join(picked)})).{name} AS {name}" for name in picked]
     else:
         # Without texts, separate aggregates let Spark hash the rows instead of sorting them.
         earliest = [f"min_by({name}, first_seen_at) AS {name}" for name in picked]
     aggregates = map(F.expr, [*earliest, "max(last_seen_at) AS last_seen_at"])
-    return rows.groupBy(*KEY).agg(*aggregates).selectExpr(*rows.columns)
+    return rows.groupBy(*KEY, *partitioning).agg(*aggregates).selectExpr(*rows.columns)
 
 
 def with_geometry(sets: DataFrame) -> DataFrame:
@@ -72,6 +73,12 @@ def element_sets(snapshots: DataFrame, columns: Sequence[str] = DOWNLOADED) -> D
     return with_geometry(combine_sightings(sightings(snapshots, (*columns, *SHAPE))))
 
 
+def sets_to_compare(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`element_sets`, by a shuffle that finding each set's predecessor can reuse."""
+    sliced = by_slice(sightings(snapshots, (*columns, *SHAPE)), *KEY)
+    return with_geometry(combine_sightings(sliced, "_slice"))
+
+
 def merged_element_sets(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Stored sets updated with further snapshots, whether those are new, late or repeated."""
     both = stored.selectExpr(*DOWNLOADED, *SEEN).unionByName(sightings(snapshots))

@@ -18,14 +18,18 @@ from skyledger.functions import utc
 _SLICE = utc.HOUR
 
 
+def by_slice(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """Shuffle rows into their ``_slice`` now, so that a step before a comparison can share that."""
+    return rows.withColumn("_slice", utc.period_number(time, _SLICE)).repartition(key, "_slice")
+
+
 def _with_neighbour(
     rows: DataFrame, key: str, time: str, columns: Sequence[str], name: str, back: int
 ) -> DataFrame:
     in_slice = Window.partitionBy(key, "_slice").orderBy(time)
     neighbour = F.lag(F.struct(*columns), back).over(in_slice)
-    sliced = rows.withColumn("_slice", utc.period_number(time, _SLICE)).withColumns(
-        {name: neighbour, "_opposite": F.lead(time, back).over(in_slice)}
-    )
+    sliced = rows if "_slice" in rows.columns else by_slice(rows, key, time)
+    sliced = sliced.withColumns({name: neighbour, "_opposite": F.lead(time, back).over(in_slice)})
     # The first and last rows of a key's slices now move to one shared slice, in which each
     # first row directly follows the last row of the slice before it.
     inside = F.isnotnull(name) & F.isnotnull("_opposite")

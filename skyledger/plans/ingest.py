@@ -147,6 +147,7 @@ def _held(lake: Lake, days: Sequence[date], elsewhere: DataFrame | None) -> Data
         logged.select("name", "fetched_at"),
     ]
     if elsewhere is not None:
+        elsewhere = elsewhere.where(utc.day_of("snapshot_at").isin(*days))
         downloads.append(elsewhere.selectExpr("string(NULL) AS name", "snapshot_at AS fetched_at"))
     return union_all(downloads)
 

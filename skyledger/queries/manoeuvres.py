@@ -15,11 +15,12 @@ from skyledger.sources import tables
 
 
 def _unnamed_sets(spark: SparkSession, folder: str) -> DataFrame:
-    return elements.element_sets(tables.element_snapshots(spark, folder), ["inclination"])
+    return elements.sets_to_compare(tables.element_snapshots(spark, folder), ["inclination"])
 
 
 def _named_sets(spark: SparkSession, folder: str) -> DataFrame:
-    return elements.element_sets(tables.element_snapshots(spark, folder), manoeuvres.INPUT_COLUMNS)
+    snapshots = tables.element_snapshots(spark, folder)
+    return elements.sets_to_compare(snapshots, manoeuvres.INPUT_COLUMNS)
 
 
 def element_deltas(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,15 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return newest_per_key(responses, DOWNLOAD, "fetched_at")
 
 
+def dealt_for_parsing(responses: DataFrame) -> DataFrame:
+    """Spread responses by download over a fixed number of tasks, which also serves to find copies.
+
+    Parsing costs far more than its bytes suggest, so Spark must not merge these tasks by size.
+    """
+    tasks = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return responses.repartition(tasks, *DOWNLOAD)
+
+
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``outcome`` (ok, not_modified or error) and the ``reason`` for an error.
 
@@ -62,7 +71,8 @@ def classify(responses: DataFrame) -> DataFrame:
 def usable_payloads(responses: DataFrame, source: str | None = None) -> DataFrame:
     """The distinct responses that carry a payload, of one source or of all."""
     chosen = responses if source is None else responses.where(F.col("source") == source)
-    return distinct_responses(classify(chosen).where("outcome = 'ok'").drop("outcome", "reason"))
+    usable = classify(chosen).where("outcome = 'ok'").drop("outcome", "reason")
+    return distinct_responses(dealt_for_parsing(usable))
 
 
 def with_verdict(

@@ -40,6 +40,18 @@ def test_only_the_needed_columns_are_read(spark, tiny_tables, plan_of, name, col
     assert re.findall(r"(\w+):", schema) == columns.split()
 
 
+@pytest.mark.parametrize("name", ["parse_element_payloads", "parse_catalogue_payloads"])
+def test_payloads_are_shuffled_once_to_all_tasks(adaptive_spark, tiny_tables, plan_of, name):
+    parsed = queries.available()[name](adaptive_spark, tiny_tables)
+    assert len(re.findall(r"\) Exchange", plan_of(parsed))) == 1
+    assert parsed.rdd.getNumPartitions() == 4
+
+
+def test_manoeuvres_take_two_shuffles(spark, tiny_tables, plan_of):
+    plan = plan_of(queries.available()["orbit_changes"](spark, tiny_tables))
+    assert len(re.findall(r"\) Exchange", plan)) == 2
+
+
 def test_the_newest_row_is_chosen_before_the_shuffle_too(spark, tiny_tables, plan_of):
     plan = plan_of(queries.available()["latest_catalogue"](spark, tiny_tables))
     assert "row_number(), 1, Partial" in plan
