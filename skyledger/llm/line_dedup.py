@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.documents import id_of, keyed_texts, revised, text_or_empty
 from skyledger.llm.suffix_array import lcp_intervals, ranked_suffixes, suffix_array
 from skyledger.operators.frames import lookup, with_computed_once
-from skyledger.session import materialized
+from skyledger.session import materialized, releasing_shuffles
 
 _RUNS = "array<struct<start: int, end: int, source_id: long>>"
 
@@ -87,9 +87,10 @@ def later_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> Data
     The bounds count a document's lines that are not blank, and are half-open. Runs that overlap or
     touch are merged; ``source_id`` is the document that first had the beginning of the run.
     """
-    suffixes = ranked_suffixes(_strings(_repeated_lines(docs), min_lines, min_chars))
-    array = suffix_array(suffixes, "shortest", "longest")
-    intervals = lcp_intervals(array, F.sequence("shortest", "longest"))
+    with releasing_shuffles(docs.sparkSession):
+        suffixes = ranked_suffixes(_strings(_repeated_lines(docs), min_lines, min_chars))
+        array = suffix_array(suffixes, "shortest", "longest")
+        intervals = lcp_intervals(array, F.sequence("shortest", "longest"))
     copies = (
         suffixes.join(intervals, "rank")
         .where(F.struct("sequence", "position") > F.col("origin"))

@@ -150,7 +150,7 @@ def lcp_intervals(array: DataFrame, depths: Column) -> DataFrame:
     Gives the suffix's ``rank``, the earliest ``origin`` in the interval, and the ``repeat_length``
     that all of the interval shares. Suffixes that share a depth's symbols must all ask for it.
     """
-    block = F.expr(f"index div {max(isqrt(array.count()) // 4, 1)}")
+    block = F.expr(f"index div {max(isqrt(array.count()), 1)}")
     opens = F.col("lcp") < F.col("depth")
     rows = array.withColumn("depth", F.explode(depths)).withColumns(
         {
