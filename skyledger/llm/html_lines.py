@@ -23,6 +23,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SEPARATORS = re.compile(r"\s*+[|·•»›>/–—-]\s++")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # HTML's elements by their part in a page.
@@ -46,7 +47,7 @@ _FURNITURE_NAMES = frozenset(
     dialog disclaimer discussion disqus foot footer gdpr header login masthead menu menubar modal
     nav navbar navigation newsletter notice notices pager pagination paywall popup promo recommended
     related replies reply respond search share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar trending widget widgets""".split()
+    subscribe toolbar topbar trending""".split()
 )
 # A class that begins like this describes the element, as in "has-sidebar" or "tag-cookies".
 _DESCRIBING = ("category-", "has-", "is-", "no-", "tag-", "with-", "without-")
@@ -111,7 +112,7 @@ class _Page:
         if self._muted_by is None:
             text = html.unescape(_OVERLONG_REFERENCE.sub("�", source))
             self._parts.append(text)
-            if not self._open["a"] or self._open["h1"]:
+            if (not self._open["a"] or self._open["h1"]) and not _SEPARATORS.fullmatch(text):
                 self._chars += len(text.strip())
 
     def end_line(self) -> None:

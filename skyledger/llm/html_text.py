@@ -18,13 +18,18 @@ from skyledger.llm.batches import bound_batches
 from skyledger.llm.documents import text_or_empty
 from skyledger.llm.html_lines import Element, Line, text_lines
 
-# A line with less than this share of its text outside links is a menu entry.
+# With less than this share of its text outside links, a line that is no paragraph is a menu entry.
 _OWN_TEXT_SHARE = 0.25
 
 # How much more a stretch counts for starting at the headline, and for being marked as an article.
 _HINT_WEIGHT = 4
 
 
+def _is_text(line: Line) -> bool:
+    least = 1 if line.element.block.tag == "p" else _OWN_TEXT_SHARE * len(line.text)
+    return not line.element.is_furniture and line.chars >= least
+
+
 def _laid_out(lines: list[Line], window: int) -> list[Line | None]:
     """Empty the furniture and the links, and leave a window of empty lines between containers."""
     rows, container = [], None
@@ -32,8 +37,7 @@ def _laid_out(lines: list[Line], window: int) -> list[Line | None]:
         if line.element.layout is not container:
             rows += [None] * window
             container = line.element.layout
-        is_text = not line.element.is_furniture and line.chars >= _OWN_TEXT_SHARE * len(line.text)
-        rows.append(line if is_text else None)
+        rows.append(line if _is_text(line) else None)
     return rows
 
 

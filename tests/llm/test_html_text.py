@@ -20,7 +20,8 @@ LAYOUTS = {
     "named": f"""<body class="sidebar-left"><div class="cookieNotice">{OTHER}</div>
         <div class="content-sidebar-wrap"><div class="post tag-cookies"><h1>Title</h1><p>{ONE}</p>
         <div class="ad-slot">{OTHER}</div><p>{TWO}<span class="share">Share</span></p><p>End.</p>
-        </div><div id="sidebar">{OTHER}</div></div><div id="comments"><p>{prose(4, 900)}</p></div>""",
+        </div><div id="sidebar">{OTHER}</div></div>
+        <div id="comments"><p>{prose(4, 900)}</p></div>""",
     "unnamed": f"""<div>{OTHER}</div><div><ul>{LINKS}</ul></div><div><div>{BODY}</div>
         <div><h3>Replies</h3><div><p>{prose(5, 150)}</p></div><div><p>{OTHER}</p></div></div></div>
         <div>All rights reserved by the owners of this site since the beginning of time.</div>""",
@@ -39,13 +40,19 @@ def test_the_article_is_found(layout):
     assert main_text(LAYOUTS[layout]) == f"Title\n\n{ONE}\n\n{TWO}\n\nEnd."
 
 
+def test_links_stay_in_a_paragraph_but_not_as_a_menu():
+    link = '<a href="/">the long name of a page</a>'
+    source = f"<p>{link} | {link}</p><p>{ONE}</p><p>See {link}.</p><li>A: {link}"
+    assert main_text(source) == f"{ONE}\n\nSee the long name of a page."
+
+
 def test_references_and_white_space():
     source = '<p title="a > b">  1 &lt; 2 &amp;amp;\n\t<b>bo</b>ld&nbsp;&#x1F600; < 3 </p>'
     assert main_text(source) == "1 < 2 &amp; bold 😀 < 3"
 
 
 # Deliberately broken markup, long enough that quadratic work would show.
-@pytest.mark.parametrize("bit", ["<", "<a ", '<a b="', "<!--", "<div>x", "<b>", "</p>", "<br>", "1"])
+@pytest.mark.parametrize("bit", ["<", "<a ", '<a b="', "<!--", "<div>x", "<b>", "</p><br>", "1"])
 def test_broken_markup(bit):
     assert main_text(f"<article>{BODY}</article><footer>&#{bit * 50_000}").startswith("Title")
 
@@ -53,7 +60,8 @@ def test_broken_markup(bit):
 def test_odd_rows(spark):
     long = "<p>é is long</p>" * 50_000
     sources = [None, "", "<nav>Home</nav>", "plain", "plain", long]
-    pages = table(spark, ((None, source, "old") for source in sources), "id int, html string, text string")
+    rows = ((None, source, "an older text") for source in sources)
+    pages = table(spark, rows, "page_id long, html string, text string")
     found = extract_text(pages).collect()
     texts = ["", "", "", "plain", "plain", "\n\n".join(["é is long"] * 50_000)]
     assert bag(found, "text", "n_chars") == Counter((text, len(text)) for text in texts)
