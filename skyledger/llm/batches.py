@@ -71,12 +71,12 @@ def packed(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
 
 def lists(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     """The ``values`` between each two ``offsets`` as a list."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
 def structs(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Equally long arrays as the fields of one."""
-    return pa.StructArray.from_arrays(list(map(pa.array, fields.values())), list(fields))
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:

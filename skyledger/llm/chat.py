@@ -160,7 +160,7 @@ def _spanned(code_points: Column, span: Column) -> Column:
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
-    """Add what a reader of the formatted text finds: its ``turns``, and the masked ``loss_text``."""
+    """Add what a reader of the formatted text finds: ``turns``, and the masked ``loss_text``."""
     blocks = F.array_remove(F.split("text", re.escape(END)), "")
     # With four bytes to each code point, a span is found without scanning the text before it.
     masked = F.transform(

@@ -174,8 +174,8 @@ def _components(docs: DataFrame, minhash: MinHash, tiling: Tiling) -> DataFrame:
     sets = materialized(_labelled(sets, forest))
     firsts = sets.groupBy("label").agg(F.min("first").alias("first"))
     keepers = lookup(sets.select("set_digest", "label"), firsts, "label")
-    members = rows.join(keepers, "set_digest", "left").withColumn("first", F.coalesce("first", "row"))
-    return members.select(
+    members = rows.join(keepers, "set_digest", "left")
+    return members.withColumn("first", F.coalesce("first", "row")).select(
         "row.key",
         "n_shingles",
         id_of("first.key").alias("component_id"),

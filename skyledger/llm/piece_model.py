@@ -112,7 +112,7 @@ class PieceModel:
         return all(MARKER not in piece.text.lstrip(MARKER) for piece in self.pieces)
 
     def normaliser(self) -> normalizers.Normalizer:
-        """The model's character map, its handling of spaces, and the space before the first word."""
+        """The character map, the handling of spaces, and the space before the first word."""
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.squeezes_spaces:
             steps.append(normalizers.Replace(Regex(" {2,}"), " "))
@@ -134,8 +134,8 @@ class PieceModel:
             if text[:cut] in scores and text[cut:] in scores
         ]
         ids = {name: number for number, name in enumerate(names)}
-        unknown = {"unk_token": names[self.unknown_id], "fuse_unk": True}
-        return models.BPE(ids, merges, cache_capacity=0, byte_fallback=self.byte_fallback, **unknown)
+        unknown = {"unk_token": names[self.unknown_id], "byte_fallback": self.byte_fallback}
+        return models.BPE(ids, merges, cache_capacity=0, fuse_unk=True, **unknown)
 
     def tokenizer(self) -> Tokenizer:
         """Encodes text that is already normalised, and decodes ids to such text."""
@@ -158,7 +158,7 @@ class PieceModel:
         return tokenizer
 
     def original(self, normalising: bool = True) -> SentencePieceProcessor:
-        """The SentencePiece library's own encoder, on request for text that is already normalised."""
+        """The SentencePiece library's own encoder, on request for already normalised text."""
         # Fields appended to a protobuf message override the earlier ones.
         plain = bytes([_CHARACTER_MAP << 3 | 2, 0, _DUMMY_PREFIX << 3, 0, _SQUEEZE_SPACES << 3, 0])
         override = b"" if normalising else bytes([_NORMALISER << 3 | 2, len(plain)]) + plain

@@ -92,6 +92,12 @@ class Codec:
             texts = pc.if_else(has_prefix, pc.binary_slice(texts, 1, len(data) + 1), texts)
         return texts.cast(pa.string())
 
+    def encode_and_decode(self, texts: pa.Array) -> pa.StructArray:
+        """Like ``encode``, and whether each text survives the ``round_trip``."""
+        token_ids, parity = self.encode(texts).flatten()
+        is_same = pc.equal(self.decode(token_ids), texts)
+        return batches.structs(token_ids=token_ids, parity=parity, round_trip=is_same)
+
 
 def verify_parity(serialised: bytes, texts: tuple[str, ...] = _PROBES) -> None:
     """Raise unless whole ``texts`` are encoded and decoded as the original library does it."""
@@ -114,29 +120,28 @@ def load_model(path: str | None = None) -> bytes:
     return serialised
 
 
-def encode(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
+def encode(docs: DataFrame, model: bytes, threads: int = 2, round_trip: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, their number ``n_tokens``, and ``parity``.
 
-    ``parity`` tells whether the SentencePiece library encodes every word of the text alike. Names
-    of control pieces in a text are ordinary text, and no such piece is added.
+    ``parity`` tells whether the SentencePiece library encodes every word of the text alike. On
+    request, ``round_trip`` tells whether decoding the ids gives the text back. Names of control
+    pieces in a text are ordinary text, and no such piece is added.
 
     A null or empty text has no tokens. Rows are independent, so null ids, ties, repeated rows and
     empty tables pass through, as do other columns unless they have one of the new names.
     """
     batches.bound_batches(docs.sparkSession)
+    checks = ("parity", "round_trip") if round_trip else ("parity",)
 
-    @F.arrow_udf("token_ids array<int>, parity boolean")
+    @F.arrow_udf(f"token_ids array<int>, {', '.join(f'{name} boolean' for name in checks)}")
     def to_ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(Codec(model, threads).encode, texts)
-
-    encoded = F.col("token_ids")
-    return docs.withColumn("token_ids", to_ids(text_or_empty())).withColumns(
-        {
-            "token_ids": encoded.token_ids,
-            "n_tokens": F.size(encoded.token_ids).cast("long"),
-            "parity": encoded.parity,
-        }
-    )
+        codec = Codec(model, threads)
+        return map(codec.encode_and_decode if round_trip else codec.encode, texts)
+
+    found = F.col("token_ids")
+    added = {"token_ids": found.token_ids, "n_tokens": F.size(found.token_ids).cast("long")}
+    encoded = docs.withColumn("token_ids", to_ids(text_or_empty()))
+    return encoded.withColumns(added | {name: found[name] for name in checks})
 
 
 def decoded(token_ids: Column | str, model: bytes, threads: int = 2) -> Column:

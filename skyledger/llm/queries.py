@@ -19,7 +19,6 @@ from skyledger.llm import (
     toxicity,
     warc,
 )
-from skyledger.llm.documents import text_or_empty
 from skyledger.llm.minhash import MinHash
 from skyledger.session import work_folder
 
@@ -104,11 +103,8 @@ def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFra
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = pieces.load_model()
-    round_trip = pieces.decoded("token_ids", model) == text_or_empty()
-    return pieces.encode(tables.documents(spark, folder), model).select(
-        "doc_id", "token_ids", "n_tokens", "parity", round_trip.alias("round_trip")
-    )
+    encoded = pieces.encode(tables.documents(spark, folder), pieces.load_model(), round_trip=True)
+    return encoded.select("doc_id", "token_ids", "n_tokens", "parity", "round_trip")
 
 
 def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

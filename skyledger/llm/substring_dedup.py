@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import batches
 from skyledger.llm.documents import id_of, keyed_texts, revised, text_or_empty
 from skyledger.operators.frames import lookup
+from skyledger.session import materialized, releasing_shuffles
 
 _BREAKS = {
     "paragraph": re.compile(r"\n[^\S\n]*+\n\s*+"),
@@ -61,21 +62,8 @@ def _hashed_units(texts: pa.Array, unit: str) -> pa.Array:
     return batches.lists(batches.offsets_of(counts), units)
 
 
-def repeated_spans(docs: DataFrame, unit: str = "sentence", min_words: int = 25) -> DataFrame:
-    """The stretches of at least ``min_words`` in which every unit has occurred earlier.
-
-    Gives the row's ``key``, half-open offsets ``start`` and ``end`` in code points of the original
-    text, and as ``source_id`` the document that first had the stretch's longest unit.
-    """
-    if unit not in _BREAKS:
-        raise ValueError(f"unit must be one of {', '.join(_BREAKS)}")
-    batches.bound_batches(docs.sparkSession)
-
-    @F.arrow_udf(_UNITS)
-    def hash_units(texts: pa.Array) -> pa.Array:
-        return _hashed_units(texts, unit)
-
-    units = keyed_texts(docs).select("key", F.inline(hash_units("text")))
+def _later_units(units: DataFrame) -> DataFrame:
+    """All but the earliest occurrence of each unit, with the document that has that one."""
     place = F.struct("key", "start")
     originals = (
         units.groupBy("high", "low")
@@ -83,16 +71,20 @@ def repeated_spans(docs: DataFrame, unit: str = "sentence", min_words: int = 25)
         .where("copies > 1")
         .selectExpr("high", "low AS original_low", "original")
     )
-    later = lookup(units, originals, "high").where(
-        (F.col("low") == F.col("original_low")) & (place > F.col("original"))
+    return (
+        lookup(units, originals, "high")
+        .where((F.col("low") == F.col("original_low")) & (place > F.col("original")))
+        .select("key", "start", "end", "words", id_of("original.key").alias("source_id"))
     )
-    later = later.select("key", "start", "end", "words", id_of("original.key").alias("source_id"))
+
+
+def _stretches(later: DataFrame) -> DataFrame:
     # Units tile their text, so the characters kept before a unit are the same all along a stretch.
-    removable = F.sum(F.col("end") - F.col("start")).over(Window.partitionBy("key").orderBy("start"))
+    so_far = Window.partitionBy("key").orderBy("start")
     return (
         later.repartition("key")
         .distinct()
-        .withColumn("stretch", F.col("end") - removable)
+        .withColumn("stretch", F.col("end") - F.sum(F.col("end") - F.col("start")).over(so_far))
         .groupBy("key", "stretch")
         .agg(
             F.min("start").alias("start"),
@@ -100,11 +92,29 @@ def repeated_spans(docs: DataFrame, unit: str = "sentence", min_words: int = 25)
             F.max_by("source_id", F.struct("words", "start")).alias("source_id"),
             F.sum("words").alias("words"),
         )
-        .where(F.col("words") >= min_words)
-        .select("key", "start", "end", "source_id")
     )
 
 
+def repeated_spans(docs: DataFrame, unit: str = "sentence", min_words: int = 25) -> DataFrame:
+    """The stretches of at least ``min_words`` in which every unit has occurred earlier.
+
+    Gives the row's ``key``, half-open offsets ``start`` and ``end`` in code points of the original
+    text, and as ``source_id`` the document that first had the stretch's longest unit.
+    """
+    if unit not in _BREAKS:
+        raise ValueError(f"unit must be one of {', '.join(_BREAKS)}")
+    batches.bound_batches(docs.sparkSession)
+
+    @F.arrow_udf(_UNITS)
+    def hash_units(texts: pa.Array) -> pa.Array:
+        return _hashed_units(texts, unit)
+
+    units = materialized(keyed_texts(docs).select("key", F.inline(hash_units("text"))))
+    long = _stretches(_later_units(units)).where(F.col("words") >= min_words)
+    with releasing_shuffles(docs.sparkSession):
+        return materialized(long.select("key", "start", "end", "source_id"))
+
+
 def _cut(text: str | None, spans: list[dict]) -> str | None:
     if not spans:
         return text
@@ -143,6 +153,8 @@ def remove_repeated_passages(
         rows = rows.join(edits, "key", "left")
         rows = rows.withColumn("removed_spans", F.coalesce(repeat, "spans", F.array()))
         size = F.aggregate("removed_spans", F.lit(0), lambda chars, s: chars + s.end - s.start)
-        return rows.withColumns({"text": cut("text", "removed_spans"), "n_removed_chars": size})
+        # Only the texts that lose something go through Python.
+        shortened = cut(F.when(F.size("removed_spans") > 0, F.col("text")), "removed_spans")
+        return rows.withColumns({"text": F.coalesce(shortened, "text"), "n_removed_chars": size})
 
     return revised(docs, remove, "n_removed_chars", "removed_spans")

@@ -6,7 +6,7 @@ margin is then a sum over its words, so scoring needs each distinct word once an
 
 Labelled sentences are taken from labelled documents as by Andrews et al. (2002): every sentence of
 a clean document is clean, and of a toxic one the worst is toxic. A table of single sentences is
-simply the case in which there is no choice. A document is scored by its worst sentences, so a long
+simply the case in which there is no choice. A document is scored by its worst sentence, so a long
 text cannot dilute an insult.
 """
 
@@ -40,7 +40,7 @@ class Training:
 
 
 def _within(sample: DataFrame, budget: int) -> DataFrame:
-    """Of a bounded sample, each label's texts in the order of their lot while they fit the budget."""
+    """Of a bounded sample, each label's texts that fit the budget, in the order of their lots."""
     sizes = sample.groupBy("toxic", "lot").agg(F.sum("chars")).collect()
     left, lots = {True: budget, False: budget}, []
     for toxic, lot, chars in sorted(sizes):

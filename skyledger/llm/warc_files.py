@@ -17,7 +17,7 @@ from contextlib import contextmanager
 from itertools import chain, count, groupby
 from typing import BinaryIO, NamedTuple
 
-from pyarrow import fs
+from skyledger.sources.locations import arrow_path
 
 _RECORD_END = b"\r\n\r\n"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
@@ -92,7 +92,7 @@ def _write_record(file: BinaryIO, chunks: Iterator[Chunk], level: int) -> None:
 @contextmanager
 def _new_file(uri: str) -> Iterator[BinaryIO]:
     """A file that appears under its name only once it is whole."""
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = arrow_path(uri)
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     file = system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
     try:
@@ -107,7 +107,7 @@ def _new_file(uri: str) -> Iterator[BinaryIO]:
 def write_files(
     chunks: Iterable[Chunk], prefix: str, file_bytes: int, level: int
 ) -> Iterator[tuple[str, int, int]]:
-    """Write ordered chunks as one gzip member per record. Yields each file's URI, records, bytes."""
+    """Write ordered chunks, a gzip member per record. Yields each file's URI, records, bytes."""
     records = (group for _, group in groupby(chunks, lambda chunk: chunk.record_id))
     for number, first in enumerate(records):
         uri, written = f"{prefix}-{number:05d}.warc.gz", 0
@@ -156,7 +156,7 @@ def _read_record(
 
 def read_file(uri: str, chunk_bytes: int, verify: bool) -> Iterator[tuple[Chunk, Progress]]:
     """The chunks of every record of a plain or compressed file. A damaged file is an error."""
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = arrow_path(uri)
     try:
         with io.BufferedReader(system.open_input_stream(path), 1 << 18) as file:
             while header := _read_header(file, _LONGEST_HEADER).decode(errors="replace"):

@@ -21,7 +21,7 @@ def words(seed, count):
 
 def prose(seed, count):
     """Random words in sentences of eight."""
-    return " ".join(f"{word}." if at % 8 == 7 else word for at, word in enumerate(words(seed, count)))
+    return " ".join(word + "." * (at % 8 == 7) for at, word in enumerate(words(seed, count)))
 
 
 def table(spark, rows, schema=DOCUMENTS):

@@ -6,6 +6,7 @@ import corpus_pipeline
 from skyledger.llm import pieces
 from skyledger.session import materialized
 from tests.llm.corpus import keeps_extras, prose, table
+from tests.llm.test_decontamination import ITEMS
 from tests.llm.test_toxicity import LABELS, sentence
 
 
@@ -14,7 +15,7 @@ def write_folder(spark, folder, documents=(), labels=(), benchmark=()):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     table(spark, rows, schema).write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
-    table(spark, benchmark, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    table(spark, benchmark, ITEMS).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

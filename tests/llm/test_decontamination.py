@@ -12,7 +12,8 @@ QUESTION = (
     "How many apples does {7} carry home if {8} eats {9} of them on the way?"
 )
 ORIGINAL = QUESTION.format(*"Alice 3 km Bob Alice 12 Bob Bob Alice two".split())
-SHORT, SUMS = "Which river flows through the old town?", "Compute 12 + 35 - 7 + 90 - 41 + 66 - 8 + 3."
+SHORT = "Which river flows through the old town?"
+SUMS = "Compute 12 + 35 - 7 + 90 - 41 + 66 - 8 + 3."
 BENCHMARK = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, SUMS), (None, prose(9, 20))]
 BENCHMARK += [(4, None), (5, ""), (6, "Yes.")]
 

@@ -44,9 +44,10 @@ def variations(seed, symbols):
 
 def test_suffixes_are_sorted_with_their_common_prefixes(spark):
     strings = list(variations(1, [3, 1, 2]))
-    rows = [(n, at, s, 0, len(one) - 1) for n, one in enumerate(strings) for at, s in enumerate(one)]
+    rows = [(n, *at, 0, len(one) - 1) for n, one in enumerate(strings) for at in enumerate(one)]
     schema = "sequence long, position int, symbol long, first int, last int"
-    found = suffix_array(ranked_suffixes(spark.createDataFrame(rows, schema))).sort("index").collect()
+    suffixes = ranked_suffixes(spark.createDataFrame(rows, schema))
+    found = suffix_array(suffixes).sort("index").collect()
     expected = sorted({tuple(one[at:]) for one in strings for at in range(len(one))})
     assert [row["index"] for row in found] == list(range(len(expected)))
     assert [tuple(strings[row.origin.sequence][row.origin.position :]) for row in found] == expected

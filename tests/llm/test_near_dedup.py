@@ -54,7 +54,8 @@ def test_equals_brute_force_however_the_work_is_cut(spark, size, tiling):
 def test_odd_rows(spark):
     long = " ".join(words(0, 100_000))
     rows = [(1, None), (2, ""), (3, " \t"), (4, "One two"), (5, "one\nTWO "), (None, "one two")]
-    rows += [(6, "É"), (7, "é"), (8, "twice"), (8, "twice"), (8, "tie"), (9, long), (10, long + "s")]
+    rows += [(6, "É"), (7, "é"), (8, "twice"), (8, "twice"), (8, "tie")]
+    rows += [(9, long), (10, long + "s")]
     expected = [(1, 0, 1, True), (2, 0, 2, True), (3, 0, 3, True)]
     expected += [(4, 1, 4, True), (5, 1, 4, False), (None, 1, 4, False)]
     expected += [(6, 1, 6, True), (7, 1, 7, True), (8, 1, 8, False), *[(8, 1, 8, True)] * 2]

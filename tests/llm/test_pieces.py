@@ -40,8 +40,8 @@ def noise(bits):
 
 
 def test_parity_on_awkward_texts(model):
-    bits = [*" ▁\n\r\t\0é語😀𓀀.1", " " * 9, "the", "ing", "<s>", "<unk>", "<0x0A>", "e\u0301", "\ufeff"]
-    pieces.verify_parity(model, noise(bits))
+    bits = [*" ▁\n\r\t\0é語😀𓀀.1", " " * 9, "the", "ing", "<s>", "<unk>", "<0x0A>"]
+    pieces.verify_parity(model, noise([*bits, "e\u0301", "\ufeff"]))
 
 
 @pytest.mark.parametrize("byte_fallback", [False, True])
@@ -79,6 +79,12 @@ def test_odd_rows_make_a_round_trip(spark, model):
     for row in found:
         assert row.token_ids == original.encode(row.text or "")
         assert (row.back, row.n_tokens, row.parity) == (row.text or "", len(row.token_ids), True)
+    assert pieces.encode(table(spark, []), model).isEmpty()
+
+
+def test_a_marker_in_the_text_does_not_come_back(spark, model):
+    checked = pieces.encode(table(spark, [(1, "a▁b"), (2, None)]), model, round_trip=True)
+    assert [row.round_trip for row in checked.sort("doc_id").collect()] == [False, True]
 
 
 def test_odd_ids_decode(spark, model):

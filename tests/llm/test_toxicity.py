@@ -14,7 +14,7 @@ LABELS = "doc_id long, toxic int"
 
 # Made-up sentences are drawn from these words, and the toxic ones get one insult.
 HARMLESS = """you are a the this that friend student teacher garden weather morning idea studio
-    path patient lower worth window river music table letter kind clever quiet walks reads""".split()
+    path patient lower worth window river music table letter kind clever quiet walks""".split()
 INSULTS = ("idiot", "stupid", "pathetic", "worthless")
 
 

@@ -45,8 +45,8 @@ def test_large_payloads_travel_as_chunks_with_running_digests(spark, tmp_path):
     chunks = warc.page_chunks(pages, NOON, chunk_bytes=70_001).repartition(5)
     archives = warc.write_archives(chunks, str(tmp_path / "first"), file_bytes=1)
     assert [row.records for row in archives.collect()] == [1, 1]
-    copies = warc.write_archives(warc.read_archives(archives), str(tmp_path / "copy"), in_order=True)
-    rows = warc.read_archives(copies, chunk_bytes=100_000).where(warc.header_field("Page-ID") == "1")
+    copy = warc.write_archives(warc.read_archives(archives), str(tmp_path / "copy"), in_order=True)
+    rows = warc.read_archives(copy, chunk_bytes=100_000).where(warc.header_field("Page-ID") == "1")
     so_far = b""
     for row in rows.sort("chunk_no").collect():
         so_far += row.data
@@ -83,7 +83,8 @@ def test_damage_is_an_error(tmp_path, damaged):
 
 
 def test_a_failed_write_leaves_no_file(tmp_path):
-    chunks = [Chunk("<x>", number, "WARC/1.1\r\nContent-Length: 2\r\n\r\n", b"", b"a") for number in (0, 2)]
+    header = "WARC/1.1\r\nContent-Length: 2\r\n\r\n"
+    chunks = [Chunk("<x>", number, header, b"", b"a") for number in (0, 2)]
     with pytest.raises(ValueError, match="lacks"):
         list(write_files(chunks, (tmp_path / "x").as_uri(), 1, 1))
     assert not list(tmp_path.iterdir())
