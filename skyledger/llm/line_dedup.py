@@ -75,8 +75,9 @@ def _strings(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     left = F.col("last") - F.col("position") + 1
     enough = F.count("*").over(stretch.orderBy("passed").rangeBetween(0, max(min_chars - 1, 0)))
     fits = (left >= min_lines) & (F.col("total") - F.col("passed") >= min_chars)
+    shortest = F.when(fits, F.greatest(enough, F.lit(min_lines)))
     longest = F.greatest("shortest", F.coalesce(F.lead("shortest").over(onward), left))
-    return measured.withColumn("shortest", F.when(fits, F.greatest(enough, F.lit(min_lines)))).select(
+    return measured.withColumn("shortest", shortest).select(
         "sequence", "position", "symbol", "first", "last", "shortest", longest.alias("longest")
     )
 
@@ -129,7 +130,7 @@ def _outside(lines: Column, runs: Column) -> Column:
 
 
 def _deleted(rows: DataFrame, docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Cut the later runs of ``docs`` out of the texts of ``rows``, in time linear in their lines."""
+    """Cut the later runs of ``docs`` out of the texts of ``rows``, in linear time."""
     runs = F.sort_array(F.collect_list(F.struct("start", "end", "source_id")))
     edits = later_runs(docs, min_lines, min_chars).groupBy("key").agg(runs.alias("runs"))
     lines = F.when(text_or_empty() == "", F.array()).otherwise(F.split("text", "\n"))

@@ -139,7 +139,8 @@ def suffix_array(suffixes: DataFrame, *shared_columns: str) -> DataFrame:
     pairs = pairs.withColumn("agreed", _shared(F.col("rank"), F.col("rank_before")))
     parted_at = F.expr(f"shiftleft({2 * _HEAD}L, int(agreed) - {_HEAD})")
     bound = F.least("length", "length_before", parted_at).cast("int")
-    long = _long_prefixes(pairs.where(F.col("agreed") >= _HEAD).withColumn("bound", bound), suffixes)
+    same_heads = pairs.where(F.col("agreed") >= _HEAD)
+    long = _long_prefixes(same_heads.withColumn("bound", bound), suffixes)
     lcp = F.coalesce("lcp", "agreed").cast("int").alias("lcp")
     return materialized(pairs.join(long, "origin", "left").select(*entries.columns, lcp))
 
