@@ -16,6 +16,7 @@ from skyledger.queries.objects import (
 )
 from skyledger.queries.orbits import ELEMENT_SETS_SQL
 from skyledger.session import materialized
+from skyledger.session import materialized
 from skyledger.sources import tables
 
 
@@ -108,7 +109,9 @@ WHERE decay_date >= (SELECT (min(snapshot_at) AT TIME ZONE 'UTC')::DATE FROM gp_
 def decay_rate_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Each object's natural loss of height per day since its last manoeuvre."""
     sets = elements.element_sets(tables.element_snapshots(spark, folder), ["inclination"])
-    return decay.decay_rates(sets, manoeuvres.detect(sets))
+    needed = ("mean_motion", "inclination", "semi_major_axis_km", "perigee_km")
+    stored = materialized(sets.select(*elements.KEY, *needed))
+    return decay.decay_rates(stored, manoeuvres.detect(stored))
 
 
 DECAY_RATE_FIT_SQL = f"""
