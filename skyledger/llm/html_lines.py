@@ -27,11 +27,11 @@ _SEPARATORS = re.compile(r"\s*+[|·•»›>/–—-]\s++")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # HTML's elements by their part in a page.
-_LAYOUT = frozenset("article body center div html main section td".split())
+LAYOUT = frozenset("article body center div html main section td".split())
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg video".split()
 )
-_BLOCKS = _LAYOUT | frozenset(
+_BLOCKS = LAYOUT | frozenset(
     """address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav ol p pre summary table tbody tfoot th thead
     tr ul""".split()
@@ -55,7 +55,10 @@ _DESCRIBING = ("category-", "has-", "is-", "no-", "tag-", "with-", "without-")
 
 @dataclass(eq=False)
 class Element:
-    """An element, with the nearest ``block``, ``layout`` and ``article`` elements around it."""
+    """An element, with the nearest ``block``, ``layout`` container and ``article`` around it.
+
+    A ``div`` without a class that wraps a single line is no container.
+    """
 
     tag: str
     parent: Element | None = None
@@ -65,6 +68,7 @@ class Element:
     has_blocks: bool = False
     has_headline: bool = False
     chars: int = 0
+    lines: int = 0
     block: Element = field(init=False)
     layout: Element = field(init=False)
     article: Element | None = None
@@ -119,6 +123,7 @@ class _Page:
         if text := " ".join("".join(self._parts).split()):
             self.lines.append(Line(text, min(self._chars, len(text)), self.current))
             self.current.chars += self.lines[-1].chars
+            self.current.lines += 1
         self._parts, self._chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -165,12 +170,14 @@ def _settle(elements: list[Element]) -> None:
         parent = element.parent
         if element.has_headline or not element.is_furniture:
             parent.chars += element.chars
+        parent.lines += element.lines
         parent.has_headline |= element.has_headline
         parent.has_blocks |= element.has_blocks or element.tag in _BLOCKS
     for element in elements[1:]:
         parent = element.parent
         element.article = element if element.tag == "article" else parent.article
-        if not (element.tag in _LAYOUT and element.has_blocks):
+        is_distinct = element.has_blocks and (element.tag != "div" or element.classes)
+        if element.tag not in LAYOUT or (element.lines < 2 and not is_distinct):
             element.layout = parent.layout
         # The article's own title block is no furniture, nor is a form around the whole page.
         is_content = element.has_headline and (

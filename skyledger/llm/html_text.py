@@ -7,8 +7,10 @@ sum surges past a threshold and ends where it dives to nothing, and what lies be
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import bound_batches
 from skyledger.llm.documents import text_or_empty
-from skyledger.llm.html_lines import Element, Line, text_lines
+from skyledger.llm.html_lines import LAYOUT, Element, Line, text_lines
 
 # With less than this share of its text outside links, a line that is no paragraph is a menu entry.
 _OWN_TEXT_SHARE = 0.25
@@ -24,6 +26,29 @@ _OWN_TEXT_SHARE = 0.25
 # How much more a stretch counts for starting at the headline, and for being marked as an article.
 _HINT_WEIGHT = 4
 
+_PAGE = ("html", "body")
+
+
+class _Stretch(NamedTuple):
+    """The ``lines`` from a rise of the window's sum to its next dive, and its ``peak`` between."""
+
+    peak: int
+    lines: list[Line]
+
+    @property
+    def opening(self) -> Element:
+        return self.lines[0].element
+
+    @property
+    def headline(self) -> int | None:
+        tags = [line.element.block.tag for line in self.lines]
+        return tags.index("h1") if "h1" in tags else None
+
+    @property
+    def is_title(self) -> bool:
+        """Whether it ends on a headline, or on one line below it, for the text that follows."""
+        return any(line.element.block.tag == "h1" for line in self.lines[-2:])
+
 
 def _is_text(line: Line) -> bool:
     least = 1 if line.element.block.tag == "p" else _OWN_TEXT_SHARE * len(line.text)
@@ -41,61 +66,80 @@ def _laid_out(lines: list[Line], window: int) -> list[Line | None]:
     return rows
 
 
-def _stretches(rows: list[Line | None], window: int) -> Iterator[tuple[int, list[Line]]]:
-    """The lines from each rise of the window's sum to its next dive, and the sum's peak there."""
+def _stretches(rows: list[Line | None], window: int) -> Iterator[_Stretch]:
     lengths = [row.chars if row else 0 for row in rows]
     sums = [sum(lengths[start : start + window]) for start in range(len(rows))]
     for has_text, run in groupby(zip(sums, rows, strict=True), lambda pair: pair[0] > 0):
         if has_text:
             heights, lines = zip(*run, strict=True)
-            yield max(heights), [line for line in lines if line]
+            yield _Stretch(max(heights), [line for line in lines if line])
+
 
+def _heaviest(stretches: list[_Stretch]) -> int:
+    def weight(place: int) -> int:
+        stretch = stretches[place]
+        is_headed = stretch.headline is not None or (place > 0 and stretches[place - 1].is_title)
+        hints = is_headed + (stretch.opening.article is not None)
+        return sum(line.chars for line in stretch.lines) * _HINT_WEIGHT**hints
+
+    return max(range(len(stretches)), key=weight)
+
+
+def _home(stretches: list[_Stretch], core: Element) -> Element:
+    """The article's container: that of its core, or the one around it if that has the headline."""
+    outer = (core.layout.parent or core).layout
+    is_headed = any(one.opening.layout is outer and one.headline is not None for one in stretches)
+    return outer if is_headed and outer.tag not in _PAGE else core.layout
 
-def _continues(core: Element, other: Element) -> bool:
-    """Whether two stretches are parts of one article, as on both sides of a picture."""
+
+def _continues(core: Element, home: Element, stretch: _Stretch, surges: bool) -> bool:
+    """Whether a stretch is another part of the article, as after a picture or in a next section."""
+    other = stretch.opening
     if core.article or other.article:
         return core.article is other.article
     one, two = core.layout, other.layout
-    are_alike = (one.parent, one.tag, one.classes) == (two.parent, two.tag, two.classes)
-    return one is two or (are_alike and (one.tag == "section" or one.classes != ""))
+    if two is one or two is home:
+        return True
+    is_alike = (one.parent, one.tag, one.classes) == (two.parent, two.tag, two.classes)
+    is_inside = home.tag not in _PAGE and two.parent is not None and two.parent.layout is home
+    is_section = is_inside and other.block.tag in ("h2", "h3")
+    return (is_section and surges) or (is_alike and (one.tag == "section" or one.classes != ""))
 
 
-def _is_headline(line: Line) -> bool:
-    return line.element.block.tag == "h1"
+def _without_stray_boxes(lines: list[Line]) -> list[Line]:
+    """Trim off the one-line boxes, such as a notice, that are not set like most of the text."""
+    styles = [(line.element.block.tag, line.element.block.classes) for line in lines]
+    shares = Counter()
+    for style, line in zip(styles, lines, strict=True):
+        shares[style] += line.chars
+    usual = max(shares, key=shares.get)
+    kept = [at for at, style in enumerate(styles) if style == usual or style[0] not in LAYOUT]
+    return lines[kept[0] : kept[-1] + 1]
 
 
 def main_text(source: str, window: int = 3, surge_chars: int = 60) -> str:
     """The article of one page, as blocks joined by empty lines."""
-    found = list(_stretches(_laid_out(text_lines(source), window), window))
-    if not found:
+    stretches = list(_stretches(_laid_out(text_lines(source), window), window))
+    if not stretches:
         return ""
-    peaks, stretches = zip(*found, strict=True)
-    # A headline often stands in a container of its own, just before the text.
-    is_title = [
-        peak < 2 * surge_chars + len(lines[0].text) and _is_headline(lines[0]) and len(lines) <= 2
-        for peak, lines in found
-    ]
-
-    def weight(place: int) -> int:
-        lines = stretches[place]
-        is_headed = any(map(_is_headline, lines)) or (place > 0 and is_title[place - 1])
-        hints = is_headed + (lines[0].element.article is not None)
-        return sum(line.chars for line in lines) * _HINT_WEIGHT**hints
-
-    core = max(range(len(stretches)), key=weight)
-    anchor = stretches[core][0].element
-    # Inside a marked article any text is a surge, and on a short page the highest peak is one.
-    threshold = 1 if anchor.article else min(surge_chars, peaks[core])
-    surges = [
+    heaviest = stretches[_heaviest(stretches)]
+    core, threshold = heaviest.opening, min(surge_chars, heaviest.peak)
+    home = _home(stretches, core)
+    parts = [
         place
-        for place, lines in enumerate(stretches)
-        if (peaks[place] >= threshold or lines[0].element.layout is anchor.layout)
-        and _continues(anchor, lines[0].element)
+        for place, stretch in enumerate(stretches)
+        if _continues(core, home, stretch, surges=stretch.peak >= threshold)
     ]
-    first, last = surges[0], surges[-1]
-    if first and is_title[first - 1] and not any(map(_is_headline, stretches[first])):
+    first, last = parts[0], parts[-1]
+    if first and stretches[first].headline is None and stretches[first - 1].is_title:
         first -= 1
-    return "\n\n".join(line.text for lines in stretches[first : last + 1] for line in lines)
+    lines = [line for stretch in stretches[first : last + 1] for line in stretch.lines]
+    if not stretches[first].opening.article:
+        # What stands above the headline belongs to the page, unless it is most of the text.
+        above = lines[: stretches[first].headline or 0]
+        is_minor = 2 * sum(line.chars for line in above) < sum(line.chars for line in lines)
+        lines = _without_stray_boxes(lines[len(above) * is_minor :])
+    return "\n\n".join(line.text for line in lines)
 
 
 def extract_text(pages: DataFrame, window: int = 3, surge_chars: int = 60) -> DataFrame:

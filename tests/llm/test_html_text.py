@@ -29,6 +29,13 @@ LAYOUTS = {
     "one form": f"<form><div><ul>{LINKS}</ul></div><div>{BODY}</div></form>",
     "split": f"""<div><h1>Title</h1></div><div class="text"><p>{ONE}</p></div><div><ul>{LINKS}</ul>
         </div><div class="text"><p>{TWO}</p><p>End.</p></div><div class="x"><p>{OTHER}</p></div>""",
+    "flat": f"<p>{OTHER}</p>{BODY}<div>{OTHER}</div><div>All rights reserved.</div>",
+    "boxes": f"""<div class="a">{OTHER}</div><h1>Title</h1><div>{ONE}</div><div>{TWO}</div>
+        <div>End.</div><div class="b">{OTHER}</div>""",
+    "wrapped": f"""<div><h1>Title</h1><div><p>{ONE}</p></div><div><p>{TWO}</p></div>
+        <div><p>End.</p></div></div><div><h3>About</h3><p>{OTHER}</p></div>""",
+    "sections": f"""<div><h1>Title</h1><p>{ONE}</p><div><h2>{TWO}</h2><p>End.</p></div>
+        <div><p>A reader</p><p>{OTHER}</p></div></div>""",
     "breaks": f"<div><h1>Title</h1>{ONE.replace(' ', '<br>', 2)}<br> <BR/>{TWO}<hr>End.</div>",
     "hidden": f"""<title>{OTHER}</title><style>p {{}}</style><script>s = "<p>{OTHER}"</script>
         <!-- <p>{OTHER}</p> -->{BODY}<p hidden>{OTHER}</p><p style="display: none">{OTHER}""",
