@@ -25,7 +25,8 @@ def text_or_empty(column: str = "text") -> Column:
 def row_key() -> Column:
     """What identifies and ranks a row: its id, with a null id last, and then its text's hash."""
     known_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    return F.struct(known_id.alias("id"), F.xxhash64("text").alias("text_hash"))
+    # With the type that it has when read from a table, a join needs no cast, and so no new shuffle.
+    return F.struct(known_id, F.xxhash64("text")).cast("struct<id: long, text_hash: long>")
 
 
 def id_of(key: str) -> Column:
