@@ -25,6 +25,9 @@ from skyledger.llm.documents import broadcast_if_few, keyed_texts, row_key, text
 from skyledger.llm.templates import Canonicaliser
 from skyledger.session import materialized
 
+# So many words in a row may be inserted into a passage or dropped from it.
+_GREATEST_SLIP = 4
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -84,6 +87,27 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame
     return keyed_texts(docs).select("key", F.inline(cut("text"))).join(known, ["window", "size"])
 
 
+def _aligned(matches: DataFrame) -> DataFrame:
+    """Number the ``passage`` of each match, and leave one match per window of the item in it.
+
+    Where an item repeats its own pattern, a window matches at several shifts. The shift with the
+    most matches is the true one.
+    """
+    pair, shift = ("key", "item"), F.col("shift")
+    by_shift = Window.partitionBy(*pair).orderBy(shift)
+    rivals = Window.partitionBy(*pair, "passage", "item_start").orderBy(F.desc("support"), shift)
+    return (
+        matches.repartition(*pair)
+        .distinct()
+        .withColumn("shift", F.col("start") - F.col("item_start"))
+        .withColumn("opens", shift - F.lag(shift).over(by_shift) > _GREATEST_SLIP)
+        .withColumn("passage", F.count_if("opens").over(by_shift))
+        .withColumn("support", F.count("*").over(Window.partitionBy(*pair, shift)))
+        .withColumn("choice", F.row_number().over(rivals))
+        .where("choice = 1")
+    )
+
+
 def _consistency(swaps: Column) -> Column:
     """1 if the distinct pairs of old and new values are a renaming, and less for each conflict."""
     names = F.filter(swaps, lambda swap: F.pmod(swap.slots, templates.KINDS) == templates.NAME)
@@ -98,16 +122,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRu
     It has the row's ``key``, the ``item_id``, its ``first_token``, the item's ``matched_tokens``
     and their ``coverage``, the slots' ``consistency``, and whether it is ``reparameterised``.
     """
-    matches = _matches(docs, benchmark, rule).repartition("key", "item").distinct()
-    # A few inserted or dropped words shift a passage against its item. Another copy shifts more.
-    shift = F.col("start") - F.col("item_start")
-    by_shift = Window.partitionBy("key", "item").orderBy(shift)
     along = Window.partitionBy("key", "item", "passage").orderBy("item_start")
     fresh = F.least("size", F.col("item_start") - F.lag("item_start").over(along))
     swaps = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))))
     passages = (
-        matches.withColumn("opens", shift - F.lag(shift).over(by_shift) >= rule.shortest_item)
-        .withColumn("passage", F.count_if("opens").over(by_shift))
+        _aligned(_matches(docs, benchmark, rule))
         .withColumn("fresh", fresh)
         .groupBy("key", "item", "passage", "item_tokens")
         .agg(

@@ -14,8 +14,9 @@ QUESTION = (
 ORIGINAL = QUESTION.format(*"Alice 3 km Bob Alice 12 Bob Bob Alice two".split())
 SHORT = "Which river flows through the old town?"
 SUMS = "Compute 12 + 35 - 7 + 90 - 41 + 66 - 8 + 3."
+LIST = "Ann has 3 pens. Ben has 5 pens. Cy has 7 pens. Di has 9 pens. Who has the most?"
 BENCHMARK = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, SUMS), (None, prose(9, 20))]
-BENCHMARK += [(4, None), (5, ""), (6, "Yes.")]
+BENCHMARK += [(4, None), (5, ""), (6, "Yes."), (7, LIST)]
 
 
 def test_templates_and_slots(spark):
@@ -30,6 +31,7 @@ def test_templates_and_slots(spark):
         "second half": (ORIGINAL.partition(". ")[2], [1], False),
         "short item": (f"Quiz: {SHORT}", [2], False),
         "same sums": (SUMS, [3], False),
+        "repetitive item": (LIST, [7], False),
         "far down": (f"{prose(3, 200_000)} {ORIGINAL}", [1], False),
         "inconsistent": (QUESTION.format(*"Ann 1 m Ben Cy 2 Di Ed Flo 3".split()), [], False),
         "other sums": ("Compute 1 2 3 4 5 6 7 8 9 10 11 12 13 14", [], False),
