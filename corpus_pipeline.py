@@ -5,12 +5,14 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import decontamination, line_dedup, near_dedup, pieces, tables, toxicity
 from skyledger.llm.queries import is_held_out
-from skyledger.session import materialized
+from skyledger.session import materialized, scratch_space, start
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the result for a data folder, and remove the tables in between."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="folder with documents, labels and benchmark tables")
+    parser.add_argument("out", help="new Parquet folder for the token ids")
+    args, spark = parser.parse_args(), start()
+    with scratch_space(spark):
+        run(spark, args.folder).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
