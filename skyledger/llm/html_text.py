@@ -3,6 +3,7 @@
 Once the markup is stripped, an article is a stretch of long lines, and the rest of the page is
 short or empty ones. The lengths are summed over a sliding window of lines. Text starts where that
 sum surges past a threshold and ends where it dives to nothing, and what lies between is kept.
+Of several such stretches, the heaviest is kept with those that the markup sets as parts of it.
 """
 
 from __future__ import annotations
@@ -75,14 +76,17 @@ def _stretches(rows: list[Line | None], window: int) -> Iterator[_Stretch]:
             yield _Stretch(max(heights), [line for line in lines if line])
 
 
-def _heaviest(stretches: list[_Stretch]) -> int:
-    def weight(place: int) -> int:
+def _heaviest(stretches: list[_Stretch], surge_chars: int) -> _Stretch:
+    """The stretch with the most text of those that surge, or of all on a page where none does."""
+
+    def rank(place: int) -> tuple[bool, int]:
         stretch = stretches[place]
         is_headed = stretch.headline is not None or (place > 0 and stretches[place - 1].is_title)
-        hints = is_headed + (stretch.opening.article is not None)
-        return sum(line.chars for line in stretch.lines) * _HINT_WEIGHT**hints
+        weight = _HINT_WEIGHT ** (is_headed + (stretch.opening.article is not None))
+        chars = sum(line.chars for line in stretch.lines)
+        return weight * stretch.peak >= surge_chars, weight * chars
 
-    return max(range(len(stretches)), key=weight)
+    return stretches[max(range(len(stretches)), key=rank)]
 
 
 def _home(stretches: list[_Stretch], core: Element) -> Element:
@@ -122,7 +126,7 @@ def main_text(source: str, window: int = 3, surge_chars: int = 60) -> str:
     stretches = list(_stretches(_laid_out(text_lines(source), window), window))
     if not stretches:
         return ""
-    heaviest = stretches[_heaviest(stretches)]
+    heaviest = _heaviest(stretches, surge_chars)
     core, threshold = heaviest.opening, min(surge_chars, heaviest.peak)
     home = _home(stretches, core)
     parts = [

@@ -47,6 +47,11 @@ def test_the_article_is_found(layout):
     assert main_text(LAYOUTS[layout]) == f"Title\n\n{ONE}\n\n{TWO}\n\nEnd."
 
 
+def test_many_short_lines_never_surge():
+    source = f"<div>{'<p>tag</p>' * 500}</div><div><p>{ONE}<p>End.</div>"
+    assert main_text(source) == f"{ONE}\n\nEnd."
+
+
 def test_links_stay_in_a_paragraph_but_not_as_a_menu():
     link = '<a href="/">the long name of a page</a>'
     source = f"<p>{link} | {link}</p><p>{ONE}</p><p>See {link}.</p><li>A: {link}"
