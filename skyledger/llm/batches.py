@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +12,10 @@ import xxhash
 from pyspark.sql import SparkSession
 
 # Word arrays take tens of times the room of their text, so tasks work on this much at a time.
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
 
-_MEMO_ENTRIES, _MEMO_BYTES = 400_000, 16 << 20
+# A memo starts afresh beyond so many words or characters, and computes so many words at once.
+_MEMO_ENTRIES, _MEMO_BYTES, _MEMO_STEP = 400_000, 8 << 20, 4096
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -116,7 +117,7 @@ class Memo:
     """Applies a costly function to words, but only to those that it has not seen lately.
 
     ``compute`` takes a list of distinct words and gives bytes for each. Text repeats its words so
-    often that this saves about nine tenths of the work.
+    often that this saves most of the work.
     """
 
     def __init__(self, compute: Callable[[list], Iterable[bytes]]):
@@ -127,7 +128,7 @@ class Memo:
             self._known, self._bytes = {}, 0
         known, encoded = self._known, words.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if new := [word for word in distinct if word not in known]:
+        for new in map(list, batched((word for word in distinct if word not in known), _MEMO_STEP)):
             known.update(zip(new, self._compute(new), strict=True))
             self._bytes += sum(map(len, new))
         return pa.array(list(map(known.get, distinct)), pa.large_binary()).take(encoded.indices)

@@ -33,7 +33,8 @@ def fit(
     features: np.ndarray, labels: np.ndarray, loss: Loss, costs: np.ndarray | float
 ) -> tuple[np.ndarray, float]:
     """The weights and the bias that minimise the loss at these ``costs`` plus the weights' norm."""
-    signed = np.column_stack([features, np.ones(len(features))]) * np.where(labels, 1, -1)[:, None]
+    signed = np.column_stack([features, np.ones(len(features))])
+    signed *= np.where(labels, 1, -1)[:, None]
     penalty = np.append(np.ones(features.shape[1]), 1e-4)
 
     def objective(point: np.ndarray) -> float:
@@ -44,7 +45,8 @@ def fit(
         _, slope, curve = loss(signed @ weights)
         gradient = signed.T @ (costs * slope) + penalty * weights
         active = signed[curve > 0]
-        hessian = (active.T * (costs * curve)[curve > 0]) @ active + np.diag(penalty)
+        active *= np.sqrt(costs * curve)[curve > 0, None]
+        hessian = active.T @ active + np.diag(penalty)
         step, now = np.linalg.solve(hessian, gradient), objective(weights)
         if gradient @ step < 1e-8 * now:
             break

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -12,7 +13,12 @@ import pyarrow as pa
 
 from skyledger.llm import batches, linear
 from skyledger.llm.batches import offsets_of, owners, ranges
-from skyledger.llm.string_kernel import LandmarkKernel, Sentences, split_sentences
+from skyledger.llm.string_kernel import (
+    LandmarkKernel,
+    Sentences,
+    split_in_portions,
+    split_sentences,
+)
 
 # How often the machine is fitted, each time on the sentences that the last one found worst.
 _PASSES = 3
@@ -46,15 +52,20 @@ class ToxicityModel:
     """A weight per landmark, and the logistic curve from a text's worst margin to its score."""
 
     landmarks: list[str]
-    weights: np.ndarray
+    weights: list[float]
     bias: float
     slope: float
     intercept: float
 
+    @classmethod
+    def constant(cls, score: float) -> ToxicityModel:
+        """The model that gives every text the same score."""
+        return cls([], [], -1.0, 0.0, math.log(score / (1 - score)))
+
     def scores(self, texts: Iterable[pa.Array]) -> Iterator[np.ndarray]:
         """For each batch of texts, the probability that each is toxic."""
-        kernel = LandmarkKernel(self.landmarks)
-        values = batches.Memo(lambda new: kernel.weighted(new, self.weights).view("V8").tolist())
+        kernel, weights = LandmarkKernel(self.landmarks), np.array(self.weights)
+        values = batches.Memo(lambda new: kernel.weighted(new, weights).view("V8").tolist())
         for sentences in map(split_sentences, texts):
             _, word_values = batches.unpacked(values(sentences.words), np.float64)
             margins = _margins(sentences, word_values, self.bias)
@@ -96,7 +107,7 @@ def _confusable_words(likeness: np.ndarray, in_clean: np.ndarray, telling: list[
 def _nystrom_map(gram: np.ndarray) -> np.ndarray:
     """The inverse square root of the landmarks' kernel matrix, on the directions that it has."""
     strengths, directions = np.linalg.eigh(gram.astype(np.float64))
-    return directions[:, strengths > 1e-6] / np.sqrt(strengths[strengths > 1e-6])
+    return np.float32(directions[:, strengths > 1e-6] / np.sqrt(strengths[strengths > 1e-6]))
 
 
 def _disguised(word: str, lots: np.random.Generator) -> str:
@@ -116,10 +127,10 @@ class _Sample:
     """Labelled texts as sentences of numbered ``words``."""
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        self.sentences, self.toxic = split_sentences(texts), toxic
-        self.text_of = owners(self.sentences.text_offsets)
-        self.sentence_of = owners(self.sentences.offsets)
-        encoded = self.sentences.words.dictionary_encode()
+        sentences = split_in_portions(texts)
+        encoded = sentences.words.dictionary_encode().combine_chunks()
+        self.sentences, self.toxic = sentences._replace(words=encoded), toxic
+        self.text_of, self.sentence_of = owners(sentences.text_offsets), owners(sentences.offsets)
         self.words = encoded.dictionary.to_numpy(zero_copy_only=False)
         self.codes = encoded.indices.to_numpy()
 
@@ -153,11 +164,13 @@ class _Sample:
 
     def likeness(self, kernel: LandmarkKernel, chosen: np.ndarray) -> np.ndarray:
         """The kernel between the ``chosen`` sentences and the landmarks."""
-        sizes = np.diff(self.sentences.offsets)[chosen]
-        used = self.codes[ranges(self.sentences.offsets[chosen], sizes)]
-        distinct, places = np.unique(used, return_inverse=True)
-        rows = kernel.matrix(self.words[distinct])
-        return np.array([rows[places[a:b]].sum(axis=0) for a, b in pairwise(offsets_of(sizes))])
+        sums, sizes = [], np.diff(self.sentences.offsets)[chosen]
+        for part in batches.portions(sizes, 20_000):
+            used = self.codes[ranges(self.sentences.offsets[chosen[part]], sizes[part])]
+            distinct, places = np.unique(used, return_inverse=True)
+            rows = kernel.matrix(self.words[distinct])
+            sums += [rows[places[a:b]].sum(axis=0) for a, b in pairwise(offsets_of(sizes[part]))]
+        return np.array(sums)
 
 
 def _calibrated(groups: list[np.ndarray], shares: list[float]) -> tuple[float, float]:
@@ -173,8 +186,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, toxic_share: float, size: int) -> To
     """Fit up to ``size`` landmarks to a sample of a corpus of which ``toxic_share`` is toxic."""
     sample, lots = _Sample(texts, toxic), np.random.default_rng(0)
     if len(np.unique(toxic[sample.text_of])) < 2:
-        odds = toxic_share / (1 - toxic_share)
-        return ToxicityModel([], np.zeros(0), -1.0, 0.0, np.log(odds))
+        return ToxicityModel.constant(toxic_share)
+    pa.default_memory_pool().release_unused()
     landmarks, values = sample.landmarks(size)
     kernel, clean = LandmarkKernel(landmarks), np.zeros(0, np.int64)
     whitening = _nystrom_map(kernel.matrix(landmarks))
@@ -195,4 +208,4 @@ def fit(texts: pa.Array, toxic: np.ndarray, toxic_share: float, size: int) -> To
     hidden = _evidence(np.arange(len(places) + 1), disguised @ weights + bias)
     shares = [1 - toxic_share, toxic_share, toxic_share * _DISGUISED_SHARE]
     curve = _calibrated([seen[~toxic], seen[toxic], hidden], shares)
-    return ToxicityModel(landmarks, weights, bias, *curve)
+    return ToxicityModel(landmarks, weights.tolist(), bias, *curve)

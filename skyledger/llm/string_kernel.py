@@ -88,6 +88,15 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(np.searchsorted(offsets, first_words), offsets, words)
 
 
+def split_in_portions(texts: pa.Array) -> Sentences:
+    """The same as ``split_sentences``, in less memory than that takes for many texts."""
+    sizes = pc.binary_length(texts).to_numpy()
+    parts = [split_sentences(texts[part]) for part in batches.portions(sizes, 1 << 20)]
+    text_offsets, offsets, words = zip(*parts or [split_sentences(texts)], strict=True)
+    joined = (offsets_of(np.concatenate([*map(np.diff, each)])) for each in (text_offsets, offsets))
+    return Sentences(*joined, pa.chunked_array(words))
+
+
 def _framed(word: str) -> bytes:
     word = unicodedata.normalize("NFKC", word)
     if not word.isalpha():

@@ -13,11 +13,13 @@ text cannot dilute an insult.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from skyledger.llm import batches
 from skyledger.llm.documents import text_or_empty
@@ -25,13 +27,17 @@ from skyledger.llm.sentence_svm import ToxicityModel, fit
 from skyledger.operators.frames import small_table, union_all
 from skyledger.session import materialized
 
+_MODEL = (
+    "landmarks array<string>, weights array<double>, bias double, slope double, intercept double"
+)
+
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model, and the bounds on the labelled sample that it is fitted on.
 
     Each label gets at most ``documents_per_label`` documents, picked by a hash of their id, and of
-    those as many as fit into ``chars_per_label``. Only this sample leaves the executors.
+    those as many as fit into ``chars_per_label``. Only this sample meets in one task.
     """
 
     documents_per_label: int = 2500
@@ -51,6 +57,21 @@ def _within(sample: DataFrame, budget: int) -> DataFrame:
     return sample.join(F.broadcast(chosen), ["toxic", "lot"]).select("text", "toxic")
 
 
+def _fitted(sample: DataFrame, toxic_share: float, landmarks: int) -> ToxicityModel:
+    """Fit in one task, so that only the small model comes back."""
+
+    def fit_all(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if gathered := list(parts):
+            texts, toxic = pa.concat_batches(gathered).columns
+            model = fit(texts, toxic.to_numpy(zero_copy_only=False), toxic_share, landmarks)
+            yield pa.RecordBatch.from_pylist([asdict(model)], to_arrow_schema(schema))
+
+    schema = StructType.fromDDL(_MODEL)
+    ordered = sample.repartition(1).sortWithinPartitions("text")
+    found = ordered.mapInArrow(fit_all, schema).collect()
+    return ToxicityModel(*found[0]) if found else ToxicityModel.constant(toxic_share)
+
+
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the texts of ``docs`` whose ``doc_id`` has ``toxic`` as 0 or 1 in ``labels``.
 
@@ -73,9 +94,8 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         .agg(F.max("toxic").alias("toxic"), F.min("lot").alias("lot"))
     )
     sample = materialized(sample.withColumn("chars", F.length("text")))
-    texts = _within(sample, training.chars_per_label).toArrow().sort_by("text")
-    share = (toxic + 0.1) / (total + 1)
-    return fit(texts["text"].combine_chunks(), texts["toxic"].to_numpy(), share, training.landmarks)
+    sample = _within(sample, training.chars_per_label)
+    return _fitted(sample, (toxic + 0.1) / (total + 1), training.landmarks)
 
 
 def _probability(docs: DataFrame, model: ToxicityModel) -> Column:
