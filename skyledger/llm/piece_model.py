@@ -7,6 +7,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
@@ -106,10 +107,19 @@ class PieceModel:
         """The id that stands for text that the vocabulary cannot spell."""
         return next(number for number, piece in enumerate(self.pieces) if piece.kind == UNKNOWN)
 
-    @property
-    def keeps_words_apart(self) -> bool:
-        """Whether no piece reaches into a following word, so that words encode independently."""
-        return all(MARKER not in piece.text.lstrip(MARKER) for piece in self.pieces)
+    def seams(self) -> np.ndarray:
+        """For each two bytes of normalised text, whether the text between them is always cut.
+
+        That is so before a character if no piece holds the two bytes. Without a byte fallback,
+        unknown characters merge into one piece, and only a space is sure to end that.
+        """
+        spelling = (text for text, _, kind in self.pieces if kind in (NORMAL, USER_DEFINED))
+        encoded = (text.replace(MARKER, " ").encode() for text in spelling)
+        data, byte = np.frombuffer(b"\xff".join(encoded), np.uint8), np.arange(256)
+        opens_character = byte >> 6 != 0b10
+        seams = np.tile(opens_character if self.byte_fallback else byte == ord(" "), (256, 1))
+        seams[data[:-1], data[1:]] = False
+        return seams
 
     def normaliser(self) -> normalizers.Normalizer:
         """The character map, the handling of spaces, and the space before the first word."""

@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding on the tokenizers library, checked against the original.
 
 Each task rebuilds the model once and hands the library batches, which it spreads over threads.
-Where no piece reaches across a space, as in nearly all models, the batches hold only the words
-that the task has not met yet. The result is the same as for whole texts, at a fraction of the cost.
+Texts are cut wherever no piece of the vocabulary could reach across, as between words, and the
+batches hold only the fragments that the task has not met yet. The result is the same as for whole
+texts, at a fraction of the cost.
 """
 
 from __future__ import annotations
@@ -20,15 +21,23 @@ from pyspark.sql import functions as F
 from skyledger.llm import batches
 from skyledger.llm.batches import offsets_of
 from skyledger.llm.documents import text_or_empty
-from skyledger.llm.piece_model import CONTROL, MARKER, PieceModel
+from skyledger.llm.piece_model import BYTE, CONTROL, MARKER, PieceModel
 
-# Follows the ids of a word on which the two libraries disagree.
+# Follows the ids of a fragment on which the two libraries disagree.
 _DISAGREEMENT = -1
 
 # Made-up texts that exercise the normaliser, the marker, control names and the byte fallback.
 _PROBES = ("", " ", "Two  words ", " a\tb\r\n c", "<s> <unk> <0x41>", "ﬁne Ｗide café", "𓀀 語 ▁ x")
 
 
+def _cut(offsets: np.ndarray, data: np.ndarray, seams: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Cut rows of ``data`` at the ``seams`` in it: each row's first fragment, and all."""
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1], is_cut[offsets] = seams, True
+    cuts = np.flatnonzero(is_cut)
+    return np.searchsorted(cuts, offsets), batches.packed(cuts, data)
+
+
 class Codec:
     """One task's encoder and decoder for Arrow batches."""
 
@@ -38,57 +47,48 @@ class Codec:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         self.model = model = PieceModel.parse(serialised)
         self._normaliser, self._tokenizer = model.normaliser(), model.tokenizer()
-        self._original, self._by_word = model.original(normalising=False), model.keeps_words_apart
+        self._original, self._seams = model.original(normalising=False), model.seams()
+        self._is_byte = np.array([piece.kind == BYTE for piece in model.pieces])
         self._is_silent = np.array([piece.kind == CONTROL for piece in model.pieces])
         self._opens_word = np.array([piece.text.startswith(MARKER) for piece in model.pieces])
         self._encoded, self._decoded = batches.Memo(self._to_ids), batches.Memo(self._to_text)
 
-    def _to_ids(self, words: list[str]) -> Iterator[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        expected = self._original.encode(words, num_threads=1)
+    def _to_ids(self, fragments: list[str]) -> Iterator[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
+        expected = self._original.encode(fragments, num_threads=1)
         for encoding, original in zip(encodings, expected, strict=True):
             ids = encoding.ids
             yield array("i", ids if ids == original else [*ids, _DISAGREEMENT]).tobytes()
 
-    def _to_text(self, words: list[bytes]) -> Iterator[bytes]:
-        ids = [array("i", word).tolist() for word in words]
+    def _to_text(self, fragments: list[bytes]) -> Iterator[bytes]:
+        ids = [array("i", fragment).tolist() for fragment in fragments]
         return map(str.encode, self._tokenizer.decode_batch(ids, skip_special_tokens=False))
 
-    def _by_words(
-        self, offsets: np.ndarray, data: np.ndarray, opens: np.ndarray
-    ) -> tuple[np.ndarray, pa.Array]:
-        """Cut rows of ``data`` where a word ``opens``: each row's first word, and the words."""
-        is_cut = np.append(opens & self._by_word, True)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return np.searchsorted(cuts, offsets), batches.packed(cuts, data)
-
     def encode(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``token_ids``, and whether the original library gives the same."""
-        normalised = pa.array(map(self._normaliser.normalize_str, texts.to_pylist()), pa.string())
-        offsets, data = batches.unpacked(pc.replace_substring(normalised, MARKER, " "))
-        opens = data == ord(" ")
-        opens[1:] &= ~opens[:-1]
-        first_words, words = self._by_words(offsets, data, opens)
-        ends, ids = batches.unpacked(self._encoded(words.cast(pa.large_string())), np.int32)
-        ends, marks = ends[first_words], np.flatnonzero(ids == _DISAGREEMENT)
+        normalised = map(self._normaliser.normalize_str, texts.to_pylist())
+        spaced = pa.array((text.replace(MARKER, " ") for text in normalised), pa.large_string())
+        offsets, data = batches.unpacked(spaced)
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        firsts, fragments = _cut(offsets, data, self._seams.take(pairs))
+        ends, ids = batches.unpacked(self._encoded(fragments.view(pa.large_string())), np.int32)
+        ends, marks = ends[firsts], np.flatnonzero(ids == _DISAGREEMENT)
         marks_before = np.searchsorted(marks, ends)
         token_ids = batches.lists(ends - marks_before, np.delete(ids, marks))
         return batches.structs(token_ids=token_ids, parity=np.diff(marks_before) == 0)
 
     def decode(self, rows: pa.ListArray) -> pa.Array:
-        """The text of each list of ids."""
+        """The text of each list of ids. Only byte pieces depend on their neighbours."""
         ids = rows.flatten().fill_null(-1).to_numpy().astype(np.int32)
         ids[(ids < 0) | (ids >= len(self.model.pieces))] = self.model.unknown_id
         silent = np.flatnonzero(self._is_silent[ids])
         offsets = offsets_of(rows.value_lengths().fill_null(0).to_numpy())
         offsets, ids = offsets - np.searchsorted(silent, offsets), np.delete(ids, silent)
-        opens = self._opens_word[ids]
-        first_words, words = self._by_words(offsets, ids, opens)
-        ends, data = batches.unpacked(self._decoded(words))
-        texts = batches.packed(ends[first_words], data)
+        firsts, fragments = _cut(offsets, ids, ~self._is_byte[ids[1:]])
+        ends, data = batches.unpacked(self._decoded(fragments))
+        texts = batches.packed(ends[firsts], data)
         if self.model.dummy_prefix or self.model.squeezes_spaces:
-            has_prefix = np.append(opens, False)[offsets[:-1]]
+            has_prefix = self._opens_word[np.append(ids, 0)[offsets[:-1]]]
             texts = pc.if_else(has_prefix, pc.binary_slice(texts, 1, len(data) + 1), texts)
         return texts.cast(pa.string())
 
@@ -123,7 +123,7 @@ def load_model(path: str | None = None) -> bytes:
 def encode(docs: DataFrame, model: bytes, threads: int = 2, round_trip: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, their number ``n_tokens``, and ``parity``.
 
-    ``parity`` tells whether the SentencePiece library encodes every word of the text alike. On
+    ``parity`` tells whether the SentencePiece library encodes every part of the text alike. On
     request, ``round_trip`` tells whether decoding the ids gives the text back. Names of control
     pieces in a text are ordinary text, and no such piece is added.
 
