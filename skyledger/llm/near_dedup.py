@@ -28,7 +28,7 @@ from skyledger.llm.documents import broadcast_if_few, id_of, keyed_texts, revise
 from skyledger.llm.minhash import MinHash
 from skyledger.operators.frames import lookup
 from skyledger.operators.graphs import star_forest
-from skyledger.session import materialized
+from skyledger.session import materialized, releasing_shuffles
 
 
 @dataclass(frozen=True)
@@ -156,17 +156,22 @@ def _labelled(nodes: DataFrame, forest: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("label", "node"))
 
 
-def _components(docs: DataFrame, minhash: MinHash, tiling: Tiling) -> DataFrame:
-    bound_batches(docs.sparkSession)
-    signed = _signatures(docs, minhash)
-    filled = signed.where("n_shingles > 0")
-    posted = _posted(filled, minhash, tiling)
+def _forest(signed: DataFrame, docs: DataFrame, minhash: MinHash, tiling: Tiling) -> DataFrame:
+    """Connect the nodes: first around the hubs, and then through whatever that has left apart."""
+    posted = _posted(signed, minhash, tiling)
     alone = posted.withColumn("label", F.col("node"))
     forest = star_forest(materialized(_links(_hub_tiles(posted, tiling), alone, docs, minhash)))
     labelled = _labelled(posted, forest)
     rest = materialized(_links(_list_tiles(labelled, tiling), labelled, docs, minhash))
-    forest = star_forest(forest.union(rest))
+    return star_forest(forest.union(rest))
+
 
+def _components(docs: DataFrame, minhash: MinHash, tiling: Tiling) -> DataFrame:
+    bound_batches(docs.sparkSession)
+    signed = _signatures(docs, minhash)
+    filled = signed.where("n_shingles > 0")
+    with releasing_shuffles(docs.sparkSession):
+        forest = _forest(filled, docs, minhash, tiling)
     rows = signed.select("set_digest", "n_shingles", F.struct("key", "node").alias("row"))
     sets = filled.groupBy("set_digest").agg(
         F.min("node").alias("node"), F.min(F.struct("key", "node")).alias("first")
