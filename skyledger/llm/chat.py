@@ -13,7 +13,7 @@ text can forge a marker, ordinary backslashes stay as they are, and everything c
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
 _ROLE_LINE_BREAK = "<\\n"
 
+# A fold copies its array at every step, so a long conversation is folded so many turns at a time.
+_STRETCH = 256
+
 
 def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
@@ -56,6 +59,12 @@ def _sorted_turns(turns: DataFrame, turns_per_part: int | None) -> DataFrame:
     return grouped.groupBy("conv_id", "part").agg(escaped.alias("turns"))
 
 
+def _in_stretches(count: Column, fold: Callable[[Column, Column], Column]) -> Column:
+    """Join what ``fold`` makes of the first and last place of each stretch of 1 to ``count``."""
+    firsts = F.sequence(F.lit(1), count, F.lit(_STRETCH))
+    return F.flatten(F.transform(firsts, lambda at: fold(at, F.least(at + _STRETCH - 1, count))))
+
+
 def _block_starts(turns: Column) -> Column:
     """The places, from 1, where the role changes, and one place past the last turn."""
 
@@ -63,7 +72,10 @@ def _block_starts(turns: Column) -> Column:
         continues = F.get(turns, place - 1).role == F.get(turns, place - 2).role
         return F.when(continues, starts).otherwise(F.concat(starts, F.array(place)))
 
-    return F.aggregate(F.sequence(F.lit(2), F.size(turns) + 1), F.array(F.lit(1)), extend)
+    def fold(first: Column, last: Column) -> Column:
+        return F.aggregate(F.sequence(first, last), F.array().cast("array<int>"), extend)
+
+    return _in_stretches(F.size(turns) + 1, fold)
 
 
 def _blocks(turns: Column, starts: Column) -> Column:
@@ -99,11 +111,17 @@ def _rendered(piece: Column) -> Column:
     return F.concat(piece.before, piece.text, piece.after)
 
 
-def _piece_offsets(pieces: Column) -> Column:
-    def extend(offsets: Column, piece: Column) -> Column:
-        return F.concat(offsets, F.array(F.element_at(offsets, -1) + F.length(_rendered(piece))))
+def _offsets(sizes: Column) -> Column:
+    """Where each of consecutive pieces of these sizes begins."""
+
+    def extend(offsets: Column, size: Column) -> Column:
+        return F.concat(offsets, F.array(F.element_at(offsets, -1) + size))
+
+    def fold(first: Column, last: Column) -> Column:
+        before = F.aggregate(F.slice(sizes, 1, first - 1), F.lit(0), lambda at, size: at + size)
+        return F.aggregate(F.slice(sizes, first, last - first), F.array(before), extend)
 
-    return F.aggregate(pieces, F.array(F.lit(0)), extend)
+    return _in_stretches(F.size(sizes), fold)
 
 
 def _loss_spans(pieces: Column, offsets: Column, roles: Sequence[str]) -> Column:
@@ -135,7 +153,8 @@ def format_conversations(
     rows = with_computed_once(rows, starts=_block_starts(F.col("turns")))
     blocks = _blocks(F.col("turns"), F.col("starts"))
     rows = with_computed_once(rows, pieces=F.flatten(F.transform(blocks, _pieces)))
-    rows = with_computed_once(rows, offsets=_piece_offsets(F.col("pieces")))
+    rows = with_computed_once(rows, sizes=F.transform("pieces", lambda p: F.length(_rendered(p))))
+    rows = with_computed_once(rows, offsets=_offsets(F.col("sizes")))
     return rows.select(
         "conv_id",
         "part",
