@@ -113,7 +113,7 @@ class MinHash:
     def colliding(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """Each ``node`` of whole tiles with the blocks in which it has a colliding partner."""
         tile, label, sizes = (rows[name].to_numpy() for name in ("tile", "label", "n_shingles"))
-        codes, blocks = pd.factorize(rows["block"].to_numpy())
+        codes, blocks = pd.factorize(rows["block"].to_numpy(), sort=True)
         sketches, needed = self._sketches(rows), self.min_collisions
         label_end, tile_end = (
             np.repeat(offsets[1:], np.diff(offsets))
@@ -128,9 +128,11 @@ class MinHash:
             hit = np.count_nonzero(sketches[one] == sketches[two], axis=1) >= needed
             one, two = one[hit], two[hit]
             found += [pd.unique((one << 32) | codes[two]), pd.unique((two << 32) | codes[one])]
-        row, partner = np.divmod(pd.unique(np.concatenate(found)), 1 << 32)
-        node = rows["node"].take(row)
-        return pa.record_batch({"node": node, "own": blocks[codes[row]], "other": blocks[partner]})
+        row, partner = np.divmod(_distinct(np.concatenate(found)), 1 << 32)
+        offsets = run_offsets(row)
+        asking = rows.select(["node", "block"]).take(row[offsets[:-1]])
+        others = batches.lists(offsets, blocks[partner])
+        return pa.record_batch([*asking.columns, others], ["node", "own", "others"])
 
     def linked(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """Just enough pairs of nodes of whole tiles to connect all whose full sets are similar."""

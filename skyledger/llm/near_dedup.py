@@ -75,37 +75,32 @@ def _prefix_postings(signed: DataFrame, min_collisions: int) -> DataFrame:
 
 
 def _posted(signed: DataFrame, minhash: MinHash, tiling: Tiling) -> DataFrame:
-    """The nodes that share a list, with those ``tokens``, their longest list and their ``block``.
+    """Each node that shares lists, with its ``tokens``, its longest's ``hub``, and a ``block``.
 
-    Near copies tend to have the same longest list, so blocks cut from it keep them together.
+    Near copies tend to have the same hub, so blocks cut from its followers keep them together.
     """
     postings = materialized(_prefix_postings(signed, minhash.min_collisions))
     lists = postings.groupBy("token").agg(
-        F.count("*").alias("length"),
-        F.ceil(F.sum("n_shingles") / tiling.block_shingles).alias("blocks"),
-        F.max_by("node", "centrality").alias("hub"),
+        F.count("*").alias("length"), F.max(F.struct("centrality", "node")).node.alias("hub")
     )
-    return materialized(
+    nodes = materialized(
         lookup(postings.select("token", "node"), lists.where("length > 1"), "token")
         .groupBy("node")
-        .agg(
-            F.collect_list("token").alias("tokens"),
-            F.max(F.struct("length", "token", "blocks", "hub")).alias("longest"),
-        )
-        .withColumn("block", F.xxhash64("longest.token", _part_of(F.col("longest.blocks"))))
+        .agg(F.collect_list("token").alias("tokens"), F.max(F.struct("length", "hub")).alias("top"))
+        .select("node", "tokens", "top.*")
         .join(signed.select("node", "key", "n_shingles", "sketch"), "node")
     )
+    blocks = F.ceil(F.sum("n_shingles") / tiling.block_shingles).alias("blocks")
+    large = materialized(nodes.groupBy("hub").agg(blocks).where("blocks > 1"))
+    block = F.xxhash64("hub", _part_of(F.col("blocks")))
+    return nodes.join(large, "hub", "left").withColumn("block", block)
 
 
 def _hub_tiles(posted: DataFrame, tiling: Tiling) -> DataFrame:
-    """Each block of a long list as a tile, in which the list's hub faces all the others."""
-    members = posted.where(F.col("longest.length") > tiling.long_list)
-    hubs = members.selectExpr("longest.hub AS node", "block AS tile").distinct()
-    return (
-        members.withColumns({"tile": F.col("block"), "label": F.lit(1)})
-        .unionByName(hubs.join(posted, "node").withColumn("label", F.lit(0)))
-        .select("tile", "label", "node")
-    )
+    """The members of long lists by block, in tiles where their hub faces all of them."""
+    members = posted.where(F.col("length") > tiling.long_list)
+    hubs = members.selectExpr("block AS tile", "0 AS label", "hub AS node").distinct()
+    return members.selectExpr("block AS tile", "1 AS label", "node").union(hubs)
 
 
 def _list_tiles(labelled: DataFrame, tiling: Tiling) -> DataFrame:
@@ -141,13 +136,16 @@ def _links(tiles: DataFrame, labelled: DataFrame, docs: DataFrame, minhash: MinH
     sketched = tiles.join(labelled.select("node", "block", "n_shingles", "sketch"), "node")
     meeting = F.xxhash64(F.least("own", "other"), F.greatest("own", "other")).alias("tile")
     requests = materialized(
-        _per_tile(sketched, minhash.colliding, "node long, own long, other long")
+        _per_tile(sketched, minhash.colliding, "node long, own long, others array<long>")
+        .groupBy("node", "own")
+        .agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
+        .withColumn("other", F.explode("others"))
         .select("node", meeting)
-        .distinct()
         .join(labelled.select("node", "key", "label", "sketch"), "node")
     )
     texts = keyed_texts(docs).join(broadcast_if_few(requests.select("key")), "key", "semi")
-    return _per_tile(requests.join(texts, "key").drop("key"), minhash.linked, "high long, low long")
+    served = requests.join(texts.dropDuplicates(["key"]), "key").drop("key")
+    return _per_tile(served, minhash.linked, "high long, low long")
 
 
 def _labelled(nodes: DataFrame, forest: DataFrame) -> DataFrame:
