@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -121,15 +122,21 @@ class PieceModel:
         seams[data[:-1], data[1:]] = False
         return seams
 
-    def normaliser(self) -> normalizers.Normalizer:
-        """The character map, the handling of spaces, and the space before the first word."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+    def normaliser(self) -> Callable[[str], str]:
+        """The character map, the handling of spaces, and the space before the first word.
+
+        A model with a character map keeps its own normaliser. The tokenizers library applies such
+        a map per grapheme rather than by longest match, which loses accents and splits syllables.
+        """
+        if self.character_map:
+            return self.original().normalize
+        steps = []
         if self.squeezes_spaces:
             steps.append(normalizers.Replace(Regex(" {2,}"), " "))
             steps.append(normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), ""))
         if self.dummy_prefix:
             steps.append(normalizers.Prepend(" "))
-        return normalizers.Sequence(steps)
+        return normalizers.Sequence(steps).normalize_str
 
     def _segmenter(self, names: list[str]) -> models.Model:
         if self.algorithm == UNIGRAM:

@@ -46,7 +46,7 @@ class Codec:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         self.model = model = PieceModel.parse(serialised)
-        self._normaliser, self._tokenizer = model.normaliser(), model.tokenizer()
+        self._normalise, self._tokenizer = model.normaliser(), model.tokenizer()
         self._original, self._seams = model.original(normalising=False), model.seams()
         self._is_byte = np.array([piece.kind == BYTE for piece in model.pieces])
         self._is_silent = np.array([piece.kind == CONTROL for piece in model.pieces])
@@ -66,7 +66,7 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``token_ids``, and whether the original library gives the same."""
-        normalised = map(self._normaliser.normalize_str, texts.to_pylist())
+        normalised = map(self._normalise, texts.to_pylist())
         spaced = pa.array((text.replace(MARKER, " ") for text in normalised), pa.large_string())
         offsets, data = batches.unpacked(spaced)
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]

@@ -3,7 +3,7 @@ import struct
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from skyledger.llm import pieces, queries
 from skyledger.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
@@ -51,6 +51,15 @@ def test_parity_of_unigram_models(more, byte_fallback):
     pieces.verify_parity(unigram_model(*more, byte_fallback=byte_fallback), noise(bits))
 
 
+@pytest.mark.parametrize("byte_fallback", [False, True])
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf"])
+def test_parity_of_models_with_a_character_map(rule, byte_fallback):
+    spaces = dict(add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True)
+    mapping = SentencePieceNormalizer(rule_name=rule, **spaces).serialized_model_proto()
+    bits = [*"abC  éﬁＷ①\t\n\xa0\u200d\u0301ｶﾞ😀", "e\u0301", "\u1112\u1161\u11ab", "[x]"]
+    pieces.verify_parity(unigram_model(byte_fallback=byte_fallback) + mapping, noise(bits))
+
+
 def test_a_disagreement_is_flagged_on_its_text(model, monkeypatch):
     honest = pieces.Codec(model).encode(pa.array(["a b", "a odd b", ""])).to_pylist()
     encode = SentencePieceProcessor.encode
