@@ -24,3 +24,20 @@ NAMED_APPROACHES = "mart_close_approaches"
 CHECK_RESULTS = "check_results"
 
 TABLES = (*LOADED, *DERIVED, NAMED_APPROACHES)
+
+# The columns that identify a row of each table.
+KEYS = {
+    ELEMENT_SETS: ("norad_cat_id", "epoch"),
+    LATEST_CATALOGUE: ("norad_cat_id",),
+    CATALOGUE_CHANGES: ("norad_cat_id", "snapshot_date"),
+    POPULATION: ("snapshot_date", "object_type", "orbit_regime"),
+    HISTORY: ("norad_cat_id", "version"),
+    OBJECTS: ("norad_cat_id",),
+    ORBIT_CHANGES: ("norad_cat_id", "epoch"),
+    REENTRIES: ("norad_cat_id",),
+    REENTRY_WATCH: ("norad_cat_id",),
+    LAUNCHES: ("launch_year",),
+    OWNERS: ("owner",),
+    APPROACHES: ("norad_a", "norad_b"),
+    NAMED_APPROACHES: ("norad_a", "norad_b"),
+}
