@@ -187,3 +187,20 @@ def shrunken_download(snapshots: DataFrame, group: str = WATCHED_GROUP) -> DataF
     """One row if the newest download of ``group`` looks cut off."""
     downloads = count_stability(snapshots.where(F.col("source_group") == group))
     return downloads.where("is_latest AND NOT passed")
+
+
+def snapshot_figures(
+    elements: DataFrame, catalogue: DataFrame, min_rows: int = MIN_CATALOGUE_ROWS
+) -> DataFrame:
+    """One row with the results of both snapshot checks, and the figures that they rest on."""
+    downloads = count_stability(elements.where(F.col("source_group") == WATCHED_GROUP))
+    size = newest_catalogue_size(catalogue).scalar()
+    return (
+        downloads.where("is_latest")
+        .agg(
+            *(F.max(name).alias(name) for name in ("previous", "latest", "change_pct")),
+            F.expr("bool_and(passed) IS NOT FALSE AS group_stable"),
+        )
+        .withColumn("catalogue_rows", F.coalesce(size, F.lit(0)))
+        .withColumn("catalogue_complete", F.col("catalogue_rows") >= max(min_rows, 1))
+    )

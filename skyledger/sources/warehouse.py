@@ -34,6 +34,10 @@ def _unused_name(table: str) -> str:
     return f"tables/{table}/{uuid.uuid4().hex}"
 
 
+def _manifest(number: int) -> str:
+    return f"versions/{number:010d}.json"
+
+
 @dataclass(eq=False)
 class Version(Mapping[str, DataFrame]):
     """The tables of one version by name, and the small ``state`` that its job left with them."""
@@ -181,25 +185,29 @@ class Draft(Version):
     def commit(self) -> Version:
         """Publish the draft. Fails if another job has published since the draft was opened."""
         manifest = json.dumps({"tables": self.tables, "state": self.state}, sort_keys=True)
-        (self.root / "versions").publish_text(f"{self.number:010d}.json", manifest)
+        versions, name = self.root / "versions", f"{self.number:010d}.json"
+        if (versions.last_name("[0-9]*.json") or "") > name:
+            raise FileExistsError(f"a version after {self.number} exists in {self.root.path}")
+        versions.publish_text(name, manifest)
         return Version(self.root, self.number, **json.loads(manifest))
 
 
 class Warehouse:
     """The versions stored under one folder.
 
-    A job that commits again and again can set ``keep``. The folders that this object's own
-    transactions wrote are then removed once the ``keep`` newest versions no longer read them.
+    A job that commits again and again can set ``keep`` to ``retire`` after each commit. Only what
+    this object's own transactions wrote is ever removed.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int | None = None) -> None:
         self.spark, self.keep = spark, keep
         self.root = Location(spark, str(path))
+        self._committed: set[int] = set()
         self._created: set[str] = set()
 
     def version(self, number: int) -> Version:
-        """A published version. Earlier ones stay readable."""
-        manifest = (self.root / f"versions/{number:010d}.json").read_text()
+        """A published version. Earlier ones stay readable until they are retired."""
+        manifest = (self.root / _manifest(number)).read_text()
         return Version(self.root, number, **json.loads(manifest))
 
     def current(self) -> Version:
@@ -207,7 +215,14 @@ class Warehouse:
         newest = (self.root / "versions").last_name("[0-9]*.json")
         return self.version(int(newest.removesuffix(".json"))) if newest else Version(self.root)
 
-    def _read_by(self, numbers: range) -> set[str]:
+    def numbers(self) -> list[int]:
+        """The numbers of the versions that have not been retired, in order."""
+        return [int(name.removesuffix(".json")) for name in (self.root / "versions").names()]
+
+    def _kept(self, keep: int) -> list[int]:
+        return self.numbers()[-max(keep, 1) :]
+
+    def _read_by(self, numbers: Collection[int]) -> set[str]:
         versions = map(self.version, numbers)
         return {f for version in versions for name in version for f in version.all_folders(name)}
 
@@ -216,16 +231,30 @@ class Warehouse:
 
         What another run wrote is never deleted here: only its owner knows who may still read it.
         """
-        numbers, kept = range(1, self.current().number + 1), max(keep, 1)
-        unused = self._read_by(numbers[:-kept]) - self._read_by(numbers[-kept:])
+        unused = self._read_by(self.numbers()) - self._read_by(self._kept(keep))
         return sorted((self.root / name).path for name in unused if (self.root / name).exists())
 
-    def _retire_own_folders(self, committed: Draft) -> None:
-        needed = self._read_by(range(1, committed.number + 1)[-max(self.keep, 1) :])
-        self._created |= committed.created
-        for folder in self._created - needed:
+    def unused_files(self, keep: int = 2) -> int:
+        """How many of the data files in storage none of the ``keep`` newest versions reads."""
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        stored = reader.load((self.root / "tables").path, "binaryFile").count()
+        needed = self._read_by(self._kept(keep))
+        return stored - sum((self.root / folder).usage()[0] for folder in needed)
+
+    def retire(self, keep: int) -> int:
+        """Remove this object's own versions, but for the ``keep`` newest; return the bytes freed.
+
+        Manifests go first, so that none is ever left pointing at missing files.
+        """
+        for number in self._committed.difference(self._kept(keep)):
+            (self.root / _manifest(number)).remove()
+            self._committed.remove(number)
+        freed = 0
+        for folder in self._created - self._read_by(self._kept(keep)):
+            freed += (self.root / folder).usage()[1]
             (self.root / folder).remove()
-        self._created &= needed
+            self._created.remove(folder)
+        return freed
 
     def draft(self, from_scratch: bool = False) -> Draft:
         """Start the next version, from the current tables or from none."""
@@ -241,5 +270,7 @@ class Warehouse:
         yield draft
         if (draft.tables, draft.state) != before:
             draft.commit()
+            self._committed.add(draft.number)
+            self._created |= draft.created
             if self.keep is not None:
-                self._retire_own_folders(draft)
+                self.retire(self.keep)
