@@ -10,23 +10,29 @@ from dataclasses import fields
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import names, queries, schemas, session
+from skyledger.operators.differences import TOLERANCE
 from skyledger.operators.encounters import Screening
+from skyledger.operators.frames import newest_time
 from skyledger.operators.manoeuvres import Thresholds
 from skyledger.operators.quality import MIN_CATALOGUE_ROWS
 from skyledger.plans import (
     archive,
     build,
+    change_feed,
     checks,
     compaction,
+    comparison,
     conjunctions,
     export,
     ingest,
     refresh,
+    retention,
 )
-from skyledger.sources.download_log import read_payload_files
 from skyledger.sources.lake import Lake
+from skyledger.sources.payload_files import read_payload_files
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.jobs import DAILY_JOBS, STREAM_JOBS
 
@@ -42,7 +48,9 @@ def _responses(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if args.responses is None:
         return None
     if args.gzip_files:
-        return read_payload_files(spark, args.responses)
+        misplaced = F.raise_error(F.concat(F.lit("no download time in the path "), "url"))
+        files = read_payload_files(spark, args.responses)
+        return files.withColumn("fetched_at", F.coalesce("fetched_at", misplaced))
     return spark.read.schema(schemas.RESPONSES).parquet(args.responses)
 
 
@@ -82,6 +90,13 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _import(spark: SparkSession, args: Namespace) -> bool:
+    """Take over an archive of gzip files, and list those that are unreadable or rejected."""
+    faulty = archive.import_files(args.files, Lake(spark, args.data)).where("result != 'written'")
+    _deliver(faulty, args)
+    return not faulty.isEmpty()
+
+
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Parse a data folder's raw archive again into another folder, and list what is rejected."""
     _deliver(archive.replay(Lake(spark, args.data), Lake(spark, args.destination)), args)
@@ -122,6 +137,37 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     _deliver(compaction.compare_copies(original, copy), args)
 
 
+def _compare(spark: SparkSession, args: Namespace) -> bool:
+    """Compare two warehouses key by key, and exit with 1 if they differ."""
+    result = comparison.compare(spark, args.old, args.new, args.tolerance)
+    _deliver(result.report, args)
+    print("equal" if result.equal else "different")
+    return not result.equal
+
+
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Advance element sets and manoeuvres by a data folder's new snapshots; list what changed."""
+    store, warehouse = Lake(spark, args.data).elements, Warehouse(spark, args.warehouse)
+    done, run = warehouse.current().state.get("run", 0), store.last_batch()
+    new = store.read().where(F.col("batch").between(done + 1, run))
+    change_feed.advance(warehouse, run, new, _from_options(Thresholds, args))
+    if args.fold:
+        change_feed.fold(warehouse)
+    _deliver(change_feed.feed(warehouse.current()).where(F.col("run") > done), args)
+
+
+def _daily(spark: SparkSession, args: Namespace) -> None:
+    """Refresh a warehouse day by day, retiring the versions that this leaves behind."""
+    lake = Lake(spark, args.data)
+    snapshots = lake.elements.read(), lake.catalogue.read()
+    last = args.today or newest_time(snapshots[0]).date()
+    days = [last - timedelta(days=back) for back in range(args.days)]
+    # One batch of the store may span many days, so progress has to go by the time of download.
+    by_time = (rows.drop("batch") for rows in snapshots)
+    retention.refresh_daily(args.warehouse, *by_time, days, args.keep, args.min_catalogue_rows)
+    _deliver(retention.run_log(Warehouse(spark, args.warehouse)).orderBy("version"), args)
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders of a warehouse that only its older versions need."""
     for folder in Warehouse(spark, args.warehouse).unused_folders(args.keep):
@@ -175,6 +221,9 @@ _ARGUMENTS = {
     "data": dict(help="data folder with the archive, the snapshots and the warehouses"),
     "tables": dict(help="folder of input tables, each stored as NAME.parquet"),
     "warehouse": dict(help="warehouse folder"),
+    "old": dict(help="warehouse folder to compare with"),
+    "new": dict(help="warehouse folder to compare"),
+    "files": dict(help="folder with one gzip file per download"),
     "destination": dict(help="folder to write to"),
     "responses": dict(help="Parquet table of captured responses"),
     "elements": dict(help="Parquet table of element snapshots"),
@@ -197,9 +246,14 @@ _ARGUMENTS = {
     "--plane-change-deg": _number(Thresholds.plane_change_deg, "tilt that counts as a manoeuvre"),
     "--max-gap-days": _number(Thresholds.max_gap_days, "longest time between compared orbits"),
     "--min-catalogue-rows": _number(MIN_CATALOGUE_ROWS, "least size of a whole catalogue"),
-    "--catalogue-in-volumes": dict(action="store_true", help="count a day's volumes together"),
+    "--catalogue-in-volumes": dict(
+        action=argparse.BooleanOptionalAction, default=True, help="count a day's volumes together"
+    ),
     "--allow-warnings": dict(action="store_true", help="let checks of severity 'warn' fail"),
     "--keep": _number(2, "number of newest versions that must stay readable"),
+    "--days": _number(5, "number of days to refresh, ending with the newest"),
+    "--fold": dict(action="store_true", help="also rewrite the tables with all changes so far"),
+    "--tolerance": _number(TOLERANCE, "difference under which two doubles are equal"),
     "--lateness": _number(0.0, "hours past midnight to wait before a day is closed"),
     "--every": dict(help="keep running, with a batch this often, such as '5 minutes'"),
     "--out": dict(help="write the result to this new Parquet folder instead of showing it"),
@@ -214,6 +268,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], bool | None], Sequence[str]]
     _refresh: ("data", *_LOADED, *_SCREENED, *_CHECKED),
     _ingest: ("data", "responses", "--gzip-files", *_SHOWN),
     _adopt: ("data", "elements", "catalogue"),
+    _import: ("files", "data", *_SHOWN),
     _replay: ("data", "destination", *_SHOWN),
     _check: ("data", *_CHECKED, *_SHOWN),
     _stream: ("job", "data", "warehouse", "--every", "--lateness", "--keep"),
@@ -221,6 +276,9 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], bool | None], Sequence[str]]
     _screen: ("warehouse", *_SCREENED),
     _ephemeris: ("warehouse", "destination", "--start", "--hours", "--step-s", *_SHOWN),
     _compact: ("warehouse", "destination", *_SHOWN),
+    _compare: ("old", "new", "--tolerance", *_SHOWN),
+    _changes: ("data", "warehouse", "--fold", *_options_of(Thresholds), *_SHOWN),
+    _daily: ("data", "warehouse", "--days", "--today", "--keep", "--min-catalogue-rows", *_SHOWN),
     _unused: ("warehouse", "--keep"),
     _export: ("warehouse", "destination"),
     _feed: ("warehouse", "destination"),

@@ -1,4 +1,4 @@
-"""The raw archive by itself: fill it, list it, and rebuild the snapshot store from it."""
+"""The raw archive: fill it, list it, import one, and rebuild the snapshot store from it."""
 
 from __future__ import annotations
 
@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import union_all
-from skyledger.plans.ingest import PARSERS
+from skyledger.plans.ingest import PARSERS, store_judged
 from skyledger.session import concurrently, materialized
+from skyledger.sources.download_log import days_of
 from skyledger.sources.lake import Lake
-from skyledger.sources.responses import DOWNLOAD, PAYLOAD_FILES, rejections, usable_payloads
+from skyledger.sources.payload_files import read_payload_files
+from skyledger.sources.responses import (
+    DOWNLOAD,
+    PAYLOAD_FILES,
+    dealt_for_parsing,
+    rejections,
+    usable_payloads,
+)
 
 
 def archive_payloads(responses: DataFrame, lake: Lake) -> None:
@@ -37,6 +45,40 @@ def manifest(lake: Lake) -> DataFrame:
     )
 
 
+def _import_source(path: str, source: str, lake: Lake) -> DataFrame:
+    files = dealt_for_parsing(read_payload_files(lake.spark, path, source))
+    result = (
+        F.when(F.isnull("content") | F.isnull("fetched_at"), "unreadable")
+        .when(F.isnotnull("rejection"), "rejected")
+        .otherwise("written")
+    )
+    judged = materialized(PARSERS[source].parse(files).withColumn("result", result), PAYLOAD_FILES)
+    readable = judged.where("result != 'unreadable'").withColumn("reason", F.col("rejection"))
+    days, store = days_of(readable, "fetched_at"), lake.snapshots[source]
+    store_judged(readable, source, lake, days)
+    stored = store.read(days).selectExpr(f"{store.name} AS name", "snapshot_at AS fetched_at")
+    return judged.selectExpr(
+        *DOWNLOAD,
+        "result",
+        "sha2(content, 256) AS sha256",
+        "bigint(octet_length(content)) AS bytes",
+        "url AS file",
+    ).join(stored.groupBy(stored.columns).count(), stored.columns, "left")
+
+
+def import_files(path: str, lake: Lake) -> DataFrame:
+    """Take over a folder of one gzip file per download, which is only read, and report per file.
+
+    A file is ``unreadable`` if it is damaged or its path has no time, ``rejected`` if its payload
+    does not parse, and else ``written``. Rejected payloads are archived too. Every catalogue is
+    taken, however many a day has. A second import adds only files that are new or were repaired.
+    """
+    imports = (partial(_import_source, path, source, lake) for source in PARSERS)
+    return union_all(concurrently(lake.spark, *imports)).selectExpr(
+        *DOWNLOAD, "result", "sha256", "bytes", "coalesce(count, 0) AS row_count", "file"
+    )
+
+
 def replay(archived: Lake, rebuilt: Lake) -> DataFrame:
     """Parse every archived payload into the snapshots of ``rebuilt``; return those rejected.
 

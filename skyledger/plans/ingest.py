@@ -82,7 +82,8 @@ def _judged(responses: DataFrame, source: str, lake: Lake, days: Sequence[date])
     return materialized(PARSERS[source].parse(payloads).withColumn("result", result), PAYLOAD_FILES)
 
 
-def _store(judged: DataFrame, source: str, lake: Lake, days: Sequence[date]) -> None:
+def store_judged(judged: DataFrame, source: str, lake: Lake, days: Sequence[date]) -> None:
+    """Archive parsed responses, store their rows and log them, each as its ``result`` says."""
     rows = PARSERS[source].records(judged.where("result = 'written'"))
     concurrently(
         lake.spark,
@@ -106,7 +107,7 @@ def _logged(responses: DataFrame, source: str, lake: Lake, days: Sequence[date])
 def store_elements(responses: DataFrame, lake: Lake) -> list[date]:
     """Store the element responses, each independently of the others, and return their days."""
     days = days_of(_of_source(responses, ELEMENTS), "fetched_at")
-    _store(_judged(responses, ELEMENTS, lake, days), ELEMENTS, lake, days)
+    store_judged(_judged(responses, ELEMENTS, lake, days), ELEMENTS, lake, days)
     return days
 
 
@@ -185,7 +186,7 @@ def store_catalogue(
     """
     days = days_of(_of_source(responses, CATALOGUE), "fetched_at")
     judged = _judged(responses, CATALOGUE, lake, days)
-    _store(_once_a_day(judged, _held(lake, days, held_elsewhere)), CATALOGUE, lake, days)
+    store_judged(_once_a_day(judged, _held(lake, days, held_elsewhere)), CATALOGUE, lake, days)
     return days
 
 

@@ -36,7 +36,7 @@ class Settings:
     screening: Screening = Screening()
     thresholds: Thresholds = Thresholds()
     min_catalogue_rows: int = MIN_CATALOGUE_ROWS
-    catalogue_in_volumes: bool = False
+    catalogue_in_volumes: bool = True
     allow_warnings: bool = False
 
 

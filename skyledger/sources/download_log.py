@@ -110,25 +110,3 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
     Columns match by name, are null where a file lacks them, and include those in folder names.
     """
     return spark.read.parquet(path, mergeSchema=True)
-
-
-def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
-    """An archive of one gzip file per download, as responses that can be ingested.
-
-    The files are ``gp/group=NAME/date=YYYY-MM-DD/HHMMSSZ.json.gz`` and
-    ``satcat/date=YYYY-MM-DD/HHMMSSZ.csv.gz``.
-    """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*Z.{json,csv}.gz")
-    files = reader.text(path, wholetext=True)
-    address = F.col("_metadata.file_path")
-    plain = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
-    layout = r"/(gp|satcat)(?:/group=([^/]+))?/date=([\d-]{10}/\d{6}Z)\.\w+\.gz$"
-    source, group, time = (F.regexp_extract(plain, layout, part) for part in (1, 2, 3))
-    return files.select(
-        source.alias("source"),
-        F.coalesce(F.nullif(group, F.lit("")), source).alias("name"),
-        F.to_timestamp(time, "yyyy-MM-dd/HHmmssX").alias("fetched_at"),
-        address.alias("url"),
-        F.lit(200).alias("status"),
-        F.col("value").cast("binary").alias("content"),
-    )

@@ -11,8 +11,9 @@ from skyledger.plans import ingest
 from skyledger.plans.archive import manifest
 from skyledger.queries import downloads, streams
 from skyledger.sources import tables
-from skyledger.sources.download_log import DownloadLog, read_payload_files
+from skyledger.sources.download_log import DownloadLog
 from skyledger.sources.lake import Lake
+from skyledger.sources.payload_files import read_payload_files
 from tests import brute_force
 from tests.builders import (
     NOTHING_NEW,

@@ -15,6 +15,7 @@ from skyledger.queries import (
     maintenance,
     objects,
     orbits,
+    releases,
     streams,
     warehouses,
 )
@@ -54,6 +55,7 @@ EAGER = (
     "ingest_catalogue_daily",
     "backfill_object_history",
     "merge_element_sets",
+    "element_change_feed",
     "catalogue_completeness",
     "screening_summary",
     "verify_close_approaches",
@@ -63,10 +65,11 @@ EAGER = (
     "export_stats_document",
     "stream_object_history",
 )
-STORING = {name for module in (maintenance, streams, warehouses) for name in vars(module)}
+STORING = {name for module in (maintenance, releases, streams, warehouses) for name in vars(module)}
 CASES = [
     *(("awkward", name) for name in QUERIES),
     *(("sample", name) for name in QUERIES if SQL[name] and name not in STORING),
+    ("sample", "element_change_feed"),
     *(("empty", name) for name in EAGER),
 ]
 
