@@ -2,25 +2,26 @@
 
 Texts are cut into units, each unit is normalised and hashed, and the digests are grouped over the
 whole corpus. The earliest occurrence of a unit, by ``doc_id`` and then by offset, always stays.
-Only digests and offsets are shuffled to decide that; the texts move once, to be cut.
+A passage can begin and end inside sentences, or hold no whole one, so windows of words are compared
+in the same way. The texts move twice: to hash the windows at the edges of repeats, and to be cut.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm import batches
+from skyledger.llm import batches, word_windows
 from skyledger.llm.documents import id_of, keyed_texts, revised, text_or_empty
-from skyledger.operators.frames import lookup
-from skyledger.session import materialized, releasing_shuffles
+from skyledger.operators.frames import lookup, union_all
+from skyledger.session import materialized, releasing_shuffles, scratch_space, work_folder
 
 _BREAKS = {
     "paragraph": re.compile(r"\n[^\S\n]*+\n\s*+"),
@@ -32,6 +33,7 @@ _BREAKS = {
 _SENTENCE_WORDS = 5
 
 _UNITS = "array<struct<start: int, end: int, words: int, high: long, low: long>>"
+_SEGMENTS = "array<struct<start: int, end: int, words: int, high: long, low: long, anchor: long>>"
 _SPANS = "array<struct<start: int, end: int, source_id: long>>"
 
 
@@ -78,40 +80,87 @@ def _later_units(units: DataFrame) -> DataFrame:
     )
 
 
+def _stored(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``build`` gives, and free the larger tables and shuffles that it made."""
+    folder = work_folder(spark, "table")
+    with scratch_space(spark), releasing_shuffles(spark):
+        rows = build()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _sharing_an_anchor(segments: DataFrame) -> DataFrame:
+    shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
+    return lookup(segments, shared, "anchor")
+
+
+def _later_windows(texts: DataFrame, width: int) -> DataFrame:
+    """Spans that cover exactly those windows of ``width`` words that have occurred earlier.
+
+    A later copy of a segment repeats in all its windows. Only the earliest copies of different
+    segments with one anchor have to be compared window by window.
+    """
+
+    @F.arrow_udf(_SEGMENTS)
+    def hash_segments(texts: pa.Array) -> pa.Array:
+        return word_windows.segments(texts, width)
+
+    @F.arrow_udf(_UNITS)
+    def hash_windows(texts: pa.Array, chosen: pa.Array) -> pa.Array:
+        return word_windows.windows(texts, chosen, width)
+
+    segments = texts.select("key", F.inline(hash_segments("text")))
+    shared = _stored(texts.sparkSession, lambda: _sharing_an_anchor(materialized(segments)))
+    earliest = F.min(F.struct("key", "start", "end")).alias("earliest")
+    distinct = shared.groupBy("anchor", "high", "low").agg(earliest).select("anchor", "earliest.*")
+    unsettled = _sharing_an_anchor(materialized(distinct)).groupBy("key")
+    chosen = materialized(unsettled.agg(F.collect_list(F.struct("start", "end")).alias("chosen")))
+    windows = texts.join(chosen, "key").select("key", F.inline(hash_windows("text", "chosen")))
+    return union_all([materialized(_later_units(shared)), _later_units(materialized(windows))])
+
+
 def _stretches(later: DataFrame) -> DataFrame:
-    # Units tile their text, so the characters kept before a unit are the same all along a stretch.
-    so_far = Window.partitionBy("key").orderBy("start")
+    so_far = Window.partitionBy("key").orderBy("start", "end")
+    covered = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     return (
         later.repartition("key")
         .distinct()
-        .withColumn("stretch", F.col("end") - F.sum(F.col("end") - F.col("start")).over(so_far))
+        .withColumn("opens", F.col("start") > F.coalesce(covered, F.lit(-1)))
+        .withColumn("stretch", F.count_if("opens").over(so_far))
         .groupBy("key", "stretch")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.max_by("source_id", F.struct("words", "start")).alias("source_id"),
+            F.max(F.struct("words", "start", "source_id")).source_id.alias("source_id"),
+            # Words count twice only under a window, which is long enough by itself.
             F.sum("words").alias("words"),
         )
     )
 
 
-def repeated_spans(docs: DataFrame, unit: str = "sentence", min_words: int = 25) -> DataFrame:
-    """The stretches of at least ``min_words`` in which every unit has occurred earlier.
+def repeated_spans(
+    docs: DataFrame, unit: str = "sentence", min_words: int = 25, window: int = 25
+) -> DataFrame:
+    """The stretches of at least ``min_words`` whose units or windows have all occurred earlier.
 
     Gives the row's ``key``, half-open offsets ``start`` and ``end`` in code points of the original
-    text, and as ``source_id`` the document that first had the stretch's longest unit.
+    text, and as ``source_id`` a document that had the stretch's longest matched part earlier.
     """
     if unit not in _BREAKS:
         raise ValueError(f"unit must be one of {', '.join(_BREAKS)}")
-    batches.bound_batches(docs.sparkSession)
+    spark, texts = docs.sparkSession, keyed_texts(docs)
+    batches.bound_batches(spark)
 
     @F.arrow_udf(_UNITS)
     def hash_units(texts: pa.Array) -> pa.Array:
         return _hashed_units(texts, unit)
 
-    units = materialized(keyed_texts(docs).select("key", F.inline(hash_units("text"))))
-    long = _stretches(_later_units(units)).where(F.col("words") >= min_words)
-    with releasing_shuffles(docs.sparkSession):
+    units = texts.select("key", F.inline(hash_units("text")))
+    later = [_stored(spark, lambda: _later_units(materialized(units)))]
+    if unit == "sentence":
+        later.append(_stored(spark, lambda: _later_windows(texts, max(window, min_words))))
+    long = _stretches(union_all(later)).where(F.col("words") >= min_words)
+    with releasing_shuffles(spark):
         return materialized(long.select("key", "start", "end", "source_id"))
 
 
@@ -123,15 +172,16 @@ def _cut(text: str | None, spans: list[dict]) -> str | None:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, unit: str = "sentence", min_words: int = 25
+    docs: DataFrame, unit: str = "sentence", min_words: int = 25, window: int = 25
 ) -> DataFrame:
     """Every row with its new ``text``, its ``removed_spans`` and their ``n_removed_chars``.
 
     ``unit`` is ``paragraph``, ``line``, or ``sentence``, which cuts lines further and so also finds
     passages that were pasted into the middle of one. Units are equal if they are after Unicode
     normalisation, case folding and collapsing white space. Later occurrences go where they add up
-    to ``min_words`` in a row; with 1, they all go. The default leaves room for the two broken
-    sentences at the ends of a passage of fifty words.
+    to ``min_words`` in a row; with 1, they all go. With ``sentence``, every later copy of a passage
+    of at least ``window`` and ``min_words`` words also goes from its first word to its last,
+    wherever its sentences end. A copy may overlap its source, so a long chant keeps its first turn.
 
     A null text stays null, and an empty one empty. A null id ranks last, and rows that tie in id
     are ranked by a hash of their text. A repeated row is a later copy of the first. Texts of any

@@ -1,25 +1,34 @@
+import random
+import re
+import unicodedata
 from collections import Counter
-from itertools import groupby
 
 import pytest
 
 from skyledger.llm import queries
 from skyledger.llm.substring_dedup import remove_repeated_passages, units_of
-from tests.llm.corpus import bag, duck, in_rank_order, keeps_extras, prose, table
+from tests.llm.corpus import bag, duck, in_rank_order, keeps_extras, prose, table, words
 
 
 def brute_force(rows):
-    """Go through the corpus in order, remembering every unit."""
-    seen, result = set(), []
+    """Go through the corpus in order, remembering every unit and every 25 words in a row."""
+    units, windows, result = set(), set(), []
     for doc_id, text in in_rank_order(rows):
-        marked = []
-        for start, end, words in units_of(text, "sentence"):
-            marked.append((tuple(words) in seen, start, end, len(words)))
-            seen.add(tuple(words))
-        runs = [list(run) for is_later, run in groupby(marked, lambda unit: unit[0]) if is_later]
-        for run in reversed(runs):
-            if sum(unit[3] for unit in run) >= 25:
-                text = text[: run[0][1]] + text[run[-1][2] :]
+        marked = bytearray(len(text))
+        for start, end, unit in units_of(text, "sentence"):
+            if tuple(unit) in units:
+                marked[start:end] = b"x" * (end - start)
+            units.add(tuple(unit))
+        found = list(re.finditer(r"(\S+)\s*", text))
+        plain = [unicodedata.normalize("NFKC", word[1]).casefold() for word in found]
+        for at in range(len(found) - 24):
+            window, start, end = tuple(plain[at : at + 25]), found[at].start(), found[at + 24].end()
+            if window in windows:
+                marked[start:end] = b"x" * (end - start)
+            windows.add(window)
+        for run in reversed(list(re.finditer(b"x+", marked))):
+            if len(text[run.start() : run.end()].split()) >= 25:
+                text = text[: run.start()] + text[run.end() :]
         result.append((doc_id, text))
     return Counter(result)
 
@@ -34,6 +43,32 @@ def test_a_passage_inside_a_line_goes_and_keeps_its_offsets(spark):
     assert [row.n_removed_chars for row in found] == [0, len(pasted), 0]
 
 
+def test_passages_that_begin_and_end_inside_sentences_go_whole(spark):
+    rows, expected = [], {}
+    cases = [(size, every) for size in (24, 25, *range(51, 71)) for every in (8, 22, 200)]
+    for source, (size, every) in enumerate(cases):
+        text = [word + "." * (at % every == 0) for at, word in enumerate(words(source, 100), 1)]
+        lead, passage = f"😀 New\u00b4{source} ", " ".join(text[3 : 3 + size]) + " "
+        rows += [(source, " ".join(text)), (1000 + source, f"{lead}{passage}end{source}.")]
+        expected[source] = (rows[-2][1], [])
+        cut = (f"{lead}end{source}.", [(len(lead), len(lead + passage), source)])
+        expected[1000 + source] = cut if size >= 25 else (rows[-1][1], [])
+    found = remove_repeated_passages(table(spark, rows)).collect()
+    assert {r.doc_id: (r.text, list(map(tuple, r.removed_spans))) for r in found} == expected
+
+
+def test_overlapping_and_edited_copies_equal_brute_force(spark):
+    lots, base = random.Random(1), prose(1, 200).split()
+    texts = ["of " * 26, "of " * 90, " hip hip hooray " * 30, "\ufb01n " * 30, "FIN " * 25, " "]
+    for _ in range(60):
+        part = base[lots.randrange(100) : lots.randrange(110, 200)]
+        part[lots.randrange(len(part))] = lots.choice(base)
+        texts += [" ".join(part), " ".join(lots.choices("ab", (9, 1), k=80))]
+    rows = list(enumerate(texts))
+    found = remove_repeated_passages(table(spark, rows)).collect()
+    assert bag(found, "doc_id", "text") == brute_force(rows)
+
+
 @pytest.mark.parametrize(("unit", "expected"), [("line", "d"), ("paragraph", "b\nd")])
 def test_lines_and_paragraphs(spark, unit, expected):
     rows = [(1, "a\nb\n\nc"), (2, "A\nb\n\nb\nd")]
