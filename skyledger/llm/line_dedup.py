@@ -82,7 +82,7 @@ def _strings(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     )
 
 
-def later_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def later_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
     """The maximal runs of lines that repeat earlier ones, as ``key``, ``start`` and ``end``.
 
     The bounds count a document's lines that are not blank, and are half-open. Runs that overlap or
@@ -158,11 +158,12 @@ def _deleted(rows: DataFrame, docs: DataFrame, min_lines: int, min_chars: int) -
     )
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
     """Delete every line that lies in a later copy of a long enough run of lines.
 
-    A run is long enough with at least ``min_lines`` lines and ``min_chars`` characters, so short
-    lines such as a closing brace go only in company. The first occurrence of a line always stays.
+    A run is long enough with at least ``min_lines`` lines and ``min_chars`` characters. By default
+    every later copy of a line goes, however short; with higher bounds, short lines such as a
+    closing brace go only in company. The first occurrence of a line always stays.
     Returns every row with its new ``text``, its original ``n_lines``, its ``n_removed_lines`` and
     its ``removed_runs``: half-open ranges of original line numbers from 0, with their source.
 
@@ -175,7 +176,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     return revised(docs, lambda rows: _deleted(rows, docs, min_lines, min_chars), *added)
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
     """Like ``remove_repeated_lines``, but adds no column and drops the rows that lose all lines."""
     is_left = (F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")
     return revised(docs, lambda rows: _deleted(rows, docs, min_lines, min_chars).where(is_left))

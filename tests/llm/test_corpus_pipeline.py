@@ -36,8 +36,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
         assert name == "sentencepiece" or docs.columns == before.columns
     assert dropped == {
         "toxicity": list(range(100, 260, 4)),
-        "line_dedup": [3],
-        "near_dedup": [5, 9],
+        "line_dedup": [3, 9],
+        "near_dedup": [5],
         "decontamination": [6],
         "sentencepiece": [],
     }

@@ -77,6 +77,13 @@ def test_long_texts_report_their_runs_and_sources(adaptive_spark):
     assert (found[1].n_lines, found[1].n_removed_lines) == (2998, 2995)
 
 
+def test_short_lines_shared_by_many_documents_stay_only_once(spark):
+    rows = [(n, f"Share this.\n{prose(n, 9)}\nOK\nShare this.") for n in range(40)]
+    expected = [(0, f"Share this.\n{prose(0, 9)}\nOK"), *((n, prose(n, 9)) for n in range(1, 40))]
+    for operator in (remove_repeated_lines, drop_repeated_lines):
+        assert bag(operator(table(spark, rows)).collect(), "doc_id", "text") == Counter(expected)
+
+
 def test_dropping_removes_only_rows_that_lose_everything(spark):
     rows = [(1, prose(1, 20)), (2, prose(1, 20) + "\n"), (3, None), (4, " ")]
     docs = table(spark, rows)
@@ -88,4 +95,4 @@ def test_dropping_removes_only_rows_that_lose_everything(spark):
 def test_query_equals_brute_force(adaptive_spark, tiny_tables):
     found = queries.texts_without_repeated_lines(adaptive_spark, tiny_tables).collect()
     rows = duck(tiny_tables, "SELECT doc_id, text FROM documents")
-    assert bag(found, "doc_id", "text") == brute_force(rows, 1, 50)
+    assert bag(found, "doc_id", "text") == brute_force(rows, 1, 0)
