@@ -47,8 +47,11 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its SentencePiece ids, of which a null or empty one has none."""
-    return pieces.encode(docs, pieces.load_model()).drop("text")
+    """Replace each row's text by its SentencePiece ids, of which a null or empty one has none.
+
+    The ids are decoded again, and ``round_trip`` tells whether that gave the text back.
+    """
+    return pieces.encode(docs, pieces.load_model(), round_trip=True).drop("text")
 
 
 # Every stage carries extra columns along, and turns a table without rows into another.

@@ -48,6 +48,12 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert keeps_extras(found.values())
 
 
+def test_texts_that_their_ids_do_not_give_back_are_marked(spark, tmp_path):
+    docs = table(spark, [(1, "plain words"), (2, "a\u2581b"), (3, None)])
+    found = corpus_pipeline.as_token_ids(spark, docs, str(tmp_path)).collect()
+    assert {row.doc_id: row.round_trip for row in found} == {1: True, 2: False, 3: True}
+
+
 def test_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path))
     assert result.isEmpty() and "token_ids" in result.columns
