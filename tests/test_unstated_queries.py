@@ -42,6 +42,15 @@ def test_the_ephemeris_and_its_failures(spark, sky, report):
         assert values(table, "norad_cat_id", "step") == failures
 
 
+def test_failed_objects_are_reported_without_a_named_folder(spark, sky, caplog):
+    with caplog.at_level("INFO", "skyledger.sources.run_reports"):
+        propagation.propagate_ephemeris(spark, sky)
+    (said,) = (line for line in caplog.messages if line.startswith("objects that failed"))
+    stored = values(spark.read.parquet(said.rpartition("stored in ")[2]), "norad_cat_id", "step")
+    assert stored
+    assert stored == values(propagation.propagation_failures(spark, sky), "norad_cat_id", "step")
+
+
 def test_a_screening_and_its_summary(spark, sky, report):
     orbits = eligible_orbits(spark, sky, START)
     expected, co_moving = screen_all_pairs(orbits, START, 24, Screening())
