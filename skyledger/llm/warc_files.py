@@ -10,13 +10,12 @@ import base64
 import hashlib
 import io
 import re
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from itertools import chain, count, groupby
 from typing import BinaryIO, NamedTuple
 
+from skyledger.llm.files import new_file
 from skyledger.sources.locations import arrow_path
 
 _RECORD_END = b"\r\n\r\n"
@@ -89,21 +88,6 @@ def _write_record(file: BinaryIO, chunks: Iterator[Chunk], level: int) -> None:
     file.write(member.compress(_RECORD_END) + member.flush())
 
 
-@contextmanager
-def _new_file(uri: str) -> Iterator[BinaryIO]:
-    """A file that appears under its name only once it is whole."""
-    system, path = arrow_path(uri)
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    file = system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
-    try:
-        with file:
-            yield file
-    except BaseException:
-        system.delete_file(draft)
-        raise
-    system.move(draft, path)
-
-
 def write_files(
     chunks: Iterable[Chunk], prefix: str, file_bytes: int, level: int
 ) -> Iterator[tuple[str, int, int]]:
@@ -111,7 +95,7 @@ def write_files(
     records = (group for _, group in groupby(chunks, lambda chunk: chunk.record_id))
     for number, first in enumerate(records):
         uri, written = f"{prefix}-{number:05d}.warc.gz", 0
-        with _new_file(uri) as file:
+        with new_file(uri) as file:
             for record in chain([first], records):
                 _write_record(file, record, level)
                 written, size = written + 1, file.tell()
