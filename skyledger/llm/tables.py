@@ -17,7 +17,7 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Judgements on some documents: ``doc_id``, and ``toxic`` as 0 or 1."""
+    """Judgements on some documents: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1."""
     return _read(spark, folder, "labels")
 
 
