@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import zlib
 from datetime import UTC, datetime
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import (
+    chat,
     decontamination,
     exact_dedup,
     html_text,
@@ -16,9 +20,13 @@ from skyledger.llm import (
     pieces,
     substring_dedup,
     tables,
+    text_filters,
+    token_records,
     toxicity,
+    vocabulary,
     warc,
 )
+from skyledger.llm.batches import offsets_of
 from skyledger.llm.minhash import MinHash
 from skyledger.session import work_folder
 
@@ -62,6 +70,32 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.mark_leaks(docs, benchmark)
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format every conversation, and digest what is read back from the formatted text."""
+    return chat.digests(chat.format_conversations(turns))
+
+
+CONVERSATION_DIGESTS_SQL = rf"""
+WITH given AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), turns AS (
+    SELECT *, row_number() OVER ordered AS place, role = lag(role) OVER ordered AS is_merged,
+        if(role = 'assistant', text, '') AS masked
+    FROM given
+    WINDOW ordered AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)
+)
+SELECT conv_id, count(*) AS n_turns,
+    sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY place)) AS turns_sha256,
+    sum(length(masked))::BIGINT AS loss_chars,
+    sha256(string_agg(masked, '' ORDER BY place)) AS loss_sha256,
+    sum(length(regexp_replace(text, '<[|\\]', '...', 'g'))
+        + if(is_merged, {len(chat.SEPARATOR)}, {len(chat.START + chat.END) + 1} + length(role))
+    )::BIGINT AS formatted_chars
+FROM turns
+GROUP BY conv_id
+"""
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its component, where linked documents share 80% of their word pairs."""
     return near_dedup.mark_near_copies(tables.documents(spark, folder), MinHash(shingle_words=2))
@@ -140,3 +174,68 @@ SELECT page_id, payload_bytes, sha1(payload) AS payload_digest,
     if(is_revisit, 1, greatest(ceil(payload_bytes / 1048576), 1))::INTEGER AS n_chunks
 FROM payloads
 """
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all token ids to record files in the shared folder, and digest what is read back."""
+
+    @F.arrow_udf("long")
+    def checksum(sequences: pa.Array) -> pa.Array:
+        ids = sequences.flatten().to_numpy().astype("<u4")
+        bounds = pairwise(offsets_of(sequences.value_lengths().to_numpy()).tolist())
+        return pa.array((zlib.crc32(ids[start:end]) for start, end in bounds), pa.int64())
+
+    words = vocabulary.load_vocabulary("word_bpe_49k.json", by_word=True)
+    docs = token_records.in_id_order(tables.documents(spark, folder), "text")
+    dataset = work_folder(spark, "records")
+    token_records.write_records(vocabulary.encode(docs, words, end_id=2), dataset, in_order=True)
+    return token_records.read_records(spark, dataset).select(
+        "doc_id",
+        "start",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        checksum("token_ids").alias("ids_crc32"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what each of five quality filters removes in each of their 120 orders."""
+    docs, labels = tables.documents(spark, folder), tables.labels(spark, folder)
+    return text_filters.audit_text_filters(docs, labels)
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE letters AS (
+    SELECT step::INTEGER AS step, 'ABCDE'[step] AS letter FROM range(1, 6) AS steps(step)
+), orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * list_unique(words) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), fates AS (
+    SELECT *, filter_order[step] AS applied, contains(failed, applied) AS fails,
+        translate(failed, filter_order[:step - 1], '') <> failed AS is_gone
+    FROM judged, (FROM orders WHERE length(filter_order) = 5), letters
+)
+SELECT part, filter_order, step,
+    count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+    count(*) FILTER (fails AND NOT is_gone) AS removed,
+    count(*) FILTER (fails AND is_gone) AS redundant,
+    count(*) FILTER (failed = applied) AS unique_fails,
+    count(*) FILTER (fails AND NOT is_gone AND quality = 1) AS good_lost,
+    count(*) FILTER (fails AND NOT is_gone AND toxic = 1) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, applied))::BIGINT AS shapley,
+    applied AS "filter"
+FROM fates
+GROUP BY part, filter_order, step, applied
+"""

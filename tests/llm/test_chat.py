@@ -1,7 +1,9 @@
+import hashlib
 import random
+from collections import Counter
 
-from skyledger.llm import chat
-from tests.llm.corpus import table
+from skyledger.llm import chat, queries, tables
+from tests.llm.corpus import duck, table
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -62,3 +64,21 @@ def test_a_long_conversation_whole_and_in_parts(spark):
 
 def test_no_rows(spark):
     assert formatted(spark, []) == {}
+
+
+def test_digests_equal_their_sql_and_those_of_the_given_turns(spark, sample_tables):
+    def sha(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    given, expected = {}, []
+    in_order = "SELECT conv_id, role, text FROM conversations ORDER BY turn"
+    for key, role, text in duck(sample_tables, in_order):
+        given.setdefault(key, []).append((role, text or ""))
+    for key, turns in given.items():
+        loss = "".join(text for role, text in turns if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        expected.append((key, len(turns), sha(whole), len(loss), sha(loss)))
+    found = queries.conversation_digests(tables.conversations(spark, sample_tables)).collect()
+    assert sorted(row[:5] for row in found) == sorted(expected)
+    stated = duck(sample_tables, queries.CONVERSATION_DIGESTS_SQL)
+    assert Counter(map(tuple, found)) == Counter(stated)
