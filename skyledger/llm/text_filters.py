@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import row_key, text_or_empty
@@ -31,21 +31,17 @@ class Limits:
     signs: str = "[#$%&*|]"
 
 
-def _with_later_copies(rows: DataFrame, salts: int) -> DataFrame:
+def _with_later_copies(rows: DataFrame) -> DataFrame:
     """Add ``E``: whether a smaller ``rank`` has the same ``digest``.
 
-    The copies of a text are dealt over the salts, and only each salt's least rank meets the others.
+    Rows look for themselves among the first copies, so those of one text never meet in a task.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("rank"), F.lit(salts)))
-    least = F.min(F.min("rank")).over(Window.partitionBy("digest"))
-    firsts = salted.groupBy("digest", "salt").agg(least.alias("first"))
-    joined = salted.join(firsts.hint("merge"), ["digest", "salt"])
-    return joined.withColumn("E", F.col("rank") > F.col("first"))
+    firsts = rows.groupBy("digest").agg(F.min("rank").alias("rank"), F.lit(True).alias("is_first"))
+    joined = rows.join(firsts.hint("merge"), ["digest", "rank"], "left")
+    return joined.withColumn("E", F.isnull("is_first"))
 
 
-def failed_filters(
-    docs: DataFrame, part: Column, limits: Limits = Limits(), salts: int = 4096
-) -> DataFrame:
+def failed_filters(docs: DataFrame, part: Column, limits: Limits = Limits()) -> DataFrame:
     """For each row: ``doc_id``, its ``part``, and whether it fails each of ``A`` to ``E``.
 
     A null text is empty, and texts of any length are read whole. Copies are looked for in the whole
@@ -67,7 +63,7 @@ def failed_filters(
         text.rlike(limits.signs).alias("D"),
         F.unhex(F.sha2(text, 256)).alias("digest"),
     )
-    return _with_later_copies(materialized(judged), salts).select("doc_id", "part", *FILTERS)
+    return _with_later_copies(materialized(judged)).select("doc_id", "part", *FILTERS)
 
 
 def audit_text_filters(
