@@ -1,8 +1,8 @@
 """Stripping a page's markup down to lines of text.
 
 Real pages are often minified, so lines come from the markup and not from the source's line breaks:
-each block of text is a line. A line remembers its element, which tells in which container it
-lies and whether the markup itself calls it furniture, such as a menu, an advert or a comment.
+each block of text is a line. A line remembers its element, which tells in which container it lies
+and what it weighs: less where the markup suggests furniture, such as a menu or an advert.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import partial
 
 # A comment, a declaration, an element whose content is not page text, or a tag. Each may run to the
 # end of the page, and no part backtracks, so that broken markup takes linear time too.
@@ -27,81 +28,111 @@ _SEPARATORS = re.compile(r"\s*+[|·•»›>/–—-]\s++")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # HTML's elements by their part in a page.
-LAYOUT = frozenset("article body center div html main section td".split())
+LAYOUT = frozenset("article body center div form html main section td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg video".split()
+    "aside audio button canvas dialog footer header menu nav object select svg video".split()
 )
 _BLOCKS = LAYOUT | frozenset(
     """address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer
-    form h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav ol p pre summary table tbody tfoot th thead
-    tr ul""".split()
+    h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav ol p pre summary table tbody tfoot th thead tr
+    ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"td", "th", "tr"}}
 _ENDED_BY_SIBLING |= {"td": {"td", "th"}, "th": {"td", "th"}}
 
-# Words by which sites name their furniture in a class, an id or an ARIA role.
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    byline comment commentlist comments complementary consent contentinfo cookie cookies copyright
-    dialog disclaimer discussion disqus foot footer gdpr header login masthead menu menubar modal
-    nav navbar navigation newsletter notice notices pager pagination paywall popup promo recommended
-    related replies reply respond search share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar trending""".split()
+# Words by which sites name their furniture in a class, an id or an ARIA role: technical terms, and
+# everyday words that can as well be the topic of a section.
+_TECHNICAL_NAMES = frozenset(
+    """ad ads adsense advert advertisement adverts breadcrumb breadcrumbs byline comment commentlist
+    comments contentinfo disqus footer gdpr masthead menubar nav navbar newsletter pager paywall
+    popup promo sidebar signup sponsored subscribe toolbar topbar""".split()
 )
+_FURNITURE_NAMES = _TECHNICAL_NAMES | frozenset(
+    """advertising alert banner complementary consent cookie cookies copyright dialog disclaimer
+    discussion foot header login menu modal navigation notice notices pagination recommended related
+    replies reply respond search share sharing social sponsor trending""".split()
+)
+# Words that only say where a box is or what form it has, as in "top-menu-bar".
+_BOX_NAMES = frozenset(
+    """area articles bar block body bottom box button buttons container form icons item left link
+    links list main page panel posts reader right section site slot stories this thread top user
+    widget wrap wrapper""".split()
+)
+# Classes that mark the article itself.
+_ARTICLE_NAMES = frozenset("article entry hentry post story".split())
 # A class that begins like this describes the element, as in "has-sidebar" or "tag-cookies".
 _DESCRIBING = ("category-", "has-", "is-", "no-", "tag-", "with-", "without-")
 
+# What text weighs in a form or under a name that says more than furniture, and under a clear name.
+_DOUBTFUL, _NAMED = 0.25, 0.0001
+
 
 @dataclass(eq=False)
 class Element:
-    """An element, with the nearest ``block``, ``layout`` container and ``article`` around it.
+    """An element, with the nearest ``block``, ``layout`` container, ``article`` and ``box``.
 
-    A ``div`` without a class that wraps a single line is no container.
+    A ``div`` without a class that wraps a single line is no container. A box is an element that
+    lowers the ``weight`` of its text, unless a heading in it shows it to be ``excusable``.
     """
 
     tag: str
     parent: Element | None = None
     classes: str = ""
-    is_furniture: bool = False
     is_header: bool = False
+    weight: float = 1.0
+    excusable: bool = False
     has_blocks: bool = False
+    has_heading: bool = False
     has_headline: bool = False
     chars: int = 0
     lines: int = 0
     block: Element = field(init=False)
     layout: Element = field(init=False)
     article: Element | None = None
+    box: Element | None = None
 
     def __post_init__(self) -> None:
         self.block = self if self.tag in _BLOCKS else self.parent.block
         self.layout = self
+        self.article = self if self.tag == "article" else self.parent and self.parent.article
+        self.has_heading, self.has_headline = self.tag in HEADINGS, self.tag in ("h1", "main")
 
 
 @dataclass
 class Line:
-    """A block's ``text``, of which ``chars`` characters are outside links."""
+    """A block's ``text``, of which ``chars`` characters are outside links, and its ``number``."""
 
     text: str
     chars: int
     element: Element
+    number: int
 
 
 def _element(tag: str, source: str, parent: Element) -> Element:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    if tag in ("html", "body", "main", "h1", "h2", "h3", "h4", "h5", "h6"):
+    if tag in HEADINGS or tag in ("html", "body", "main"):
         labels = []
-    names = {
-        part.lower()
-        for label in labels
-        if not label.startswith(_DESCRIBING)
-        for part in _NAME_PART.findall(label)
-    }
-    reasons = (names & _FURNITURE_NAMES) | ({tag} & _FURNITURE)
+    naming = (label for label in labels if not label.startswith(_DESCRIBING))
+    names = ({part.lower() for part in _NAME_PART.findall(label)} for label in naming)
+    names = [name for name in names if name & _FURNITURE_NAMES]
+    reasons = set().union(*names) & _FURNITURE_NAMES | {tag} & _FURNITURE
+    weighing = partial(Element, tag, parent, attributes.get("class", ""), reasons == {"header"})
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        reasons.add("hidden")
-    return Element(tag, parent, attributes.get("class", ""), bool(reasons), reasons == {"header"})
+        return weighing(0)
+    is_title_block = reasons == {"header"} and parent.article is not None
+    if tag in _FURNITURE:
+        return weighing(0, is_title_block)
+    if any(not name - _FURNITURE_NAMES - _BOX_NAMES for name in names):
+        return weighing(_NAMED, is_title_block or (tag, reasons) == ("section", {"discussion"}))
+    if tag == "form":
+        return weighing(_DOUBTFUL)
+    is_topic = not reasons & _TECHNICAL_NAMES
+    is_article = tag == "article" or not _ARTICLE_NAMES.isdisjoint(labels)
+    is_plain = not names or is_article or (is_topic and tag not in ("div", "ul"))
+    return weighing(1 if is_plain else _DOUBTFUL, is_topic)
 
 
 class _Page:
@@ -121,8 +152,9 @@ class _Page:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, min(self._chars, len(text)), self.current))
-            self.current.chars += self.lines[-1].chars
+            chars = min(self._chars, len(text))
+            self.lines.append(Line(text, chars, self.current, len(self.lines)))
+            self.current.chars += chars
             self.current.lines += 1
         self._parts, self._chars = [], 0
 
@@ -137,10 +169,9 @@ class _Page:
             self._line_break()
         elif tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
             self.current = _element(tag, attributes, self.current)
-            self.current.has_headline = tag in ("h1", "main")
             self.elements.append(self.current)
             self._open[tag] += 1
-            if self.current.is_furniture and tag not in _BLOCKS and not self._open["pre"]:
+            if self.current.weight < 1 and tag not in _BLOCKS and not self._open["pre"]:
                 self._muted_by = self._muted_by or self.current
 
     def end(self, tag: str) -> None:
@@ -168,24 +199,23 @@ def _settle(elements: list[Element]) -> None:
     root = elements[0]
     for element in reversed(elements[1:]):
         parent = element.parent
-        if element.has_headline or not element.is_furniture:
+        if element.has_headline or element.weight == 1:
             parent.chars += element.chars
         parent.lines += element.lines
+        parent.has_heading |= element.has_heading
         parent.has_headline |= element.has_headline
         parent.has_blocks |= element.has_blocks or element.tag in _BLOCKS
     for element in elements[1:]:
         parent = element.parent
-        element.article = element if element.tag == "article" else parent.article
         is_distinct = element.has_blocks and (element.tag != "div" or element.classes)
         if element.tag not in LAYOUT or (element.lines < 2 and not is_distinct):
             element.layout = parent.layout
-        # The article's own title block is no furniture, nor is a form around the whole page.
-        is_content = element.has_headline and (
-            parent.article is not None if element.is_header else 2 * element.chars > root.chars
-        )
-        is_block = element.block is element or element.has_blocks
-        own = element.is_furniture and is_block and not is_content
-        element.is_furniture = parent.is_furniture or own
+        is_excused = element.has_heading and element.excusable
+        if element.has_headline and not element.is_header:
+            is_excused |= 2 * element.chars > root.chars
+        is_box = element.weight < 1 and (element.block is element or element.has_blocks)
+        element.box = element if is_box and not is_excused else parent.box
+        element.weight = parent.weight * (element.weight if element.box is element else 1)
 
 
 def text_lines(source: str) -> list[Line]:

@@ -4,6 +4,7 @@ Once the markup is stripped, an article is a stretch of long lines, and the rest
 short or empty ones. The lengths are summed over a sliding window of lines. Text starts where that
 sum surges past a threshold and ends where it dives to nothing, and what lies between is kept.
 Of several such stretches, the heaviest is kept with those that the markup sets as parts of it.
+A form or a name that suggests furniture only makes a stretch lighter, so it can still win.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import bound_batches
 from skyledger.llm.documents import text_or_empty
-from skyledger.llm.html_lines import LAYOUT, Element, Line, text_lines
+from skyledger.llm.html_lines import HEADINGS, LAYOUT, Element, Line, text_lines
 
 # With less than this share of its text outside links, a line that is no paragraph is a menu entry.
 _OWN_TEXT_SHARE = 0.25
@@ -52,18 +53,17 @@ class _Stretch(NamedTuple):
 
 
 def _is_text(line: Line) -> bool:
-    least = 1 if line.element.block.tag == "p" else _OWN_TEXT_SHARE * len(line.text)
-    return not line.element.is_furniture and line.chars >= least
+    return line.chars >= (1 if line.element.block.tag == "p" else _OWN_TEXT_SHARE * len(line.text))
 
 
-def _laid_out(lines: list[Line], window: int) -> list[Line | None]:
-    """Empty the furniture and the links, and leave a window of empty lines between containers."""
+def _laid_out(lines: list[Line], boxes: set[Element | None], window: int) -> list[Line | None]:
+    """Empty the links and all other ``boxes``, and leave an empty window between containers."""
     rows, container = [], None
     for line in lines:
         if line.element.layout is not container:
             rows += [None] * window
             container = line.element.layout
-        rows.append(line if _is_text(line) else None)
+        rows.append(line if line.element.box in boxes and _is_text(line) else None)
     return rows
 
 
@@ -76,13 +76,22 @@ def _stretches(rows: list[Line | None], window: int) -> Iterator[_Stretch]:
             yield _Stretch(max(heights), [line for line in lines if line])
 
 
+def _boxed_stretches(lines: list[Line], window: int, surge_chars: int) -> Iterator[_Stretch]:
+    """The stretches inside boxes that could be an article: they surge and have several lines."""
+    for box, run in groupby(lines, lambda line: line.element.box):
+        if box and box.weight:
+            found = _stretches(_laid_out(list(run), {box}, window), window)
+            yield from (one for one in found if one.peak >= surge_chars and len(one.lines) > 1)
+
+
 def _heaviest(stretches: list[_Stretch], surge_chars: int) -> _Stretch:
     """The stretch with the most text of those that surge, or of all on a page where none does."""
 
     def rank(place: int) -> tuple[bool, int]:
         stretch = stretches[place]
-        is_headed = stretch.headline is not None or (place > 0 and stretches[place - 1].is_title)
-        weight = _HINT_WEIGHT ** (is_headed + (stretch.opening.article is not None))
+        is_titled = place > 0 and stretches[place - 1].is_title and not stretch.opening.box
+        hints = (stretch.headline is not None or is_titled) + (stretch.opening.article is not None)
+        weight = stretch.opening.weight * _HINT_WEIGHT**hints
         chars = sum(line.chars for line in stretch.lines)
         return weight * stretch.peak >= surge_chars, weight * chars
 
@@ -121,11 +130,34 @@ def _without_stray_boxes(lines: list[Line]) -> list[Line]:
     return lines[kept[0] : kept[-1] + 1]
 
 
+def _with_own_links(kept: list[Line], lines: list[Line]) -> list[Line]:
+    """Put back those of the page's ``lines`` that are blocks of the article though mostly links."""
+    numbers, containers = {one.number for one in kept}, {one.element.layout for one in kept}
+    first, last, article = kept[0].number, kept[-1].number, kept[-1].element.article
+
+    def is_own(line: Line) -> bool:
+        tag, is_beside = line.element.block.tag, line.element.layout in containers
+        is_prose, is_inside = tag in HEADINGS or tag == "p", first < line.number < last
+        if is_prose and (is_inside or (article and line.element.article is article)):
+            return True
+        return is_beside and (is_inside or (tag in HEADINGS and line.number == first - 1))
+
+    return [one for one in lines if one.number in numbers or (not _is_text(one) and is_own(one))]
+
+
 def main_text(source: str, window: int = 3, surge_chars: int = 60) -> str:
     """The article of one page, as blocks joined by empty lines."""
-    stretches = list(_stretches(_laid_out(text_lines(source), window), window))
-    if not stretches:
+    page, boxes = text_lines(source), {None}
+    stretches = list(_stretches(_laid_out(page, boxes, window), window))
+    rivals = [*stretches, *_boxed_stretches(page, window, surge_chars)]
+    if not rivals:
         return ""
+    rivals.sort(key=lambda stretch: stretch.lines[0].number)
+    if box := _heaviest(rivals, surge_chars).opening.box:
+        while box:
+            boxes.add(box)
+            box = box.parent.box
+        stretches = list(_stretches(_laid_out(page, boxes, window), window))
     heaviest = _heaviest(stretches, surge_chars)
     core, threshold = heaviest.opening, min(surge_chars, heaviest.peak)
     home = _home(stretches, core)
@@ -143,16 +175,17 @@ def main_text(source: str, window: int = 3, surge_chars: int = 60) -> str:
         above = lines[: stretches[first].headline or 0]
         is_minor = 2 * sum(line.chars for line in above) < sum(line.chars for line in lines)
         lines = _without_stray_boxes(lines[len(above) * is_minor :])
+    lines = _with_own_links(lines, [line for line in page if line.element.box in boxes])
     return "\n\n".join(line.text for line in lines)
 
 
 def extract_text(pages: DataFrame, window: int = 3, surge_chars: int = 60) -> DataFrame:
     """Add the main ``text`` of each row's ``html``, and its ``n_chars`` code points.
 
-    Null or empty html, and a page with nothing but furniture, give an empty text. Pages of any
-    length and with any broken markup are read whole. Of equally heavy stretches the first is the
-    article. Rows are independent, so repeated rows, null ids and empty tables pass through, as do
-    other columns unless they have one of the two new names. Nothing is shuffled.
+    Null or empty html, and a page of only menus and one-line boxes, give an empty text. Pages of
+    any length and with any broken markup are read whole. Of equally heavy stretches the first is
+    the article. Rows are independent, so repeated rows, null ids and empty tables pass through, as
+    do other columns unless they have one of the two new names. Nothing is shuffled.
     """
     bound_batches(pages.sparkSession)
 

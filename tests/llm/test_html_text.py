@@ -1,4 +1,5 @@
 import html
+import random
 import re
 from collections import Counter
 
@@ -47,6 +48,52 @@ def test_the_article_is_found(layout):
     assert main_text(LAYOUTS[layout]) == f"Title\n\n{ONE}\n\n{TWO}\n\nEnd."
 
 
+OPENING, REST = f"<h1>Title</h1><p>{ONE}</p>", f"<p>{TWO}</p><p>End.</p>"
+LOOKS_LIKE_FURNITURE = {
+    "topic in an id": f'<article>{OPENING}<section id="social-history">{REST}</section></article>',
+    "related work": f"""<article>{OPENING}<div id="related-work"><h2>{TWO}</h2><p>End.</p></div>
+        <section class="related-posts"><h2>More</h2><p>{OTHER}</p></section></article>""",
+    "discussion": f"""<article>{OPENING}<section id="discussion"><h2>{TWO}</h2>End.</section>
+        <section id="comments-17b"><h2>Comments</h2><p>{OTHER}</p></section></article>""",
+    "open comments": f'<h1>Title</h1><article class="post comments-open"><p>{ONE}{REST}</article>',
+    "doubtful wrapper": f'<h1>Title</h1><div class="text-beside-sidebar"><p>{ONE}{REST}</div>',
+    "form": f"<p>Skip this</p><form><ul>{LINKS}</ul><h2>Title</h2><p>{ONE}{REST}</form>",
+    "nothing else": f'<nav>{OTHER}</nav><div id="sidebar"><h2>Title</h2><p>{ONE}{REST}</div>',
+    "title block": f"<article><header><h2>Title</h2></header><p>{ONE}{REST}</article>",
+    "linked title": f'<ul>{LINKS}</ul><div><h2><a href="/1">Title</a></h2><p>{ONE}{REST}</div>',
+    "linked heading": f'<div>{OPENING}<h2><a href="#s">{TWO}</a></h2><p>End.</p></div>',
+    "linked paragraph": f'<div>{OPENING}<p><a href="/">{TWO}</a></p><p>End.</p></div>',
+    "linked end": f'<article>{OPENING}<p>{TWO}<p><a href="/">End.</a></article><ul>{LINKS}</ul>',
+    "marked word": f'{OPENING}<p>{TWO}</p><p><span class="search-hit">End</span>.</p>',
+}
+
+
+@pytest.mark.parametrize("case", LOOKS_LIKE_FURNITURE)
+def test_article_text_that_looks_like_furniture_stays(case):
+    assert main_text(LOOKS_LIKE_FURNITURE[case]) == f"Title\n\n{ONE}\n\n{TWO}\n\nEnd."
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_an_article_comes_back_from_any_page_built_around_it(seed):
+    lots = random.Random(seed)
+    boxes = [
+        f"<nav><ul>{LINKS}</ul></nav>",
+        f'<div class="ad-leaderboard">{OTHER}</div>',
+        f"<aside><h3>More</h3><p>{OTHER}</p></aside>",
+        f'<div id="comments"><p>{prose(6, 700)}</p><p>{OTHER}</p></div>',
+        f"<form><h3>Sign up</h3><p>{OTHER}</p></form>",
+        f"<script>{OTHER}</script>",
+    ]
+    frames = ["<p>{}</p>", "<p><b>{}</b>", "<h3>{}</h3>", "<blockquote>{}</blockquote>"]
+    frames += ["<ul><li>{}</ul>", '<p><a href="/">{}</a></p>', '<p id="search-method">{}</p>']
+    blocks = [prose(100 * seed + at, lots.randint(1, 60)) for at in range(lots.randint(0, 8))]
+    middle = (lots.choice(frames).format(one) + lots.choice([*boxes, *[""] * 9]) for one in blocks)
+    level, tag = lots.choice(["h1", "h2"]), lots.choice(["article", "div", "main", "td"])
+    article = f"<{tag}><{level}>Title</{level}><p>{ONE}</p>{''.join(middle)}<p>{TWO}</p></{tag}>"
+    page = "".join([*lots.sample(boxes, 3), article, *lots.sample(boxes, 3)])
+    assert main_text(page) == "\n\n".join(["Title", ONE, *blocks, TWO])
+
+
 def test_many_short_lines_never_surge():
     source = f"<div>{'<p>tag</p>' * 500}</div><div><p>{ONE}<p>End.</div>"
     assert main_text(source) == f"{ONE}\n\nEnd."
