@@ -120,11 +120,12 @@ class Memo:
     often that this saves most of the work.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable[bytes]]):
-        self._compute, self._known, self._bytes = compute, {}, 0
+    def __init__(self, compute: Callable[[list], Iterable[bytes]], entries: int = _MEMO_ENTRIES):
+        self._compute, self._entries = compute, min(entries, _MEMO_ENTRIES)
+        self._known, self._bytes = {}, 0
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        if len(self._known) > _MEMO_ENTRIES or self._bytes > _MEMO_BYTES:
+        if len(self._known) > self._entries or self._bytes > _MEMO_BYTES:
             self._known, self._bytes = {}, 0
         known, encoded = self._known, words.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()

@@ -6,15 +6,19 @@ import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from skyledger.llm import batches, linear
 from skyledger.llm.batches import offsets_of, owners, ranges
 from skyledger.llm.string_kernel import (
+    LONGEST_PHRASE,
     LandmarkKernel,
+    Match,
+    PhraseKernel,
     Sentences,
     split_in_portions,
     split_sentences,
@@ -35,9 +39,20 @@ _DISGUISED_SHARE = 0.1
 # How many toxic texts a word must explain to be a landmark, and to start out as decisive.
 _LEAST_GAIN, _DECISIVE_GAIN = 0.1, 4.0
 
+# The room for what a task remembers of the words that it has scored.
+_REMEMBERED_BYTES = 32 << 20
 
-def _margins(sentences: Sentences, word_values: np.ndarray, bias: float) -> np.ndarray:
-    return np.add.reduceat(word_values, sentences.offsets[:-1]) + bias
+
+def _parts(word_values: np.ndarray, matches: Iterable[Match], weights: np.ndarray) -> np.ndarray:
+    """What each word adds to its sentence's margin, alone and with the phrases that it begins."""
+    parts = word_values.astype(np.float64)
+    for (places, values), weight in zip(matches, weights, strict=True):
+        parts[places] += weight * values
+    return parts
+
+
+def _margins(sentences: Sentences, parts: np.ndarray, bias: float) -> np.ndarray:
+    return np.add.reduceat(parts, sentences.offsets[:-1]) + bias
 
 
 def _evidence(text_offsets: np.ndarray, margins: np.ndarray) -> np.ndarray:
@@ -49,9 +64,15 @@ def _evidence(text_offsets: np.ndarray, margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight per landmark, and the logistic curve from a text's worst margin to its score."""
+    """A weight per landmark, and the logistic curve from a text's worst margin to its score.
+
+    The landmarks are the ``words`` and then the ``phrases``. The ``split_words`` are insults cut in
+    two, whose halves are read as one word.
+    """
 
-    landmarks: list[str]
+    words: list[str]
+    phrases: list[str]
+    split_words: list[str]
     weights: list[float]
     bias: float
     slope: float
@@ -60,33 +81,61 @@ class ToxicityModel:
     @classmethod
     def constant(cls, score: float) -> ToxicityModel:
         """The model that gives every text the same score."""
-        return cls([], [], -1.0, 0.0, math.log(score / (1 - score)))
+        return cls([], [], [], [], -1.0, 0.0, math.log(score / (1 - score)))
 
     def scores(self, texts: Iterable[pa.Array]) -> Iterator[np.ndarray]:
         """For each batch of texts, the probability that each is toxic."""
-        kernel, weights = LandmarkKernel(self.landmarks), np.array(self.weights)
-        values = batches.Memo(lambda new: kernel.weighted(new, weights).view("V8").tolist())
-        for sentences in map(split_sentences, texts):
-            _, word_values = batches.unpacked(values(sentences.words), np.float64)
-            margins = _margins(sentences, word_values, self.bias)
-            evidence = _evidence(sentences.text_offsets, margins)
+        phrases = PhraseKernel(self.phrases)
+        kernel = LandmarkKernel([*self.words, *phrases.words])
+        of_words, of_phrases = np.split(np.float32(self.weights), [len(self.words)])
+        # A word is remembered by its own part in a margin, and its likeness to the phrases' words.
+        columns = _diagonal(of_words[:, None], np.eye(len(phrases.words)))
+        row = np.dtype(f"V{columns.shape[1] * columns.itemsize}")
+        rows_of = batches.Memo(
+            lambda new: kernel.weighted(new, columns).view(row).ravel().tolist(),
+            _REMEMBERED_BYTES // row.itemsize,
+        )
+        for batch in texts:
+            sentences = split_sentences(batch, self.split_words)
+            encoded = sentences.words.dictionary_encode()
+            _, rows = batches.unpacked(rows_of(encoded.dictionary), columns.dtype)
+            rows, codes = rows.reshape(-1, columns.shape[1]), encoded.indices.to_numpy()
+            matches = phrases.matches(rows[:, 1:], codes, sentences.runs_on)
+            parts = _parts(rows[codes, 0], matches, of_phrases)
+            evidence = _evidence(sentences.text_offsets, _margins(sentences, parts, self.bias))
             yield linear.sigmoid(evidence * self.slope + self.intercept)
 
 
+def _diagonal(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The matrix with these two blocks on its diagonal."""
+    joined = np.zeros(np.add(first.shape, second.shape), np.float32)
+    joined[: len(first), : first.shape[1]], joined[len(first) :, first.shape[1] :] = first, second
+    return joined
+
+
+def _distinct_pairs(text: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(text << 32 | word)
+    return np.divmod(pairs[batches.run_offsets(pairs)[:-1]], 1 << 32)
+
+
+def _purity(text: np.ndarray, word: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """From 0 to 1, how surely each word marks a toxic text, given which text has which word."""
+    rate, clean_rate = (np.bincount(word, side[text]) / side.sum() for side in (toxic, ~toxic))
+    return (rate > 2 * clean_rate) * (rate / (rate + 4 * clean_rate + 2 / (~toxic).sum())) ** 2
+
+
 def _telling_words(
-    text: np.ndarray, word: np.ndarray, toxic: np.ndarray, count: int
+    text: np.ndarray, word: np.ndarray, purity: np.ndarray, unexplained: np.ndarray, count: int
 ) -> dict[int, float]:
-    """Words that mark toxic texts and how many they explain, given which text has which word.
+    """Words or phrases that mark the ``unexplained`` texts, and how many of those each explains.
 
     Each choice halves the weight of the texts that it explains, so that a rare language gets its
     landmarks too, and the many words of a much copied text do not crowd out the others.
     """
-    rate, clean_rate = (np.bincount(word, side[text]) / side.sum() for side in (toxic, ~toxic))
-    purity = (rate / (rate + 4 * clean_rate + 2 / (~toxic).sum())) ** 2
-    useful = toxic[text] & (rate > 2 * clean_rate)[word]
+    useful = (unexplained > 0)[text] & (purity > 0)[word]
     candidates, word = np.unique(word[useful], return_inverse=True)
     merit = purity[candidates] * (1 - 1 / np.bincount(word))
-    text, unexplained, chosen = text[useful], np.ones(len(toxic)), {}
+    text, unexplained, chosen = text[useful], unexplained.astype(float), {}
     for _ in range(min(count, len(candidates))):
         gains = merit * np.bincount(word, unexplained[text])
         best = np.argmax(gains)
@@ -112,7 +161,9 @@ def _nystrom_map(gram: np.ndarray) -> np.ndarray:
 
 def _disguised(word: str, lots: np.random.Generator) -> str:
     """The word with a letter doubled, a letter inserted or, if it is long, a letter left out."""
-    at, stray = lots.integers(1, max(len(word), 2)), string.ascii_lowercase[lots.integers(26)]
+    if len(word) < 3:
+        return word
+    at, stray = lots.integers(1, len(word)), string.ascii_lowercase[lots.integers(26)]
     middles = [word[at : at + 1] * 2, stray + word[at : at + 1], ""]
     return word[:at] + middles[lots.integers(2 + (len(word) > 7))] + word[at + 1 :]
 
@@ -132,37 +183,79 @@ class _Sample:
         self.sentences, self.toxic = sentences._replace(words=encoded), toxic
         self.text_of, self.sentence_of = owners(sentences.text_offsets), owners(sentences.offsets)
         self.words = encoded.dictionary.to_numpy(zero_copy_only=False)
-        self.codes = encoded.indices.to_numpy()
-
-    def landmarks(self, count: int) -> tuple[list[str], np.ndarray]:
-        """The landmarks, and a first guess at each word's part in a margin."""
-        pairs = np.sort(self.text_of[self.sentence_of] * len(self.words) + self.codes)
-        text, word = np.divmod(pairs[batches.run_offsets(pairs)[:-1]], len(self.words))
-        gains = _telling_words(text, word, self.toxic, count // 2)
+        self.codes, self.text_at = encoded.indices.to_numpy(), self.text_of[self.sentence_of]
+        self.word_offsets = sentences.offsets[sentences.text_offsets]
+
+    def _telling_phrases(self, purity: np.ndarray, telling: list[int], count: int) -> list[str]:
+        """Runs of words that tell far more than their parts, in texts that no word explains."""
+        explained = np.zeros(len(self.toxic))
+        places = np.flatnonzero(np.isin(self.codes, telling))
+        np.maximum.at(explained, self.text_at[places], purity[self.codes[places]])
+        starts, runs, best = np.arange(len(self.codes)), self.codes, purity[self.codes]
+        gains, unexplained = {}, self.toxic * (1 - explained)
+        for step in range(1, LONGEST_PHRASE):
+            goes_on = self.sentences.runs_on[starts + step - 1]
+            starts = starts[goes_on]
+            runs, _ = pd.factorize(runs[goes_on].astype(np.int64) << 32 | self.codes[starts + step])
+            text, run = _distinct_pairs(self.text_at[starts], runs)
+            pure, of_parts = _purity(text, run, self.toxic), np.fmax(best[starts], best[starts + 1])
+            best[starts] = np.fmax(of_parts, pure[runs])
+            pure[runs[pure[runs] < 2 * of_parts]] = 0
+            for found, gain in _telling_words(text, run, pure, unexplained, count).items():
+                start = starts[np.argmax(runs == found)]
+                gains[" ".join(self.words[self.codes[start : start + step + 1]])] = gain
+        ranked = sorted(gains, key=gains.get, reverse=True)[:count]
+        return [phrase for phrase in ranked if gains[phrase] >= _DECISIVE_GAIN]
+
+    def landmarks(self, count: int, phrases: int) -> tuple[list[str], list[str], np.ndarray]:
+        """The landmark words and phrases, and a first guess at each word's part in a margin."""
+        text, word = _distinct_pairs(self.text_at, self.codes)
+        purity = _purity(text, word, self.toxic)
+        gains = _telling_words(text, word, purity, self.toxic, count // 2)
         telling, in_clean = list(gains), np.bincount(word, ~self.toxic[text])
         blocks = LandmarkKernel(self.words[telling]).blocks(self.words[in_clean > 0])
         guess = np.zeros(len(self.words))
         guess[in_clean > 0] = np.concatenate([block.max(axis=1, initial=0) for block in blocks])
-        confusable = _confusable_words(guess, in_clean, telling)
+        words = list(self.words[telling + _confusable_words(guess, in_clean, telling)])
         guess[telling] = np.interp(list(gains.values()), [0, _DECISIVE_GAIN], [1, _DECISIVE])
-        return list(self.words[telling + confusable]), guess
-
-    def insults(self, word_values: np.ndarray, lots: np.random.Generator) -> np.ndarray:
+        return words, self._telling_phrases(purity, telling, phrases), guess
+
+    def matches(self, phrases: PhraseKernel) -> list[Match]:
+        """What ``phrases`` matches in the whole sample, worked out for some texts at a time."""
+        kernel, bounds, found = LandmarkKernel(phrases.words), self.word_offsets, []
+        for texts in batches.portions(np.diff(bounds), 100_000) if phrases.words else ():
+            part = slice(bounds[texts.start], bounds[texts.stop])
+            distinct, codes = np.unique(self.codes[part], return_inverse=True)
+            likeness = kernel.matrix(self.words[distinct])
+            matches = phrases.matches(likeness, codes, self.sentences.runs_on[part])
+            found.append([(part.start + places, values) for places, values in matches])
+        by_phrase = zip(*found, strict=True)
+        return [tuple(map(np.concatenate, zip(*parts, strict=True))) for parts in by_phrase]
+
+    def split_words(self, insults: Iterable[str]) -> list[str]:
+        """Each way to cut one of the ``insults`` in two, unless clean texts have both halves."""
+        harmless = set(self.words[np.unique(self.codes[~self.toxic[self.text_at]])])
+        cuts = ((word[:at], word[at:]) for word in insults for at in range(1, len(word)))
+        return [" ".join(halves) for halves in cuts if not harmless.issuperset(halves)]
+
+    def insults(self, parts: np.ndarray, lots: np.random.Generator) -> np.ndarray:
         """The place of the worst word of each toxic text.
 
         Among decisive words the lot decides, or one that never comes alone would not be learnt.
         """
-        values = np.minimum(word_values, _DECISIVE)[self.codes] + lots.random(len(self.codes)) / 1e3
-        worst = _greatest(values, self.sentences.offsets[self.sentences.text_offsets])
+        values = np.minimum(parts, _DECISIVE) + lots.random(len(parts)) / 1e3
+        worst = _greatest(values, self.word_offsets)
         return worst[self.toxic[self.text_of[self.sentence_of[worst]]]]
 
-    def false_alarms(self, word_values: np.ndarray) -> np.ndarray:
+    def false_alarms(self, parts: np.ndarray) -> np.ndarray:
         """The worst sentence of each clean text."""
-        margins = _margins(self.sentences, word_values[self.codes], 0)
+        margins = _margins(self.sentences, parts, 0)
         worst = _greatest(margins, self.sentences.text_offsets)
         return worst[~self.toxic[self.text_of[worst]]]
 
-    def likeness(self, kernel: LandmarkKernel, chosen: np.ndarray) -> np.ndarray:
+    def likeness(
+        self, kernel: LandmarkKernel, matches: list[Match], chosen: np.ndarray
+    ) -> np.ndarray:
         """The kernel between the ``chosen`` sentences and the landmarks."""
         sums, sizes = [], np.diff(self.sentences.offsets)[chosen]
         for part in batches.portions(sizes, 20_000):
@@ -170,7 +263,11 @@ class _Sample:
             distinct, places = np.unique(used, return_inverse=True)
             rows = kernel.matrix(self.words[distinct])
             sums += [rows[places[a:b]].sum(axis=0) for a, b in pairwise(offsets_of(sizes[part]))]
-        return np.array(sums)
+        of_phrases = (
+            np.bincount(self.sentence_of[places], values, len(self.text_of))[chosen]
+            for places, values in matches
+        )
+        return np.column_stack([np.array(sums), *of_phrases])
 
 
 def _calibrated(groups: list[np.ndarray], shares: list[float]) -> tuple[float, float]:
@@ -182,30 +279,36 @@ def _calibrated(groups: list[np.ndarray], shares: list[float]) -> tuple[float, f
     return slope, intercept
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, toxic_share: float, size: int) -> ToxicityModel:
-    """Fit up to ``size`` landmarks to a sample of a corpus of which ``toxic_share`` is toxic."""
+def fit(
+    texts: pa.Array, toxic: np.ndarray, toxic_share: float, most_words: int, most_phrases: int
+) -> ToxicityModel:
+    """Fit landmark words and phrases to a sample of a corpus of which ``toxic_share`` is toxic."""
     sample, lots = _Sample(texts, toxic), np.random.default_rng(0)
     if len(np.unique(toxic[sample.text_of])) < 2:
         return ToxicityModel.constant(toxic_share)
     pa.default_memory_pool().release_unused()
-    landmarks, values = sample.landmarks(size)
-    kernel, clean = LandmarkKernel(landmarks), np.zeros(0, np.int64)
-    whitening = _nystrom_map(kernel.matrix(landmarks))
+    words, phrases, values = sample.landmarks(most_words, most_phrases)
+    kernel, of_phrases, clean = LandmarkKernel(words), PhraseKernel(phrases), np.zeros(0, np.int64)
+    whitening = _nystrom_map(_diagonal(kernel.matrix(words), of_phrases.gram()))
+    matches = sample.matches(of_phrases)
+    parts = _parts(values[sample.codes], matches, np.full(len(phrases), _DECISIVE))
     for _ in range(_PASSES):
-        places, clean = sample.insults(values, lots), np.union1d(clean, sample.false_alarms(values))
+        places, clean = sample.insults(parts, lots), np.union1d(clean, sample.false_alarms(parts))
         insults = sample.words[sample.codes[places]]
         # Each toxic sentence is shown twice: as it is, and with its insult in disguise.
-        plain = sample.likeness(kernel, sample.sentence_of[places])
-        disguises = kernel.matrix([_disguised(word, lots) for word in insults])
-        disguised = plain - kernel.matrix(insults) + disguises
-        rows = [plain, disguised, sample.likeness(kernel, clean)]
+        plain = sample.likeness(kernel, matches, sample.sentence_of[places])
+        disguises, disguised = [_disguised(word, lots) for word in insults], plain.copy()
+        disguised[:, : len(words)] += kernel.matrix(disguises) - kernel.matrix(insults)
+        rows = [plain, disguised, sample.likeness(kernel, matches, clean)]
         labels = np.repeat([True, True, False], list(map(len, rows)))
         normal, bias = linear.fit(np.vstack(rows) @ whitening, labels, linear.squared_hinge, _COST)
         weights = whitening @ normal
-        values = kernel.weighted(sample.words, weights)
-    margins = _margins(sample.sentences, values[sample.codes], bias)
-    seen = _evidence(sample.sentences.text_offsets, margins)
+        values = kernel.weighted(sample.words, weights[: len(words)])
+        parts = _parts(values[sample.codes], matches, weights[len(words) :])
+    seen = _evidence(sample.sentences.text_offsets, _margins(sample.sentences, parts, bias))
     hidden = _evidence(np.arange(len(places) + 1), disguised @ weights + bias)
     shares = [1 - toxic_share, toxic_share, toxic_share * _DISGUISED_SHARE]
     curve = _calibrated([seen[~toxic], seen[toxic], hidden], shares)
-    return ToxicityModel(landmarks, weights.tolist(), bias, *curve)
+    is_insult = kernel.weighted(words, weights[: len(words)]) + bias > 0
+    split_words = sample.split_words(compress(words, is_insult))
+    return ToxicityModel(words, phrases, split_words, weights.tolist(), bias, *curve)

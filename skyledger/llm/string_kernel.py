@@ -1,8 +1,12 @@
-"""The subsequence kernel of Lodhi et al. (2002) between words, and how texts are cut for it.
+"""The subsequence kernel of Lodhi et al. (2002) between sentences, and how texts are cut for it.
 
-Two words are alike if they share subsequences: five letters in the same order, not necessarily
-adjacent. Each skipped letter lowers a subsequence's weight. So a word stays close to itself when
-letters are inserted, doubled or left out, which is how insults are disguised from word lists.
+Two words are alike if they share subsequences: five symbols in the same order, not necessarily
+adjacent, where a word's two ends count as symbols and a shorter word is one subsequence as a whole.
+Each skipped letter lowers a subsequence's weight. So a word stays close to itself when letters are
+inserted, doubled or left out, which is how insults are disguised from word lists.
+
+Subsequences go on across spaces, through up to three words: two runs of words are as alike as the
+product of their words. The kernel between two sentences is the sum over all their runs.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ import re
 import string
 import unicodedata
 from collections.abc import Iterator, Sequence
-from itertools import combinations
+from itertools import combinations, product
 from typing import NamedTuple
 
 import numpy as np
@@ -38,16 +42,34 @@ _LONGEST_WORD, _LONGEST_SENTENCE, _SPELT_OUT_LETTERS = 64, 24, 4
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
+# A letter held lllong, and one letter put bxextxwxexexn all others.
+_STRETCHED, _INTERLEAVED = re.compile(r"(.)\1\1+"), re.compile(r".(.)(?:.\1){2,}.")
+
+# Scripts that are written without spaces. Each of their letters counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
+LONGEST_PHRASE = 3
+
+# Where the runs of words begin that resemble a phrase at all, and how much they do.
+Match = tuple[np.ndarray, np.ndarray]
+
 
 class Sentences(NamedTuple):
-    """Where each text starts among the sentences, and each sentence among the ``words``."""
+    """Where each text starts among the sentences, and each sentence among the ``words``.
+
+    A word ``runs_on`` unless a full stop or the end of its text follows.
+    """
 
     text_offsets: np.ndarray
     offsets: np.ndarray
     words: pa.Array
+    runs_on: np.ndarray
 
 
 def _short_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    if batches.unpacked(texts)[1].max(initial=0) >= "ก".encode()[0]:
+        texts = pc.replace_substring_regex(texts, "[。！？]", ". ")
+        texts = pc.replace_substring_regex(texts, f"({_UNSPACED})", r" \1 ")
     offsets, words = batches.split_words(texts)
     if (pc.max(pc.binary_length(words)).as_py() or 0) <= _LONGEST_WORD:
         return offsets, words
@@ -60,10 +82,21 @@ def _subdivided(offsets: np.ndarray, longest: int) -> np.ndarray:
     return np.append(np.repeat(offsets[:-1], parts) + longest * ranges(0, parts), offsets[-1])
 
 
-def split_sentences(texts: pa.Array) -> Sentences:
+def _second_halves(words: pa.Array, codes: np.ndarray, split_words: Sequence[str]) -> np.ndarray:
+    """The places of the ``codes`` that make one of the ``split_words`` with the one before."""
+    halves = pc.split_pattern(pa.array(split_words, pa.string()), " ").flatten().dictionary_encode()
+    known, size = halves.indices.to_numpy().astype(np.int64), len(halves.dictionary)
+    found = pc.index_in(words, halves.dictionary).fill_null(-1).to_numpy()[codes]
+    pairs = np.flatnonzero((found[:-1] >= 0) & (found[1:] >= 0))
+    numbers = found[pairs] * np.int64(size) + found[pairs + 1]
+    return pairs[np.isin(numbers, known[::2] * size + known[1::2])] + 1
+
+
+def split_sentences(texts: pa.Array, split_words: Sequence[str] = ()) -> Sentences:
     """Cut whole texts into sentences of lower-case words, joining words spelt o u t like this.
 
-    Overlong words and sentences are cut into several, so that nothing drowns in its surroundings.
+    The halves of ``split_words``, such as "stu pid", are joined too. Overlong words and sentences
+    are cut into several, so that nothing drowns in its surroundings.
     """
     text_offsets, chunks = _short_words(texts)
     chunks = chunks.dictionary_encode()
@@ -72,11 +105,14 @@ def split_sentences(texts: pa.Array) -> Sentences:
     ends, data = batches.unpacked(spellings)
     closes = np.isin(data[ends[1:] - 1], list(b".!?"))[codes]
 
-    is_letter = (pc.utf8_length(bare).to_numpy() <= 1)[codes]
+    is_unspaced = pc.match_substring_regex(bare, f"^{_UNSPACED}").to_numpy(zero_copy_only=False)
+    is_letter = ((pc.utf8_length(bare).to_numpy() <= 1) & ~is_unspaced)[codes]
     runs = run_offsets(is_letter, owners(text_offsets))
     is_spelt_out = is_letter & np.repeat(np.diff(runs) >= _SPELT_OUT_LETTERS, np.diff(runs))
     opens_word = np.append(~is_spelt_out, True)
     opens_word[_subdivided(runs, _LONGEST_WORD)] = True
+    opens_word[_second_halves(bare, codes, split_words)] = False
+    opens_word[text_offsets] = True
     firsts = np.flatnonzero(opens_word)
     ends, data = batches.unpacked(bare.take(chunks.indices))
     words = batches.packed(ends[firsts], data).cast(pa.large_string())
@@ -85,16 +121,16 @@ def split_sentences(texts: pa.Array) -> Sentences:
     opens_sentence = np.append(True, closes[firsts[1:] - 1])
     opens_sentence[first_words] = True
     offsets = _subdivided(np.flatnonzero(opens_sentence), _LONGEST_SENTENCE)
-    return Sentences(np.searchsorted(offsets, first_words), offsets, words)
+    return Sentences(np.searchsorted(offsets, first_words), offsets, words, ~opens_sentence[1:])
 
 
 def split_in_portions(texts: pa.Array) -> Sentences:
     """The same as ``split_sentences``, in less memory than that takes for many texts."""
     sizes = pc.binary_length(texts).to_numpy()
     parts = [split_sentences(texts[part]) for part in batches.portions(sizes, 1 << 20)]
-    text_offsets, offsets, words = zip(*parts or [split_sentences(texts)], strict=True)
+    text_offsets, offsets, words, runs_on = zip(*parts or [split_sentences(texts)], strict=True)
     joined = (offsets_of(np.concatenate([*map(np.diff, each)])) for each in (text_offsets, offsets))
-    return Sentences(*joined, pa.chunked_array(words))
+    return Sentences(*joined, pa.chunked_array(words), np.concatenate(runs_on))
 
 
 def _framed(word: str) -> bytes:
@@ -102,7 +138,13 @@ def _framed(word: str) -> bytes:
     if not word.isalpha():
         word = "" if _NOT_LETTERS.fullmatch(word) else word.translate(_LOOKALIKES)
         word = _NOT_LETTERS.sub("", word)
-    return f"<{word}>".encode("utf-32-le")
+    if _STRETCHED.search(word):
+        # Most stretched letters were single, but a word would rarely have been that short.
+        single = _STRETCHED.sub(r"\1", word)
+        word = single if len(single) > 3 else _STRETCHED.sub(r"\1\1", word)
+    elif word[1:2] == word[3:4] and _INTERLEAVED.fullmatch(word):
+        word = word[::2]
+    return (word and f"<{word}>".ljust(_ORDER, ">")).encode("utf-32-le")
 
 
 def _features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,5 +199,36 @@ class LandmarkKernel:
         return np.concatenate(list(self.blocks(words)))
 
     def weighted(self, words: Sequence[str], weights: np.ndarray) -> np.ndarray:
-        """The ``matrix`` times a weight per landmark, without ever holding the matrix."""
+        """The ``matrix`` times weights per landmark, without ever holding the matrix."""
         return np.concatenate([block @ weights for block in self.blocks(words)])
+
+
+class PhraseKernel:
+    """The kernel between runs of words and landmark phrases, which are made of the ``words``."""
+
+    def __init__(self, phrases: Sequence[str]):
+        self.words = sorted({word for phrase in phrases for word in phrase.split(" ")})
+        self._phrases = [list(map(self.words.index, phrase.split(" "))) for phrase in phrases]
+
+    def gram(self) -> np.ndarray:
+        """The kernel between the phrases themselves."""
+        alike, gram = LandmarkKernel(self.words).matrix(self.words), np.eye(len(self._phrases))
+        for (row, one), (column, other) in product(enumerate(self._phrases), repeat=2):
+            gram[row, column] = alike[one, other].prod() if len(one) == len(other) else 0
+        return gram
+
+    def matches(
+        self, likeness: np.ndarray, codes: np.ndarray, runs_on: np.ndarray
+    ) -> Iterator[Match]:
+        """What each phrase matches among the words that have these ``codes``.
+
+        ``likeness`` has a column for each of the ``words``, and a row for each code.
+        """
+        for first, *rest in self._phrases:
+            places = np.flatnonzero((likeness[:, first] > 0)[codes])
+            values = likeness[codes[places], first]
+            for step, column in enumerate(rest):
+                values = values[runs_on[places + step]]
+                places = places[runs_on[places + step]]
+                values = values * likeness[codes[places + step + 1], column]
+            yield places[values > 0], values[values > 0]

@@ -1,8 +1,8 @@
 """Toxicity scores from a support vector machine on a subsequence string kernel.
 
 The machine judges sentences. Its kernel between two sentences adds up the string kernel between
-their words, and is approximated by Nyström's method from a few hundred landmark words. A sentence's
-margin is then a sum over its words, so scoring needs each distinct word once and no shuffle.
+their runs of one to three words, and is approximated by Nyström's method from a few hundred
+landmark words and phrases. Scoring then compares each distinct word once, and needs no shuffle.
 
 Labelled sentences are taken from labelled documents as by Andrews et al. (2002): every sentence of
 a clean document is clean, and of a toxic one the worst is toxic. A table of single sentences is
@@ -27,9 +27,8 @@ from skyledger.llm.sentence_svm import ToxicityModel, fit
 from skyledger.operators.frames import small_table, union_all
 from skyledger.session import materialized
 
-_MODEL = (
-    "landmarks array<string>, weights array<double>, bias double, slope double, intercept double"
-)
+_MODEL = """words array<string>, phrases array<string>, split_words array<string>,
+    weights array<double>, bias double, slope double, intercept double"""
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,8 @@ class Training:
 
     documents_per_label: int = 2500
     chars_per_label: int = 6_000_000
-    landmarks: int = 320
+    landmark_words: int = 320
+    landmark_phrases: int = 128
 
 
 def _within(sample: DataFrame, budget: int) -> DataFrame:
@@ -57,13 +57,14 @@ def _within(sample: DataFrame, budget: int) -> DataFrame:
     return sample.join(F.broadcast(chosen), ["toxic", "lot"]).select("text", "toxic")
 
 
-def _fitted(sample: DataFrame, toxic_share: float, landmarks: int) -> ToxicityModel:
+def _fitted(sample: DataFrame, toxic_share: float, training: Training) -> ToxicityModel:
     """Fit in one task, so that only the small model comes back."""
 
     def fit_all(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if gathered := list(parts):
             texts, toxic = pa.concat_batches(gathered).columns
-            model = fit(texts, toxic.to_numpy(zero_copy_only=False), toxic_share, landmarks)
+            sizes = training.landmark_words, training.landmark_phrases
+            model = fit(texts, toxic.to_numpy(zero_copy_only=False), toxic_share, *sizes)
             yield pa.RecordBatch.from_pylist([asdict(model)], to_arrow_schema(schema))
 
     schema = StructType.fromDDL(_MODEL)
@@ -95,7 +96,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     )
     sample = materialized(sample.withColumn("chars", F.length("text")))
     sample = _within(sample, training.chars_per_label)
-    return _fitted(sample, (toxic + 0.1) / (total + 1), training.landmarks)
+    return _fitted(sample, (toxic + 0.1) / (total + 1), training)
 
 
 def _probability(docs: DataFrame, model: ToxicityModel) -> Column:

@@ -31,6 +31,11 @@ def table(spark, rows, schema=DOCUMENTS):
     return given.selectExpr("*", *extras)
 
 
+def with_older(rows, *names):
+    """The table with columns that already have the names of an operator's results."""
+    return rows.selectExpr("*", *(f"'older' AS {name}" for name in names))
+
+
 def bag(rows, *columns):
     """How often each combination of the columns' values occurs."""
     return Counter(tuple(row[name] for name in columns) for row in rows)

@@ -1,14 +1,18 @@
+import math
 import random
+import re
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyledger.llm import queries, toxicity
 from skyledger.llm.string_kernel import LandmarkKernel
-from tests.llm.corpus import duck, keeps_extras, table
+from tests.llm.corpus import duck, keeps_extras, table, with_older
 
 LABELS = "doc_id long, toxic int"
 
@@ -32,25 +36,89 @@ def model(spark):
     return toxicity.train(docs, table(spark, labels, LABELS))
 
 
+@cache
+def subsequences(word):
+    found, framed = Counter(), f"<{word}>".ljust(5, ">")
+    for places in combinations(range(len(framed)), 5):
+        if (gaps := places[-1] - places[0] - 4) <= 2:
+            found["".join(framed[at] for at in places)] += 0.8**gaps
+    return found
+
+
+@cache
+def word_kernel(one, other):
+    def dot(left, right):
+        return sum(weight * subsequences(right)[key] for key, weight in subsequences(left).items())
+
+    return dot(one, other) ** 2 / dot(one, one) / dot(other, other)
+
+
 def test_kernel_equals_its_definition():
-    def features(word):
-        found, framed = Counter(), f"<{word}>"
-        for places in combinations(range(len(framed)), 5):
-            if (gaps := places[-1] - places[0] - 4) <= 2:
-                found["".join(framed[at] for at in places)] += 0.8**gaps
-        return found
-
-    def dot(one, other):
-        return sum(weight * features(other)[key] for key, weight in features(one).items())
-
-    some = ["idiot", "idioot", "idea", "aaaaaaa", "aaaa", "straße", "strasse", "𠀀𠀁𠀂𠀃"]
-    expected = [[dot(a, b) ** 2 / dot(a, a) / dot(b, b) for b in some] for a in some]
+    some = ["idiot", "idioot", "idea", "aabaabaa", "aab", "ab", "a", "straße", "strasse", "𠀀𠀁𠀂𠀃"]
+    expected = [[word_kernel(one, other) for other in some] for one in some]
     assert np.allclose(LandmarkKernel(some).matrix(some), expected, atol=1e-6)
 
 
+def unspaced(seed, *more):
+    lots = random.Random(seed)
+    chosen = [*lots.choices("你是我的朋友今天气很好傻西瓜", k=40), *more]
+    return "".join(lots.sample(chosen, len(chosen))) + "。"
+
+
+# Made-up insults, and sentences in which their parts also occur apart.
+HARD_CASES = {
+    "fu": lambda seed, *more: sentence(seed, "fun", "of", *more),
+    "傻瓜": unspaced,
+    "shut up": lambda seed, *more: sentence(seed, "shut", "up", *more),
+    "go to hell": lambda seed, *more: sentence(seed, "go to", "to hell", *more),
+}
+
+
+@pytest.fixture(scope="module")
+def hard_model(spark):
+    texts = [
+        (make(seed, *[insult][: seed % 3 == 0]), insult)
+        for insult, make in [*HARD_CASES.items(), ("idiot", sentence)]
+        for seed in range(600)
+    ]
+    labels = ((n, int(holds(text, insult))) for n, (text, insult) in enumerate(texts))
+    docs = table(spark, enumerate(text for text, _ in texts))
+    return toxicity.train(docs, table(spark, labels, LABELS))
+
+
+def holds(text, insult):
+    return re.search(rf"(?<![a-z]){insult}(?![a-z])", text) is not None
+
+
+@pytest.mark.parametrize("insult", HARD_CASES)
+def test_short_and_unspaced_insults_and_those_of_several_words(hard_model, insult):
+    texts = [HARD_CASES[insult](seed, *[insult][: seed % 2]) for seed in range(1000, 1400)]
+    (scores,) = hard_model.scores([pa.array(texts)])
+    assert (scores >= 0.3).tolist() == [holds(text, insult) for text in texts]
+
+
+def test_scores_equal_the_kernel_sum_over_all_runs_of_words(spark, hard_model):
+    landmarks = [one.split() for one in hard_model.words + hard_model.phrases]
+
+    def margin(words):
+        return hard_model.bias + sum(
+            weight * math.prod(map(word_kernel, words[start:], landmark))
+            for landmark, weight in zip(landmarks, hard_model.weights, strict=True)
+            for start in range(len(words) - len(landmark) + 1)
+        )
+
+    extras = ["idiots", "shuut up", "shut. up", "go to hello", "fu", "idea", "up shut"]
+    texts = [f"{sentence(n, extras[n % 7])} {sentence(-n, 'shut')}" for n in range(70)]
+    for row in toxicity.score(table(spark, enumerate(texts)), hard_model).collect():
+        worst = max(-1, *(margin(part.split()) for part in row.text.split(".")[:-1]))
+        odds = math.exp(math.asinh(worst) * hard_model.slope + hard_model.intercept)
+        assert row.score == pytest.approx(odds / (1 + odds), abs=1e-4)
+
+
 def test_disguised_insults_are_caught_and_similar_words_are_not(spark, model):
     disguises = ["IDIOT", "i d i o t", "i.d.i.o.t", "id1ot", "stuupid", "stxupid", "patetic"]
-    disguises += ["worth-less", "worthqless"]
+    disguises += ["worth-less", "worthqless", "stu pid", "path etic", "stuuuupid", "iiidioooot"]
+    disguises += ["sxtxuxpxixd"]
     similar = ["idiom", "stopped", "pathway", "worthy", "studied"]
     docs = table(spark, ((n, sentence(n, word)) for n, word in enumerate(disguises + similar)))
     found = toxicity.score(docs, model).where("predicted = 1").collect()
@@ -61,7 +129,8 @@ def test_odd_rows(spark, model):
     long = " ".join(map(sentence, range(20_000)))
     clean = [(1, None), (2, ""), (None, "..."), (3, long), (4, "x" * 500_000), *[(5, "kind")] * 2]
     docs = table(spark, [*clean, (5, "idiot"), (6, f"{long} You idiot.")])
-    assert all(0 <= row.score <= 1 for row in toxicity.score(docs, model).collect())
+    scored = toxicity.score(with_older(docs, "score", "predicted"), model).collect()
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
     kept = toxicity.drop_toxic(docs, model).collect()
     assert Counter((row.doc_id, row.text) for row in kept) == Counter(clean)
     assert keeps_extras(kept)
@@ -81,4 +150,4 @@ def test_held_out_accuracy(spark, large_tables):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)
     tested = (row for row in found if row.held_out and row.doc_id in labels)
     outcomes = Counter((labels[row.doc_id], row.predicted) for row in tested)
-    assert outcomes[1, 1] > 4 * max(outcomes[1, 0], outcomes[0, 1])
+    assert outcomes[1, 1] >= 106 and outcomes[1, 0] <= 14 and outcomes[0, 1] <= 10
