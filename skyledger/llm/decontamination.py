@@ -1,6 +1,9 @@
 """Finding benchmark items in documents, even with other names, numbers and units.
 
 Items and documents are reduced to templates and cut into windows, which are joined by their hash.
+The first join is on *seeds*: windows that are widened until they hold enough fixed words and few
+items share them. It lines a document up with an item, and a second join then finds the item's other
+windows at their places. So a shared instruction or a run of numbers only ever extends a match.
 Matches that line up form a passage. A passage is a leak if it is long enough and its slots are
 consistent: each value of the item has one replacement, and different names stay different.
 
@@ -22,7 +25,8 @@ from skyledger.llm import templates
 from skyledger.llm.batches import bound_batches
 from skyledger.llm.bloom import BloomFilter
 from skyledger.llm.documents import broadcast_if_few, keyed_texts, row_key, text_or_empty
-from skyledger.llm.templates import Canonicaliser
+from skyledger.llm.templates import Canonicaliser, Search
+from skyledger.operators.frames import lookup
 from skyledger.session import materialized
 
 # So many words in a row may be inserted into a passage or dropped from it.
@@ -33,15 +37,24 @@ _GREATEST_SLIP = 4
 class LeakRule:
     """What counts as a leak. All lengths are in tokens.
 
-    A passage must cover ``min_tokens`` of an item or ``min_coverage`` of it. An item shorter than
-    the ``window`` must be there whole, and one below ``shortest_item`` cannot be told from chance.
+    A passage must cover a whole item, or ``min_tokens`` or ``min_coverage`` of its *own* tokens.
+    Those are the ones outside the windows that more than ``max_sharing`` items have, where items
+    that differ only in their slots count as one. A seed needs ``seed_words`` that are no slots, or
+    ``item_words`` if it is a whole item; with fewer, an item is found only with its own values.
+
+    Short items occur by chance. So one below ``found_anywhere`` has to be a whole sentence or line
+    of the document, and one below ``found_as_sentence`` the whole document.
     """
 
     window: int = 8
-    shortest_item: int = 5
     min_tokens: int = 13
     min_coverage: float = 0.6
     min_consistency: float = 0.8
+    max_sharing: int = 10
+    seed_words: int = 4
+    item_words: int = 3
+    found_anywhere: int = 5
+    found_as_sentence: int = 3
 
 
 def _canonicaliser(items: DataFrame) -> Canonicaliser:
@@ -54,41 +67,95 @@ def _canonicaliser(items: DataFrame) -> Canonicaliser:
 
 
 def _item_windows(items: DataFrame, canonicaliser: Canonicaliser, rule: LeakRule) -> DataFrame:
-    """The longest windows that each item has room for, with the item's length."""
-    sizes = range(min(rule.shortest_item, rule.window), rule.window + 1)
+    """All windows of all items, and whether so many have one that it ``is_common``."""
 
-    @F.arrow_udf(templates.WINDOWS)
+    @F.arrow_udf(templates.ITEM)
     def cut(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (templates.windows(*batch, sizes) for batch in canonicaliser.tokens(texts))
+        return (templates.items(batch, rule.window) for batch in canonicaliser.tokens(texts))
 
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
-    length = F.max(F.col("start") + F.col("size")).over(Window.partitionBy("item"))
-    return materialized(
-        items.select(item, F.inline(cut("text")))
-        .withColumn("item_tokens", length)
-        .where(F.col("size") == F.least("item_tokens", F.lit(rule.window)))
+    described = items.select(item, cut("text").alias("cut")).select("item", "cut.*")
+    windows = materialized(described.select("*", F.inline("windows")).drop("windows"))
+    sharing = windows.groupBy("window").agg(F.count_distinct("family").alias("sharing"))
+    return (
+        lookup(windows, sharing.where(F.col("sharing") > rule.max_sharing), "window", "left")
+        .withColumn("is_common", F.isnotnull("sharing"))
         .withColumnsRenamed({"start": "item_start", "slots": "item_slots"})
     )
 
 
+def _seeds(windows: DataFrame, rule: LeakRule) -> DataFrame:
+    """From each place of an item, the shortest window that points to it.
+
+    Within a family it points to one item only: that with the fewest values that happen to be equal.
+    """
+    is_whole = F.col("size") == F.col("item_tokens")
+    needed = F.when(is_whole, rule.item_words).otherwise(rule.seed_words)
+    is_telling = (F.col("words") >= F.least("size", needed)) & (is_whole | ~F.col("is_common"))
+    return (
+        windows.where(is_telling)
+        .groupBy("item", "item_start", "reading", "family", "variety")
+        .agg(F.min("size").alias("size"), F.min_by("window", "size").alias("window"))
+        .groupBy("window", "size", "family")
+        .agg(F.min(F.struct(-F.col("variety"), "item", "item_start")).alias("first"))
+        .select("window", "size", "first.item", "first.item_start")
+    )
+
+
+def _compared_windows(windows: DataFrame, rule: LeakRule) -> DataFrame:
+    """The windows of the usual width, each with the places of the item's ``own`` tokens in it."""
+    start, size = F.col("item_start"), F.col("size")
+    along = Window.partitionBy("item", "reading")
+    common = F.when(F.col("is_common"), start)
+    bounds = {
+        "own_from": F.greatest(start, F.max(common).over(along.orderBy(start)) + size),
+        "own_to": F.least(start + size, F.min(common).over(along.orderBy(start.desc()))),
+    }
+    own = F.expr("if(own_from < own_to, sequence(own_from, own_to - 1), array())")
+    marked = (
+        windows.where(size <= rule.window)
+        .repartition("item")
+        .withColumns(bounds)
+        .select("item", "item_tokens", start, "window", size, "item_slots", own.alias("own"))
+    )
+    totals = marked.groupBy("item").agg(F.size(_united("own")).alias("own_tokens"))
+    return marked.distinct().join(totals, "item")
+
+
+def _united(lists: Column | str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(lists)))
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each window of a document with each window of an item that has the same template."""
+    """The windows of documents that equal an item's where a seed has lined the two up."""
     bound_batches(docs.sparkSession)
     items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
     canonicaliser = _canonicaliser(items)
-    known = _item_windows(items, canonicaliser, rule)
-    sizes = known.agg(F.collect_set("size")).first()[0]
-    wanted = BloomFilter.of(known, "window")
+    windows = _item_windows(items, canonicaliser, rule)
+    seeds, known = (materialized(part(windows, rule)) for part in (_seeds, _compared_windows))
+    search = Search(
+        known=BloomFilter.of(known, "window"),
+        width=rule.window,
+        seeds=BloomFilter.of(seeds, "window"),
+        sizes=seeds.agg(F.collect_set("size")).first()[0],
+        anywhere=rule.found_anywhere,
+        sentence=rule.found_as_sentence,
+    )
 
     @F.arrow_udf(templates.WINDOWS)
     def cut(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (templates.windows(*batch, sizes, wanted) for batch in canonicaliser.tokens(texts))
+        return map(search.windows, canonicaliser.tokens(texts, search.needs_sentences))
 
-    return keyed_texts(docs).select("key", F.inline(cut("text"))).join(known, ["window", "size"])
+    found = keyed_texts(docs).select("key", F.inline(cut("text")))
+    found = materialized(found.select("key", "start", "window", "slots"))
+    lined_up = found.join(seeds, "window").selectExpr("key", "item", "start - item_start AS shift")
+    expected = lined_up.distinct().join(known, "item")
+    expected = expected.withColumn("start", F.col("item_start") + F.col("shift"))
+    return expected.join(found.hint("merge"), ["key", "start", "window"])
 
 
 def _aligned(matches: DataFrame) -> DataFrame:
-    """Number the ``passage`` of each match, and leave one match per window of the item in it.
+    """Number the ``passage`` of each match, and leave one shift per window of the item in it.
 
     Where an item repeats its own pattern, a window matches at several shifts. The shift with the
     most matches is the true one.
@@ -99,11 +166,10 @@ def _aligned(matches: DataFrame) -> DataFrame:
     return (
         matches.repartition(*pair)
         .distinct()
-        .withColumn("shift", F.col("start") - F.col("item_start"))
         .withColumn("opens", shift - F.lag(shift).over(by_shift) > _GREATEST_SLIP)
         .withColumn("passage", F.count_if("opens").over(by_shift))
         .withColumn("support", F.count("*").over(Window.partitionBy(*pair, shift)))
-        .withColumn("choice", F.row_number().over(rivals))
+        .withColumn("choice", F.rank().over(rivals))
         .where("choice = 1")
     )
 
@@ -124,33 +190,35 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRu
     """
     along = Window.partitionBy("key", "item", "passage").orderBy("item_start")
     fresh = F.least("size", F.col("item_start") - F.lag("item_start").over(along))
-    swaps = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))))
-    passages = (
+    own, coverage = F.col("matched_own"), F.col("matched_tokens") / F.col("item_tokens")
+    all_own = F.col("own_tokens")
+    is_most = (all_own >= rule.window) & (own >= rule.min_coverage * all_own)
+    is_long = (coverage == 1) | (own >= rule.min_tokens) | is_most
+    return (
         _aligned(_matches(docs, benchmark, rule))
         .withColumn("fresh", fresh)
-        .groupBy("key", "item", "passage", "item_tokens")
+        .groupBy("key", "item", "passage", "item_tokens", "own_tokens")
         .agg(
             F.min("start").alias("first_token"),
             F.sum("fresh").alias("matched_tokens"),
-            swaps.alias("swaps"),
+            F.size(_united("own")).alias("matched_own"),
+            _united(F.arrays_zip("item_slots", "slots")).alias("swaps"),
         )
+        .withColumns({"coverage": coverage, "consistency": _consistency(F.col("swaps"))})
         .select(
-            *("key", "item.item_id", "first_token", "matched_tokens"),
-            (F.col("matched_tokens") / F.col("item_tokens")).alias("coverage"),
-            _consistency(F.col("swaps")).alias("consistency"),
+            *("key", "item.item_id", "first_token", "matched_tokens", "coverage", "consistency"),
             F.exists("swaps", lambda swap: swap.slots != swap.item_slots).alias("reparameterised"),
+            (is_long & (F.col("consistency") >= rule.min_consistency)).alias("is_leak"),
         )
     )
-    is_long = f"matched_tokens >= {rule.min_tokens} OR coverage >= {rule.min_coverage}d"
-    is_consistent = F.col("consistency") >= rule.min_consistency
-    return passages.withColumn("is_leak", F.expr(is_long) & is_consistent)
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """For each row: ``doc_id``, whether it is ``contaminated``, and by which ``item_ids``.
 
     ``coverage`` is the greatest share of an item found, and ``reparameterised`` tells whether any
-    leak has other values than its item. ``benchmark`` has ``item_id`` and ``text``.
+    leak has other values than its item. ``benchmark`` has ``item_id`` and ``text``. Of items that
+    differ only in their slots, one is named for all, beside any whose own values were copied.
 
     Null and empty texts match nothing, on either side. An item with a null id still contaminates.
     Each row is judged by its own whole text, so null ids, ties and repeated rows need no rule.

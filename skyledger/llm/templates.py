@@ -2,31 +2,43 @@
 
 "Alice runs 5 km" and "BOB RUNS twelve miles!" both become ``<name> runs <number> <unit>``. Tokens
 are compared without case, and punctuation is dropped. Everything here works on their hashes.
+
+No single rule tells names from words: "Will" can be either, and a copy may have lost its case. So
+every text has three *readings*, and a match in any of them counts. The first has no placeholders,
+the second takes its names from the benchmark's spelling, and the third from its own capitals.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from skyledger.llm import batches
 from skyledger.llm.batches import hashed, offsets_of, ranges
 from skyledger.llm.bloom import BloomFilter
 
-WINDOWS = "array<struct<window: long, start: int, size: int, slots: array<long>>>"
+WINDOWS = """array<struct<
+    start: int, window: long, size: int, words: int, reading: int, slots: array<long>>>"""
+ITEM = f"item_tokens long, family long, variety long, windows {WINDOWS}"
 
-# A token is a hash with its kind in the two lowest bits.
+# A token is a hash with its kind in the two lowest bits, and above those whether it has a capital.
 WORD, NUMBER, NAME, UNIT = range(4)
-KINDS = 4
+KINDS = _CAPITAL = 4
+_FLAG_BITS = 3
+
+_BY_BENCHMARK = 1
 
-# A number with any separators, a Chinese or Japanese character, or a run of other letters.
-_TOKEN = re.compile(r"[^\W\d_぀-鿿]+|\d+(?:[.,/:]\d+)*|[぀-鿿%$€£¥°]")
+# A number with any separators, a Chinese or Japanese character, a sign, or a run of other letters.
+_TOKEN = re.compile(r"[^\W\d_぀-鿿]+|\d+(?:[.,/:]\d+)*|[぀-鿿%$€£¥°+=×÷]")
+_SENTENCE_END = r"""[.!?:]["'”’)\]]*\s|[\n。！？]"""
 
 # English number words, and common units of measure and money.
 _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -39,7 +51,11 @@ _UNITS = [*_UNIT_NAMES, *(f"{name}s" for name in _UNIT_NAMES)]
 _UNITS += """mm cm m km inch inches foot feet ft yd mg g kg oz lb lbs ml l sec min hr hrs mph kph
     percent % $ € £ ¥ °""".split()
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# English words that often open a sentence or a question, and are no names for their capital.
+_OPENERS = """a after an at calculate compute convert each find for he how i if in is it on she
+    solve the then there they this we what when where which who why you""".split()
+
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def _tokens(text: str) -> list[str]:
@@ -47,7 +63,7 @@ def _tokens(text: str) -> list[str]:
 
 
 def _values(tokens: Iterable[str]) -> np.ndarray:
-    return hashed(map(str.casefold, tokens)) << 2
+    return hashed(map(str.casefold, tokens)) << _FLAG_BITS
 
 
 def _are_capitalised(tokens: list[str]) -> np.ndarray:
@@ -64,18 +80,21 @@ def spellings(texts: pa.Array) -> pa.Array:
     return batches.lists(offsets_of(list(map(len, found))), fields)
 
 
-def _window_hashes(values: np.ndarray, size: int) -> np.ndarray:
-    count = max(len(values) - size + 1, 0)
-    hashes = np.full(count, size, np.uint64)
-    for step in range(size):
-        hashes *= _MULTIPLIER
-        hashes += values[step : step + count]
-    return hashes
+class Tokens(NamedTuple):
+    """Where each text and each sentence starts among the ``typed`` tokens of a batch."""
+
+    offsets: np.ndarray
+    sentence_offsets: np.ndarray
+    typed: np.ndarray
+
+    def room(self) -> np.ndarray:
+        """How many tokens its text has from each token on."""
+        return np.repeat(self.offsets[1:], np.diff(self.offsets)) - np.arange(len(self.typed))
 
 
 @dataclass(frozen=True)
 class Canonicaliser:
-    """Tells names from words by how the benchmark spells them, so that case changes nothing.
+    """Types tokens, and tells names from words by how the benchmark spells them.
 
     A word that the benchmark ever writes in ``lower_case`` is no name. Any other is one if the
     benchmark has it ``capitalised``, or if it is capitalised where it stands.
@@ -89,54 +108,142 @@ class Canonicaliser:
         tokens = list(chain.from_iterable(found))
         values = _values(tokens)
         is_digits = np.array([token[0].isdecimal() for token in tokens], bool)
-        is_name = _are_capitalised(tokens) | self.capitalised.holds(values)
+        may_be_name, has_capital = ~np.isin(values, _values(_OPENERS)), _are_capitalised(tokens)
+        is_name = may_be_name & (has_capital | self.capitalised.holds(values))
         conditions = {
             NUMBER: is_digits | np.isin(values, _values(_NUMBER_WORDS)),
             UNIT: np.isin(values, _values(_UNITS)),
             NAME: is_name & ~self.lower_case.holds(values),
         }
-        kinds = np.select(list(conditions.values()), list(conditions), WORD)
-        data, ends = (values | kinds.astype(np.uint64)).tobytes(), offsets_of(list(map(len, found)))
+        flags = np.select(list(conditions.values()), list(conditions), WORD)
+        flags += _CAPITAL * (may_be_name & has_capital & np.isin(flags, (WORD, NAME)))
+        data, ends = (values | flags.astype(np.uint64)).tobytes(), offsets_of(list(map(len, found)))
         return (data[start:end] for start, end in pairwise((ends * values.itemsize).tolist()))
 
-    def tokens(self, texts: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each batch, where each text starts among the tokens, and the tokens."""
+    def tokens(self, texts: Iterable[pa.Array], in_sentences: bool = False) -> Iterator[Tokens]:
+        """The tokens of each batch. Unless it is read ``in_sentences``, a text is a single one."""
         typed = batches.Memo(self._typed)
         for batch in texts:
-            text_offsets, chunks = batches.split_words(batch)
+            firsts = np.arange(len(batch) + 1)
+            if in_sentences:
+                sentences = pc.split_pattern_regex(batch, _SENTENCE_END)
+                firsts, batch = sentences.offsets.to_numpy(), sentences.flatten()
+            word_offsets, chunks = batches.split_words(batch)
             chunk_offsets, tokens = batches.unpacked(typed(chunks), np.uint64)
-            yield chunk_offsets[text_offsets], tokens
+            yield Tokens(chunk_offsets[word_offsets[firsts]], chunk_offsets[word_offsets], tokens)
+
+
+class _Reading:
+    """A batch's template by one reading. Running sums give any window's hash in one step."""
+
+    def __init__(self, number: int, values: np.ndarray, kinds: np.ndarray, powers: np.ndarray):
+        is_slot = kinds != WORD
+        self._number, self._inverse_powers = number, powers[1]
+        self._slots, self._slots_before = (values | kinds)[is_slot], offsets_of(is_slot)
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(np.where(is_slot, kinds, values) * powers[0, 1:], out=self._sums[1:])
+
+    def hashes(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        return (self._sums[start + size] - self._sums[start]) * self._inverse_powers[start]
+
+    def windows(self, start: np.ndarray, size: np.ndarray | int, width: int) -> pa.RecordBatch:
+        """The fields of ``WINDOWS``. A window beyond the usual ``width`` lists no slots."""
+        size = np.broadcast_to(size, start.shape)
+        slots = self._slots_before[start + size] - self._slots_before[start]
+        listed = slots * (size <= width)
+        values = self._slots[ranges(self._slots_before[start], listed)].view(np.int64)
+        return pa.record_batch(
+            {
+                "start": start,
+                "window": self.hashes(start, size).view(np.int64),
+                "size": size.astype(np.int32),
+                "words": (size - slots).astype(np.int32),
+                "reading": np.full(len(start), self._number, np.int32),
+                "slots": batches.lists(offsets_of(listed), values),
+            }
+        )
+
+
+def _readings(typed: np.ndarray) -> list[_Reading]:
+    powers = np.ones((2, len(typed) + 1), np.uint64)
+    powers[:, 1:] = np.array([[_MULTIPLIER], [pow(_MULTIPLIER, -1, 2**64)]], np.uint64)
+    np.cumprod(powers, axis=1, out=powers)
+    values, kinds = typed >> _FLAG_BITS << _FLAG_BITS, typed & (KINDS - 1)
+    by_capitals = np.where(typed & _CAPITAL, np.uint64(NAME), kinds * (kinds != NAME))
+    ways = np.zeros_like(kinds), kinds, by_capitals
+    return [_Reading(number, values, way, powers) for number, way in enumerate(ways)]
+
+
+def _per_text(offsets: np.ndarray, found: pa.RecordBatch) -> pa.ListArray:
+    found = found.sort_by("start")
+    firsts = np.searchsorted(found["start"], offsets)
+    start = (found["start"].to_numpy() - offsets[batches.owners(firsts)]).astype(np.int32)
+    return batches.lists(firsts, found.set_column(0, "start", pa.array(start)).to_struct_array())
+
+
+def items(tokens: Tokens, width: int) -> pa.StructArray:
+    """Each text as an ``ITEM``: whole, and in all windows of the ``width``, twice that and so on.
+
+    Texts of one ``family`` differ only in their slots. ``variety`` counts distinct tokens.
+    """
+    firsts, lengths, room = tokens.offsets[:-1], np.diff(tokens.offsets), tokens.room()
+    readings, places = _readings(tokens.typed), [(firsts[lengths > 0], lengths[lengths > 0])]
+    while (size := width << len(places) - 1) < lengths.max(initial=0):
+        places.append((np.flatnonzero((room >= size) & np.repeat(lengths > size, lengths)), size))
+    found = [reading.windows(*place, width) for reading in readings for place in places]
+    variety = [len(np.unique(tokens.typed[start:end])) for start, end in pairwise(tokens.offsets)]
+    return batches.structs(
+        item_tokens=lengths,
+        family=readings[_BY_BENCHMARK].hashes(firsts, lengths).view(np.int64),
+        variety=np.array(variety, np.int64),
+        windows=_per_text(tokens.offsets, pa.concat_batches(found)),
+    )
 
 
-def windows(
-    offsets: np.ndarray, tokens: np.ndarray, sizes: Iterable[int], wanted: BloomFilter | None = None
-) -> pa.Array:
-    """Each text's windows of these ``sizes``, with their hash and the values in their ``slots``.
+@dataclass(frozen=True)
+class Search:
+    """The items' ``known`` windows of the usual ``width``, and their ``seeds`` of any ``sizes``.
 
-    A window that is mostly placeholders would match any list of names or numbers. It is hashed
-    with its values instead, and so matches only an unchanged copy.
+    A seed below the size for ``anywhere`` has to fill whole sentences or lines, and one below the
+    size for a ``sentence`` a whole text.
     """
-    kinds = tokens % KINDS
-    is_slot = kinds != WORD
-    template, slots_before = np.where(is_slot, kinds, tokens), offsets_of(is_slot)
-    found = [np.empty((3, 0), np.int64)]
-    for size in sizes:
-        hashes = _window_hashes(template, size)
-        vague = np.flatnonzero(2 * (slots_before[size:] - slots_before[:-size]) > size)
-        spelt_out = tokens[ranges(vague, np.full(len(vague), size))]
-        hashes[vague] = _window_hashes(spelt_out, size)[::size]
-        start = np.flatnonzero(wanted.holds(hashes)) if wanted else np.arange(len(hashes))
-        start = start[start + size <= offsets[np.searchsorted(offsets, start, "right")]]
-        found.append(np.stack([start, np.full(len(start), size), hashes[start].view(np.int64)]))
-    table = np.concatenate(found, axis=1)
-    start, size, window = table[:, np.argsort(table[0], kind="stable")]
-    per_text = np.searchsorted(start, offsets)
-    slot_counts = slots_before[start + size] - slots_before[start]
-    slots = tokens[is_slot][ranges(slots_before[start], slot_counts)].view(np.int64)
-    fields = batches.structs(
-        window=window,
-        start=(start - offsets[batches.owners(per_text)]).astype(np.int32),
-        size=size.astype(np.int32),
-        slots=batches.lists(offsets_of(slot_counts), slots),
-    )
-    return batches.lists(per_text, fields)
+
+    known: BloomFilter
+    width: int
+    seeds: BloomFilter
+    sizes: Sequence[int]
+    anywhere: int
+    sentence: int
+
+    @property
+    def needs_sentences(self) -> bool:
+        """Whether it matters where sentences end."""
+        return any(self.sentence <= size < self.anywhere for size in self.sizes)
+
+    def _places(self, tokens: Tokens, room: np.ndarray, size: int) -> np.ndarray:
+        if size >= self.anywhere:
+            return np.flatnonzero(room >= size)
+        edges = tokens.sentence_offsets if size >= self.sentence else tokens.offsets
+        start = np.intersect1d(edges, edges - size)
+        return start[room[start] >= size]
+
+    def windows(self, tokens: Tokens) -> pa.ListArray:
+        """Each text's ``WINDOWS`` that may be an item's. A text without a seed has none."""
+        room, found = tokens.room(), []
+        narrow = {self.width, *(size for size in self.sizes if size < self.width)}
+        places = {size: self._places(tokens, room, size) for size in narrow}
+        for reading in _readings(tokens.typed):
+            usual = places[self.width]
+            usual = usual[self.known.holds(reading.hashes(usual, self.width))]
+            found.append(reading.windows(usual, self.width, self.width))
+            for size in set(self.sizes) - {self.width}:
+                # A wider seed begins with a known window.
+                start = places[size] if size in places else usual[room[usual] >= size]
+                start = start[self.seeds.holds(reading.hashes(start, size))]
+                found.append(reading.windows(start, size, self.width))
+        table = pa.concat_batches(found)
+        start, window = table["start"].to_numpy(), table["window"].to_numpy()
+        text = np.searchsorted(tokens.offsets, start, "right")
+        _, distinct = np.unique(np.stack([start, window]), axis=1, return_index=True)
+        has_seed = np.isin(text[distinct], text[self.seeds.holds(window.view(np.uint64))])
+        return _per_text(tokens.offsets, table.take(distinct[has_seed]))

@@ -1,8 +1,9 @@
+import random
 import re
 
 from skyledger.llm import queries
-from skyledger.llm.decontamination import drop_leaks, mark_leaks
-from tests.llm.corpus import duck, keeps_extras, prose, table
+from skyledger.llm.decontamination import drop_leaks, find_passages, mark_leaks
+from tests.llm.corpus import duck, keeps_extras, prose, table, words
 
 ITEMS = "item_id long, text string"
 
@@ -45,14 +46,91 @@ def test_templates_and_slots(spark):
         assert row.contaminated == bool(items), case
 
 
+def leaked_items(spark, texts, items):
+    docs, benchmark = table(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS)
+    return [row.item_ids for row in mark_leaks(docs, benchmark).sort("doc_id").collect()]
+
+
+def test_items_of_mostly_slots_names_that_are_words_and_short_items(spark):
+    race = "{} runs {} {} in {} minutes and {} runs {} {} in {} minutes. Who is faster?"
+    items = [
+        race.format(*"Alice 5 km 30 Bob 8 km 50".split()),
+        "Convert 12 miles to km and 7 pounds to kg.",
+        "Which mark will the teacher give for a late essay?",
+        "Name the largest ocean.",
+        "Define entropy.",
+    ]
+    texts = {
+        f"{prose(1, 9)} {race.format(*'Kofi 9 miles 41 Lena 3 miles 17'.split())}": [0],
+        race.format(*"Will 6 km 31 Mark 2 km 12".split()): [0],
+        f"{prose(2, 9)} Convert 90 miles to km and 2.5 pounds to kg. {prose(3, 9)}": [1],
+        f"{prose(4, 8)} Name the largest ocean. {prose(5, 9)}": [3],
+        f"{prose(6, 9)}\nname the largest ocean\n{prose(7, 9)}": [3],
+        "DEFINE ENTROPY": [4],
+        "Few children can name the largest ocean at once.": [],
+        "Define entropy. Then go home.": [],
+        "Ann 1 km 2 m Ben 3 km 4 m Cy 5 km 6 m Di 7 km 8 m": [],
+    }
+    assert leaked_items(spark, texts, items) == list(texts.values())
+
+
+def test_a_shared_instruction_only_extends_a_match(spark):
+    instruction = "Read the following question with care and then choose the one best answer from "
+    instruction += "those given below."
+    questions = [prose(seed, 10) for seed in range(200)]
+    items = [f"{instruction} {question}" for question in questions]
+    clean = [f"{prose(seed, 20)} {instruction} {prose(-seed, 5)}" for seed in range(300, 500)]
+    benchmark = table(spark, enumerate(items), ITEMS)
+    assert find_passages(table(spark, enumerate(clean)), benchmark).isEmpty()
+    texts = [items[7], questions[8], f"{instruction} {prose(9, 2)}"]
+    assert leaked_items(spark, texts, items) == [[7], [8], []]
+
+
+def test_items_of_one_template_are_found_but_not_all_listed(spark):
+    question = "A tank holds {} litres and loses {} litres each day. When is it empty?".format
+    items = [question(5, 5), *(question(100 + n, n) for n in range(1, 200))]
+    assert leaked_items(spark, [question(7777, 333), items[57]], items) == [[1], [1, 57]]
+
+
+def test_equals_a_plain_search_for_each_template(spark):
+    lots = random.Random(0)
+    names, units = "Ann Will Mark Rose Kofi Zoë Li May".split(), "km kg miles hours euros".split()
+    vocabulary = [*words(0, 60), "will", "mark", "rose", "may"]
+    pools = {"N": names, "Q": list(map(str, range(10, 99))), "U": units}
+    slots = [f"{kind}{number}" for kind in pools for number in range(3)]
+
+    def filled(template):
+        drawn = {kind: lots.sample(pool, 3) for kind, pool in pools.items()}
+        return " ".join(drawn[one[0]][int(one[1])] if one in slots else one for one in template)
+
+    def pattern(template):
+        text = " ".join(f"(?P={one})" if one in slots else one for one in template)
+        for slot in slots:
+            text = text.replace(f"(?P={slot})", f"(?P<{slot}>{'|'.join(pools[slot[0]])})", 1)
+        return re.compile(rf"\b{text}\b")
+
+    templates = []
+    for size in range(60):
+        tokens = lots.sample(vocabulary, 4 + size % 15) + lots.choices(slots, k=2 + size % 17)
+        templates.append(lots.sample(tokens, len(tokens)))
+    noise = [filled(lots.choices(vocabulary + slots, k=30)) for _ in range(600)]
+    planted = (filled(lots.choice(templates)) * (n % 2) for n in range(300))
+    texts = [" and ".join([noise.pop(), question, noise.pop()]) for question in planted]
+    patterns = list(map(pattern, templates))
+    expected = [[n for n, one in enumerate(patterns) if one.search(text)] for text in texts]
+    assert sum(map(bool, expected)) == 150
+    assert leaked_items(spark, texts, map(filled, templates)) == expected
+
+
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (None, ORIGINAL), (3, ORIGINAL), (3, ORIGINAL), (3, "Yes.")]
+    rows = [(1, None), (2, ""), (None, ORIGINAL), (3, ORIGINAL), (3, ORIGINAL), (3, "Yes. No.")]
     docs = table(spark, [*rows, (4, prose(9, 20))])
     kept = drop_leaks(docs, table(spark, BENCHMARK, ITEMS)).sort("doc_id").collect()
-    assert [(row.doc_id, row.text) for row in kept] == [(1, None), (2, ""), (3, "Yes.")]
+    assert [(row.doc_id, row.text) for row in kept] == [(1, None), (2, ""), (3, "Yes. No.")]
     assert keeps_extras(kept)
     unmarked = mark_leaks(docs, table(spark, [], ITEMS)).collect()
     assert [row.contaminated for row in unmarked] == [False] * 7
+    assert mark_leaks(table(spark, []), table(spark, BENCHMARK, ITEMS)).isEmpty()
 
 
 def test_query_finds_exactly_the_documents_that_hold_an_item(spark, sample_tables):
