@@ -186,9 +186,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
         return pa.array((zlib.crc32(ids[start:end]) for start, end in bounds), pa.int64())
 
     words = vocabulary.load_vocabulary("word_bpe_49k.json", by_word=True)
-    docs = token_records.in_id_order(tables.documents(spark, folder), "text")
     dataset = work_folder(spark, "records")
-    token_records.write_records(vocabulary.encode(docs, words, end_id=2), dataset, in_order=True)
+    token_records.write_texts(tables.documents(spark, folder), dataset, words, end_id=2)
     return token_records.read_records(spark, dataset).select(
         "doc_id",
         "start",

@@ -8,9 +8,9 @@ all records and tokens, and only names, so a dataset opens wherever it is copied
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain, repeat, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm import batches, record_files
+from skyledger.llm.documents import text_or_empty
+from skyledger.llm.vocabulary import Vocabulary, encoder
 from skyledger.session import materialized
 from skyledger.sources.locations import Location, arrow_path
 
@@ -30,40 +32,26 @@ _SEQUENCES = "record long, start long, doc_id long, token_ids array<int>"
 _OPEN_FILES, _FETCHED_BYTES = 256, 1 << 20
 
 
-def in_id_order(rows: DataFrame, content: str = "token_ids") -> DataFrame:
-    """Rows sorted by ``doc_id`` across tasks, with a null id last and ties by their ``content``."""
-    order = F.asc_nulls_last("doc_id"), F.xxhash64(content)
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
-def write_records(
-    sequences: DataFrame, folder: str, in_order: bool = False, shard_bytes: int = SHARD_BYTES
+def _write(
+    rows: DataFrame, to_ids: Callable[[pa.Array], pa.Array], folder: str, shard_bytes: int
 ) -> DataFrame:
-    """Write a record for each ``doc_id`` and its ``token_ids`` to a new folder; return ``shards``.
-
-    Records ascend by id. ``in_order`` takes the rows in the order they have, which saves a shuffle
-    if texts were put ``in_id_order`` before they were encoded.
-
-    Null ``token_ids`` are an empty sequence, and a null or negative token id is an error. A null
-    ``doc_id`` stays null. Tied and repeated rows are a record each, and a sequence of any length is
-    one record. Other columns are ignored, and a table without rows gives a dataset without shards.
-    Files appear whole or not at all, and a task that is run again writes the same ones again.
-    """
-    spark, target = sequences.sparkSession, Location(sequences.sparkSession, folder)
+    """Sort ids with their ``content`` across tasks, each of which encodes and writes its own."""
+    spark, target = rows.sparkSession, Location(rows.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
     batches.bound_batches(spark)
     target.create_folder()
-    uri = target.uri()
+    uri, order = target.uri(), (F.asc_nulls_last("doc_id"), F.xxhash64("content"))
 
     def write(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = chain.from_iterable(record_files.serialised(*part.columns) for part in parts)
+        sequences = ((part["doc_id"], to_ids(part["content"])) for part in parts)
+        records = chain.from_iterable(starmap(record_files.serialised, sequences))
         prefix = f"part-{TaskContext.get().partitionId():08d}"
         for shard in record_files.write_shards(records, uri, prefix, shard_bytes):
             yield pa.RecordBatch.from_pylist([shard])
 
-    rows = sequences.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-    written = materialized((rows if in_order else in_id_order(rows)).mapInArrow(write, _SHARDS))
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    written = materialized(in_order.mapInArrow(write, _SHARDS))
     # One row per file is all that meets in this window.
     firsts = {
         f"first_{unit}": F.sum(f"{unit}s").over(Window.orderBy("shard")) - F.col(f"{unit}s")
@@ -73,8 +61,38 @@ def write_records(
     return shards(spark, folder)
 
 
+def write_records(sequences: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Write a record for each ``doc_id`` and its ``token_ids`` to a new folder; return ``shards``.
+
+    Records ascend by id, with a null id last and ties in the order of a hash of their content.
+
+    Null ``token_ids`` are an empty sequence, and a null or negative token id is an error. A null
+    ``doc_id`` stays null. Tied and repeated rows are a record each, and a sequence of any length is
+    one record. Other columns are ignored, and a table without rows gives a dataset without shards.
+    Files appear whole or not at all, and a task that is run again writes the same ones again.
+    """
+    content = F.col("token_ids").cast("array<int>").alias("content")
+    rows = sequences.select(F.col("doc_id").cast("long"), content)
+    return _write(rows, lambda token_ids: token_ids, folder, shard_bytes)
+
+
+def write_texts(
+    docs: DataFrame,
+    folder: str,
+    vocabulary: Vocabulary,
+    end_id: int | None = None,
+    shard_bytes: int = SHARD_BYTES,
+) -> DataFrame:
+    """``write_records`` for the ids that ``encode`` gives each whole ``text``, null being empty.
+
+    The ids go straight from the tokenizer to the files, and never become rows.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("content"))
+    return _write(rows, encoder(docs.sparkSession, vocabulary, end_id), folder, shard_bytes)
+
+
 def shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``shard`` with its sizes, and the numbers of its ``first_record`` and ``first_token``."""
+    """Each ``shard`` with its sizes, its ``first_record`` and its ``first_token``."""
     return spark.read.parquet((Location(spark, folder) / "shards").path)
 
 

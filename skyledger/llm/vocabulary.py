@@ -1,21 +1,25 @@
 """Token ids by a tokenizer file of the tokenizers library.
 
-A tokenizer that drops white space encodes a text as it encodes the words one by one. Words repeat,
-so with such a tokenizer a task hands the library only those that it has not met yet.
+A tokenizer that drops white space and splits off punctuation encodes a text as it encodes the words
+one by one. Words repeat, so with such a tokenizer a Python worker hands the library only those that
+it has not met yet, in this task or an earlier one.
 """
 
 from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass
+from functools import cached_property
+from itertools import batched, chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -24,51 +28,148 @@ from skyledger.llm.documents import text_or_empty
 
 # Made-up texts in which white space, or a word's place in the text, could make a difference.
 _PROBES = ["", " \n", "Two  words, it's 12 .", "a\tb\r\nc\vd\fe", "x \u0301y", "of the of the"]
+_PROBES += ["Yes, no... e.g. what?! so; a:b"]
 
+# A worker starts afresh when its words and their ids take up this much. Its slots take 32 MB more.
+_REMEMBERED_BYTES, _SLOTS = 64 << 20, 1 << 23
 
-def _encoded(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [array("i", encoding.ids).tobytes() for encoding in encodings]
+_WORDS_AT_ONCE = 256
+_IS_LETTER, _IS_STOP = (np.isin(range(256), [*s.encode()]) for s in (ascii_letters, ".,:;!?"))
+
+
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a stop, so that a word is the same with one and without."""
+    offsets, data = batches.unpacked(texts)
+    stops = np.flatnonzero(_IS_STOP[data[1:]]) + 1
+    stops = stops[_IS_LETTER[data[stops - 1]]]
+    offsets, data = offsets + np.searchsorted(stops, offsets), np.insert(data, stops, ord(" "))
+    return batches.packed(offsets, data).view(pa.large_string())
+
+
+def _encoded(tokenizer: Tokenizer, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    ids = [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return batches.offsets_of(list(map(len, ids))), np.fromiter(chain(*ids), np.int32)
+
+
+class _Pieces:
+    """A growing list of runs of numbers, without an object for each. The first one is empty."""
+
+    def __init__(self, typecode: str):
+        self._offsets, self._values = array("i", [0, 0]), array(typecode)
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    def extend(self, ends: np.ndarray, values: np.ndarray) -> None:
+        self._offsets.frombytes((ends + len(self._values)).astype(np.int32).tobytes())
+        self._values.frombytes(values.tobytes())
+
+    def lists(self) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.asarray(self._offsets), np.asarray(self._values))
+
+
+class _Lexicon:
+    """The words met so far and their ids. Of words whose hashes share a slot, the last is found."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        known, mark = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._tokenizer, self._ends_word = tokenizer, np.zeros(max(known.values()) + 1, bool)
+        self._ends_word[[known[token] for token in known if mark and token.endswith(mark)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self._slots, self._words, self._ids = np.zeros(_SLOTS, np.int32), _Pieces("B"), _Pieces("i")
+
+    def _ends_and_ids(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words are encoded as one text, which is cheaper, if its ids show where they end."""
+        if "".join(words).isalpha() and self._ends_word.any():
+            _, ids = _encoded(self._tokenizer, [" ".join(words)])
+            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return ends + 1, ids
+        offsets, ids = _encoded(self._tokenizer, words)
+        return offsets[1:], ids
+
+    def token_ids(self, words: pa.Array) -> pa.ListArray:
+        size = self._words.lists().nbytes + self._ids.lists().nbytes
+        if size > _REMEMBERED_BYTES or len(self._words) != len(self._ids):
+            self._forget()
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, distinct), np.int64, len(distinct)) % _SLOTS
+        numbers = self._slots[slots]
+        found = self._words.lists().take(numbers)
+        found = batches.packed(found.offsets.to_numpy(), found.values.to_numpy())
+        new = np.flatnonzero(pc.not_equal(found, encoded.dictionary.cast(found.type)))
+        new = new[pc.sort_indices(pc.utf8_is_alpha(encoded.dictionary.take(new)))]
+        self._slots[slots[new]] = numbers[new] = len(self._words) + np.arange(len(new))
+        offsets, letters = batches.unpacked(encoded.dictionary.take(new))
+        self._words.extend(offsets[1:], letters)
+        for some in batched(distinct[new], _WORDS_AT_ONCE):
+            self._ids.extend(*self._ends_and_ids(some))
+        return self._ids.lists().take(numbers).take(encoded.indices)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The text of a tokenizer file, which travels with the tasks, and how it may be applied."""
+    """The text of a tokenizer file, and how it may be applied."""
 
     serialised: str
     by_word: bool = False
 
-    def token_ids(self, texts: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each batch, where each text starts among the ids, and the ids."""
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.serialised)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        of_words = batches.Memo(partial(_encoded, tokenizer))
-        for batch in texts:
-            if self.by_word:
-                firsts, words = batches.split_words(batch)
-                offsets, ids = batches.unpacked(of_words(words), np.int32)
-                yield offsets[firsts], ids
-            else:
-                whole = pa.array(_encoded(tokenizer, batch.to_pylist()), pa.large_binary())
-                yield batches.unpacked(whole, np.int32)
+        return tokenizer
+
+    @cached_property
+    def _lexicon(self) -> _Lexicon:
+        return _Lexicon(self._tokenizer)
+
+    def token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where each text starts among the ids, and the ids."""
+        if not self.by_word:
+            return _encoded(self._tokenizer, texts.to_pylist())
+        firsts, words = batches.split_words(_with_stops_apart(texts))
+        ids = self._lexicon.token_ids(words)
+        return ids.offsets.to_numpy()[firsts], ids.values.to_numpy()
 
 
 def load_vocabulary(path: str, by_word: bool = False) -> Vocabulary:
     """Read a tokenizer file; a relative ``path`` is looked for in ``TOKENIZER_DIR``.
 
-    Set ``by_word`` for a tokenizer that drops white space. One that is seen not to is refused.
+    Set ``by_word`` for a tokenizer that encodes word by word. One that is seen not to is refused.
     """
     serialised = Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
     if by_word:
-        ways = (Vocabulary(serialised, way).token_ids([pa.array(_PROBES)]) for way in (True, False))
-        if not all(map(np.array_equal, *map(next, ways))):
+        ways = (Vocabulary(serialised, way).token_ids(pa.array(_PROBES)) for way in (True, False))
+        if not all(map(np.array_equal, *ways)):
             raise ValueError(f"{path} does not encode a text as it encodes its words")
     return Vocabulary(serialised, by_word)
 
 
+def encoder(
+    spark: SparkSession, vocabulary: Vocabulary, end_id: int | None
+) -> Callable[[pa.Array], pa.Array]:
+    """The function by which tasks turn texts without nulls into lists of ids."""
+    batches.bound_batches(spark)
+    # The file has a few MB. A worker keeps a broadcast, and what it adds to it, between tasks.
+    shared = spark.sparkContext.broadcast({"fields": astuple(vocabulary)})
+
+    def to_ids(texts: pa.Array) -> pa.Array:
+        loaded = shared.value.setdefault("loaded", Vocabulary(*shared.value["fields"]))
+        offsets, ids = loaded.token_ids(texts)
+        if end_id is not None:
+            ids = np.insert(ids, offsets[1:], end_id)
+            offsets = offsets + np.arange(len(offsets))
+        return batches.lists(offsets, ids)
+
+    return to_ids
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, end_id: int | None = None) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, followed by the ``end_id`` if one is given.
 
@@ -76,14 +177,5 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, end_id: int | None = None) -
     has only the end id. Rows are independent and keep their order, so null ids, ties, repeated rows
     and empty tables pass through, as do other columns unless one has the new name.
     """
-    batches.bound_batches(docs.sparkSession)
-
-    @F.arrow_udf("array<int>")
-    def to_ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for offsets, ids in vocabulary.token_ids(texts):
-            if end_id is not None:
-                ids = np.insert(ids, offsets[1:], end_id)
-                offsets = offsets + np.arange(len(offsets))
-            yield batches.lists(offsets, ids)
-
+    to_ids = F.arrow_udf(encoder(docs.sparkSession, vocabulary, end_id), "array<int>")
     return docs.withColumn("token_ids", to_ids(text_or_empty()))

@@ -121,7 +121,7 @@ def test_no_rows_bad_ids_and_a_used_folder(spark, tmp_path):
 @pytest.mark.parametrize(("file", "by_word"), [(WORDS, True), (BYTES, False)])
 def test_odd_texts_are_encoded_as_the_library_does_whole(spark, file, by_word):
     lots = random.Random(1)
-    bits = [*" \t\n\v\f\r\x1c\x85\xa0\u2028\u0301\0'sSteİΣ.,1語😀", "<|endoftext|>", "the", "'ll"]
+    bits = [*" \t\n\v\f\r\x1c\x85\xa0\u2028\u0301\0'sSteİΣ.,~1語😀", "<|endoftext|>", "the", "'ll"]
     texts = [None, "", " ", "same", "same", prose(1, 50_000), "x" * 20_000]
     texts += ["".join(lots.choices(bits, k=12)) for _ in range(2000)]
     docs = table(spark, enumerate(texts)).selectExpr("*", "'older' AS token_ids")
@@ -131,6 +131,23 @@ def test_odd_texts_are_encoded_as_the_library_does_whole(spark, file, by_word):
     assert keeps_extras(found) and vocabulary.encode(docs.limit(0), loaded).isEmpty()
 
 
+def test_words_are_encoded_alike_when_they_are_known_and_when_they_were_forgotten(monkeypatch):
+    monkeypatch.setattr(vocabulary, "_REMEMBERED_BYTES", 25_000)
+    monkeypatch.setattr(vocabulary, "_SLOTS", 500)
+    loaded = vocabulary.load_vocabulary(WORDS, by_word=True)
+    texts = [prose(seed, 300) for seed in (1, 2, 1, 3, 4, 1)]
+    assert [[*loaded.token_ids(pa.array([one]))[1], 2] for one in texts] == plain_ids(WORDS, texts)
+
+
+def test_odd_texts_are_written_in_order_of_id(spark, tmp_path):
+    rows = [(1, None), (2, ""), *[(3, "a repeated row")] * 2, (4, prose(1, 50_000)), (None, "last")]
+    loaded = vocabulary.load_vocabulary(WORDS, by_word=True)
+    token_records.write_texts(table(spark, rows), str(tmp_path), loaded, end_id=2)
+    found = token_records.read_records(spark, str(tmp_path)).sort("record").collect()
+    assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
+    assert [row.token_ids for row in found] == plain_ids(WORDS, (text for _, text in rows))
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_applied_by_word():
     with pytest.raises(ValueError, match="its words"):
         vocabulary.load_vocabulary(BYTES, by_word=True)
