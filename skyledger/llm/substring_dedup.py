@@ -1,9 +1,9 @@
-"""Removing repeated passages by hashing their lines, paragraphs or sentences.
+"""Removing repeated passages by hashing their lines or paragraphs.
 
 Texts are cut into units, each unit is normalised and hashed, and the digests are grouped over the
-whole corpus. The earliest occurrence of a unit, by ``doc_id`` and then by offset, always stays.
-A passage can begin and end inside sentences, or hold no whole one, so windows of words are compared
-in the same way. The texts move twice: to hash the windows at the edges of repeats, and to be cut.
+whole corpus. The earliest occurrence of a unit, by ``doc_id`` and then by offset, stays, and every
+other goes. A passage can also begin and end inside a line, so windows of words are compared in the
+same way. The texts move twice: to hash the windows at the edges of repeats, and to be cut.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,42 +20,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm import batches, word_windows
-from skyledger.llm.documents import id_of, keyed_texts, revised, text_or_empty
+from skyledger.llm.documents import id_of, keyed_texts, revised
 from skyledger.operators.frames import lookup, union_all
 from skyledger.session import materialized, releasing_shuffles, scratch_space, work_folder
 
+# A unit ends after its line break and any blank lines.
 _BREAKS = {
-    "paragraph": re.compile(r"\n[^\S\n]*+\n\s*+"),
-    "line": re.compile(r"\n\s*+"),
-    "sentence": re.compile(r"[.!?。！？\n](?:(?<![.!?])|(?=\s))\s*+"),
+    "line": re.compile(r"\n(?:[^\S\n]*+\n)*+"),
+    "paragraph": re.compile(r"\n(?:[^\S\n]*+\n)++"),
 }
 
-# A shorter sentence is too common to mean anything, so it joins the next one of its line.
-_SENTENCE_WORDS = 5
-
 _UNITS = "array<struct<start: int, end: int, words: int, high: long, low: long>>"
 _SEGMENTS = "array<struct<start: int, end: int, words: int, high: long, low: long, anchor: long>>"
 _SPANS = "array<struct<start: int, end: int, source_id: long>>"
 
 
-def units_of(text: str, unit: str) -> Iterator[tuple[int, int, list[str]]]:
-    """Each unit's start, its end after any white space that follows, and its normalised words."""
-    start, read, words = 0, 0, []
-    for end in [*(found.end() for found in _BREAKS[unit].finditer(text)), len(text)]:
-        piece = text[read:end]
-        new = unicodedata.normalize("NFKC", piece).casefold().split()
-        words += new
-        read = end
-        if words and (len(new) >= _SENTENCE_WORDS or "\n" in piece or end == len(text)):
+def _units(text: str, unit: str) -> Iterator[tuple[int, int, list[str]]]:
+    """The start, the end and the normalised words of each unit that is not blank."""
+    ends = (found.end() for found in _BREAKS[unit].finditer(text))
+    for start, end in pairwise([0, *ends, len(text)]):
+        if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
             yield start, end, words
-            start, words = end, []
 
 
 def _hashed_units(texts: pa.Array, unit: str) -> pa.Array:
     counts, places, digests = [], [], bytearray()
     for text in texts.to_pylist():
         before = len(places)
-        for start, end, words in units_of(text, unit):
+        for start, end, words in _units(text, unit):
             places.append((start, end, len(words)))
             digests += xxhash.xxh3_128_digest(" ".join(words).encode())
         counts.append(len(places) - before)
@@ -132,16 +125,13 @@ def _stretches(later: DataFrame) -> DataFrame:
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.max(F.struct("words", "start", "source_id")).source_id.alias("source_id"),
-            # Words count twice only under a window, which is long enough by itself.
-            F.sum("words").alias("words"),
         )
+        .drop("stretch")
     )
 
 
-def repeated_spans(
-    docs: DataFrame, unit: str = "sentence", min_words: int = 25, window: int = 25
-) -> DataFrame:
-    """The stretches of at least ``min_words`` whose units or windows have all occurred earlier.
+def repeated_spans(docs: DataFrame, unit: str = "line", window: int | None = 25) -> DataFrame:
+    """The stretches of text whose units or windows have all occurred earlier.
 
     Gives the row's ``key``, half-open offsets ``start`` and ``end`` in code points of the original
     text, and as ``source_id`` a document that had the stretch's longest matched part earlier.
@@ -157,11 +147,10 @@ def repeated_spans(
 
     units = texts.select("key", F.inline(hash_units("text")))
     later = [_stored(spark, lambda: _later_units(materialized(units)))]
-    if unit == "sentence":
-        later.append(_stored(spark, lambda: _later_windows(texts, max(window, min_words))))
-    long = _stretches(union_all(later)).where(F.col("words") >= min_words)
+    if window:
+        later.append(_stored(spark, lambda: _later_windows(texts, window)))
     with releasing_shuffles(spark):
-        return materialized(long.select("key", "start", "end", "source_id"))
+        return materialized(_stretches(union_all(later)))
 
 
 def _cut(text: str | None, spans: list[dict]) -> str | None:
@@ -172,16 +161,14 @@ def _cut(text: str | None, spans: list[dict]) -> str | None:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, unit: str = "sentence", min_words: int = 25, window: int = 25
+    docs: DataFrame, unit: str = "line", window: int | None = 25
 ) -> DataFrame:
     """Every row with its new ``text``, its ``removed_spans`` and their ``n_removed_chars``.
 
-    ``unit`` is ``paragraph``, ``line``, or ``sentence``, which cuts lines further and so also finds
-    passages that were pasted into the middle of one. Units are equal if they are after Unicode
-    normalisation, case folding and collapsing white space. Later occurrences go where they add up
-    to ``min_words`` in a row; with 1, they all go. With ``sentence``, every later copy of a passage
-    of at least ``window`` and ``min_words`` words also goes from its first word to its last,
-    wherever its sentences end. A copy may overlap its source, so a long chant keeps its first turn.
+    Every later occurrence of a ``line`` or a ``paragraph`` goes, however short. Units are equal if
+    they are after Unicode normalisation, case folding and collapsing white space. Unless ``window``
+    is None, a later copy of that many words or more also goes from its first word to its last,
+    wherever its lines end. A copy may overlap its source, so a long chant keeps its first turn.
 
     A null text stays null, and an empty one empty. A null id ranks last, and rows that tie in id
     are ranked by a hash of their text. A repeated row is a later copy of the first. Texts of any
@@ -189,7 +176,7 @@ def remove_repeated_passages(
     a table without rows gives none.
     """
     span = F.struct("start", "end", "source_id")
-    spans = repeated_spans(docs, unit, min_words).groupBy("key")
+    spans = repeated_spans(docs, unit, window).groupBy("key")
     edits = spans.agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
     @F.arrow_udf("string")
@@ -197,9 +184,8 @@ def remove_repeated_passages(
         return pa.array(map(_cut, texts.to_pylist(), removed.to_pylist()), pa.string())
 
     def remove(rows: DataFrame) -> DataFrame:
-        words = F.regexp_count(text_or_empty(), F.lit(r"(?U)\S+"))
         whole = F.array(F.struct(F.lit(0), F.length("text"), id_of("key"))).cast(_SPANS)
-        repeat = F.when((F.col("copy") > 1) & (words >= min_words), whole)
+        repeat = F.when((F.col("copy") > 1) & F.col("text").rlike(r"(?U)\S"), whole)
         rows = rows.join(edits, "key", "left")
         rows = rows.withColumn("removed_spans", F.coalesce(repeat, "spans", F.array()))
         size = F.aggregate("removed_spans", F.lit(0), lambda chars, s: chars + s.end - s.start)

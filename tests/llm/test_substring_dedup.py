@@ -1,3 +1,4 @@
+import io
 import random
 import re
 import unicodedata
@@ -6,19 +7,23 @@ from collections import Counter
 import pytest
 
 from skyledger.llm import queries
-from skyledger.llm.substring_dedup import remove_repeated_passages, units_of
-from tests.llm.corpus import bag, duck, in_rank_order, keeps_extras, prose, table, words
+from skyledger.llm.substring_dedup import remove_repeated_passages
+from tests.llm.corpus import bag, duck, in_rank_order, keeps_extras, prose, table, with_older, words
 
 
 def brute_force(rows):
-    """Go through the corpus in order, remembering every unit and every 25 words in a row."""
+    """Go through the corpus in order, remembering every line and every 25 words in a row."""
     units, windows, result = set(), set(), []
     for doc_id, text in in_rank_order(rows):
         marked = bytearray(len(text))
-        for start, end, unit in units_of(text, "sentence"):
-            if tuple(unit) in units:
-                marked[start:end] = b"x" * (end - start)
-            units.add(tuple(unit))
+        start, is_later = 0, False
+        for line in io.StringIO(text):
+            # A blank line shares the fate of the line above it.
+            if unit := tuple(unicodedata.normalize("NFKC", line).casefold().split()):
+                is_later = unit in units
+                units.add(unit)
+            marked[start : start + len(line)] = [is_later] * len(line)
+            start += len(line)
         found = list(re.finditer(r"(\S+)\s*", text))
         plain = [unicodedata.normalize("NFKC", word[1]).casefold() for word in found]
         for at in range(len(found) - 24):
@@ -26,17 +31,14 @@ def brute_force(rows):
             if window in windows:
                 marked[start:end] = b"x" * (end - start)
             windows.add(window)
-        for run in reversed(list(re.finditer(b"x+", marked))):
-            if len(text[run.start() : run.end()].split()) >= 25:
-                text = text[: run.start()] + text[run.end() :]
-        result.append((doc_id, text))
+        result.append((doc_id, "".join(char for at, char in enumerate(text) if not marked[at])))
     return Counter(result)
 
 
 def test_a_passage_inside_a_line_goes_and_keeps_its_offsets(spark):
     passage, lead = prose(1, 56), "😀 This one sentence is new. "
     pasted = passage.upper().replace(" ", "  ") + " "
-    rows = [(1, f"{prose(2, 8)}\n{passage}"), (2, f"{lead}{pasted}So is this."), (3, prose(2, 8))]
+    rows = [(1, f"{prose(2, 8)}\n{passage}"), (2, f"{lead}{pasted}So is this."), (3, prose(2, 9))]
     found = remove_repeated_passages(table(spark, rows)).sort("doc_id").collect()
     assert [row.text for row in found] == [rows[0][1], f"{lead}So is this.", rows[2][1]]
     assert list(map(tuple, found[1].removed_spans)) == [(len(lead), len(lead + pasted), 1)]
@@ -72,14 +74,30 @@ def test_overlapping_and_edited_copies_equal_brute_force(spark):
 @pytest.mark.parametrize(("unit", "expected"), [("line", "d"), ("paragraph", "b\nd")])
 def test_lines_and_paragraphs(spark, unit, expected):
     rows = [(1, "a\nb\n\nc"), (2, "A\nb\n\nb\nd")]
-    found = remove_repeated_passages(table(spark, rows), unit, min_words=1).collect()
+    found = remove_repeated_passages(table(spark, rows), unit, window=None).collect()
     assert bag(found, "doc_id", "text") == Counter([rows[0], (2, expected)])
 
 
+def test_every_later_line_goes_however_short(spark):
+    rows = [(1, "Home\nfirst"), (2, "second\n HOME \n\n    indented\nhome")]
+    _, found = remove_repeated_passages(table(spark, rows)).sort("doc_id").collect()
+    assert found.text == "second\n    indented\n"
+    assert list(map(tuple, found.removed_spans)) == [(7, 15, 1), (28, 32, 1)]
+
+
+@pytest.mark.parametrize(("window", "cut"), [(30, [2, 3]), (50, [3]), (None, [])])
+def test_the_window_is_the_shortest_repeat_inside_a_line(spark, window, cut):
+    rows = [(1, prose(1, 99)), (2, f"{prose(1, 30)} two"), (3, f"{prose(1, 50)} three")]
+    found = remove_repeated_passages(table(spark, rows), window=window).collect()
+    assert sorted(row.doc_id for row in found if row.n_removed_chars) == cut
+
+
 def test_odd_rows(spark):
     one, other, long = prose(1, 40), prose(2, 40), prose(3, 100_000)
     rows = [(None, one), (5, one), (5, one), (5, other), (6, None), (7, ""), (8, f"{long} {long}")]
-    found = remove_repeated_passages(table(spark, rows)).collect()
+    docs = with_older(table(spark, rows), "n_removed_chars", "removed_spans")
+    found = remove_repeated_passages(docs).collect()
+    assert sum(row.n_removed_chars for row in found) == 2 * len(one) + len(long)
     expected = [(None, ""), (5, one), (5, ""), (5, other), (6, None), (7, ""), (8, f"{long} ")]
     assert bag(found, "doc_id", "text") == Counter(expected)
     assert keeps_extras(found)
