@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import bound_batches, whole_groups
-from skyledger.llm.documents import broadcast_if_few, id_of, keyed_texts, revised
+from skyledger.llm.documents import broadcast_if_few, id_of, keyed_texts, revised, row_key
 from skyledger.llm.minhash import MinHash
 from skyledger.operators.frames import lookup
 from skyledger.operators.graphs import star_forest
@@ -44,14 +44,27 @@ def _part_of(parts: Column) -> Column:
     return F.pmod(F.xxhash64("node"), parts)
 
 
-def _signatures(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Every row with its signature and a unique number, ``node``."""
+def _unedited_texts(docs: DataFrame, unedited: DataFrame) -> DataFrame:
+    """The texts that have been edited since, each with the key of its present row as ``owner``."""
+
+    def only_keys(rows: DataFrame) -> DataFrame:
+        by_id = rows.select("doc_id", row_key().alias("key")).groupBy("doc_id")
+        ends = by_id.agg(F.min("key").alias("key"), F.max("key").alias("last"))
+        return ends.where("key = last").drop("last").hint("merge")
+
+    owners = only_keys(docs).withColumnRenamed("key", "owner")
+    edited = only_keys(unedited).join(owners, "doc_id").where("key != owner").drop("doc_id")
+    return materialized(keyed_texts(unedited).join(edited.hint("merge"), "key"))
+
+
+def _signatures(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Every text's signature and a unique number, ``node``."""
 
     @F.arrow_udf("n_shingles long, set_digest binary, tokens array<long>, sketch binary")
     def sign(texts: pa.Array) -> pa.Array:
         return minhash.sign(texts)
 
-    signed = keyed_texts(docs).select("key", sign("text").alias("signed")).select("key", "signed.*")
+    signed = texts.withColumn("signed", sign("text")).select("key", "owner", "signed.*")
     numbered = signed.withColumn("node", F.monotonically_increasing_id())
     return materialized(numbered, {"parquet.enable.dictionary": False})
 
@@ -131,7 +144,7 @@ def _per_tile(
     return tiles.mapInArrow(lambda batches: map(compare, whole_groups(batches, "tile")), schema)
 
 
-def _links(tiles: DataFrame, labelled: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
+def _links(tiles: DataFrame, labelled: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Count collisions inside ``tiles``, and confirm the candidates on their texts."""
     sketched = tiles.join(labelled.select("node", "block", "n_shingles", "sketch"), "node")
     meeting = F.xxhash64(F.least("own", "other"), F.greatest("own", "other")).alias("tile")
@@ -143,8 +156,8 @@ def _links(tiles: DataFrame, labelled: DataFrame, docs: DataFrame, minhash: MinH
         .select("node", meeting)
         .join(labelled.select("node", "key", "label", "sketch"), "node")
     )
-    texts = keyed_texts(docs).join(broadcast_if_few(requests.select("key")), "key", "semi")
-    served = requests.join(texts.dropDuplicates(["key"]), "key").drop("key")
+    wanted = texts.drop("owner").join(broadcast_if_few(requests.select("key")), "key", "semi")
+    served = requests.join(wanted.dropDuplicates(["key"]), "key").drop("key")
     return _per_tile(served, minhash.linked, "high long, low long")
 
 
@@ -154,26 +167,43 @@ def _labelled(nodes: DataFrame, forest: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("label", "node"))
 
 
-def _forest(signed: DataFrame, docs: DataFrame, minhash: MinHash, tiling: Tiling) -> DataFrame:
-    """Connect the nodes: first around the hubs, and then through whatever that has left apart."""
+def _forest(
+    signed: DataFrame, texts: DataFrame, ties: DataFrame, minhash: MinHash, tiling: Tiling
+) -> DataFrame:
+    """Connect the nodes: by ``ties`` and around the hubs, then through what that has left apart."""
     posted = _posted(signed, minhash, tiling)
     alone = posted.withColumn("label", F.col("node"))
-    forest = star_forest(materialized(_links(_hub_tiles(posted, tiling), alone, docs, minhash)))
+    first = _links(_hub_tiles(posted, tiling), alone, texts, minhash)
+    forest = star_forest(materialized(first.unionByName(ties)))
     labelled = _labelled(posted, forest)
-    rest = materialized(_links(_list_tiles(labelled, tiling), labelled, docs, minhash))
+    rest = materialized(_links(_list_tiles(labelled, tiling), labelled, texts, minhash))
     return star_forest(forest.union(rest))
 
 
-def _components(docs: DataFrame, minhash: MinHash, tiling: Tiling) -> DataFrame:
+def _ties(signed: DataFrame) -> DataFrame:
+    """Links between the sets that one row had before and after it was edited."""
+    leaders = signed.groupBy("set_digest").agg(F.min("node").alias("node")).hint("merge")
+    owned = signed.select("set_digest", F.coalesce("owner", "key").alias("owner"))
+    ends = F.max("node").alias("high"), F.min("node").alias("low")
+    return lookup(owned, leaders, "set_digest").groupBy("owner").agg(*ends).where("high > low")
+
+
+def _components(
+    docs: DataFrame, minhash: MinHash, tiling: Tiling, unedited: DataFrame | None
+) -> DataFrame:
     bound_batches(docs.sparkSession)
-    signed = _signatures(docs, minhash)
-    filled = signed.where("n_shingles > 0")
+    texts = keyed_texts(docs)
+    texts = texts.withColumn("owner", F.lit(None).cast(texts.schema["key"].dataType))
     with releasing_shuffles(docs.sparkSession):
-        forest = _forest(filled, docs, minhash, tiling)
-    rows = signed.select("set_digest", "n_shingles", F.struct("key", "node").alias("row"))
-    sets = filled.groupBy("set_digest").agg(
-        F.min("node").alias("node"), F.min(F.struct("key", "node")).alias("first")
-    )
+        if unedited is not None:
+            texts = texts.unionByName(_unedited_texts(docs, unedited))
+        signed = _signatures(texts, minhash)
+        filled = signed.where("n_shingles > 0")
+        ties = _ties(filled).drop("owner").where(F.lit(unedited is not None))
+        forest = _forest(filled, texts, ties, minhash, tiling)
+    row = F.when(F.isnull("owner"), F.struct("key", "node"))
+    rows = signed.where("owner IS NULL").select("set_digest", "n_shingles", row.alias("row"))
+    sets = filled.groupBy("set_digest").agg(F.min("node").alias("node"), F.min(row).alias("first"))
     sets = materialized(_labelled(sets, forest))
     firsts = sets.groupBy("label").agg(F.min("first").alias("first"))
     keepers = lookup(sets.select("set_digest", "label"), firsts, "label")
@@ -187,7 +217,10 @@ def _components(docs: DataFrame, minhash: MinHash, tiling: Tiling) -> DataFrame:
 
 
 def mark_near_copies(
-    docs: DataFrame, minhash: MinHash = MinHash(), tiling: Tiling = Tiling()
+    docs: DataFrame,
+    minhash: MinHash = MinHash(),
+    tiling: Tiling = Tiling(),
+    unedited: DataFrame | None = None,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -195,14 +228,31 @@ def mark_near_copies(
     the one kept. A null, empty or blank text has no shingles and is linked with nothing. A null id
     ranks last. Of rows that tie in id, or repeat, at most one is kept per component. Texts of any
     length are compared whole. Other columns are ignored, and a table without rows gives none.
+
+    Deleting repeated lines takes from near copies just what they had in common. So given the
+    ``unedited`` documents, a row is also linked through the text that its id had there, unless that
+    id is null or has several texts in either table.
     """
-    components = _components(docs, minhash, tiling)
+    components = _components(docs, minhash, tiling, unedited)
     return components.select(id_of("key").alias("doc_id"), "n_shingles", "component_id", "kept")
 
 
 def drop_near_copies(
-    docs: DataFrame, minhash: MinHash = MinHash(), tiling: Tiling = Tiling()
+    docs: DataFrame,
+    minhash: MinHash = MinHash(),
+    tiling: Tiling = Tiling(),
+    unedited: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that ``mark_near_copies`` keeps, with all their columns."""
-    kept = _components(docs, minhash, tiling).where("kept").groupBy("key").count()
-    return revised(docs, lambda rows: rows.join(kept, "key").where("copy <= count"))
+    by_key = _components(docs, minhash, tiling, unedited).groupBy("key")
+    fates = by_key.agg(F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays"))
+    thinned = broadcast_if_few(materialized(fates.where("NOT all_stay")))
+    is_listed, repeated = row_key() == thinned["key"], thinned.where("one_stays")
+    kept = docs.join(thinned, is_listed, "anti")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(revised(docs.join(repeated, is_listed, "semi"), _first_copies))
+
+
+def _first_copies(rows: DataFrame) -> DataFrame:
+    return rows.where("copy = 1")

@@ -6,8 +6,8 @@ import pytest
 
 from skyledger.llm import queries
 from skyledger.llm.minhash import MinHash
-from skyledger.llm.near_dedup import Tiling, mark_near_copies
-from tests.llm.corpus import duck, table, words
+from skyledger.llm.near_dedup import Tiling, drop_near_copies, mark_near_copies
+from tests.llm.corpus import bag, duck, keeps_extras, prose, table, words
 
 
 def brute_force(rows, size):
@@ -63,6 +63,19 @@ def test_odd_rows(spark):
     assert Counter(map(tuple, mark_near_copies(table(spark, rows)).collect())) == Counter(expected)
 
 
+def test_rows_are_linked_through_their_unedited_texts_and_dropped_once(spark):
+    text, left = prose(1, 200), prose(2, 50)
+    before = [(1, text), (3, f"{text} more"), (None, f"{text} too"), (5, text), (5, "tie")]
+    after = [(1, text), (2, left), (3, f"{left} now"), (None, "no id"), (5, "cut"), (6, None)]
+    after += [(7, "twice"), (7, "twice"), (8, ""), (8, "")]
+    kept = drop_near_copies(table(spark, after), unedited=table(spark, before)).collect()
+    assert bag(kept, "doc_id") == Counter(zip([1, None, 5, 6, 7, 8, 8])) and keeps_extras(kept)
+
+
+def test_no_rows(spark):
+    assert mark_near_copies(table(spark, [])).isEmpty()
+
+
 def test_query_equals_its_sql(adaptive_spark, sample_tables):
     found = queries.near_copies(adaptive_spark, sample_tables).collect()
     assert Counter(map(tuple, found)) == Counter(duck(sample_tables, queries.NEAR_COPIES_SQL))
