@@ -1,6 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder.
+Each stage takes the session, the documents that the stage before it kept, and the data folder. It
+reads texts of any length whole, carries extra columns along, and turns a table without rows into
+another.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import decontamination, line_dedup, near_dedup, pieces, tables, toxicity
+from skyledger.llm.minhash import MinHash
 from skyledger.llm.queries import is_held_out
 from skyledger.session import materialized, scratch_space, start
 
@@ -18,7 +21,8 @@ from skyledger.session import materialized, scratch_space, start
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the folder's labelled documents, and drop the rows that it rejects.
 
-    Null and empty texts stay. Each row is judged by its whole text alone.
+    Null and empty texts stay. Each row is judged by its worst sentence alone, however long it is,
+    so null ids, ties and repeated rows need no rule.
     """
     labels = tables.labels(spark, sf_dir).where(~is_held_out())
     return toxicity.drop_toxic(docs, toxicity.train(tables.documents(spark, sf_dir), labels))
@@ -27,34 +31,42 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, and the documents of which that leaves nothing.
 
-    Texts that were null or blank to begin with stay. ``n_chars`` is counted anew.
+    Texts that were null or blank to begin with stay. A null id ranks last, rows that tie in id are
+    ranked by a hash of their text, and a repeated row is a later copy. ``n_chars`` is counted anew.
     """
     kept = line_dedup.drop_repeated_lines(docs)
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def without_near_copies(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, minhash: MinHash = MinHash()
+) -> DataFrame:
     """Keep the smallest id of each group that shares 80% of its five-word shingles.
 
-    Texts without words are in no group and stay. A repeated row stays at most once otherwise.
+    The stage before has deleted the very lines that near copies share. So documents are linked both
+    by what is left of them and by their text in the folder. Texts without words are in no group and
+    stay. A null id ranks last, and of tied or repeated rows in a group only one stays.
     """
-    return near_dedup.drop_near_copies(docs)
+    return near_dedup.drop_near_copies(docs, minhash, unedited=tables.documents(spark, sf_dir))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that contain an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop the rows that contain an item of the folder's benchmark, anywhere in their text.
+
+    Null and empty texts stay. Rows are judged alone, so null ids, ties and repeats need no rule.
+    """
     return decontamination.drop_leaks(docs, tables.benchmark(spark, sf_dir))
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its SentencePiece ids, of which a null or empty one has none.
 
-    The ids are decoded again, and ``round_trip`` tells whether that gave the text back.
+    The ids are decoded again, and ``round_trip`` tells whether that gave the text back. Nothing is
+    cut off, and every row stays, tied and repeated ones too.
     """
     return pieces.encode(docs, pieces.load_model(), round_trip=True).drop("text")
 
 
-# Every stage carries extra columns along, and turns a table without rows into another.
 STAGES = [
     ("toxicity", without_toxic_documents),
     ("line_dedup", without_repeated_lines),
