@@ -88,7 +88,8 @@ def page_chunks(
 
     Null html is an empty payload, which has one empty chunk. A null id is left out of the header
     and ranks below all others. A null url becomes ``about:blank``, and line breaks in a url are
-    percent-encoded. A repeated row is a record each time. Other columns are ignored.
+    percent-encoded. Pages and urls of any length are kept whole. A repeated row is a record each
+    time. Other columns are ignored, and a table without rows gives no chunks.
     """
     date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     is_revisit = F.col("is_revisit")

@@ -20,7 +20,12 @@ from skyledger.sources.locations import arrow_path
 
 _RECORD_END = b"\r\n\r\n"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
-_LONGEST_HEADER = 1 << 20
+
+# The longest first line of a record, and the most that a header, which is one value, can hold.
+_LONGEST_VERSION, _LONGEST_HEADER = 64, 2**31 - 1
+
+# Of a response without an empty line, all beyond this counts as payload.
+_LONGEST_HTTP_HEADER = 1 << 20
 
 
 class Chunk(NamedTuple):
@@ -121,7 +126,7 @@ def _read_record(
     if not header.startswith("WARC/") or not length.isdigit():
         raise ValueError(f"expected a record, found {header[:40]!r}")
     is_http = _field(_MEDIA_TYPE, header).lower().startswith("application/http")
-    http_header = _read_header(file, min(int(length), _LONGEST_HEADER)) if is_http else b""
+    http_header = _read_header(file, min(int(length), _LONGEST_HTTP_HEADER)) if is_http else b""
     total, done, digest = int(length) - len(http_header), 0, hashlib.sha1()
     for chunk_no in count():
         wanted = min(chunk_bytes, total - done)
@@ -143,8 +148,11 @@ def read_file(uri: str, chunk_bytes: int, verify: bool) -> Iterator[tuple[Chunk,
     system, path = arrow_path(uri)
     try:
         with io.BufferedReader(system.open_input_stream(path), 1 << 18) as file:
-            while header := _read_header(file, _LONGEST_HEADER).decode(errors="replace"):
+            while header := file.readline(_LONGEST_VERSION):
+                if header.startswith(b"WARC/"):
+                    header += _read_header(file, _LONGEST_HEADER)
                 if header.strip():
-                    yield from _read_record(file, header, chunk_bytes, verify)
+                    text = header.decode(errors="replace")
+                    yield from _read_record(file, text, chunk_bytes, verify)
     except (OSError, ValueError) as error:
         raise ValueError(f"cannot read {uri}: {error}") from error

@@ -48,6 +48,21 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert keeps_extras(found.values())
 
 
+def test_near_copies_go_although_their_shared_lines_went_before(spark, tmp_path):
+    def edited(family, copy):
+        lines = (prose(100 * family + at, 25) + " edited" * (at % 5 == copy) for at in range(12))
+        return "\n".join(lines)
+
+    rows = [(10 * family + copy, edited(family, copy)) for family in range(5) for copy in range(4)]
+    rows += [(99, f"{prose(0, 25)}\n{prose(9999, 200)}")]
+    folder = write_folder(spark, tmp_path, rows)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    cut = materialized(corpus_pipeline.without_repeated_lines(spark, docs, folder))
+    kept = corpus_pipeline.without_near_copies(spark, cut, folder).collect()
+    assert cut.count() == len(rows)
+    assert sorted(row.doc_id for row in kept) == [0, 10, 20, 30, 40, 99]
+
+
 def test_texts_that_their_ids_do_not_give_back_are_marked(spark, tmp_path):
     docs = table(spark, [(1, "plain words"), (2, "a\u2581b"), (3, None)])
     found = corpus_pipeline.as_token_ids(spark, docs, str(tmp_path)).collect()

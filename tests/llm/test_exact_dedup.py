@@ -1,4 +1,5 @@
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,14 @@ def test_no_rows(spark):
     assert drop_copies(table(spark, [])).isEmpty()
 
 
-def test_query_equals_its_sql(spark, sample_tables):
+def test_query_equals_its_sql_and_grouping_in_a_dictionary(spark, sample_tables):
     found = queries.exact_copies(spark, sample_tables).collect()
     assert Counter(map(tuple, found)) == Counter(duck(sample_tables, queries.EXACT_COPIES_SQL))
+    groups = defaultdict(list)
+    for doc_id, text in duck(sample_tables, "SELECT doc_id, text FROM documents"):
+        groups[b"".join(text.encode().split())].append((-len(text), doc_id))
+    assert set(map(tuple, found)) == {
+        (doc_id, min(group)[1], len(group), doc_id == min(group)[1], sha256(content).hexdigest())
+        for content, group in groups.items()
+        for _, doc_id in group
+    }

@@ -7,7 +7,7 @@ import pytest
 from skyledger.llm import queries
 from skyledger.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from skyledger.llm.suffix_array import ranked_suffixes, suffix_array
-from tests.llm.corpus import bag, duck, in_rank_order, keeps_extras, prose, table
+from tests.llm.corpus import bag, duck, in_rank_order, keeps_extras, prose, table, with_older
 
 
 def brute_force(rows, min_lines, min_chars):
@@ -96,3 +96,10 @@ def test_query_equals_brute_force(adaptive_spark, tiny_tables):
     found = queries.texts_without_repeated_lines(adaptive_spark, tiny_tables).collect()
     rows = duck(tiny_tables, "SELECT doc_id, text FROM documents")
     assert bag(found, "doc_id", "text") == brute_force(rows, 1, 0)
+
+
+def test_results_replace_columns_of_their_name(spark):
+    docs = with_older(table(spark, [(1, "a\nb\na")]), "n_lines", "n_removed_lines", "removed_runs")
+    result = remove_repeated_lines(docs)
+    assert result.columns == docs.columns
+    assert [row[-3:] for row in result.collect()] == [(3, 1, [(2, 3, 1)])]

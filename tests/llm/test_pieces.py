@@ -7,7 +7,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from skyledger.llm import pieces, queries
 from skyledger.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
-from tests.llm.corpus import duck, keeps_extras, prose, table
+from tests.llm.corpus import duck, keeps_extras, prose, table, with_older
 
 
 @pytest.fixture(scope="module")
@@ -111,3 +111,10 @@ def test_query_equals_the_original_library(spark, model, sample_tables):
         doc_id: original.encode(text) for doc_id, text in texts.items()
     }
     assert all(row["parity"] and row["round_trip"] for row in found)
+
+
+def test_results_replace_columns_of_their_name(spark, model):
+    docs = with_older(table(spark, [(1, "the")]), "token_ids", "n_tokens", "parity", "round_trip")
+    result = pieces.encode(docs, model, round_trip=True)
+    assert sorted(result.columns) == sorted(docs.columns)
+    assert [(row.n_tokens, row.parity, row.round_trip) for row in result.collect()] == [(1, 1, 1)]

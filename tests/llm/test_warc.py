@@ -27,7 +27,8 @@ def record(payload, length=None):
 def test_revisits_and_odd_rows(spark, tmp_path):
     large, small = "é" * 500, "x" * 999
     rows = [(1, "a", large), (3, "b", large), (3, "b", large), (None, None, large)]
-    rows += [(4, "c\r\nWARC-Type: x", small), (5, "d", small), (6, "e", None), (6, "e", "")]
+    rows += [(4, "c\r\nWARC-Type: x", small), (5, "d" * 1_100_000, small)]
+    rows += [(6, "e", None), (6, "e", "")]
     chunks = warc.page_chunks(table(spark, rows, PAGES), NOON)
     warc.write_archives(chunks, str(tmp_path / "a b"), in_order=True)
     listed = warc.list_archives(spark, str(tmp_path))
@@ -98,3 +99,16 @@ def test_no_rows(spark, tmp_path):
 def test_query_equals_its_sql(spark, sample_tables):
     found = queries.archived_pages(spark, sample_tables).collect()
     assert Counter(map(tuple, found)) == Counter(duck(sample_tables, queries.ARCHIVED_PAGES_SQL))
+
+
+def test_query_equals_a_pass_over_pages_with_copies(spark, tmp_path):
+    rows = [(page_id, "u", "é" * (498 + page_id % 5)) for page_id in range(20)] + [(20, "", None)]
+    table(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    expected, responses = Counter(), {}
+    for page_id, _, html in reversed(rows):
+        payload = (html or "").encode()
+        original = responses.setdefault(payload, page_id) if len(payload) >= 1000 else page_id
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        expected[page_id, len(payload), sha1(payload).hexdigest(), *kind] += 1
+    found = queries.archived_pages(spark, str(tmp_path)).collect()
+    assert Counter(row[:5] for row in found) == expected
