@@ -2,67 +2,109 @@
 
 Docked vehicles are twins only while each reports every step. Once some rows are missing their
 paths differ, and a search would again meet all pairs of them. So at each step only a crowd's
-*host* is searched. What is found for it holds for all members, and any two objects that were ever
-in one crowd move together, which needs no list of those pairs.
+*host* is searched, and what is found for it holds for all members. Who moves with whom is kept as
+crowds and links between them, from which it is counted and looked up without a list of the pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.vectors import STATE
-from skyledger.operators import encounters, twins
-from skyledger.operators.encounters import PAIR, Screening
+from skyledger.operators import encounters, twins, unions
+from skyledger.operators.encounters import PAIR
+from skyledger.operators.frames import lookup
 from skyledger.session import materialized
 
 # Up to this many objects in one place are cheaper to compare than to take out and put back.
 _FEW = 8
 
 
-def find_crowds(states: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """A stored row for each ``step``, ``host`` and member of a crowd, the host included."""
+def may_have_crowds(states: DataFrame) -> bool:
+    """A quick look at raw states that can only err towards yes."""
+    return not states.groupBy("step", "x").count().where(f"count > {_FEW} AND x - x = 0").isEmpty()
+
+
+def find_crowds(states: DataFrame, cutoffs: DataFrame) -> DataFrame | None:
+    """A stored row for each ``step``, ``host`` and member of a crowd, or None without any."""
     placed = twins.with_leader(encounters.usable_states(states, cutoffs), ("step", "ts", *STATE))
     members = placed.where(F.col("twins") > _FEW)
-    return materialized(members.selectExpr("step", "leader AS host", "norad_cat_id"))
+    stored = materialized(members.selectExpr("step", "leader AS host", "norad_cat_id"))
+    return None if stored.isEmpty() else stored
 
 
-def may_have_crowds(states: DataFrame) -> bool:
-    """A quick look at raw states that can only err towards yes."""
-    return not states.groupBy("step", "x").count().where(f"count > {_FEW} AND x - x = 0").isEmpty()
+@dataclass(frozen=True)
+class Company:
+    """Who moves with whom: at a ``step``, a ``host``'s members with those of each ``other``.
 
+    ``links`` go both ways, and from each host to itself. A host is one of its own ``members``, and
+    an object that moves with others outside a crowd is the only one.
+    """
 
-def crowd_encounters(
-    states: DataFrame, screening: Screening, cutoffs: DataFrame, crowds: DataFrame
-) -> DataFrame:
-    """All encounters except those between two members of a crowd at its step."""
-    guests = crowds.where("norad_cat_id != host")
-    searched = states.join(guests, ["step", "norad_cat_id"], "left_anti")
-    found = encounters.encounters(searched, screening, cutoffs)
-    for side in "ab":
-        members = crowds.toDF("step", f"norad_{side}", f"member_{side}")
-        found = found.join(members, ["step", f"norad_{side}"], "left")
-        found = found.withColumn(side, F.coalesce(f"member_{side}", f"norad_{side}"))
-    return found.selectExpr(
-        "step",
-        "least(a, b) AS norad_a",
-        "greatest(a, b) AS norad_b",
-        "if(a < b, tca, tca_b) AS tca",
-        "if(a < b, tca_b, tca) AS tca_b",
-        *("miss_km", "relative_speed_kms", "co_moving"),
-    )
-
-
-def without_crowd_mates(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` whose two objects were never in one crowd."""
-    joined = crowds.groupBy("norad_cat_id").agg(F.collect_list(F.struct("step", "host")))
-    for side in "ab":
-        pairs = pairs.join(joined.toDF(f"norad_{side}", f"crowds_{side}"), f"norad_{side}", "left")
-    apart = pairs.where("arrays_overlap(crowds_a, crowds_b) IS NOT TRUE")
-    return apart.drop("crowds_a", "crowds_b")
+    members: DataFrame
+    links: DataFrame
+
+    def apart(self, pairs: DataFrame) -> DataFrame:
+        """The rows of stored ``pairs`` whose two objects never moved together."""
+        hosts = (
+            pairs.select(*PAIR)
+            .join(self.members.toDF("step", "host", "norad_a"), "norad_a")
+            .join(self.members.toDF("step", "other", "norad_b"), ["step", "norad_b"])
+            .join(self.links, ["step", "host", "other"], "semi")
+        )
+        return pairs.join(hosts.select(*PAIR), list(PAIR), "anti")
+
+    def spanning_pairs(self) -> DataFrame:
+        """Few pairs that connect the same objects as all co-moving pairs do."""
+        ends = self.links.union(self.members).where("host != other")
+        return ends.selectExpr("least(host, other)", "greatest(host, other)").toDF(*PAIR).distinct()
+
+    def partners(self, objects: DataFrame) -> DataFrame:
+        """Each leader's ``twins``, and the number of other objects that are ever its ``partners``.
+
+        A host's *circle* is everyone linked to it, so these are the union of a leader's circles.
+        """
+        homes = self.members.groupBy("norad_cat_id").agg(F.min("host").alias("home"))
+        leaders = homes.join(objects.select("norad_cat_id", "twins"), "norad_cat_id")
+        bits = unions.with_bits(leaders, "twins", "home", "twins", "norad_cat_id")
+        circle, united = F.struct("step", "host").alias("set"), F.bit_or("bits").alias("bits")
+        placed = self.members.join(bits, "norad_cat_id")
+        hosted = placed.groupBy("step", F.col("host").alias("other"), "word").agg(united)
+        linked = self.links.join(hosted, ["step", "other"])
+        circles = materialized(linked.groupBy(circle, "word").agg(united))
 
+        sizes = circles.groupBy("set").agg(unions.size().alias("size"))
+        largest_first = F.sort_array(F.collect_list(F.struct("size", "set")), asc=False)
+        own = lookup(placed.select("norad_cat_id", "twins", circle), sizes, "set")
+        lists = own.groupBy("norad_cat_id", "twins").agg(largest_first["set"].alias("sets"))
+        counted = unions.with_union_size(materialized(lists), circles)
+        return counted.selectExpr("norad_cat_id", "twins", "union_size - twins AS partners")
 
-def crowd_mates(crowds: DataFrame) -> DataFrame:
-    """Every pair that was ever in one crowd. Only an exact count of those needs them listed."""
-    one, other = (crowds.toDF("step", "host", name) for name in PAIR)
-    return one.join(other, ["step", "host"]).where("norad_a < norad_b").select(*PAIR).distinct()
+
+def search_hosts(
+    states: DataFrame, crowds: DataFrame, search: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, Company]:
+    """The rows of a ``search`` that are not ``co_moving``, and the company that the others imply.
+
+    The search gives rows per step and pair, and sees only the host of each crowd.
+    """
+    guests = crowds.where("norad_cat_id != host")
+    found = materialized(search(states.join(guests, ["step", "norad_cat_id"], "left_anti")))
+    both_ways = "stack(2, norad_a, norad_b, norad_b, norad_a) AS (host, other)"
+    links = found.where("co_moving").selectExpr("step", both_ways)
+    members = materialized(crowds.union(links.select("step", "host", "host")).distinct())
+    company = Company(members, links.union(members.where("norad_cat_id = host")))
+
+    passing = found.where("NOT co_moving")
+    for side in "ab":
+        of_side = crowds.toDF("step", f"norad_{side}", f"member_{side}")
+        passing = passing.join(of_side, ["step", f"norad_{side}"], "left")
+        passing = passing.withColumn(side, F.coalesce(f"member_{side}", f"norad_{side}"))
+    sides = {"norad_a": "least(a, b)", "norad_b": "greatest(a, b)"}
+    sides |= {"tca": "if(a < b, tca, tca_b)", "tca_b": "if(a < b, tca_b, tca)"}
+    columns = (f"{sides.get(name, name)} AS {name}" for name in found.columns)
+    return passing.selectExpr(*columns), company

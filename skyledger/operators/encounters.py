@@ -130,16 +130,13 @@ def proximity_pairs(states: DataFrame, radius_km: float = Screening().search_km)
     return _within(states, None, radius_km).selectExpr("a.step", *_PAIR_IN_JOIN, "distance_km")
 
 
-def near_passes(
+def near_steps(
     states: DataFrame, screening: Screening = Screening(), cutoffs: DataFrame | None = None
 ) -> DataFrame:
-    """The distinct pairs that come within the search radius and never move together."""
-    return (
-        _within(states, cutoffs, screening.search_km)
-        .groupBy(*map(F.expr, _PAIR_IN_JOIN))
-        .agg(F.bool_or(_is_co_moving(screening)).alias("co_moving"))
-        .where("NOT co_moving")
-        .select(*PAIR)
+    """Each step and pair within the search radius, and whether it is ``co_moving`` there."""
+    near = _within(states, cutoffs, screening.search_km)
+    return near.withColumn("co_moving", _is_co_moving(screening)).selectExpr(
+        "a.step", *_PAIR_IN_JOIN, "co_moving"
     )
 
 

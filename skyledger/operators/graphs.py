@@ -69,19 +69,22 @@ def _degrees(links: DataFrame, objects: DataFrame) -> DataFrame:
     return links.join(sizes, "other").groupBy("node").agg(F.sum("twins").alias("degree"))
 
 
-def co_moving_groups(pairs: DataFrame, objects: DataFrame) -> DataFrame:
+def co_moving_groups(
+    pairs: DataFrame, objects: DataFrame, degrees: DataFrame | None = None
+) -> DataFrame:
     """Each object that moves with another: its group, and its number of direct ``partners``.
 
     ``pairs`` are those of leaders. Twins are all partners, but one link each to their leader is
-    enough to connect them.
+    enough to connect them. Given each ``node``'s ``degree``, the pairs too need only connect.
     """
     pairs, flown = materialized(pairs.select("norad_a", "norad_b")), objects.where("flew")
     to_leader = flown.where("norad_cat_id != leader").select("leader", "norad_cat_id")
-    linked = _degrees(_both_ways(pairs, "norad_a", "norad_b"), flown)
+    if degrees is None:
+        degrees = _degrees(_both_ways(pairs, "norad_a", "norad_b"), flown)
     return (
         connected_groups(pairs.union(to_leader))
         .join(flown, "norad_cat_id")
-        .join(linked, F.expr("leader = node"), "left")
+        .join(degrees, F.expr("leader = node"), "left")
         .selectExpr(
             "norad_cat_id", "group_id", "group_size", "twins - 1 + coalesce(degree, 0) AS partners"
         )

@@ -1,21 +1,22 @@
 """Whole screenings, of supplied state vectors or of orbital elements.
 
 From elements, the result equals that of building the full ephemeris and screening its states,
-but shuffles far less: it joins coarse arcs (:mod:`skyledger.operators.arcs`), propagates the few
-candidate steps again, and refines those as any other states.
+but shuffles far less: it joins coarse arcs (:mod:`skyledger.operators.arcs`), propagates each
+object again to the few steps at which it is a candidate, and refines those as any other states.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import sgp4, utc, vectors
 from skyledger.functions.vectors import POSITION
-from skyledger.operators import crowds, encounters, twins
+from skyledger.operators import crowds, encounters, graphs, twins
 from skyledger.operators.arcs import Windows, candidates, orbit_arcs
 from skyledger.operators.encounters import MAX_CLOSING_KMS, PAIR, Screening
 from skyledger.operators.ephemeris import MAX_ELEMENT_AGE, Horizon, spread, with_eligibility
@@ -23,6 +24,9 @@ from skyledger.operators.frames import lookup, overall
 from skyledger.operators.orbit_model import ORBIT, orbit_models
 from skyledger.session import concurrently, materialized
 
+# An object's model is sent to Python once for its candidate steps among this many.
+_STEPS_PER_REQUEST = 1024
+
 
 @dataclass(frozen=True)
 class ScreeningResult:
@@ -30,15 +34,15 @@ class ScreeningResult:
 
     Each of the ``objects`` has its ``leader`` and number of ``twins``, and says whether it ever
     ``flew`` and whether it was ``skipped`` from the start or after an error. A screening
-    of elements also gives each screened object's SGP4 model. Leaders that shared one of the
-    ``crowds`` are co-moving, and have no row among the ``pairs``.
+    of elements also gives each screened object's SGP4 model. If there are crowds, co-moving
+    leaders have no row among the ``pairs``, and are known from the ``company`` instead.
     """
 
     start: Column | datetime
     pairs: DataFrame
     objects: DataFrame
     models: DataFrame | None = None
-    crowds: DataFrame | None = None
+    company: crowds.Company | None = None
 
     @property
     def approaches(self) -> DataFrame:
@@ -56,11 +60,10 @@ class ScreeningResult:
             "true AS co_moving",
             "if(flew AND norad_cat_id = leader, twins * (twins - 1) div 2, 0) AS pairs",
         )
-        pairs = self.pairs
-        if self.crowds is not None:
-            mates = crowds.crowd_mates(self.crowds).withColumn("co_moving", F.lit(True))
-            pairs = pairs.unionByName(mates, allowMissingColumns=True)
-        found = twins.with_both_sides(pairs, self.objects, "twins").selectExpr(
+        if self.company:
+            ends = self.company.partners(self.objects).selectExpr("sum(twins * partners) AS ends")
+            covered = covered.union(ends.selectExpr("NULL", "true", "ends div 2"))
+        found = twins.with_both_sides(self.pairs, self.objects, "twins").selectExpr(
             "co_moving",
             "twins_a * twins_b AS pairs",
             "if(co_moving, NULL, round(miss_km, 3)) AS miss_km",
@@ -80,40 +83,76 @@ class ScreeningResult:
         )
 
 
-def screen_states(states: DataFrame, screening: Screening = Screening()) -> ScreeningResult:
-    """Find the close approaches in a raw table of state vectors."""
+def _objects_and_crowds(states: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The tracked objects, the cutoffs that leave only their leaders, and any crowds of those."""
     objects, crowded = concurrently(
         states.sparkSession,
         lambda: encounters.tracked_objects(states),
         lambda: crowds.may_have_crowds(states),
     )
-    start, cutoffs = overall(objects, F.min("first_ts")), encounters.leaders_only(objects)
-    if not crowded:
-        found = encounters.encounters(states, screening, cutoffs)
-        return ScreeningResult(start, encounters.closest_per_pair(found), objects)
-    members = crowds.find_crowds(states, cutoffs)
-    found = crowds.crowd_encounters(states, screening, cutoffs, members)
-    pairs = crowds.without_crowd_mates(encounters.closest_per_pair(found), members)
-    return ScreeningResult(start, pairs, objects, crowds=members)
-
-
-def _with_both_states(pairs: DataFrame, models: DataFrame, micros: Column) -> DataFrame:
-    """Add the arrays ``a`` and ``b``: the states of a pair's objects at the times ``micros``."""
-    return twins.with_both_sides(pairs, models, "model").select(
-        *pairs.columns, *(sgp4.states_at(f"model_{side}", micros).alias(side) for side in "ab")
-    )
+    cutoffs = encounters.leaders_only(objects)
+    return objects, cutoffs, crowds.find_crowds(states, cutoffs) if crowded else None
 
 
-def _encounters(arcs: DataFrame, models: DataFrame, windows: Windows, orbits: int) -> DataFrame:
-    horizon = windows.horizon
-    times = F.transform("steps", lambda step: horizon.micros(step))
+def screen_states(states: DataFrame, screening: Screening = Screening()) -> ScreeningResult:
+    """Find the close approaches in a raw table of state vectors."""
+    objects, cutoffs, members = _objects_and_crowds(states)
+    start = overall(objects, F.min("first_ts"))
+    search = partial(encounters.encounters, screening=screening, cutoffs=cutoffs)
+    if members is None:
+        return ScreeningResult(start, encounters.closest_per_pair(search(states)), objects)
+    passing, company = crowds.search_hosts(states, members, search)
+    pairs = company.apart(materialized(encounters.closest_per_pair(passing)))
+    return ScreeningResult(start, pairs, objects, company=company)
+
+
+def co_moving_groups(states: DataFrame, screening: Screening = Screening()) -> DataFrame:
+    """Each object that moves with another: its group, and its number of direct partners."""
+    objects, cutoffs, members = _objects_and_crowds(states)
+    if members is None:
+        pairs = encounters.co_moving_pairs(states, screening, cutoffs)
+        return graphs.co_moving_groups(pairs, objects)
+    search = partial(encounters.encounters, screening=screening, cutoffs=cutoffs)
+    _, company = crowds.search_hosts(states, members, search)
+    degrees = company.partners(objects).selectExpr("norad_cat_id AS node", "partners AS degree")
+    return graphs.co_moving_groups(company.spanning_pairs(), objects, degrees)
+
+
+def centrality(states: DataFrame, screening: Screening = Screening()) -> DataFrame:
+    """Degree and PageRank among the pairs that come near each other but never move together."""
+    objects, cutoffs, members = _objects_and_crowds(states)
+    search = partial(encounters.near_steps, screening=screening, cutoffs=cutoffs)
+    if members is None:
+        pairs = search(states).groupBy(*PAIR).agg(F.bool_or("co_moving").alias("co_moving"))
+        return graphs.page_rank(pairs.where("NOT co_moving"), objects)
+    passing, company = crowds.search_hosts(states, members, search)
+    return graphs.page_rank(company.apart(materialized(passing.select(*PAIR).distinct())), objects)
+
+
+def _requested_states(pairs: DataFrame, models: DataFrame, horizon: Horizon) -> DataFrame:
+    """The timed ``state`` of each object at each step, once for all the ``pairs`` that need it."""
+    requests = (
+        pairs.select(F.explode(F.array(*PAIR)).alias("norad_cat_id"), "step")
+        .groupBy("norad_cat_id", F.expr(f"step div {_STEPS_PER_REQUEST}"))
+        .agg(F.collect_set("step").alias("steps"))
+    )
+    states = sgp4.states_at("model", F.transform("steps", lambda step: horizon.micros(step)))
     ts = F.timestamp_micros(horizon.micros(F.col("step")))
-    states = (
-        _with_both_states(candidates(arcs, windows, orbits), models, times)
-        .selectExpr(*PAIR, "inline(arrays_zip(steps, a, b)) AS (step, a, b)")
-        .withColumns({side: F.col(side).withField("ts", ts) for side in "ab"})
+    return (
+        requests.join(models, "norad_cat_id")
+        .withColumn("states", states)
+        .selectExpr("norad_cat_id", "inline(arrays_zip(steps, states)) AS (step, state)")
+        .withColumn("state", F.col("state").withField("ts", ts))
     )
-    return encounters.refine(states, windows.screening)
+
+
+def _encounters(arcs: DataFrame, models: DataFrame, windows: Windows, orbits: int) -> DataFrame:
+    steps = candidates(arcs, windows, orbits).select(*PAIR, F.explode("steps").alias("step"))
+    pairs = materialized(steps)
+    states = materialized(_requested_states(pairs, models, windows.horizon))
+    for side, column in zip("ab", PAIR, strict=True):
+        pairs = pairs.join(states.toDF(column, "step", side), [column, "step"])
+    return encounters.refine(pairs, windows.screening)
 
 
 def screen(
@@ -175,7 +214,8 @@ def verify_approaches(
     times = F.sequence(first, first + 2 * seconds * 1_000_000, F.lit(1_000_000))
     offsets = ", ".join(f"b.{axis} - a.{axis} AS {axis}" for axis in POSITION)
     legs = (
-        _with_both_states(approaches.select(*claim), models, times)
+        twins.with_both_sides(approaches.select(*claim), models, "model")
+        .withColumns({side: sgp4.states_at(f"model_{side}", times) for side in "ab"})
         .selectExpr(*claim, f"zip_with(a, b, (a, b) -> struct({offsets})) AS path")
         .selectExpr(
             *claim,

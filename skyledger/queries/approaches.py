@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import elements, encounters, graphs, reports
+from skyledger.operators import elements, encounters, reports, screening
 from skyledger.operators.screening import screen_states
 from skyledger.queries.objects import LATEST_CATALOGUE_SQL, latest_catalogue
 from skyledger.sources import tables
@@ -166,10 +166,7 @@ FROM ({NAMED_CLOSE_APPROACHES_SQL}) GROUP BY owner_1, owner_2
 
 def co_moving_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Co-moving pairs joined up into whole docked complexes and satellite trains."""
-    states = tables.state_vectors(spark, folder)
-    objects = encounters.tracked_objects(states)
-    pairs = encounters.co_moving_pairs(states, cutoffs=encounters.leaders_only(objects))
-    return graphs.co_moving_groups(pairs, objects)
+    return screening.co_moving_groups(tables.state_vectors(spark, folder))
 
 
 CO_MOVING_GROUPS_SQL = f"""
@@ -190,7 +187,4 @@ FROM reachable GROUP BY node
 
 def conjunction_centrality(spark: SparkSession, folder: str) -> DataFrame:
     """Objects ranked by PageRank in the network of near passes: what to watch or remove first."""
-    states = tables.state_vectors(spark, folder)
-    objects = encounters.tracked_objects(states)
-    pairs = encounters.near_passes(states, cutoffs=encounters.leaders_only(objects))
-    return graphs.page_rank(pairs, objects)
+    return screening.centrality(tables.state_vectors(spark, folder))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,7 +15,7 @@ from skyledger.streaming.commits import into_warehouse
 
 _PAIRS = "screened_pairs"
 _FAILURES = "failed_objects"
-_CROWDS = "crowd_members"
+_MEMBERS, _LINKS = "crowd_members", "crowd_links"
 
 
 def maintain_close_approaches(
@@ -32,12 +34,15 @@ def maintain_close_approaches(
             failures = both.groupBy("norad_cat_id").agg(F.min("cutoff").alias("cutoff"))
         draft.replace(_FAILURES, failures)
 
-        if crowds.may_have_crowds(batch):
-            members = crowds.find_crowds(batch, draft[_FAILURES])
-            draft.append(_CROWDS, members)
-            found = crowds.crowd_encounters(batch, screening, draft[_FAILURES], members)
+        cutoffs = draft[_FAILURES]
+        search = partial(encounters.encounters, screening=screening, cutoffs=cutoffs)
+        members = crowds.find_crowds(batch, cutoffs) if crowds.may_have_crowds(batch) else None
+        if members is None:
+            found = search(batch)
         else:
-            found = encounters.encounters(batch, screening, draft[_FAILURES])
+            found, company = crowds.search_hosts(batch, members, search)
+            draft.append(_MEMBERS, company.members)
+            draft.append(_LINKS, company.links)
         draft.append(_PAIRS, encounters.closest_per_pair(found))
 
     return into_warehouse(states, warehouse, "close_approaches", apply)
@@ -47,6 +52,6 @@ def current_approaches(warehouse: Warehouse) -> DataFrame:
     """The approaches found so far, without the pairs that have since proved to be co-moving."""
     stored = warehouse.current()
     pairs = encounters.closest_per_pair(stored[_PAIRS])
-    if _CROWDS in stored:
-        pairs = crowds.without_crowd_mates(pairs, stored[_CROWDS])
+    if _MEMBERS in stored:
+        pairs = crowds.Company(stored[_MEMBERS], stored[_LINKS]).apart(pairs)
     return encounters.close_approaches(pairs)

@@ -15,6 +15,7 @@ from skyledger.operators.ephemeris import Horizon, with_eligibility
 from skyledger.operators.orbit_model import orbit_models
 from skyledger.plans import conjunctions
 from skyledger.queries import propagation
+from skyledger.session import materialized
 from skyledger.sources import tables
 from tests.brute_force import Orbits, screen_all_pairs
 from tests.builders import START, at, element, element_table, state, state_table
@@ -92,6 +93,20 @@ def test_short_windows_and_split_cells_lose_no_pair(spark, monkeypatch, size):
     assert_same_approaches(records(result.approaches), expected)
 
 
+def test_each_state_is_propagated_once_for_all_pairs_that_need_it(spark, monkeypatch):
+    stored = []
+
+    def watched(rows, *options):
+        stored.append(materialized(rows, *options))
+        return stored[-1]
+
+    monkeypatch.setattr(screening, "materialized", watched)
+    screen(spark, [element(n, inclination=float(n)) for n in range(1, 41)], 0.01, threshold_km=25)
+    *_, pairs, states, _ = stored
+    assert pairs.columns == [*PAIR, "step"]
+    assert 10 * len(values(states, "norad_cat_id", "step")) < pairs.count()
+
+
 @pytest.mark.parametrize(("step_s", "size"), [(20.0, 36), (240.0, 3)])
 def test_an_arc_covers_every_moment_of_every_step(spark, step_s, size):
     sets = element_table(spark, crowded_sky(seed=1))
