@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import names, queries, schemas, session
+from skyledger.functions import utc
 from skyledger.operators.differences import TOLERANCE
 from skyledger.operators.encounters import Screening
-from skyledger.operators.frames import newest_time
 from skyledger.operators.manoeuvres import Thresholds
 from skyledger.operators.quality import MIN_CATALOGUE_ROWS
 from skyledger.plans import (
     archive,
     build,
     change_feed,
+    change_log,
     checks,
     compaction,
     comparison,
@@ -29,9 +30,11 @@ from skyledger.plans import (
     export,
     ingest,
     refresh,
+    releases,
     retention,
 )
 from skyledger.sources.lake import Lake
+from skyledger.sources.locations import Usage, total_usage
 from skyledger.sources.payload_files import read_payload_files
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.jobs import DAILY_JOBS, STREAM_JOBS
@@ -44,6 +47,11 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(args.rows, truncate=False)
 
 
+def _say_left_behind(unused: Usage) -> None:
+    if unused.files:
+        print(f"left behind: {unused.bytes} bytes in {unused.files} files, which 'unused' lists")
+
+
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if args.responses is None:
         return None
@@ -72,6 +80,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> bool:
     )
     result = refresh.refresh(spark, args.data, _responses(spark, args), settings, args.full_refresh)
     print(f"version {result.version.number} is {'' if result.published else 'NOT '}published")
+    _say_left_behind(result.left_behind)
     return result.downloads_failed or not result.published
 
 
@@ -97,6 +106,14 @@ def _import(spark: SparkSession, args: Namespace) -> bool:
     return not faulty.isEmpty()
 
 
+def _import_file(spark: SparkSession, args: Namespace) -> bool:
+    """Take in one plain JSON or CSV file of any size as a download, parsing it in many tasks."""
+    download = args.source, args.group, args.fetched_at
+    verdict = archive.import_plain_file(args.file, Lake(spark, args.data), *download)
+    _deliver(verdict, args)
+    return verdict.first().result != "written"
+
+
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Parse a data folder's raw archive again into another folder, and list what is rejected."""
     _deliver(archive.replay(Lake(spark, args.data), Lake(spark, args.destination)), args)
@@ -135,6 +152,37 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     original = Warehouse(spark, args.warehouse).current()
     copy = compaction.compact(spark, args.warehouse, args.destination)
     _deliver(compaction.compare_copies(original, copy), args)
+    _say_left_behind(Warehouse(spark, args.destination).left_behind(keep=1))
+
+
+def _compact_snapshots(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a data folder's old days, which stay open to late downloads."""
+    lake = Lake(spark, args.data)
+    _deliver(compaction.compact_snapshots(lake, args.age_days).orderBy(1, 2), args)
+    for store in lake.snapshots.values():
+        _say_left_behind(total_usage(store.location, store.superseded()))
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Bring a warehouse up to date with a data folder's snapshots, late ones included."""
+    limits = _from_options(Thresholds, args)
+    version = refresh.reconcile(spark, args.data, args.warehouse, args.today, limits)
+    print(f"the warehouse is at version {version.number}")
+    _say_left_behind(Warehouse(spark, args.warehouse).left_behind(keep=1))
+
+
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Release each day of a data folder that has news, the newest with the published warehouse."""
+    lake = Lake(spark, args.data)
+    days = {day for store in lake.snapshots.values() for day in store.last_batches()}
+    for day in releases.publish(lake, args.releases, days, lake.published.current()):
+        print(f"released {day}")
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Fill a data folder from releases, so that 'refresh' can carry on there."""
+    origin = releases.restore(args.releases, Lake(spark, args.data), args.full_refresh)
+    print(f"restored the warehouse of {origin.day}" if origin else "restored all snapshots")
 
 
 def _compare(spark: SparkSession, args: Namespace) -> bool:
@@ -147,10 +195,9 @@ def _compare(spark: SparkSession, args: Namespace) -> bool:
 
 def _changes(spark: SparkSession, args: Namespace) -> None:
     """Advance element sets and manoeuvres by a data folder's new snapshots; list what changed."""
-    store, warehouse = Lake(spark, args.data).elements, Warehouse(spark, args.warehouse)
-    done, run = warehouse.current().state.get("run", 0), store.last_batch()
-    new = store.read().where(F.col("batch").between(done + 1, run))
-    change_feed.advance(warehouse, run, new, _from_options(Thresholds, args))
+    warehouse = Warehouse(spark, args.warehouse)
+    done = warehouse.current().state.get("run", 0)
+    change_feed.follow(warehouse, Lake(spark, args.data), _from_options(Thresholds, args))
     if args.fold:
         change_feed.fold(warehouse)
     _deliver(change_feed.feed(warehouse.current()).where(F.col("run") > done), args)
@@ -159,19 +206,27 @@ def _changes(spark: SparkSession, args: Namespace) -> None:
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Refresh a warehouse day by day, retiring the versions that this leaves behind."""
     lake = Lake(spark, args.data)
-    snapshots = lake.elements.read(), lake.catalogue.read()
-    last = args.today or newest_time(snapshots[0]).date()
+    lake.require_days_from(date.min)
+    stores, path = lake.snapshots.values(), args.warehouse
+    stored = [day for store in stores for day in store.last_batches()]
+    last = args.today or max(stored, default=utc.UNIX_EPOCH.date())
     days = [last - timedelta(days=back) for back in range(args.days)]
-    # One batch of the store may span many days, so progress has to go by the time of download.
-    by_time = (rows.drop("batch") for rows in snapshots)
-    retention.refresh_daily(args.warehouse, *by_time, days, args.keep, args.min_catalogue_rows)
-    _deliver(retention.run_log(Warehouse(spark, args.warehouse)).orderBy("version"), args)
+    snapshots = (store.read() for store in stores)
+    runs = retention.refresh_daily(path, *snapshots, days, args.keep, args.min_catalogue_rows)
+    _deliver(retention.run_log(Warehouse(spark, path)).orderBy("version"), args)
+    print(f"freed {sum(run.bytes_freed for run in runs)} bytes")
+    _say_left_behind(Warehouse(spark, path).left_behind(args.keep))
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of a warehouse that only its older versions need."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders(args.keep):
-        print(folder)
+    """List what only older versions of a warehouse need, or all that a data folder has outgrown."""
+    lake = Lake(spark, args.folder)
+    for warehouse in (Warehouse(spark, args.folder), lake.warehouse, lake.published):
+        for folder in warehouse.unused_folders(args.keep):
+            print(folder)
+    for store in lake.snapshots.values():
+        for folder in store.superseded():
+            print((store.location / folder).path)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -187,7 +242,9 @@ def _feed(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer Spark SQL over a warehouse's tables."""
-    _deliver(Warehouse(spark, args.warehouse).current().sql(args.statement), args)
+    version = Warehouse(spark, args.warehouse).current()
+    change_log.register(version)
+    _deliver(version.sql(args.statement), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -221,9 +278,15 @@ _ARGUMENTS = {
     "data": dict(help="data folder with the archive, the snapshots and the warehouses"),
     "tables": dict(help="folder of input tables, each stored as NAME.parquet"),
     "warehouse": dict(help="warehouse folder"),
+    "folder": dict(help="warehouse folder or data folder"),
+    "releases": dict(help="folder of daily releases"),
     "old": dict(help="warehouse folder to compare with"),
     "new": dict(help="warehouse folder to compare"),
     "files": dict(help="folder with one gzip file per download"),
+    "file": dict(help="uncompressed payload"),
+    "source": dict(choices=ingest.PARSERS, help="gp for elements, satcat for the catalogue"),
+    "group": dict(help="name of the element group or of the catalogue volume"),
+    "fetched_at": dict(type=_utc_time, help="time of the download"),
     "destination": dict(help="folder to write to"),
     "responses": dict(help="Parquet table of captured responses"),
     "elements": dict(help="Parquet table of element snapshots"),
@@ -252,6 +315,7 @@ _ARGUMENTS = {
     "--allow-warnings": dict(action="store_true", help="let checks of severity 'warn' fail"),
     "--keep": _number(2, "number of newest versions that must stay readable"),
     "--days": _number(5, "number of days to refresh, ending with the newest"),
+    "--age-days": _number(7, "number of days before the newest that are left as they are"),
     "--fold": dict(action="store_true", help="also rewrite the tables with all changes so far"),
     "--tolerance": _number(TOLERANCE, "difference under which two doubles are equal"),
     "--lateness": _number(0.0, "hours past midnight to wait before a day is closed"),
@@ -269,6 +333,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], bool | None], Sequence[str]]
     _ingest: ("data", "responses", "--gzip-files", *_SHOWN),
     _adopt: ("data", "elements", "catalogue"),
     _import: ("files", "data", *_SHOWN),
+    _import_file: ("file", "source", "group", "fetched_at", "data", *_SHOWN),
     _replay: ("data", "destination", *_SHOWN),
     _check: ("data", *_CHECKED, *_SHOWN),
     _stream: ("job", "data", "warehouse", "--every", "--lateness", "--keep"),
@@ -279,7 +344,11 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], bool | None], Sequence[str]]
     _compare: ("old", "new", "--tolerance", *_SHOWN),
     _changes: ("data", "warehouse", "--fold", *_options_of(Thresholds), *_SHOWN),
     _daily: ("data", "warehouse", "--days", "--today", "--keep", "--min-catalogue-rows", *_SHOWN),
-    _unused: ("warehouse", "--keep"),
+    _reconcile: ("data", "warehouse", "--today", *_options_of(Thresholds)),
+    _release: ("data", "releases"),
+    _restore: ("releases", "data", "--full-refresh"),
+    _compact_snapshots: ("data", "--age-days", *_SHOWN),
+    _unused: ("folder", "--keep"),
     _export: ("warehouse", "destination"),
     _feed: ("warehouse", "destination"),
     _sql: ("warehouse", "statement", *_SHOWN),
@@ -301,7 +370,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, arguments in _COMMANDS.items():
         command = commands.add_parser(
-            run.__name__.lstrip("_"),
+            run.__name__.lstrip("_").replace("_", "-"),
             help=run.__doc__,
             description=run.__doc__,
             epilog=_query_list() if run is _query else None,

@@ -78,18 +78,42 @@ def catalogue_changes(daily: DataFrame, stored: DataFrame | None = None) -> Data
     )
 
 
-def object_history(changes: DataFrame) -> DataFrame:
-    """The change log as a type 2 dimension: versions valid over ``[valid_from, valid_to)``."""
+def _versions(changes: DataFrame, first_number: Column) -> DataFrame:
     in_order = Window.partitionBy("norad_cat_id").orderBy("snapshot_date")
+    number = F.first(first_number).over(in_order) + F.row_number().over(in_order) - 1
     return changes.select(
         "norad_cat_id",
-        F.row_number().over(in_order).cast("long").alias("version"),
+        number.cast("long").alias("version"),
         *TRACKED,
         F.col("snapshot_date").alias("valid_from"),
         F.lead("snapshot_date").over(in_order).alias("valid_to"),
     ).withColumn("is_current", F.isnull("valid_to"))
 
 
+def object_history(changes: DataFrame) -> DataFrame:
+    """The change log as a type 2 dimension: versions valid over ``[valid_from, valid_to)``."""
+    return _versions(changes, F.lit(1))
+
+
+def affected_versions(history: DataFrame, changes: DataFrame, since: date) -> DataFrame:
+    """The stored versions that may alter if the log from the day ``since`` on becomes ``changes``.
+
+    Those are the ones that reach that day, of the objects that have or had a change from then on.
+    """
+    reaching = history.where(F.col("is_current") | (F.col("valid_to") >= since))
+    changed = changes.select("norad_cat_id", F.lit(True).alias("changes")).distinct()
+    had_change = ~F.col("is_current") | (F.col("valid_from") >= since)
+    marked = reaching.join(changed, "norad_cat_id", "left")
+    return marked.where(F.col("changes") | had_change).drop("changes")
+
+
+def continued_history(affected: DataFrame, changes: DataFrame, since: date) -> DataFrame:
+    """What takes the place of the ``affected`` versions. Each object counts on from its last."""
+    last = affected.where(F.col("valid_from") < since)
+    both = last.withColumnRenamed("valid_from", "snapshot_date").unionByName(changes, True)
+    return _versions(both, F.coalesce("version", F.lit(1)))
+
+
 def history_from_snapshots(snapshots: DataFrame, today: Column | date | None = None) -> DataFrame:
     """The type 2 history of all complete days."""
     return object_history(catalogue_changes(daily_catalogue(snapshots, today)))

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.frames import labelled_union
+
 # Doubles closer than this are the same value, computed in another order.
 TOLERANCE = 2e-11
 
@@ -40,6 +42,30 @@ def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     )
 
 
+def turnover(states: Sequence[DataFrame]) -> DataFrame:
+    """For each ``run`` from 1, the ``row_count`` of its state and the rows it added and removed.
+
+    Whole rows are compared, so a changed one counts as both. All states meet in a single shuffle.
+    """
+    stacked = labelled_union("_run", dict(enumerate(states, start=1)))
+    held = stacked.groupBy(states[0].columns).agg(F.expr("bit_or(shiftleft(1L, _run)) AS runs"))
+    figures = (
+        f"""struct({run} AS run, count_if(getbit(runs, {run}) = 1) AS row_count,
+            count_if(getbit(runs, {run}) > getbit(runs, {run - 1})) AS rows_added,
+            count_if(getbit(runs, {run}) < getbit(runs, {run - 1})) AS rows_removed)"""
+        for run in range(1, len(states) + 1)
+    )
+    return held.selectExpr(f"array({', '.join(figures)}) AS figures").select(F.inline("figures"))
+
+
+def with_copies(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each distinct row of either table, with how often it is ``in_original`` and ``in_copy``."""
+    both = labelled_union("_is_copy", {False: original, True: copy})
+    return both.groupBy(original.columns).agg(
+        F.expr("count_if(NOT _is_copy) AS in_original"), F.expr("count_if(_is_copy) AS in_copy")
+    )
+
+
 def column_differences(
     old: DataFrame, new: DataFrame, key: Sequence[str], tolerance: float = TOLERANCE
 ) -> DataFrame:

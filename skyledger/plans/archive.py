@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import union_all
-from skyledger.plans.ingest import PARSERS, store_judged
+from skyledger.plans.ingest import PARSERS, log_results, store_parsed
 from skyledger.session import concurrently, materialized
+from skyledger.sources import chunks
+from skyledger.sources.chunks import CHUNK_BYTES
 from skyledger.sources.download_log import days_of
 from skyledger.sources.lake import Lake
-from skyledger.sources.payload_files import read_payload_files
+from skyledger.sources.payload_files import read_chunks, read_plain_file
 from skyledger.sources.responses import (
     DOWNLOAD,
     PAYLOAD_FILES,
-    dealt_for_parsing,
+    as_single_chunks,
     rejections,
     usable_payloads,
 )
@@ -26,56 +29,86 @@ def archive_payloads(responses: DataFrame, lake: Lake) -> None:
     """Keep the exact bytes of every usable response, whether or not it parses."""
 
     def keep(source: str) -> None:
-        lake.archives[source].append(usable_payloads(responses, source))
+        lake.archives[source].append(as_single_chunks(usable_payloads(responses, source)))
 
     concurrently(lake.spark, *(partial(keep, source) for source in lake.archives))
 
 
 def manifest(lake: Lake) -> DataFrame:
-    """The checksum, size and file of every archived payload, from the stored bytes."""
-    return union_all(
+    """The checksum, size and first file of every archived payload, from the stored bytes.
+
+    A payload in several chunks has the checksum that was taken while it was unpacked, if it was.
+    """
+    stored = union_all(
         archive.read().selectExpr(
-            *DOWNLOAD,
-            "snapshot_date",
-            "sha2(content, 256) AS sha256",
-            "bigint(octet_length(content)) AS bytes",
+            *(*DOWNLOAD, "snapshot_date", "chunk_no"),
+            "if(chunk_no = 0, sha2(content, 256), sha256) AS sha256",
+            "octet_length(content) AS bytes",
             "input_file_name() AS location",
         )
         for archive in lake.archives.values()
     )
+    return stored.groupBy(*DOWNLOAD, "snapshot_date").agg(
+        F.max_by("sha256", "chunk_no").alias("sha256"),
+        F.sum("bytes").alias("bytes"),
+        F.min_by("location", "chunk_no").alias("location"),
+    )
 
 
-def _import_source(path: str, source: str, lake: Lake) -> DataFrame:
-    files = dealt_for_parsing(read_payload_files(lake.spark, path, source))
-    result = (
-        F.when(F.isnull("content") | F.isnull("fetched_at"), "unreadable")
-        .when(F.isnotnull("rejection"), "rejected")
-        .otherwise("written")
-    )
-    judged = materialized(PARSERS[source].parse(files).withColumn("result", result), PAYLOAD_FILES)
-    readable = judged.where("result != 'unreadable'").withColumn("reason", F.col("rejection"))
-    days, store = days_of(readable, "fetched_at"), lake.snapshots[source]
-    store_judged(readable, source, lake, days)
+def _take_in(payloads: DataFrame, source: str, lake: Lake) -> DataFrame:
+    """Parse, archive, store and log payloads in chunks. Gives each one's verdict and its rows."""
+    unparsed = payloads.select(*DOWNLOAD, "chunk_no", "content")
+    pieces = materialized(chunks.parse(unparsed, PARSERS[source].FORMAT), PAYLOAD_FILES)
+    days, store = days_of(pieces, "fetched_at"), lake.snapshots[source]
+    result = "if(rejection IS NULL, 'written', 'rejected') AS result"
+    judged = pieces.where("piece = 0").selectExpr(*DOWNLOAD, result, "rejection", "position")
+    store_parsed(payloads, pieces, source, lake, days)
+    log_results(judged.withColumn("reason", F.col("rejection")), source, lake, days)
     stored = store.read(days).selectExpr(f"{store.name} AS name", "snapshot_at AS fetched_at")
-    return judged.selectExpr(
-        *DOWNLOAD,
-        "result",
-        "sha2(content, 256) AS sha256",
-        "bigint(octet_length(content)) AS bytes",
-        "url AS file",
-    ).join(stored.groupBy(stored.columns).count(), stored.columns, "left")
+    counts = stored.groupBy(stored.columns).agg(F.count("*").alias("row_count"))
+    return judged.join(counts, stored.columns, "left").fillna(0, "row_count")
+
+
+def import_plain_file(
+    path: str,
+    lake: Lake,
+    source: str,
+    name: str,
+    fetched_at: datetime,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """Take in one JSON or CSV file of any size as a download. It is read and parsed by many tasks.
+
+    Gives one row: its ``result``, and its ``row_count`` or its ``rejection`` and that ``position``.
+    """
+    download = {"source": source, "name": name, "fetched_at": fetched_at, "url": path}
+    columns = {column: F.lit(value) for column, value in download.items()}
+    payload = read_plain_file(lake.spark, path, chunk_bytes).withColumns(columns)
+    return _take_in(payload.selectExpr("*", "string(NULL) AS sha256"), source, lake)
+
+
+def _import_source(path: str, source: str, lake: Lake, chunk_bytes: int) -> DataFrame:
+    unpacked = materialized(read_chunks(lake.spark, path, source, chunk_bytes), PAYLOAD_FILES)
+    files = unpacked.where("is_last").select(*DOWNLOAD, "url", "sha256", "bytes")
+    is_readable = F.isnotnull("sha256") & F.isnotnull("fetched_at")
+    # The same download may lie in two subfolders, and is then taken from the first.
+    chosen = files.where(is_readable).groupBy(*DOWNLOAD).agg(F.min("url").alias("url"))
+    judged = _take_in(unpacked.join(materialized(chosen), "url", "semi"), source, lake)
+    others = files.where(~is_readable).selectExpr("*", "'unreadable' AS result", "0L AS row_count")
+    return files.where(is_readable).join(judged, list(DOWNLOAD)).unionByName(others, True)
 
 
-def import_files(path: str, lake: Lake) -> DataFrame:
+def import_files(path: str, lake: Lake, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Take over a folder of one gzip file per download, which is only read, and report per file.
 
-    A file is ``unreadable`` if it is damaged or its path has no time, ``rejected`` if its payload
-    does not parse, and else ``written``. Rejected payloads are archived too. Every catalogue is
-    taken, however many a day has. A second import adds only files that are new or were repaired.
+    A file is ``unreadable`` if it is empty or damaged or its path has no time, ``rejected`` if its
+    payload does not parse, and else ``written``. Rejected payloads are archived too. A payload of
+    any size is checked, archived and parsed in chunks. Every catalogue is taken, however many a day
+    has. A second import adds only files that are new or were repaired.
     """
-    imports = (partial(_import_source, path, source, lake) for source in PARSERS)
+    imports = (partial(_import_source, path, source, lake, chunk_bytes) for source in PARSERS)
     return union_all(concurrently(lake.spark, *imports)).selectExpr(
-        *DOWNLOAD, "result", "sha256", "bytes", "coalesce(count, 0) AS row_count", "file"
+        *DOWNLOAD, "result", "sha256", "bytes", "row_count", "url AS file"
     )
 
 
@@ -86,8 +119,9 @@ def replay(archived: Lake, rebuilt: Lake) -> DataFrame:
     """
 
     def parse_again(source: str) -> DataFrame:
-        parser, payloads = PARSERS[source], archived.archives[source].read()
-        parsed = materialized(parser.parse(payloads).drop("content"), PAYLOAD_FILES)
+        parser = PARSERS[source]
+        payloads = archived.archives[source].read().select(*DOWNLOAD, "chunk_no", "content")
+        parsed = materialized(chunks.parse(payloads, parser.FORMAT), PAYLOAD_FILES)
         rebuilt.snapshots[source].append(parser.records(parsed))
         entries = rejections(parsed).withColumn("result", F.lit("rejected"))
         rebuilt.ingest_logs[source].append(entries.hint("rebalance"))

@@ -9,59 +9,62 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from skyledger import names
-from skyledger.functions import utc
 from skyledger.operators import decay, objects
 from skyledger.operators.catalogue import object_history
 from skyledger.operators.encounters import named_approaches
 from skyledger.operators.frames import labelled_union
 from skyledger.operators.manoeuvres import Thresholds
-from skyledger.plans import incremental
+from skyledger.plans import incremental, progress
+from skyledger.plans.compaction import gather_small_folders
 from skyledger.session import concurrently
-from skyledger.sources.warehouse import Draft
+from skyledger.sources.lake import Lake
+from skyledger.sources.responses import CATALOGUE, ELEMENTS
+from skyledger.sources.warehouse import Draft, Version
 
 
-def _take_new(draft: Draft, source: str, snapshots: DataFrame) -> tuple[DataFrame, Row]:
-    """The snapshots past the source's mark, with their first and last day; moves the mark.
+def needed_days(version: Version, lake: Lake, today: date | None = None) -> dict[str, list[date]]:
+    """Per source, the stored days that the next load has to read, found from folder names alone.
 
-    A snapshot store numbers its batches as they arrive, so a mark on that number also catches
-    downloads that land late. Other inputs only offer the download time.
+    Those are the days with new batches, and all catalogues from the first day that is to be redone.
     """
-    if "batch" in snapshots.columns:
-        key, position = f"{source}.batch", F.col("batch")
-        new = snapshots.where(position > draft.state[key]) if key in draft.state else snapshots
-    else:
-        key, position = f"{source}.snapshot_at", F.unix_micros("snapshot_at")
-        mark = utc.from_micros(draft.state[key]) if key in draft.state else None
-        new = incremental.newer_than(snapshots, mark)
-    extent = new.agg(
-        F.max(position).alias("mark"),
-        utc.day_of(F.min("snapshot_at")).alias("first_day"),
-        utc.day_of(F.max("snapshot_at")).alias("last_day"),
-    ).first()
-    if extent.mark is not None:
-        draft.state[key] = extent.mark
-    return new, extent
+    if not all(map(version.is_intact, names.LOADED)):
+        version = Version(version.root)
+    stored = {source: store.last_batches() for source, store in lake.snapshots.items()}
+    days = {name: progress.unread_days(version.state, name, stored[name]) for name in stored}
+    open_days = (incremental.first_open_day(version, table) for table in incremental.DAILY_TABLES)
+    first = min([*days[CATALOGUE], *open_days, today or max(stored[CATALOGUE], default=date.max)])
+    lake.require_days_from(first)
+    return days | {CATALOGUE: sorted(day for day in stored[CATALOGUE] if day >= first)}
+
+
+def unread(version: Version, lake: Lake, today: date | None = None) -> tuple[DataFrame, DataFrame]:
+    """As much of a data folder's element and catalogue snapshots as the next load needs."""
+    days = needed_days(version, lake, today)
+    return lake.elements.read(days[ELEMENTS]), lake.catalogue.read(days[CATALOGUE])
 
 
 def _load_elements(draft: Draft, snapshots: DataFrame) -> None:
-    new, extent = _take_new(draft, "elements", snapshots)
-    if extent.first_day or names.ELEMENT_SETS not in draft:
+    new, days = progress.take_new(draft.state, ELEMENTS, snapshots)
+    if days or names.ELEMENT_SETS not in draft:
         incremental.upsert_element_sets(draft, new)
 
 
 def _load_catalogue(draft: Draft, snapshots: DataFrame, today: date | None) -> None:
-    new, extent = _take_new(draft, "catalogue", snapshots)
-    newest = date.fromisoformat(draft.state.get("catalogue.last_day", "1970-01-01"))
-    newest = max(newest, extent.last_day or newest)
+    new, days = progress.take_new(draft.state, CATALOGUE, snapshots)
+    newest = max([date.fromisoformat(draft.state.get("catalogue.last_day", "1970-01-01")), *days])
     draft.state["catalogue.last_day"] = newest.isoformat()
     today = today or newest
-    incremental.reopen_days(draft, min(extent.first_day or today, today))
-    steps = [partial(incremental.append_days, draft, snapshots, today)]
-    if extent.first_day or names.LATEST_CATALOGUE not in draft:
+
+    def close_days() -> None:
+        incremental.reopen_days(draft, min([today, *days]))
+        incremental.append_days(draft, snapshots, today)
+        gather_small_folders(draft, incremental.DAILY_TABLES)
+
+    steps = [close_days]
+    if days or names.LATEST_CATALOGUE not in draft:
         steps.append(partial(incremental.upsert_latest_catalogue, draft, new))
     concurrently(draft.root.spark, *steps)
 

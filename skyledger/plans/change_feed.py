@@ -1,22 +1,27 @@
 """Element sets and manoeuvres that advance by changed rows only, with a feed of those changes.
 
-Each table is stored as a base and an append-only log of whole changed rows. The log is both the
-update and the feed, so the two cannot disagree, and a run writes nothing but what it changed.
+Each table has a log (:mod:`skyledger.plans.change_log`). The folder that a run adds to it also
+joins the feed, so the two cannot disagree, and a run writes its changes only once.
 """
 
 from __future__ import annotations
 
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import names
 from skyledger.operators import elements
-from skyledger.operators.differences import row_changes
-from skyledger.operators.frames import lookup, newest_per_key, union_all
+from skyledger.operators.frames import lookup, union_all
 from skyledger.operators.manoeuvres import Thresholds, orbit_changes, revised_changes
+from skyledger.plans import change_log, progress
+from skyledger.plans.change_log import current_rows
+from skyledger.plans.compaction import gather_small_folders
 from skyledger.session import materialized
+from skyledger.sources.lake import Lake
+from skyledger.sources.responses import ELEMENTS
 from skyledger.sources.warehouse import Draft, Version, Warehouse
 
 _KEY = list(elements.KEY)
@@ -28,47 +33,37 @@ _SHOWN = {
 }
 
 
-def _base(table: str) -> str:
-    return f"{table}_base"
-
-
-def _log(table: str) -> str:
-    return f"{table}_log"
-
-
-def current_rows(version: Version, table: str) -> DataFrame:
-    """The element sets or the manoeuvres as they are after the version's last run."""
-    changes = version[_log(table)].where(F.col("run") > version.state["folded"])
-    alive = newest_per_key(changes, _KEY, "run").where("action != 'deleted'").drop("run", "action")
-    return alive.unionByName(version[_base(table)].join(changes, _KEY, "anti"))
+def _feed(table: str) -> str:
+    return f"{table}_feed"
 
 
 def feed(version: Version) -> DataFrame:
     """Every row that a run inserted, updated or deleted, in either table."""
+    shared = ("run", "table_name", *_KEY, "action")
     logs = (
-        version[_log(name)].select("run", F.lit(name).alias("table_name"), *_KEY, "action", *shown)
+        version[_feed(name)].withColumn("table_name", F.lit(name)).select(*shared, *shown)
         for name, shown in _SHOWN.items()
     )
     return union_all(logs, fill_missing=True)
 
 
 def _start(draft: Draft, snapshots: DataFrame, limits: Thresholds) -> None:
-    sets = _base(names.ELEMENT_SETS)
     # In order of epoch, Parquet's statistics let later runs skip the old sets.
-    draft.replace(sets, elements.element_sets(snapshots).sortWithinPartitions("epoch"))
-    draft.replace(_base(names.ORBIT_CHANGES), orbit_changes(draft[sets], limits))
+    sets = elements.element_sets(snapshots).sortWithinPartitions("epoch")
+    draft.replace(names.ELEMENT_SETS, sets)
+    draft.replace(names.ORBIT_CHANGES, orbit_changes(draft[names.ELEMENT_SETS], limits))
     for table in _SHOWN:
-        logged = draft[_base(table)].withColumns({"action": F.lit(""), "run": F.lit(0)})
-        draft.define(_log(table), logged.schema, [])
-    draft.state.update(folded=draft.state["run"], thresholds=asdict(limits))
+        draft.define(_feed(table), change_log.no_changes(draft[table]).schema, [])
+        change_log.open_log(draft, table)
+    draft.state["thresholds"] = asdict(limits)
 
 
 def _record(draft: Draft, table: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Append to a table's log how some of its rows changed, and read that back."""
-    earlier = Version(draft.root, tables=dict(draft.tables))
-    changes = row_changes(before, after, _KEY).withColumn("run", F.lit(draft.state["run"]))
-    draft.append(_log(table), changes.select(draft[_log(table)].columns))
-    return draft.written_since(earlier, _log(table))
+    """Add to a table's log and feed how some of its rows changed, and read that back."""
+    folder, name = change_log.record(draft, table, before, after, draft.state["run"]), _feed(table)
+    written = draft.read(name, [folder])
+    draft.define(name, written.schema, [*draft.folders(name), folder])
+    return written
 
 
 def _advance_sets(draft: Draft, snapshots: DataFrame) -> DataFrame:
@@ -90,6 +85,17 @@ def _advance_manoeuvres(draft: Draft, outdated: DataFrame) -> None:
     _record(draft, names.ORBIT_CHANGES, before, revised_changes(before, sets, outdated, limits))
 
 
+def _run(draft: Draft, run: int, snapshots: DataFrame, limits: Thresholds) -> None:
+    is_first, draft.state["run"] = "run" not in draft.state, run
+    if is_first:
+        _start(draft, snapshots, limits)
+        return
+    _advance_manoeuvres(draft, _advance_sets(draft, snapshots))
+    for table in _SHOWN:
+        change_log.fold(draft, table)
+    gather_small_folders(draft, draft)
+
+
 def advance(
     warehouse: Warehouse, run: int, snapshots: DataFrame, limits: Thresholds = Thresholds()
 ) -> None:
@@ -100,18 +106,24 @@ def advance(
     """
     with warehouse.transaction() as draft:
         last = draft.state.get("run")
-        if last is not None and run <= last:
-            return
-        draft.state["run"] = run
-        if last is None:
-            _start(draft, snapshots, limits)
-        else:
-            _advance_manoeuvres(draft, _advance_sets(draft, snapshots))
+        if last is None or run > last:
+            _run(draft, run, snapshots, limits)
+
+
+def follow(warehouse: Warehouse, lake: Lake, limits: Thresholds = Thresholds()) -> None:
+    """Take in, as the next run, whatever has landed in a data folder since the last one."""
+    with warehouse.transaction() as draft:
+        last = draft.state.get("run", 0)
+        days = progress.unread_days(draft.state, ELEMENTS, lake.elements.last_batches())
+        if not last:
+            lake.require_days_from(date.min)
+        if days or not last:
+            new, _ = progress.take_new(draft.state, ELEMENTS, lake.elements.read(days))
+            _run(draft, last + 1, new, limits)
 
 
 def fold(warehouse: Warehouse) -> None:
-    """Rewrite the bases with all changes so far, which keeps reading fast. The feed stays whole."""
+    """Rewrite the bases with all changes now, without waiting for more. The feed stays whole."""
     with warehouse.transaction() as draft:
         for table in _SHOWN:
-            draft.replace(_base(table), current_rows(draft, table).sortWithinPartitions("epoch"))
-        draft.state["folded"] = draft.state["run"]
+            change_log.fold(draft, table, share=0)

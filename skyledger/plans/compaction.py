@@ -1,79 +1,127 @@
-"""Compact copies of a warehouse: the same tables in few sorted files."""
+"""The same tables in few sorted files: as a copy of a warehouse, or tidied where they are."""
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from itertools import chain
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import small_table, union_all
 from skyledger.session import concurrently
+from skyledger.sources.lake import Lake
+from skyledger.sources.locations import FILE_BYTES, total_usage
 from skyledger.sources.warehouse import Draft, Version, Warehouse
 
-FILE_BYTES = 128 * 2**20
+# A table may spread the rows for one file over so many folders, beside its newest.
+_SMALL_FOLDERS = 2
 
 
-def _pieces(source: Version, name: str, file_bytes: int) -> list[list[str]]:
-    """A table's folders as they are copied: each large one alone, and the small ones together."""
-    small = [f for f in source.folders(name) if (source.root / f).usage()[1] < file_bytes]
-    large = [[folder] for folder in source.folders(name) if folder not in small]
-    return [*large, small] if small else large
+def _bundles(source: Version, folders: list[str], file_bytes: int) -> list[list[str]]:
+    """Each large folder alone, and the small ones together until they fill a file."""
+    bundles, small, size = [], [], 0
+    for folder in folders:
+        if (used := (source.root / folder).usage().bytes) >= file_bytes:
+            bundles.append([folder])
+            continue
+        if not small or size >= file_bytes:
+            bundles.append(small := [])
+            size = 0
+        small.append(folder)
+        size += used
+    return bundles
 
 
-def _rewrite(source: Version, copy: Draft, name: str, piece: list[str], file_bytes: int) -> str:
-    files, sizes = zip(*((source.root / folder).usage() for folder in piece), strict=True)
-    needed = max(min(sum(files), math.ceil(sum(sizes) / file_bytes)), 1)
+def _in_few_files(source: Version, name: str, folders: list[str], file_bytes: int) -> DataFrame:
+    used, rows = total_usage(source.root, folders), source.read(name, folders)
+    needed = max(min(used.files, math.ceil(used.bytes / file_bytes)), 1)
     # Tables lead with their keys. Ranges of those split even a single object's rows evenly,
     # compress well, and let readers skip files.
-    rows = source[name] if piece == source.all_folders(name) else source.read(name, piece)
     order = rows.columns[:4]
-    ranges = rows.repartitionByRange(needed, *order).sortWithinPartitions(*order)
-    return copy.new_folder(name, ranges, in_place_of=piece[0] if len(piece) == 1 else "")
+    return rows.repartitionByRange(needed, *order).sortWithinPartitions(*order)
 
 
-def compact(
-    spark: SparkSession,
-    source: str,
-    destination: str,
-    file_bytes: int = FILE_BYTES,
-    fold_patches: bool = True,
+def gather_small_folders(draft: Draft, tables: Iterable[str], file_bytes: int = FILE_BYTES) -> None:
+    """Merge what runs have added in bits, so that a table's files follow its size and not its age.
+
+    The newest folder stays apart, because the next run is the most likely to rewrite that.
+    """
+
+    def merged(name: str, bundle: list[str]) -> list[str]:
+        if len(bundle) <= _SMALL_FOLDERS:
+            return bundle
+        return draft.write(name, _in_few_files(draft, name, bundle, file_bytes))
+
+    def gather(name: str) -> None:
+        *older, newest = draft.folders(name)
+        steps = (partial(merged, name, bundle) for bundle in _bundles(draft, older, file_bytes))
+        folders = chain(*concurrently(draft.root.spark, *steps))
+        draft.define(name, draft[name].schema, [*folders, newest])
+
+    crowded = (name for name in tables if len(draft.folders(name)) > _SMALL_FOLDERS + 1)
+    concurrently(draft.root.spark, *(partial(gather, name) for name in crowded))
+
+
+def copy_version(
+    original: Version, target: Warehouse, state: Mapping[str, Any], file_bytes: int = FILE_BYTES
 ) -> Version:
-    """Copy every table of a warehouse, as a version that replaces the destination's tables.
+    """Copy all tables, each large folder alone and the small ones together, with a ``state``.
 
-    Folders never change, so those that the destination already has a copy of are not copied again.
-    Publishing after each refresh therefore costs what the refresh wrote, not the whole history,
-    as long as it does not ``fold_patches`` into their tables, which rewrites those.
+    Folders never change, so those that the target already has a copy of are not copied again.
+    Publishing after each refresh therefore costs what the refresh wrote, not the whole history.
     """
-    original, target = Warehouse(spark, source).current(), Warehouse(spark, destination)
-    if not original:
-        raise LookupError(f"nothing is published in {source}")
     earlier, copies = target.current().state.get("copies", {}), {}
     copy = target.draft(from_scratch=True)
 
     def copy_piece(name: str, piece: list[str]) -> str:
-        key = hashlib.sha256(" ".join(piece).encode()).hexdigest()
-        at_hand = key in earlier and (target.root / earlier[key]).exists()
-        copies[key] = earlier[key] if at_hand else _rewrite(original, copy, name, piece, file_bytes)
+        key = hashlib.sha256(" ".join([name, *piece]).encode()).hexdigest()
+        if key in earlier and (target.root / earlier[key]).exists():
+            copies[key] = earlier[key]
+        else:
+            (copies[key],) = copy.write(name, _in_few_files(original, name, piece, file_bytes))
         return copies[key]
 
     def copy_table(name: str) -> None:
-        patches = original.patches(name)
-        folded = [original.all_folders(name)] if patches and fold_patches else None
-        pieces = folded or _pieces(original, name, file_bytes)
-        folders = concurrently(spark, *(partial(copy_piece, name, piece) for piece in pieces))
-        copy.define(name, original[name].schema, folders)
-        if patches and not folded:
-            copy.patch(name, original.read(name, patches), original.tables[name]["key"])
-
-    concurrently(spark, *(partial(copy_table, name) for name in original))
-    copy.state.update(original.state, copies=copies)
+        pieces = _bundles(original, original.folders(name), file_bytes)
+        steps = (partial(copy_piece, name, piece) for piece in pieces)
+        copy.define(name, original[name].schema, concurrently(target.spark, *steps))
+
+    concurrently(target.spark, *(partial(copy_table, name) for name in original))
+    copy.state.update(state, copies=copies)
     return copy.commit()
 
 
+def compact(
+    spark: SparkSession, source: str, destination: str, file_bytes: int = FILE_BYTES
+) -> Version:
+    """Copy every table of a warehouse, as a version that replaces the destination's tables.
+
+    The files of an earlier copy are no longer read, but stay: see ``Warehouse.left_behind``.
+    """
+    if not (original := Warehouse(spark, source).current()):
+        raise LookupError(f"nothing is published in {source}")
+    return copy_version(original, Warehouse(spark, destination), original.state, file_bytes)
+
+
+def compact_snapshots(lake: Lake, age_days: int = 7, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Merge the files of a data folder's old days; give each day's files before and after."""
+
+    def of_source(source: str) -> list[tuple]:
+        store = lake.snapshots[source]
+        before, old = store.usage(), set(store.compact(age_days, file_bytes))
+        after = before | store.usage(old)
+        return [(source, day, day in old, before[day].files, after[day].files) for day in before]
+
+    days = concurrently(lake.spark, *(partial(of_source, source) for source in lake.snapshots))
+    counts = "compacted boolean, files_before long, files_after long"
+    return small_table(lake.spark, chain(*days), f"source string, snapshot_date date, {counts}")
+
+
 def _fingerprints(table: DataFrame) -> DataFrame:
     """A 96-bit checksum of each row. Hashes skip nulls, so where those are is hashed as well."""
     parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in table.columns)

@@ -6,6 +6,7 @@ caller commits it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime, time
@@ -19,11 +20,16 @@ from skyledger.functions import utc
 from skyledger.operators import catalogue, elements
 from skyledger.operators.manoeuvres import Thresholds, orbit_changes, revised_changes
 from skyledger.operators.population import COUNTED_COLUMNS, orbit_population
+from skyledger.plans import change_log
+from skyledger.plans.compaction import gather_small_folders
 from skyledger.session import concurrently, materialized
 from skyledger.sources.warehouse import Draft, Version
 
 _BEFORE_ANY_SNAPSHOT = "1900-01-01"
-_UNGATHERED_WEEKS = 8
+
+# Days share a folder of element sets until they have about this many rows.
+_FOLDER_ROWS = 10_000_000
+_UNGATHERED_FOLDERS = 8
 
 # The source sends a set until it has a newer one, so those seen this lately are likely to return.
 _RECENT, _RECENT_FOR = "recent", utc.DAY
@@ -56,6 +62,8 @@ def from_day(snapshots: DataFrame, day: date) -> DataFrame:
 
 def through_day(snapshots: DataFrame, day: date) -> DataFrame:
     """The rows downloaded on or before a UTC day."""
+    if "snapshot_date" in snapshots.columns:
+        return snapshots.where(F.col("snapshot_date") <= day)
     return snapshots.where(F.col("snapshot_at") < datetime.combine(day + utc.DAY, time(), UTC))
 
 
@@ -64,19 +72,18 @@ def _epoch_week() -> Column:
     return F.least(F.greatest(utc.period_number("epoch", utc.WEEK), F.lit(-730)), F.lit(6835))
 
 
-def _patch_settled_sets(draft: Draft, snapshots: DataFrame, weeks: list[int]) -> DataFrame:
-    """Merge the snapshots of settled sets into the table's patch, and return all the others."""
+def _folders_to_merge(draft: Draft, snapshots: DataFrame) -> list[str]:
+    """The newest folder of element sets, and any other that holds a set of the snapshots."""
     table, key = names.ELEMENT_SETS, list(elements.KEY)
-    if not (folders := draft.parts(table, weeks)):
-        return snapshots
-    returned = materialized(draft.read(table, folders).select(*key).join(snapshots, key, "semi"))
-    if not (weeks := returned.agg(F.collect_set(_epoch_week())).first()[0]):
-        return snapshots
-    settled = draft.read(table, draft.parts(table, weeks)).join(returned, key, "semi")
-    stored = draft.read(table, draft.patches(table)).unionByName(settled)
-    patch = elements.merged_element_sets(stored, snapshots.join(returned, key, "semi"))
-    draft.patch(table, patch, key)
-    return snapshots.join(returned, key, "anti")
+    newest = draft.folders(table)[-1:]
+    others = snapshots.select(*key).join(draft.read(table, newest), key, "anti")
+    # Nearly all of those are new, and so Parquet's statistics rule out nearly all stored files.
+    oldest, weeks = others.agg(F.unix_micros(F.min("epoch")), F.collect_set(_epoch_week())).first()
+    if not weeks:
+        return newest
+    in_reach = (F.col("epoch") >= F.timestamp_micros(F.lit(oldest))) & _epoch_week().isin(weeks)
+    holding = draft.folders_with(table, lambda sets: sets.where(in_reach).join(others, key, "semi"))
+    return [*holding, *newest]
 
 
 def _note_uncompared(draft: Draft, written: DataFrame, snapshots: DataFrame) -> None:
@@ -90,31 +97,35 @@ def _note_uncompared(draft: Draft, written: DataFrame, snapshots: DataFrame) ->
 
 
 def upsert_element_sets(draft: Draft, snapshots: DataFrame) -> None:
-    """Merge snapshots into the element sets, writing about as many sets as the last day had.
+    """Merge snapshots into the element sets by rewriting the folders that hold any of their sets.
 
-    Sets that were seen in the last day form one part, which is rewritten. The others are *settled*
-    in folders by week of epoch, which never are: one that is sent again goes to the table's patch.
+    Sets lie in folders by the day on which they were last seen. Those of the last day form the
+    newest folder, which is usually the only one rewritten, so the table stays plain at little cost.
     """
     table, before = names.ELEMENT_SETS, Version(draft.root, tables=dict(draft.tables))
-    extent = snapshots.agg(F.collect_set(_epoch_week()), F.unix_micros(F.max("snapshot_at")))
-    weeks, newest = extent.first()
-    is_recent = F.col("last_seen_at") >= utc.from_micros(newest or 0) - _RECENT_FOR
-    part = F.when(is_recent, _RECENT).otherwise(_epoch_week().cast("string"))
-
-    def gathered(sets: DataFrame) -> DataFrame:
-        # Every task writes a file for each of its weeks, so many weeks are first brought together.
-        if len(weeks) <= _UNGATHERED_WEEKS:
-            return sets
-        return sets.withColumn("week", part).hint("rebalance", "week").drop("week")
-
-    if table not in draft:
-        draft.replace(table, gathered(elements.element_sets(snapshots)), part)
-    elif weeks:
-        rest = _patch_settled_sets(draft, snapshots, weeks)
-        recent = draft.take_part(table, _RECENT)
-        draft.append(table, gathered(elements.merged_element_sets(recent, rest)), part)
-        if names.ORBIT_CHANGES in draft:
-            _note_uncompared(draft, draft.written_since(before, table), snapshots)
+    seen = snapshots.selectExpr("snapshot_at AS time", "true AS is_new")
+    folders, sets = [], elements.element_sets(snapshots)
+    if table in draft:
+        stored = draft.read(table, folders := _folders_to_merge(draft, snapshots))
+        seen = seen.union(stored.selectExpr("last_seen_at", "false"))
+        sets = elements.merged_element_sets(stored, snapshots)
+    ends = (F.coalesce(F.unix_micros(end("time")), F.lit(0)) for end in (F.min, F.max))
+    rows, new, *ends = seen.agg(F.count("*"), F.count_if("is_new"), *ends).first()
+    if table in draft and not new:
+        return
+
+    first, last = map(utc.from_micros, ends)
+    days = (last - first).days + 1
+    together = math.ceil(days * _FOLDER_ROWS / max(rows, 1))
+    period = F.floor(utc.elapsed(F.lit(first), "last_seen_at", utc.DAY) / together).cast("string")
+    part = F.when(F.col("last_seen_at") >= last - _RECENT_FOR, _RECENT).otherwise(period)
+    if days > together * _UNGATHERED_FOLDERS:
+        # Every task writes a file for each of its folders, so many are first brought together.
+        sets = sets.withColumn("folder", part).hint("rebalance", "folder").drop("folder")
+    draft.rewrite(table, folders, sets, part)
+    if names.ORBIT_CHANGES in draft:
+        _note_uncompared(draft, draft.written_since(before, table), snapshots)
+    gather_small_folders(draft, [table])
 
 
 def has_orbit_changes(draft: Draft, limits: Thresholds) -> bool:
@@ -143,9 +154,9 @@ def upsert_latest_catalogue(draft: Draft, snapshots: DataFrame) -> None:
     draft.replace(names.LATEST_CATALOGUE, latest)
 
 
-def first_open_day(draft: Draft, table: str) -> date:
+def first_open_day(version: Version, table: str) -> date:
     """The first day that a daily table lacks. Its own last day would only be that of a last row."""
-    return date.fromisoformat(draft.state.get(f"{table}.open_from", _BEFORE_ANY_SNAPSHOT))
+    return date.fromisoformat(version.state.get(f"{table}.open_from", _BEFORE_ANY_SNAPSHOT))
 
 
 def _daily_rows(draft: Draft, table: str, daily: DataFrame) -> DataFrame:
@@ -186,9 +197,11 @@ def append_orbit_population(draft: Draft, snapshots: DataFrame, today: date) ->
 
 def reopen_days(draft: Draft, first: date, tables: Sequence[str] = DAILY_TABLES) -> None:
     """Take the days from ``first`` on out of daily tables, so the next append redoes them."""
+    stays = F.col("snapshot_date") < first
     for table in tables:
         if first < first_open_day(draft, table):
-            draft.replace(table, draft[table].where(F.col("snapshot_date") < first))
+            if folders := draft.folders_with(table, lambda rows: rows.where(~stays)):
+                draft.rewrite(table, folders, draft.read(table, folders).where(stays))
             draft.state[f"{table}.open_from"] = first.isoformat()
 
 
@@ -204,3 +217,21 @@ def update_history(
         reopen_days(draft, late_since)
     append_catalogue_changes(draft, snapshots, today)
     draft.replace(names.HISTORY, catalogue.object_history(draft[names.CATALOGUE_CHANGES]))
+
+
+def merge_history(draft: Draft, since: date) -> None:
+    """Close and open single versions of the history, after the change log's days from ``since``.
+
+    Only the versions that differ are written, to a log; read it by ``change_log.current_rows``.
+    """
+    table, changes = names.HISTORY, draft[names.CATALOGUE_CHANGES]
+    if not change_log.has_table(draft, table):
+        draft.replace(table, catalogue.object_history(changes))
+        change_log.open_log(draft, table)
+        return
+    stored = change_log.current_rows(draft, table)
+    new = changes.where(F.col("snapshot_date") >= since)
+    before = materialized(catalogue.affected_versions(stored, new, since))
+    run = draft.state[f"{table}.run"] = draft.state.get(f"{table}.run", 0) + 1
+    change_log.record(draft, table, before, catalogue.continued_history(before, new, since), run)
+    change_log.fold(draft, table)

@@ -25,6 +25,7 @@ from skyledger.sources.responses import (
     DOWNLOAD,
     ELEMENTS,
     PAYLOAD_FILES,
+    as_single_chunks,
     classify,
     distinct_responses,
 )
@@ -82,14 +83,26 @@ def _judged(responses: DataFrame, source: str, lake: Lake, days: Sequence[date])
     return materialized(PARSERS[source].parse(payloads).withColumn("result", result), PAYLOAD_FILES)
 
 
-def store_judged(judged: DataFrame, source: str, lake: Lake, days: Sequence[date]) -> None:
-    """Archive parsed responses, store their rows and log them, each as its ``result`` says."""
-    rows = PARSERS[source].records(judged.where("result = 'written'"))
+def store_parsed(
+    chunks: DataFrame, pieces: DataFrame, source: str, lake: Lake, days: Sequence[date]
+) -> None:
+    """Archive the ``chunks`` of payloads, and store the rows of the accepted parsed ``pieces``."""
     concurrently(
         lake.spark,
-        lambda: lake.archives[source].append(judged.where(_ARCHIVED), days),
-        lambda: lake.snapshots[source].append(rows, days),
+        lambda: lake.archives[source].append(chunks, days),
+        lambda: lake.snapshots[source].append(PARSERS[source].records(pieces), days),
     )
+
+
+def store_judged(judged: DataFrame, source: str, lake: Lake, days: Sequence[date]) -> None:
+    """Archive parsed responses, store their rows and log them, each as its ``result`` says."""
+    archived = as_single_chunks(judged.where(_ARCHIVED))
+    store_parsed(archived, judged.where("result = 'written'"), source, lake, days)
+    log_results(judged, source, lake, days)
+
+
+def log_results(judged: DataFrame, source: str, lake: Lake, days: Sequence[date]) -> None:
+    """Enter what became of each response in the source's log."""
     entries = judged.selectExpr(
         *DOWNLOAD,
         "result",

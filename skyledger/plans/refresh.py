@@ -1,4 +1,4 @@
-"""The whole jobs: the periodic refresh of a data folder, and the rebuild of a warehouse."""
+"""The whole jobs: refreshing a data folder, and reconciling or rebuilding a warehouse."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ from skyledger.plans.conjunctions import screen_warehouse
 from skyledger.session import concurrently, materialized, scratch_space
 from skyledger.sources import tables
 from skyledger.sources.lake import Lake
+from skyledger.sources.locations import Usage
 from skyledger.sources.warehouse import Draft, Version, Warehouse
 
 
@@ -42,17 +43,20 @@ class Settings:
 
 @dataclass(frozen=True)
 class Refreshed:
-    """The warehouse as built, whether it passed and is published, and whether downloads failed."""
+    """The warehouse as built, whether it passed and is published, and whether downloads failed.
+
+    ``left_behind`` is what only older versions still take up, in the warehouse and its copy.
+    """
 
     version: Version
     published: bool
     downloads_failed: bool
+    left_behind: Usage
 
 
 def _advance(lake: Lake, settings: Settings, full_refresh: bool) -> Version:
-    elements, catalogue = lake.elements.read(), lake.catalogue.read()
     draft = lake.warehouse.draft(from_scratch=full_refresh)
-    changed = build.load(draft, elements, catalogue, settings.today)
+    changed = build.load(draft, *build.unread(draft, lake, settings.today), settings.today)
     complete = all(map(draft.is_intact, (*names.TABLES, names.APPROACHES, names.CHECK_RESULTS)))
     if complete and not changed and draft.state.get("settings") == repr(settings):
         return lake.warehouse.current()
@@ -90,8 +94,27 @@ def refresh(
         version = _advance(lake, settings, full_refresh)
     passed = checks.all_passed(version[names.CHECK_RESULTS], settings.allow_warnings)
     if passed and lake.published.current().state.get("build") != version.state["build"]:
-        compact(spark, lake.warehouse.root.path, lake.published.root.path, fold_patches=False)
-    return Refreshed(version, passed, any(run.failed for run in ingested))
+        compact(spark, lake.warehouse.root.path, lake.published.root.path)
+    unused = zip(lake.warehouse.left_behind(1), lake.published.left_behind(1), strict=True)
+    return Refreshed(version, passed, any(run.failed for run in ingested), Usage(*map(sum, unused)))
+
+
+def reconcile(
+    spark: SparkSession,
+    folder: str,
+    warehouse: str,
+    today: date | None = None,
+    limits: Thresholds = Thresholds(),
+) -> Version:
+    """Take in every download of a data folder that a warehouse lacks, however late it landed.
+
+    Days that were already recorded are redone from the first that got one, and the dependent tables
+    follow. All eleven then equal a rebuild and change in one commit. Without news there is none.
+    """
+    lake, target = Lake(spark, folder), Warehouse(spark, warehouse)
+    with scratch_space(spark), target.transaction() as draft:
+        build.advance(draft, *build.unread(draft, lake, today), today, limits)
+    return target.current()
 
 
 def build_from_tables(spark: SparkSession, snapshots: str, warehouse: str) -> Draft:

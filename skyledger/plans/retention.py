@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import quality
 from skyledger.plans import build
+from skyledger.plans.compaction import gather_small_folders
 from skyledger.plans.incremental import through_day
 from skyledger.sources.warehouse import Warehouse
 
@@ -19,10 +20,11 @@ _RUN_LOG = "run_log"
 
 @dataclass(frozen=True)
 class Retired:
-    """What a run gave back, and how many data files are left that no kept version needs."""
+    """What a run gave back, and what is left although no kept version needs it."""
 
     run_date: date
     unused_files: int
+    unused_bytes: int
     bytes_freed: int
 
 
@@ -42,6 +44,7 @@ def _log_run(warehouse: Warehouse, today: date, figures: DataFrame) -> None:
             run = F.lit(today).alias("run_date"), F.lit(number).alias("version")
             log.append(_RUN_LOG, figures.select(*run, "*"))
             log.state["version"] = number
+            gather_small_folders(log, [_RUN_LOG])
 
 
 def refresh_daily(
@@ -54,6 +57,7 @@ def refresh_daily(
 ) -> list[Retired]:
     """Refresh the warehouse at ``path`` for each of the ``days`` that it has not gone past.
 
+    Given the rows of a snapshot store, each run also takes in what has landed for earlier days.
     A run commits a version whatever its checks say, logs them, and only then retires all but the
     ``keep`` newest versions, so a stop at any point leaves those whole. Only what this call wrote
     is removed: the files of earlier jobs are counted as unused and left to their owner.
@@ -67,5 +71,5 @@ def refresh_daily(
             draft.state["run_date"] = today.isoformat()
         _log_run(warehouse, today, quality.snapshot_figures(*seen, min_catalogue_rows))
         freed = warehouse.retire(keep)
-        runs.append(Retired(today, warehouse.unused_files(keep), freed))
+        runs.append(Retired(today, *warehouse.left_behind(keep), freed))
     return runs

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
-from skyledger.operators.frames import overall
-from skyledger.plans import archive, ingest
-from skyledger.session import work_folder
-from skyledger.sources import catalogue_csv, element_json, responses, tables
+from skyledger.operators.differences import with_copies
+from skyledger.operators.frames import labelled_union, overall
+from skyledger.plans import archive, compaction, ingest
+from skyledger.session import materialized, work_folder
+from skyledger.sources import catalogue_csv, chunks, element_json, responses, tables
 from skyledger.sources.lake import Lake
-from skyledger.sources.responses import CATALOGUE, DOWNLOAD, ELEMENTS
+from skyledger.sources.responses import CATALOGUE, DOWNLOAD, ELEMENTS, PAYLOAD_FILES
 
 
 def _payloads(spark: SparkSession, folder: str, source: str) -> DataFrame:
@@ -57,6 +58,25 @@ def parse_catalogue_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue_csv.records(catalogue_csv.parse(_payloads(spark, folder, CATALOGUE)))
 
 
+def _parsed_in_chunks(payloads: DataFrame, kind: chunks.Format, chunk_bytes: int) -> DataFrame:
+    cut = chunks.cut(payloads.select(*DOWNLOAD, "content"), chunk_bytes)
+    return chunks.parse(materialized(cut, PAYLOAD_FILES), kind)
+
+
+def parse_element_chunks(spark: SparkSession, folder: str, chunk_bytes: int = 1 << 15) -> DataFrame:
+    """The same records as from whole element payloads, with large arrays spread over many tasks."""
+    payloads = _payloads(spark, folder, ELEMENTS)
+    return element_json.records(_parsed_in_chunks(payloads, element_json.FORMAT, chunk_bytes))
+
+
+def parse_catalogue_chunks(
+    spark: SparkSession, folder: str, chunk_bytes: int = 1 << 15
+) -> DataFrame:
+    """The same records as from whole catalogues, with large ones spread over many tasks."""
+    payloads = _payloads(spark, folder, CATALOGUE)
+    return catalogue_csv.records(_parsed_in_chunks(payloads, catalogue_csv.FORMAT, chunk_bytes))
+
+
 def payload_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Every payload that parsing rejects, with the reason and its first bad record."""
     of_elements = element_json.parse(_payloads(spark, folder, ELEMENTS))
@@ -117,3 +137,38 @@ FROM (
 )
 GROUP BY ALL
 """
+
+
+def compact_snapshot_store(spark: SparkSession, folder: str, age_days: int = 7) -> DataFrame:
+    """Store each download apart, merge old days' files, and check each day against the input."""
+    snapshots = tables.element_snapshots(spark, folder), tables.catalogue_snapshots(spark, folder)
+    lake, reports = _new_lake(spark), {}
+    lake.add_snapshots(*snapshots, singly=True)
+    files = compaction.compact_snapshots(lake, age_days)
+    lake.add_snapshots(*snapshots)
+    for (source, store), given in zip(lake.snapshots.items(), snapshots, strict=True):
+        given = given.withColumn("snapshot_date", utc.day_of("snapshot_at"))
+        download = F.struct(*(name for name in (store.name, store.time) if name in given.columns))
+        reports[source] = (
+            with_copies(given, store.read().select(given.columns))
+            .groupBy("snapshot_date")
+            .agg(
+                F.count_distinct(F.when(F.col("in_copy") > 0, download)).alias("downloads"),
+                F.expr("sum(in_copy) AS row_count"),
+                F.expr("sum(abs(in_copy - in_original)) AS rows_differing"),
+            )
+        )
+    rows = labelled_union("source", reports)
+    return files.join(rows, ["source", "snapshot_date"], "full").select(
+        *("source", "snapshot_date", "compacted", "downloads", "row_count", "rows_differing"),
+        *("files_before", "files_after"),
+    )
+
+
+# All but the numbers of files, which depend on how the work is cut up.
+COMPACTED_DAYS_SQL = f"""
+SELECT source, snapshot_date,
+       max(snapshot_date) OVER (PARTITION BY source) - snapshot_date > 7 AS compacted,
+       count(*) AS downloads, sum(row_count)::BIGINT AS row_count, 0 AS rows_differing
+FROM ({STORED_DOWNLOADS_SQL}) GROUP BY source, snapshot_date
+"""

@@ -1,4 +1,4 @@
-"""From one warehouse version to the next: what changed, and what can be given back."""
+"""From one warehouse version to the next: what changes, is given back, and is released."""
 
 from __future__ import annotations
 
@@ -11,18 +11,27 @@ from pyspark.sql import functions as F
 
 from skyledger import names
 from skyledger.functions import utc
-from skyledger.operators.differences import TOLERANCE
+from skyledger.operators import tracking
+from skyledger.operators.differences import TOLERANCE, turnover
 from skyledger.operators.frames import labelled_union, newest_time, small_table
-from skyledger.plans import build, change_feed, comparison, retention
+from skyledger.plans import build, change_feed, comparison, refresh, releases, retention
 from skyledger.plans.incremental import newer_than, through_day
 from skyledger.queries.manoeuvres import ORBIT_CHANGES_SQL
+from skyledger.queries.objects import TODAY_SQL
 from skyledger.queries.orbits import ELEMENT_SETS_SQL
-from skyledger.session import concurrently, work_folder
+from skyledger.queries.warehouses import TABLES_SQL
+from skyledger.session import concurrently, materialized, work_folder
 from skyledger.sources import run_reports, tables
+from skyledger.sources.lake import Lake
 from skyledger.sources.warehouse import Warehouse
 
 _FEED_RUNS = 4
 
+# How many days before the newest catalogue the runs and the released warehouses lie.
+_RECONCILED_DAYS_AGO, _RELEASED_DAYS_AGO = (15, 14, 7, 0), (14, 7)
+
+_TABLES = names.LOADED + names.DERIVED
+
 
 def element_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every element set and manoeuvre that each of the last four daily runs changed."""
@@ -77,7 +86,8 @@ def retire_warehouse_versions(spark: SparkSession, folder: str, keep: int = 2) -
     path, last = work_folder(spark, "warehouse"), newest_time(snapshots[0]).date()
     days = [last - timedelta(days=back) for back in range(5)]
     runs = map(astuple, retention.refresh_daily(path, *snapshots, days, keep))
-    retired = small_table(spark, runs, "run_date date, unused_files long, bytes_freed long")
+    columns = "run_date date, unused_files long, unused_bytes long, bytes_freed long"
+    retired = small_table(spark, runs, columns)
 
     warehouse = Warehouse(spark, path)
     sizes = {number: build.table_sizes(warehouse.version(number)) for number in warehouse.numbers()}
@@ -115,3 +125,96 @@ def compare_warehouses(
     verdict = small_table(spark, [(result.equal,)], "equal boolean")
     run_reports.deliver("warehouse comparison", verdict, report_to)
     return result.report
+
+
+def reconcile_late_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Store downloads as they landed, late ones too, and count what each of four runs changed."""
+    snapshots = tables.element_snapshots(spark, folder), tables.catalogue_snapshots(spark, folder)
+    lake, files = Lake(spark, work_folder(spark, "lake")), tables.snapshot_files(spark, folder)
+    last, versions = newest_time(snapshots[1]).date(), []
+    days = [last - timedelta(days=back) for back in _RECONCILED_DAYS_AGO]
+    runs_missed = sum((F.col("landed_on") > day).cast("int") for day in days[:-1])
+    offered = [
+        (rows, materialized(tracking.landings(rows, files, source)))
+        for source, rows in zip(lake.snapshots, snapshots, strict=True)
+    ]
+    for run, today in enumerate(days):
+        due = ((rows, landed.where(runs_missed == run)) for rows, landed in offered)
+        lake.add_snapshots(*(rows.join(landed, "snapshot_at", "semi") for rows, landed in due))
+        versions.append(refresh.reconcile(spark, lake.root.path, lake.warehouse.root.path, today))
+    changes = {name: turnover([version[name] for version in versions]) for name in _TABLES}
+    return labelled_union("table_name", changes).selectExpr("run", "* EXCEPT (run)")
+
+
+def _landed_sql(source: str, back: int) -> str:
+    return f"""
+    FROM {source}_snapshots AS given
+    WHERE {back} = 0 OR (FROM clock) >= (coalesce(
+        (SELECT min(landed_at) FROM snapshot_files AS files
+         WHERE files.source = '{source}' AND files.snapshot_at = given.snapshot_at),
+        snapshot_at) AT TIME ZONE 'UTC')::DATE
+    """
+
+
+def _turnover_sql(name: str) -> str:
+    states = ", ".join(
+        f"""run{run} AS MATERIALIZED (
+            WITH clock AS (SELECT {TODAY_SQL} - {back}), elements AS ({_landed_sql("gp", back)}),
+            catalogue AS ({_landed_sql("satcat", back)})
+            FROM (WITH gp_snapshots AS (FROM elements), satcat_snapshots AS (FROM catalogue)
+                  FROM ({TABLES_SQL[name].replace(TODAY_SQL, "(FROM clock)")})))"""
+        for run, back in enumerate(_RECONCILED_DAYS_AGO, start=1)
+    )
+    runs = " UNION ALL ".join(
+        f"""SELECT {run} AS run, '{name}' AS table_name,
+            (SELECT count(*) FROM run{run}) AS row_count,
+            (SELECT count(*) FROM (FROM run{run} EXCEPT FROM run{run - 1})) AS rows_added,
+            (SELECT count(*) FROM (FROM run{run - 1} EXCEPT FROM run{run})) AS rows_removed"""
+        for run in range(1, len(_RECONCILED_DAYS_AGO) + 1)
+    )
+    return f"(WITH {states}, run0 AS (FROM run1 WHERE false) {runs})"
+
+
+TABLE_TURNOVER_SQL = " UNION ALL ".join(map(_turnover_sql, _TABLES))
+
+
+def restore_from_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """Release every day, carry on from the releases in two empty folders, and size up both."""
+    snapshots = tables.element_snapshots(spark, folder), tables.catalogue_snapshots(spark, folder)
+    lake, released = Lake(spark, work_folder(spark, "lake")), work_folder(spark, "releases")
+    lake.add_snapshots(*snapshots)
+    stores, last = lake.snapshots.values(), newest_time(snapshots[1]).date()
+    days = {day for store in stores for day in store.last_batches()}
+    for today in (last - timedelta(days=back) for back in _RELEASED_DAYS_AGO):
+        so_far = {today, *(day for day in days if day < today)}
+        with lake.warehouse.transaction() as draft:
+            build.advance(draft, *(store.read(so_far) for store in stores), today)
+        releases.publish(lake, released, so_far, draft)
+    releases.publish(lake, released, days)
+
+    def carried_on(full: bool) -> DataFrame:
+        copy = Lake(spark, work_folder(spark, "lake"))
+        releases.restore(released, copy, full)
+        version = refresh.reconcile(spark, copy.root.path, copy.warehouse.root.path, last)
+        bronze = {f"bronze_{source}": store.read() for source, store in copy.snapshots.items()}
+        return build.table_sizes({**version, **bronze}).drop("objects")
+
+    continued, rebuilt = concurrently(spark, partial(carried_on, False), partial(carried_on, True))
+    return labelled_union("mode", {"continue": continued, "full": rebuilt})
+
+
+RESTORED_SIZES_SQL = " UNION ALL ".join(
+    f"SELECT '{mode}' AS mode, '{name}' AS table_name, count(*) AS row_count FROM ({table})"
+    for mode in ("continue", "full")
+    for name, table in (
+        *((name, TABLES_SQL[name]) for name in _TABLES),
+        *(
+            (
+                f"bronze_{source}",
+                f"""FROM {source}_snapshots WHERE '{mode}' = 'full' OR
+                (snapshot_at AT TIME ZONE 'UTC')::DATE >= {TODAY_SQL} - {_RELEASED_DAYS_AGO[-1]}""",
+            )
+            for source in ("gp", "satcat")
+        ),
+    )
+)

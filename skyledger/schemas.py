@@ -68,9 +68,13 @@ CATALOGUE_VOLUMES = _schema(CATALOGUE_SNAPSHOTS, name=StringType())
 
 DOWNLOAD = _schema(source=StringType(), name=StringType(), fetched_at=TimestampType())
 RESPONSES = _schema(DOWNLOAD, url=StringType(), status=IntegerType(), content=BinaryType())
-ARCHIVE = _schema(DOWNLOAD, url=StringType(), content=BinaryType())
 INGEST_LOG = _schema(DOWNLOAD, result=StringType(), reason=StringType(), position=LongType())
 
+# A large payload takes several rows, and the last of those has the checksum of them all.
+ARCHIVE = _schema(
+    DOWNLOAD, url=StringType(), content=BinaryType(), chunk_no=LongType(), sha256=StringType()
+)
+
 STATE_VECTORS = _schema(
     norad_cat_id=LongType(),
     step=LongType(),

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 from skyledger import schemas
 from skyledger.functions import strict
 from skyledger.operators.frames import with_computed_once
-from skyledger.sources import responses
+from skyledger.sources import chunks, responses
 
 # A column's header is its name in upper case, without the unit.
 HEADERS = [re.sub("_(min|km|m2)$", "", name).upper() for name in schemas.CATALOGUE.names]
@@ -29,6 +29,15 @@ _CELL = rf'(?:"{_IN_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _QUOTED_CELL = rf'(?s)^"({_IN_QUOTES})"?(.*)'
 _RECORD = rf'((?:[^"\r\n]++|(?<![^,\n])"{_IN_QUOTES}"?|"|\r(?!\n|\z))*+)\r?(?:\n|\z)'
 
+# A text that ends outside quotes, and its first record that is not blank, with its line end.
+_QUOTES = rf'(?<![^,\n])"{_IN_QUOTES}"|(?<=[^,\n])"'
+_CLOSED = rf'\A(?:[^"]++|{_QUOTES})*+\z'
+_FIRST_RECORD = rf'\A[\r\n]*+(?:[^"\n]++|{_QUOTES})++\n'
+
+# A text stops where a quote would open a cell or double another, in a plain cell, or in quotes.
+_AT_START, _PLAIN, _QUOTED = range(3)
+_OPENINGS = ("", "\r", '"')
+
 # A quote, a space or anything outside printable ASCII, at the start or the end of a cell.
 _UNTIDY = r"(?s)[^!#-~](?:(?<![^,].)|(?![^,]))"
 
@@ -98,3 +107,19 @@ def parse(payloads: DataFrame) -> DataFrame:
 def records(parsed: DataFrame) -> DataFrame:
     """The snapshot rows of accepted payloads, with their volume's ``name`` and ``position``."""
     return responses.accepted_records(parsed, _FIRST_POSITION)
+
+
+def _survey(text: Column) -> Column:
+    ignores_quote = F.concat(text, F.lit('"')).rlike(_CLOSED)
+    mode = F.when(~text.rlike(_CLOSED), _QUOTED).when(ignores_quote, _PLAIN).otherwise(_AT_START)
+    end, depth = F.length(F.regexp_extract(text, _FIRST_RECORD, 0)), F.lit(0).alias("depth")
+    cut = F.when(end > 0, F.struct(depth, end.alias("end")))
+    return F.struct(mode.alias("mode"), depth, cut.alias("cut"))
+
+
+def _framed(piece: Column, is_first: Column, is_last: Column, first: Column) -> Column:
+    header = F.regexp_extract(first, _FIRST_RECORD, 0)
+    return F.when(is_first, piece).otherwise(F.concat(header, piece))
+
+
+FORMAT = chunks.Format(parse, _OPENINGS, _survey, _framed, has_header=True)

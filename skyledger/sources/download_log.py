@@ -1,30 +1,55 @@
 """Append-only Parquet tables of downloads: the raw archive and the typed snapshots.
 
-The source keeps no history, so these tables are the only copy of it. Each append is written
-aside and then renamed to ``batch=N``, which holds ``snapshot_date=YYYY-MM-DD`` folders. Any
-Parquet reader or file stream therefore sees a download whole or not at all, and of two writers
-that race for one number, the second fails instead of storing a download twice.
+    snapshot_date=2026-03-01/batch=3/part-*.parquet
+    _merged/snapshot_date=2026-03-01/batch=2/part-*.parquet
+
+The source keeps no history, so these tables are the only copy of it. A day's downloads arrive in
+batches, numbered within that day. Each is written aside and then renamed. Any Parquet reader or
+file stream therefore sees a download whole or not at all, and of two writers that race for one
+number, the second fails instead of storing a download twice.
+
+Compaction copies a day's batches into one under ``_merged``, with the number of the last. That is
+read in their place here, and is hidden from plain Parquet readers, so none sees a row twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+import re
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions import utc
-from skyledger.operators.frames import empty
-from skyledger.session import materialized
-from skyledger.sources.locations import Location
+from skyledger.operators.frames import empty, union_all
+from skyledger.session import concurrently, materialized
+from skyledger.sources.locations import FILE_BYTES, Location, Usage, total_usage
+
+_MERGED = "_merged"
+_BATCH = r"snapshot_date=([\d-]+)/batch=(\d+)"
+
+Days = Collection[date] | None
 
 
-def _batch_name(number: int) -> str:
-    return f"batch={number:010d}"
+def _folder(day: date | str, batch: int | str) -> str:
+    return f"snapshot_date={day}/batch={batch}"
+
+
+def _batches(root: Location, days: Days) -> dict[date, list[int]]:
+    """The batch numbers of some days or of all. No other day's folder is looked at."""
+    patterns = ",".join(_folder(day, "*") for day in (["*"] if days is None else set(days)))
+    found = defaultdict(list)
+    for path in root.matching(f"{{{patterns}}}") if patterns else ():
+        day, batch = re.search(f"{_BATCH}$", path).groups()
+        found[date.fromisoformat(day)].append(int(batch))
+    return found
 
 
 def days_of(rows: DataFrame, time: str) -> list[date]:
@@ -42,66 +67,148 @@ class DownloadLog:
     time: str
     options: Mapping[str, Any] = field(default_factory=dict)
 
-    def last_batch(self) -> int:
-        """The number of the newest append, 0 before the first."""
-        return int((self.location.last_name("batch=*") or "batch=0").removeprefix("batch="))
-
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The rows stored now, with ``snapshot_date`` and ``batch``.
-
-        Given ``days``, the files of other days are not even listed.
+    def _merged_through(self, days: Days = None) -> dict[date, int]:
+        return {day: max(found) for day, found in _batches(self.location / _MERGED, days).items()}
+
+    def last_batches(self, days: Days = None) -> dict[date, int]:
+        """The number of the newest batch of each stored day. No data file is listed."""
+        last = self._merged_through(days)
+        for day, found in _batches(self.location, days).items():
+            last[day] = max(last.get(day, 0), *found)
+        return last
+
+    def _folders(self, days: Days = None) -> dict[date, list[str]]:
+        """The batches that each day is read from."""
+        merged = self._merged_through(days)
+        folders = {day: [f"{_MERGED}/{_folder(day, batch)}"] for day, batch in merged.items()}
+        for day, found in _batches(self.location, days).items():
+            later = (_folder(day, batch) for batch in found if batch > merged.get(day, 0))
+            folders.setdefault(day, []).extend(later)
+        return folders
+
+    def usage(self, days: Days = None) -> dict[date, Usage]:
+        """The data files that each day is read from, and their size."""
+        folders = self._folders(days)
+        return {day: total_usage(self.location, folders[day]) for day in folders}
+
+    def read(self, days: Days = None) -> DataFrame:
+        """The rows stored now, with ``snapshot_date`` and ``batch``, which Spark prunes by.
+
+        Given ``days``, nothing of any other day is even listed.
         """
-        spark = self.location.spark
+        spark, by_root = self.location.spark, defaultdict(list)
         schema = StructType(list(self.schema)).add("snapshot_date", "date").add("batch", "long")
-        if days is None:
-            folders = [self.location.path] if self.last_batch() else []
-        else:
-            any_of = "{" + ",".join(day.isoformat() for day in days) + "}"
-            folders = self.location.matching(f"batch=*/snapshot_date={any_of}")
-        if not folders:
-            return empty(spark, schema)
-        reader = spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*folders).selectExpr(*schema.names)
+        for day, (first, *later) in sorted(self._folders(days).items()):
+            if first.startswith(_MERGED):
+                by_root[_MERGED].append(first)
+            by_root[""] += later if first.startswith(_MERGED) else [f"snapshot_date={day}"]
+        tables = [
+            spark.read.schema(schema)
+            .option("basePath", (self.location / root).path)
+            .parquet(*((self.location / folder).path for folder in folders))
+            for root, folders in by_root.items()
+            if folders
+        ]
+        return union_all(tables) if tables else empty(spark, schema)
 
     def read_recent(self, downloads: int, condition: Column | str = "true") -> DataFrame:
         """Rows that meet the ``condition`` and include its newest few ``downloads``.
 
         The last week is read if that has them, and only otherwise the whole table.
         """
-        folder = self.location.last_name(f"{_batch_name(self.last_batch())}/snapshot_date=*")
-        rows = self.read().where(condition)
-        if folder is None:
-            return rows
-        since = date.fromisoformat(folder.removeprefix("snapshot_date=")) - utc.WEEK
-        recent = rows.where(F.col("snapshot_date") >= since)
-        return recent if recent.select(self.time).distinct().count() >= downloads else rows
+        days = sorted(self.last_batches())
+        recent = self.read([day for day in days if days[-1] - day <= utc.WEEK]).where(condition)
+        is_enough = recent.select(self.time).distinct().count() >= downloads
+        return recent if is_enough else self.read().where(condition)
 
     def read_stream(self) -> DataFrame:
-        """The rows as a stream of whole downloads, in the order in which they were stored."""
-        self.location.create_folder()
+        """The rows as a stream of whole downloads, in the order in which they were stored.
+
+        Compaction sends nothing again: a merged day only stands in for batches that were deleted.
+        """
+        present, wanted = _batches(self.location, None), []
+        for day, last in self._merged_through().items():
+            if not set(present[day]).issuperset(range(1, last + 1)):
+                wanted.append(_folder(day, last))
+        copy_of = F.regexp_extract("_metadata.file_path", f"/{_MERGED}/({_BATCH})/[^/]*$", 1)
         reader = self.location.spark.readStream.schema(self.schema)
-        return reader.option("recursiveFileLookup", True).parquet(self.location.path)
+        days = self.location / f"{{snapshot_date=*,{_MERGED}/snapshot_date=*}}"
+        rows = reader.option("recursiveFileLookup", True).parquet(days.path)
+        return rows.where(copy_of.isin("", *wanted))
 
-    def append(self, rows: DataFrame, days: Sequence[date] | None = None) -> None:
+    def _in_batches(self, rows: DataFrame, singly: bool) -> DataFrame:
+        dated = rows.withColumn("snapshot_date", utc.day_of(self.time))
+        if not singly:
+            return dated.withColumn("batch", F.lit(1))
+        keyed = dated.withColumn("_download", F.struct("snapshot_date", self.time, self.name))
+        in_day = Window.partitionBy("_download.snapshot_date").orderBy("_download")
+        batches = keyed.select("_download").distinct().withColumn("batch", F.rank().over(in_day))
+        numbered = keyed.join(batches, "_download").drop("_download")
+        return numbered.hint("rebalance", "snapshot_date", "batch")
+
+    def append(self, rows: DataFrame, days: Days = None, singly: bool = False) -> None:
         """Store the downloads among ``rows`` that aren't stored yet, with all their rows.
 
         Only the stored ``days`` on which the rows fall are read; they are looked up if not given.
+        Each day gets one batch, or one per download if those are to be stored ``singly``.
         """
-        last = self.last_batch()
-        rows = rows.selectExpr(*self.schema.names)
+        rows, last = rows.selectExpr(*self.schema.names), {}
+        if self.location.exists():
+            last = self.last_batches(days_of(rows, self.time) if days is None else days)
         if last:
             key = F.struct(self.name, self.time)
-            stored = self.read(days_of(rows, self.time) if days is None else days)
             # Stored first, the list of downloads has a known size, and is broadcast if it is small.
-            known = materialized(stored.select(key.alias("_stored")).distinct())
+            known = materialized(self.read(last).select(key.alias("_stored")).distinct())
             rows = rows.join(known, key == F.col("_stored"), "left_anti")
-        dated = rows.withColumn("snapshot_date", utc.day_of(self.time))
-        in_order = dated.sortWithinPartitions("snapshot_date", self.name, self.time)
-        writer = in_order.write.partitionBy("snapshot_date").options(**self.options)
+        levels, rows = ("snapshot_date", "batch"), self._in_batches(rows, singly)
+        in_order = rows.sortWithinPartitions(*levels, self.name, self.time)
+        writer = in_order.write.partitionBy(*levels).options(**self.options)
         with self.location.staging() as staging:
             writer.parquet(staging.path, compression="zstd")
-            if staging.names():
-                staging.move_to(self.location / _batch_name(last + 1))
+            for day, batches in sorted(_batches(staging, None).items()):
+                whole = f"snapshot_date={day}"
+                if day not in last and not (self.location / whole).exists():
+                    (staging / whole).move_to(self.location / whole)
+                    continue
+                (self.location / whole).create_folder()
+                for batch in sorted(batches):
+                    target = self.location / _folder(day, last.get(day, 0) + batch)
+                    (staging / _folder(day, batch)).move_to(target)
+
+    def _merge(self, day: date, last: int, files: int) -> None:
+        rows = self.read([day]).where(F.col("batch") <= last).select(self.schema.names)
+        # Successive downloads say much the same of an object, so this order compresses best.
+        in_order = rows.coalesce(files).sortWithinPartitions(self.schema.names[0], self.time)
+        with self.location.staging() as staging:
+            in_order.write.options(**self.options).parquet(staging.path, compression="zstd")
+            (self.location / _MERGED / f"snapshot_date={day}").create_folder()
+            staging.move_to(self.location / _MERGED / _folder(day, last))
+
+    def compact(self, age_days: int = 7, file_bytes: int = FILE_BYTES) -> list[date]:
+        """Merge the files of the days more than ``age_days`` before the newest; return those days.
+
+        A day that has no more files than its size calls for is left alone. Nothing is deleted.
+        """
+        last = self.last_batches()
+        newest, merges = max(last, default=None), []
+        old = sorted(day for day in last if (newest - day).days > age_days)
+        merged = self._merged_through(old)
+        for day, used in self.usage([day for day in old if last[day] > merged.get(day, 0)]).items():
+            if used.files > (needed := math.ceil(used.bytes / file_bytes)):
+                merges.append(partial(self._merge, day, last[day], needed))
+        concurrently(self.location.spark, *merges)
+        return old
+
+    def superseded(self) -> list[str]:
+        """The folders that compaction has copied. Only plain Parquet readers still need them."""
+        merged = self._merged_through()
+        return sorted(
+            f"{root}{_folder(day, batch)}"
+            for root in ("", f"{_MERGED}/")
+            for day, found in _batches(self.location / root, merged).items()
+            for batch in found
+            if batch < merged[day] or (batch == merged[day] and not root)
+        )
 
 
 def read_evolving(spark: SparkSession, path: str) -> DataFrame:

@@ -9,12 +9,21 @@ from pyspark.sql.types import StringType
 from skyledger import schemas
 from skyledger.functions import strict
 from skyledger.operators.frames import with_computed_once
-from skyledger.sources import responses
+from skyledger.sources import chunks, responses
 
 _FIRST_POSITION = 0
 _FIELDS = "map<string, string>"
 _TEXT_FIELDS = [field.name for field in schemas.ELEMENTS if field.dataType == StringType()]
 
+# A text that ends outside strings, and one up to its next bracket, with any comma that follows it.
+_OPEN_STRING = r'"(?:[^"\\]++|\\.)*+'
+_CLOSED = rf'(?s)\A(?:[^"]++|{_OPEN_STRING}")*+\z'
+_UP_TO_BRACKET = r'(?s)(?:[^"\[\]{}]++|' + _OPEN_STRING + r'"?)*+(?:[\[{]|[\]}](?:\s*+,)?)?'
+
+# A text stops outside a string, in one, or in one after a backslash.
+_OUTSIDE, _IN_STRING, _ESCAPING = range(3)
+_OPENINGS = ("", '"', '"\\')
+
 
 def _typed(fields: Column) -> Column:
     """A record from a map of texts. A name may be null, so its key is looked for separately."""
@@ -65,3 +74,32 @@ def records(parsed: DataFrame) -> DataFrame:
         .withColumnRenamed("name", "source_group")
         .selectExpr(*schemas.ELEMENT_SNAPSHOTS.names, "position")
     )
+
+
+def _survey(text: Column) -> Column:
+    """Commas between records are the least nested ones, so the cut is the first of those."""
+
+    def passing(seen: Column, stretch: Column) -> Column:
+        sign = F.right(stretch, F.lit(1))
+        change = F.when(sign.isin(*"[{"), 1).when(sign.isin(*"]},"), -1).otherwise(0)
+        place = (seen.depth + change).alias("depth"), (seen.end + F.length(stretch)).alias("end")
+        cut = F.least(seen.cut, F.when(sign == ",", F.struct(*place)))
+        return F.struct(*place, cut.alias("cut"))
+
+    is_closable = F.concat(text, F.lit('"')).rlike(_CLOSED)
+    mode = F.when(text.rlike(_CLOSED), _OUTSIDE).when(is_closable, _IN_STRING).otherwise(_ESCAPING)
+    # The space keeps the end of an open string from being taken for a bracket.
+    stretches = F.regexp_extract_all(F.concat(text, F.lit(" ")), F.lit(_UP_TO_BRACKET), 0)
+    start = F.expr("struct(0 AS depth, 0 AS end, cast(NULL AS struct<depth int, end int>) AS cut)")
+    return F.aggregate(stretches, start, passing, lambda seen: seen.withField("mode", mode))
+
+
+def _framed(piece: Column, is_first: Column, is_last: Column, first: Column) -> Column:
+    """An array of the piece's items. A comma that no item followed stays, as the fault it was."""
+    opening = F.when(is_first, "").when(piece.rlike(r"\A\s*+\]"), "[,").otherwise("[")
+    raw = piece.cast("binary")
+    closed = F.concat(F.substring(raw, 1, F.length(raw) - 1).cast("string"), F.lit("]"))
+    return F.concat(opening, F.when(is_last, piece).otherwise(closed))
+
+
+FORMAT = chunks.Format(parse, _OPENINGS, _survey, _framed, record_depth=1)

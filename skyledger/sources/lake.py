@@ -5,12 +5,17 @@
     bronze/SOURCE/      typed snapshots
     warehouse/          the tables as last built
     published/          compact copies of the versions that passed their checks
+    restored/           after a restore from releases, the day from which no snapshot is missing
 
 The sources are ``gp`` and ``satcat``. They share no table, so they can be ingested side by side.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,16 +51,35 @@ class Lake:
         self.warehouse = Warehouse(spark, (root / "warehouse").path)
         self.published = Warehouse(spark, (root / "published").path)
 
-    def add_snapshots(self, elements: DataFrame, catalogue: DataFrame) -> None:
+    def add_snapshots(
+        self, elements: DataFrame, catalogue: DataFrame, singly: bool = False
+    ) -> None:
         """Take in snapshots that are already typed. Downloads stored before are skipped."""
         if "name" not in catalogue.columns:
             catalogue = catalogue.withColumn("name", F.lit(None).cast("string"))
         concurrently(
             self.spark,
-            lambda: self.elements.append(elements),
-            lambda: self.catalogue.append(catalogue),
+            lambda: self.elements.append(elements, singly=singly),
+            lambda: self.catalogue.append(catalogue, singly=singly),
         )
 
+    def _whole_from(self) -> date:
+        return min(map(date.fromisoformat, (self.root / "restored").names()), default=date.min)
+
+    def require_days_from(self, first: date) -> None:
+        """Fail if snapshots from the day ``first`` on were left behind in the releases."""
+        if first < self._whole_from():
+            raise LookupError(f"this needs snapshots that {self.root.path} lacks: restore in full")
+
+    @contextmanager
+    def restoring(self, first: date) -> Iterator[None]:
+        """Add all snapshots from the day ``first`` on in this block. Until then none is trusted."""
+        if not any(store.last_batches() for store in self.snapshots.values()):
+            (self.root / "restored").publish_text(date.max.isoformat(), "", replace=True)
+        yield
+        if first < self._whole_from():
+            (self.root / "restored").publish_text(first.isoformat(), "")
+
     def snapshot_rows(self) -> DataFrame:
         """The download, day and object of every stored snapshot row of both sources."""
         shared = ("snapshot_at", "snapshot_date", "norad_cat_id")

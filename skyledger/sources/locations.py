@@ -5,14 +5,45 @@ from __future__ import annotations
 import re
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The size at which a data file is large enough.
+FILE_BYTES = 128 * 2**20
+
+
+class Usage(NamedTuple):
+    """A number of data files, and the room that they take up."""
+
+    files: int
+    bytes: int
+
+
+def total_usage(root: Location, folders: Iterable[str]) -> Usage:
+    """What some folders inside ``root`` hold together."""
+    used = [(root / folder).usage() for folder in folders]
+    return Usage(sum(one.files for one in used), sum(one.bytes for one in used))
+
+
+def _as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    """A JVM array in a form that can be used without a call from here for each item."""
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
+def listed_files(table: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark found for a table, even of those it skips as empty."""
+    spark = table.sparkSession
+    as_texts = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    uris = _as_sequence(spark, table._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, as_texts)
+    return DataFrame(listed.toDF(), spark).toDF("uri")
 
 
 def arrow_path(uri: str) -> tuple[fs.FileSystem, str]:
@@ -76,16 +107,20 @@ class Location:
 
     def matching(self, pattern: str) -> list[str]:
         """The full paths inside this folder that match a glob ``pattern``, in order."""
-        return [entry.getPath().toString() for entry in self._glob(pattern)]
+        if not (entries := self._glob(pattern)):
+            return []
+        paths = _as_sequence(self.spark, self._hadoop("FileUtil").stat2Paths(entries))
+        return paths.mkString("\0").split("\0")
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest entry that matches a glob ``pattern``, however many there are."""
         entries = self._glob(pattern)
         return entries[-1].getPath().getName() if entries else None
 
-    def usage(self) -> tuple[int, int]:
+    def usage(self) -> Usage:
         """The number of data files in this folder, and the bytes that it takes up."""
-        return len(self._glob("[!_.]*")), self._system.getContentSummary(self._path).getLength()
+        size = self._system.getContentSummary(self._path).getLength()
+        return Usage(len(self._glob("[!_.]*")), size)
 
     def _glob(self, pattern: str) -> Sequence[JavaObject]:
         return self._system.globStatus((self / pattern)._path) or []

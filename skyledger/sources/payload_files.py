@@ -1,4 +1,6 @@
-"""An archive of one gzip file per download, whose paths say what was fetched and when.
+"""Payloads in files: an archive of one gzip file per download, or a single plain file of any size.
+
+The paths of an archive say what was fetched and when:
 
     gp/group=NAME/date=YYYY-MM-DD/HHMMSSZ.json.gz
     satcat/date=YYYY-MM-DD/HHMMSSZ.csv.gz, with a group level if it comes in volumes
@@ -9,49 +11,126 @@ Times are UTC. As in any partition folder, a name may have characters escaped as
 from __future__ import annotations
 
 import gzip
+import hashlib
+import io
+import math
 import zlib
+from collections.abc import Iterator
+from itertools import count
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from skyledger.sources.responses import CATALOGUE, ELEMENTS
+from skyledger.operators.frames import union_all
+from skyledger.sources.chunks import CHUNK_BYTES
+from skyledger.sources.locations import Location, arrow_path, listed_files
+from skyledger.sources.responses import CATALOGUE, DOWNLOAD, ELEMENTS, dealt_for_parsing
 
 FORMATS = {ELEMENTS: "json", CATALOGUE: "csv"}
 
 _LAYOUT = r"/(?:gp|satcat)(/group=([^/]*))?/date=([\d-]{10}/\d{6}Z)\.\w+\.gz$"
+_CHUNKS = "path string, chunk_no long, content binary, is_last boolean, sha256 string, bytes long"
+
+# Spark hands over files up to this size as one value. Tasks open larger ones themselves.
+_HANDED_OVER_BYTES = 4 << 20
+_CHUNKS_PER_TASK = 32
+
 
+def unpacked(packed: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
+    """The chunks of a gzip file. The last has the ``sha256`` and the ``bytes`` of them all.
 
-def _unpacked(packed: bytes) -> bytes | None:
+    If the file is damaged or empty, the last one has neither those nor any ``content``.
+    """
+    digest, size = hashlib.sha256(), 0
     try:
-        return gzip.decompress(packed)
+        with gzip.open(packed) as file:
+            content = file.read(chunk_bytes)
+            if file.mtime is None:
+                raise EOFError("not even a header")
+            for number in count():
+                digest.update(content)
+                size += len(content)
+                chunk, content = {"chunk_no": number, "content": content}, file.read(chunk_bytes)
+                if not content:
+                    break
+                yield chunk
+        yield chunk | {"is_last": True, "sha256": digest.hexdigest(), "bytes": size}
     except (EOFError, gzip.BadGzipFile, zlib.error):
-        return None
+        yield {"is_last": True}
+
 
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-def read_payload_files(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
-    """The files of one source or of both as responses, with each file's path as its ``url``.
 
-    ``content`` is null if a file does not decompress completely, and ``fetched_at`` if its path
-    does not follow the layout. Spark lists no file of zero bytes, so those give no row.
+def _packed_files(spark: SparkSession, path: str, source: str | None) -> DataFrame:
+    """The ``path`` of every file, empty ones included, and the ``content`` of the small ones."""
+    formats = FORMATS[source] if source else ",".join(FORMATS.values())
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{{{formats}}}.gz")
+    files, is_small = reader.load(path, "binaryFile"), F.col("length") <= _HANDED_OVER_BYTES
+    listed = listed_files(files).select(_unescaped(F.regexp_replace("uri", ":///", ":/")))
+    empty = listed.toDF("path").join(files, "path", "anti").withColumn("content", F.lit(b""))
+    large = dealt_for_parsing(files.where(~is_small).select("path"), ["path"])
+    return union_all([files.where(is_small).select("path", "content"), empty, large], True)
+
+
+def read_chunks(
+    spark: SparkSession, path: str, source: str | None = None, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """The files of one source or of both as ``unpacked`` gives them, with their path as ``url``.
+
+    ``fetched_at`` is null if the path does not follow the layout. No file is ever held unpacked.
     """
+    schema = to_arrow_schema(StructType.fromDDL(_CHUNKS))
+
+    def opened(file: dict) -> BinaryIO:
+        if file["content"] is not None:
+            return io.BytesIO(file["content"])
+        system, inner_path = arrow_path(quote(file["path"], safe=":/@"))
+        return system.open_input_stream(inner_path, compression=None)
 
     # Spark's own codec can only fail the job or silently keep the start of a damaged file.
-    @F.arrow_udf("binary")
-    def unpack(files: pa.Array) -> pa.Array:
-        return pa.array([_unpacked(file.as_py()) for file in files], pa.binary())
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            with opened(file) as packed:
+                for chunk in unpacked(packed, chunk_bytes):
+                    yield pa.RecordBatch.from_pylist([chunk | {"path": file["path"]}], schema)
 
-    formats = FORMATS[source] if source else ",".join(FORMATS.values())
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{{{formats}}}.gz")
     level, group, time = (F.regexp_extract("path", _LAYOUT, part) for part in (1, 2, 3))
     is_elements = F.col("path").endswith(f".{FORMATS[ELEMENTS]}.gz")
     kind = F.when(is_elements, ELEMENTS).otherwise(CATALOGUE)
-    unescaped = F.try_url_decode(F.replace(group, F.lit("+"), F.lit("%2B")))
-    return reader.load(path, "binaryFile").select(
+    chunks = _packed_files(spark, path, source).mapInArrow(unpack, _CHUNKS)
+    return chunks.select(
         kind.alias("source"),
-        F.when(level == "", kind).otherwise(F.coalesce(unescaped, group)).alias("name"),
+        F.when(level == "", kind).otherwise(_unescaped(group)).alias("name"),
         F.try_to_timestamp(time, F.lit("yyyy-MM-dd/HHmmssX")).alias("fetched_at"),
-        F.col("path").alias("url"),
-        F.lit(200).alias("status"),
-        unpack("content").alias("content"),
-    )
+        "*",
+    ).withColumnRenamed("path", "url")
+
+
+def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files as responses, one row each. ``content`` is null if a file is damaged or empty."""
+    whole = read_chunks(spark, path, chunk_bytes=-1)
+    return whole.selectExpr(*DOWNLOAD, "url", "200 AS status", "content")
+
+
+def read_plain_file(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The chunks of one uncompressed file, of which every task reads its own range."""
+    file = Location(spark, path)
+    uri, chunks = file.uri(), max(math.ceil(file.usage().bytes / chunk_bytes), 1)
+
+    @F.arrow_udf("binary")
+    def read(numbers: pa.Array) -> pa.Array:
+        system, inner_path = arrow_path(uri)
+        with system.open_input_file(inner_path) as source:
+            starts = (number * chunk_bytes for number in numbers.to_pylist())
+            return pa.array([source.read_at(chunk_bytes, start) for start in starts], pa.binary())
+
+    tasks = max(math.ceil(chunks / _CHUNKS_PER_TASK), spark.sparkContext.defaultParallelism)
+    numbers = spark.range(chunks, numPartitions=tasks).toDF("chunk_no")
+    return numbers.withColumn("content", read("chunk_no"))

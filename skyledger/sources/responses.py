@@ -2,10 +2,13 @@
 
 A payload is accepted or rejected as a whole. It arrives as one row, so it is parsed and judged
 within that row, and its records are only expanded afterwards: the verdict costs no shuffle.
+Payloads that are too large for that are cut into small ones by :mod:`skyledger.sources.chunks`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +40,13 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return newest_per_key(responses, DOWNLOAD, "fetched_at")
 
 
-def dealt_for_parsing(responses: DataFrame) -> DataFrame:
-    """Spread responses by download over a fixed number of tasks, which also serves to find copies.
+def dealt_for_parsing(responses: DataFrame, key: Sequence[str] = DOWNLOAD) -> DataFrame:
+    """Spread responses by ``key`` over a fixed number of tasks, which also serves to find copies.
 
     Parsing costs far more than its bytes suggest, so Spark must not merge these tasks by size.
     """
     tasks = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return responses.repartition(tasks, *DOWNLOAD)
+    return responses.repartition(tasks, *key)
 
 
 def classify(responses: DataFrame) -> DataFrame:
@@ -98,18 +101,24 @@ def with_verdict(
 
 def accepted_records(parsed: DataFrame, first_position: int) -> DataFrame:
     """The records of accepted payloads, with ``name``, ``snapshot_at`` and their ``position``."""
+    earlier = "first_record" if "first_record" in parsed.columns else "0L"
     return (
         parsed.where("rejection IS NULL")
-        .selectExpr("name", "fetched_at", "posexplode(records) AS (index, record)")
+        .selectExpr("name", "fetched_at", f"{earlier} AS earlier", "posexplode(records)")
         .selectExpr(
-            "record.*",
+            "col.*",
             "fetched_at AS snapshot_at",
             "name",
-            f"bigint(index) + {first_position} AS position",
+            f"earlier + pos + {first_position} AS position",
         )
     )
 
 
+def as_single_chunks(payloads: DataFrame) -> DataFrame:
+    """Add what the archive needs of payloads that are one row each."""
+    return payloads.selectExpr("*", "0L AS chunk_no", "string(NULL) AS sha256")
+
+
 def rejections(parsed: DataFrame) -> DataFrame:
     """The rejected payloads, each with its reason and its first bad record."""
     return parsed.where("rejection IS NOT NULL").selectExpr(

@@ -8,30 +8,27 @@ anything. Paths in it are relative, so a warehouse opens wherever it is copied.
     versions/0000000007.json
     tables/dim_object/<write id>/part-*.parquet
 
-A table may also have one *patch*: a small folder whose rows are read in place of those with the
-same key, so that changing a few old rows does not rewrite the large folders that they lie in.
+The files in those folders hold exactly the rows of the table, with nothing to merge on reading.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.frames import empty
-from skyledger.sources.locations import Location
+from skyledger.sources.locations import Location, Usage
 
-_PART = "part"
-
-
-def _unused_name(table: str) -> str:
-    return f"tables/{table}/{uuid.uuid4().hex}"
+_FOLDER_OF_FILE = "/(tables/[^/]+/[0-9a-f]{32}(/part=[^/]+)?)/[^/]+$"
 
 
 def _manifest(number: int) -> str:
@@ -50,11 +47,7 @@ class Version(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"no table {name} in version {self.number} of {self.root.path}")
-        rows = self.read(name, self.folders(name))
-        if not self.patches(name):
-            return rows
-        patch = self.read(name, self.patches(name))
-        return patch.unionByName(rows.join(patch, self.tables[name]["key"], "left_anti"))
+        return self.read(name, self.folders(name))
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -69,18 +62,13 @@ class Version(Mapping[str, DataFrame]):
         """The relative paths of a table's folders. None is ever changed or used twice."""
         return self.tables[name]["folders"] if name in self else []
 
-    def patches(self, name: str) -> list[str]:
-        """The folder of a table's patch, if it has one."""
-        return self.tables.get(name, {}).get("patches", [])
-
-    def all_folders(self, name: str) -> list[str]:
-        """Every folder that reading the table needs."""
-        return self.folders(name) + self.patches(name)
-
-    def parts(self, name: str, values: Collection[Any]) -> list[str]:
-        """The folders of the parts with these ``values``, and any that was stored without parts."""
-        labels = {"", *map(str, values)}
-        return [f for f in self.folders(name) if f.partition(f"/{_PART}=")[2] in labels]
+    def folders_with(self, name: str, chosen: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The folders that hold any of the rows that a filter or a join has ``chosen``."""
+        if not self.folders(name):
+            return []
+        folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
+        found = chosen(self[name].withColumn("_folder", folder)).agg(F.collect_set("_folder"))
+        return sorted(map(unquote, found.first()[0]))
 
     def read(self, name: str, folders: Collection[str]) -> DataFrame:
         """The rows of a table that are in some of its folders."""
@@ -90,15 +78,15 @@ class Version(Mapping[str, DataFrame]):
 
     def written_since(self, earlier: Version, name: str) -> DataFrame:
         """The rows of a table that were appended or rewritten after an ``earlier`` version."""
-        return self.read(name, sorted({*self.all_folders(name)} - {*earlier.all_folders(name)}))
+        return self.read(name, sorted({*self.folders(name)} - {*earlier.folders(name)}))
 
     def is_intact(self, name: str) -> bool:
         """Whether the table is listed and all its folders still exist."""
-        return name in self and all((self.root / path).exists() for path in self.all_folders(name))
+        return name in self and all((self.root / path).exists() for path in self.folders(name))
 
     def files(self, name: str) -> DataFrame:
         """The ``length`` in bytes of each of the table's data files, none of which is opened."""
-        spark, paths = self.root.spark, [(self.root / path).path for path in self.all_folders(name)]
+        spark, paths = self.root.spark, [(self.root / path).path for path in self.folders(name)]
         if not paths:
             return empty(spark, StructType().add("length", "long"))
         return spark.read.load(paths, "binaryFile").select("length")
@@ -122,65 +110,37 @@ class Draft(Version):
 
     created: set[str] = field(default_factory=set)
 
-    def new_folder(self, name: str, rows: DataFrame, in_place_of: str = "") -> str:
-        """Write rows to a folder that no table has yet, as the same part as ``in_place_of``."""
-        _, *part = in_place_of.partition(f"/{_PART}=")
-        folder = _unused_name(name) + "".join(part)
-        rows.write.parquet((self.root / folder).path, compression="zstd")
-        self.created.add(folder)
-        return folder
+    def write(self, name: str, rows: DataFrame, part: Column | None = None) -> list[str]:
+        """Write rows to a folder that no table has yet, or to one for each value of ``part``."""
+        folder = f"tables/{name}/{uuid.uuid4().hex}"
+        if part is None:
+            rows.write.parquet((self.root / folder).path, compression="zstd")
+            written = [folder]
+        else:
+            writer = rows.withColumn("part", part).write.partitionBy("part")
+            writer.parquet((self.root / folder).path, compression="zstd")
+            written = [f"{folder}/{entry}" for entry in (self.root / folder).names()]
+        self.created.update(written)
+        return written
 
     def define(self, name: str, schema: StructType, folders: list[str]) -> None:
         """Make these folders the table ``name``."""
         self.tables[name] = {"schema": schema.jsonValue(), "folders": folders}
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str], part: Column | None) -> None:
-        if part is None:
-            written = [self.new_folder(name, rows)]
-        else:
-            folder = _unused_name(name)
-            writer = rows.withColumn(_PART, part).write.partitionBy(_PART)
-            writer.parquet((self.root / folder).path, compression="zstd")
-            written = [f"{folder}/{entry}" for entry in (self.root / folder).names()]
-            self.created.update(written)
-        contents = {"schema": rows.schema.jsonValue(), "folders": kept + written}
-        self.tables[name] = self.tables.get(name, {}) | contents
+    def rewrite(
+        self, name: str, folders: Collection[str], rows: DataFrame, part: Column | None = None
+    ) -> None:
+        """Put ``rows`` in the place of some ``folders`` of a table, and keep its others."""
+        kept = [folder for folder in self.folders(name) if folder not in folders]
+        self.define(name, rows.schema, kept + self.write(name, rows, part))
 
     def replace(self, name: str, rows: DataFrame, part: Column | None = None) -> None:
-        """Make ``rows`` the whole table, in one folder per value of ``part`` if that is given."""
-        self._write(name, rows, [], part)
-        self.define(name, rows.schema, self.folders(name))
+        """Make ``rows`` the whole table."""
+        self.define(name, rows.schema, self.write(name, rows, part))
 
-    def patch(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Make ``rows`` the table's patch, in place of any earlier one."""
-        patch = {"patches": [self.new_folder(name, rows)], "key": list(key)}
-        self.tables[name] = self.tables[name] | patch
-
-    def append(self, name: str, rows: DataFrame, part: Column | None = None) -> None:
+    def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` without touching the stored ones."""
-        self._write(name, rows, self.folders(name), part)
-
-    def take_part(self, name: str, value: Any) -> DataFrame:
-        """Take one part out of a table, and return its rows."""
-        taken = [folder for folder in self.folders(name) if folder.endswith(f"/{_PART}={value}")]
-        left = [folder for folder in self.folders(name) if folder not in taken]
-        self.tables[name] = self.tables[name] | {"folders": left}
-        return self.read(name, taken)
-
-    def rewrite_parts(
-        self,
-        name: str,
-        part: Column,
-        values: Collection[Any],
-        update: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        """Replace the parts with these ``values`` by ``update`` of their rows; keep the others.
-
-        Rows that were stored without parts may belong to any, so they are always included.
-        """
-        touched = self.parts(name, values)
-        kept = [folder for folder in self.folders(name) if folder not in touched]
-        self._write(name, update(self.read(name, touched)), kept, part)
+        self.rewrite(name, (), rows)
 
     def commit(self) -> Version:
         """Publish the draft. Fails if another job has published since the draft was opened."""
@@ -189,6 +149,9 @@ class Draft(Version):
         if (versions.last_name("[0-9]*.json") or "") > name:
             raise FileExistsError(f"a version after {self.number} exists in {self.root.path}")
         versions.publish_text(name, manifest)
+        for outgrown in self.created.difference(*map(self.folders, self)):
+            (self.root / outgrown).remove()
+            self.created.remove(outgrown)
         return Version(self.root, self.number, **json.loads(manifest))
 
 
@@ -224,7 +187,7 @@ class Warehouse:
 
     def _read_by(self, numbers: Collection[int]) -> set[str]:
         versions = map(self.version, numbers)
-        return {f for version in versions for name in version for f in version.all_folders(name)}
+        return {f for version in versions for name in version for f in version.folders(name)}
 
     def unused_folders(self, keep: int = 2) -> list[str]:
         """The table folders of earlier versions that the ``keep`` newest ones no longer read.
@@ -234,12 +197,16 @@ class Warehouse:
         unused = self._read_by(self.numbers()) - self._read_by(self._kept(keep))
         return sorted((self.root / name).path for name in unused if (self.root / name).exists())
 
-    def unused_files(self, keep: int = 2) -> int:
-        """How many of the data files in storage none of the ``keep`` newest versions reads."""
+    def left_behind(self, keep: int = 2) -> Usage:
+        """The data files in storage that none of the ``keep`` newest versions reads."""
+        if not (self.root / "tables").exists():
+            return Usage(0, 0)
         reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        stored = reader.load((self.root / "tables").path, "binaryFile").count()
-        needed = self._read_by(self._kept(keep))
-        return stored - sum((self.root / folder).usage()[0] for folder in needed)
+        files = reader.load((self.root / "tables").path, "binaryFile")
+        folders = files.groupBy(F.regexp_extract("path", _FOLDER_OF_FILE, 1))
+        needed, stored = self._read_by(self._kept(keep)), folders.agg(F.count("*"), F.sum("length"))
+        unused = [Usage(*used) for folder, *used in stored.collect() if folder not in needed]
+        return Usage(sum(one.files for one in unused), sum(one.bytes for one in unused))
 
     def retire(self, keep: int) -> int:
         """Remove this object's own versions, but for the ``keep`` newest; return the bytes freed.

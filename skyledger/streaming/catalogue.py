@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger import names
 from skyledger.functions import utc
-from skyledger.operators.catalogue import TRACKED, object_history
+from skyledger.operators.catalogue import TRACKED
 from skyledger.operators.frames import newest_per_key
 from skyledger.operators.population import COUNTED_COLUMNS
 from skyledger.plans import incremental
@@ -36,19 +36,24 @@ def maintain_latest_catalogue(snapshots: DataFrame, warehouse: Warehouse) -> Dat
 def _hold_last_rows(draft: Draft, held: str, batch: DataFrame, days: Sequence[date]) -> None:
     day = utc.day_of("snapshot_at")
 
-    def last_rows(stored: DataFrame) -> DataFrame:
-        dated = stored.unionByName(batch).withColumn("day", day)
-        return newest_per_key(dated, ["norad_cat_id", "day"], "snapshot_at").drop("day")
+    def on_those_days(rows: DataFrame) -> DataFrame:
+        return incremental.from_day(rows, min(days)).where(day.isin(days))
 
     if held not in draft:
         draft.define(held, batch.schema, [])
-    draft.rewrite_parts(held, day, days, last_rows)
+    folders = draft.folders_with(held, on_those_days) if days else []
+    dated = draft.read(held, folders).unionByName(batch).withColumn("day", day)
+    last_rows = newest_per_key(dated, ["norad_cat_id", "day"], "snapshot_at").drop("day")
+    draft.rewrite(held, folders, last_rows, day)
 
 
 def _close_days(
     draft: Draft, table: str, batch: DataFrame, columns: Sequence[str], lateness: timedelta
-) -> None:
-    """Bring a daily table up to the newest day that has closed, redoing any that got late rows."""
+) -> date:
+    """Bring a daily table up to the newest day that has closed, redoing any that got late rows.
+
+    Returns the first day that it did not have, or that it had to redo.
+    """
     held, rows = f"{table}_days", batch.select("norad_cat_id", "snapshot_at", *columns)
     extent = rows.agg(F.collect_set(utc.day_of("snapshot_at")), F.unix_micros(F.max("snapshot_at")))
     days, newest = extent.first()
@@ -59,20 +64,23 @@ def _close_days(
         log.warning("rows of a closed day arrived: redoing %s from %s", table, min(days))
         incremental.reopen_days(draft, min(days), [table])
     first = incremental.first_open_day(draft, table)
-    closing = map(date.fromordinal, range(first.toordinal(), today.toordinal()))
-    incremental.append_days(draft, draft.read(held, draft.parts(held, [*closing])), today, [table])
+    incremental.append_days(draft, draft[held], today, [table])
+    return first
 
 
 def maintain_object_history(
     snapshots: DataFrame, warehouse: Warehouse, lateness: timedelta = timedelta()
 ) -> DataStreamWriter:
-    """Extend the change log, and open and close versions of the history, as days close."""
+    """Extend the change log, and open and close versions of the history, as days close.
+
+    Only the versions that change are written. Read the history by ``change_log.current_rows``.
+    """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         before = draft.folders(names.CATALOGUE_CHANGES)
-        _close_days(draft, names.CATALOGUE_CHANGES, batch, TRACKED, lateness)
+        since = _close_days(draft, names.CATALOGUE_CHANGES, batch, TRACKED, lateness)
         if draft.folders(names.CATALOGUE_CHANGES) != before:
-            draft.replace(names.HISTORY, object_history(draft[names.CATALOGUE_CHANGES]))
+            incremental.merge_history(draft, since)
 
     return into_warehouse(snapshots, warehouse, "object_history", apply)
 

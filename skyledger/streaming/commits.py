@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.plans.compaction import gather_small_folders
 from skyledger.session import materialized, scratch_space
 from skyledger.sources.warehouse import Draft, Warehouse
 
@@ -37,6 +38,7 @@ def into_warehouse(
             nothing_new = stateful and progress in draft.state and batch.isEmpty()
             if number > draft.state.get(progress, -1) and not nothing_new:
                 apply(draft, batch)
+                gather_small_folders(draft, draft)
                 draft.state[progress] = number
 
     checkpoint = warehouse.root / f"checkpoints/{job}"

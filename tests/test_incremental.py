@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import names
-from skyledger.operators import manoeuvres
-from skyledger.operators.elements import SEEN
+from skyledger.operators import catalogue, manoeuvres
+from skyledger.operators.elements import SEEN, element_sets
 from skyledger.operators.frames import newest_time
 from skyledger.operators.manoeuvres import Thresholds
-from skyledger.plans import build, incremental
+from skyledger.plans import build, compaction, incremental
 from skyledger.plans.compaction import compact
 from skyledger.queries.warehouses import TABLES_SQL
 from skyledger.sources import tables
@@ -57,24 +57,60 @@ def test_a_lost_table_is_rebuilt_from_all_snapshots(lake):
     assert values(draft[names.POPULATION]) == values(lake.warehouse.current()[names.POPULATION])
 
 
-def test_an_old_set_is_patched_and_compaction_folds_that_in(adaptive_spark, tmp_path):
+def test_an_old_set_rewrites_only_its_folder_and_only_once(adaptive_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "_FOLDER_ROWS", 20)
+    monkeypatch.setattr(compaction, "_SMALL_FOLDERS", 10)
     spark, table = adaptive_spark, names.ELEMENT_SETS
     warehouse = Warehouse(spark, tmp_path / "stored")
     many_weeks = (element(norad, at(days)) for norad in range(20) for days in range(0, 100, 10))
     with warehouse.transaction() as stored:
         incremental.upsert_element_sets(stored, element_table(spark, many_weeks))
     assert stored.files(table).count() == 10
-    again = element_table(spark, [element(1, at(30), at(31), bstar=1.0)])
-    for _ in range(2):
+    again = element_table(spark, [element(1, at(30), at(90.5), bstar=1.0)])
+    for rewritten in (20 + 20, 20 + 1):
+        before = warehouse.current()
         with warehouse.transaction() as draft:
             incremental.upsert_element_sets(draft, again)
-        settled = draft.written_since(stored, table).where(F.col("epoch") < at(90))
-        assert values(settled, "norad_cat_id", "bstar", *SEEN) == {(1, 0, at(30), at(31))}
-    assert draft[table].count() == 200
-    for fold in (False, True):
-        copy = compact(spark, warehouse.root.path, str(tmp_path / "copy"), fold_patches=fold)
-        assert values(copy[table]) == values(draft[table])
-        assert bool(copy.patches(table)) != fold
+        assert draft.written_since(before, table).count() == rewritten
+    plain = spark.read.parquet(*draft[table].inputFiles())
+    returned = plain.where("first_seen_at < last_seen_at")
+    assert values(returned, "norad_cat_id", "bstar", *SEEN) == {(1, 0, at(30), at(90.5))}
+    copy = compact(spark, warehouse.root.path, str(tmp_path / "copy"))
+    assert plain.count() == 200 and values(copy[table]) == values(plain)
+
+
+def test_thirty_upserts_leave_a_few_folders(spark, tmp_path):
+    warehouse, rows = Warehouse(spark, tmp_path, keep=1), []
+    for number in range(30):
+        # Every seventh download brings an old set back.
+        epochs = {number, number if number % 7 else number // 2}
+        new = [element(1, at(epoch), at(number)) for epoch in epochs]
+        with warehouse.transaction() as draft:
+            incremental.upsert_element_sets(draft, element_table(spark, new))
+        rows += new
+        assert len(draft.folders(names.ELEMENT_SETS)) <= 3
+    assert values(draft[names.ELEMENT_SETS]) == values(element_sets(element_table(spark, rows)))
+    assert warehouse.left_behind(keep=1) == (0, 0)
+
+
+def test_a_load_lists_only_days_with_news_and_catalogues_that_are_open(lake):
+    before, after = (build.needed_days(lake.warehouse.version(number), lake) for number in (1, 2))
+    assert (before["gp"][:2], before["satcat"][:2]) == ([day(1), day(6)], [day(1), day(2)])
+    assert after == {"gp": [], "satcat": [day(17)]}
+
+
+@pytest.mark.parametrize("since", [0, 2, 6, 11, 17])
+def test_merging_versions_from_any_day_equals_the_whole_history(spark, folder, since):
+    snapshots = tables.catalogue_snapshots(spark, folder)
+    on_time = snapshots.where(~F.col("snapshot_at").between(at(since), at(since + 0.9)))
+    stored = catalogue.history_from_snapshots(on_time, day(16))
+    changes = catalogue.catalogue_changes(catalogue.daily_catalogue(snapshots, day(18)))
+    first = min(day(since), day(16))
+    new = changes.where(F.col("snapshot_date") >= first)
+    affected = catalogue.affected_versions(stored, new, first)
+    merged = values(stored) - values(affected)
+    merged |= values(catalogue.continued_history(affected, new, first))
+    assert merged == values(catalogue.object_history(changes))
 
 
 def test_the_work_of_an_upsert_follows_the_batch(spark, sample_tables, tmp_path, monkeypatch):

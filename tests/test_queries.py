@@ -40,6 +40,8 @@ SQL = {
     "warehouse_incremental_refresh": warehouses.TABLE_SIZES_PER_RUN_SQL,
     "gated_publish": warehouses.PUBLICATION_ATTEMPTS_SQL,
     "adhoc_warehouse_sql": warehouses.FLEET_ACTIVITY_SQL,
+    "reconcile_late_downloads": releases.TABLE_TURNOVER_SQL,
+    "restore_from_releases": releases.RESTORED_SIZES_SQL,
     "stream_element_sets": orbits.ELEMENT_SETS_SQL,
     "stream_manoeuvre_alerts": streams.MANOEUVRE_ALERTS_SQL,
     "stream_latest_catalogue": objects.LATEST_CATALOGUE_SQL,
@@ -56,6 +58,7 @@ EAGER = (
     "backfill_object_history",
     "merge_element_sets",
     "element_change_feed",
+    "restore_from_releases",
     "catalogue_completeness",
     "screening_summary",
     "verify_close_approaches",
@@ -70,6 +73,7 @@ CASES = [
     *(("awkward", name) for name in QUERIES),
     *(("sample", name) for name in QUERIES if SQL[name] and name not in STORING),
     ("sample", "element_change_feed"),
+    ("sample", "reconcile_late_downloads"),
     *(("empty", name) for name in EAGER),
 ]
 

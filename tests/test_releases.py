@@ -8,7 +8,7 @@ import pytest
 from skyledger import names
 from skyledger.cli import main
 from skyledger.operators import elements, manoeuvres
-from skyledger.plans import archive, change_feed, comparison
+from skyledger.plans import archive, change_feed, change_log, comparison
 from skyledger.queries import objects, quality, warehouses
 from skyledger.sources.lake import Lake
 from skyledger.sources.warehouse import Warehouse
@@ -57,8 +57,8 @@ def test_a_late_set_withdraws_a_manoeuvre_once_despite_a_stop(spark, tmp_path):
             (names.ELEMENT_SETS, at(0), "updated"),
             (names.ORBIT_CHANGES, at(2), "deleted"),
         }
-        assert values(change_feed.current_rows(version, names.ELEMENT_SETS)) == values(sets)
-        assert change_feed.current_rows(version, names.ORBIT_CHANGES).isEmpty()
+        assert values(change_log.current_rows(version, names.ELEMENT_SETS)) == values(sets)
+        assert change_log.current_rows(version, names.ORBIT_CHANGES).isEmpty()
 
 
 def test_null_keys_match_and_close_doubles_are_equal(spark, tmp_path):
@@ -93,7 +93,9 @@ def test_retiring_spares_what_others_wrote_and_refuses_a_stale_draft(spark, tmp_
             draft.replace("numbers", spark.range(size))
     assert job.retire(keep=1) > 0 == job.retire(keep=1)
     assert {n: job.version(n)["numbers"].count() for n in job.numbers()} == {1: 9, 4: 3}
-    assert job.unused_files(keep=1) == 1 and (tmp_path / "tables/numbers/notes.txt").exists()
+    (foreign,) = records(job.version(1).files("numbers"))
+    assert job.left_behind(keep=1) == (1, foreign["length"])
+    assert (tmp_path / "tables/numbers/notes.txt").exists()
     with pytest.raises(FileExistsError):
         stale.commit()
 

@@ -27,6 +27,11 @@ def ids(table):
     return sorted(row["id"] for row in records(table))
 
 
+def delete_number_one(draft):
+    folders = draft.folders_with("numbers", lambda rows: rows.where("id = 1"))
+    draft.rewrite("numbers", folders, draft.read("numbers", folders).where("id != 1"))
+
+
 def test_tables_change_together_or_not_at_all(spark, warehouse):
     with pytest.raises(KeyError), warehouse.transaction() as draft:
         draft.replace("numbers", draft["numbers"].where("id < 2"))
@@ -49,7 +54,7 @@ def test_the_second_of_two_racing_writers_fails(spark, warehouse):
 def test_only_the_touched_parts_are_rewritten_and_old_versions_stay(warehouse):
     before = warehouse.current()
     with warehouse.transaction() as draft:
-        draft.rewrite_parts("numbers", F.col("id") % 3, [1], lambda rows: rows.where("id > 1"))
+        delete_number_one(draft)
     with warehouse.transaction():
         pass
     assert warehouse.current().number == 2
@@ -86,17 +91,17 @@ def test_a_compact_copy_replaces_the_destination_and_opens_anywhere(spark, wareh
     assert ids(moved.sql("SELECT * FROM numbers WHERE id > :least", least=3)) == [4, 5]
 
 
-def test_large_folders_are_copied_only_once_and_stay_parts(spark, warehouse, tmp_path):
+def test_large_folders_are_copied_only_once_and_stay_apart(spark, warehouse, tmp_path):
     def published():
         return compact(spark, warehouse.root.path, str(tmp_path / "copy"), file_bytes=1)
 
     first = published()
     with warehouse.transaction() as draft:
-        draft.rewrite_parts("numbers", F.col("id") % 3, [1], lambda rows: rows.where("id > 1"))
+        delete_number_one(draft)
     second = published()
     assert ids(second["numbers"]) == [0, 2, 3, 4, 5]
     assert ids(second.written_since(first, "numbers")) == [4]
-    assert {folder[-6:] for folder in second.folders("numbers")} == {"part=0", "part=1", "part=2"}
+    assert len(second.folders("numbers")) == 3
 
 
 def test_a_wrong_path_is_not_answered_from_another_warehouse(spark, warehouse, tmp_path):
@@ -126,8 +131,8 @@ def test_a_download_is_stored_whole_and_once(spark, tmp_path):
     assert values(stored) == {
         (1, 0.0, day(0), 1, 2),
         (2, 0.0, day(0), 1, 1),
-        (3, 0.0, day(1), 2, 1),
-        (4, 0.0, day(1), 2, 1),
+        (3, 0.0, day(1), 1, 1),
+        (4, 0.0, day(1), 1, 1),
     }
     assert all("2026-03-02" in file for file in store.read([day(1), day(9)]).inputFiles())
     assert not list(tmp_path.rglob("_staging*"))

@@ -1,14 +1,17 @@
 """Streams must lose and double nothing when they crash or are fed in an unkind order."""
 
 from datetime import timedelta
+from itertools import chain, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skyledger import names
+from skyledger.cli import main
 from skyledger.operators.catalogue import catalogue_changes, daily_catalogue, object_history
 from skyledger.operators.population import orbit_population
+from skyledger.plans.change_log import current_rows
 from skyledger.plans.incremental import update_history
 from skyledger.sources.lake import Lake
 from skyledger.sources.warehouse import Draft, Warehouse
@@ -110,7 +113,7 @@ def test_a_stream_goes_on_from_the_days_that_a_batch_job_stored(spark, warehouse
         update_history(draft, catalogue_table(spark, rows), today=day(2))
     replay = in_batches(spark, catalogue_table, rows)
     drain(catalogue.maintain_object_history(replay.stream, warehouse), replay)
-    history = warehouse.current()[names.HISTORY]
+    history = current_rows(warehouse.current(), names.HISTORY)
     assert values(history, "owner", "valid_to") == {("A", day(1)), ("B", day(3)), ("C", None)}
 
 
@@ -125,9 +128,31 @@ def test_a_download_for_a_closed_day_is_worked_in(spark, tmp_path, caplog):
             job = STREAM_JOBS[name](lake, lake.warehouse)
             job.trigger(availableNow=True).start().awaitTermination()
     stored, daily = lake.warehouse.current(), daily_catalogue(catalogue_table(spark, rows))
-    assert values(stored[names.HISTORY]) == values(object_history(catalogue_changes(daily)))
+    history = current_rows(stored, names.HISTORY)
+    assert values(history) == values(object_history(catalogue_changes(daily)))
     assert values(stored[names.POPULATION]) == values(orbit_population(daily))
-    assert stored[names.HISTORY].count() == 3 and f"from {day(1)}" in caplog.text
+    assert history.count() == 3 and f"from {day(1)}" in caplog.text
+
+
+def test_the_history_writes_only_versions_that_change_until_they_add_up(spark, warehouse, capsys):
+    def listed(number, changed):
+        return [listing(n, at(number), owner=f"{number * (n < changed)}") for n in range(100)]
+
+    batches = [listed(0, 0) + listed(1, 3), listed(2, 3), listed(3, 100), listed(4, 100)]
+    replay = in_batches(spark, catalogue_table, *batches)
+    drain(catalogue.maintain_object_history(replay.stream, warehouse), replay)
+    versions, parts = [*map(warehouse.version, range(1, 5))], ("base", "log")
+    written = [
+        [after.written_since(before, f"{names.HISTORY}_{part}").count() for part in parts]
+        for before, after in pairwise(versions)
+    ]
+    assert written == [[0, 3 + 3], [0, 3 + 3], [100 + 3 + 3 + 100, 0]]
+    for count, version in enumerate(versions, start=1):
+        daily = daily_catalogue(catalogue_table(spark, chain(*batches[:count])))
+        expected = object_history(catalogue_changes(daily))
+        assert values(current_rows(version, names.HISTORY)) == values(expected)
+    assert main(["sql", warehouse.root.path, f"SELECT count(*) FROM {names.HISTORY}"]) == 0
+    assert "206" in capsys.readouterr().out
 
 
 def test_lateness_keeps_a_day_open(spark, warehouse):
