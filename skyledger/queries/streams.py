@@ -11,7 +11,7 @@ from skyledger import names
 from skyledger.operators.catalogue import TRACKED
 from skyledger.operators.objects import ORBIT_COLUMNS
 from skyledger.operators.population import COUNTED_COLUMNS
-from skyledger.plans import ingest
+from skyledger.plans import change_log, ingest
 from skyledger.queries.manoeuvres import COMPARED_SETS_SQL
 from skyledger.queries.orbits import ELEMENT_SETS_SQL
 from skyledger.session import work_folder
@@ -82,7 +82,7 @@ def stream_object_history(spark: SparkSession, folder: str) -> DataFrame:
     replay = _by_download(tables.catalogue_snapshots(spark, folder), TRACKED)
     warehouse = _new_warehouse(spark)
     drain(catalogue.maintain_object_history(replay.stream, warehouse), replay)
-    return warehouse.current()[names.HISTORY]
+    return change_log.current_rows(warehouse.current(), names.HISTORY)
 
 
 def stream_orbit_population(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,7 @@ class Version(Mapping[str, DataFrame]):
         return len(self.tables)
 
     def folders(self, name: str) -> list[str]:
-        """The relative paths of a table's folders. None is ever changed or used twice."""
+        """The relative paths of a table's folders. None is ever changed."""
         return self.tables[name]["folders"] if name in self else []
 
     def folders_with(self, name: str, chosen: Callable[[DataFrame], DataFrame]) -> list[str]:
