@@ -1,4 +1,4 @@
-"""A small made-up world in which nearly every row is odd in some way."""
+"""Small made-up worlds: one in which nearly every row is odd in some way, and a crowded one."""
 
 import math
 import random
@@ -122,3 +122,22 @@ def write_awkward_tables(folder, seed=7):
     ]
     repeated = {name: rows + rows[::23] for name, rows in tables.items()}
     return write_tables(folder, **repeated, snapshot_files=files)
+
+
+def write_crowded_tables(folder):
+    """Two complexes in formation, one that passes them, a ferry, and a train behind them."""
+    lots, rows = random.Random(5), []
+
+    def fly(norads, km, presence, speed=7.5, steps=range(6)):
+        for norad in norads:
+            reported = (step for step in steps if lots.random() < presence)
+            rows.extend(state(norad, step, (7000.0 + km, 0, 0), (0, speed, 0)) for step in reported)
+
+    fly(range(0, 240, 3), 0, 0.5)
+    fly(range(1, 240, 3), 3, 0.4)
+    fly(range(2, 120, 3), 1, 0.7, speed=-7.5, steps=range(1, 5))
+    fly([500], 0, 1, steps=[0, 1])
+    fly([500], 1, 1, speed=-7.5, steps=[3, 4])
+    for place in range(4):
+        fly([600 + place], 7 + 4 * place, 0.8)
+    return write_tables(folder, state_vectors=rows + rows[::7])

@@ -1,14 +1,14 @@
 """One Spark session for all tests, the folders of input tables, and the queries' results."""
 
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 from pyspark.sql import SparkSession
 
 from skyledger import queries
 from skyledger.session import configure, start
-from tests.awkward import write_awkward_tables
+from tests.awkward import write_awkward_tables, write_crowded_tables
 from tests.builders import write_tables
 from tests.compare import records
 
@@ -58,6 +58,7 @@ def folders(sample_tables, tmp_path_factory):
     return {
         "sample": sample_tables,
         "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        "crowded": write_crowded_tables(tmp_path_factory.mktemp("crowded")),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
 
@@ -78,3 +79,14 @@ def results(request, adaptive_spark, folders):
     with ThreadPoolExecutor(4) as pool:
         yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
         pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def alone(results):
+    """Wait for the queries in the background, for a test that watches or alters shared code."""
+    wait(results.values())
+
+
+@pytest.fixture
+def monkeypatch(alone, monkeypatch):
+    return monkeypatch

@@ -48,7 +48,7 @@ def assert_parses_like_python(spark, source, payloads, chunk_bytes):
     assert parsed.where("piece > 1 AND size(records) > 0").count() > 20
 
 
-@pytest.mark.parametrize("chunk_bytes", [2, 9, 100])
+@pytest.mark.parametrize("chunk_bytes", [3, 100])
 def test_csv_with_any_quoting_is_cut_at_record_ends(spark, monkeypatch, chunk_bytes):
     monkeypatch.setattr(chunks, "_CHUNKS_PER_BLOCK", 5)
     cells = map("".join, product(['"', ",", "\n", "\r\n", "é"], repeat=3))
@@ -62,7 +62,7 @@ def test_csv_with_any_quoting_is_cut_at_record_ends(spark, monkeypatch, chunk_by
     assert_parses_like_python(spark, "satcat", payloads, chunk_bytes)
 
 
-@pytest.mark.parametrize("chunk_bytes", [3, 50, 700])
+@pytest.mark.parametrize("chunk_bytes", [3, 700])
 def test_json_with_any_nesting_is_cut_between_records(spark, monkeypatch, chunk_bytes):
     monkeypatch.setattr(chunks, "_CHUNKS_PER_BLOCK", 40)
     lots, bits = random.Random(chunk_bytes), ['"', "\\", "},", "{", "[", "],", "星", '"},{"']

@@ -11,8 +11,7 @@ from skyledger.operators import crowds, graphs, screening, unions
 from skyledger.operators.frames import small_table
 from skyledger.queries import approaches
 from skyledger.session import materialized
-from tests.builders import state, write_tables
-from tests.compare import ask_duckdb, assert_same_rows, records, values
+from tests.compare import ask_duckdb, values
 from tests.test_graphs import assert_page_rank
 from tests.test_screening import docked_complex
 
@@ -37,39 +36,14 @@ def test_sizes_of_unions_equal_those_of_python_sets(spark):
     }
 
 
-@pytest.fixture(scope="module")
-def harbour(tmp_path_factory):
-    """Two complexes in formation, one that passes them, a ferry, and a train behind them."""
-    lots, rows = random.Random(5), []
-
-    def fly(norads, km, presence, speed=7.5, steps=range(6)):
-        for norad in norads:
-            reported = (step for step in steps if lots.random() < presence)
-            rows.extend(state(norad, step, (7000.0 + km, 0, 0), (0, speed, 0)) for step in reported)
-
-    fly(range(0, 240, 3), 0, 0.5)
-    fly(range(1, 240, 3), 3, 0.4)
-    fly(range(2, 120, 3), 1, 0.7, speed=-7.5, steps=range(1, 5))
-    fly([500], 0, 1, steps=[0, 1])
-    fly([500], 1, 1, speed=-7.5, steps=[3, 4])
-    for place in range(4):
-        fly([600 + place], 7 + 4 * place, 0.8)
-    return write_tables(tmp_path_factory.mktemp("harbour"), state_vectors=rows + rows[::7])
-
-
-@pytest.mark.parametrize(
-    "query", ["screening_summary", "co_moving_groups", "named_close_approaches"]
-)
-def test_results_equal_comparing_all_pairs(spark, harbour, query):
-    expected = ask_duckdb(harbour, getattr(approaches, f"{query.upper()}_SQL"))
-    assert_same_rows(records(getattr(approaches, query)(spark, harbour)), expected)
-
-
-def test_centrality_leaves_out_exactly_the_co_moving_pairs(spark, harbour):
+@pytest.mark.parametrize(("world", "name"), [("crowded", "conjunction_centrality")])
+def test_centrality_leaves_out_exactly_the_co_moving_pairs(spark, results, folders, world, name):
     near, together = approaches.PROXIMITY_PAIRS_SQL, approaches.CO_MOVING_PAIRS_SQL
     sides = (f"SELECT norad_a, norad_b FROM ({pairs})" for pairs in (near, together))
-    edges = [tuple(edge.values()) for edge in ask_duckdb(harbour, " EXCEPT ".join(sides))]
-    assert_page_rank(approaches.conjunction_centrality(spark, harbour), edges)
+    edges = [tuple(edge.values()) for edge in ask_duckdb(folders[world], " EXCEPT ".join(sides))]
+    found = map(dict.values, results[world, name].result())
+    ranks = small_table(spark, found, "norad_cat_id long, degree long, score double")
+    assert_page_rank(ranks, edges)
 
 
 def test_a_large_complex_is_counted_and_grouped_in_about_as_many_rows(adaptive_spark, monkeypatch):

@@ -42,7 +42,7 @@ def stop_at_rename(monkeypatch, ending):
     monkeypatch.setattr(Location, "move_to", move_or_stop)
 
 
-def test_reading_a_day_costs_the_same_after_a_thousand_more_appends(spark, lake, tmp_path):
+def test_reading_a_day_costs_the_same_after_a_thousand_more_appends(spark, lake, tmp_path, alone):
     def cost():
         watching = dict(autospec=True, side_effect=Location.matching)
         with mock.patch.object(Location, "matching", **watching) as spy:
@@ -91,7 +91,7 @@ def test_compaction_survives_a_stop_and_leaves_days_open_to_latecomers(spark, la
     assert_holds(store, [*ROWS, LATE])
 
 
-def test_nothing_is_lost_when_the_owner_deletes_what_is_unused(spark, lake, tmp_path, capsys):
+def test_nothing_is_lost_if_the_owner_deletes_what_is_unused(spark, lake, tmp_path, capsys, alone):
     def streamed(name):
         writer = lake.elements.read_stream().writeStream.trigger(availableNow=True)
         job = writer.start(str(tmp_path / name), checkpointLocation=str(tmp_path / f"{name} state"))

@@ -68,6 +68,12 @@ EAGER = (
     "export_stats_document",
     "stream_object_history",
 )
+AROUND_CROWDS = (
+    "screening_summary",
+    "co_moving_groups",
+    "named_close_approaches",
+    "stream_close_approaches",
+)
 STORING = {name for module in (maintenance, releases, streams, warehouses) for name in vars(module)}
 CASES = [
     *(("awkward", name) for name in QUERIES),
@@ -75,6 +81,7 @@ CASES = [
     ("sample", "element_change_feed"),
     ("sample", "reconcile_late_downloads"),
     *(("empty", name) for name in EAGER),
+    *(("crowded", name) for name in AROUND_CROWDS),
 ]
 
 
