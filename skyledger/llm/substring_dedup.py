@@ -130,14 +130,16 @@ def _stretches(later: DataFrame) -> DataFrame:
     )
 
 
-def repeated_spans(docs: DataFrame, unit: str = "line", window: int | None = 25) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, unit: str | None = "line", window: int | None = 25
+) -> DataFrame:
     """The stretches of text whose units or windows have all occurred earlier.
 
     Gives the row's ``key``, half-open offsets ``start`` and ``end`` in code points of the original
     text, and as ``source_id`` a document that had the stretch's longest matched part earlier.
     """
-    if unit not in _BREAKS:
-        raise ValueError(f"unit must be one of {', '.join(_BREAKS)}")
+    if unit not in _BREAKS and not (unit is None and window):
+        raise ValueError(f"unit must be one of {', '.join(_BREAKS)}, or None with a window")
     spark, texts = docs.sparkSession, keyed_texts(docs)
     batches.bound_batches(spark)
 
@@ -146,7 +148,7 @@ def repeated_spans(docs: DataFrame, unit: str = "line", window: int | None = 25)
         return _hashed_units(texts, unit)
 
     units = texts.select("key", F.inline(hash_units("text")))
-    later = [_stored(spark, lambda: _later_units(materialized(units)))]
+    later = [_stored(spark, lambda: _later_units(materialized(units)))] if unit else []
     if window:
         later.append(_stored(spark, lambda: _later_windows(texts, window)))
     with releasing_shuffles(spark):
@@ -161,7 +163,7 @@ def _cut(text: str | None, spans: list[dict]) -> str | None:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, unit: str = "line", window: int | None = 25
+    docs: DataFrame, unit: str | None = "line", window: int | None = 25
 ) -> DataFrame:
     """Every row with its new ``text``, its ``removed_spans`` and their ``n_removed_chars``.
 
@@ -169,6 +171,7 @@ def remove_repeated_passages(
     they are after Unicode normalisation, case folding and collapsing white space. Unless ``window``
     is None, a later copy of that many words or more also goes from its first word to its last,
     wherever its lines end. A copy may overlap its source, so a long chant keeps its first turn.
+    Without a ``unit``, only such passages go, and short repeated lines stay.
 
     A null text stays null, and an empty one empty. A null id ranks last, and rows that tie in id
     are ranked by a hash of their text. A repeated row is a later copy of the first. Texts of any

@@ -92,6 +92,12 @@ def test_the_window_is_the_shortest_repeat_inside_a_line(spark, window, cut):
     assert sorted(row.doc_id for row in found if row.n_removed_chars) == cut
 
 
+def test_without_a_unit_only_passages_go(spark):
+    rows = [(1, f"Home\n{prose(1, 25)}"), (2, f"{prose(1, 25)}\nHome")]
+    found = remove_repeated_passages(table(spark, rows), unit=None).collect()
+    assert bag(found, "doc_id", "text") == Counter([rows[0], (2, "Home")])
+
+
 def test_odd_rows(spark):
     one, other, long = prose(1, 40), prose(2, 40), prose(3, 100_000)
     rows = [(None, one), (5, one), (5, one), (5, other), (6, None), (7, ""), (8, f"{long} {long}")]
