@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from skyledger import names
 from skyledger.operators.frames import empty
-from skyledger.plans import build, compaction, progress
+from skyledger.plans import build, compaction, incremental, progress
 from skyledger.session import concurrently
 from skyledger.sources.lake import Lake
 from skyledger.sources.locations import Location
@@ -62,7 +62,8 @@ def _described(warehouse: Version, lake: Lake, day: date) -> dict[str, str]:
     taken = (one for source in lake.snapshots for one in progress.marks(warehouse.state, source))
     if (last := max(taken, default=day)) > day:
         raise ValueError(f"a warehouse with snapshots of {last} can't be released for {day}")
-    needed = (days[0] for days in build.needed_days(warehouse, lake).values() if days)
+    needed = [days[0] for days in build.needed_days(warehouse, lake).values() if days]
+    needed += (incremental.first_open_day(warehouse, table) for table in incremental.DAILY_TABLES)
     build_id = hashlib.sha256(json.dumps(warehouse.tables, sort_keys=True).encode()).hexdigest()
     return {"build": build_id, "needs_from": min([day, *needed]).isoformat()}
 

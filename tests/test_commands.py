@@ -136,6 +136,16 @@ def test_replaying_compacting_and_listing_unused_folders(spark, story, tmp_path,
     assert capsys.readouterr().out.strip().endswith(draft.tables["replayed"]["folders"][0])
 
 
+def test_another_folder_carries_on_from_the_releases(story, tmp_path):
+    assert run("release", story.data, tmp_path / "releases") == 0
+    assert run("restore", tmp_path / "releases", tmp_path / "new") == 0
+    assert run("refresh", tmp_path / "new", "--today", day(2), *SETTINGS) == 0
+    carried_on, original = Lake(story.lake.spark, tmp_path / "new"), story.lake.published.current()
+    assert list(carried_on.catalogue.last_batches()) == [day(1)]
+    for name in names.TABLES:
+        assert values(carried_on.published.current()[name]) == values(original[name])
+
+
 def test_a_stream_reads_the_snapshot_store(spark, story, tmp_path):
     assert run("stream", "latest_catalogue", story.data, tmp_path) == 0
     streamed = Warehouse(spark, tmp_path).current()[names.LATEST_CATALOGUE]
