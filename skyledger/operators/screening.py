@@ -3,6 +3,7 @@
 From elements, the result equals that of building the full ephemeris and screening its states,
 but shuffles far less: it joins coarse arcs (:mod:`skyledger.operators.arcs`), propagates each
 object again to the few steps at which it is a candidate, and refines those as any other states.
+A sky too full for long arcs is searched by bands of height (:mod:`skyledger.operators.bands`).
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import sgp4, utc, vectors
 from skyledger.functions.vectors import POSITION
-from skyledger.operators import crowds, encounters, graphs, twins
+from skyledger.operators import bands, crowds, encounters, graphs, twins
 from skyledger.operators.arcs import Windows, candidates, orbit_arcs
 from skyledger.operators.encounters import MAX_CLOSING_KMS, PAIR, Screening
 from skyledger.operators.ephemeris import MAX_ELEMENT_AGE, Horizon, spread, with_eligibility
@@ -27,6 +28,9 @@ from skyledger.session import concurrently, materialized
 # An object's model is sent to Python once for its candidate steps among this many.
 _STEPS_PER_REQUEST = 1024
 
+# Beyond this, arcs and their candidates outgrow the orbits, and bands shuffle far less.
+_MOST_ORBITS_AS_ARCS = 10_000
+
 
 @dataclass(frozen=True)
 class ScreeningResult:
@@ -155,6 +159,30 @@ def _encounters(arcs: DataFrame, models: DataFrame, windows: Windows, orbits: in
     return encounters.refine(pairs, windows.screening)
 
 
+def _search_arcs(
+    models: DataFrame, orbits: int, horizon: Horizon, screening: Screening
+) -> tuple[DataFrame, DataFrame]:
+    """Encounters, and for each ``leader`` whether it ``flew`` and whether it ``failed``."""
+    windows = Windows.suited_to(orbits, horizon, screening)
+    arcs = orbit_arcs(spread(models, orbits, horizon), windows)
+    arcs = materialized(arcs, {"parquet.enable.dictionary": False})  # no two values are alike
+    fates = arcs.groupBy(F.col("norad_cat_id").alias("leader")).agg(
+        F.expr("bool_or(error = 0) AS flew"), F.expr("bool_or(error != 0) AS failed")
+    )
+    return _encounters(arcs, models, windows, orbits), fates
+
+
+def _search_bands(
+    models: DataFrame, orbits: int, horizon: Horizon, screening: Screening
+) -> tuple[DataFrame, DataFrame]:
+    """The same fates as by arcs, and encounters that give the same closest one for each pair."""
+    extents = materialized(bands.with_extent(spread(models, orbits, horizon), horizon, screening))
+    near = bands.candidates(bands.tiles(extents, orbits, horizon), horizon, screening)
+    failed = f"end_step < {horizon.steps} AS failed"
+    fates = extents.selectExpr("norad_cat_id AS leader", "flew", failed)
+    return encounters.refine(near, screening), fates
+
+
 def screen(
     sightings: DataFrame,
     start: datetime,
@@ -170,14 +198,9 @@ def screen(
     objects = materialized(twins.with_leader(latest, ORBIT))
     models = materialized(orbit_models(twins.leaders(objects).where("eligible")))
     orbits, horizon = models.count(), Horizon(start, hours, screening.step_s)
-    windows = Windows.suited_to(orbits, horizon, screening)
-    arcs = orbit_arcs(spread(models, orbits, horizon), windows)
-    arcs = materialized(arcs, {"parquet.enable.dictionary": False})  # no two values are alike
-    pairs = materialized(encounters.closest_per_pair(_encounters(arcs, models, windows, orbits)))
-
-    fates = arcs.groupBy(F.col("norad_cat_id").alias("leader")).agg(
-        F.expr("bool_or(error = 0) AS flew"), F.expr("bool_or(error != 0) AS failed")
-    )
+    search = _search_arcs if orbits <= _MOST_ORBITS_AS_ARCS else _search_bands
+    found, fates = search(models, orbits, horizon, screening)
+    pairs = materialized(encounters.closest_per_pair(found))
     followed = lookup(objects, fates, "leader", "left").withColumn(
         "skipped", F.expr("NOT eligible OR failed IS TRUE")
     )
