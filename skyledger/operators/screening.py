@@ -8,19 +8,22 @@ A sky too full for long arcs is searched by bands of height (:mod:`skyledger.ope
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.functions import sgp4, utc, vectors
-from skyledger.functions.vectors import POSITION
 from skyledger.operators import bands, crowds, encounters, graphs, twins
 from skyledger.operators.arcs import Windows, candidates, orbit_arcs
 from skyledger.operators.encounters import MAX_CLOSING_KMS, PAIR, Screening
-from skyledger.operators.ephemeris import MAX_ELEMENT_AGE, Horizon, spread, with_eligibility
+from skyledger.operators.ephemeris import MAX_ELEMENT_AGE, Horizon, blocks, spread, with_eligibility
 from skyledger.operators.frames import lookup, overall
 from skyledger.operators.orbit_model import ORBIT, orbit_models
 from skyledger.session import concurrently, materialized
@@ -31,6 +34,9 @@ _STEPS_PER_REQUEST = 1024
 # Beyond this, arcs and their candidates outgrow the orbits, and bands shuffle far less.
 _MOST_ORBITS_AS_ARCS = 10_000
 
+# What a task that verifies approaches gets: about so many pairs, and the models of two groups.
+_FEWEST_PAIRS_PER_TILE, _MOST_PAIRS_PER_TILE, _MODELS_PER_GROUP = 2_000, 1_000_000, 100_000
+
 
 @dataclass(frozen=True)
 class ScreeningResult:
@@ -222,6 +228,59 @@ def compare_screenings(forecast: DataFrame, hindsight: DataFrame) -> DataFrame:
     )
 
 
+def _least_distance(
+    block: pa.RecordBatch, models: pa.StructArray, seconds: int
+) -> tuple[pa.Array, pa.Array]:
+    """For the models ``a`` and ``b``: how far into the interval, and how close, they pass."""
+    around = np.arange(-seconds, seconds + 1) * 1_000_000
+    times = block["tca"].cast("int64").to_numpy()[:, None] + around
+    (a, a_errors), (b, b_errors) = (sgp4.propagate(models.take(block[s]), times) for s in "ab")
+    with np.errstate(all="ignore"):
+        path = b - a
+        here, stride = path[:3, :, :-1], np.diff(path[:3])
+        part = np.nan_to_num(-vectors.dot(here, stride) / vectors.dot(stride, stride)).clip(0, 1)
+        nearest = here + stride * part
+        square = vectors.dot(nearest, nearest)
+    failed = (a_errors | b_errors).any(axis=1) | ~np.isfinite(path).all(axis=(0, 2))
+    least = np.arange(len(block)), square.argmin(axis=1)
+    at, distance = least[1] + part[least], np.sqrt(square[least])
+    return pa.array(at, mask=failed), pa.array(distance, mask=failed)
+
+
+def _followed(claims: pa.Table, known: pa.Table, seconds: int) -> pa.Table:
+    """The claims on ``known`` objects, with the time ``at`` which they have their true miss."""
+    ids, models = (known[name].combine_chunks() for name in ("norad_cat_id", "model"))
+    for side, column in zip("ab", PAIR, strict=True):
+        claims = claims.append_column(side, pc.index_in(claims[column], ids))
+    claims = claims.filter(pc.and_(claims["a"].is_valid(), claims["b"].is_valid()))
+    parts = blocks(claims.to_batches(), 2 * seconds + 1)
+    found = [_least_distance(block, models, seconds) for block in parts]
+    for place, name in enumerate(("at", "true_miss_km")):
+        values = pa.chunked_array([part[place] for part in found], pa.float64())
+        claims = claims.append_column(name, values)
+    return claims.drop_columns(["tile", "a", "b"])
+
+
+def _in_tiles(claims: DataFrame, models: DataFrame) -> tuple[GroupedData, GroupedData]:
+    """Objects are dealt into groups, and a ``tile`` has the pairs and the models of two of those.
+
+    So a model is shuffled once for each group, however many pairs it is in.
+    """
+    pairs, cores = claims.count(), claims.sparkSession.sparkContext.defaultParallelism
+    tasks = max(pairs / _MOST_PAIRS_PER_TILE, min(pairs / _FEWEST_PAIRS_PER_TILE, 2 * cores))
+    groups = math.ceil(max(math.sqrt(2 * tasks), models.count() / _MODELS_PER_GROUP, 1))
+
+    def tile(one: str, other: str) -> Column:
+        high, low = f"greatest({one}, {other})", f"least({one}, {other})"
+        return F.expr(f"int({high} * ({high} + 1) div 2 + {low})")
+
+    group_of = f"pmod(hash(bigint({{}})), {groups})".format
+    copies = models.withColumn("other", F.expr(f"explode(sequence(0, {groups - 1}))"))
+    copies = copies.withColumn("tile", tile(group_of("norad_cat_id"), "other")).drop("other")
+    placed, tiles = claims.withColumn("tile", tile(*map(group_of, PAIR))), math.comb(groups + 1, 2)
+    return tuple(side.repartitionById(tiles, "tile").groupBy("tile") for side in (placed, copies))
+
+
 def verify_approaches(
     approaches: DataFrame, models: DataFrame, seconds: int = 20, tolerance_km: float = 0.05
 ) -> DataFrame:
@@ -231,37 +290,15 @@ def verify_approaches(
     in between. No velocity is used, and for objects this close the interpolation is good to
     millimetres. The true values are null if either object fails in the interval.
     """
-    claim = (*PAIR, "tca", "miss_km")
+    claims = approaches.select(*PAIR, "tca", "miss_km")
+    schema = claims.schema.toNullable().add("at", "double").add("true_miss_km", "double")
     earliest = utc.shifted(F.col("tca"), timedelta(seconds=-seconds))
-    first = F.unix_micros(earliest)
-    times = F.sequence(first, first + 2 * seconds * 1_000_000, F.lit(1_000_000))
-    offsets = ", ".join(f"b.{axis} - a.{axis} AS {axis}" for axis in POSITION)
-    legs = (
-        twins.with_both_sides(approaches.select(*claim), models, "model")
-        .withColumns({side: sgp4.states_at(f"model_{side}", times) for side in "ab"})
-        .selectExpr(*claim, f"zip_with(a, b, (a, b) -> struct({offsets})) AS path")
-        .selectExpr(
-            *claim,
-            f"""inline(arrays_zip(
-                sequence(0, {2 * seconds - 1}),
-                slice(path, 1, {2 * seconds}),
-                slice(path, 2, {2 * seconds})
-            )) AS (second, here, there)""",
-        )
-    )
-    position = vectors.vector([f"here.{axis}" for axis in POSITION])
-    stride = vectors.offset("here", "there", POSITION)
-    distance = vectors.length(vectors.advanced(position, stride, F.col("part")))
+    pairs, copies = _in_tiles(claims, models)
     return (
-        legs.withColumn("part", vectors.nearest_time(position, stride, 0.0, 1.0))
-        .withColumn("distance", distance)
-        .groupBy(*claim)
-        .agg(
-            F.expr("if(count(distance) = count(*), min_by(second + part, distance), NULL) AS at"),
-            F.expr("if(count(distance) = count(*), min(distance), NULL) AS true_miss_km"),
-        )
+        pairs.cogroup(copies)
+        .applyInArrow(lambda some, known: _followed(some, known, seconds), schema)
         .select(
-            *claim,
+            *claims.columns,
             utc.plus_seconds(earliest, F.col("at")).alias("true_tca"),
             "true_miss_km",
             (F.expr("abs(true_miss_km - miss_km)") <= tolerance_km).alias("confirmed"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import arcs, elements, encounters, grid, screening
 from skyledger.operators.encounters import PAIR, Screening
 from skyledger.operators.ephemeris import Horizon, with_eligibility
+from skyledger.operators.frames import small_table
 from skyledger.operators.orbit_model import orbit_models
 from skyledger.plans import conjunctions
 from skyledger.queries import propagation
@@ -145,6 +146,23 @@ def test_a_day_of_sample_orbits_equals_comparing_all_pairs(spark, sample_tables)
         assert row["confirmed"] == (abs(row["true_miss_km"] - row["miss_km"]) <= 0.05)
 
 
+def test_verifying_sends_no_model_with_each_pair(spark, monkeypatch, capsys):
+    monkeypatch.setattr(screening, "_MODELS_PER_GROUP", 4, raising=False)
+    rows = [element(n, inclination=float(n)) for n in range(1, 13)] + [element(13, height_km=-50.0)]
+    pairs = small_table(spark, combinations(range(1, 15), 2), "norad_a long, norad_b long")
+    approaches = pairs.withColumns({"tca": F.lit(START), "miss_km": F.lit(1.0)})
+    sets = element_table(spark, rows)
+    verified = screening.verify_approaches(approaches, materialized(orbit_models(sets)))
+    verified.explain()
+    assert "Join" not in capsys.readouterr().out
+    paths = Orbits(sets).states(START, np.arange(-20, 20.005, 0.01))[..., :3]
+    found = values(verified, *PAIR, "true_miss_km")
+    assert len(found) == math.comb(13, 2)
+    for a, b, miss in found:
+        least = np.linalg.norm(paths[a - 1] - paths[b - 1], axis=1).min()
+        assert miss == (None if b == 13 else pytest.approx(least, abs=1e-3))
+
+
 def test_the_earths_bulge_keeps_two_orbits_through_one_node_apart(spark):
     stale = element(3, at(-400))
     result = screen(spark, [EQUATORIAL, POLAR, POLAR, stale], hours=0.5, threshold_km=25)
