@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,10 +54,15 @@ class ScreeningResult:
     models: DataFrame | None = None
     company: crowds.Company | None = None
 
+    @cached_property
+    def _twinned(self) -> DataFrame:
+        """Stored, their size is known, and the pairs are not shuffled just to meet these few."""
+        return materialized(twins.twinned(self.objects))
+
     @property
     def approaches(self) -> DataFrame:
         """One row per pair of objects that passes close, led by ``screened_at``."""
-        pairs = twins.for_all_twins(self.pairs.where("NOT co_moving"), self.objects)
+        pairs = twins.for_all_twins(self.pairs.where("NOT co_moving"), self._twinned)
         timed = pairs.withColumn("tca", F.expr("if(swapped, tca_b, tca)"))
         screened_at = F.lit(self.start).alias("screened_at")
         return encounters.close_approaches(timed).select(screened_at, "*")
@@ -73,7 +78,7 @@ class ScreeningResult:
         if self.company:
             ends = self.company.partners(self.objects).selectExpr("sum(twins * partners) AS ends")
             covered = covered.union(ends.selectExpr("NULL", "true", "ends div 2"))
-        found = twins.with_both_sides(self.pairs, self.objects, "twins").selectExpr(
+        found = twins.with_twin_counts(self.pairs, self._twinned).selectExpr(
             "co_moving",
             "twins_a * twins_b AS pairs",
             "if(co_moving, NULL, round(miss_km, 3)) AS miss_km",

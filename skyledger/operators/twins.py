@@ -29,22 +29,30 @@ def leaders(objects: DataFrame) -> DataFrame:
     return objects.where("norad_cat_id = leader")
 
 
-def with_both_sides(pairs: DataFrame, objects: DataFrame, column: str) -> DataFrame:
-    """Add a ``column`` of each pair's two objects, with the suffixes ``_a`` and ``_b``."""
+def twinned(objects: DataFrame) -> DataFrame:
+    """The objects that share their path with another. Usually they are few enough to broadcast."""
+    return objects.where("twins > 1").select("norad_cat_id", "leader", "twins")
+
+
+def with_twin_counts(pairs: DataFrame, objects: DataFrame) -> DataFrame:
+    """Add ``twins_a`` and ``twins_b`` to pairs. ``objects`` need only hold the ``twinned``."""
     for side in "ab":
-        of_side = objects.select("norad_cat_id", column).toDF(f"norad_{side}", f"{column}_{side}")
-        pairs = pairs.join(of_side, f"norad_{side}")
+        key, count = f"norad_{side}", f"twins_{side}"
+        of_side = objects.select("norad_cat_id", "twins").toDF(key, count)
+        pairs = pairs.join(of_side, key, "left").fillna(1, count)
     return pairs
 
 
 def for_all_twins(pairs: DataFrame, objects: DataFrame) -> DataFrame:
     """Each row on two leaders as a row on each twin of the one with each twin of the other.
 
-    The lesser id comes first again; ``swapped`` says whether that changed the sides.
+    The lesser id comes first again; ``swapped`` says whether that changed the sides. ``objects``
+    need only hold the ``twinned``.
     """
     for side in "ab":
-        of_side = objects.selectExpr(f"leader AS norad_{side}", f"norad_cat_id AS twin_{side}")
-        pairs = pairs.join(of_side, f"norad_{side}")
+        key, twin = f"norad_{side}", f"twin_{side}"
+        of_side = objects.select("leader", "norad_cat_id").toDF(key, twin)
+        pairs = pairs.join(of_side, key, "left").withColumn(twin, F.coalesce(twin, key))
     return pairs.selectExpr(
         "least(twin_a, twin_b) AS norad_a",
         "greatest(twin_a, twin_b) AS norad_b",

@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 from functools import partial
 from itertools import combinations
 
@@ -258,6 +259,19 @@ def test_a_huge_docked_complex_is_searched_as_one_object_despite_repeated_rows(s
     }
 
 
+def test_pairs_are_not_shuffled_to_meet_a_few_twins_among_many_objects(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    visitor = state(2, 0, (7001.0, 0.0, 0.0), (0.0, -7.5, 0.0))
+    others = (state(n, 0, (8000.0 + 500 * n, 0.0, 0.0)) for n in range(4, 20_000))
+    result = screening.screen_states(state_table(session, [state(1), visitor, state(3), *others]))
+    stored = replace(result, pairs=materialized(result.pairs), start=START)
+    stored.approaches.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert values(stored.approaches, *PAIR) == {(1, 2), (2, 3)}
+    assert values(stored.summary, "co_moving_pairs", "close_approaches") == {(1, 2)}
+
+
 def test_each_twins_pass_is_timed_by_the_object_with_the_lesser_id(spark):
     visitor = state(2, 0, (7001.0, 0.0, 0.0), (0.0, -7.5, 0.0)) | {"ts": at(seconds=3)}
     result = screening.screen_states(state_table(spark, [state(1), visitor, state(3)]))
