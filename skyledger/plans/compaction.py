@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.frames import small_table, union_all
 from skyledger.session import concurrently
 from skyledger.sources.lake import Lake
-from skyledger.sources.locations import FILE_BYTES, total_usage
+from skyledger.sources.locations import FILE_BYTES, FILE_ROWS, total_usage
 from skyledger.sources.warehouse import Draft, Version, Warehouse
 
 # A table may spread the rows for one file over so many folders, beside its newest.
@@ -40,6 +40,8 @@ def _bundles(source: Version, folders: list[str], file_bytes: int) -> list[list[
 def _in_few_files(source: Version, name: str, folders: list[str], file_bytes: int) -> DataFrame:
     used, rows = total_usage(source.root, folders), source.read(name, folders)
     needed = max(min(used.files, math.ceil(used.bytes / file_bytes)), 1)
+    if needed < used.files:
+        needed = max(needed, min(used.files, math.ceil(rows.count() / FILE_ROWS)))
     # Tables lead with their keys. Ranges of those split even a single object's rows evenly,
     # compress well, and let readers skip files.
     order = rows.columns[:4]

@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 # The size at which a data file is large enough.
 FILE_BYTES = 128 * 2**20
 
+# One task sorts a file's rows, and in memory they can take hundreds of times their stored size.
+FILE_ROWS = 1_000_000
+
 
 class Usage(NamedTuple):
     """A number of data files, and the room that they take up."""
