@@ -66,7 +66,7 @@ def _take_in(payloads: DataFrame, source: str, lake: Lake) -> DataFrame:
     log_results(judged.withColumn("reason", F.col("rejection")), source, lake, days)
     stored = store.read(days).selectExpr(f"{store.name} AS name", "snapshot_at AS fetched_at")
     counts = stored.groupBy(stored.columns).agg(F.count("*").alias("row_count"))
-    return judged.join(counts, stored.columns, "left").fillna(0, "row_count")
+    return judged.join(counts.hint("merge"), stored.columns, "left").fillna(0, "row_count")
 
 
 def import_plain_file(
@@ -93,7 +93,11 @@ def _import_source(path: str, source: str, lake: Lake, chunk_bytes: int) -> Data
     is_readable = F.isnotnull("sha256") & F.isnotnull("fetched_at")
     # The same download may lie in two subfolders, and is then taken from the first.
     chosen = files.where(is_readable).groupBy(*DOWNLOAD).agg(F.min("url").alias("url"))
-    judged = _take_in(unpacked.join(materialized(chosen), "url", "semi"), source, lake)
+    # A list of all files must not be broadcast. Only the few that leave stray chunks are listed.
+    dated = unpacked.where("chunk_no IS NOT NULL AND fetched_at IS NOT NULL")
+    begun = dated.where("chunk_no = 0").select("url")
+    stray = materialized(begun.join(chosen.hint("merge"), "url", "anti"))
+    judged = _take_in(dated.join(stray, "url", "anti"), source, lake).hint("merge")
     others = files.where(~is_readable).selectExpr("*", "'unreadable' AS result", "0L AS row_count")
     return files.where(is_readable).join(judged, list(DOWNLOAD)).unionByName(others, True)
 

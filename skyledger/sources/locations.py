@@ -93,6 +93,10 @@ class Location:
         """The full address, which means the same on every machine and to other libraries."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def full_path(self) -> str:
+        """The full address without escapes, as Spark gives the paths of binary files."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._system.exists(self._path)

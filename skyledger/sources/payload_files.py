@@ -14,19 +14,22 @@ import gzip
 import hashlib
 import io
 import math
+import re
 import zlib
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Iterator, Sequence
+from itertools import batched, count
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger.operators.frames import union_all
+from skyledger.operators.frames import small_table, union_all
+from skyledger.session import materialized
 from skyledger.sources.chunks import CHUNK_BYTES
 from skyledger.sources.locations import Location, arrow_path, listed_files
 from skyledger.sources.responses import CATALOGUE, DOWNLOAD, ELEMENTS, dealt_for_parsing
@@ -35,8 +38,12 @@ FORMATS = {ELEMENTS: "json", CATALOGUE: "csv"}
 
 _LAYOUT = r"/(?:gp|satcat)(/group=([^/]*))?/date=([\d-]{10}/\d{6}Z)\.\w+\.gz$"
 _CHUNKS = "path string, chunk_no long, content binary, is_last boolean, sha256 string, bytes long"
+_ENTRIES = "path string, is_file boolean"
 
-# Spark hands over files up to this size as one value. Tasks open larger ones themselves.
+# The names of files and folders that Spark's readers pass over.
+_HIDDEN = re.compile(r"^\.|^_[^=]*$|\._COPYING_$")
+
+# Spark's reader hands over files up to this size as one value. Tasks open larger ones themselves.
 _HANDED_OVER_BYTES = 4 << 20
 _CHUNKS_PER_TASK = 32
 
@@ -68,10 +75,55 @@ def _unescaped(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
+def _through_arrow(path: str) -> tuple[fs.FileSystem, str]:
+    return arrow_path(quote(path, safe=":/@"))
+
+
+def _tasks_can_list(folder: Location) -> bool:
+    try:
+        system, inner_path = arrow_path(folder.uri())
+        return system.get_file_info(inner_path).type == fs.FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _walked(folder: Location, formats: Sequence[str]) -> DataFrame:
+    """The ``path`` of every file of these formats. Tasks list the folders, level by level."""
+    spark, root = folder.spark, folder.full_path()
+    endings = tuple(f".{name}.gz" for name in formats)
+    schema = to_arrow_schema(StructType.fromDDL(_ENTRIES))
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, inner_root = _through_arrow(root)
+        found = (
+            {"path": f"{parent}/{entry.base_name}", "is_file": entry.is_file}
+            for batch in batches
+            for parent in batch["path"].to_pylist()
+            for entry in system.get_file_info(fs.FileSelector(inner_root + parent))
+            if not _HIDDEN.search(entry.base_name)
+            if entry.type == fs.FileType.Directory or entry.is_file and entry.path.endswith(endings)
+        )
+        return (pa.RecordBatch.from_pylist(some, schema) for some in batched(found, 10_000))
+
+    folders, files = small_table(spark, [("",)], "path string"), []
+    while not folders.isEmpty():
+        level = materialized(dealt_for_parsing(folders, ["path"]).mapInArrow(entries, _ENTRIES))
+        files.append(level.where("is_file").select(F.concat(F.lit(root), "path").alias("path")))
+        folders = level.where("NOT is_file").select("path")
+    return union_all(files)
+
+
 def _packed_files(spark: SparkSession, path: str, source: str | None) -> DataFrame:
-    """The ``path`` of every file, empty ones included, and the ``content`` of the small ones."""
-    formats = FORMATS[source] if source else ",".join(FORMATS.values())
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{{{formats}}}.gz")
+    """The ``path`` of every file, empty ones included, and its ``content`` if Spark has read it.
+
+    Spark's reader keeps the whole listing on the driver, so it is only used where it has to be.
+    """
+    formats = [FORMATS[source]] if source else list(FORMATS.values())
+    if _tasks_can_list(folder := Location(spark, path)):
+        paths = dealt_for_parsing(_walked(folder, formats), ["path"])
+        return paths.selectExpr("path", "binary(NULL) AS content")
+    pattern = f"*.{{{','.join(formats)}}}.gz"
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
     files, is_small = reader.load(path, "binaryFile"), F.col("length") <= _HANDED_OVER_BYTES
     listed = listed_files(files).select(_unescaped(F.regexp_replace("uri", ":///", ":/")))
     empty = listed.toDF("path").join(files, "path", "anti").withColumn("content", F.lit(b""))
@@ -91,7 +143,7 @@ def read_chunks(
     def opened(file: dict) -> BinaryIO:
         if file["content"] is not None:
             return io.BytesIO(file["content"])
-        system, inner_path = arrow_path(quote(file["path"], safe=":/@"))
+        system, inner_path = _through_arrow(file["path"])
         return system.open_input_stream(inner_path, compression=None)
 
     # Spark's own codec can only fail the job or silently keep the start of a damaged file.
