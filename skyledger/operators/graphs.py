@@ -15,8 +15,8 @@ from skyledger.session import materialized
 # PageRank iterations that are planned together between two stored states.
 _ITERATIONS_PER_PASS = 5
 
-# A node with more links than this is too much for one task.
-_HUB_LINKS = 1_000_000
+# A node's links are kept in lists of at most about this many, so that a hub is spread over tasks.
+_HUB_LINKS = 100_000
 
 
 def _both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
@@ -91,13 +91,32 @@ def co_moving_groups(
     )
 
 
-def _rank_step(ranks: DataFrame, links: DataFrame, damping: float, has_hub: bool) -> DataFrame:
+def _neighbour_lists(pairs: DataFrame, objects: int) -> DataFrame:
+    """Each ``node`` of distinct pairs with lists of the ``others``, which are among ``objects``."""
+    part = F.pmod(F.hash("other"), F.lit(objects // _HUB_LINKS + 1))
+    return (
+        _both_ways(pairs, "norad_a", "norad_b")
+        .withColumn("part", part)
+        .repartition("node", "part")
+        .groupBy("node", "part")
+        .agg(F.collect_list("other").alias("others"))
+        .drop("part")
+    )
+
+
+def _sent(lists: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A node's values for each ``other`` of its lists. No single link is shuffled or sorted."""
+    joined = lists.join(nodes.hint("shuffle_hash"), "node")
+    return joined.select(*nodes.columns, F.explode("others").alias("other"))
+
+
+def _rank_step(ranks: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """One iteration: the ``plain`` next rank, then a step beyond it by Chebyshev's ``weight``.
 
-    A node's link to itself carries its own values, which saves a join. Unless a hub must be split,
-    the ranks stay where the last iteration left them, which saves a shuffle.
+    A node's link to itself carries its own values, which saves a join. The ranks stay where the
+    last iteration left them, which saves a shuffle.
     """
-    sent = lookup(links, ranks, "node") if has_hub else links.join(ranks.hint("merge"), "node")
+    sent = _sent(links, ranks)
     own = "max(if(node = other, {0}, NULL)) AS {0}".format
     inflow = "sum(if(node = other, 0, rank * share))"
     return (
@@ -127,20 +146,21 @@ def page_rank(
     of the plain iterations. Once no rank moves by more than ``tolerance`` of the random-jump
     share, every rank is provably within ``tolerance`` of its true value, relatively.
     """
-    edges = _both_ways(materialized(pairs.select("norad_a", "norad_b")), "norad_a", "norad_b")
+    lists = materialized(_neighbour_lists(pairs, objects.count()))
     nodes = materialized(
-        _degrees(edges, objects)
+        _sent(lists, objects.selectExpr("norad_cat_id AS node", "twins"))
+        .groupBy(F.col("other").alias("node"))
+        .agg(F.sum("twins").alias("degree"))
         .join(objects, F.expr("node = leader"))
         .select("norad_cat_id", "node", "twins", "degree")
     )
     ranks = nodes.where("norad_cat_id = node").selectExpr(
         "node", "twins / degree AS share", "1d AS rank", "1d AS before", "double(NULL) AS weight"
     )
-    links = edges.union(ranks.select("node", "node"))
-    count, has_hub = nodes.selectExpr("count(*)", f"bool_or(degree > {_HUB_LINKS})").first()
+    links, count = lists.union(ranks.select("node", F.array("node"))), nodes.count()
     while True:
         for _ in range(_ITERATIONS_PER_PASS):
-            ranks = _rank_step(ranks, links, damping, has_hub)
+            ranks = _rank_step(ranks, links, damping)
         ranks = materialized(ranks)
         if ranks.where(F.expr("abs(plain - before)") > tolerance * (1 - damping)).isEmpty():
             break

@@ -8,6 +8,7 @@ import pytest
 from skyledger.operators import graphs
 from skyledger.operators.frames import small_table
 from skyledger.queries import approaches
+from skyledger.session import materialized
 from tests.awkward import write_awkward_tables
 from tests.builders import catalogue_table, listing
 from tests.compare import ask_duckdb, records, values
@@ -47,6 +48,20 @@ def test_page_rank_of_a_star_a_chain_and_a_lone_pair(spark, monkeypatch):
     assert_page_rank(graphs.page_rank(pair_table(spark, pairs), objects), pairs)
 
 
+def test_page_rank_of_a_dense_graph_stores_no_row_per_link(spark, monkeypatch):
+    stored = []
+
+    def watched(rows):
+        stored.append(materialized(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(graphs, "materialized", watched)
+    pairs = [(a, b) for a in range(60) for b in range(a) if (a * b) % 7 < 5]
+    objects = spark.range(60).selectExpr("id AS norad_cat_id", "id AS leader", "1L AS twins")
+    assert_page_rank(graphs.page_rank(pair_table(spark, pairs), objects), pairs)
+    assert max(table.count() for table in stored) == 60
+
+
 @pytest.mark.parametrize("world", ["sample", "awkward"])
 def test_centrality_equals_page_rank_over_all_near_pairs(spark, sample_tables, tmp_path, world):
     folder = sample_tables if world == "sample" else write_awkward_tables(tmp_path)
