@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ from skyledger.operators.frames import empty
 from skyledger.plans import build, compaction, incremental, progress
 from skyledger.session import concurrently
 from skyledger.sources.lake import Lake
-from skyledger.sources.locations import Location
+from skyledger.sources.locations import FILE_ROWS, Location
 from skyledger.sources.warehouse import Version, Warehouse
 
 _NAME = re.compile(r"(\d{4}-\d\d-\d\d)\.(\d+)")
@@ -95,17 +96,20 @@ def publish(
     edition = 1 + max((release.edition for release in known), default=0)
     with root.staging() as staging:
 
-        def write(source: str) -> None:
-            rows = snapshots[source].where(F.col("snapshot_date").isin(due)).drop("batch")
-            writer = rows.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date")
-            writer.parquet((staging / source).path, compression="zstd")
-
-        concurrently(lake.spark, *(partial(write, source) for source in snapshots))
+        def write(day: date, source: str) -> None:
+            rows = snapshots[source].where(F.col("snapshot_date") == day)
+            files = math.ceil(contents[day][source] / FILE_ROWS)
+            # The store has each day apart already, so nothing is shuffled. Successive downloads
+            # say much the same of an object, so this order compresses best.
+            in_order = rows.coalesce(files).sortWithinPartitions("norad_cat_id", "snapshot_at")
+            writer = in_order.drop("snapshot_date", "batch").write
+            writer.parquet((staging / day.isoformat() / source).path, compression="zstd")
+
+        filled = [(day, source) for day in due for source in snapshots if contents[day][source]]
+        concurrently(lake.spark, *(partial(write, *part) for part in filled))
         for day in due:
             folder = staging / day.isoformat()
             (folder / _CONTENTS).write_text(json.dumps(contents[day]))
-            for source in filter(contents[day].get, snapshots):
-                (staging / source / f"snapshot_date={day}").move_to(folder / source)
             if _WAREHOUSE in contents[day]:
                 copy = Warehouse(lake.spark, (folder / _WAREHOUSE).path)
                 compaction.copy_version(warehouse, copy, progress.without_marks(warehouse.state))

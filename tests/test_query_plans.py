@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyledger import queries
-from skyledger.plans import incremental
+from skyledger.plans import incremental, releases
 from skyledger.sources.lake import Lake
 from tests.builders import at, element, element_table
 
@@ -70,3 +71,26 @@ def test_the_high_water_mark_prunes_folders_and_reaches_the_files(spark, tmp_pat
     assert newer.count() == 1
     assert re.search(r"PartitionFilters:.*snapshot_date#\d+ >= 2026-03-02", plan_of(newer))
     assert re.search(r"PushedFilters:.*GreaterThan\(snapshot_at", plan_of(newer))
+
+
+@pytest.fixture
+def written_plans(monkeypatch, plan_of):
+    """A function that gives the plans of all tables written so far that have a column."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        tables.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return lambda column: [plan_of(table) for table in tables if column in table.columns]
+
+
+def test_releasing_days_shuffles_no_snapshots(adaptive_spark, tmp_path, written_plans):
+    spark = adaptive_spark
+    lake, days = Lake(spark, tmp_path / "data"), [at(number).date() for number in (0, 1)]
+    lake.elements.append(element_table(spark, [element(1, at(number)) for number in (0, 1, 1.5)]))
+    assert releases.publish(lake, str(tmp_path / "releases"), days) == days
+    _, *released = written_plans("mean_motion")
+    assert released and not any("Exchange" in plan for plan in released)
+    assert spark.read.parquet(str(tmp_path / "releases/*/gp")).count() == 3
