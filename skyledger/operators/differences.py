@@ -42,6 +42,16 @@ def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     )
 
 
+def fingerprints(table: DataFrame, *kept: str) -> DataFrame:
+    """A 96-bit checksum of each whole row, beside the ``kept`` columns.
+
+    Hashes skip nulls, so where those are is hashed as well.
+    """
+    parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in table.columns)
+    hashes = f"xxhash64({parts}) AS long_hash", f"hash({parts}) AS short_hash"
+    return table.selectExpr(*kept, *hashes)
+
+
 def turnover(states: Sequence[DataFrame]) -> DataFrame:
     """For each ``run`` from 1, the ``row_count`` of its state and the rows it added and removed.
 

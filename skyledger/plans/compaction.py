@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.differences import fingerprints
 from skyledger.operators.frames import small_table, union_all
 from skyledger.session import concurrently
 from skyledger.sources.lake import Lake
@@ -124,12 +125,6 @@ def compact_snapshots(lake: Lake, age_days: int = 7, file_bytes: int = FILE_BYTE
     return small_table(lake.spark, chain(*days), f"source string, snapshot_date date, {counts}")
 
 
-def _fingerprints(table: DataFrame) -> DataFrame:
-    """A 96-bit checksum of each row. Hashes skip nulls, so where those are is hashed as well."""
-    parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in table.columns)
-    return table.selectExpr(f"xxhash64({parts}) AS long_hash", f"hash({parts}) AS short_hash")
-
-
 def compare_copies(source: Version, copy: Version) -> DataFrame:
     """Per table: the copy's rows, the rows that only one side has, and files and bytes of both."""
 
@@ -141,7 +136,7 @@ def compare_copies(source: Version, copy: Version) -> DataFrame:
         )
 
     rows = (
-        of_both(lambda side, name: _fingerprints(side[name]))
+        of_both(lambda side, name: fingerprints(side[name]))
         .groupBy("table_name", "long_hash", "short_hash")
         .agg(F.expr("count_if(copied) AS in_copy"), F.expr("count_if(NOT copied) AS in_source"))
     )

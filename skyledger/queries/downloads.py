@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
-from skyledger.operators.differences import with_copies
+from skyledger.operators.differences import fingerprints, with_copies
 from skyledger.operators.frames import labelled_union, overall
 from skyledger.plans import archive, compaction, ingest
 from skyledger.session import materialized, work_folder
@@ -148,9 +148,10 @@ def compact_snapshot_store(spark: SparkSession, folder: str, age_days: int = 7)
     lake.add_snapshots(*snapshots)
     for (source, store), given in zip(lake.snapshots.items(), snapshots, strict=True):
         given = given.withColumn("snapshot_date", utc.day_of("snapshot_at"))
-        download = F.struct(*(name for name in (store.name, store.time) if name in given.columns))
+        key = [name for name in (store.name, store.time) if name in given.columns]
+        download, sides = F.struct(*key), (given, store.read().select(given.columns))
         reports[source] = (
-            with_copies(given, store.read().select(given.columns))
+            with_copies(*(fingerprints(side, "snapshot_date", *key) for side in sides))
             .groupBy("snapshot_date")
             .agg(
                 F.count_distinct(F.when(F.col("in_copy") > 0, download)).alias("downloads"),

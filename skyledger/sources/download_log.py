@@ -143,7 +143,8 @@ class DownloadLog:
         keyed = dated.withColumn("_download", F.struct("snapshot_date", self.time, self.name))
         in_day = Window.partitionBy("_download.snapshot_date").orderBy("_download")
         batches = keyed.select("_download").distinct().withColumn("batch", F.rank().over(in_day))
-        numbered = keyed.join(batches, "_download").drop("_download")
+        # Stored first, the numbers have a known size, and the rows need no shuffle to get them.
+        numbered = keyed.join(materialized(batches), "_download").drop("_download")
         return numbered.hint("rebalance", "snapshot_date", "batch")
 
     def append(self, rows: DataFrame, days: Days = None, singly: bool = False) -> None:

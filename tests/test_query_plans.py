@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from skyledger import queries
 from skyledger.plans import incremental, releases
 from skyledger.sources.lake import Lake
-from tests.builders import at, element, element_table
+from tests.builders import at, element, element_table, write_tables
 
 
 @pytest.fixture
@@ -94,3 +94,13 @@ def test_releasing_days_shuffles_no_snapshots(adaptive_spark, tmp_path, written_
     _, *released = written_plans("mean_motion")
     assert released and not any("Exchange" in plan for plan in released)
     assert spark.read.parquet(str(tmp_path / "releases/*/gp")).count() == 3
+
+
+def test_compacting_the_store_shuffles_whole_rows_only_to_store_them(
+    spark, tmp_path, plan_of, written_plans
+):
+    folder = write_tables(tmp_path, gp_snapshots=[element(1), element(1), element(1, at(9))])
+    report = queries.available()["compact_snapshot_store"](spark, folder)
+    assert not re.search(r"hashpartitioning\(.*mean_motion", plan_of(report))
+    assert not any("SortMergeJoin" in plan for plan in written_plans("mean_motion"))
+    assert sorted(report.select("row_count", "rows_differing").collect()) == [(1, 0), (2, 0)]
