@@ -55,8 +55,10 @@ def fingerprints(table: DataFrame, *kept: str) -> DataFrame:
 def turnover(states: Sequence[DataFrame]) -> DataFrame:
     """For each ``run`` from 1, the ``row_count`` of its state and the rows it added and removed.
 
-    Whole rows are compared, so a changed one counts as both. All states meet in a single shuffle.
+    Whole rows are compared, so a changed one counts as both. All states meet in a single shuffle,
+    of their ``fingerprints``.
     """
+    states = [fingerprints(state) for state in states]
     stacked = labelled_union("_run", dict(enumerate(states, start=1)))
     held = stacked.groupBy(states[0].columns).agg(F.expr("bit_or(shiftleft(1L, _run)) AS runs"))
     figures = (

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from skyledger import queries
+from skyledger.operators.differences import turnover
+from skyledger.operators.frames import small_table
 from skyledger.plans import incremental, releases
 from skyledger.sources.lake import Lake
 from tests.builders import at, element, element_table, write_tables
@@ -104,3 +106,10 @@ def test_compacting_the_store_shuffles_whole_rows_only_to_store_them(
     assert not re.search(r"hashpartitioning\(.*mean_motion", plan_of(report))
     assert not any("SortMergeJoin" in plan for plan in written_plans("mean_motion"))
     assert sorted(report.select("row_count", "rows_differing").collect()) == [(1, 0), (2, 0)]
+
+
+def test_turnover_tells_rows_apart_without_shuffling_their_values(spark, plan_of):
+    states = [("a", None), ("ab", "c"), (None, None)], [(None, "a"), ("a", "bc"), (None, None)]
+    found = turnover([small_table(spark, rows, "name string, owner string") for rows in states])
+    assert not re.search(r"hashpartitioning\(.*owner", plan_of(found))
+    assert found.collect() == [(1, 3, 3, 0), (2, 3, 2, 2)]
