@@ -3,7 +3,7 @@
 The fuller the sky, the shorter arcs must be, until there are about as many of them as states. So
 here only models are shuffled, and the states of a tile never leave the task that computes them.
 
-An orbit *resides* in the band of its lowest point, and *visits* the bands above that it reaches. Two
+An orbit *resides* in the band of its lowest point, and *visits* those above that it reaches. Two
 orbits that can meet are therefore both in the higher of their two home bands. Bands have equally
 many residents, and each has a tile for every so many visitors, so no tile grows with the sky.
 Tiles are searched on sketched states with some slack, and what is found is then propagated exactly.

@@ -19,7 +19,7 @@ from skyledger.operators.ephemeris import Horizon
 
 _POINTS, _LONGEST_S, _MOST_STEPS = 12, 1600, 128
 
-# What a search on sketched states adds to its distances, and how large the last coefficients may be.
+# What a search on sketches adds to its distances, and how large the last coefficients may be.
 SLACK_KM, _TAIL_KM = 0.05, 1e-4
 
 
@@ -40,7 +40,7 @@ class Sketch:
         return chebvander(np.linspace(-1, 1, self.size), _POINTS - 1)
 
     def fit(self, models: pa.StructArray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For runs from the steps ``firsts``: 6 x orbits x runs x coefficients, and who is rough."""
+        """For runs from ``firsts``: 6 x orbits x runs x coefficients, and who is rough."""
         half = (self.horizon.micros(self.size - 1) - self.horizon.micros(0)) / 2
         offsets = np.rint((chebpts2(_POINTS) + 1) * half).astype(np.int64)
         solution = np.linalg.inv(chebvander(offsets / half - 1, _POINTS - 1))
