@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
@@ -15,6 +16,10 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions import utc
 
+# The rows that one task is given to sort, and the rows of one key that may stay together meanwhile.
+TASK_ROWS = 1_000_000
+_BLOCK_ROWS = 10_000
+
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
@@ -58,6 +63,30 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def dealt_out(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """The same ``count`` rows, made ready for a window over ``keys`` that must sort them all.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that a sort takes.
+    Here the number of tasks follows the rows, and the window needs no shuffle of its own.
+    """
+    if count <= TASK_ROWS:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(count / TASK_ROWS), cores), *keys)
+
+
+def newest_of_many(rows: DataFrame, keys: Sequence[str], time: str, count: int) -> DataFrame:
+    """``newest_per_key`` of ``count`` rows, of which no task sorts much more than ``TASK_ROWS``.
+
+    The newest rows are first found per block of the input, so that a hot key is split as well.
+    """
+    if count > TASK_ROWS:
+        block = F.floor(F.monotonically_increasing_id() / _BLOCK_ROWS)
+        blocks = dealt_out(rows.withColumn("_block", block), [*keys, "_block"], count)
+        rows = newest_per_key(blocks, [*keys, "_block"], time).drop("_block")
+    return newest_per_key(dealt_out(rows, keys, count), keys, time)
+
+
 def top(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered in ``place``. Only those ``k`` meet in a task."""
     place = F.row_number().over(Window.orderBy(*order))

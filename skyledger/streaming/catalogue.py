@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger import names
 from skyledger.functions import utc
 from skyledger.operators.catalogue import TRACKED
-from skyledger.operators.frames import newest_per_key
+from skyledger.operators.frames import dealt_out, newest_of_many
 from skyledger.operators.population import COUNTED_COLUMNS
 from skyledger.plans import incremental
 from skyledger.sources.warehouse import Draft, Warehouse
@@ -43,8 +43,8 @@ def _hold_last_rows(draft: Draft, held: str, batch: DataFrame, days: Sequence[da
         draft.define(held, batch.schema, [])
     folders = draft.folders_with(held, on_those_days) if days else []
     dated = draft.read(held, folders).unionByName(batch).withColumn("day", day)
-    last_rows = newest_per_key(dated, ["norad_cat_id", "day"], "snapshot_at").drop("day")
-    draft.rewrite(held, folders, last_rows, day)
+    last_rows = newest_of_many(dated, ["norad_cat_id", "day"], "snapshot_at", dated.count())
+    draft.rewrite(held, folders, last_rows.drop("day"), day)
 
 
 def _close_days(
@@ -64,7 +64,10 @@ def _close_days(
         log.warning("rows of a closed day arrived: redoing %s from %s", table, min(days))
         incremental.reopen_days(draft, min(days), [table])
     first = incremental.first_open_day(draft, table)
-    incremental.append_days(draft, draft[held], today, [table])
+    # An object has one held row a day, so none of these keys is hot.
+    waiting = incremental.from_day(draft[held], first)
+    waiting = dealt_out(waiting, ["norad_cat_id"], waiting.count())
+    incremental.append_days(draft, waiting, today, [table])
     return first
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.session import work_folder
+from skyledger.session import concurrently, work_folder
 from skyledger.sources.locations import Location
 
 
@@ -14,7 +16,8 @@ class Replay:
     """A table as a file ``stream``, cut into equal ranges of the integer ``order``.
 
     Rows with the same order stay together, so a batch holds whole downloads or whole steps. The
-    first batch is there from the start, and :meth:`deliver` adds the next.
+    first batch, with any rows that have no order, is there from the start, and :meth:`deliver` adds
+    the next.
     """
 
     def __init__(self, rows: DataFrame, order: Column, batches: int = 3) -> None:
@@ -22,12 +25,18 @@ class Replay:
         root = Location(spark, work_folder(spark, "replay"))
         self._held, self._inbox = root / "held", root / "inbox"
         first, last = rows.agg(F.min(order), F.max(order)).first()
-        if first is None:
-            rows.write.parquet((self._held / "batch=0").path)
-        else:
-            batch = F.floor((order - first) / (last - first + 1) * batches)
-            rows.withColumn("batch", batch).write.parquet(self._held.path, partitionBy="batch")
-        self._waiting = sorted(self._held.names(), key=lambda name: int(name.partition("=")[2]))
+        batch = F.lit(0)
+        if first is not None:
+            batch = F.coalesce(F.floor((order - first) / (last - first + 1) * batches), batch)
+        numbers = sorted(rows.agg(F.collect_set(batch)).first()[0]) or [0]
+
+        def hold(number: int) -> str:
+            name = f"batch={number}"
+            rows.where(batch == number).write.parquet((self._held / name).path)
+            return name
+
+        # In a single partitioned write, each task would first sort all the rows that it reads.
+        self._waiting = concurrently(spark, *(partial(hold, number) for number in numbers))
         self.deliver()
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._inbox.path)
